@@ -1,0 +1,93 @@
+"""NumPy steps that run inside a task, each on a group whose size its caller has bounded.
+
+The module is pickled by value, so executors need NumPy and PyArrow but not this package.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def resample_auc(steps: pa.Table, by: Sequence[str], resamples: int, seed: int, min_class_rows: int) -> pa.Table:
+    """One group's ROC area and its 95% percentile interval, from the steps of its curve."""
+    steps = steps.sort_by("step")
+    pos, neg, wins = (steps[name].to_numpy().astype(float) for name in ("pos", "neg", "wins"))
+    n_pos, n_neg = pos.sum(), neg.sum()
+    auc = wins.sum() / (n_pos * n_neg) if n_pos and n_neg else None
+    low = high = None
+
+    if min(n_pos, n_neg) >= min_class_rows:
+        # The share of a step's own pairs that its positives win; one half where it is a single score.
+        inner = np.divide(wins - pos * (neg.cumsum() - neg), pos * neg, out=np.zeros(len(pos)), where=pos * neg > 0)
+        shares = np.concatenate([pos, neg]) / (n_pos + n_neg)
+        drawn = np.random.default_rng(seed).multinomial(int(n_pos + n_neg), shares, resamples).astype(float)
+        new_pos, new_neg = np.hsplit(drawn, 2)
+        new_wins = (new_pos * (new_neg.cumsum(axis=1) - new_neg * (1 - inner))).sum(axis=1)
+        low, high = np.nanpercentile(new_wins / (new_pos.sum(axis=1) * new_neg.sum(axis=1)), [2.5, 97.5])
+
+    result = steps.select(list(by)).slice(0, 1).append_column("n_rows", pa.array([int(n_pos + n_neg)], pa.int64()))
+    for name, value in (("auc", auc), ("auc_low", low), ("auc_high", high)):
+        result = result.append_column(name, pa.array([value], pa.float64()))
+    return result
+
+
+def _bin_numbers(values: np.ndarray, is_train: np.ndarray, max_bins: int) -> np.ndarray:
+    """Each value's bin among at most ``max_bins`` about equally full bins of the training values."""
+    known = np.sort(values[is_train])
+    distinct = np.unique(known)
+    lower = np.arange(len(distinct) - 1)
+    if len(distinct) > max_bins:
+        quantiles = known[np.arange(1, max_bins) * len(known) // max_bins]
+        lower = np.intersect1d(np.searchsorted(distinct, quantiles), lower)
+    return np.searchsorted((distinct[lower] + distinct[lower + 1]) / 2, values)
+
+
+def tree_predictions(
+    features: np.ndarray, label: np.ndarray, is_train: np.ndarray, max_depth: int, max_bins: int
+) -> np.ndarray:
+    """Grow a binned Gini tree on the training rows and return its class for every row."""
+    bins = np.column_stack([_bin_numbers(values, is_train, max_bins) for values in features.T])
+    n_features = bins.shape[1]
+    slots = (np.arange(n_features) * max_bins + bins) * 2 + label[:, None]
+    predictions = np.zeros(len(label), dtype=label.dtype)
+
+    def cost(counts: np.ndarray) -> np.ndarray:
+        return counts.prod(axis=-1) / np.maximum(counts.sum(axis=-1), 1)
+
+    pending = [(np.arange(len(label)), 0)]
+    while pending:
+        rows, depth = pending.pop()
+        histogram = np.bincount(slots[rows[is_train[rows]]].ravel(), minlength=n_features * max_bins * 2)
+        left = histogram.reshape(n_features, max_bins, 2).cumsum(axis=1)
+        total = left[0, -1]
+        gains = cost(total) - cost(left) - cost(total - left)
+        if depth == max_depth or gains.max() <= 1e-9:
+            predictions[rows] = total[1] > total[0]
+            continue
+        feature, last_bin = np.unravel_index(gains.argmax(), gains.shape)
+        goes_left = bins[rows, feature] <= last_bin
+        pending += [(rows[goes_left], depth + 1), (rows[~goes_left], depth + 1)]
+    return predictions
+
+
+def holdout_tree(rows: pa.Table, group: str, max_depth: int, max_bins: int) -> pa.Table:
+    """Fit a tree to one group's training rows and count its right predictions on the others."""
+    features = rows["features"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+    label = rows["label"].to_numpy().astype(np.int64)
+    is_train = rows["is_train"].to_numpy()
+    n_correct = None
+    if len(np.unique(label[is_train])) == 2 and not is_train.all():
+        predictions = tree_predictions(features, label, is_train, max_depth, max_bins)
+        n_correct = int((predictions == label)[~is_train].sum())
+
+    result = rows.select([group]).slice(0, 1)
+    for name, value in (("n_train", is_train.sum()), ("n_test", (~is_train).sum()), ("n_correct", n_correct)):
+        result = result.append_column(name, pa.array([value], pa.int64()))
+    return result
