@@ -21,7 +21,7 @@ def node_importances(nodes: DataFrame, names: Sequence[str] = FEATURES) -> DataF
 
     Only a node with a known feature, a threshold and both children is a split.
     """
-    costs = nodes.where(F.col("node_no") >= 1).withColumn("cost", gini_cost(F.col("n_closed"), F.col("n_acquired")))
+    costs = nodes.withColumn("cost", gini_cost(F.col("n_closed"), F.col("n_acquired")))
     children = (
         costs.groupBy("model_id", F.shiftright("node_no", 1).alias("node_no"))
         .agg(F.sum("cost").alias("children_cost"), F.count("*").alias("n_children"))

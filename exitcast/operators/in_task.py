@@ -14,6 +14,9 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# A smaller gain is rounding noise.
+MIN_GAIN = 1e-9
+
 
 def resample_auc(steps: pa.Table, by: Sequence[str], resamples: int, seed: int, min_class_rows: int) -> pa.Table:
     """One group's ROC area and its 95% percentile interval, from the steps of its curve."""
@@ -38,42 +41,42 @@ def resample_auc(steps: pa.Table, by: Sequence[str], resamples: int, seed: int,
     return result
 
 
-def _bin_numbers(values: np.ndarray, is_train: np.ndarray, max_bins: int) -> np.ndarray:
-    """Each value's bin among at most ``max_bins`` about equally full bins of the training values."""
-    known = np.sort(values[is_train])
-    distinct = np.unique(known)
-    lower = np.arange(len(distinct) - 1)
-    if len(distinct) > max_bins:
-        quantiles = known[np.arange(1, max_bins) * len(known) // max_bins]
-        lower = np.intersect1d(np.searchsorted(distinct, quantiles), lower)
-    return np.searchsorted((distinct[lower] + distinct[lower + 1]) / 2, values)
-
-
-def tree_predictions(
-    features: np.ndarray, label: np.ndarray, is_train: np.ndarray, max_depth: int, max_bins: int
-) -> np.ndarray:
-    """Grow a binned Gini tree on the training rows and return its class for every row."""
-    bins = np.column_stack([_bin_numbers(values, is_train, max_bins) for values in features.T])
-    n_features = bins.shape[1]
-    slots = (np.arange(n_features) * max_bins + bins) * 2 + label[:, None]
-    predictions = np.zeros(len(label), dtype=label.dtype)
-
-    def cost(counts: np.ndarray) -> np.ndarray:
-        return counts.prod(axis=-1) / np.maximum(counts.sum(axis=-1), 1)
-
-    pending = [(np.arange(len(label)), 0)]
-    while pending:
-        rows, depth = pending.pop()
-        histogram = np.bincount(slots[rows[is_train[rows]]].ravel(), minlength=n_features * max_bins * 2)
-        left = histogram.reshape(n_features, max_bins, 2).cumsum(axis=1)
-        total = left[0, -1]
-        gains = cost(total) - cost(left) - cost(total - left)
-        if depth == max_depth or gains.max() <= 1e-9:
-            predictions[rows] = total[1] > total[0]
-            continue
-        feature, last_bin = np.unravel_index(gains.argmax(), gains.shape)
-        goes_left = bins[rows, feature] <= last_bin
-        pending += [(rows[goes_left], depth + 1), (rows[~goes_left], depth + 1)]
+def _best_split(features: np.ndarray, label: np.ndarray, max_bins: int) -> tuple[int, float] | None:
+    """The feature and threshold that lower Gini impurity most, if any does.
+
+    The candidates lie between ``max_bins`` about equally full bins of these very rows, so they get
+    finer as nodes get smaller. That steadies the trees of groups with only a few hundred rows.
+    """
+    n_rows, n_positive = len(label), label.sum()
+
+    def cost(positive, n):
+        return positive * (n - positive) / n
+
+    best_gain, best = MIN_GAIN, None
+    for feature, column in enumerate(features.T):
+        order = np.argsort(column)
+        values = column[order]
+        sizes = np.flatnonzero(values[:-1] < values[1:]) + 1
+        if len(sizes) >= max_bins:
+            targets = np.arange(1, max_bins) * n_rows / max_bins
+            sizes = sizes[np.searchsorted(sizes, targets).clip(max=len(sizes) - 1)]
+        left = label[order].cumsum()[sizes - 1]
+        gains = cost(n_positive, n_rows) - cost(left, sizes) - cost(n_positive - left, n_rows - sizes)
+        if gains.max(initial=0) > best_gain:
+            size = sizes[gains.argmax()]
+            best_gain, best = gains.max(), (feature, (values[size - 1] + values[size]) / 2)
+    return best
+
+
+def tree_predictions(train: np.ndarray, label: np.ndarray, test: np.ndarray, max_depth: int, max_bins: int) -> np.ndarray:
+    """Grow a Gini tree on the rows of ``train`` and return its class for each row of ``test``."""
+    predictions = np.full(len(test), 2 * label.sum() > len(label))
+    split = _best_split(train, label, max_bins) if max_depth and len(test) else None
+    if split is not None:
+        feature, threshold = split
+        for side in (np.less_equal, np.greater):
+            own, tested = side(train[:, feature], threshold), side(test[:, feature], threshold)
+            predictions[tested] = tree_predictions(train[own], label[own], test[tested], max_depth - 1, max_bins)
     return predictions
 
 
@@ -84,8 +87,8 @@ def holdout_tree(rows: pa.Table, group: str, max_depth: int, max_bins: int) -> p
     is_train = rows["is_train"].to_numpy()
     n_correct = None
     if len(np.unique(label[is_train])) == 2 and not is_train.all():
-        predictions = tree_predictions(features, label, is_train, max_depth, max_bins)
-        n_correct = int((predictions == label)[~is_train].sum())
+        predictions = tree_predictions(features[is_train], label[is_train], features[~is_train], max_depth, max_bins)
+        n_correct = int((predictions == label[~is_train]).sum())
 
     result = rows.select([group]).slice(0, 1)
     for name, value in (("n_train", is_train.sum()), ("n_test", (~is_train).sum()), ("n_correct", n_correct)):

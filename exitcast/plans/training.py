@@ -19,7 +19,7 @@ from exitcast.operators.split import is_train, split_seeded
 from exitcast.operators.training import LOGISTIC, MODEL_KINDS, TREE, Model
 from exitcast.plans.workflows import company_examples
 from exitcast.runtime import cached, concurrently, scratch_folder, small_table
-from exitcast.sources.registry import Entry, read_registry, registry_of, write_registry
+from exitcast.sources.registry import Entry, Registry, read_registry, registry_of, write_registry
 from exitcast.sources.storage import write_table
 from exitcast.sources.tables import read_table
 from exitcast.spec import COMPANIES, FEATURES, LABEL, ModelSpec
@@ -157,13 +157,15 @@ def multiclass_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify_vectors(read_table(spark, data_dir, "embeddings"), "vec_id", "embedding", "label", EMBEDDING_SIZE)
 
 
-def run_training(companies: DataFrame, model_dir: str, spec: ModelSpec = COMPANIES) -> None:
+def run_training(companies: DataFrame, model_dir: str, spec: ModelSpec = COMPANIES) -> Registry:
     """Fit both models to all companies with a known outcome, and save them as a registry's live models."""
     spark = companies.sparkSession
     with cached(labelled_examples(companies, spec)) as examples:
         models = concurrently(spark, lambda kind: training.fit(kind, examples, spec), MODEL_KINDS)
     entries = [Entry(model_id, "live", model) for model_id, model in enumerate(models, start=1)]
-    write_registry(registry_of(spark, entries, spec.features), model_dir)
+    registry = registry_of(spark, entries, spec.features)
+    write_registry(registry, model_dir)
+    return registry
 
 
 def run_scoring(companies: DataFrame, model_dir: str, scores_path: str, label: str = LABEL) -> DataFrame:

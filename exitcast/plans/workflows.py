@@ -59,7 +59,7 @@ def _finished(report: DataFrame) -> DataFrame:
 def _tree_figures(model: Model, scored: DataFrame, spec: ModelSpec) -> list[DataFrame]:
     importances = feature_importances(scored.sparkSession, model, spec.features)
     return [
-        holdout_report(scored).where(F.col("metric") != "weighted_precision"),
+        holdout_report(scored),
         importances.selectExpr("'importance' AS metric", "feature AS item", "importance AS value"),
     ]
 
@@ -110,7 +110,7 @@ def evaluate_both(examples: DataFrame, spec: ModelSpec = COMPANIES) -> tuple[dic
 def tree_report(df: DataFrame, spec: ModelSpec = COMPANIES) -> DataFrame:
     """A decision tree's row counts, confusion matrix, accuracy, precision, recall and importances."""
     with cached(split_examples(df, spec)) as examples:
-        return evaluate(TREE, examples, spec).report
+        return evaluate(TREE, examples, spec).report.where(F.col("metric") != "weighted_precision")
 
 
 def logistic_report(df: DataFrame, spec: ModelSpec = COMPANIES) -> DataFrame:

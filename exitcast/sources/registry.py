@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.ml.classification import DecisionTreeClassificationModel
@@ -59,6 +60,11 @@ class Registry:
         """Only the logistic models."""
         return self.where(F.col("model") == LOGISTIC)
 
+    def next_id(self) -> int:
+        """An id above all in use, also those of nodes or weights whose model is not listed."""
+        ids = reduce(DataFrame.union, (getattr(self, name).select("model_id") for name in SCHEMAS))
+        return (ids.agg(F.max("model_id")).first()[0] or 0) + 1
+
     def union(self, other: Registry) -> Registry:
         """The models of both registries, whose ids must differ."""
         return Registry(*(getattr(self, name).unionByName(getattr(other, name)) for name in SCHEMAS))

@@ -143,8 +143,7 @@ class Retraining:
             return
 
         registry = read_registry(self.spark, self.current_model_dir())
-        first_id = (registry.saved_models.agg(F.max("model_id")).first()[0] or 0) + 1
-        refits = _refits(self.companies, updates, periods, first_id)
+        refits = _refits(self.companies, updates, periods, registry.next_id())
         fitted = [Entry(refit.model_id, "candidate", refit.model) for refit in refits if refit.model is not None]
         candidates = registry_of(self.spark, fitted)
 
