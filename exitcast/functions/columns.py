@@ -9,7 +9,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MICROS_PER_DAY = 86_400_000_000
@@ -30,6 +30,15 @@ def constant(value, ddl: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), ddl)
 
 
+def computed_once(value: Column) -> Column:
+    """A costly value that is worked out once per row, however it is used later.
+
+    Catalyst copies a column's expression into every filter that it pushes down, which would parse
+    a line again for each field that a filter tests. It pushes nothing through a generator.
+    """
+    return F.explode(F.array(value))
+
+
 def name_at(names: Sequence[str], position: Column | str) -> Column:
     """The name at a position that counts from 0."""
     return F.get(constant(list(names), "array<string>"), position)
@@ -45,9 +54,16 @@ def is_finite(value: Column) -> Column:
     return F.abs(value) < float("inf")
 
 
-def all_finite(names: Iterable[str]) -> Column:
-    """True if every named column is finite; otherwise false or null, so a filter drops the row."""
-    return F.expr(" AND ".join(finite_sql(name) for name in names))
+def floating(df: DataFrame, names: Iterable[str]) -> list[str]:
+    """Those of the named columns whose type can hold NaN or an infinity."""
+    found = {name.lower() for name, data_type in df.dtypes if data_type in ("float", "double")}
+    return [name for name in names if name.lower() in found]
+
+
+def all_finite(df: DataFrame, names: Sequence[str]) -> Column:
+    """Whether a row of ``df`` has neither null, NaN nor an infinity in the named columns."""
+    tests = [*(f"{quoted(name)} IS NOT NULL" for name in names), *map(finite_sql, floating(df, names))]
+    return F.expr(" AND ".join(tests))
 
 
 def as_doubles(names: Iterable[str]) -> Column:

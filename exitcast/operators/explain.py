@@ -57,8 +57,8 @@ def reason_codes(examples: DataFrame, scorer: Scorer, means: Sequence[float], n_
     A ``contribution`` is the weight times the value's distance from ``means``. The ranking happens
     inside each row, and ties go to the earlier feature.
     """
-    terms = [f"weights[{i}] * (features[{i}] - {mean!r}D)" for i, mean in enumerate(means)]
-    ranking = ", ".join(f"named_struct('order', -abs(terms[{i}]), 'index', {i})" for i in range(len(means)))
+    terms = [f"get(weights, {i}) * (get(features, {i}) - {mean!r}D)" for i, mean in enumerate(means)]
+    ranking = ", ".join(f"named_struct('order', -abs(get(terms, {i})), 'index', {i})" for i in range(len(means)))
     index = F.col("reason.index")
     return (
         scorer.paired(examples)
@@ -87,7 +87,7 @@ def permutation_importance(examples: DataFrame, scorer: Scorer, key: str, seed:
     donor = F.coalesce(F.lead("features").over(cycle), F.first("features").over(cycle))
 
     n_features = len(scorer.features)
-    mixed = ", ".join(f"if(shuffled = {i}, donor[{i}], features[{i}])" for i in range(n_features))
+    mixed = ", ".join(f"get(if(shuffled = {i}, donor, features), {i})" for i in range(n_features))
     variants = (
         examples.select("label", "features", donor.alias("donor"))
         .withColumn("shuffled", F.explode(F.sequence(F.lit(-1), F.lit(n_features - 1))))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StructField
 
 from exitcast.errors import MissingColumnsError
-from exitcast.functions.columns import all_finite, as_doubles, column, constant, is_class, quoted
+from exitcast.functions.columns import all_finite, as_doubles, column, constant, is_class, is_finite, quoted
 from exitcast.runtime import small_table
 from exitcast.spec import COMPANIES, LEADING_COLUMNS, ModelSpec
 
@@ -80,22 +80,26 @@ def assemble_features(df: DataFrame, names: Sequence[str], on_invalid: str = "er
     """
     require_numeric(df, names)
     if on_invalid == "skip":
-        return df.where(all_finite(names)).withColumn("features", as_doubles(names))
+        return df.where(all_finite(df, names)).withColumn("features", as_doubles(names))
     if on_invalid == "error":
         failure = F.raise_error("A feature is null, NaN or infinite; pass on_invalid='skip' or 'keep'")
-        return df.withColumn("features", F.when(all_finite(names), as_doubles(names)).otherwise(failure))
+        return df.withColumn("features", F.when(all_finite(df, names), as_doubles(names)).otherwise(failure))
     if on_invalid == "keep":
-        nan = float("nan")
-        values = F.transform(as_doubles(names), lambda x: F.when(F.abs(x) < float("inf"), x).otherwise(nan))
+        values = F.transform(as_doubles(names), lambda x: F.when(is_finite(x), x).otherwise(float("nan")))
         return df.withColumn("features", values)
     raise ValueError(f"on_invalid must be 'error', 'skip' or 'keep', not {on_invalid!r}")
 
 
+def learnable_rows(df: DataFrame, spec: ModelSpec = COMPANIES) -> DataFrame:
+    """The rows that a model can learn from: all features finite, and a label of 0 or 1."""
+    require_numeric(df, [*spec.features, spec.label])
+    return df.where(all_finite(df, spec.features) & is_class(spec.label))
+
+
 def labelled_examples(df: DataFrame, spec: ModelSpec = COMPANIES, keep: Sequence[str] = ()) -> DataFrame:
-    """The rows a model can learn from, as ``(*keep, features, label)``: all finite, class 0 or 1."""
-    require_columns(df, [*spec.features, spec.label])
-    labelled = cast_label(df.where(is_class(spec.label)), spec.label)
-    return project(assemble_features(labelled, spec.features, "skip"), [*keep, "features", "label"])
+    """:func:`learnable_rows` as ``(*keep, features, label)``."""
+    features, label = as_doubles(spec.features), column(spec.label).cast("double")
+    return learnable_rows(df, spec).select(*map(column, keep), features.alias("features"), label.alias("label"))
 
 
 def preview(df: DataFrame, order_by: Sequence[str], n: int = 20) -> DataFrame:

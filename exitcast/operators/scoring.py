@@ -1,7 +1,7 @@
-"""Apply saved models to examples, all models in one pass and without MLlib.
+"""Apply saved models to examples: all models in one pass, in generated code, without a shuffle.
 
-The short list of models is a constant of the plan. Logistic models are a sum of products, and
-trees are one join to the node table per level, so a row is never shuffled to be scored.
+The list of models is a constant of the plan, and so are their tree nodes if they are few. A larger
+node table is joined in instead, once per level of the trees.
 """
 
 from __future__ import annotations
@@ -9,30 +9,103 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from exitcast.functions.columns import constant
+from exitcast.functions.columns import computed_once, constant
 from exitcast.functions.scores import sigmoid
 from exitcast.operators.training import LOGISTIC, MODEL_KINDS, TREE
-from exitcast.runtime import MAX_BROADCAST_ROWS, collect_at_most, concurrently
+from exitcast.runtime import collect_at_most, run_together
 from exitcast.sources.registry import Registry
 from exitcast.spec import FEATURES
 
 # Every row is paired with every model, so more than this is a mistake rather than a large job.
 MAX_MODELS = 10_000
-MODEL_STRUCT = "struct<model_id bigint, model string, stage string, intercept double, weights array<double>>"
+MAX_CONSTANT_NODES = 10_000
+
+MODELS_TYPE = "array<struct<model_id bigint, model string, intercept double, weights array<double>, root int>>"
+NODES_TYPE = (
+    "array<struct<node_no int, n_closed bigint, n_acquired bigint,"
+    " feature_index int, threshold double, low int, high int>>"
+)
+
+
+def _new_method(df: DataFrame) -> DataFrame:
+    """The same rows, with whatever follows compiled into a method of its own.
+
+    Checking 30 features, weighing them and walking a tree would otherwise become one method, too
+    long for the JVM to compile. Interpreting it takes about six times as long.
+    """
+    return df.select(F.inline(F.array(F.struct("*"))))
+
+
+def _depth(last_node_no: int) -> int:
+    return last_node_no.bit_length() - 1
+
+
+class ConstantTrees:
+    """Trees as one array, in which each node holds the places of its children, or its own to stop."""
+
+    def __init__(self, rows: Sequence[Row], n_features: int):
+        places = {(row.model_id, row.node_no): place for place, row in enumerate(rows)}
+        self.roots = {model_id: place for (model_id, node_no), place in places.items() if node_no == 1}
+        self.depth = _depth(max((row.node_no for row in rows), default=1))
+        self.nodes = []
+        for place, row in enumerate(rows):
+            can_split = row.threshold is not None and row.feature_index in range(n_features)
+            children = (places.get((row.model_id, 2 * row.node_no + side), place) for side in (0, 1))
+            low, high = children if can_split else (place, place)
+            self.nodes.append({**row.asDict(), "low": low, "high": high})
+
+    def with_leaf(self, paired: DataFrame) -> DataFrame:
+        nodes = constant(self.nodes, NODES_TYPE)
+        step = F.get(nodes, F.expr("if(get(features, leaf.feature_index) <= leaf.threshold, leaf.low, leaf.high)"))
+        walk = paired.withColumn("leaf", F.get(nodes, "root"))
+        for _ in range(self.depth):
+            walk = walk.withColumn("leaf", step)
+        return walk.withColumn("leaf", computed_once(F.col("leaf")))
+
+
+class JoinedTrees:
+    """Trees of any size. Spark broadcasts the levels that are small and balances the other joins."""
+
+    def __init__(self, nodes: DataFrame):
+        extents = nodes.groupBy("model_id").agg(F.min("node_no").alias("first"), F.max("node_no").alias("last"))
+        rooted = collect_at_most(extents.where(F.col("first") == 1), MAX_MODELS, "trees")
+        self.roots = {tree.model_id: 1 for tree in rooted}
+        self.depth = _depth(max((tree.last for tree in rooted), default=1))
+        self.nodes = nodes
+
+    def with_leaf(self, paired: DataFrame) -> DataFrame:
+        walk = paired.withColumn("next_no", F.col("root").cast("bigint"))
+        for level in range(self.depth + 1):
+            own = self.nodes.where(F.col("node_no").between(2**level, 2 ** (level + 1) - 1))
+            found = own.select("model_id", F.col("node_no").alias("next_no"), F.struct("*").alias("node"))
+            walk = (
+                walk.join(found, ["model_id", "next_no"], "left")
+                .withColumn("leaf", F.coalesce("node", "leaf") if level else F.col("node"))
+                .withColumn("next_no", F.expr("2 * next_no + int(get(features, node.feature_index) > node.threshold)"))
+                .drop("node")
+            )
+        return walk.drop("next_no")
+
+
+def _load_trees(nodes: DataFrame, n_features: int) -> ConstantTrees | JoinedTrees:
+    nodes = nodes.where(F.col("node_no") >= 1)
+    rows = nodes.limit(MAX_CONSTANT_NODES + 1).collect()
+    return ConstantTrees(rows, n_features) if len(rows) <= MAX_CONSTANT_NODES else JoinedTrees(nodes)
 
 
 @dataclass(frozen=True)
 class SavedModel:
-    """What scoring needs to know of a model, apart from a tree's nodes."""
+    """A logistic model with its intercept and weights, or a tree with the place of its root."""
 
     model_id: int
     model: str
     stage: str | None = None
     intercept: float | None = None
     weights: list[float] | None = None
+    root: int | None = None
 
 
 @dataclass(frozen=True)
@@ -40,94 +113,44 @@ class Scorer:
     """Saved models, ready to be applied to any number of tables or batches."""
 
     models: Sequence[SavedModel]
-    features: Sequence[str] = FEATURES
-    nodes: DataFrame | None = None
-    depth: int = 0
+    features: Sequence[str]
+    trees: ConstantTrees | JoinedTrees
 
     def paired(self, examples: DataFrame) -> DataFrame:
-        """Each example once per model, with the fields of :class:`SavedModel`."""
-        return examples.select("*", F.inline(constant([asdict(model) for model in self.models], f"array<{MODEL_STRUCT}>")))
-
-    def margin(self) -> Column:
-        """The log-odds of a paired row; null for a tree."""
-        return F.expr("intercept + (" + " + ".join(f"weights[{i}] * features[{i}]" for i in range(len(self.features))) + ")")
-
-    def _with_leaf(self, paired: DataFrame) -> DataFrame:
-        """Add ``leaf``, the node where a row stops because no feature, threshold or child leads on."""
-        if self.nodes is None:
-            return paired.withColumn("leaf", F.lit(None).cast("struct<node_no: int, n_closed: bigint, n_acquired: bigint>"))
-        walk = paired.withColumn("next_no", F.when(F.col("model") == TREE, F.lit(1).cast("bigint")))
-        for level in range(self.depth + 1):
-            walk = walk.join(self.nodes, ["model_id", "next_no"], "left").withColumns(
-                {
-                    "leaf": F.coalesce("node", "leaf") if level else F.col("node"),
-                    "next_no": F.expr("2 * next_no + int(get(features, feature_index) > threshold)"),
-                }
-            )
-            walk = walk.drop("node", "feature_index", "threshold")
-        return walk.drop("next_no")
+        """Each example once per model, with that model's id, kind, intercept, weights and root."""
+        return _new_method(examples).select("*", F.inline(constant(list(map(asdict, self.models)), MODELS_TYPE)))
 
     def score(self, examples: DataFrame) -> DataFrame:
         """Each example once per model, with ``model_id``, ``model``, ``probability`` and ``prediction``.
 
-        Logistic models also fill ``margin``, and trees ``leaf_no``, ``n_closed`` and ``n_acquired``.
-        A leaf without training rows has no probability and predicts 0, as does a tie.
+        Logistic models also fill ``margin``. Trees fill ``leaf_no``, ``n_closed`` and ``n_acquired``
+        of the node from which no feature, threshold or child leads on. A leaf without training rows
+        has no probability and predicts 0, as does a tie.
         """
-        paired = self.paired(examples).withColumn("margin", self.margin()).drop("stage", "intercept", "weights")
+        products = " + ".join(f"get(weights, {i}) * get(features, {i})" for i in range(len(self.features)))
+        weighed = self.paired(examples).withColumn("margin", F.expr(f"intercept + ({products})"))
         closed, acquired, margin = F.col("leaf.n_closed"), F.col("leaf.n_acquired"), F.col("margin")
-        return (
-            self._with_leaf(paired)
-            .withColumns(
-                {
-                    "leaf_no": F.col("leaf.node_no"),
-                    "n_closed": closed,
-                    "n_acquired": acquired,
-                    "probability": F.coalesce(sigmoid(margin), F.try_divide(acquired, closed + acquired)),
-                    "prediction": F.coalesce(margin > 0, acquired > closed).cast("double"),
-                }
-            )
-            .drop("leaf")
-        )
+        verdict = {
+            "leaf_no": F.col("leaf.node_no"),
+            "n_closed": closed,
+            "n_acquired": acquired,
+            "probability": F.coalesce(sigmoid(margin), F.try_divide(acquired, closed + acquired)),
+            "prediction": F.coalesce(margin > 0, acquired > closed).cast("double"),
+        }
+        walked = self.trees.with_leaf(_new_method(weighed.drop("intercept", "weights")))
+        return walked.withColumns(verdict).drop("root", "leaf")
 
     def hits(self, examples: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Per model and ``by`` group, the labelled examples ``n_rows`` and the right ones ``n_correct``."""
         is_right = F.col("prediction") == F.col("label")
-        return self.score(examples).groupBy("model_id", *by).agg(F.count("*").alias("n_rows"), F.count_if(is_right).alias("n_correct"))
-
-
-def _rooted_trees(nodes: DataFrame) -> dict[int, tuple[int, int]]:
-    """The number of nodes and the depth of each tree that has a root."""
-    sizes = (
-        nodes.where(F.col("node_no") >= 1)
-        .groupBy("model_id")
-        .agg(F.count("*").alias("n_nodes"), F.max("node_no").alias("last"), F.min("node_no").alias("first"))
-        .where(F.col("first") == 1)
-    )
-    return {row.model_id: (row.n_nodes, row.last.bit_length() - 1) for row in collect_at_most(sizes, MAX_MODELS, "trees")}
-
-
-def _scorer(
-    models: Sequence[SavedModel], features: Sequence[str], nodes: DataFrame, trees: dict[int, tuple[int, int]]
-) -> Scorer:
-    """The nodes are broadcast if they are few; otherwise Spark plans and balances ordinary joins."""
-    used = {model.model_id: trees[model.model_id] for model in models if model.model == TREE}
-    if not used:
-        return Scorer(models, features)
-    steps = nodes.where(F.col("model_id").isin(*used) & (F.col("node_no") >= 1)).select(
-        "model_id",
-        F.col("node_no").cast("bigint").alias("next_no"),
-        "feature_index",
-        "threshold",
-        F.struct("node_no", "n_closed", "n_acquired").alias("node"),
-    )
-    is_small = sum(n_nodes for n_nodes, _ in used.values()) <= MAX_BROADCAST_ROWS
-    return Scorer(models, features, F.broadcast(steps) if is_small else steps, max(depth for _, depth in used.values()))
+        scored = self.score(examples.select(*by, "features", "label"))
+        return scored.groupBy("model_id", *by).agg(F.count("*").alias("n_rows"), F.count_if(is_right).alias("n_correct"))
 
 
 def tree_scorer(nodes: DataFrame, features: Sequence[str] = FEATURES) -> Scorer:
     """A scorer for every tree of a node table that has a root."""
-    trees = _rooted_trees(nodes)
-    return _scorer([SavedModel(model_id, TREE) for model_id in sorted(trees)], features, nodes, trees)
+    trees = _load_trees(nodes, len(features))
+    return Scorer([SavedModel(i, TREE, root=root) for i, root in sorted(trees.roots.items())], features, trees)
 
 
 def registry_scorer(registry: Registry) -> Scorer:
@@ -135,28 +158,28 @@ def registry_scorer(registry: Registry) -> Scorer:
 
     A missing intercept or weight counts as 0, and a weight without a feature is ignored.
     """
-    listed = sorted(collect_at_most(registry.saved_models.where(F.col("model").isin(*MODEL_KINDS)), MAX_MODELS, "models"))
+    listed = collect_at_most(registry.saved_models.where(F.col("model").isin(*MODEL_KINDS)), MAX_MODELS, "models")
     orders = {tuple(row.features or FEATURES) for row in listed} or {FEATURES}
     if len(orders) > 1:
         raise ValueError("The models differ in their features; score each set of features by itself")
     features = orders.pop()
-    ids = {kind: [row.model_id for row in listed if row.model == kind] for kind in MODEL_KINDS}
-
-    def load(kind: str) -> dict:
-        if not ids[kind]:
-            return {}
-        if kind == TREE:
-            return _rooted_trees(registry.tree_nodes.where(F.col("model_id").isin(ids[kind])))
-        own = F.col("model_id").isin(ids[kind]) & F.col("feature_index").between(0, len(features) - 1)
-        rows = collect_at_most(registry.logistic_weights.where(own), len(ids[kind]) * len(features), "weights")
-        return {(row.model_id, row.feature_index): row.weight for row in rows}
-
-    trees, weights = concurrently(registry.saved_models.sparkSession, load, [TREE, LOGISTIC])
+
+    def parts_of(kind: str, table: DataFrame) -> DataFrame:
+        return table.where(F.col("model_id").isin([row.model_id for row in listed if row.model == kind]))
+
+    known = parts_of(LOGISTIC, registry.logistic_weights).where(F.col("feature_index").between(0, len(features) - 1))
+    trees, weight_rows = run_together(
+        registry.saved_models.sparkSession,
+        lambda: _load_trees(parts_of(TREE, registry.tree_nodes), len(features)),
+        lambda: collect_at_most(known, len(listed) * len(features), "weights"),
+    )
+    weights = {(row.model_id, row.feature_index): row.weight for row in weight_rows}
+
     models = []
-    for row in listed:
+    for row in sorted(listed):
         if row.model == LOGISTIC:
-            own_weights = [weights.get((row.model_id, index), 0.0) for index in range(len(features))]
-            models.append(SavedModel(row.model_id, LOGISTIC, row.stage, row.intercept or 0.0, own_weights))
-        elif row.model_id in trees:
-            models.append(SavedModel(row.model_id, TREE, row.stage))
-    return _scorer(models, features, registry.tree_nodes, trees)
+            own = [weights.get((row.model_id, index), 0.0) for index in range(len(features))]
+            models.append(SavedModel(row.model_id, LOGISTIC, row.stage, row.intercept or 0.0, own))
+        elif row.model_id in trees.roots:
+            models.append(SavedModel(row.model_id, TREE, row.stage, root=trees.roots[row.model_id]))
+    return Scorer(models, features, trees)

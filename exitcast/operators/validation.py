@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from exitcast.functions.columns import finite_sql, name_at
+from exitcast.functions.columns import finite_sql, floating, name_at
 from exitcast.operators.keyed import top_per_key
 from exitcast.operators.prepare import require_numeric
 from exitcast.spec import CATEGORY_FLAGS, FEATURES, FLAGS, LABEL, STATE_FLAGS
 
+# No model can be trained on a row that breaks one of these, and the first two also bar scoring.
+BLOCKING_RULES = ("null_feature", "non_finite_feature", "bad_label")
+
 
-def _any(conditions) -> str:
-    return " OR ".join(f"({condition})" for condition in conditions)
+def _any(conditions: Iterable[str]) -> str:
+    return " OR ".join(f"({condition})" for condition in conditions) or "false"
 
 
-def _not_one_hot(flags) -> str:
+def _not_one_hot(flags: Iterable[str]) -> str:
     return " + ".join(f"double({flag})" for flag in flags) + " <> 1"
 
 
@@ -23,49 +28,45 @@ def _out_of_order(first: str, last: str) -> str:
     return f"{finite_sql(first)} AND {finite_sql(last)} AND {first} > {last}"
 
 
-# A row breaks a rule where its SQL is true, and keeps it where that is false or null.
-ROW_RULES = {
-    "null_feature": _any(f"{name} IS NULL" for name in FEATURES),
-    "non_finite_feature": _any(f"NOT {finite_sql(name)}" for name in FEATURES),
-    "no_label": f"{LABEL} IS NULL",
-    "bad_label": f"{LABEL} NOT IN (0, 1)",
-    "bad_flag": _any(f"{flag} NOT IN (0, 1)" for flag in FLAGS),
-    "state_flags": _not_one_hot(STATE_FLAGS),
-    "category_flags": _not_one_hot(CATEGORY_FLAGS),
-    "funding_age_order": _out_of_order("age_first_funding_year", "age_last_funding_year"),
-    "milestone_age_order": _out_of_order("age_first_milestone_year", "age_last_milestone_year"),
-    "negative_amount": _any(f"{name} < 0" for name in ("funding_rounds", "funding_total_usd", "milestones")),
-}
-# No model can be trained on a row that breaks one of these, and the first two also bar scoring.
-BLOCKING_RULES = ("null_feature", "non_finite_feature", "bad_label")
-
-
-def broken_rules() -> Column:
-    """The names of the rules that a row breaks."""
-    names = ", ".join(f"if({condition}, '{rule}', NULL)" for rule, condition in ROW_RULES.items())
-    return F.expr(f"array_compact(array({names}))")
+def row_rules(companies: DataFrame) -> dict[str, str]:
+    """Each rule as SQL. A row breaks it where that is true, and keeps it where that is false or null."""
+    require_numeric(companies, [*FEATURES, LABEL])
+    return {
+        "null_feature": _any(f"{name} IS NULL" for name in FEATURES),
+        "non_finite_feature": _any(f"NOT {finite_sql(name)}" for name in floating(companies, FEATURES)),
+        "no_label": f"{LABEL} IS NULL",
+        "bad_label": f"{LABEL} NOT IN (0, 1)",
+        "bad_flag": _any(f"{flag} NOT IN (0, 1)" for flag in FLAGS),
+        "state_flags": _not_one_hot(STATE_FLAGS),
+        "category_flags": _not_one_hot(CATEGORY_FLAGS),
+        "funding_age_order": _out_of_order("age_first_funding_year", "age_last_funding_year"),
+        "milestone_age_order": _out_of_order("age_first_milestone_year", "age_last_milestone_year"),
+        "negative_amount": _any(f"{name} < 0" for name in ("funding_rounds", "funding_total_usd", "milestones")),
+    }
 
 
 def unusable_rows(companies: DataFrame) -> DataFrame:
-    """The rows that break a blocking rule, with all the rules they break in ``broken_rules``."""
-    require_numeric(companies, [*FEATURES, LABEL])
-    return companies.where(_any(ROW_RULES[rule] for rule in BLOCKING_RULES)).withColumn("broken_rules", broken_rules())
+    """The rows that break a blocking rule, with the names of all they break in ``broken_rules``."""
+    rules = row_rules(companies)
+    names = ", ".join(f"if({condition}, '{rule}', NULL)" for rule, condition in rules.items())
+    blocked = companies.where(_any(rules[rule] for rule in BLOCKING_RULES))
+    return blocked.withColumn("broken_rules", F.expr(f"array_compact(array({names}))"))
 
 
 def rule_breaches(companies: DataFrame, row_key: str = "row_id", company_key: str = "startup_id") -> DataFrame:
     """Per rule, the number of rows that break it and the first of them.
 
-    Besides ``ROW_RULES`` there is 'repeated_company', broken by each row of a company but its first.
+    Besides :func:`row_rules` there is 'repeated_company', broken by each row of a company but its first.
     """
-    require_numeric(companies, [*FEATURES, LABEL])
-    checked = companies.selectExpr(row_key, *(f"{condition} AS {rule}" for rule, condition in ROW_RULES.items()))
+    rules = row_rules(companies)
+    checked = companies.selectExpr(row_key, *(f"{condition} AS {rule}" for rule, condition in rules.items()))
     figures = ", ".join(
-        f"named_struct('n_rows', count_if({rule}), 'first_row_id', min(if({rule}, {row_key}, NULL)))" for rule in ROW_RULES
+        f"named_struct('n_rows', count_if({rule}), 'first_row_id', min(if({rule}, {row_key}, NULL)))" for rule in rules
     )
     by_row = (
         checked.selectExpr(f"array({figures}) AS figures")
         .select(F.posexplode("figures"))
-        .select(name_at(ROW_RULES, "pos").alias("rule"), "col.*")
+        .select(name_at(rules, "pos").alias("rule"), "col.*")
     )
 
     # The first repeat of all is some company's second row, so two rows per company are enough.

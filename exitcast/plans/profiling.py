@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from exitcast.functions.columns import all_finite, is_class, segment, utc_month
+from exitcast.functions.columns import segment, utc_month
 from exitcast.operators import profile
 from exitcast.operators.distributions import best_splits, population_stability
-from exitcast.operators.prepare import labelled_examples
+from exitcast.operators.prepare import labelled_examples, learnable_rows
 from exitcast.sources.tables import read_table
 from exitcast.spec import FEATURES, LABEL, MAX_BINS, MEASURES
 
@@ -53,8 +53,7 @@ def class_balance_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of each pair among the features and the label, over the labelled examples."""
-    examples = read_table(spark, data_dir, "startups").where(all_finite(FEATURES) & is_class(LABEL))
-    return profile.correlations(examples, [*FEATURES, LABEL])
+    return profile.correlations(learnable_rows(read_table(spark, data_dir, "startups")), [*FEATURES, LABEL])
 
 
 def approx_feature_bins(spark: SparkSession, data_dir: str) -> DataFrame:

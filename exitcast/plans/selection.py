@@ -89,7 +89,8 @@ def search_depth(examples: DataFrame, depths: Sequence[int] = DEPTHS, spec: Mode
 
         deepest = tree_nodes(fit_tree(examples.where(fits), "label", max(depths), spec.max_bins, spec.seed))
         tops = [(depth, *node) for depth in depths for node in deepest if node.node_no < 2 ** (depth + 1)]
-        scored = tree_scorer(small_table(spark, tops, f"model_id bigint, {TREE_NODE_SCHEMA}"), spec.features).score(train)
+        scorer = tree_scorer(small_table(spark, tops, f"model_id bigint, {TREE_NODE_SCHEMA}"), spec.features)
+        scored = scorer.score(train.select("bucket", "features", "label"))
         trials = sorted(scored.groupBy("model_id").agg(_accuracy(fits), _accuracy(~fits).alias("validation")).collect())
 
         chosen = max(trials, key=lambda trial: trial.validation).model_id

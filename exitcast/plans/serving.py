@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,8 +27,8 @@ def _scorable(spark: SparkSession, data_dir: str, scorer: Scorer) -> DataFrame:
     return assemble_features(read_table(spark, data_dir, "startups"), scorer.features, "skip")
 
 
-def _labelled(spark: SparkSession, data_dir: str, scorer: Scorer) -> DataFrame:
-    return labelled_examples(read_table(spark, data_dir, "startups"), ModelSpec(features=scorer.features), ["row_id"])
+def _labelled(spark: SparkSession, data_dir: str, scorer: Scorer, keep: Sequence[str] = ()) -> DataFrame:
+    return labelled_examples(read_table(spark, data_dir, "startups"), ModelSpec(features=scorer.features), keep)
 
 
 def score_with_saved_trees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,9 +82,9 @@ def top_prospects(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     scorer = registry_scorer(read_registry(spark, data_dir).live().logistic())
     details = F.struct(segment("state_code").alias("state"), "company", as_doubles(scorer.features).alias("features"))
-    rows = read_table(spark, data_dir, "startups").select(
-        *KEYS, F.when(F.col(LABEL).isNull() & all_finite(scorer.features), details).alias("prospect")
-    )
+    companies = read_table(spark, data_dir, "startups")
+    is_prospect = F.col(LABEL).isNull() & all_finite(companies, scorer.features)
+    rows = companies.select(*KEYS, F.when(is_prospect, details).alias("prospect"))
     prospects = latest_per_key(rows, ["startup_id"], ["row_id"]).where(F.col("prospect").isNotNull())
     scored = scorer.score(prospects.select("startup_id", "prospect.*")).drop("features")
     top = top_per_key(scored, ["model_id", "state"], [F.desc("margin"), "startup_id"], PROSPECTS_PER_STATE)
@@ -112,4 +114,4 @@ def compare_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accuracy that each live model loses when one feature is shuffled, comparable across kinds."""
     scorer = registry_scorer(read_registry(spark, data_dir).live())
-    return explain.permutation_importance(_labelled(spark, data_dir, scorer), scorer, "row_id")
+    return explain.permutation_importance(_labelled(spark, data_dir, scorer, ["row_id"]), scorer, "row_id")

@@ -7,12 +7,12 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from exitcast.functions.columns import all_finite, column, constant, is_class, is_finite, segment
+from exitcast.functions.columns import column, constant, is_finite, segment
 from exitcast.functions.scores import confusion_cells
 from exitcast.operators import training
 from exitcast.operators.grouped_trees import holdout_by_group
 from exitcast.operators.metrics import zero_filled
-from exitcast.operators.prepare import assemble_features, labelled_examples, require_columns
+from exitcast.operators.prepare import assemble_features, labelled_examples, learnable_rows, require_columns
 from exitcast.operators.profile import profile
 from exitcast.operators.scoring import registry_scorer
 from exitcast.operators.split import is_train, split_seeded
@@ -77,8 +77,7 @@ def logistic_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The state and category flags are nearly collinear; a light penalty makes their weights unique.
     """
-    usable = read_table(spark, data_dir, "startups").where(all_finite(FEATURES) & is_class(LABEL))
-    with cached(usable.select(*FEATURES, LABEL)) as table:
+    with cached(learnable_rows(read_table(spark, data_dir, "startups")).select(*FEATURES, LABEL)) as table:
         stddevs = dict(profile(table, FEATURES).select("column_name", "stddev").collect())
         weights = training.fit_ridge(labelled_examples(table), ODDS_RATIO_PENALTY).coefficients
     rows = [(name, stddevs[name], math.exp(weights[i] * stddevs[name])) for i, name in enumerate(FEATURES)]

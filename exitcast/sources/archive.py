@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from exitcast.functions.columns import constant, is_finite
+from exitcast.functions.columns import computed_once, constant, is_finite
 from exitcast.functions.csv_text import field_of, unquoted, whole
 from exitcast.sources.tables import is_table
 from exitcast.spec import FEATURES
@@ -116,6 +116,8 @@ def parsed_reports(reports: DataFrame) -> DataFrame:
     )
     unreadable = F.filter(constant(KEYS, "array<string>"), lambda _, i: F.col("texts")[i].isNotNull() & ~was_read[i])
     is_closed = F.col("body").rlike(whole(rf"(?:{RECORD_BODY}\r?\n)++"))
-    return checked.withColumns({"unreadable": unreadable, "is_cut_off": ~F.coalesce(is_closed, F.lit(False))}).drop(
-        "records", "texts", "cells", "listed", "shares"
+    is_cut_off = ~F.coalesce(is_closed, F.lit(False))
+    contents = F.struct(
+        "numbers", "matrix", "indexes", "importances", unreadable.alias("unreadable"), is_cut_off.alias("is_cut_off")
     )
+    return checked.select(*reports.columns, computed_once(contents).alias("contents")).select(*reports.columns, "contents.*")

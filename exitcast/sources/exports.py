@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from exitcast.errors import MissingColumnsError
-from exitcast.functions.columns import constant, quoted
+from exitcast.functions.columns import computed_once, constant, quoted
 from exitcast.functions.csv_text import (
     DATE,
     FIELD,
@@ -92,8 +92,8 @@ class Layout:
             f"try_cast(record.c{i} AS {parsed_as.get(name) or LEADING_TYPES.get(name, 'string')}) AS {quoted(name)}"
             for i, name in enumerate(self.columns)
         ]
-        records = lines.select(*keep, F.from_csv("line_text", F.lit(fields), CSV_DIALECT).alias("record"))
-        return records.selectExpr(*keep, *values)
+        record = computed_once(F.from_csv("line_text", F.lit(fields), CSV_DIALECT))
+        return lines.select(*keep, record.alias("record")).selectExpr(*keep, *values)
 
 
 DECLARED_LAYOUT = Layout()

@@ -34,7 +34,7 @@ def run_update_scoring(
     updates = read_feed(spark, updates_path, UPDATES_SCHEMA, pace).where(~F.col("is_deleted")).dropDuplicates(["update_id"])
     scores = AppendedTable(spark, f"{output_dir}/scores", SCORES_SCHEMA)
     set_aside = AppendedTable(spark, f"{output_dir}/set_aside", UPDATES_SCHEMA)
-    is_invalid = ~F.coalesce(all_finite(scorer.features), F.lit(False))
+    is_invalid = ~all_finite(updates, scorer.features)
 
     def score(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):

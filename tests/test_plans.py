@@ -8,13 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from exitcast.operators import keyed, scoring
+from exitcast.operators.prepare import labelled_examples
 from exitcast.plans import evaluation, preparation, profiling, serving, serving_sql
+from exitcast.sources.exports import DECLARED_LAYOUT, read_lines
 from tests.support.compare import assert_matches_sql
 
 
-def plan_of(df) -> str:
+def plan_of(df, mode: str = "simple") -> str:
     with redirect_stdout(io.StringIO()) as text:
-        df.explain()
+        df.explain(mode=mode)
     return text.getvalue()
 
 
@@ -77,9 +79,21 @@ def test_a_hot_key_is_spread_over_the_tasks_of_a_join(spark, setting):
     assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 40_000 / 3
 
 
-def test_trees_too_large_to_broadcast_give_the_same_scores(spark, awkward_dir, setting, monkeypatch):
-    monkeypatch.setattr(scoring, "MAX_BROADCAST_ROWS", 3)
-    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+def test_a_node_table_too_large_for_the_plan_gives_the_same_scores(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(scoring, "MAX_CONSTANT_NODES", 3)
     scores = serving.score_with_saved_trees(spark, awkward_dir)
-    assert "Broadcast" not in plan_of(scores)
+    assert "Join" in plan_of(scores)
     assert_matches_sql(scores, awkward_dir, serving_sql.TREE_SCORES)
+    assert_matches_sql(serving.compare_saved_models(spark, awkward_dir), awkward_dir, serving_sql.MODEL_COMPARISON)
+
+
+def test_scoring_compiles_to_methods_that_the_jvm_will_optimise(spark, data_dir, setting):
+    setting("spark.sql.adaptive.enabled", "false")
+    for job in (serving.score_with_saved_trees, serving.logistic_reason_codes, serving.permutation_importance):
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(job(spark, data_dir), "codegen"))
+        assert max(map(int, sizes)) < 8_000
+
+
+def test_a_filter_on_parsed_fields_does_not_parse_a_line_again(spark, data_dir):
+    lines = read_lines(spark, f"{data_dir}/csv_lines.parquet")
+    assert plan_of(labelled_examples(DECLARED_LAYOUT.typed(lines))).count("from_csv") == 1
