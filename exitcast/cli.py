@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from exitcast.plans import archive, evaluation, exports, preparation, profiling, selection, serving, training
 from exitcast.sources.storage import write_table
 from exitcast.spec import COMPANIES, SEED, ModelSpec
-from exitcast.streaming import companies, ingest, monitoring, retraining, scoring
+from exitcast.streaming import companies, ingest, monitoring, outcomes, retraining, scoring
 from exitcast.streaming.feeds import Pace
 
 BATCH_MODULES = (exports, preparation, profiling, training, selection, serving, evaluation, archive)
-STREAM_MODULES = (ingest, scoring, monitoring, companies, retraining)
+STREAM_MODULES = (ingest, scoring, monitoring, outcomes, companies, retraining)
 SHOWN_ROWS = 50
 
 
@@ -118,7 +118,7 @@ def _add_stream_jobs(command: Callable) -> None:
         from_paths("latest-scores", scoring.run_latest_scores, "predictions output_dir"),
         from_paths("daily-confusion", monitoring.run_daily_confusion, "predictions output_dir"),
         from_paths("monthly-profile", monitoring.run_monthly_profile, "updates output_dir"),
-        from_paths("match-outcomes", monitoring.run_outcome_matching, "predictions outcomes output_dir"),
+        from_paths("match-outcomes", outcomes.run_outcome_matching, "predictions outcomes output_dir"),
         command(
             "upsert",
             companies.run_upsert,

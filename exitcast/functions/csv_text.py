@@ -29,12 +29,13 @@ def field_of(pattern: str) -> str:
 
 def is_well_quoted(line: Column) -> Column:
     """Whether quotes only enclose whole fields, with inner quotes doubled."""
-    return line.rlike(whole(f"{FIELD}(?:,{FIELD})*+"))
+    return ~line.contains('"') | line.rlike(whole(f"{FIELD}(?:,{FIELD})*+"))
 
 
 def raw_fields(line: Column) -> Column:
     """The fields of a well-quoted line, still in their quotes."""
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({FIELD}),"))
+    by_pattern = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({FIELD}),"))
+    return F.when(line.contains('"'), by_pattern).otherwise(F.split(line, ","))
 
 
 def unquoted(field: Column) -> Column:

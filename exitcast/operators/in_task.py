@@ -1,4 +1,4 @@
-"""NumPy steps that run inside a task, each on a group whose size its caller has bounded.
+"""NumPy steps that run inside a task, each on a batch or a group of bounded size.
 
 The module is pickled by value, so executors need NumPy and PyArrow but not this package.
 """
@@ -6,7 +6,7 @@ The module is pickled by value, so executors need NumPy and PyArrow but not this
 from __future__ import annotations
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MIN_GAIN = 1e-9
 
 
+def without_copies(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Each Arrow batch with only the first row of every ``key``."""
+    for batch in batches:
+        _, first = np.unique(batch[key].to_numpy(), return_index=True)
+        yield batch.take(np.sort(first))
+
+
 def resample_auc(steps: pa.Table, by: Sequence[str], resamples: int, seed: int, min_class_rows: int) -> pa.Table:
     """One group's ROC area and its 95% percentile interval, from the steps of its curve."""
     steps = steps.sort_by("step")

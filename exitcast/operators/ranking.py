@@ -24,40 +24,38 @@ SAMPLES_PER_BLOCK = 8
 ROW_NUMBER_BITS = 33
 
 
-def block_of(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """A block number that never falls as ``keys`` rise, with a like number of keys in each block.
+def _block_boundaries(rows: DataFrame, keys: Sequence[str]) -> tuple[Column, int]:
+    """A sorted constant array of keys that lie about equally far apart, and its length.
 
-    The boundaries are picked by the hash of the keys and become a constant of the plan. So the
-    number is a pure function of a row, the same in every branch of a query and after any retry.
-    The boundaries only decide where rows are processed, never a result.
+    They are picked by their hash, so they are the same whatever the partitioning. They only decide
+    where rows are processed, never a result.
     """
     n_rows = rows.count()
     n_blocks = min(max(math.ceil(n_rows / ROWS_PER_BLOCK), MIN_BLOCKS), MAX_BLOCKS)
     rate = n_blocks * SAMPLES_PER_BLOCK / max(n_rows, 1)
-    key = F.struct(*keys)
-    picked = rows.where(F.xxhash64(*keys) / 2.0**64 + 0.5 <= rate).agg(F.collect_set(key).alias("picked"))
-    spaced = F.filter(F.sort_array("picked"), lambda _, i: (i + 1) % SAMPLES_PER_BLOCK == 0)
-    n_boundaries, text = picked.select(F.size(spaced), F.to_json(spaced)).first()
-    boundaries = F.sort_array(F.from_json(F.lit(text), picked.schema["picked"].dataType))
-
-    steps = [1 << bit for bit in reversed(range(n_boundaries.bit_length()))]
-    return F.aggregate(
-        constant(steps, "array<int>"),
-        F.lit(0),
-        lambda block, step: F.when(key >= F.get(boundaries, block + step - 1), block + step).otherwise(block),
-    )
+    picked = rows.where(F.xxhash64(*keys) / 2.0**64 + 0.5 <= rate).agg(F.collect_set(F.struct(*keys)).alias("picked"))
+    spaced = F.expr(f"filter(sort_array(picked), (key, i) -> (i + 1) % {SAMPLES_PER_BLOCK} = 0)")
+    length, text = picked.select(F.size(spaced), F.to_json(spaced)).first()
+    return F.sort_array(F.from_json(F.lit(text), picked.schema["picked"].dataType)), length
 
 
 def blocked_counts(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], counts: Mapping[str, Column]
 ) -> DataFrame:
-    """Aggregate to one row per group and ``order`` value, and add its ``block``.
+    """Aggregate to one row per group and ``order`` value, and add a ``block`` that rises with them.
 
     Ties collapse on the map side, so neither a frequent value nor a large group overloads a task.
+    The block is a binary search among constants, and so the same in every branch and every retry.
     """
     keys = [*group, *order]
+    boundaries, length = _block_boundaries(rows, keys)
     cells = rows.groupBy(*keys).agg(*(count.alias(name) for name, count in counts.items()))
-    return cells.withColumn("block", block_of(rows, keys))
+    cells = cells.withColumns({"key": F.struct(*keys), "block": F.lit(0)})
+    for bit in reversed(range(length.bit_length())):
+        further = F.expr(f"block + {1 << bit}")
+        is_reached = F.col("key") >= F.get(boundaries, further - 1)
+        cells = cells.withColumn("block", F.when(is_reached, further).otherwise(F.col("block")))
+    return cells.drop("key")
 
 
 def running_counts(

@@ -15,19 +15,24 @@ from exitcast.operators.split import is_train
 OVERALL = "all"
 
 
-def as_report(wide: DataFrame, by: Sequence[str], figures: Mapping[tuple[str, str], Column]) -> DataFrame:
-    """One report row for each row of ``wide`` and each ``(metric, item)`` of ``figures``."""
+def _report_rows(figures: Mapping[tuple[str, str], Column]) -> Column:
     rows = [
         F.struct(F.lit(metric).alias("metric"), F.lit(item).alias("item"), value.cast("double").alias("value"))
         for (metric, item), value in figures.items()
     ]
-    return wide.select(*by, F.inline(F.array(*rows)))
+    return F.array(*rows)
+
+
+def aggregate_report(df: DataFrame, figures: Mapping[tuple[str, str], Column]) -> DataFrame:
+    """One report row for each ``(metric, item)`` of ``figures``, whose values are aggregates of ``df``."""
+    return df.agg(_report_rows(figures).alias("rows")).select(F.inline("rows"))
 
 
 def holdout_report(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The rows on each side of the split and the test rows' metrics, from a single aggregation.
 
-    ``scored`` has a ``split`` of 'train' or 'test', and a ``label`` and ``prediction`` of 0 or 1.
+    ``scored`` has a ``split`` of 'train' or 'test'. Test rows have a ``label`` and a ``prediction``
+    of 0 or 1.
     """
     counts = scored.groupBy(*by).agg(F.count_if(is_train()).alias("n_train"), *confusion_cells(~is_train()))
     n_train, tn, fp, fn, tp = map(F.col, ("n_train", "tn", "fp", "fn", "tp"))
@@ -48,7 +53,7 @@ def holdout_report(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         ("accuracy", OVERALL): cell_accuracy(),
         ("weighted_precision", OVERALL): F.try_divide(precision_0 * (tn + fp) + precision_1 * (tp + fn), n_test),
     }
-    return as_report(counts, by, figures)
+    return counts.select(*by, F.inline(_report_rows(figures)))
 
 
 def metrics_report(model: str, *parts: DataFrame) -> DataFrame:

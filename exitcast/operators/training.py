@@ -31,7 +31,8 @@ LOGISTIC = "logistic"
 MODEL_KINDS = (TREE, LOGISTIC)
 
 CONVERGED_MAX_ITER = 500
-CONVERGED_TOLERANCE = 1e-9
+# Weights end within 1e-6 of the minimum. Any tighter, and rounding defeats the line search.
+CONVERGED_TOLERANCE = 1e-7
 
 Model = DecisionTreeClassificationModel | LogisticRegressionModel
 

@@ -21,7 +21,7 @@ from exitcast.operators.report import OVERALL
 from exitcast.operators.split import draw_seed, is_train
 from exitcast.operators.training import LOGISTIC, TREE, score
 from exitcast.plans import workflows
-from exitcast.runtime import cached, concurrently, run_together, scratch_folder, small_table
+from exitcast.runtime import cached, concurrently, run_together, scratch_folder, small_table, spread
 from exitcast.sources.exports import (
     DECLARED_LAYOUT,
     REJECTED,
@@ -191,4 +191,4 @@ def load_startup_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's column types, which show where words have crept into a numeric column."""
-    return types_by_file(read_lines(spark, table_path(data_dir, "csv_lines")))
+    return types_by_file(spread(read_lines(spark, table_path(data_dir, "csv_lines"))))

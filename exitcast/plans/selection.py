@@ -190,8 +190,8 @@ def auc_by_feature_count(
             scored = score_logistic(model, test.withColumn("features", narrowed))
             return scored.select(F.lit(count).alias("n_features"), "label", "margin")
 
-        scored = reduce(DataFrame.unionByName, concurrently(spark, scores, counts))
-        areas = {row.n_features: row for row in roc_auc(scored, "margin", by=["n_features"]).collect()}
+        with cached(reduce(DataFrame.unionByName, concurrently(spark, scores, counts))) as scored:
+            areas = {row.n_features: row for row in roc_auc(scored, "margin", by=["n_features"]).collect()}
 
     rows = []
     for count in counts:

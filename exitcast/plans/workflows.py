@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from exitcast.operators.curves import roc_auc
 from exitcast.operators.prepare import labelled_examples
-from exitcast.operators.report import OVERALL, as_report, holdout_report, metrics_report
+from exitcast.operators.report import OVERALL, aggregate_report, holdout_report, metrics_report
 from exitcast.operators.split import is_train, split_seeded
 from exitcast.operators.training import (
     LOGISTIC,
@@ -22,7 +22,8 @@ from exitcast.operators.training import (
     Model,
     feature_importances,
     fit,
-    score,
+    predict,
+    score_logistic,
 )
 from exitcast.runtime import cached, concurrently, small_table
 from exitcast.sources.reports import REPORT_SCHEMA
@@ -56,50 +57,41 @@ def _finished(report: DataFrame) -> DataFrame:
     return small_table(report.sparkSession, report.collect(), REPORT_SCHEMA)
 
 
-def _tree_figures(model: Model, scored: DataFrame, spec: ModelSpec) -> list[DataFrame]:
-    importances = feature_importances(scored.sparkSession, model, spec.features)
-    return [
-        holdout_report(scored),
-        importances.selectExpr("'importance' AS metric", "feature AS item", "importance AS value"),
-    ]
+def _tree_report(model: Model, examples: DataFrame, spec: ModelSpec) -> DataFrame:
+    """Training rows are only counted, so they are not scored."""
+    rows = predict(model, examples.where(~is_train())).unionByName(examples.where(is_train()), allowMissingColumns=True)
+    importances = feature_importances(examples.sparkSession, model, spec.features)
+    named = importances.selectExpr("'importance' AS metric", "feature AS item", "importance AS value")
+    return _finished(metrics_report(TREE, holdout_report(rows), named))
 
 
-def _logistic_figures(model: Model, scored: DataFrame) -> list[DataFrame]:
-    areas = roc_auc(scored, by=["split"]).agg(
-        F.max(F.when(is_train(), F.col("auc"))).alias("train"), F.max(F.when(~is_train(), F.col("auc"))).alias("test")
-    )
+def _logistic_report(model: Model, examples: DataFrame) -> DataFrame:
     figures = {
-        ("train_auc", OVERALL): F.col("train"),
-        ("test_auc", OVERALL): F.col("test"),
+        ("train_auc", OVERALL): F.max(F.when(is_train(), F.col("auc"))),
+        ("test_auc", OVERALL): F.max(F.when(~is_train(), F.col("auc"))),
         ("iterations", OVERALL): F.lit(model.summary.totalIterations),
     }
-    return [holdout_report(scored), as_report(areas, (), figures)]
+    with cached(score_logistic(model, examples).select("split", "label", "probability", "prediction")) as scored:
+        areas = aggregate_report(roc_auc(scored, by=["split"]), figures)
+        return _finished(metrics_report(LOGISTIC, holdout_report(scored), areas))
 
 
 def evaluate(kind: str, examples: DataFrame, spec: ModelSpec = COMPANIES) -> Evaluation:
     """Fit one kind of model to the training side of split examples and report on the test side."""
     model = fit(kind, examples.where(is_train()), spec)
-    scored = score(model, examples)
-    figures = _tree_figures(model, scored, spec) if kind == TREE else _logistic_figures(model, scored)
-    return Evaluation(model, _finished(metrics_report(kind, *figures)))
+    return Evaluation(model, _tree_report(model, examples, spec) if kind == TREE else _logistic_report(model, examples))
 
 
 def evaluate_both(examples: DataFrame, spec: ModelSpec = COMPANIES) -> tuple[dict[str, Model], DataFrame]:
     """Fit both kinds of model to the same split examples; return them and one report side by side."""
-    counts = examples.agg(
-        F.count_if(is_train()).alias("train"),
-        F.count_if(F.col("label") == 1).alias("positive"),
-        F.count("*").alias("total"),
-    )
-    train, positive, total = map(F.col, counts.columns)
     figures = {
-        ("rows", "train"): train,
-        ("rows", "test"): total - train,
-        ("rows", OVERALL): total,
-        ("class_rows", "0"): total - positive,
-        ("class_rows", "1"): positive,
+        ("rows", "train"): F.count_if(is_train()),
+        ("rows", "test"): F.count_if(~is_train()),
+        ("rows", OVERALL): F.count("*"),
+        ("class_rows", "0"): F.count_if(F.col("label") == 0),
+        ("class_rows", "1"): F.count_if(F.col("label") == 1),
     }
-    report = _finished(metrics_report("data", as_report(counts, (), figures)))
+    report = _finished(metrics_report("data", aggregate_report(examples, figures)))
 
     evaluations = concurrently(examples.sparkSession, lambda kind: evaluate(kind, examples, spec), MODEL_KINDS)
     for evaluation in evaluations:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
@@ -20,6 +20,27 @@ MAX_CONCURRENT_JOBS = 8
 MAX_BROADCAST_ROWS = 500_000
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+@contextmanager
+def settings_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings inside the block, and put them back after it."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as the cluster names it in ``spark.checkpoint.dir``.
 
@@ -28,7 +49,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="exitcast-"))
     return spark.sparkContext.getCheckpointDir()
@@ -67,6 +88,12 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Give every core some rows of a scan that is too small to do so itself, ahead of heavy parsing."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores // 2 else scan
+
+
 def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a table that must be small, and fail if it is not."""
     rows = df.limit(limit + 1).collect()

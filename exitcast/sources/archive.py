@@ -6,11 +6,12 @@ string and array functions, so reading an archive of any size needs no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from exitcast.functions.columns import computed_once, constant, is_finite
-from exitcast.functions.csv_text import field_of, unquoted, whole
+from exitcast.functions.columns import constant
+from exitcast.functions.csv_text import field_of, whole
+from exitcast.runtime import spread
 from exitcast.sources.tables import is_table
 from exitcast.spec import FEATURES
 
@@ -36,10 +37,9 @@ MATRIX_CELLS = ("0:0", "0:1", "1:0", "1:1")
 DECIMAL = r"[-+]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][-+]?+\d++)?+"
 MATRIX_ROW = rf"\[\s*+{DECIMAL}\s++{DECIMAL}\s*+\]"
 MATRIX = rf"\s*+\[\s*+{MATRIX_ROW}\s*+{MATRIX_ROW}\s*+\]\s*+"
-VECTOR = rf"\({len(FEATURES)},\[((?:\d++(?:,\d++)*+)?+)\],\[((?:{DECIMAL}(?:,{DECIMAL})*+)?+)\]\)"
-# A record ends at a line feed outside quotes. Each match must start where the last one ended.
-RECORD_BODY = r'(?:[^"\r\n]++|"[^"]*+"|\r(?!\n))*+'
-RECORD = rf"\G({RECORD_BODY})\r?\n"
+VECTOR = rf'"\({len(FEATURES)},\[(?:\d++(?:,\d++)*+)?+\],\[(?:{DECIMAL}(?:,{DECIMAL})*+)?+\]\)"'
+# A record ends at a line feed outside quotes.
+RECORD = r'(?:[^"\r\n]++|"[^"]*+"|\r(?!\n))*+'
 
 
 def read_reports(spark: SparkSession, source: str) -> DataFrame:
@@ -48,76 +48,67 @@ def read_reports(spark: SparkSession, source: str) -> DataFrame:
     A file's id is its path, and its model follows from the key that only that kind of report has.
     """
     if is_table(source):
-        return spark.read.parquet(source).select("report_id", "model", "body")
+        return spread(spark.read.parquet(source).select("report_id", "model", "body"))
     body = F.col("content").cast("string")
     model = F.when(body.contains(f"{VECTOR_KEY},"), "tree").when(body.contains("ROC,"), "logistic")
     files = spark.read.format("binaryFile").load(source)
     return files.select(F.col("path").alias("report_id"), model.alias("model"), body.alias("body"))
 
 
-def _last_value(records: Column, key: str) -> Column:
-    """The value of a key's last record: empty if that has none, null if there is no such record."""
-    spellings = (key, f'"{key}"')
-    own = F.filter(records, lambda record: F.substring_index(record, ",", 1).isin(*spellings))
-    return F.regexp_replace(F.try_element_at(own, F.lit(-1)), r"\A[^,]*+,?", "")
-
-
-def _decimals(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(DECIMAL), 0).cast("array<double>")
-
-
-def _if_finite(numbers: Column) -> Column:
-    return F.when(F.forall(numbers, is_finite), numbers)
+def _is_finite(value: str) -> str:
+    return f"abs({value}) < double('inf')"
+
+
+def _decimals(text: str) -> str:
+    return f"CAST(regexp_extract_all({text}, r'{DECIMAL}', 0) AS array<double>)"
+
+
+# Each step adds columns, as SQL over those of the steps before it.
+PARSING_STEPS = (
+    # \G ties each match to the end of the last one, so nothing after an unclosed quote is read.
+    {"newest_first": rf"reverse(regexp_extract_all(body, r'\G({RECORD})\r?\n'))"},
+    {
+        "found_keys": r"""transform(newest_first, record -> if(
+            startswith(record, '"'), regexp_extract(record, r'\A"([^"]*+)"(?:,|\z)'), substring_index(record, ',', 1)))""",
+    },
+    {"records": "transform(keys, key -> get(newest_first, int(array_position(found_keys, key)) - 1))"},
+    {"texts": "transform(records, record -> substr(record, instr(record || ',', ',') + 1))"},
+    {
+        "cells": f"if(texts[0] RLIKE r'{whole(field_of(MATRIX))}', {_decimals('texts[0]')}, NULL)",
+        "vector": f"if(texts[1] RLIKE r'{whole(VECTOR)}', split(texts[1], r'\\['), NULL)",
+        "decimals": f"""transform(
+            slice(texts, 3, {len(NUMBER_KEYS)}),
+            text -> if(text RLIKE r'{whole(field_of(DECIMAL))}', double(replace(text, '"')), NULL))""",
+    },
+    {"listed": _decimals("vector[1]"), "shares": _decimals("vector[2]")},
+    {
+        "is_sound": f"""size(listed) = size(shares) AND size(array_distinct(listed)) = size(listed)
+            AND forall(listed, i -> i < {len(FEATURES)}) AND forall(shares, x -> {_is_finite("x")})""",
+    },
+    {
+        "numbers": f"transform(decimals, x -> if({_is_finite('x')}, x, NULL))",
+        "matrix": f"if(forall(cells, x -> {_is_finite('x')}), cells, NULL)",
+        "indexes": "if(is_sound, CAST(listed AS array<int>), NULL)",
+        "importances": "if(is_sound, shares, NULL)",
+    },
+    {
+        "unreadable": """filter(keys, (key, i) -> texts[i] IS NOT NULL AND
+            CASE i WHEN 0 THEN matrix IS NULL WHEN 1 THEN indexes IS NULL ELSE numbers[i - 2] IS NULL END)""",
+        "is_cut_off": rf"NOT coalesce(body RLIKE r'\A(?:{RECORD}\r?\n)++\z', false)",
+    },
+)
 
 
 def parsed_reports(reports: DataFrame) -> DataFrame:
-    """Add what each body holds. A part that is absent or unreadable is null.
+    """Add what each body holds. A key's last record counts, and a part that it does not give is null.
 
     ``numbers`` follows ``NUMBER_KEYS``, ``matrix`` follows ``MATRIX_CELLS``, and ``indexes`` and
     ``importances`` are the listed features. ``unreadable`` names the keys whose value was refused,
     and ``is_cut_off`` says that the body is empty or ends inside a record.
     """
-    records = reports.withColumn("records", F.regexp_extract_all("body", F.lit(RECORD)))
-    texts = records.withColumn("texts", F.array(*(_last_value(F.col("records"), key) for key in KEYS)))
-    matrix_text, vector_text = F.col("texts")[0], unquoted(F.col("texts")[1])
-    is_vector = F.col("texts")[1].rlike(whole(f'"{VECTOR}"'))
-
-    def number(text: Column) -> Column:
-        value = F.when(text.rlike(whole(field_of(DECIMAL))), unquoted(text).cast("double"))
-        return F.when(is_finite(value), value)
-
-    def vector_part(group: int) -> Column:
-        return F.when(is_vector, _decimals(F.regexp_extract(vector_text, VECTOR, group)))
-
-    values = texts.withColumns(
-        {
-            "numbers": F.transform(F.slice("texts", 3, len(NUMBER_KEYS)), number),
-            "cells": F.when(matrix_text.rlike(whole(field_of(MATRIX))), _decimals(matrix_text)),
-            "listed": vector_part(1),
-            "shares": vector_part(2),
-        }
-    )
-    listed, shares = F.col("listed"), F.col("shares")
-    is_sound = (
-        (F.size(listed) == F.size(shares))
-        & (F.size(F.array_distinct(listed)) == F.size(listed))
-        & F.forall(listed, lambda index: index < len(FEATURES))
-        & F.forall(shares, is_finite)
-    )
-    checked = values.withColumns(
-        {
-            "matrix": _if_finite(F.col("cells")),
-            "indexes": F.when(is_sound, listed.cast("array<int>")),
-            "importances": F.when(is_sound, shares),
-        }
-    )
-    was_read = F.concat(
-        F.array(F.isnotnull("matrix"), F.isnotnull("indexes")), F.transform("numbers", lambda value: value.isNotNull())
-    )
-    unreadable = F.filter(constant(KEYS, "array<string>"), lambda _, i: F.col("texts")[i].isNotNull() & ~was_read[i])
-    is_closed = F.col("body").rlike(whole(rf"(?:{RECORD_BODY}\r?\n)++"))
-    is_cut_off = ~F.coalesce(is_closed, F.lit(False))
-    contents = F.struct(
-        "numbers", "matrix", "indexes", "importances", unreadable.alias("unreadable"), is_cut_off.alias("is_cut_off")
-    )
-    return checked.select(*reports.columns, computed_once(contents).alias("contents")).select(*reports.columns, "contents.*")
+    parsed = reports.withColumn("keys", constant(KEYS, "array<string>"))
+    for step in PARSING_STEPS:
+        # A generator keeps Catalyst from repeating a step inside the next one's loop over the keys.
+        values = ", ".join(f"{sql} AS {name}" for name, sql in step.items())
+        parsed = parsed.selectExpr("*", f"inline(array(struct({values})))")
+    return parsed.select(*reports.columns, "numbers", "matrix", "indexes", "importances", "unreadable", "is_cut_off")

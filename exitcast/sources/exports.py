@@ -199,10 +199,14 @@ VALUE_TYPES = ("int", "bigint", "double", "date", "string")
 
 
 def _type_rank(value: Column) -> Column:
-    """The place in ``VALUE_TYPES`` of the narrowest type that holds a value; null if it is empty."""
+    """The place in ``VALUE_TYPES`` of the narrowest type that holds a value; null if it is empty.
+
+    Most values are flags, which need no pattern.
+    """
     integer = F.when(value.try_cast("int").isNotNull(), 0).when(value.try_cast("bigint").isNotNull(), 1).otherwise(2)
     return (
-        F.when(value.rlike(whole(INTEGER)), integer)
+        F.when(value.isin("0", "1"), 0)
+        .when(value.rlike(whole(INTEGER)), integer)
         .when(value.rlike(whole(rf"{INTEGER}\.\d++|NaN")), 2)
         .when(value.rlike(whole(DATE)) & value.try_cast("date").isNotNull(), 3)
         .when(value != "", 4)
@@ -219,7 +223,7 @@ def types_by_file(lines: DataFrame) -> DataFrame:
     values = (
         lines.where(is_well_quoted(line) & ((F.col("line_no") > 1) | (is_header & (line != ""))))
         .select("file_id", is_header.alias("is_header"), raw_fields(line).alias("fields"))
-        .select("file_id", "is_header", F.size("fields").alias("width"), F.posexplode("fields").alias("position", "raw"))
+        .select("file_id", "is_header", F.size("fields").alias("width"), F.posexplode_outer("fields").alias("position", "raw"))
         .withColumn("value", unquoted(F.col("raw")))
         .withColumn("rank", F.when(~F.col("is_header"), _type_rank(F.col("value"))))
         .withColumn("name", F.when(F.col("is_header"), F.col("value")))

@@ -108,4 +108,4 @@ def registry_of(spark: SparkSession, entries: Sequence[Entry], features: Sequenc
             models.append((model_id, LOGISTIC, stage, now, model.intercept, list(features)))
             weights += [(model_id, *weight) for weight in enumerate(model.coefficients.toArray().tolist())]
     tables = zip((models, nodes, weights), SCHEMAS.values(), strict=True)
-    return Registry(*(small_table(spark, rows, ddl) for rows, ddl in tables))
+    return Registry(*(small_table(spark, rows, ddl).coalesce(1) for rows, ddl in tables))

@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
+from exitcast.operators.in_task import without_copies
+from exitcast.runtime import is_local, settings_applied
 from exitcast.sources.storage import is_file, literal
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# No row is ever too late here, so remembered ids have no watermark to expire by. They go to disk,
+# and each batch checkpoints only its own changes.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 
 @dataclass(frozen=True)
@@ -47,26 +55,29 @@ def read_feed(spark: SparkSession, path: str, schema: str, pace: Pace = CATCH_UP
     return paced_reader(spark, pace).schema(schema).parquet(path)
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start streams with RocksDB state unless the session has made its own choice.
+def first_deliveries(feed: DataFrame, key: str) -> DataFrame:
+    """Each row of a stream once, however late its copies come. ``key`` is an id without nulls.
 
-    No row is ever too late here, so state has no watermark to expire by and must not live on the heap.
+    Spark's own step shuffles every row to the task that remembers its id. Thinning out the copies
+    where they are read keeps a flood of one id from reaching that task.
     """
-    if spark.conf.get(STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(STATE_STORE_SETTING, ROCKSDB_STATE_STORE)
-    try:
-        yield
-    finally:
-        spark.conf.unset(STATE_STORE_SETTING)
+    return feed.mapInArrow(lambda batches: without_copies(batches, key), feed.schema).dropDuplicates([key])
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """What to change for a stream's state. On a cluster, anything that the session has set is kept."""
+    settings = {name: value for name, value in STATE_DEFAULTS.items() if spark.conf.get(name, None) is None}
+    if is_local(spark):
+        # Each partition opens a store in every batch, which one machine gains nothing from.
+        cores = spark.sparkContext.defaultParallelism
+        settings[PARTITIONS_SETTING] = str(min(int(spark.conf.get(PARTITIONS_SETTING)), cores))
+    return settings
 
 
 def run_stream(spark: SparkSession, writer: DataStreamWriter, output_dir: str, pace: Pace = CATCH_UP) -> None:
     """Run a stream from where its checkpoint in ``output_dir`` left off, until it ends or fails."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    with _state_on_disk(spark):
+    with settings_applied(spark, _state_settings(spark)):
         query = writer.option("checkpointLocation", f"{output_dir}/checkpoint").trigger(**trigger).start()
     try:
         query.awaitTermination()

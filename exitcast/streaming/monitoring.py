@@ -8,22 +8,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from exitcast.functions.columns import MICROS_PER_DAY, is_class, name_at, outcome_class, utc_date, utc_month
+from exitcast.functions.columns import is_class, name_at, utc_date, utc_month
 from exitcast.functions.scores import cell_accuracy, confusion_cells
 from exitcast.operators.keyed import latest_per_key
 from exitcast.operators.profile import column_values, value_summary
 from exitcast.runtime import scratch_folder
-from exitcast.sources.tables import OUTCOMES_SCHEMA, PREDICTIONS_SCHEMA, UPDATES_SCHEMA, table_path
+from exitcast.sources.tables import PREDICTIONS_SCHEMA, UPDATES_SCHEMA, table_path
 from exitcast.spec import FEATURES
-from exitcast.streaming.feeds import CATCH_UP, Pace, read_feed, run_stream
-from exitcast.streaming.tables import AppendedTable, MergedTable
-
-HORIZON_DAYS = 90
-# One company's predictions of one horizon are spread over this many join keys.
-MATCH_SALTS = 8
+from exitcast.streaming.feeds import CATCH_UP, Pace, first_deliveries, read_feed, run_stream
+from exitcast.streaming.tables import MergedTable
 
 
 def _keep_current(figures: DataFrame, keys: Sequence[str], name: str, output_dir: str, pace: Pace) -> DataFrame:
@@ -43,11 +39,13 @@ def _keep_current(figures: DataFrame, keys: Sequence[str], name: str, output_dir
 
 def run_daily_confusion(spark: SparkSession, predictions_path: str, output_dir: str, pace: Pace = CATCH_UP) -> DataFrame:
     """Keep each model's confusion counts and accuracy per UTC day of scoring in ``daily_confusion``."""
-    daily = (
+    tested = (
         read_feed(spark, predictions_path, PREDICTIONS_SCHEMA, pace)
         .where((F.col("split") == "test") & is_class("label") & is_class("prediction"))
         .select("prediction_id", "model", utc_date("scored_at").alias("score_date"), "label", "prediction")
-        .dropDuplicates(["prediction_id"])
+    )
+    daily = (
+        first_deliveries(tested, "prediction_id")
         .groupBy("model", "score_date")
         .agg(*confusion_cells())
         .withColumn("accuracy", cell_accuracy())
@@ -64,10 +62,9 @@ def run_monthly_profile(spark: SparkSession, updates_path: str, output_dir: str,
         read_feed(spark, updates_path, UPDATES_SCHEMA, pace)
         .where(~F.col("is_deleted"))
         .select("update_id", utc_month("changed_at").alias("month_start"), *FEATURES)
-        .dropDuplicates(["update_id"])
     )
     monthly = (
-        column_values(updates, FEATURES, ["month_start"])
+        column_values(first_deliveries(updates, "update_id"), FEATURES, ["month_start"])
         .groupBy("month_start", "position")
         .agg(*value_summary())
         .select(
@@ -84,53 +81,6 @@ def run_monthly_profile(spark: SparkSession, updates_path: str, output_dir: str,
     return _keep_current(monthly, ["month_start", "feature"], "monthly_profile", output_dir, pace)
 
 
-def matched_outcomes(predictions: DataFrame, outcomes: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
-    """Each live prediction with each outcome of its company that was decided within the horizon after it.
-
-    Time is cut into periods as long as the horizon, so an outcome only meets the predictions of its
-    own period and the one before. A salt spreads a much scored company over several tasks; outcomes,
-    the smaller feed, are copied to each.
-    """
-    horizon = horizon_days * MICROS_PER_DAY
-
-    def period(micros: str) -> Column:
-        return F.col(micros) - F.pmod(micros, F.lit(horizon))
-
-    live = (
-        predictions.where((F.col("split") == "live") & is_class("prediction"))
-        .select("prediction_id", "startup_id", "model", "prediction", F.unix_micros("scored_at").alias("scored"))
-        .dropDuplicates(["prediction_id"])
-        .withColumns({"period": period("scored"), "salt": F.pmod(F.xxhash64("prediction_id"), F.lit(MATCH_SALTS))})
-    )
-    news = (
-        outcomes.select(
-            "outcome_id", "startup_id", outcome_class("outcome").alias("actual"), F.unix_micros("decided_at").alias("decided")
-        )
-        .where(F.col("actual").isNotNull() & F.col("decided").isNotNull())
-        .dropDuplicates(["outcome_id"])
-        .withColumn("period", F.explode(F.array(period("decided"), period("decided") - horizon)))
-        .withColumn("salt", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(MATCH_SALTS - 1))))
-    )
-    return (
-        live.join(news, ["startup_id", "period", "salt"])
-        .where((F.col("decided") - F.col("scored")).between(1, horizon))
-        .select("prediction_id", "outcome_id", "startup_id", "model", "prediction", "actual")
-        .withColumn("is_correct", F.col("prediction") == F.col("actual"))
-    )
-
-
-def run_outcome_matching(
-    spark: SparkSession, predictions_path: str, outcomes_path: str, output_dir: str, pace: Pace = CATCH_UP
-) -> DataFrame:
-    """Join the two feeds as streams, append each match to ``matches`` once, and return them all."""
-    matches = matched_outcomes(
-        read_feed(spark, predictions_path, PREDICTIONS_SCHEMA, pace), read_feed(spark, outcomes_path, OUTCOMES_SCHEMA, pace)
-    )
-    table = AppendedTable(spark, f"{output_dir}/matches", matches.schema)
-    run_stream(spark, matches.writeStream.foreachBatch(table.append), output_dir, pace)
-    return table.read()
-
-
 def stream_daily_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each kind of model's test results day by day, after streaming in the prediction log."""
     return run_daily_confusion(spark, table_path(data_dir, "predictions"), scratch_folder(spark, "daily-confusion"))
@@ -139,9 +89,3 @@ def stream_daily_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_monthly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's profile month by month, after streaming in the change feed."""
     return run_monthly_profile(spark, table_path(data_dir, "startup_updates"), scratch_folder(spark, "monthly-profile"))
-
-
-def stream_match_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every live prediction that an outcome followed within 90 days, and whether it was right."""
-    feeds = table_path(data_dir, "predictions"), table_path(data_dir, "outcomes")
-    return run_outcome_matching(spark, *feeds, scratch_folder(spark, "matches"))

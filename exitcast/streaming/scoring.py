@@ -12,7 +12,7 @@ from exitcast.operators.scoring import registry_scorer
 from exitcast.runtime import cached, run_together, scratch_folder
 from exitcast.sources.registry import read_registry
 from exitcast.sources.tables import PREDICTIONS_SCHEMA, UPDATES_SCHEMA, table_path
-from exitcast.streaming.feeds import CATCH_UP, Pace, read_feed, run_stream
+from exitcast.streaming.feeds import CATCH_UP, Pace, first_deliveries, read_feed, run_stream
 from exitcast.streaming.tables import AppendedTable, MergedTable
 
 SCORES_SCHEMA = "update_id bigint, model_id bigint, model string, startup_id bigint, probability double, prediction double"
@@ -31,7 +31,8 @@ def run_update_scoring(
     stream's state remembers every id, so a copy adds nothing however late it comes.
     """
     scorer = registry_scorer(read_registry(spark, model_dir).live())
-    updates = read_feed(spark, updates_path, UPDATES_SCHEMA, pace).where(~F.col("is_deleted")).dropDuplicates(["update_id"])
+    changes = read_feed(spark, updates_path, UPDATES_SCHEMA, pace).where(~F.col("is_deleted"))
+    updates = first_deliveries(changes, "update_id")
     scores = AppendedTable(spark, f"{output_dir}/scores", SCORES_SCHEMA)
     set_aside = AppendedTable(spark, f"{output_dir}/set_aside", UPDATES_SCHEMA)
     is_invalid = ~all_finite(updates, scorer.features)

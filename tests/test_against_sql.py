@@ -16,7 +16,7 @@ from exitcast.plans import (
     serving,
     serving_sql,
 )
-from exitcast.streaming import companies, final_tables_sql, ingest, monitoring, scoring
+from exitcast.streaming import companies, final_tables_sql, ingest, monitoring, outcomes, scoring
 from tests.support.compare import assert_matches_sql
 
 STATEMENTS = {
@@ -65,7 +65,7 @@ STATEMENTS = {
     scoring.stream_latest_scores: final_tables_sql.LATEST_SCORES,
     monitoring.stream_daily_confusion: final_tables_sql.DAILY_CONFUSION,
     monitoring.stream_monthly_profile: final_tables_sql.MONTHLY_PROFILE,
-    monitoring.stream_match_outcomes: final_tables_sql.MATCHED_OUTCOMES,
+    outcomes.stream_match_outcomes: final_tables_sql.MATCHED_OUTCOMES,
     companies.upsert_modelling_table: final_tables_sql.CURRENT_MODELLING_TABLE,
 }
 

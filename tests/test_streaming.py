@@ -16,9 +16,9 @@ import pytest
 from exitcast.operators.keyed import latest_per_key
 from exitcast.operators.scoring import SavedModel
 from exitcast.sources.registry import read_registry
-from exitcast.streaming import companies, ingest, monitoring, retraining, scoring, tables
+from exitcast.streaming import companies, ingest, monitoring, outcomes, retraining, scoring, tables
 from exitcast.streaming import final_tables_sql as expected
-from exitcast.streaming.feeds import STATE_STORE_SETTING, Pace
+from exitcast.streaming.feeds import STATE_DEFAULTS, Pace
 from tests.support import awkward
 from tests.support.compare import assert_matches_sql
 
@@ -85,7 +85,7 @@ def test_update_scoring(spark, awkward_dir, tmp_path):
     changes = awkward.tables()["startup_updates"].to_pandas().query("not is_deleted")
     aside = pd.read_parquet(tmp_path / "out" / "set_aside").update_id.tolist()
     assert sorted(aside) == sorted(set(changes.update_id) - {row.update_id for row in scores.collect()})
-    assert spark.conf.get(STATE_STORE_SETTING, None) is None
+    assert all(spark.conf.get(name, None) is None for name in STATE_DEFAULTS)
 
 
 @pytest.mark.parametrize(
@@ -94,7 +94,7 @@ def test_update_scoring(spark, awkward_dir, tmp_path):
         (scoring.run_latest_scores, ["predictions"], "latest_scores/changes", expected.LATEST_SCORES),
         (monitoring.run_daily_confusion, ["predictions"], "daily_confusion/changes", expected.DAILY_CONFUSION),
         (monitoring.run_monthly_profile, ["startup_updates"], "monthly_profile/changes", expected.MONTHLY_PROFILE),
-        (monitoring.run_outcome_matching, ["predictions", "outcomes"], "matches", expected.MATCHED_OUTCOMES),
+        (outcomes.run_outcome_matching, ["predictions", "outcomes"], "matches", expected.MATCHED_OUTCOMES),
     ],
     ids=["latest_scores", "daily_confusion", "monthly_profile", "matches"],
 )
