@@ -30,6 +30,11 @@ def constant(value, ddl: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), ddl)
 
 
+def double_sql(value: float) -> str:
+    """A number as SQL that gives the very same double."""
+    return f"double('{float(value)!r}')"
+
+
 def computed_once(value: Column) -> Column:
     """A costly value that is worked out once per row, however it is used later.
 

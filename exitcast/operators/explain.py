@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from exitcast.functions.columns import name_at
+from exitcast.functions.columns import double_sql, name_at
 from exitcast.functions.scores import gini_cost
 from exitcast.operators.metrics import zero_filled
 from exitcast.operators.scoring import Scorer
@@ -57,7 +57,7 @@ def reason_codes(examples: DataFrame, scorer: Scorer, means: Sequence[float], n_
     A ``contribution`` is the weight times the value's distance from ``means``. The ranking happens
     inside each row, and ties go to the earlier feature.
     """
-    terms = [f"get(weights, {i}) * (get(features, {i}) - {mean!r}D)" for i, mean in enumerate(means)]
+    terms = [f"get(weights, {i}) * (get(features, {i}) - {double_sql(mean)})" for i, mean in enumerate(means)]
     ranking = ", ".join(f"named_struct('order', -abs(get(terms, {i})), 'index', {i})" for i in range(len(means)))
     index = F.col("reason.index")
     return (

@@ -15,7 +15,7 @@ from pyspark.ml.stat import Correlation
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from exitcast.functions.columns import as_doubles, column, constant, is_class, is_finite, name_at, quoted
+from exitcast.functions.columns import as_doubles, column, constant, double_sql, is_class, is_finite, name_at, quoted
 from exitcast.operators.prepare import is_numeric, require_numeric
 from exitcast.runtime import small_table
 
@@ -119,7 +119,8 @@ def correlations(df: DataFrame, names: Sequence[str]) -> DataFrame:
     found = {}
     if len(varying) > 1:
         scaled = ", ".join(
-            f"(double({quoted(name)}) - {summary[name].mean!r}D) / {summary[name].stddev!r}D" for name in varying
+            f"(double({quoted(name)}) - {double_sql(summary[name].mean)}) / {double_sql(summary[name].stddev)}"
+            for name in varying
         )
         vectors = df.select(array_to_vector(F.expr(f"array({scaled})")).alias("scaled"))
         matrix = Correlation.corr(vectors, "scaled").first()[0].toArray().clip(-1, 1)

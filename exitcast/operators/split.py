@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from exitcast.functions.columns import column, whole_quotient
-from exitcast.runtime import collect_at_most
+from exitcast.runtime import collect_at_most, small_table
 from exitcast.spec import SEED, WEIGHTS
 
 BUCKETS = 10_000
@@ -93,11 +93,10 @@ def split_stratified(
         .withColumn("wanted", quota - before)
         .where(F.col("wanted").between(1, F.col("count")))
     )
-    cut_ranges = df.sparkSession.createDataFrame(cut_ranges.limit(MAX_STRATA + 1).toArrow())
-    collect_at_most(cut_ranges, MAX_STRATA, f"classes in {label}")
+    cuts = collect_at_most(cut_ranges, MAX_STRATA, f"classes in {label}")
 
     last_tickets = (
-        tickets.join(F.broadcast(cut_ranges), ["stratum", "range"])
+        tickets.join(F.broadcast(small_table(df.sparkSession, cuts, cut_ranges.schema)), ["stratum", "range"])
         .withColumn("place", F.row_number().over(stratum.orderBy("ticket")))
         .where(F.col("place") == F.col("wanted"))
         .select(F.col("stratum").alias("_stratum"), F.col("ticket").alias("_last"))

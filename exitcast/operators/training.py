@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import warnings
 from collections.abc import Sequence
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.ml.classification import (
@@ -90,6 +91,19 @@ def fit_logistic(
     return estimator.setWeightCol(weight).fit(_training_set(train, label, [weight]))
 
 
+def loss_history(model: LogisticRegressionModel) -> list[float]:
+    """The training objective before the first iteration and after each one.
+
+    MLlib repeats a value when it restarts a failed line search, which is not an iteration.
+    """
+    return [loss for loss, _ in groupby(model.summary.objectiveHistory)]
+
+
+def iterations(model: LogisticRegressionModel) -> int:
+    """The number of iterations that a fit has run."""
+    return len(loss_history(model)) - 1
+
+
 def fit_ridge(train: DataFrame, penalty: float, max_iter: int = CONVERGED_MAX_ITER) -> LogisticRegressionModel:
     """Minimise the mean log loss plus ``penalty / 2`` times the squared standardised weights.
 

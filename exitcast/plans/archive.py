@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from exitcast.functions.columns import constant, name_at
 from exitcast.functions.scores import precision
 from exitcast.operators.training import TREE
-from exitcast.runtime import scratch_folder
+from exitcast.runtime import cached, run_together, scratch_folder
 from exitcast.sources.archive import MATRIX_CELLS, NUMBER_KEYS, parsed_reports, read_reports
 from exitcast.sources.storage import write_table
 from exitcast.sources.tables import table_path
@@ -41,10 +41,15 @@ def run_archive_import(spark: SparkSession, source: str, output_dir: str) -> Dat
     Reports that are cut off or hold unreadable values still give their readable numbers, and are
     also kept whole in ``set_aside``.
     """
-    parsed = write_table(parsed_reports(read_reports(spark, source)), f"{output_dir}/parsed")
-    damaged = parsed.where(F.col("is_cut_off") | (F.size("unreadable") > 0))
-    write_table(damaged.select("report_id", "model", "is_cut_off", "unreadable", "body"), f"{output_dir}/set_aside")
-    return report_figures(parsed)
+    with cached(parsed_reports(read_reports(spark, source))) as parsed:
+        damaged = parsed.where(F.col("is_cut_off") | (F.size("unreadable") > 0))
+        set_aside = damaged.select("report_id", "model", "is_cut_off", "unreadable", "body")
+        figures, _ = run_together(
+            spark,
+            lambda: write_table(report_figures(parsed), f"{output_dir}/figures"),
+            lambda: write_table(set_aside, f"{output_dir}/set_aside"),
+        )
+    return figures
 
 
 def audit(parsed: DataFrame) -> DataFrame:

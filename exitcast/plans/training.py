@@ -59,7 +59,7 @@ def tree_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default logistic regression's coefficients on the features' own scale, and its training loss."""
     model = _fit_on_training_side(LOGISTIC, company_examples(spark, data_dir))
-    iterations, loss = model.summary.totalIterations, model.summary.objectiveHistory[-1]
+    iterations, loss = training.iterations(model), training.loss_history(model)[-1]
     terms = [*zip(FEATURES, model.coefficients.toArray().tolist(), strict=True), ("intercept", model.intercept)]
     rows = [(term, coefficient, iterations, loss) for term, coefficient in terms]
     return small_table(spark, rows, "term string, coefficient double, iterations int, log_loss double")
@@ -87,7 +87,7 @@ def logistic_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 def logistic_convergence_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training loss after each iteration up to convergence, to show what stopping early costs."""
     model = _fit_on_training_side(LOGISTIC, company_examples(spark, data_dir), ModelSpec(max_iter=TRACE_MAX_ITER))
-    losses = model.summary.objectiveHistory
+    losses = training.loss_history(model)
     rows = [(iteration, loss, loss - losses[-1]) for iteration, loss in enumerate(losses)]
     return small_table(spark, rows, "iteration int, log_loss double, excess_loss double")
 

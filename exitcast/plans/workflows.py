@@ -22,6 +22,7 @@ from exitcast.operators.training import (
     Model,
     feature_importances,
     fit,
+    iterations,
     predict,
     score_logistic,
 )
@@ -69,7 +70,7 @@ def _logistic_report(model: Model, examples: DataFrame) -> DataFrame:
     figures = {
         ("train_auc", OVERALL): F.max(F.when(is_train(), F.col("auc"))),
         ("test_auc", OVERALL): F.max(F.when(~is_train(), F.col("auc"))),
-        ("iterations", OVERALL): F.lit(model.summary.totalIterations),
+        ("iterations", OVERALL): F.lit(iterations(model)),
     }
     with cached(score_logistic(model, examples).select("split", "label", "probability", "prediction")) as scored:
         areas = aggregate_report(roc_auc(scored, by=["split"]), figures)

@@ -29,7 +29,8 @@ from exitcast.functions.csv_text import (
     whole,
 )
 from exitcast.operators.prepare import column_list
-from exitcast.runtime import collect_at_most, pinned_lookup
+from exitcast.runtime import collect_at_most, pinned_lookup, scratch_folder
+from exitcast.sources.storage import write_table
 from exitcast.sources.tables import is_table
 from exitcast.spec import COMPANIES, EXPORT_LABEL, FEATURES, LABEL, LEADING_COLUMNS, ModelSpec
 
@@ -62,14 +63,14 @@ class Layout:
         patterns = {**dict.fromkeys(spec.features, feature), spec.label: label, spec.key: INTEGER}
         return whole(",".join(field_of(patterns[name]) if name in patterns else FIELD for name in self.columns))
 
-    def _value(self, line: Column, name: str) -> Column:
-        """The digits of one field that is known to be an integer or empty."""
+    def digits(self, line: Column, name: str) -> Column:
+        """The sign and digits of one field that is known to be an integer, without parsing the others."""
         return F.regexp_extract(line, rf'\A(?:{FIELD},){{{self.columns.index(name)}}}"?([-\d]*+)', 1)
 
     def status(self, line: Column) -> Column:
         """'ok' or one of ``UNUSABLE``. A good line is settled by its first pattern."""
         key = self.spec.key
-        overflows = F.lit(False) if key is None else self._value(line, key).try_cast("bigint").isNull()
+        overflows = F.lit(False) if key is None else self.digits(line, key).try_cast("bigint").isNull()
 
         def unless_overflow(status: str) -> Column:
             return F.when(overflows, "bad_value").otherwise(status)
@@ -108,29 +109,36 @@ def read_text(reader, folder: str) -> DataFrame:
     )
 
 
+def with_serial(text: DataFrame) -> DataFrame:
+    """Add a ``serial`` that counts up within a file split, since one task reads it in order."""
+    return text.withColumn("serial", F.monotonically_increasing_id())
+
+
 def numbered(text: DataFrame) -> DataFrame:
-    """Number the lines from :func:`read_text` within their files, without shuffling them.
+    """Turn each ``serial`` into the line's number in its file, by one offset per file split.
 
-    A task reads a file split in order, so a line's number is its serial number in the task plus an
-    offset that a first pass finds for each split.
+    ``text`` is read twice and must be stored or be a stream's batch. A fresh scan would not do:
+    Spark sizes its splits by the cores that are alive, so two scans may cut a file differently.
     """
     split = ["file_id", "split_start"]
-    serial = text.withColumn("serial", F.monotonically_increasing_id())
     earlier = F.sum("n_lines").over(Window.partitionBy("file_id").orderBy("split_start")) - F.col("n_lines")
     offsets = (
-        serial.groupBy(*split)
+        text.groupBy(*split)
         .agg(F.count("*").alias("n_lines"), F.min("serial").alias("first_serial"))
         .select(*split, (earlier + 1 - F.col("first_serial")).alias("offset"))
     )
     line_no = (F.col("serial") + F.col("offset")).alias("line_no")
-    return serial.join(pinned_lookup(offsets), split).select("file_id", line_no, "line_text")
+    return text.join(pinned_lookup(offsets), split).select("file_id", line_no, "line_text")
 
 
 def read_lines(spark: SparkSession, source: str) -> DataFrame:
-    """The lines of a folder of CSV files, or of a Parquet table of landed lines."""
+    """The lines of a Parquet table of landed lines, or of a folder of CSV files.
+
+    A folder is read once, into a compressed copy in the shared folder that all later passes use.
+    """
     if is_table(source):
         return spark.read.parquet(source).select("file_id", "line_no", "line_text")
-    return numbered(read_text(spark.read, source))
+    return numbered(write_table(with_serial(read_text(spark.read, source)), scratch_folder(spark, "lines")))
 
 
 def judged_lines(lines: DataFrame, layout: Layout = DECLARED_LAYOUT) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -25,12 +26,24 @@ def literal(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in full, with its file system."""
+    filesystem, located = _locate(spark, path)
+    return filesystem.makeQualified(located).toString()
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path exists and is not a folder."""
     filesystem, located = _locate(spark, path)
     return filesystem.isFile(located)
 
 
+def reads_from(df: DataFrame, folder: str) -> bool:
+    """Whether any file that ``df`` reads lies in ``folder``."""
+    prefix = f"{qualified(df.sparkSession, folder)}/"
+    return any(qualified(df.sparkSession, unquote(file)).startswith(prefix) for file in df.inputFiles())
+
+
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     """The names of the folders in ``parent`` that Spark has written to the end."""
     return [status.getPath().getParent().getName() for status in _matches(spark, f"{literal(parent)}/*/_SUCCESS")]

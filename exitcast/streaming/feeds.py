@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from exitcast.operators.in_task import without_copies
 from exitcast.runtime import is_local, settings_applied
-from exitcast.sources.storage import is_file, literal
+from exitcast.sources.storage import is_file, literal, qualified
 
 # No row is ever too late here, so remembered ids have no watermark to expire by. They go to disk,
 # and each batch checkpoints only its own changes.
@@ -21,6 +21,8 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+# By default Spark skips a file that lands with a modification time over a week behind the newest.
+MAX_FILE_AGE = "36500d"
 
 
 @dataclass(frozen=True)
@@ -41,16 +43,15 @@ CATCH_UP = Pace()
 
 def paced_reader(spark: SparkSession, pace: Pace) -> DataStreamReader:
     """A stream reader whose batches are bounded, so that a long backlog is committed in steps."""
-    if pace.max_files:
-        return spark.readStream.option("maxFilesPerTrigger", pace.max_files)
-    return spark.readStream.option("maxBytesPerTrigger", pace.max_bytes)
+    limit = {"maxFilesPerTrigger": pace.max_files} if pace.max_files else {"maxBytesPerTrigger": pace.max_bytes}
+    return spark.readStream.options(**limit, maxFileAge=MAX_FILE_AGE)
 
 
 def read_feed(spark: SparkSession, path: str, schema: str, pace: Pace = CATCH_UP) -> DataFrame:
     """A folder of arriving Parquet files, or a single file, as a stream with a declared schema."""
     if is_file(spark, path):
         # A file source takes a folder or a pattern, so name the file by a pattern.
-        folder, _, name = literal(path).rpartition("/")
+        folder, _, name = literal(qualified(spark, path)).rpartition("/")
         path = f"{folder}/{{{name}}}"
     return paced_reader(spark, pace).schema(schema).parquet(path)
 

@@ -5,8 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from exitcast.runtime import cached, run_together, scratch_folder
-from exitcast.sources.exports import DECLARED_LAYOUT, UNUSABLE, numbered, quarantine, read_text
+from exitcast.runtime import cached, concurrently, scratch_folder
+from exitcast.sources.exports import (
+    DECLARED_LAYOUT,
+    UNUSABLE,
+    numbered,
+    quarantine,
+    read_text,
+    unexpected_headers,
+    with_serial,
+)
 from exitcast.sources.tables import CSV_LINES_SCHEMA, is_table, table_path
 from exitcast.spec import LABEL
 from exitcast.streaming.feeds import CATCH_UP, Pace, paced_reader, read_feed, run_stream
@@ -15,49 +23,47 @@ from exitcast.streaming.tables import AppendedTable
 COUNTS = ("n_acquired", "n_closed", "n_rejected")
 
 
-def _file_counts(lines: DataFrame, examples: DataFrame, rejected: DataFrame) -> DataFrame:
-    """One batch's counts, taken from what it stored. A header alone still gives its file a row."""
-    outcomes = (
-        examples.select("file_id", F.col(LABEL).alias("kind"))
-        .unionByName(rejected.select("file_id", F.lit(-1).alias("kind")))
-        .unionByName(lines.where(F.col("line_no") <= 1).select("file_id"), allowMissingColumns=True)
-    )
-    return outcomes.groupBy("file_id").agg(
-        *(F.count_if(F.col("kind") == kind).alias(name) for name, kind in zip(COUNTS, (1, 0, -1), strict=True))
-    )
+def _file_counts(judged: DataFrame) -> DataFrame:
+    """One batch's counts. Headers count for nothing, but give a file without other lines its row."""
+    is_body, is_usable = F.col("line_no") > 1, F.col("status") == "ok"
+    label = F.when(is_body & is_usable, DECLARED_LAYOUT.digits(F.col("line_text"), LABEL))
+    conditions = (F.col("label") == "1", F.col("label") == "0", is_body & ~is_usable)
+    counts = (F.count_if(condition).alias(name) for name, condition in zip(COUNTS, conditions, strict=True))
+    return judged.withColumn("label", label).groupBy("file_id").agg(*counts)
+
+
+def _outputs(judged: DataFrame) -> dict[str, DataFrame]:
+    body = judged.where(F.col("line_no") > 1)
+    return {
+        "examples": DECLARED_LAYOUT.typed(body.where(F.col("status") == "ok"), ["file_id", "line_no"]),
+        "quarantine": quarantine(body, UNUSABLE),
+        "unexpected_headers": unexpected_headers(judged),
+        "file_counts": _file_counts(judged),
+    }
 
 
 def run_ingest(spark: SparkSession, source: str, output_dir: str, pace: Pace = CATCH_UP) -> DataFrame:
     """Append usable lines to ``examples`` and the others to ``quarantine``; return the counts per file.
 
-    ``source`` is a folder where CSV files land, or a Parquet feed of their lines.
+    ``source`` is a folder where CSV files land, or a Parquet feed of their lines. Files whose header
+    is not the declared one are read all the same, and listed in ``unexpected_headers``.
     """
     if is_table(source):
         stream = read_feed(spark, source, CSV_LINES_SCHEMA, pace).drop("landed_at")
     else:
         stream = read_text(paced_reader(spark, pace), source)
-    file_id = stream.schema["file_id"].simpleString().replace(":", " ")
-    counts = AppendedTable(spark, f"{output_dir}/file_counts", ", ".join([file_id, *(f"{name} bigint" for name in COUNTS)]))
-
-    def store(rows: DataFrame, name: str, batch_id: int) -> DataFrame:
-        table = AppendedTable(spark, f"{output_dir}/{name}", rows.schema)
-        table.append(rows, batch_id)
-        return table.read([batch_id])
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        lines = batch if is_table(source) else numbered(batch)
+        lines = batch if is_table(source) else numbered(with_serial(batch))
         with cached(lines.withColumn("status", DECLARED_LAYOUT.status(F.col("line_text")))) as judged:
-            body = judged.where(F.col("line_no") > 1)
-            usable = DECLARED_LAYOUT.typed(body.where(F.col("status") == "ok"), ["file_id", "line_no"])
-            examples, rejected = run_together(
-                spark,
-                lambda: store(usable, "examples", batch_id),
-                lambda: store(quarantine(body, UNUSABLE), "quarantine", batch_id),
-            )
-            counts.append(_file_counts(judged, examples, rejected), batch_id)
+            outputs = _outputs(judged)
+            tables = {name: AppendedTable(spark, f"{output_dir}/{name}", rows.schema) for name, rows in outputs.items()}
+            concurrently(spark, lambda name: tables[name].append(outputs[name], batch_id), outputs)
 
     run_stream(spark, stream.writeStream.foreachBatch(ingest), output_dir, pace)
-    totals = counts.read().groupBy("file_id").agg(*(F.sum(name).alias(name) for name in COUNTS))
+    schema = ", ".join([f"file_id {dict(stream.dtypes)['file_id']}", *(f"{name} bigint" for name in COUNTS)])
+    counts = AppendedTable(spark, f"{output_dir}/file_counts", schema).read()
+    totals = counts.groupBy("file_id").agg(*(F.sum(name).alias(name) for name in COUNTS))
     return totals.select("file_id", F.expr(" + ".join(COUNTS)).alias("n_lines"), *COUNTS)
 
 

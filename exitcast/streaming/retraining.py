@@ -21,7 +21,7 @@ from exitcast.functions.columns import utc_month
 from exitcast.operators.prepare import labelled_examples
 from exitcast.operators.scoring import SavedModel, registry_scorer
 from exitcast.operators.training import MODEL_KINDS, Model, fit
-from exitcast.runtime import cached, concurrently, scratch_folder, small_table
+from exitcast.runtime import cached, collect_at_most, concurrently, scratch_folder, small_table
 from exitcast.sources.registry import Entry, Registry, read_registry, registry_of, write_registry
 from exitcast.sources.tables import UPDATES_SCHEMA, read_table, table_path
 from exitcast.streaming.companies import existing, latest_versions, loaded_versions, updated_versions
@@ -29,6 +29,7 @@ from exitcast.streaming.feeds import CATCH_UP, Pace, read_feed, run_stream
 from exitcast.streaming.tables import AppendedTable
 
 MONTHS_PER_PERIOD = 3
+MAX_PERIODS = 1_200
 
 
 class Decision(NamedTuple):
@@ -136,7 +137,8 @@ class Retraining:
         received = AppendedTable(self.spark, f"{self.output_dir}/updates", UPDATES_SCHEMA)
         received.append(batch, batch_id)
         updates = received.read().withColumn("period_start", _period_start(self.months))
-        over = sorted(row.period_start for row in updates.select("period_start").distinct().collect())[:-1]
+        begun = collect_at_most(updates.select("period_start").distinct(), MAX_PERIODS, "periods in the feed")
+        over = sorted(row.period_start for row in begun)[:-1]
         last_decided = self.decisions.read().agg(F.max("period_start")).first()[0]
         periods = [period for period in over if last_decided is None or period > last_decided]
         if not periods:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from exitcast.runtime import small_table
-from exitcast.sources.storage import finished_folders, literal, replacing
+from exitcast.sources.storage import finished_folders, is_file, literal, replacing
 
 # A merged table takes a new snapshot after this many batches, which bounds the work of reading it.
 BATCHES_PER_SNAPSHOT = 32
@@ -38,7 +38,7 @@ class AppendedTable:
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch unless it is there already."""
-        if batch_id in self.batch_ids():
+        if is_file(self.spark, f"{self.folder(batch_id)}/_SUCCESS"):
             # A stream commits its state only for the rows that are read, even in a replay.
             rows.write.format("noop").mode("append").save()
         else:
@@ -76,7 +76,7 @@ class MergedTable:
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Merge in a batch that has one row per key."""
         self.changes.append(rows, batch_id)
-        if len(self._current()[1]) >= BATCHES_PER_SNAPSHOT:
+        if (batch_id + 1) % BATCHES_PER_SNAPSHOT == 0:
             self.compact()
 
     def compact(self) -> None:

@@ -3,7 +3,6 @@ from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
-from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 from exitcast.runtime import settings_applied
@@ -11,20 +10,17 @@ from tests.support import awkward
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark():
     """A session that keeps several partitions even for tiny data, in a time zone far from UTC."""
-    SparkContext._ensure_initialized(conf=SparkConf().set("spark.driver.memory", "4g"))
-    conf = (
-        SparkConf()
-        .setMaster("local[*]")
-        .set("spark.ui.enabled", "false")
-        .set("spark.ui.showConsoleProgress", "false")
-        .set("spark.sql.shuffle.partitions", "4")
-        .set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-        .set("spark.sql.session.timeZone", "America/Los_Angeles")
-        .setIfMissing("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
+    session = (
+        SparkSession.builder.master("local[*]")
+        .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.sql.shuffle.partitions", "4")
+        .config("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        .config("spark.sql.session.timeZone", "America/Los_Angeles")
+        .getOrCreate()
     )
-    session = SparkSession.builder.config(conf=conf).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

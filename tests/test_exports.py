@@ -138,7 +138,9 @@ def test_lines_keep_their_numbers_when_a_file_is_read_by_many_tasks(spark, tmp_p
     setting("spark.sql.files.maxPartitionBytes", "4096")
     setting("spark.sql.files.openCostInBytes", "1")
     lines = read_lines(spark, folder)
-    assert lines.rdd.getNumPartitions() > 5
+    assert len(lines.inputFiles()) > 5
+    # Later scans are split differently, as they are once executors have come or gone.
+    setting("spark.sql.files.maxPartitionBytes", "10000")
     found = sorted((file_id[-5:], line_no, text) for file_id, line_no, text in lines.collect())
     assert found == [(name[-5:], i, text) for name, texts in files.items() for i, text in enumerate(texts, start=1)]
 

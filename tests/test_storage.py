@@ -1,10 +1,14 @@
 """Outputs, report files and shared scratch space. The reports written here are made up for the tests."""
 
+from unittest.mock import Mock
+
 import pandas as pd
 import pytest
 
+from exitcast.operators.ranking import sort_with_position
 from exitcast.plans import archive
 from exitcast.runtime import CHECKPOINT_SETTING, cached, collect_at_most, scratch_folder, small_table
+from exitcast.sources.registry import read_registry, write_registry
 from exitcast.sources.reports import REPORT_SCHEMA, read_report, write_report
 from exitcast.sources.storage import write_table
 from tests.support.awkward import SOUND_REPORT
@@ -26,9 +30,34 @@ def test_an_output_never_replaces_other_files(spark, tmp_path, target):
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
-def test_scratch_folders_are_fresh_and_lie_in_the_shared_folder(spark):
-    first, second = scratch_folder(spark, "job"), scratch_folder(spark, "job")
-    assert first != second and first.startswith(spark.conf.get(CHECKPOINT_SETTING))
+def session_stub(master: str, settings: dict) -> Mock:
+    session = Mock()
+    session.conf.get, session.sparkContext.master = settings.get, master
+    session.sparkContext.getCheckpointDir.return_value = None
+    return session
+
+
+def test_scratch_folders_are_fresh_and_lie_in_the_shared_folder():
+    cluster = session_stub("yarn", {CHECKPOINT_SETTING: "hdfs:///shared/"})
+    first, second = scratch_folder(cluster, "job"), scratch_folder(cluster, "job")
+    assert first != second and first.startswith("hdfs:///shared/exitcast/job-")
+
+
+def test_a_cluster_without_a_shared_folder_gets_no_local_one():
+    with pytest.raises(ValueError, match=CHECKPOINT_SETTING):
+        scratch_folder(session_stub("k8s://cluster", {}), "job")
+
+
+def test_a_sort_is_pinned_by_a_reliable_checkpoint(spark):
+    assert "ReliableCheckpointRDD" in sort_with_position(spark.range(100), ["id"]).rdd.toDebugString().decode()
+
+
+def test_a_registry_is_not_written_over_its_own_source(spark, awkward_dir, tmp_path):
+    folder = str(tmp_path / "my models")
+    write_registry(read_registry(spark, awkward_dir), folder)
+    with pytest.raises(ValueError, match="another folder"):
+        write_registry(read_registry(spark, folder).live(), folder)
+    assert read_registry(spark, folder).saved_models.count() == 8
 
 
 def test_a_cache_of_the_caller_is_kept(spark):

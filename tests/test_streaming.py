@@ -4,6 +4,7 @@ A stop is staged by taking away the marks that Spark writes last, which leaves t
 crash just before them would. The exports written here are made up for the tests.
 """
 
+import os
 import random
 from datetime import date, timedelta
 from pathlib import Path
@@ -64,12 +65,14 @@ def test_ingest(spark, awkward_dir, tmp_path):
     assert len(stored[1].merge(lines, on=["file_id", "line_no", "line_text"])) == len(stored[1])
 
 
-def test_ingest_from_a_folder_of_csv_files(spark, tmp_path):
+def test_ingest_from_a_folder_takes_a_file_that_lands_with_an_old_date(spark, tmp_path):
     state = awkward.clean_state(random.Random(0))
     acquired, closed = (awkward.csv_line(1, state | {"acq_closed": label}) for label in (1, 0))
     (tmp_path / "in").mkdir()
     for name, lines in (("a", [acquired, "", closed, acquired, awkward.HEADER]), ("b", []), ("c", [closed])):
         (tmp_path / "in" / f"{name}.csv").write_text("".join(f"{line}\n" for line in (awkward.HEADER, *lines)))
+        if name == "c":
+            os.utime(tmp_path / "in" / "c.csv", (0, 1_000_000_000))
         if name != "a":
             counts = ingest.run_ingest(spark, str(tmp_path / "in"), str(tmp_path / "out"))
     found = {row.file_id[-5:]: row[1:] for row in counts.collect()}

@@ -175,7 +175,7 @@ def test_large_groups_are_fitted_across_tasks(spark, awkward_dir):
 
 def test_ten_classes_of_embeddings(spark, data_dir):
     rows = jobs.multiclass_confusion(spark, data_dir).toPandas()
-    vectors = pd.read_parquet(f"{data_dir}/embeddings.parquet")
+    vectors = pd.read_parquet(f"{data_dir}/embeddings.parquet").dropna().astype({"label": int})
     train = vectors[vectors.vec_id.map(brute_force.bucket) < 7000]
     x, y = np.stack(train.embedding).astype(float), train.label.to_numpy()
 
