@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The options that make Spark's reader and writer double inner quotes instead of escaping them.
+CSV_DIALECT = {"escape": '"'}
+
 FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 INTEGER = r"-?+\d++"
 # At most 308 digits before the point keep the value finite.

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# An empty bin counts as this share, which keeps a stability index finite.
+MIN_BIN_SHARE = 0.0001
+
 
 def sigmoid(margin: Column) -> Column:
     """The probability that belongs to a log-odds margin."""
@@ -32,6 +35,21 @@ def gini_cost(n_negative: Column, n_positive: Column) -> Column:
     return F.coalesce(F.try_divide(2.0 * n_negative * n_positive, n_negative + n_positive), F.lit(0.0))
 
 
+def bin_shares(bin_no: Column, n_bins: int) -> Column:
+    """An aggregate: the share of each bin from 0 among the rows that have one; nulls if none has."""
+    return F.array(*(F.try_divide(F.count_if(bin_no == b), F.count(bin_no)) for b in range(n_bins)))
+
+
+def stability_index(shares: Column, expected: Column) -> Column:
+    """The population stability index between two arrays of bin shares; 0 if they are equal."""
+
+    def term(a: Column, b: Column) -> Column:
+        a, b = (F.when(share < MIN_BIN_SHARE, MIN_BIN_SHARE).otherwise(share) for share in (a, b))
+        return (a - b) * F.log(a / b)
+
+    return F.aggregate(F.zip_with(shares, expected, term), F.lit(0.0), lambda total, each: total + each)
+
+
 def confusion_cells(where: Column | None = None) -> list[Column]:
     """Aggregates ``tn``, ``fp``, ``fn`` and ``tp`` of the columns ``label`` and ``prediction``."""
     cells = []

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from exitcast.functions.columns import whole_quotient
-from exitcast.functions.scores import precision, recall
+from exitcast.functions.scores import bin_shares, precision, recall, stability_index
 from exitcast.operators.in_task import resample_auc
 from exitcast.operators.metrics import zero_filled
 from exitcast.operators.ranking import blocked_counts, running_counts
@@ -140,6 +140,20 @@ def best_cutoff(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def average_precision(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The precision at each positive row's own score, averaged, beside the ``base_rate`` of guessing.
+
+    Unlike the ROC area it ignores how the many easy negatives are ordered among the low scores.
+    """
+    cells = running_counts(scored, by, ["probability"], _class_counts())
+    at_score = F.expr("(pos_total - pos_before) / (pos_total - pos_before + neg_total - neg_before)")
+    return cells.groupBy(*by).agg(
+        F.expr("sum(pos + neg) AS n_rows"),
+        F.expr("sum(pos) / sum(pos + neg) AS base_rate"),
+        F.try_divide(F.sum(F.col("pos") * at_score), F.sum("pos")).alias("average_precision"),
+    )
+
+
 def threshold_sweep(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """Confusion counts, precision and recall when 1 is predicted above each whole percentage.
 
@@ -166,12 +180,35 @@ def threshold_sweep(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     return counts.withColumns({"precision": precision(tp, tp + F.col("fp")), "recall": recall(tp, tp + F.col("fn"))})
 
 
+def _band(bands: int) -> Column:
+    """Which of so many equally wide bands holds the probability; 1 belongs to the last."""
+    return F.least(F.floor(F.col("probability") * bands), F.lit(bands - 1)).cast("int")
+
+
+def score_stability(scored: DataFrame, by: Sequence[str], is_baseline: Column, bands: int = 10) -> DataFrame:
+    """The stability index ``psi`` of the other rows' probabilities against those of the baseline rows.
+
+    It needs no labels. It is null for a group that lacks either kind of row.
+    """
+    baseline, other = F.when(is_baseline, F.col("band")), F.when(~is_baseline, F.col("band"))
+    return (
+        scored.withColumn("band", _band(bands))
+        .groupBy(*by)
+        .agg(
+            F.count(baseline).alias("n_baseline"),
+            F.count(other).alias("n_other"),
+            bin_shares(baseline, bands).alias("expected"),
+            bin_shares(other, bands).alias("shares"),
+        )
+        .select(*by, "n_baseline", "n_other", stability_index(F.col("shares"), F.col("expected")).alias("psi"))
+    )
+
+
 def calibration(scored: DataFrame, by: Sequence[str], bands: int = 10) -> DataFrame:
     """Mean probability, observed rate, Brier score and log loss in equally wide probability bands."""
     probability, label = F.col("probability"), F.col("label")
-    band = F.least(F.floor(probability * bands), F.lit(bands - 1)).cast("int")
     given_to_actual = F.when(label == 1, probability).otherwise(1 - probability)
-    return scored.groupBy(*by, band.alias("band")).agg(
+    return scored.groupBy(*by, _band(bands).alias("band")).agg(
         F.count("*").alias("n_rows"),
         F.avg(probability).alias("mean_probability"),
         F.avg(label).alias("actual_rate"),
@@ -192,14 +229,14 @@ def gains_by_decile(scored: DataFrame, by: Sequence[str], key: str) -> DataFrame
         ["descending", key],
         {"n": F.count("*"), "pos": F.count_if(F.col("label") == 1)},
     )
-    overlaps = ranked.withColumn(
-        "tenth", F.expr("explode(sequence(10 * n_before DIV n_total, 10 * (n_before + n - 1) DIV n_total))")
-    ).withColumn(
-        "places",
-        F.expr("least(n_before + n, ((tenth + 1) * n_total + 9) DIV 10) - greatest(n_before, (tenth * n_total + 9) DIV 10)"),
-    )
+    tenths = F.expr("explode(sequence(10 * n_before DIV n_total, 10 * (n_before + n - 1) DIV n_total))")
+    # A tenth starts at place tenth * n_total / 10, rounded up.
+    start = F.expr("greatest(n_before, (tenth * n_total + 9) DIV 10)")
+    end = F.expr("least(n_before + n, ((tenth + 1) * n_total + 9) DIV 10)")
     deciles = (
-        overlaps.where("places > 0")
+        ranked.withColumn("tenth", tenths)
+        .withColumn("places", end - start)
+        .where("places > 0")
         .groupBy(*by, (F.col("tenth") + 1).cast("int").alias("decile"))
         .agg(
             F.sum("places").alias("n_rows"),

@@ -8,13 +8,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from exitcast.functions.columns import constant, is_finite, name_at
-from exitcast.functions.scores import gini_cost
+from exitcast.functions.scores import bin_shares, gini_cost, stability_index
 from exitcast.operators.profile import column_values, named_rows
 from exitcast.operators.ranking import running_counts
 
 GAIN_TOLERANCE = 1e-12
 DRIFT_BINS = 10
-MIN_BIN_SHARE = 0.0001
 
 
 def best_splits(examples: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -48,8 +47,9 @@ def best_splits(examples: DataFrame, names: Sequence[str]) -> DataFrame:
     gain = F.col("gain")
     block = Window.partitionBy("position", "block")
     lower = block.orderBy("threshold").rowsBetween(Window.unboundedPreceding, -1)
-    can_win = (gain >= F.max(gain).over(block) - GAIN_TOLERANCE) & (gain > F.coalesce(F.max(gain).over(lower), F.lit(-1)))
-    finalists = candidates.withColumn("can_win", can_win).where("can_win")
+    is_near_best = gain >= F.max(gain).over(block) - GAIN_TOLERANCE
+    beats_lower = F.coalesce(gain > F.max(gain).over(lower), F.lit(True))
+    finalists = candidates.withColumn("can_win", is_near_best & beats_lower).where("can_win")
 
     best = (
         finalists.withColumn("highest", F.max(gain).over(Window.partitionBy("position")))
@@ -100,16 +100,7 @@ def population_stability(baseline: DataFrame, incoming: DataFrame, names: Sequen
         .where(is_finite(F.col("value")) & F.col("cuts").isNotNull())
         .withColumn("bin", F.expr(bin_no))
         .groupBy("position", period)
-        .agg(
-            F.count("*").alias("n_values"),
-            F.array(*(F.count_if(F.col("bin") == b) for b in range(DRIFT_BINS))).alias("counts"),
-        )
+        .agg(F.count("*").alias("n_values"), bin_shares(F.col("bin"), DRIFT_BINS).alias("shares"))
     )
-
-    def term(count: Column, expected: Column) -> Column:
-        a = F.greatest(count / F.col("n_values"), F.lit(MIN_BIN_SHARE))
-        b = F.greatest(expected, F.lit(MIN_BIN_SHARE))
-        return (a - b) * F.log(a / b)
-
-    psi = F.aggregate(F.zip_with("counts", own["shares"], term), F.lit(0.0), lambda total, x: total + x)
+    psi = stability_index(F.col("shares"), own["shares"])
     return histograms.select(name_at(names, "position").alias("feature"), period, "n_values", psi.alias("psi"))

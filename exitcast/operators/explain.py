@@ -63,7 +63,7 @@ def reason_codes(examples: DataFrame, scorer: Scorer, means: Sequence[float], n_
     return (
         scorer.paired(examples)
         .withColumn("terms", F.expr(f"array({', '.join(terms)})"))
-        .select("*", F.posexplode(F.slice(F.sort_array(F.expr(f"array({ranking})")), 1, n_reasons)).alias("place", "reason"))
+        .selectExpr("*", f"posexplode(slice(sort_array(array({ranking})), 1, {n_reasons})) AS (place, reason)")
         .select(
             "model_id",
             *(name for name in examples.columns if name != "features"),

@@ -75,7 +75,9 @@ def _best_split(features: np.ndarray, label: np.ndarray, max_bins: int) -> tuple
     return best
 
 
-def tree_predictions(train: np.ndarray, label: np.ndarray, test: np.ndarray, max_depth: int, max_bins: int) -> np.ndarray:
+def tree_predictions(
+    train: np.ndarray, label: np.ndarray, test: np.ndarray, max_depth: int, max_bins: int
+) -> np.ndarray:
     """Grow a Gini tree on the rows of ``train`` and return its class for each row of ``test``."""
     predictions = np.full(len(test), 2 * label.sum() > len(label))
     split = _best_split(train, label, max_bins) if max_depth and len(test) else None

@@ -142,9 +142,9 @@ class Scorer:
 
     def hits(self, examples: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Per model and ``by`` group, the labelled examples ``n_rows`` and the right ones ``n_correct``."""
-        is_right = F.col("prediction") == F.col("label")
+        n_correct = F.count_if(F.col("prediction") == F.col("label")).alias("n_correct")
         scored = self.score(examples.select(*by, "features", "label"))
-        return scored.groupBy("model_id", *by).agg(F.count("*").alias("n_rows"), F.count_if(is_right).alias("n_correct"))
+        return scored.groupBy("model_id", *by).agg(F.count("*").alias("n_rows"), n_correct)
 
 
 def tree_scorer(nodes: DataFrame, features: Sequence[str] = FEATURES) -> Scorer:

@@ -9,7 +9,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from exitcast.functions.columns import column, whole_quotient
+from exitcast.functions.columns import column, name_at, whole_quotient
 from exitcast.runtime import collect_at_most, small_table
 from exitcast.spec import SEED, WEIGHTS
 
@@ -27,6 +27,11 @@ def train_share(weights: Sequence[float]) -> Fraction:
     return train / (train + test)
 
 
+def train_buckets(weights: Sequence[float]) -> int:
+    """The number of buckets, counting from 0, that make up the training side."""
+    return round(train_share(weights) * BUCKETS)
+
+
 def draw_seed() -> int:
     """A fresh seed, small enough to be stored exactly in a report."""
     return secrets.randbelow(2**31)
@@ -52,11 +57,11 @@ def split_seeded(
     key share a side, and no other row can move them. Without one it is Spark's ``randomSplit``,
     which repeats only on the same partitioning.
     """
-    share = train_share(weights)
     if key is None:
+        share = train_share(weights)
         train, test = df.randomSplit([float(share), float(1 - share)], seed)
         return train.withColumn("split", F.lit("train")).unionByName(test.withColumn("split", F.lit("test")))
-    side = F.when(F.col("bucket") < round(share * BUCKETS), "train").otherwise("test")
+    side = F.when(F.col("bucket") < train_buckets(weights), "train").otherwise("test")
     return df.withColumn("bucket", bucket_of(key, seed)).withColumn("split", side)
 
 
@@ -124,3 +129,27 @@ def split_counts(df: DataFrame, key: str) -> DataFrame:
 
     sides = F.array(side("train", is_train()), side("test", ~is_train()), side("all", F.lit(True)))
     return per_key.agg(sides.alias("sides")).select(F.inline("sides"))
+
+
+def leakage(
+    examples: DataFrame, keys: Sequence[str], weights: Sequence[float] = WEIGHTS, seed: int = SEED
+) -> DataFrame:
+    """For a split by each of ``keys``, the test rows whose very features are among the training rows.
+
+    A model can score such rows from memory. One aggregation by the features serves all the splits.
+    """
+    limit = train_buckets(weights)
+    trains = examples.select("features", *((bucket_of(key, seed) < limit).alias(f"t{i}") for i, key in enumerate(keys)))
+    per_vector = trains.groupBy("features").agg(
+        F.count("*").alias("n"), *(F.count_if(f"t{i}").alias(f"t{i}") for i in range(len(keys)))
+    )
+    figures = ", ".join(
+        f"named_struct('n_test', coalesce(sum(n - t{i}), 0), 'n_seen', coalesce(sum(if(t{i} > 0, n - t{i}, 0)), 0))"
+        for i in range(len(keys))
+    )
+    return (
+        per_vector.selectExpr(f"array({figures}) AS figures")
+        .select(F.posexplode("figures"))
+        .select(name_at(keys, "pos").alias("split_by"), "col.*")
+        .withColumn("seen_share", F.try_divide("n_seen", "n_test"))
+    )

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from exitcast.errors import ConvergenceWarning, MissingClassError
 from exitcast.functions.columns import column
 from exitcast.functions.scores import sigmoid
-from exitcast.runtime import small_table
+from exitcast.runtime import fit_concurrently, small_table
 from exitcast.spec import COMPANIES, MAX_BINS, MAX_DEPTH, MAX_ITER, SEED, ModelSpec
 
 TREE = "tree"
@@ -125,6 +125,12 @@ def fit(kind: str, train: DataFrame, spec: ModelSpec = COMPANIES) -> Model:
     raise ValueError(f"Unknown kind of model {kind!r}; choose from {MODEL_KINDS}")
 
 
+def fit_both(train: DataFrame, spec: ModelSpec = COMPANIES) -> dict[str, Model]:
+    """A model of each kind, fitted to the same rows, which should be cached."""
+    models = fit_concurrently(train, lambda kind: fit(kind, train, spec), MODEL_KINDS)
+    return dict(zip(MODEL_KINDS, models, strict=True))
+
+
 def _transformed(model: Model, examples: DataFrame) -> DataFrame:
     """Add ``prediction`` and the model's raw output as the array ``raw``."""
     vectors = examples.withColumn("_vector", array_to_vector("features"))

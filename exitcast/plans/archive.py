@@ -41,7 +41,7 @@ def run_archive_import(spark: SparkSession, source: str, output_dir: str) -> Dat
     Reports that are cut off or hold unreadable values still give their readable numbers, and are
     also kept whole in ``set_aside``.
     """
-    with cached(parsed_reports(read_reports(spark, source))) as parsed:
+    with cached(parsed_reports(read_reports(spark, source)), fill=True) as parsed:
         damaged = parsed.where(F.col("is_cut_off") | (F.size("unreadable") > 0))
         set_aside = damaged.select("report_id", "model", "is_cut_off", "unreadable", "body")
         figures, _ = run_together(
@@ -85,7 +85,8 @@ def audit(parsed: DataFrame) -> DataFrame:
 def pooled_importances(parsed: DataFrame) -> DataFrame:
     """Per feature, how often and how much the reports with a readable vector relied on it."""
     listed = F.map_from_arrays("indexes", "importances")
-    everything = F.transform(F.sequence(F.lit(0), F.lit(len(FEATURES) - 1)), lambda i: F.coalesce(listed[i], F.lit(0.0)))
+    indexes = F.sequence(F.lit(0), F.lit(len(FEATURES) - 1))
+    everything = F.transform(indexes, lambda index: F.coalesce(listed[index], F.lit(0.0)))
     vectors = parsed.select(F.when(F.col("indexes").isNotNull(), everything).alias("vector"))
     top = F.array_position("vector", F.array_max("vector")) - 1
     shares = vectors.select(top.alias("top"), F.posexplode("vector").alias("feature_index", "importance"))

@@ -65,7 +65,8 @@ checked AS (
              + (m['rows test'] <> total)::INT + (m['rows train'] + m['rows test'] <> m['rows all'])::INT AS n_failed
     FROM report_files LEFT JOIN recorded USING (report_id)
 )
-SELECT report_id, CASE WHEN n_failed = 0 THEN 'ok' WHEN n_failed > 0 THEN 'inconsistent' ELSE 'incomplete' END AS status,
+SELECT report_id,
+       CASE WHEN n_failed = 0 THEN 'ok' WHEN n_failed > 0 THEN 'inconsistent' ELSE 'incomplete' END AS status,
        n_failed, CASE WHEN n_failed IS NULL THEN NULL WHEN abs(gap) > 1e-9 THEN gap ELSE 0 END AS accuracy_gap
 FROM checked
 """

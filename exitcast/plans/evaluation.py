@@ -84,6 +84,18 @@ def bootstrap_auc_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.bootstrap_auc(_rated(spark, data_dir, "test"), RUN)
 
 
+def average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The area under each run's test precision-recall curve, which weighs its top scores the most."""
+    return curves.average_precision(_rated(spark, data_dir, "test"), RUN)
+
+
+def live_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each run's live scores stray from its test scores, long before any outcome is known."""
+    scored = _logged(spark, data_dir, "test", "live").where(F.col("probability").between(0, 1))
+    drift = curves.score_stability(scored, RUN, F.col("split") == "test")
+    return drift.withColumnsRenamed({"n_baseline": "n_test", "n_other": "n_live"})
+
+
 def sort_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """All test rows in one repeatable order: by predicted class, then by id."""
     rows = _logged(spark, data_dir, "test").select("prediction_id", *RUN, "prediction", "label")

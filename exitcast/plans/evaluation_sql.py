@@ -68,6 +68,27 @@ SELECT run_id, model, split, count(*) FILTER (label = 1) AS n_positive, count(*)
 FROM ranked GROUP BY run_id, model, split
 """
 
+AVERAGE_PRECISION = f"""
+SELECT run_id, model, count(*) AS n_rows, avg(label) AS base_rate,
+       avg(precision_here) FILTER (label = 1) AS average_precision
+FROM (
+    SELECT *, avg(label) OVER (PARTITION BY run_id, model ORDER BY probability DESC) AS precision_here
+    FROM {_RATED_TEST}
+) GROUP BY run_id, model
+"""
+
+LIVE_SCORE_DRIFT = f"""
+WITH bands AS (
+    SELECT run_id, model, count(*) FILTER (split = 'test') AS n_test, count(*) FILTER (split = 'live') AS n_live,
+           greatest(avg((own_band = band)::INT) FILTER (split = 'live'), 0.0001) AS a,
+           greatest(avg((own_band = band)::INT) FILTER (split = 'test'), 0.0001) AS b
+    FROM (SELECT *, least(floor(probability * 10), 9) AS own_band FROM predictions), range(10) t(band)
+    WHERE split IN ('test', 'live') AND {VALID_PROBABILITY} GROUP BY run_id, model, band
+)
+SELECT run_id, model, n_test, n_live, CASE WHEN least(n_test, n_live) > 0 THEN sum((a - b) * ln(a / b)) END AS psi
+FROM bands GROUP BY run_id, model, n_test, n_live
+"""
+
 SORTED_PREDICTIONS = """
 SELECT row_number() OVER (ORDER BY prediction NULLS FIRST, prediction_id) AS position,
        prediction_id, run_id, model, prediction, label

@@ -19,9 +19,10 @@ from exitcast.operators import profile
 from exitcast.operators.prepare import drop_leading, is_numeric, preview, schema_table
 from exitcast.operators.report import OVERALL
 from exitcast.operators.split import draw_seed, is_train
-from exitcast.operators.training import LOGISTIC, TREE, score
+from exitcast.operators.training import fit_both, score
 from exitcast.plans import workflows
 from exitcast.runtime import cached, concurrently, run_together, scratch_folder, small_table, spread
+from exitcast.sources.csv_files import types_by_file
 from exitcast.sources.exports import (
     DECLARED_LAYOUT,
     REJECTED,
@@ -30,7 +31,6 @@ from exitcast.sources.exports import (
     layout_of,
     quarantine,
     read_lines,
-    types_by_file,
     unexpected_headers,
 )
 from exitcast.sources.reports import REPORT_SCHEMA, write_report
@@ -146,18 +146,16 @@ def run_exploration(
     def deliver(tables: dict[str, DataFrame]) -> None:
         concurrently(spark, lambda name: write_table(tables[name], f"{output_dir}/{name}"), tables)
 
-    with cached(drop_leading(accepted, len(LINE_KEY) + len(LEADING_COLUMNS), keys)) as table:
-        examples = workflows.split_examples(table, spec, LINE_KEY)
-
-        def compare() -> DataFrame:
-            models, report = workflows.evaluate_both(examples, spec)
-            test = examples.where(~is_train())
-            deliver({f"preview_{kind}": preview(score(models[kind], test), LINE_KEY) for kind in (TREE, LOGISTIC)})
-            return report
+    def fit_and_compare(examples: DataFrame) -> DataFrame:
+        models, test = fit_both(examples.where(is_train()), spec), examples.where(~is_train())
+        previews = {f"preview_{kind}": preview(score(model, test), LINE_KEY) for kind, model in models.items()}
+        return run_together(spark, partial(workflows.comparison, models, examples, spec), partial(deliver, previews))[0]
 
+    with cached(drop_leading(accepted, len(LINE_KEY) + len(LEADING_COLUMNS), keys), fill=True) as table:
+        examples = workflows.split_examples(table, spec, LINE_KEY)
         report, n_set_aside, _ = run_together(
             spark,
-            compare,
+            partial(fit_and_compare, examples),
             partial(_set_aside, judged, f"{output_dir}/set_aside"),
             lambda: deliver({**_describe(table.drop(*keys), spec), "preview_examples": preview(examples, LINE_KEY)}),
         )

@@ -12,9 +12,7 @@ from exitcast.plans.workflows import company_examples
 from exitcast.runtime import scratch_folder
 from exitcast.sources.storage import write_table
 from exitcast.sources.tables import read_table
-from exitcast.spec import FEATURES, LABEL
-
-KEYS = ("row_id", "startup_id")
+from exitcast.spec import FEATURES, KEYS, LABEL
 
 
 def modelling_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,3 +73,8 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 70/30 split that gives both sides the same mix of acquired and closed companies."""
     labelled = read_table(spark, data_dir, "startups").where(is_class(LABEL)).select(*KEYS, F.col(LABEL).alias("label"))
     return split.split_stratified(labelled, "label", "row_id")
+
+
+def split_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many test examples also occur in training, when splitting by row and by company."""
+    return split.leakage(prepare.labelled_examples(read_table(spark, data_dir, "startups"), keep=KEYS), KEYS)

@@ -1,7 +1,7 @@
 """The preparation jobs' results in DuckDB SQL."""
 
-from exitcast.plans.shared_sql import BUCKET, EXAMPLES, FEATURE_COLUMNS, FEATURE_LIST, SCORABLE
-from exitcast.spec import CATEGORY_FLAGS, FEATURES, FLAGS, LABEL, STATE_FLAGS
+from exitcast.plans.shared_sql import EXAMPLES, FEATURE_COLUMNS, FEATURE_LIST, SCORABLE, bucket
+from exitcast.spec import CATEGORY_FLAGS, FEATURES, FLAGS, KEYS, LABEL, STATE_FLAGS
 
 MODELLING_TABLE = f"SELECT row_id, startup_id, {FEATURE_COLUMNS}, acq_closed, acq_closed::DOUBLE AS label FROM startups"
 
@@ -42,7 +42,8 @@ FROM {EXAMPLES} ORDER BY row_id LIMIT 20
 """
 
 SEEDED_SPLIT = f"""
-SELECT row_id, startup_id, {BUCKET} AS bucket, CASE WHEN bucket < 7000 THEN 'train' ELSE 'test' END AS split
+SELECT row_id, startup_id, {bucket("startup_id")} AS bucket,
+       CASE WHEN bucket < 7000 THEN 'train' ELSE 'test' END AS split
 FROM startups
 """
 
@@ -50,6 +51,14 @@ SPLIT_COUNTS = f"""
 SELECT split, count(row_id) AS n_rows, count(DISTINCT startup_id) AS n_companies,
        count(*) FILTER (acq_closed = 1) AS n_acquired, avg(acq_closed) AS acquired_share
 FROM (VALUES ('train', 0, 6999), ('test', 7000, 9999), ('all', 0, 9999)) sides(split, low, high)
-LEFT JOIN {EXAMPLES} ON {BUCKET} BETWEEN low AND high
+LEFT JOIN {EXAMPLES} ON {bucket("startup_id")} BETWEEN low AND high
 GROUP BY split
 """
+
+SPLIT_LEAKAGE = " UNION ALL ".join(
+    f"""SELECT '{key}' AS split_by, count(*) AS n_test, count(*) FILTER (is_seen) AS n_seen,
+               avg(is_seen::INT) AS seen_share
+        FROM (SELECT features IN (SELECT features FROM {EXAMPLES} WHERE {bucket(key)} < 7000) AS is_seen
+              FROM {EXAMPLES} WHERE {bucket(key)} >= 7000)"""
+    for key in KEYS
+)

@@ -19,12 +19,13 @@ from exitcast.functions.scores import cell_accuracy, confusion_cells, margin_los
 from exitcast.operators.curves import roc_auc
 from exitcast.operators.prepare import labelled_examples
 from exitcast.operators.scoring import tree_scorer
-from exitcast.operators.split import BUCKETS, is_train, train_share
+from exitcast.operators.split import is_train, train_buckets
 from exitcast.operators.training import (
     MODEL_KINDS,
     TREE,
     TREE_NODE_SCHEMA,
     fit,
+    fit_both,
     fit_logistic,
     fit_ridge,
     fit_tree,
@@ -33,7 +34,7 @@ from exitcast.operators.training import (
     tree_nodes,
 )
 from exitcast.plans.workflows import company_examples
-from exitcast.runtime import cached, concurrently, small_table
+from exitcast.runtime import cached, fit_concurrently, small_table
 from exitcast.sources.tables import read_table
 from exitcast.spec import COMPANIES, ModelSpec
 
@@ -51,7 +52,7 @@ def _in_fold(fold: int, folds: int) -> Column:
 
 
 def _in_first_training_buckets(percentage: int, spec: ModelSpec) -> Column:
-    return F.col("bucket") < round(train_share(spec.weights) * BUCKETS * percentage / 100)
+    return F.col("bucket") < train_buckets(spec.weights) * percentage // 100
 
 
 def _accuracy(where: Column) -> Column:
@@ -69,7 +70,7 @@ def cross_validate(examples: DataFrame, folds: int = 5, spec: ModelSpec = COMPAN
             cells = predict(model, examples.where(_in_fold(fold, folds))).agg(*confusion_cells()).first()
             return kind, fold, n_rows - sum(cells), sum(cells), *cells
 
-        rows = concurrently(examples.sparkSession, holdout, product(MODEL_KINDS, range(folds)))
+        rows = fit_concurrently(examples, holdout, product(MODEL_KINDS, range(folds)))
     schema = "model string, fold int, n_train bigint, n_test bigint, tn bigint, fp bigint, fn bigint, tp bigint"
     return small_table(examples.sparkSession, rows, schema).withColumn("accuracy", cell_accuracy())
 
@@ -117,12 +118,13 @@ def search_penalty(examples: DataFrame, penalties: Sequence[float] = PENALTIES,
             scored = score_logistic(model, examples.where(_in_fold(fold, folds)))
             return scored.agg(F.sum(margin_loss(F.col("margin"), F.col("label")))).first()[0] or 0.0
 
-        fold_losses = dict(zip(tasks, concurrently(examples.sparkSession, held_out_loss, tasks), strict=True))
+        fold_losses = dict(zip(tasks, fit_concurrently(examples, held_out_loss, tasks), strict=True))
 
     losses = {penalty: sum(fold_losses[penalty, fold] for fold in range(folds)) / n_rows for penalty in penalties}
     chosen = min(penalties, key=lambda penalty: (losses[penalty], -penalty))
     rows = [(penalty, n_rows, losses[penalty], penalty == chosen) for penalty in penalties]
-    return small_table(examples.sparkSession, rows, "penalty double, n_rows bigint, cv_log_loss double, is_chosen boolean")
+    schema = "penalty double, n_rows bigint, cv_log_loss double, is_chosen boolean"
+    return small_table(examples.sparkSession, rows, schema)
 
 
 def accuracy_by_training_size(
@@ -144,7 +146,7 @@ def accuracy_by_training_size(
                 rates = (None, None)
             return kind, percentage, n_train[percentage], n_test, *rates
 
-        rows = concurrently(examples.sparkSession, trial, product(MODEL_KINDS, percentages))
+        rows = fit_concurrently(examples, trial, product(MODEL_KINDS, percentages))
     schema = "model string, train_pct int, n_train bigint, n_test bigint, train_accuracy double, test_accuracy double"
     return small_table(examples.sparkSession, rows, schema)
 
@@ -156,10 +158,10 @@ def accuracy_by_founding_year(
     examples = labelled_examples(companies, spec, ["founded_on"])
     with cached(examples.where(F.col("founded_on") < cutoff).drop("founded_on")) as train:
         n_train = train.count()
-        models = concurrently(companies.sparkSession, lambda kind: fit(kind, train, spec), MODEL_KINDS)
+        models = fit_both(train, spec)
 
     scored = examples.where(F.col("founded_on") >= cutoff)
-    for kind, model in zip(MODEL_KINDS, models, strict=True):
+    for kind, model in models.items():
         scored = predict(model, scored).withColumnRenamed("prediction", kind)
     return (
         scored.unpivot(["founded_on", "label"], list(MODEL_KINDS), "model", "prediction")
@@ -190,7 +192,7 @@ def auc_by_feature_count(
             scored = score_logistic(model, test.withColumn("features", narrowed))
             return scored.select(F.lit(count).alias("n_features"), "label", "margin")
 
-        with cached(reduce(DataFrame.unionByName, concurrently(spark, scores, counts))) as scored:
+        with cached(reduce(DataFrame.unionByName, fit_concurrently(examples, scores, counts))) as scored:
             areas = {row.n_features: row for row in roc_auc(scored, "margin", by=["n_features"]).collect()}
 
     rows = []
@@ -198,7 +200,8 @@ def auc_by_feature_count(
         top, area = ranked[:count], areas.get(count)
         tested = (area.n_positive + area.n_negative, area.auc) if area else (0, None)
         rows.append((count, ",".join(spec.features[i] for i in top), min(sum(shares[i] for i in top), 1.0), *tested))
-    return small_table(spark, rows, "n_features int, features string, importance_share double, n_test bigint, test_auc double")
+    schema = "n_features int, features string, importance_share double, n_test bigint, test_auc double"
+    return small_table(spark, rows, schema)
 
 
 def cross_validate_models(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,12 +15,14 @@ from exitcast.operators.scoring import Scorer, registry_scorer, tree_scorer
 from exitcast.runtime import small_table
 from exitcast.sources.registry import read_registry, read_registry_table
 from exitcast.sources.tables import read_table
-from exitcast.spec import LABEL, ModelSpec
+from exitcast.spec import KEYS, LABEL, ModelSpec
 
-KEYS = ("row_id", "startup_id")
 PROSPECTS_PER_STATE = 20
 # Retired models are measured with the others, but cannot go live again.
 ELIGIBLE_STAGES = ("live", "candidate")
+COMPARISON_SCHEMA = (
+    "model_id bigint, model string, stage string, n_rows bigint, n_correct bigint, accuracy double, is_best boolean"
+)
 
 
 def _scorable(spark: SparkSession, data_dir: str, scorer: Scorer) -> DataFrame:
@@ -105,10 +107,12 @@ def compare_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
         key=lambda model: (figures[model.model_id][1], model.stage == "live", -model.model_id),
         default=None,
     )
-    rows = [(model.model_id, model.model, model.stage, *figures[model.model_id], model is best) for model in scorer.models]
-    schema = "model_id bigint, model string, stage string, n_rows bigint, n_correct bigint, is_best boolean"
-    accuracy = F.try_divide("n_correct", "n_rows").alias("accuracy")
-    return small_table(spark, rows, schema).select("model_id", "model", "stage", "n_rows", "n_correct", accuracy, "is_best")
+    rows = []
+    for model in scorer.models:
+        n_rows, n_correct = figures[model.model_id]
+        accuracy = n_correct / n_rows if n_rows else None
+        rows.append((model.model_id, model.model, model.stage, n_rows, n_correct, accuracy, model is best))
+    return small_table(spark, rows, COMPARISON_SCHEMA)
 
 
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,9 @@ from exitcast.plans.shared_sql import (
     tree_scores,
 )
 
-_PROSPECTS = f"(SELECT *, {FEATURE_LIST} AS features FROM {CURRENT_COMPANIES} WHERE acq_closed IS NULL AND {ALL_FINITE})"
+_PROSPECTS = f"""(
+    SELECT *, {FEATURE_LIST} AS features FROM {CURRENT_COMPANIES} WHERE acq_closed IS NULL AND {ALL_FINITE}
+)"""
 
 TREE_SCORES = f"""
 SELECT model_id, row_id, startup_id, leaf_no, n_closed, n_acquired, probability, prediction

@@ -6,7 +6,6 @@ FEATURE_COLUMNS = ", ".join(FEATURES)
 FEATURE_LIST = "[" + ", ".join(f"{name}::DOUBLE" for name in FEATURES) + "]"
 FEATURE_NAMES = "[" + ", ".join(f"'{name}'" for name in FEATURES) + "]"
 ALL_FINITE = " AND ".join(f"isfinite({name}::DOUBLE)" for name in FEATURES)
-BUCKET = "(('0x' || substr(md5('99:' || startup_id), 1, 8))::BIGINT % 10000)::INT"
 
 FEATURE_TABLE = f"(SELECT i::INT AS feature_index, {FEATURE_NAMES}[i + 1] AS feature FROM range(30) t(i))"
 SCORABLE = f"(SELECT *, {FEATURE_LIST} AS features FROM startups WHERE {ALL_FINITE})"
@@ -20,6 +19,11 @@ OUTCOME_CLASS = "CASE lower(trim(outcome, ' ')) WHEN 'acquired' THEN 1 WHEN 'clo
 CHANGE_MONTH = "date_trunc('month', make_timestamp(epoch_us(changed_at)))::DATE"
 
 
+def bucket(key: str) -> str:
+    """A key's bucket under seed 99."""
+    return f"(('0x' || substr(md5('99:' || {key}), 1, 8))::BIGINT % 10000)::INT"
+
+
 def segment(column: str) -> str:
     """A state or category code in one spelling."""
     return f"coalesce(nullif(lower(trim({column}, ' ')), ''), 'unknown')"

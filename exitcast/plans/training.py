@@ -4,30 +4,28 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from exitcast.functions.columns import column, constant, is_finite, segment
+from exitcast.functions.columns import column, segment
 from exitcast.functions.scores import confusion_cells
 from exitcast.operators import training
 from exitcast.operators.grouped_trees import holdout_by_group
-from exitcast.operators.metrics import zero_filled
-from exitcast.operators.prepare import assemble_features, labelled_examples, learnable_rows, require_columns
+from exitcast.operators.multiclass import classify_vectors
+from exitcast.operators.prepare import assemble_features, labelled_examples, learnable_rows
 from exitcast.operators.profile import profile
 from exitcast.operators.scoring import registry_scorer
-from exitcast.operators.split import is_train, split_seeded
-from exitcast.operators.training import LOGISTIC, MODEL_KINDS, TREE, Model
+from exitcast.operators.split import is_train
+from exitcast.operators.training import LOGISTIC, TREE, Model
 from exitcast.plans.workflows import company_examples
-from exitcast.runtime import cached, concurrently, scratch_folder, small_table
+from exitcast.runtime import cached, fit_concurrently, scratch_folder, small_table
 from exitcast.sources.registry import Entry, Registry, read_registry, registry_of, write_registry
 from exitcast.sources.storage import write_table
 from exitcast.sources.tables import read_table
-from exitcast.spec import COMPANIES, FEATURES, LABEL, ModelSpec
+from exitcast.spec import COMPANIES, FEATURES, KEYS, LABEL, ModelSpec
 
-KEYS = ("row_id", "startup_id")
 ODDS_RATIO_PENALTY = 0.01
 TRACE_MAX_ITER = 100
-MAX_CLASSES = 100
 EMBEDDING_SIZE = 64
 
 
@@ -106,7 +104,7 @@ def class_weighted_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
             tn, fp, fn, tp = training.predict(model, test).agg(*confusion_cells()).first()
             return [(weighting, 0, closed, tn + fp, tn), (weighting, 1, acquired, fn + tp, tp)]
 
-        rows = [row for pair in concurrently(spark, recalls, weightings) for row in pair]
+        rows = [row for pair in fit_concurrently(examples, recalls, weightings) for row in pair]
     table = small_table(spark, rows, "weighting string, label int, weight double, support bigint, n_correct bigint")
     return table.withColumn("recall", F.try_divide("n_correct", "support"))
 
@@ -117,40 +115,6 @@ def models_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return holdout_by_group(examples, "category").withColumn("accuracy", F.try_divide("n_correct", "n_test"))
 
 
-def classify_vectors(
-    df: DataFrame, key: str, features: str, label: str, size: int, spec: ModelSpec = COMPANIES
-) -> DataFrame:
-    """Both models' confusion matrices on both sides, for ready-made vectors and up to 100 classes.
-
-    Rows count if ``label`` is from 0 to 99 and ``features`` is an array of ``size`` finite numbers.
-    ``spec`` gives the split and the models' settings.
-    """
-    require_columns(df, [key, features, label])
-    spark = df.sparkSession
-    vectors = df.select(column(key), column(features).cast("array<double>").alias("features"), column(label).alias("label"))
-    is_usable = (F.size("features") == size) & F.forall("features", is_finite) & F.col("label").isin(*range(MAX_CLASSES))
-    usable = vectors.where(is_usable).withColumn("label", F.col("label").cast("int"))
-
-    with cached(split_seeded(usable, spec.weights, spec.seed, key).select("features", "label", "split")) as examples:
-        seen = examples.select("label", "split").distinct().collect()
-        # MLlib wants classes numbered from 0 without gaps.
-        trained = constant(sorted(row.label for row in seen if row.split == "train"), "array<int>")
-        train = examples.where(is_train()).withColumn("label", F.array_position(trained, F.col("label")) - 1)
-
-        def cells(kind: str) -> list[tuple]:
-            scored = training.predict(training.fit(kind, train, spec), examples)
-            counts = scored.groupBy("split", "label", F.get(trained, F.col("prediction").cast("int"))).count()
-            return [(kind, *row) for row in counts.collect()]
-
-        rows = [row for own in concurrently(spark, cells, MODEL_KINDS) for row in own]
-
-    classes = sorted({row.label for row in seen})
-    grid = [{"split": side, "actual": a, "predicted": p} for side in ("train", "test") for a in classes for p in classes]
-    counts = small_table(spark, rows, "model string, split string, actual int, predicted int, n_rows bigint")
-    support = F.sum("n_rows").over(Window.partitionBy("model", "split", "actual"))
-    return zero_filled(counts, ["model"], grid, ["n_rows"]).withColumn("support", support)
-
-
 def multiclass_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same split, fits and evaluation on the embeddings table, which has ten classes."""
     return classify_vectors(read_table(spark, data_dir, "embeddings"), "vec_id", "embedding", "label", EMBEDDING_SIZE)
@@ -158,11 +122,10 @@ def multiclass_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_training(companies: DataFrame, model_dir: str, spec: ModelSpec = COMPANIES) -> Registry:
     """Fit both models to all companies with a known outcome, and save them as a registry's live models."""
-    spark = companies.sparkSession
-    with cached(labelled_examples(companies, spec)) as examples:
-        models = concurrently(spark, lambda kind: training.fit(kind, examples, spec), MODEL_KINDS)
-    entries = [Entry(model_id, "live", model) for model_id, model in enumerate(models, start=1)]
-    registry = registry_of(spark, entries, spec.features)
+    with cached(labelled_examples(companies, spec), fill=True) as examples:
+        models = training.fit_both(examples, spec)
+    entries = [Entry(model_id, "live", model) for model_id, model in enumerate(models.values(), start=1)]
+    registry = registry_of(companies.sparkSession, entries, spec.features)
     write_registry(registry, model_dir)
     return registry
 

@@ -5,8 +5,7 @@ These functions take any DataFrame that has the columns of a :class:`~exitcast.s
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,16 +16,16 @@ from exitcast.operators.report import OVERALL, aggregate_report, holdout_report,
 from exitcast.operators.split import is_train, split_seeded
 from exitcast.operators.training import (
     LOGISTIC,
-    MODEL_KINDS,
     TREE,
     Model,
     feature_importances,
     fit,
+    fit_both,
     iterations,
     predict,
     score_logistic,
 )
-from exitcast.runtime import cached, concurrently, small_table
+from exitcast.runtime import cached, run_together, small_table
 from exitcast.sources.reports import REPORT_SCHEMA
 from exitcast.sources.tables import read_table
 from exitcast.spec import COMPANIES, ModelSpec
@@ -35,13 +34,6 @@ from exitcast.spec import COMPANIES, ModelSpec
 COMPARED_METRICS = ("confusion", "accuracy", "weighted_precision", "importance", "train_auc")
 
 
-class Evaluation(NamedTuple):
-    """A fitted model and its finished report."""
-
-    model: Model
-    report: DataFrame
-
-
 def split_examples(df: DataFrame, spec: ModelSpec = COMPANIES, keep: Sequence[str] = ()) -> DataFrame:
     """The labelled examples of a table, each with its ``split`` and, given a key, its ``bucket``."""
     keep = [*keep, *([] if spec.key in (None, *keep) else [spec.key])]
@@ -77,14 +69,7 @@ def _logistic_report(model: Model, examples: DataFrame) -> DataFrame:
         return _finished(metrics_report(LOGISTIC, holdout_report(scored), areas))
 
 
-def evaluate(kind: str, examples: DataFrame, spec: ModelSpec = COMPANIES) -> Evaluation:
-    """Fit one kind of model to the training side of split examples and report on the test side."""
-    model = fit(kind, examples.where(is_train()), spec)
-    return Evaluation(model, _tree_report(model, examples, spec) if kind == TREE else _logistic_report(model, examples))
-
-
-def evaluate_both(examples: DataFrame, spec: ModelSpec = COMPANIES) -> tuple[dict[str, Model], DataFrame]:
-    """Fit both kinds of model to the same split examples; return them and one report side by side."""
+def _data_report(examples: DataFrame) -> DataFrame:
     figures = {
         ("rows", "train"): F.count_if(is_train()),
         ("rows", "test"): F.count_if(~is_train()),
@@ -92,27 +77,34 @@ def evaluate_both(examples: DataFrame, spec: ModelSpec = COMPANIES) -> tuple[dic
         ("class_rows", "0"): F.count_if(F.col("label") == 0),
         ("class_rows", "1"): F.count_if(F.col("label") == 1),
     }
-    report = _finished(metrics_report("data", aggregate_report(examples, figures)))
+    return _finished(metrics_report("data", aggregate_report(examples, figures)))
+
 
-    evaluations = concurrently(examples.sparkSession, lambda kind: evaluate(kind, examples, spec), MODEL_KINDS)
-    for evaluation in evaluations:
-        report = report.unionByName(evaluation.report.where(F.col("metric").isin(*COMPARED_METRICS)))
-    return {kind: evaluation.model for kind, evaluation in zip(MODEL_KINDS, evaluations, strict=True)}, report
+def comparison(models: Mapping[str, Model], examples: DataFrame, spec: ModelSpec = COMPANIES) -> DataFrame:
+    """One report on a tree and a logistic regression that were fitted to the same split examples."""
+    data, tree, logistic = run_together(
+        examples.sparkSession,
+        lambda: _data_report(examples),
+        lambda: _tree_report(models[TREE], examples, spec),
+        lambda: _logistic_report(models[LOGISTIC], examples),
+    )
+    return data.unionByName(tree.unionByName(logistic).where(F.col("metric").isin(*COMPARED_METRICS)))
 
 
 def tree_report(df: DataFrame, spec: ModelSpec = COMPANIES) -> DataFrame:
     """A decision tree's row counts, confusion matrix, accuracy, precision, recall and importances."""
     with cached(split_examples(df, spec)) as examples:
-        return evaluate(TREE, examples, spec).report.where(F.col("metric") != "weighted_precision")
+        report = _tree_report(fit(TREE, examples.where(is_train()), spec), examples, spec)
+    return report.where(F.col("metric") != "weighted_precision")
 
 
 def logistic_report(df: DataFrame, spec: ModelSpec = COMPANIES) -> DataFrame:
     """A logistic regression's row counts, test metrics, iterations, and ROC area on both sides."""
     with cached(split_examples(df, spec)) as examples:
-        return evaluate(LOGISTIC, examples, spec).report
+        return _logistic_report(fit(LOGISTIC, examples.where(is_train()), spec), examples)
 
 
 def compare_models(df: DataFrame, spec: ModelSpec = COMPANIES) -> DataFrame:
     """Both models on one shared split, beside the sizes of the sides and of the classes."""
-    with cached(split_examples(df, spec)) as examples:
-        return evaluate_both(examples, spec)[1]
+    with cached(split_examples(df, spec), fill=True) as examples:
+        return comparison(fit_both(examples.where(is_train()), spec), examples, spec)

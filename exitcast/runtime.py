@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 8
+TASKS_PER_CORE = 4
 MAX_BROADCAST_ROWS = 500_000
 
 
@@ -76,16 +77,21 @@ def pinned_lookup(df: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``df`` cached inside the block. A cache that the caller made is left as it is."""
-    if df.storageLevel != StorageLevel.NONE:
-        yield df
-        return
-    df.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+def cached(df: DataFrame, fill: bool = False) -> Iterator[DataFrame]:
+    """Keep ``df`` cached inside the block. A cache that the caller made is left as it is.
+
+    ``fill`` computes it first. Jobs that start together on an empty cache would each compute it.
+    """
+    is_own = df.storageLevel == StorageLevel.NONE
+    if is_own:
+        df.persist(StorageLevel.MEMORY_AND_DISK_DESER)
     try:
+        if fill:
+            df.count()
         yield df
     finally:
-        df.unpersist()
+        if is_own:
+            df.unpersist()
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -109,13 +115,23 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def concurrently(spark: SparkSession, task: Callable, items: Iterable) -> list:
-    """Run ``task`` on each item side by side, so that their Spark jobs fill the cluster together."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+def concurrently(spark: SparkSession, task: Callable, items: Iterable, width: int = MAX_CONCURRENT_JOBS) -> list:
+    """Run ``task`` on each item, ``width`` at a time, so that their Spark jobs fill the cluster together."""
+    with ThreadPoolExecutor(width) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(task), item) for item in items]
         return [future.result() for future in futures]
 
 
+def fit_concurrently(examples: DataFrame, task: Callable, items: Iterable) -> list:
+    """:func:`concurrently` for fits to ``examples``, as many at a time as there are idle cores.
+
+    Each fit caches its own copy of the rows, so large examples that fill the cluster get one at a time.
+    """
+    spark = examples.sparkSession
+    width = TASKS_PER_CORE * spark.sparkContext.defaultParallelism // max(examples.rdd.getNumPartitions(), 1)
+    return concurrently(spark, task, items, min(max(width, 1), MAX_CONCURRENT_JOBS))
+
+
 def run_together(spark: SparkSession, *steps: Callable) -> list:
     """:func:`concurrently` for different steps that take no argument."""
     return concurrently(spark, lambda step: step(), steps)

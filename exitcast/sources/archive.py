@@ -68,8 +68,8 @@ PARSING_STEPS = (
     # \G ties each match to the end of the last one, so nothing after an unclosed quote is read.
     {"newest_first": rf"reverse(regexp_extract_all(body, r'\G({RECORD})\r?\n'))"},
     {
-        "found_keys": r"""transform(newest_first, record -> if(
-            startswith(record, '"'), regexp_extract(record, r'\A"([^"]*+)"(?:,|\z)'), substring_index(record, ',', 1)))""",
+        "found_keys": r"""transform(newest_first, record -> if(startswith(record, '"'),
+            regexp_extract(record, r'\A"([^"]*+)"(?:,|\z)'), substring_index(record, ',', 1)))""",
     },
     {"records": "transform(keys, key -> get(newest_first, int(array_position(found_keys, key)) - 1))"},
     {"texts": "transform(records, record -> substr(record, instr(record || ',', ',') + 1))"},

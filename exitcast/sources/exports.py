@@ -13,12 +13,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from exitcast.errors import MissingColumnsError
 from exitcast.functions.columns import computed_once, constant, quoted
 from exitcast.functions.csv_text import (
-    DATE,
+    CSV_DIALECT,
     FIELD,
     INTEGER,
     NUMBER,
@@ -28,7 +27,6 @@ from exitcast.functions.csv_text import (
     unquoted,
     whole,
 )
-from exitcast.operators.prepare import column_list
 from exitcast.runtime import collect_at_most, pinned_lookup, scratch_folder
 from exitcast.sources.storage import write_table
 from exitcast.sources.tables import is_table
@@ -40,8 +38,6 @@ REJECTED = ("blank", "malformed", "bad_value")
 UNUSABLE = (*REJECTED, "incomplete", "unlabelled")
 
 MAX_HEADERS = 1_000
-# Inner quotes are doubled rather than escaped with a backslash.
-CSV_DIALECT = {"escape": '"'}
 LEADING_TYPES = {"row_id": "bigint", "founded_on": "date"}
 
 
@@ -186,68 +182,3 @@ def layout_of(lines: DataFrame, spec: ModelSpec = COMPANIES, n_leading: int = le
         if not complete or len(columns) >= len(complete[0]) - 1:
             raise MissingColumnsError(f"A header lacks the columns {', '.join(missing(columns))}")
     return Layout(complete[0], spec) if complete else Layout(spec=spec)
-
-
-def scan_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Any CSV files with a header, through Spark's lenient reader.
-
-    Without a ``schema`` the types are inferred, which costs one more pass. With one, headers that
-    disagree with it fail the job.
-    """
-    return spark.read.csv(path, schema, header=True, inferSchema=True, enforceSchema=schema is None, **CSV_DIALECT)
-
-
-def infer_schema(spark: SparkSession, path: str) -> DataFrame:
-    """The columns and types that :func:`scan_csv` infers over all the files together."""
-    return column_list(scan_csv(spark, path))
-
-
-# Each number type holds the values of those before it.
-VALUE_TYPES = ("int", "bigint", "double", "date", "string")
-
-
-def _type_rank(value: Column) -> Column:
-    """The place in ``VALUE_TYPES`` of the narrowest type that holds a value; null if it is empty.
-
-    Most values are flags, which need no pattern.
-    """
-    integer = F.when(value.try_cast("int").isNotNull(), 0).when(value.try_cast("bigint").isNotNull(), 1).otherwise(2)
-    return (
-        F.when(value.isin("0", "1"), 0)
-        .when(value.rlike(whole(INTEGER)), integer)
-        .when(value.rlike(whole(rf"{INTEGER}\.\d++|NaN")), 2)
-        .when(value.rlike(whole(DATE)) & value.try_cast("date").isNotNull(), 3)
-        .when(value != "", 4)
-    )
-
-
-def types_by_file(lines: DataFrame) -> DataFrame:
-    """For each file and header field, the narrowest type that holds all of its values.
-
-    Only well-quoted lines as wide as the header are judged. Lines are grouped by their width along
-    with the header, so one aggregation both finds the names and leaves the other lines out.
-    """
-    line, is_header = F.col("line_text"), F.col("line_no") == 1
-    values = (
-        lines.where(is_well_quoted(line) & ((F.col("line_no") > 1) | (is_header & (line != ""))))
-        .select("file_id", is_header.alias("is_header"), raw_fields(line).alias("fields"))
-        .select("file_id", "is_header", F.size("fields").alias("width"), F.posexplode_outer("fields").alias("position", "raw"))
-        .withColumn("value", unquoted(F.col("raw")))
-        .withColumn("rank", F.when(~F.col("is_header"), _type_rank(F.col("value"))))
-        .withColumn("name", F.when(F.col("is_header"), F.col("value")))
-    )
-    # The first aggregation has only numbers in its buffers, so it stays a hash aggregation.
-    counted = values.groupBy("file_id", "width", "position", "name", "rank").count()
-    rank, n = F.col("rank"), F.col("count")
-    widest = F.when((F.max(rank) <= 2) | (F.min(rank) == 3), F.max(rank)).otherwise(4)
-    return (
-        counted.groupBy("file_id", "width", "position")
-        .agg(
-            F.max("name").alias("header_name"),
-            F.get(constant(VALUE_TYPES, "array<string>"), widest).alias("data_type"),
-            F.sum(F.when(rank.isNotNull(), n).otherwise(0)).alias("n_values"),
-            F.sum(F.when(rank.isNull() & F.col("name").isNull(), n).otherwise(0)).alias("n_empty"),
-        )
-        .where(F.col("header_name").isNotNull())
-        .select("file_id", "position", F.col("header_name").alias("name"), "data_type", "n_values", "n_empty")
-    )

@@ -10,13 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from exitcast.functions.csv_text import CSV_DIALECT
 from exitcast.sources.storage import literal, replacing
 
 REPORT_SCHEMA = "model string, metric string, item string, value double"
 SEPARATOR = "/"
 # Characters that would break a key apart, and their URL encoding. The percent sign must come first.
 ESCAPES = {"%": "%25", "+": "%2B", SEPARATOR: "%2F", "\n": "%0A", "\r": "%0D"}
-DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+DIALECT = {**CSV_DIALECT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def _escaped(name: str) -> Column:

@@ -16,6 +16,8 @@ LEADING_COLUMNS = (
     "founded_on",
     "description",
 )
+# A listing's own id, and the company that it lists.
+KEYS = LEADING_COLUMNS[:2]
 
 # The 30 model inputs in vector order. Saved models and archived reports refer to them by index.
 FEATURES = (

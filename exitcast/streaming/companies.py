@@ -15,19 +15,21 @@ from exitcast.streaming.tables import MergedTable
 # A company's version is its latest change; a loaded row has none, so any update outranks it.
 VERSION = ("changed_at", "update_id", "row_id")
 STORED_SCHEMA = (
-    f"startup_id bigint, changed_at timestamp, update_id bigint, row_id bigint, is_deleted boolean, {COMPANY_STATE_SCHEMA}"
+    "startup_id bigint, changed_at timestamp, update_id bigint, row_id bigint, is_deleted boolean, "
+    + COMPANY_STATE_SCHEMA
 )
 
 
 def loaded_versions(companies: DataFrame) -> DataFrame:
     """The rows of the company table, as versions."""
-    no_change = ("timestamp(NULL) AS changed_at", "bigint(NULL) AS update_id")
-    return companies.selectExpr("startup_id", *no_change, "row_id", "false AS is_deleted", *FEATURES, LABEL)
+    version = ("timestamp(NULL) AS changed_at", "bigint(NULL) AS update_id", "row_id")
+    return companies.selectExpr("startup_id", *version, "false AS is_deleted", *FEATURES, LABEL)
 
 
 def updated_versions(updates: DataFrame) -> DataFrame:
     """The rows of the change feed, as versions."""
-    return updates.selectExpr("startup_id", "changed_at", "update_id", "bigint(NULL) AS row_id", "is_deleted", *FEATURES, LABEL)
+    version = ("changed_at", "update_id", "bigint(NULL) AS row_id")
+    return updates.selectExpr("startup_id", *version, "is_deleted", *FEATURES, LABEL)
 
 
 def latest_versions(versions: DataFrame) -> DataFrame:

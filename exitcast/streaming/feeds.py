@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,8 @@ STATE_DEFAULTS = {
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 # By default Spark skips a file that lands with a modification time over a week behind the newest.
 MAX_FILE_AGE = "36500d"
+# A stream copies the session's settings as it starts, so streams start one at a time.
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -78,7 +81,7 @@ def _state_settings(spark: SparkSession) -> dict[str, str]:
 def run_stream(spark: SparkSession, writer: DataStreamWriter, output_dir: str, pace: Pace = CATCH_UP) -> None:
     """Run a stream from where its checkpoint in ``output_dir`` left off, until it ends or fails."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    with settings_applied(spark, _state_settings(spark)):
+    with _STARTING, settings_applied(spark, _state_settings(spark)):
         query = writer.option("checkpointLocation", f"{output_dir}/checkpoint").trigger(**trigger).start()
     try:
         query.awaitTermination()

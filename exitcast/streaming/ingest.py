@@ -55,7 +55,7 @@ def run_ingest(spark: SparkSession, source: str, output_dir: str, pace: Pace = C
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         lines = batch if is_table(source) else numbered(with_serial(batch))
-        with cached(lines.withColumn("status", DECLARED_LAYOUT.status(F.col("line_text")))) as judged:
+        with cached(lines.withColumn("status", DECLARED_LAYOUT.status(F.col("line_text"))), fill=True) as judged:
             outputs = _outputs(judged)
             tables = {name: AppendedTable(spark, f"{output_dir}/{name}", rows.schema) for name, rows in outputs.items()}
             concurrently(spark, lambda name: tables[name].append(outputs[name], batch_id), outputs)

@@ -7,6 +7,7 @@ the streams remember every id instead, and revise the figures that a late row be
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,15 +30,16 @@ def _keep_current(figures: DataFrame, keys: Sequence[str], name: str, output_dir
     def stamped(rows: DataFrame, batch_id: int) -> DataFrame:
         return rows.withColumn("revised_in", F.lit(batch_id).cast("bigint"))
 
-    table = MergedTable(
-        spark, f"{output_dir}/{name}", stamped(figures, 0).schema, lambda rows: latest_per_key(rows, keys, ["revised_in"])
-    )
+    merge = partial(latest_per_key, keys=keys, order=["revised_in"])
+    table = MergedTable(spark, f"{output_dir}/{name}", stamped(figures, 0).schema, merge)
     writer = figures.writeStream.outputMode("update")
     run_stream(spark, writer.foreachBatch(lambda batch, i: table.upsert(stamped(batch, i), i)), output_dir, pace)
     return table.read().drop("revised_in")
 
 
-def run_daily_confusion(spark: SparkSession, predictions_path: str, output_dir: str, pace: Pace = CATCH_UP) -> DataFrame:
+def run_daily_confusion(
+    spark: SparkSession, predictions_path: str, output_dir: str, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Keep each model's confusion counts and accuracy per UTC day of scoring in ``daily_confusion``."""
     tested = (
         read_feed(spark, predictions_path, PREDICTIONS_SCHEMA, pace)

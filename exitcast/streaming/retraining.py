@@ -20,8 +20,8 @@ from exitcast.errors import MissingClassError
 from exitcast.functions.columns import utc_month
 from exitcast.operators.prepare import labelled_examples
 from exitcast.operators.scoring import SavedModel, registry_scorer
-from exitcast.operators.training import MODEL_KINDS, Model, fit
-from exitcast.runtime import cached, collect_at_most, concurrently, scratch_folder, small_table
+from exitcast.operators.training import MODEL_KINDS, Model, fit_both
+from exitcast.runtime import cached, collect_at_most, fit_concurrently, scratch_folder, small_table
 from exitcast.sources.registry import Entry, Registry, read_registry, registry_of, write_registry
 from exitcast.sources.tables import UPDATES_SCHEMA, read_table, table_path
 from exitcast.streaming.companies import existing, latest_versions, loaded_versions, updated_versions
@@ -69,20 +69,19 @@ def _period_start(months: int) -> Column:
 
 def _refits(companies: DataFrame, updates: DataFrame, periods: Sequence[date], first_id: int) -> list[Refit]:
     """Both kinds of model for each period, fitted to what was known before it."""
-    spark = companies.sparkSession
 
     def refit(period: date) -> list[Refit]:
         known = loaded_versions(companies).unionByName(updated_versions(updates.where(F.col("period_start") < period)))
         with cached(labelled_examples(existing(latest_versions(known)))) as train:
             n_train = train.count()
             try:
-                models = concurrently(spark, lambda kind: fit(kind, train), MODEL_KINDS)
+                models = fit_both(train)
             except MissingClassError:
                 return [Refit(period, kind, n_train, None, None) for kind in MODEL_KINDS]
         own_id = first_id + periods.index(period) * len(MODEL_KINDS)
-        return [Refit(period, MODEL_KINDS[i], n_train, own_id + i, model) for i, model in enumerate(models)]
+        return [Refit(period, kind, n_train, own_id + i, models[kind]) for i, kind in enumerate(MODEL_KINDS)]
 
-    return [each for pair in concurrently(spark, refit, periods) for each in pair]
+    return [each for pair in fit_concurrently(companies, refit, periods) for each in pair]
 
 
 def decide(

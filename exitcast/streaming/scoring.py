@@ -4,18 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from exitcast.functions.columns import all_finite
 from exitcast.operators.keyed import top_per_key
 from exitcast.operators.prepare import assemble_features
 from exitcast.operators.scoring import registry_scorer
-from exitcast.runtime import cached, run_together, scratch_folder
+from exitcast.runtime import cached, scratch_folder
 from exitcast.sources.registry import read_registry
 from exitcast.sources.tables import PREDICTIONS_SCHEMA, UPDATES_SCHEMA, table_path
 from exitcast.streaming.feeds import CATCH_UP, Pace, first_deliveries, read_feed, run_stream
 from exitcast.streaming.tables import AppendedTable, MergedTable
 
-SCORES_SCHEMA = "update_id bigint, model_id bigint, model string, startup_id bigint, probability double, prediction double"
+SCORES_SCHEMA = (
+    "update_id bigint, model_id bigint, model string, startup_id bigint, probability double, prediction double"
+)
 
 COMPANY = ("model", "startup_id")
 SCORE = "struct<scored_at: timestamp, prediction_id: bigint, run_id: bigint, probability: double>"
@@ -40,10 +43,8 @@ def run_update_scoring(
     def score(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             valid = assemble_features(batch, scorer.features, "skip").select("update_id", "startup_id", "features")
-            scored = scorer.score(valid).select("update_id", "model_id", "model", "startup_id", "probability", "prediction")
-            run_together(
-                spark, lambda: scores.append(scored, batch_id), lambda: set_aside.append(batch.where(is_invalid), batch_id)
-            )
+            scores.append(scorer.score(valid).select(StructType.fromDDL(SCORES_SCHEMA).names), batch_id)
+            set_aside.append(batch.where(is_invalid), batch_id)
 
     run_stream(spark, updates.writeStream.foreachBatch(score), output_dir, pace)
     return scores.read()

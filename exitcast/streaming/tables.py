@@ -47,7 +47,9 @@ class AppendedTable:
     def read(self, batch_ids: Iterable[int] | None = None) -> DataFrame:
         """The rows of these batches, or of all finished ones."""
         folders = [literal(self.folder(i)) for i in (self.batch_ids() if batch_ids is None else batch_ids)]
-        return self.spark.read.schema(self.schema).parquet(*folders) if folders else small_table(self.spark, [], self.schema)
+        if not folders:
+            return small_table(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
 
 class MergedTable:
@@ -58,7 +60,9 @@ class MergedTable:
     own batch, not as much as the table.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, merge: Callable[[DataFrame], DataFrame]):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, merge: Callable[[DataFrame], DataFrame]
+    ):
         self.snapshots = AppendedTable(spark, f"{path}/snapshots", schema)
         self.changes = AppendedTable(spark, f"{path}/changes", schema)
         self.merge = merge

@@ -127,7 +127,8 @@ def _csv_lines(rng: random.Random) -> pa.Table:
         line(company='"never closed'),
         line(description='"' + 'long, ""quoted"" ' * 2_000 + '"'),
         *(line(key) for key in ("", "1.5", " 1", '"12"', "007", "-3", 2**63 - 1, 2**63, -(2**63))),
-        *(line(milestones=text) for text in ("NaN", "1e3", "+1", "1.", ".5", " 1", '"$1,250"', '"2"', '""', None, "2.5")),
+        *(line(milestones=text) for text in ("NaN", "1e3", "+1", "1.", ".5", " 1", '"$1,250"')),
+        *(line(milestones=text) for text in ('"2"', '""', None, "2.5")),
         *(line(acq_closed=text) for text in (None, '""', '"1"', "1.0", "2", "-1", "acquired")),
         line(milestones=None, acq_closed=None),
         line(milestones=None, acq_closed=2),
@@ -152,7 +153,8 @@ def _csv_lines(rng: random.Random) -> pa.Table:
     ]
     rows.append({"file_id": 7, "line_no": 2, "landed_at": NEW_YEAR, "line_text": line()})
     rng.shuffle(rows)
-    return _table(rows, [("file_id", pa.int64()), ("line_no", pa.int64()), ("landed_at", INSTANT), ("line_text", pa.string())])
+    keys = [("file_id", pa.int64()), ("line_no", pa.int64())]
+    return _table(rows, [*keys, ("landed_at", INSTANT), ("line_text", pa.string())])
 
 
 def _updates(rng: random.Random) -> pa.Table:
@@ -169,7 +171,8 @@ def _updates(rng: random.Random) -> pa.Table:
 def _predictions(rng: random.Random) -> pa.Table:
     def row(prediction_id: int, **fixed) -> dict:
         edges = [0.0, -0.0, 1.0, 0.07, 0.29, 0.3, 0.5, 0.57, 0.58, 0.7, 0.1 + 0.2, 1e-300]
-        probability = rng.choice([rng.random(), rng.choice(edges), rng.choice(edges), rng.choice([None, NAN, -1.0, 1.5])])
+        invalid = [None, NAN, -1.0, 1.5]
+        probability = rng.choice([rng.random(), rng.choice(edges), rng.choice(edges), rng.choice(invalid)])
         return {
             "prediction_id": prediction_id,
             "run_id": rng.choice([1, 1, 2, 3]),
@@ -199,11 +202,12 @@ def _predictions(rng: random.Random) -> pa.Table:
 
 
 def _outcomes(rng: random.Random) -> pa.Table:
+    news = ["acquired", "closed", " ACQUIRED ", "Closed", "ipo", "", None]
     rows = [
         {
             "outcome_id": outcome_id,
             "startup_id": HOT_COMPANY if outcome_id < 12 else rng.randrange(60),
-            "outcome": rng.choice(["acquired", "closed", " ACQUIRED ", "Closed", "ipo", "", None]) if outcome_id else "closed",
+            "outcome": rng.choice(news) if outcome_id else "closed",
             "decided_at": _instant(rng) if outcome_id % 10 < 9 else None,
             "reported_at": _instant(rng),
         }
@@ -241,13 +245,14 @@ def _report_files() -> pa.Table:
         "Unknown,1\n" * 20_000,
         *(f'Important Feature,"({vector})"\n' for vector in vectors),
     ]
-    bodies = [None, "", SOUND_REPORT, SOUND_REPORT, SOUND_REPORT.replace("\n", "\r\n"), SOUND_REPORT[:30], SOUND_REPORT[:-1]]
-    bodies += [SOUND_REPORT + text for text in appended]
+    bodies = [None, "", SOUND_REPORT, SOUND_REPORT, SOUND_REPORT.replace("\n", "\r\n")]
+    bodies += [SOUND_REPORT[:30], SOUND_REPORT[:-1], *(SOUND_REPORT + text for text in appended)]
     rows = [
-        {"report_id": report_id, "model": "logistic" if report_id == 3 else "tree", "written_at": NEW_YEAR, "body": body}
-        for report_id, body in enumerate(bodies)
+        {"report_id": i, "model": "logistic" if i == 3 else "tree", "written_at": NEW_YEAR, "body": body}
+        for i, body in enumerate(bodies)
     ]
-    return _table(rows, [("report_id", pa.int64()), ("model", pa.string()), ("written_at", INSTANT), ("body", pa.string())])
+    keys = [("report_id", pa.int64()), ("model", pa.string())]
+    return _table(rows, [*keys, ("written_at", INSTANT), ("body", pa.string())])
 
 
 def _registry() -> dict[str, pa.Table]:

@@ -29,6 +29,7 @@ STATEMENTS = {
     preparation.preview_examples: preparation_sql.FIRST_EXAMPLES,
     preparation.seeded_split: preparation_sql.SEEDED_SPLIT,
     preparation.split_counts: preparation_sql.SPLIT_COUNTS,
+    preparation.split_leakage: preparation_sql.SPLIT_LEAKAGE,
     profiling.class_balance: profiling_sql.CLASS_BALANCE,
     profiling.column_profile: profiling_sql.COLUMN_PROFILE,
     profiling.profile_by_class: profiling_sql.CLASS_CONTRAST,
@@ -49,6 +50,8 @@ STATEMENTS = {
     evaluation.precision_recall_by_class: evaluation_sql.CLASS_METRICS,
     evaluation.weighted_precision: evaluation_sql.WEIGHTED_PRECISION,
     evaluation.roc_auc: evaluation_sql.ROC_AREA,
+    evaluation.average_precision: evaluation_sql.AVERAGE_PRECISION,
+    evaluation.live_score_drift: evaluation_sql.LIVE_SCORE_DRIFT,
     evaluation.sort_predictions: evaluation_sql.SORTED_PREDICTIONS,
     evaluation.threshold_sweep: evaluation_sql.THRESHOLD_SWEEP,
     evaluation.best_threshold: evaluation_sql.BEST_CUTOFF,

@@ -11,7 +11,8 @@ from exitcast import FEATURES, MissingClassError, MissingColumnsError, ModelSpec
 from exitcast.operators.prepare import drop_leading
 from exitcast.plans import exports, workflows
 from exitcast.plans.exports_sql import JUDGED_LINES
-from exitcast.sources.exports import infer_schema, read_lines, scan_csv
+from exitcast.sources.csv_files import infer_schema, scan_csv
+from exitcast.sources.exports import read_lines
 from exitcast.sources.reports import read_report
 from tests.support import awkward, brute_force
 from tests.support.compare import run_sql
@@ -37,7 +38,8 @@ def good_lines(n: int, **changes) -> list[str]:
 
 @pytest.fixture(scope="module")
 def known(data_dir):
-    lines = run_sql(data_dir, f"SELECT fields[2] AS startup_id, fields[10:] AS x FROM {JUDGED_LINES} WHERE status = 'ok'")
+    usable = f"SELECT fields[2] AS startup_id, fields[10:] AS x FROM {JUDGED_LINES} WHERE status = 'ok'"
+    lines = run_sql(data_dir, usable)
     table = pd.DataFrame(lines["x"].to_pylist(), columns=[*FEATURES, "acq_closed"]).astype(float)
     return brute_force.examples_of(table.assign(startup_id=lines["startup_id"].to_pylist()))
 
@@ -47,7 +49,8 @@ def assert_sound(report: dict, kind: str, known, slack: float) -> tuple:
     tn, fp, fn, tp = (report[kind, "confusion", cell] for cell in ("0:0", "0:1", "1:0", "1:1"))
     assert (tn + fp + fn + tp, fn + tp) == (known.test.n, known.test.y.sum())
     assert report[kind, "accuracy", "all"] == (tn + tp) / known.test.n
-    assert (tn + tp) / known.test.n >= brute_force.accuracy(brute_force.best_model(kind, known.train), known.test) - slack
+    best = brute_force.accuracy(brute_force.best_model(kind, known.train), known.test)
+    assert (tn + tp) / known.test.n >= best - slack
     return tn, fp, fn, tp
 
 
@@ -56,7 +59,8 @@ def test_tree_report(spark, data_dir, known):
     tn, fp, fn, tp = assert_sound(report, "tree", known, 0.01 + 2 / math.sqrt(known.test.n))
     assert len(report) == 3 + 4 + 5 + 30
     assert [report["tree", "rows", side] for side in ("train", "test", "all")] == [known.train.n, known.test.n, known.n]
-    assert (report["tree", "precision", "0"], report["tree", "recall", "1"]) == (tn / (tn + fn), tp / (tp + fn))
+    assert [report["tree", "precision", label] for label in "01"] == [tn / (tn + fn), tp / (tp + fp)]
+    assert [report["tree", "recall", label] for label in "01"] == [tn / (tn + fp), tp / (tp + fn)]
     assert sum(report["tree", "importance", name] for name in FEATURES) == pytest.approx(1)
 
 
@@ -67,7 +71,8 @@ def test_logistic_report(spark, data_dir, known):
     assert len(report) == 3 + 4 + 4 + 5 and report["logistic", "iterations", "all"] <= 10
     best = brute_force.converged_logistic(known.train.x, known.train.y)
     for metric, side in (("train_auc", known.train), ("test_auc", known.test)):
-        assert report["logistic", metric, "all"] == pytest.approx(brute_force.auc(best.margins(side.x), side.y), abs=0.01)
+        converged = brute_force.auc(best.margins(side.x), side.y)
+        assert report["logistic", metric, "all"] == pytest.approx(converged, abs=0.01)
 
 
 def test_exploration_compares_on_one_split_and_delivers_its_tables(spark, data_dir, known, tmp_path):
@@ -111,7 +116,7 @@ def test_columns_are_found_by_name_in_a_file_without_a_key(spark, tmp_path):
     def rearranged(line: str) -> str:
         return ",".join([*"abcdefghi", "extra", *reversed(line.split(",")[9:])])
 
-    folder = write_exports(tmp_path / "in", {"a.csv": [rearranged(line) for line in (awkward.HEADER, *good_lines(400))]})
+    folder = write_exports(tmp_path / "in", {"a.csv": list(map(rearranged, [awkward.HEADER, *good_lines(400)]))})
     strict = figures(exports.run_tree_report(spark, folder, str(tmp_path / "report"), spec=ModelSpec(key=None)))
     inferred = figures(workflows.tree_report(drop_leading(scan_csv(spark, folder)), ModelSpec(None, "acq/closed")))
     for report in (strict, inferred):
@@ -147,7 +152,10 @@ def test_lines_keep_their_numbers_when_a_file_is_read_by_many_tasks(spark, tmp_p
 
 def test_loading_twice_leaves_each_line_once_and_reports_odd_headers(spark, tmp_path):
     renamed = awkward.HEADER.replace("city", "town")
-    files = {"a.csv": [awkward.HEADER, *good_lines(20), "", "short"], "b.csv": [renamed, *good_lines(5, milestones=None)]}
+    files = {
+        "a.csv": [awkward.HEADER, *good_lines(20), "", "short"],
+        "b.csv": [renamed, *good_lines(5, milestones=None)],
+    }
     folder, output = write_exports(tmp_path / "in", files), tmp_path / "out"
     exports.load_exports(spark, folder, str(output))
     (output / "companies" / "_temporary").mkdir()
@@ -157,14 +165,15 @@ def test_loading_twice_leaves_each_line_once_and_reports_odd_headers(spark, tmp_
     assert companies.columns.tolist()[3:] == awkward.tables()["startups"].column_names
     assert companies.status.value_counts().to_dict() == {"ok": 20, "incomplete": 5}
     assert (companies.zip_code[0], str(companies.founded_on[0])) == ("01234", "2012-03-04")
-    quarantine = pd.read_parquet(output / "quarantine")
-    assert sorted(quarantine[["line_no", "line_text", "reason"]].values.tolist()) == [[22, "", "blank"], [23, "short", "malformed"]]
+    quarantine = pd.read_parquet(output / "quarantine", columns=["line_no", "line_text", "reason"])
+    assert sorted(quarantine.values.tolist()) == [[22, "", "blank"], [23, "short", "malformed"]]
     [odd] = pd.read_parquet(output / "unexpected_headers").itertuples()
     assert (odd.file_id[-5:], list(odd.missing), list(odd.unknown)) == ("b.csv", ["city"], ["town"])
 
 
 def test_any_csv_is_scanned_with_inferred_or_declared_types(spark, tmp_path):
-    folder = write_exports(tmp_path / "in", {"a.csv": ["id,name,acq/closed,big", f'1,"a ""b"", c",0.5,{2**40}', "2,,1,3"]})
+    lines = ["id,name,acq/closed,big", f'1,"a ""b"", c",0.5,{2**40}', "2,,1,3"]
+    folder = write_exports(tmp_path / "in", {"a.csv": lines})
     assert [row.data_type for row in infer_schema(spark, folder).collect()] == ["int", "string", "double", "bigint"]
     assert scan_csv(spark, folder).collect() == [(1, 'a "b", c', 0.5, 2**40), (2, None, 1.0, 3)]
     assert scan_csv(spark, folder, "id string, name string, `acq/closed` double, big double").first().id == "1"

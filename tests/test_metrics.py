@@ -46,7 +46,8 @@ def test_known_matrices(spark, cells):
     assert sorted(metrics.recall_by_class(confusion).collect()) == list(enumerate(recalls))
     assert metrics.weighted_precision(confusion).first().weighted_precision == pytest.approx(weighted, abs=1e-15)
 
-    report = {(metric, item): value for metric, item, value in holdout_report(scored.withColumn("split", F.lit("test"))).collect()}
+    rows = holdout_report(scored.withColumn("split", F.lit("test"))).collect()
+    report = {(metric, item): value for metric, item, value in rows}
     assert report["accuracy", "all"] == accuracy
     assert (report["precision", "0"], report["precision", "1"]) == precisions
     assert (report["recall", "0"], report["recall", "1"]) == recalls

@@ -94,7 +94,8 @@ def test_out_of_time_validation_tests_each_later_year(spark, request, tables):
     models = {kind: best_model(kind, train) for kind in ("tree", "logistic")}
 
     found = selection.out_of_time_validation(spark, folder).collect()
-    assert {row[:2] for row in found} == {(kind, year) for kind in models for year in dated.where("year >= 2015").rows.year}
+    later_years = dated.where("year >= 2015").rows.year
+    assert {row[:2] for row in found} == {(kind, year) for kind in models for year in later_years}
     for row in found:
         test = dated.where(f"year == {row.founded_year}")
         assert (row.n_train, row.n_test, row.n_acquired) == (train.n, test.n, test.y.sum())
@@ -116,7 +117,8 @@ def test_refits_use_the_trees_most_important_features(spark, data_dir, known):
         margins = converged_logistic(known.train.x[:, indexes], known.train.y).margins(known.test.x[:, indexes])
         assert row.features.split(",") == [feature.feature for feature in top] and row.n_test == known.test.n
         assert row.importance_share == pytest.approx(sum(feature.importance for feature in top))
-        assert row.test_auc == pytest.approx(brute_force.auc(margins, known.test.y), abs=0.01 + 1 / math.sqrt(row.n_test))
+        converged = brute_force.auc(margins, known.test.y)
+        assert row.test_auc == pytest.approx(converged, abs=0.01 + 1 / math.sqrt(row.n_test))
 
 
 def test_permutation_importance_is_near_its_mean_over_permutations(spark, awkward_dir):

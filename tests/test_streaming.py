@@ -7,6 +7,7 @@ crash just before them would. The exports written here are made up for the tests
 import os
 import random
 from datetime import date, timedelta
+from functools import partial
 from pathlib import Path
 
 import pandas as pd
@@ -56,12 +57,13 @@ def in_pieces(job, feeds: list[str], tmp_path: Path, unfinished: str):
 
 
 def test_ingest(spark, awkward_dir, tmp_path):
-    counts = in_pieces(lambda *paths: ingest.run_ingest(spark, *paths, FILE_BY_FILE), ["csv_lines"], tmp_path, "examples")
+    counts = in_pieces(partial(ingest.run_ingest, spark, pace=FILE_BY_FILE), ["csv_lines"], tmp_path, "examples")
     assert_matches_sql(counts, awkward_dir, expected.FILE_COUNTS)
 
     stored = [pd.read_parquet(tmp_path / "out" / name) for name in ("examples", "quarantine")]
     lines = awkward.tables()["csv_lines"].to_pandas().query("line_no > 1")
-    assert sorted(pd.concat(stored)[["file_id", "line_no"]].values.tolist()) == sorted(lines[["file_id", "line_no"]].values.tolist())
+    key = ["file_id", "line_no"]
+    assert sorted(pd.concat(stored)[key].values.tolist()) == sorted(lines[key].values.tolist())
     assert len(stored[1].merge(lines, on=["file_id", "line_no", "line_text"])) == len(stored[1])
 
 
@@ -107,9 +109,7 @@ def test_tables_kept_from_feeds(spark, awkward_dir, tmp_path, job, feeds, table,
 
 
 def test_upsert_survives_stops_and_a_feed_that_comes_twice(spark, awkward_dir, tmp_path):
-    def job(updates, output):
-        return companies.run_upsert(spark.read.parquet(f"{awkward_dir}/startups.parquet"), updates, output, FILE_BY_FILE)
-
+    job = partial(companies.run_upsert, spark.read.parquet(f"{awkward_dir}/startups.parquet"), pace=FILE_BY_FILE)
     in_pieces(job, ["startup_updates"], tmp_path, "modelling_table/snapshots")
     deliver(awkward.tables()["startup_updates"], tmp_path / "startup_updates.parquet")
     result = job(str(tmp_path / "startup_updates.parquet"), str(tmp_path / "out"))
@@ -118,7 +118,8 @@ def test_upsert_survives_stops_and_a_feed_that_comes_twice(spark, awkward_dir, t
 
 def test_a_merged_table_takes_snapshots_as_batches_pile_up(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "BATCHES_PER_SNAPSHOT", 2)
-    table = tables.MergedTable(spark, str(tmp_path), "id bigint, v int", lambda rows: latest_per_key(rows, ["id"], ["v"]))
+    merge = partial(latest_per_key, keys=["id"], order=["v"])
+    table = tables.MergedTable(spark, str(tmp_path), "id bigint, v int", merge)
     assert table.read().collect() == []
     for batch_id in (0, 1, 1, 2, 3, 4):
         table.upsert(spark.range(batch_id, batch_id + 2).selectExpr("id", f"{batch_id} AS v"), batch_id)
@@ -128,7 +129,8 @@ def test_a_merged_table_takes_snapshots_as_batches_pile_up(spark, tmp_path, monk
 
 def test_a_refit_must_beat_whichever_model_is_live_by_then():
     first, second, third = (date(2024, month, 1) for month in (1, 4, 7))
-    refits = [retraining.Refit(period, "tree", 9, model_id, None) for period, model_id in ((first, 2), (second, 3), (third, None))]
+    refit_ids = {first: 2, second: 3, third: None}
+    refits = [retraining.Refit(period, "tree", 9, model_id, None) for period, model_id in refit_ids.items()]
     hits = {(1, first): (10, 5), (2, first): (10, 6), (1, second): (10, 1), (2, second): (10, 7), (3, second): (10, 7)}
     decisions, live = retraining.decide([SavedModel(1, "tree"), SavedModel(8, "logistic")], refits, hits)
     assert [(each.live_model_id, each.is_promoted) for each in decisions] == [(1, True), (2, False), (2, False)]

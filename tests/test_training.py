@@ -12,6 +12,7 @@ from exitcast.errors import ConvergenceWarning
 from exitcast.operators import training
 from exitcast.operators.explain import node_importances
 from exitcast.operators.grouped_trees import holdout_by_group
+from exitcast.operators.multiclass import classify_vectors
 from exitcast.operators.scoring import registry_scorer
 from exitcast.plans import training as jobs
 from exitcast.plans.workflows import company_examples
@@ -51,7 +52,8 @@ def test_tree_splits_at_the_midpoint(spark):
 def test_tree_without_a_split_predicts_closed_on_a_tie(spark):
     tied = examples_of(spark, [(1, 0), (1, 1)])
     model = training.fit_tree(tied)
-    assert training.score_tree(model, tied).select("leaf_counts", "probability", "prediction").first() == ([1, 1], 0.5, 0)
+    scored = training.score_tree(model, tied).first()
+    assert (scored.leaf_counts, scored.probability, scored.prediction) == ([1, 1], 0.5, 0)
     assert training.feature_importances(spark, model, ["x"]).first().importance == 0
 
 
@@ -112,7 +114,8 @@ def test_logistic_holdout_is_linear_and_as_good_as_a_converged_fit(spark, folder
     test = known.test
     rows = by_row(jobs.logistic_holdout_predictions(spark, folder), test)
     design = np.column_stack([test.x / np.maximum(np.abs(test.x).max(axis=0), 1), np.ones(test.n)])
-    assert design @ np.linalg.lstsq(design, rows.margin, rcond=None)[0] == pytest.approx(rows.margin.to_numpy(), abs=1e-8)
+    nearest_linear = design @ np.linalg.lstsq(design, rows.margin, rcond=None)[0]
+    assert nearest_linear == pytest.approx(rows.margin.to_numpy(), abs=1e-8)
     assert rows.probability.to_numpy() == pytest.approx(brute_force.sigmoid(rows.margin.to_numpy()))
 
     best, slack = converged_logistic(known.train.x, known.train.y), 0.01 + 1 / math.sqrt(test.n)
@@ -192,11 +195,11 @@ def test_classes_may_have_gaps_and_faulty_vectors_are_left_out(spark):
     rows = [(key, [float(key % 3), 1.0], (4, 17, 99)[key % 3]) for key in range(90)]
     faulty = [(100, None, 4), (101, [1.0], 4), (102, [1.0, None], 4), (103, [math.nan, 1.0], 4), (104, [0.0, 1.0], 100)]
     table = small_table(spark, rows + faulty, "id bigint, vector array<float>, kind int")
-    cells = jobs.classify_vectors(table, "id", "vector", "kind", 2).toPandas()
+    cells = classify_vectors(table, "id", "vector", "kind", 2).toPandas()
     assert len(cells) == 2 * 2 * 3 * 3
     assert cells.query("actual == predicted").n_rows.sum() == cells.n_rows.sum() == 2 * 90
     with pytest.raises(MissingClassError):
-        jobs.classify_vectors(table.where("kind = 17"), "id", "vector", "kind", 2)
+        classify_vectors(table.where("kind = 17"), "id", "vector", "kind", 2)
 
 
 def test_saving_and_reloading_changes_no_probability(spark, awkward_dir, tmp_path):
