@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from exitcast.operators.training import LOGISTIC, TREE, TREE_NODE_SCHEMA, Model, tree_nodes
 from exitcast.runtime import concurrently, small_table
-from exitcast.sources.storage import reads_from, write_table
+from exitcast.sources.storage import make_room, write_table
 from exitcast.sources.tables import table_path
 from exitcast.spec import FEATURES
 
@@ -83,13 +83,11 @@ def read_registry(spark: SparkSession, folder: str) -> Registry:
 def write_registry(registry: Registry, folder: str) -> None:
     """Store a registry in place of an earlier one.
 
-    The list of models is emptied first and filled last, so a stop in between never leaves a listed
-    model with the nodes or weights of another.
+    The earlier list of models goes first and the new one comes last, so a stop in between never
+    leaves a listed model with the nodes or weights of another.
     """
     spark, listing = registry.saved_models.sparkSession, table_path(folder, "saved_models")
-    if reads_from(registry.saved_models, listing):
-        raise ValueError(f"The registry is read from {folder}; write it to another folder")
-    write_table(registry.saved_models.limit(0), listing)
+    make_room(registry.saved_models, listing)
     parts = ["tree_nodes", "logistic_weights"]
     concurrently(spark, lambda name: write_table(getattr(registry, name), table_path(folder, name)), parts)
     write_table(registry.saved_models, listing)

@@ -1,14 +1,17 @@
-"""Paths and output folders, on any file system that Spark can reach."""
+"""Paths and output folders, on any file system that Spark can reach. Nothing here deletes a file."""
 
 from __future__ import annotations
 
 import re
-from urllib.parse import unquote
+from datetime import UTC, datetime
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 # What Spark leaves in a folder that it has written to.
 SPARK_OUTPUT = "{part-*,_SUCCESS,_temporary,.*}"
+# Where replaced outputs go. Readers of Parquet and CSV pass over names that start with an underscore.
+REPLACED = "_replaced"
 
 
 def _locate(spark: SparkSession, path: str):
@@ -38,26 +41,43 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return filesystem.isFile(located)
 
 
-def reads_from(df: DataFrame, folder: str) -> bool:
-    """Whether any file that ``df`` reads lies in ``folder``."""
-    prefix = f"{qualified(df.sparkSession, folder)}/"
-    return any(qualified(df.sparkSession, unquote(file)).startswith(prefix) for file in df.inputFiles())
-
-
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     """The names of the folders in ``parent`` that Spark has written to the end."""
     return [status.getPath().getParent().getName() for status in _matches(spark, f"{literal(parent)}/*/_SUCCESS")]
 
 
-def replacing(df: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces an earlier output in ``path``, whole or half-written, and nothing else.
+def _reads_from(df: DataFrame, folder: str) -> bool:
+    _, host, path, *_ = urlsplit(folder)
+    files = map(urlsplit, df.inputFiles())
+    return any(file.netloc == host and unquote(file.path).startswith(f"{path}/") for file in files)
+
+
+def make_room(df: DataFrame, path: str) -> None:
+    """Clear ``path`` for ``df`` by moving an earlier output, whole or half-written, to ``_replaced`` beside it.
 
-    A path that holds any other file is refused, so a mistyped argument costs no data.
+    A path that holds any other file is refused, and so is one that ``df`` reads.
     """
-    spark, folder = df.sparkSession, literal(path)
-    if is_file(spark, path) or len(_matches(spark, f"{folder}/*")) > len(_matches(spark, f"{folder}/{SPARK_OUTPUT}")):
+    spark = df.sparkSession
+    n_entries = len(_matches(spark, f"{literal(path)}/*"))
+    if is_file(spark, path) or n_entries > len(_matches(spark, f"{literal(path)}/{SPARK_OUTPUT}")):
         raise FileExistsError(f"{path} holds files that are not an earlier output; choose another path")
-    return df.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    if not n_entries:
+        return
+    folder = qualified(spark, path)
+    if _reads_from(df, folder):
+        raise FileExistsError(f"{path} is an input of what is to be written there; choose another path")
+
+    parent, _, name = folder.rpartition("/")
+    filesystem, aside = _locate(spark, f"{parent}/{REPLACED}/{name}-{datetime.now(UTC):%Y%m%dT%H%M%S.%f}")
+    filesystem.mkdirs(aside.getParent())
+    if not filesystem.rename(_locate(spark, folder)[1], aside):
+        raise OSError(f"Could not move the earlier output in {path} aside")
+
+
+def replacing(df: DataFrame, path: str) -> DataFrameWriter:
+    """A writer whose output takes the place of an earlier one in ``path``, and is marked once finished."""
+    make_room(df, path)
+    return df.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:

@@ -8,6 +8,8 @@ adaptive execution broadcasts where a side is small and splits where a company i
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,7 +39,7 @@ def _events(predictions: DataFrame, outcomes: DataFrame) -> DataFrame:
     )
 
 
-def _matches(predicted: DataFrame, decided: DataFrame, horizon: int) -> DataFrame:
+def matches_between(predicted: DataFrame, decided: DataFrame, horizon: int) -> DataFrame:
     """Each prediction of ``predicted`` with its company's outcomes of ``decided`` within the horizon.
 
     Time is cut into periods as long as the horizon, so an outcome only meets the predictions of its
@@ -81,12 +83,13 @@ def run_outcome_matching(
     def match(batch: DataFrame, batch_id: int) -> None:
         stored.append(batch, batch_id)
         new = stored.read([batch_id])
-        found = _matches(new, new, horizon)
+        sides = [(new, new)]
         if earlier := [i for i in stored.batch_ids() if i < batch_id]:
             first, last = new.agg(F.min("at") - horizon, F.max("at") + horizon).first()
             near = stored.read(earlier).where(F.col("at").between(first, last))
-            found = found.unionByName(_matches(new, near, horizon)).unionByName(_matches(near, new, horizon))
-        matches.append(found, batch_id)
+            sides += [(new, near), (near, new)]
+        found = (matches_between(predicted, decided, horizon) for predicted, decided in sides)
+        matches.append(reduce(DataFrame.unionByName, found), batch_id)
 
     run_stream(spark, events.writeStream.foreachBatch(match), output_dir, pace)
     return matches.read()

@@ -4,13 +4,16 @@ import io
 import re
 from contextlib import redirect_stdout
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from exitcast.operators import keyed, scoring
+from exitcast.operators.in_task import without_copies
 from exitcast.operators.prepare import labelled_examples
 from exitcast.plans import evaluation, preparation, profiling, serving, serving_sql
 from exitcast.sources.exports import DECLARED_LAYOUT, read_lines
+from exitcast.streaming.outcomes import matches_between
 from tests.support.compare import assert_matches_sql
 
 
@@ -79,6 +82,23 @@ def test_a_hot_key_is_spread_over_the_tasks_of_a_join(spark, setting):
     assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 40_000 / 3
 
 
+def test_a_hot_company_is_split_when_outcomes_are_matched(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    predicted = spark.range(40_000, numPartitions=8).selectExpr(
+        "id AS prediction_id", "if(id % 10 > 0, 7, id) AS startup_id", "'tree' AS model", "1D AS prediction", "0L AS at"
+    )
+    decided = spark.range(8).selectExpr("id AS outcome_id", "id AS startup_id", "1 AS actual", "5L AS at")
+    matches = matches_between(predicted, decided, horizon=10)
+    assert len(matches.collect()) == 36_001 and "skew=true" in plan_of(matches)
+
+
+def test_copies_are_thinned_out_before_a_stream_shuffles_them():
+    batch = pa.record_batch({"id": [5, 3, 5, 5, 9, 3], "note": list("abaacb")})
+    assert [each.to_pydict() for each in without_copies([batch], "id")] == [{"id": [5, 3, 9], "note": list("abc")}]
+
+
 def test_a_node_table_too_large_for_the_plan_gives_the_same_scores(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(scoring, "MAX_CONSTANT_NODES", 3)
     scores = serving.score_with_saved_trees(spark, awkward_dir)

@@ -10,7 +10,7 @@ from exitcast.plans import archive
 from exitcast.runtime import CHECKPOINT_SETTING, cached, collect_at_most, scratch_folder, small_table
 from exitcast.sources.registry import read_registry, write_registry
 from exitcast.sources.reports import REPORT_SCHEMA, read_report, write_report
-from exitcast.sources.storage import write_table
+from exitcast.sources.storage import REPLACED, write_table
 from tests.support.awkward import SOUND_REPORT
 
 
@@ -30,6 +30,13 @@ def test_an_output_never_replaces_other_files(spark, tmp_path, target):
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
+def test_a_replaced_output_is_kept_out_of_readers_way(spark, tmp_path):
+    for n_rows in (3, 5, 2):
+        stored = write_table(spark.range(n_rows), str(tmp_path / "table"))
+    assert stored.count() == len(pd.read_parquet(tmp_path / "table")) == len(pd.read_parquet(tmp_path)) == 2
+    assert [len(pd.read_parquet(folder)) for folder in sorted((tmp_path / REPLACED).iterdir())] == [3, 5]
+
+
 def session_stub(master: str, settings: dict) -> Mock:
     session = Mock()
     session.conf.get, session.sparkContext.master = settings.get, master
@@ -55,7 +62,7 @@ def test_a_sort_is_pinned_by_a_reliable_checkpoint(spark):
 def test_a_registry_is_not_written_over_its_own_source(spark, awkward_dir, tmp_path):
     folder = str(tmp_path / "my models")
     write_registry(read_registry(spark, awkward_dir), folder)
-    with pytest.raises(ValueError, match="another folder"):
+    with pytest.raises(FileExistsError, match="is an input"):
         write_registry(read_registry(spark, folder).live(), folder)
     assert read_registry(spark, folder).saved_models.count() == 8
 
