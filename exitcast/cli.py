@@ -10,6 +10,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from exitcast.errors import MissingClassError, MissingColumnsError
 from exitcast.plans import archive, evaluation, exports, preparation, profiling, selection, serving, training
 from exitcast.sources.storage import write_table
 from exitcast.spec import COMPANIES, SEED, ModelSpec
@@ -169,4 +170,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(level=logging.WARNING)
     spark = SparkSession.builder.appName(f"exitcast {args.command}").getOrCreate()
-    args.run(spark, args).show(SHOWN_ROWS, truncate=60)
+    try:
+        args.run(spark, args).show(SHOWN_ROWS, truncate=60)
+    except (MissingColumnsError, MissingClassError, FileExistsError) as problem:
+        raise SystemExit(f"exitcast {args.command}: {problem}") from problem

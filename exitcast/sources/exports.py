@@ -18,6 +18,7 @@ from exitcast.errors import MissingColumnsError
 from exitcast.functions.columns import computed_once, constant, quoted
 from exitcast.functions.csv_text import (
     CSV_DIALECT,
+    DATE,
     FIELD,
     INTEGER,
     NUMBER,
@@ -38,7 +39,10 @@ REJECTED = ("blank", "malformed", "bad_value")
 UNUSABLE = (*REJECTED, "incomplete", "unlabelled")
 
 MAX_HEADERS = 1_000
-LEADING_TYPES = {"row_id": "bigint", "founded_on": "date"}
+# Left unset, these two are the NUL character, which the parser would then drop from text.
+PARSER_OPTIONS = {**CSV_DIALECT, "charToEscapeQuoteEscaping": "\ufffe", "comment": "\ufffe"}
+# The descriptive columns that are not text. A value of another form is null, and its line is kept.
+LEADING_TYPES = {"row_id": ("bigint", INTEGER), "founded_on": ("date", DATE)}
 
 
 def standard_name(name: str) -> str:
@@ -85,11 +89,14 @@ class Layout:
         spec = self.spec
         parsed_as = {**dict.fromkeys(spec.features, "double"), spec.label: "int", spec.key: "bigint"}
         fields = ", ".join(f"c{i} {parsed_as.get(name, 'string')}" for i, name in enumerate(self.columns))
-        values = [
-            f"try_cast(record.c{i} AS {parsed_as.get(name) or LEADING_TYPES.get(name, 'string')}) AS {quoted(name)}"
-            for i, name in enumerate(self.columns)
-        ]
-        record = computed_once(F.from_csv("line_text", F.lit(fields), CSV_DIALECT))
+        values = []
+        for i, name in enumerate(self.columns):
+            value = f"record.c{i}"
+            if name in LEADING_TYPES and name not in parsed_as:
+                data_type, pattern = LEADING_TYPES[name]
+                value = f"if({value} RLIKE r'{whole(pattern)}', try_cast({value} AS {data_type}), NULL)"
+            values.append(f"{value} AS {quoted(name)}")
+        record = computed_once(F.from_csv("line_text", F.lit(fields), PARSER_OPTIONS))
         return lines.select(*keep, record.alias("record")).selectExpr(*keep, *values)
 
 

@@ -1,7 +1,7 @@
 """Metric reports as headerless key/value CSV, one number per record.
 
 A report is a table of key columns and a ``value``. Its key columns are joined with slashes, as in
-``tree/confusion/0:1,545.0``.
+``tree/confusion/0:1,1383``.
 """
 
 from __future__ import annotations
@@ -27,10 +27,17 @@ def _escaped(name: str) -> Column:
     return part
 
 
+def _plain(value: Column) -> Column:
+    """A number as text that reads back exactly. Counts and seeds get neither a point nor an exponent."""
+    whole = value.try_cast("bigint")
+    return F.when(whole == value, whole.cast("string")).otherwise(value.cast("string"))
+
+
 def write_report(report: DataFrame, path: str) -> None:
     """Write a report to the folder ``path``, in place of an earlier one."""
     key = F.concat_ws(SEPARATOR, *(_escaped(name) for name in report.columns if name != "value"))
-    replacing(report.select(key.alias("key"), "value"), path).options(**DIALECT).csv(path)
+    records = report.select(key.alias("key"), _plain(F.col("value")).alias("value"))
+    replacing(records, path).options(**DIALECT).csv(path)
 
 
 def read_report(spark: SparkSession, path: str, schema: StructType | str = REPORT_SCHEMA) -> DataFrame:

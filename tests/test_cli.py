@@ -24,8 +24,13 @@ def test_a_query_is_stored(spark, awkward_dir, tmp_path):
 
 
 def test_a_report_takes_its_seed(spark, data_dir, tmp_path):
-    cli.main(["tree-report", f"{data_dir}/csv_lines.parquet", str(tmp_path / "report"), "--seed", "7"])
-    assert "run/seed/all,7.0" in next((tmp_path / "report").glob("part-*")).read_text()
+    cli.main(["tree-report", f"{data_dir}/csv_lines.parquet", str(tmp_path / "report"), "--seed", "332709451"])
+    assert "run/seed/all,332709451" in next((tmp_path / "report").glob("part-*")).read_text().splitlines()
+
+
+def test_faulty_input_ends_with_a_plain_message(spark, data_dir, tmp_path):
+    with pytest.raises(SystemExit, match="lacks the columns firm_id"):
+        cli.main(["tree-report", f"{data_dir}/csv_lines.parquet", str(tmp_path / "report"), "--key", "firm_id"])
 
 
 def test_a_stream_takes_its_pace(spark, awkward_dir, tmp_path):

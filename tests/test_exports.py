@@ -102,7 +102,7 @@ def test_a_folder_job_counts_what_it_sets_aside_and_replaces_its_report(spark, t
     assert (written["tree", "rows", "all"], written["run", "seed", "all"]) == (200, 99)
     assert written["run", "lines_set_aside", "all"] == len(pd.read_parquet(f"{path}-set-aside")) == 6
     assert written["run", "elapsed_seconds", "all"] > 0
-    assert "tree/rows/all,200.0" in next(Path(path).glob("part-*.csv")).read_text().splitlines()
+    assert "tree/rows/all,200" in next(Path(path).glob("part-*.csv")).read_text().splitlines()
 
 
 def test_a_drawn_seed_is_recorded_and_repeats_the_run(spark, tmp_path):

@@ -16,6 +16,7 @@ from tests.support.awkward import SOUND_REPORT
 
 def test_a_report_reads_back_exactly_whatever_its_keys_hold(spark, tmp_path):
     rows = [('a/b,"c"', "50%+\r\n", " 工房 ", 0.1 + 0.2), ("tree", "recall", "", None), ("tree", "x", "0:1", 1e-300)]
+    rows += [("tree", "large", str(i), value) for i, value in enumerate([2.0**53, 2.0**63, 1e300, float("inf"), -4.0])]
     path = str(tmp_path / "report [1]")
     write_report(small_table(spark, [("old", "old", "old", 1.0)], REPORT_SCHEMA), path)
     write_report(small_table(spark, rows, REPORT_SCHEMA), path)
