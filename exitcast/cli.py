@@ -35,7 +35,7 @@ def catalogue() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def _spec(args: argparse.Namespace) -> ModelSpec:
-    return replace(COMPANIES, key=None if args.no_key else args.key.lower())
+    return replace(COMPANIES, key=None if args.no_key else args.key)
 
 
 def _pace(args: argparse.Namespace) -> Pace:

@@ -1,7 +1,7 @@
 """Fit MLlib's decision tree and logistic regression to examples, apply them, and describe them.
 
-Examples have a ``features`` array and a class number, as
-:func:`exitcast.operators.prepare.labelled_examples` makes them.
+Examples have ``features`` and a class number, as :func:`exitcast.operators.prepare.labelled_examples`
+makes them. The features may be an array or an MLlib vector.
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ from pyspark.ml.classification import (
     LogisticRegressionModel,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from exitcast.errors import ConvergenceWarning, MissingClassError
@@ -51,6 +52,16 @@ class TreeNode(NamedTuple):
 TREE_NODE_SCHEMA = "node_no int, feature_index int, threshold double, n_closed bigint, n_acquired bigint"
 
 
+def _vector(examples: DataFrame) -> Column:
+    is_vector = isinstance(examples.schema["features"].dataType, VectorUDT)
+    return F.col("features") if is_vector else array_to_vector("features")
+
+
+def vectorised(examples: DataFrame) -> DataFrame:
+    """Examples with MLlib vectors as features. Cached like this, several fits share one conversion."""
+    return examples.withColumn("features", _vector(examples))
+
+
 def _training_set(train: DataFrame, label: str, extra: Sequence[str] = ()) -> DataFrame:
     """Check the classes, then shape the rows for MLlib. Stating the classes saves it a pass."""
     lowest, highest = train.agg(F.min(column(label)), F.max(column(label))).first()
@@ -59,7 +70,7 @@ def _training_set(train: DataFrame, label: str, extra: Sequence[str] = ()) -> Da
         raise MissingClassError(f"Training needs at least two classes, but found {found}")
     classes = {"ml_attr": {"type": "nominal", "num_vals": int(highest) + 1}}
     return train.select(
-        array_to_vector("features").alias("features"),
+        _vector(train).alias("features"),
         column(label).cast("double").alias("label", metadata=classes),
         *extra,
     )
@@ -104,12 +115,14 @@ def iterations(model: LogisticRegressionModel) -> int:
     return len(loss_history(model)) - 1
 
 
-def fit_ridge(train: DataFrame, penalty: float, max_iter: int = CONVERGED_MAX_ITER) -> LogisticRegressionModel:
+def fit_ridge(
+    train: DataFrame, penalty: float, max_iter: int = CONVERGED_MAX_ITER, tolerance: float = CONVERGED_TOLERANCE
+) -> LogisticRegressionModel:
     """Minimise the mean log loss plus ``penalty / 2`` times the squared standardised weights.
 
     Warns with :class:`ConvergenceWarning` if ``max_iter`` iterations were not enough.
     """
-    model = fit_logistic(train, max_iter=max_iter, regParam=penalty, tol=CONVERGED_TOLERANCE)
+    model = fit_logistic(train, max_iter=max_iter, regParam=penalty, tol=tolerance)
     if model.summary.totalIterations >= max_iter:
         message = f"The fit with penalty {penalty} did not converge in {max_iter} iterations"
         warnings.warn(message, ConvergenceWarning, stacklevel=2)
@@ -133,7 +146,7 @@ def fit_both(train: DataFrame, spec: ModelSpec = COMPANIES) -> dict[str, Model]:
 
 def _transformed(model: Model, examples: DataFrame) -> DataFrame:
     """Add ``prediction`` and the model's raw output as the array ``raw``."""
-    vectors = examples.withColumn("_vector", array_to_vector("features"))
+    vectors = examples.withColumn("_vector", _vector(examples))
     scored = model.transform(vectors, {model.featuresCol: "_vector", model.probabilityCol: ""})
     return scored.withColumn("raw", vector_to_array("rawPrediction")).drop("_vector", "rawPrediction")
 

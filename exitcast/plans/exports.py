@@ -1,15 +1,15 @@
 """The jobs that start from CSV exports: load them, report on a model, or explore them.
 
-``source`` is a folder of CSV files with a header, or a Parquet table of their landed lines. A rerun
-replaces what an earlier run wrote.
+``source`` is a folder of CSV files with a header, or a Parquet table of their landed lines. A job's
+``seed`` takes the place of the one in its ``spec``. A rerun replaces what an earlier run wrote.
 """
 
 from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable
-from dataclasses import replace
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +27,7 @@ from exitcast.sources.exports import (
     DECLARED_LAYOUT,
     REJECTED,
     UNUSABLE,
+    Layout,
     judged_lines,
     layout_of,
     quarantine,
@@ -34,7 +35,7 @@ from exitcast.sources.exports import (
     unexpected_headers,
 )
 from exitcast.sources.reports import REPORT_SCHEMA, write_report
-from exitcast.sources.storage import write_table
+from exitcast.sources.storage import holds_output, write_table
 from exitcast.sources.tables import table_path
 from exitcast.spec import COMPANIES, LEADING_COLUMNS, SEED, ModelSpec
 
@@ -63,39 +64,55 @@ def load_exports(spark: SparkSession, source: str, output_dir: str) -> DataFrame
     return companies.unionByName(rejected.select(*LINE_KEY, F.col("reason").alias("status")), allowMissingColumns=True)
 
 
-def _set_aside(judged: DataFrame, path: str) -> int:
-    """Store the lines that no model can learn from, and count them."""
-    return write_table(quarantine(judged, UNUSABLE), path).count()
-
-
-def _write_with_run(report: DataFrame, path: str, spec: ModelSpec, n_set_aside: int, started: float) -> None:
-    """Write a report together with the facts of the run that made it."""
-    facts = {"seed": spec.seed, "lines_set_aside": n_set_aside, "elapsed_seconds": time.monotonic() - started}
-    rows = [*report.collect(), *(("run", fact, OVERALL, float(value)) for fact, value in facts.items())]
-    write_report(small_table(report.sparkSession, rows, REPORT_SCHEMA).coalesce(1), path)
-
-
-def _run_report(
-    workflow: Callable[[DataFrame, ModelSpec], DataFrame], spark: SparkSession, source: str, path: str, spec: ModelSpec
-) -> DataFrame:
-    started = time.monotonic()
-    lines = read_lines(spark, source)
-    layout = layout_of(lines, spec)
-    judged = judged_lines(lines, layout)
-    table = drop_leading(layout.typed(judged.where(F.col("status") == "ok")), keep=_key_of(spec))
-    report, n_set_aside = run_together(
-        spark, partial(workflow, table, spec), partial(_set_aside, judged, f"{path.rstrip('/')}-set-aside")
-    )
-    _write_with_run(report, path, spec, n_set_aside, started)
-    return report
-
-
-def _key_of(spec: ModelSpec) -> list[str]:
-    return [] if spec.key is None else [spec.key]
-
-
-def _seeded(spec: ModelSpec, seed: int | None) -> ModelSpec:
-    return replace(spec, seed=draw_seed() if seed is None else seed)
+@dataclass(frozen=True)
+class _Run:
+    """What the modelling jobs share: exports with a checked header, and a report to write at the end."""
+
+    judged: DataFrame
+    layout: Layout
+    report_path: str
+    started: float
+
+    @classmethod
+    def start(cls, spark: SparkSession, source: str, report_path: str, seed: int | None, spec: ModelSpec) -> _Run:
+        started = time.monotonic()
+        # A path that cannot be written is refused here, before the long work.
+        if holds_output(spark, report_path):
+            log.info("The report in %s will be replaced", report_path)
+        lines = read_lines(spark, source)
+        layout = layout_of(lines, replace(spec, seed=draw_seed() if seed is None else seed))
+        return cls(judged_lines(lines, layout), layout, report_path, started)
+
+    @property
+    def spec(self) -> ModelSpec:
+        return self.layout.spec
+
+    def modelling_table(self, left_out: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+        """The lines whose status is not ``left_out``, typed, with no leading column but the key."""
+        typed = self.layout.typed(self.judged.where(~F.col("status").isin(*left_out)), keep)
+        key = [] if self.spec.key is None else [self.spec.key]
+        return drop_leading(typed, len(keep) + len(LEADING_COLUMNS), [*keep, *key])
+
+    def set_aside(self, path: str) -> int:
+        """Store the lines that no model can learn from, and count them."""
+        return write_table(quarantine(self.judged, UNUSABLE), path).count()
+
+    def finish(self, report: DataFrame, n_set_aside: int) -> DataFrame:
+        """Write the report together with the facts of this run, and return it without them."""
+        elapsed = time.monotonic() - self.started
+        facts = {"seed": self.spec.seed, "lines_set_aside": n_set_aside, "elapsed_seconds": elapsed}
+        rows = [*report.collect(), *(("run", fact, OVERALL, float(value)) for fact, value in facts.items())]
+        write_report(small_table(report.sparkSession, rows, REPORT_SCHEMA).coalesce(1), self.report_path)
+        return report
+
+    def report_on(self, workflow: Callable[[DataFrame, ModelSpec], DataFrame]) -> DataFrame:
+        """Run a workflow on the usable lines, while the others are set aside next to the report."""
+        report, n_set_aside = run_together(
+            self.judged.sparkSession,
+            partial(workflow, self.modelling_table(UNUSABLE), self.spec),
+            partial(self.set_aside, f"{self.report_path.rstrip('/')}-set-aside"),
+        )
+        return self.finish(report, n_set_aside)
 
 
 def run_tree_report(
@@ -106,18 +123,19 @@ def run_tree_report(
     The written report also holds the seed, the elapsed seconds and the number of unusable lines,
     which are kept in ``<report_path>-set-aside``.
     """
-    return _run_report(workflows.tree_report, spark, source, report_path, _seeded(spec, seed))
+    return _Run.start(spark, source, report_path, seed, spec).report_on(workflows.tree_report)
 
 
 def run_logistic_report(
     spark: SparkSession, source: str, report_path: str, seed: int | None = None, spec: ModelSpec = COMPANIES
 ) -> DataFrame:
     """As :func:`run_tree_report`, for a logistic regression. Without a seed it draws a fresh one."""
-    return _run_report(workflows.logistic_report, spark, source, report_path, _seeded(spec, seed))
+    return _Run.start(spark, source, report_path, seed, spec).report_on(workflows.logistic_report)
 
 
 def _describe(table: DataFrame, spec: ModelSpec) -> dict[str, DataFrame]:
     """What there is to know of the modelling columns before any model sees them."""
+    table = table.drop(*(name for name in table.columns if name in (*LINE_KEY, spec.key)))
     other = [field.name for field in table.schema if not is_numeric(field)]
     return {
         "columns": schema_table(table),
@@ -135,32 +153,26 @@ def run_exploration(
     Besides ``report`` and ``set_aside`` it writes the tables ``columns``, ``profile`` and
     ``class_balance``, and the first 20 rows of the examples and of each model's test predictions.
     """
-    started = time.monotonic()
-    spec = _seeded(spec, seed)
-    lines = read_lines(spark, source)
-    layout = layout_of(lines, spec)
-    judged = judged_lines(lines, layout)
-    accepted = layout.typed(judged.where(~F.col("status").isin(*REJECTED)), LINE_KEY)
-    keys = [*LINE_KEY, *_key_of(spec)]
+    run = _Run.start(spark, source, f"{output_dir}/report", seed, spec)
 
     def deliver(tables: dict[str, DataFrame]) -> None:
         concurrently(spark, lambda name: write_table(tables[name], f"{output_dir}/{name}"), tables)
 
     def fit_and_compare(examples: DataFrame) -> DataFrame:
-        models, test = fit_both(examples.where(is_train()), spec), examples.where(~is_train())
+        models, test = fit_both(examples.where(is_train()), run.spec), examples.where(~is_train())
         previews = {f"preview_{kind}": preview(score(model, test), LINE_KEY) for kind, model in models.items()}
-        return run_together(spark, partial(workflows.comparison, models, examples, spec), partial(deliver, previews))[0]
+        compare = partial(workflows.comparison, models, examples, run.spec)
+        return run_together(spark, compare, partial(deliver, previews))[0]
 
-    with cached(drop_leading(accepted, len(LINE_KEY) + len(LEADING_COLUMNS), keys), fill=True) as table:
-        examples = workflows.split_examples(table, spec, LINE_KEY)
+    with cached(run.modelling_table(REJECTED, LINE_KEY), fill=True) as table:
+        examples = workflows.split_examples(table, run.spec, LINE_KEY)
         report, n_set_aside, _ = run_together(
             spark,
             partial(fit_and_compare, examples),
-            partial(_set_aside, judged, f"{output_dir}/set_aside"),
-            lambda: deliver({**_describe(table.drop(*keys), spec), "preview_examples": preview(examples, LINE_KEY)}),
+            partial(run.set_aside, f"{output_dir}/set_aside"),
+            lambda: deliver({**_describe(table, run.spec), "preview_examples": preview(examples, LINE_KEY)}),
         )
-    _write_with_run(report, f"{output_dir}/report", spec, n_set_aside, started)
-    return report
+    return run.finish(report, n_set_aside)
 
 
 def decision_tree_report(spark: SparkSession, data_dir: str) -> DataFrame:

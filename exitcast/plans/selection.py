@@ -32,6 +32,7 @@ from exitcast.operators.training import (
     predict,
     score_logistic,
     tree_nodes,
+    vectorised,
 )
 from exitcast.plans.workflows import company_examples
 from exitcast.runtime import cached, fit_concurrently, small_table
@@ -40,6 +41,8 @@ from exitcast.spec import COMPANIES, ModelSpec
 
 DEPTHS = (2, 3, 5, 7, 10)
 PENALTIES = (0.001, 0.01, 0.1, 1.0)
+# A loss is flat around its minimum, so it needs less exact weights than an odds ratio does.
+LOSS_TOLERANCE = 1e-6
 TRAIN_PERCENTAGES = (10, 25, 50, 100)
 FEATURE_COUNTS = (3, 5, 10, 30)
 # The share of the training buckets that a depth search fits on; the rest validate.
@@ -61,6 +64,7 @@ def _accuracy(where: Column) -> Column:
 
 def cross_validate(examples: DataFrame, folds: int = 5, spec: ModelSpec = COMPANIES) -> DataFrame:
     """Both models' confusion counts on each fold, after fitting to the other folds."""
+    examples = vectorised(examples)
     with cached(examples):
         n_rows = examples.count()
 
@@ -109,12 +113,13 @@ def search_depth(examples: DataFrame, depths: Sequence[int] = DEPTHS, spec: Mode
 def search_penalty(examples: DataFrame, penalties: Sequence[float] = PENALTIES, folds: int = 3) -> DataFrame:
     """The cross-validated log loss of each ridge penalty. Of equal losses the larger penalty is chosen."""
     tasks = list(product(penalties, range(folds)))
+    examples = vectorised(examples)
     with cached(examples):
         n_rows = examples.count()
 
         def held_out_loss(task: tuple[float, int]) -> float:
             penalty, fold = task
-            model = fit_ridge(examples.where(~_in_fold(fold, folds)), penalty)
+            model = fit_ridge(examples.where(~_in_fold(fold, folds)), penalty, tolerance=LOSS_TOLERANCE)
             scored = score_logistic(model, examples.where(_in_fold(fold, folds)))
             return scored.agg(F.sum(margin_loss(F.col("margin"), F.col("label")))).first()[0] or 0.0
 
@@ -132,6 +137,7 @@ def accuracy_by_training_size(
 ) -> DataFrame:
     """Both models' accuracy after fitting to nested shares of the training side; null if one lacks a class."""
     shares = {percentage: _in_first_training_buckets(percentage, spec) for percentage in percentages}
+    examples = vectorised(examples)
     with cached(examples):
         n_test, *sizes = examples.agg(F.count_if(~is_train()), *map(F.count_if, shares.values())).first()
         n_train = dict(zip(shares, sizes, strict=True))
@@ -156,7 +162,7 @@ def accuracy_by_founding_year(
 ) -> DataFrame:
     """Fit both models to companies founded before ``cutoff``, and test them on each later year."""
     examples = labelled_examples(companies, spec, ["founded_on"])
-    with cached(examples.where(F.col("founded_on") < cutoff).drop("founded_on")) as train:
+    with cached(vectorised(examples.where(F.col("founded_on") < cutoff).drop("founded_on"))) as train:
         n_train = train.count()
         models = fit_both(train, spec)
 

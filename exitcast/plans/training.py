@@ -30,7 +30,7 @@ EMBEDDING_SIZE = 64
 
 
 def _fit_on_training_side(kind: str, examples: DataFrame, spec: ModelSpec = COMPANIES) -> Model:
-    with cached(examples.where(is_train()).select("features", "label")) as train:
+    with cached(training.vectorised(examples.where(is_train()).select("features", "label"))) as train:
         return training.fit(kind, train, spec)
 
 
@@ -92,7 +92,7 @@ def logistic_convergence_trace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_weighted_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each class's recall with equal row weights, and with weights that make the classes count equally."""
-    with cached(company_examples(spark, data_dir)) as examples:
+    with cached(training.vectorised(company_examples(spark, data_dir))) as examples:
         train, test = examples.where(is_train()), examples.where(~is_train())
         sizes = train.selectExpr("count_if(label = 0)", "count_if(label = 1)").first()
         weightings = {"none": [1.0, 1.0], "balanced": [sum(sizes) / (2 * max(size, 1)) for size in sizes]}
@@ -122,7 +122,7 @@ def multiclass_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_training(companies: DataFrame, model_dir: str, spec: ModelSpec = COMPANIES) -> Registry:
     """Fit both models to all companies with a known outcome, and save them as a registry's live models."""
-    with cached(labelled_examples(companies, spec), fill=True) as examples:
+    with cached(training.vectorised(labelled_examples(companies, spec)), fill=True) as examples:
         models = training.fit_both(examples, spec)
     entries = [Entry(model_id, "live", model) for model_id, model in enumerate(models.values(), start=1)]
     registry = registry_of(companies.sparkSession, entries, spec.features)

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import csv
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from exitcast.errors import MissingColumnsError
 from exitcast.functions.columns import computed_once, constant, quoted
@@ -45,12 +46,23 @@ PARSER_OPTIONS = {**CSV_DIALECT, "charToEscapeQuoteEscaping": "\ufffe", "comment
 LEADING_TYPES = {"row_id": ("bigint", INTEGER), "founded_on": ("date", DATE)}
 
 
-def standard_name(name: str) -> str:
+def _standard_name(name: str) -> str:
     """A header field as a column name: lower-case, and the label without its slash."""
     name = name.lower()
     return LABEL if name == EXPORT_LABEL else name
 
 
+def _standard_spec(spec: ModelSpec) -> ModelSpec:
+    key, label = spec.key and _standard_name(spec.key), _standard_name(spec.label)
+    return replace(spec, key=key, label=label, features=tuple(map(_standard_name, spec.features)))
+
+
+def _column_names(header: str) -> tuple[str, ...]:
+    """A header's names. One that is empty, or comes again later, is named after its position."""
+    names = [_standard_name(field) for field in next(csv.reader(header.splitlines()), [])]
+    return tuple(name if name and name not in names[i + 1 :] else f"_c{i}" for i, name in enumerate(names))
+
+
 @dataclass(frozen=True)
 class Layout:
     """The columns of an export in order, and the roles that ``spec`` gives them."""
@@ -103,8 +115,8 @@ class Layout:
 DECLARED_LAYOUT = Layout()
 
 
-def read_text(reader, folder: str) -> DataFrame:
-    """A folder's lines with their file and the start of their file split, from a batch or stream reader."""
+def read_text(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """A folder's lines with their file and the start of their file split."""
     return reader.text(folder).select(
         F.col("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_block_start").alias("split_start"),
@@ -146,7 +158,7 @@ def read_lines(spark: SparkSession, source: str) -> DataFrame:
 
 def judged_lines(lines: DataFrame, layout: Layout = DECLARED_LAYOUT) -> DataFrame:
     """The lines after each file's header, with their ``status``."""
-    return lines.where(F.col("line_no") > 1).withColumn("status", layout.status(F.col("line_text")))
+    return lines.where(F.col("line_no") > 1).withColumn("status", computed_once(layout.status(F.col("line_text"))))
 
 
 def quarantine(judged: DataFrame, statuses: Sequence[str] = REJECTED) -> DataFrame:
@@ -176,7 +188,8 @@ def layout_of(lines: DataFrame, spec: ModelSpec = COMPANIES, n_leading: int = le
     """
     headers = lines.where(F.col("line_no") == 1).select("line_text").distinct()
     texts = [row.line_text for row in collect_at_most(headers, MAX_HEADERS, "different headers")]
-    stated = {tuple(map(standard_name, next(csv.reader(text.splitlines()), []))) for text in texts} - {()}
+    stated = set(map(_column_names, texts)) - {()}
+    spec = _standard_spec(spec)
 
     def missing(columns: tuple[str, ...]) -> list[str]:
         absent = [name for name in (*spec.features, spec.label) if name not in columns[n_leading:]]

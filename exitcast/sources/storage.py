@@ -52,16 +52,18 @@ def _reads_from(df: DataFrame, folder: str) -> bool:
     return any(file.netloc == host and unquote(file.path).startswith(f"{path}/") for file in files)
 
 
-def make_room(df: DataFrame, path: str) -> None:
-    """Clear ``path`` for ``df`` by moving an earlier output, whole or half-written, to ``_replaced`` beside it.
-
-    A path that holds any other file is refused, and so is one that ``df`` reads.
-    """
-    spark = df.sparkSession
+def holds_output(spark: SparkSession, path: str) -> bool:
+    """Whether an earlier output lies in ``path``, whole or half-written. Any other file is refused."""
     n_entries = len(_matches(spark, f"{literal(path)}/*"))
     if is_file(spark, path) or n_entries > len(_matches(spark, f"{literal(path)}/{SPARK_OUTPUT}")):
         raise FileExistsError(f"{path} holds files that are not an earlier output; choose another path")
-    if not n_entries:
+    return n_entries > 0
+
+
+def make_room(df: DataFrame, path: str) -> None:
+    """Clear ``path`` for ``df`` by moving an earlier output to ``_replaced`` beside it, unless ``df`` reads it."""
+    spark = df.sparkSession
+    if not holds_output(spark, path):
         return
     folder = qualified(spark, path)
     if _reads_from(df, folder):

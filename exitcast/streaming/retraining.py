@@ -20,7 +20,7 @@ from exitcast.errors import MissingClassError
 from exitcast.functions.columns import utc_month
 from exitcast.operators.prepare import labelled_examples
 from exitcast.operators.scoring import SavedModel, registry_scorer
-from exitcast.operators.training import MODEL_KINDS, Model, fit_both
+from exitcast.operators.training import MODEL_KINDS, Model, fit_both, vectorised
 from exitcast.runtime import cached, collect_at_most, fit_concurrently, scratch_folder, small_table
 from exitcast.sources.registry import Entry, Registry, read_registry, registry_of, write_registry
 from exitcast.sources.tables import UPDATES_SCHEMA, read_table, table_path
@@ -72,7 +72,7 @@ def _refits(companies: DataFrame, updates: DataFrame, periods: Sequence[date], f
 
     def refit(period: date) -> list[Refit]:
         known = loaded_versions(companies).unionByName(updated_versions(updates.where(F.col("period_start") < period)))
-        with cached(labelled_examples(existing(latest_versions(known)))) as train:
+        with cached(vectorised(labelled_examples(existing(latest_versions(known))))) as train:
             n_train = train.count()
             try:
                 models = fit_both(train)

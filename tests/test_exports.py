@@ -114,14 +114,28 @@ def test_a_drawn_seed_is_recorded_and_repeats_the_run(spark, tmp_path):
 
 def test_columns_are_found_by_name_in_a_file_without_a_key(spark, tmp_path):
     def rearranged(line: str) -> str:
-        return ",".join([*"abcdefghi", "extra", *reversed(line.split(",")[9:])])
+        return ",".join(["", "milestones", *"cdefghi", "c", *reversed(line.split(",")[9:])])
 
     folder = write_exports(tmp_path / "in", {"a.csv": list(map(rearranged, [awkward.HEADER, *good_lines(400)]))})
-    strict = figures(exports.run_tree_report(spark, folder, str(tmp_path / "report"), spec=ModelSpec(key=None)))
-    inferred = figures(workflows.tree_report(drop_leading(scan_csv(spark, folder)), ModelSpec(None, "acq/closed")))
-    for report in (strict, inferred):
-        assert report["tree", "rows", "all"] == 400
-        assert max(FEATURES, key=lambda name: report["tree", "importance", name]) == "milestones"
+    spec = ModelSpec(key=None, label="acq/closed", features=("is_CA", "funding_total_usd", "milestones"))
+    report = figures(exports.run_exploration(spark, folder, str(tmp_path / "out"), 1, spec))
+    assert report["data", "rows", "all"] == 400 and report["tree", "importance", "milestones"] > 0.5
+    other_columns = pd.read_parquet(tmp_path / "out" / "text_profile").values.tolist()
+    assert len(other_columns) == 1 + 27 and other_columns[0] == ["c", 400, 0, "c", "c"]
+
+
+def test_a_report_from_inferred_types_equals_the_strict_one(spark, tmp_path):
+    folder = write_exports(tmp_path / "in", {"a.csv": [awkward.HEADER, *good_lines(400)]})
+    table = drop_leading(scan_csv(spark, folder), keep=["startup_id"])
+    inferred = figures(workflows.tree_report(table, ModelSpec(label="acq/closed")))
+    assert inferred == pytest.approx(figures(exports.run_tree_report(spark, folder, str(tmp_path / "report"))))
+
+
+def test_a_report_path_with_other_files_is_refused_before_any_work(spark, tmp_path):
+    folder = write_exports(tmp_path / "in", {"a.csv": [awkward.HEADER, *good_lines(5)]})
+    with pytest.raises(FileExistsError):
+        exports.run_tree_report(spark, folder, folder)
+    assert [path.name for path in tmp_path.iterdir()] == ["in"]
 
 
 @pytest.mark.parametrize("other_files", [{}, {"b.csv": [awkward.HEADER, *good_lines(50)]}])
