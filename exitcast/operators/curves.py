@@ -15,8 +15,8 @@ from pyspark.sql.types import StructType
 from exitcast.functions.columns import whole_quotient
 from exitcast.functions.scores import bin_shares, precision, recall, stability_index
 from exitcast.operators.in_task import resample_auc
-from exitcast.operators.metrics import zero_filled
 from exitcast.operators.ranking import blocked_counts, running_counts
+from exitcast.operators.reshape import zero_filled
 from exitcast.spec import SEED
 
 # A ROC curve with more distinct scores than this is thinned: cut evenly by score rank, which gives

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from exitcast.functions.columns import constant, is_finite, name_at
 from exitcast.functions.scores import bin_shares, gini_cost, stability_index
-from exitcast.operators.profile import column_values, named_rows
+from exitcast.operators.profile import column_values
 from exitcast.operators.ranking import running_counts
+from exitcast.operators.reshape import named_rows
 
 GAIN_TOLERANCE = 1e-12
 DRIFT_BINS = 10

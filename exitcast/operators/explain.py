@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from exitcast.functions.columns import double_sql, name_at
 from exitcast.functions.scores import gini_cost
-from exitcast.operators.metrics import zero_filled
+from exitcast.operators.reshape import zero_filled
 from exitcast.operators.scoring import Scorer
 from exitcast.spec import FEATURES, SEED
 

@@ -6,32 +6,13 @@ matrix per ``by`` group, and every metric follows from that without touching the
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from exitcast.functions.columns import constant
 from exitcast.functions.scores import precision, recall
-
-
-def zero_filled(
-    cells: DataFrame, by: Sequence[str], grid: Sequence[Mapping[str, int]], counts: Sequence[str]
-) -> DataFrame:
-    """Give each group a row for every cell of ``grid``, with zero counts where it has none.
-
-    ``cells`` has at most one row per group and grid cell, which bounds the list built per group.
-    """
-    keys = list(grid[0])
-    fields = ", ".join(cells.schema[name].simpleString() for name in (*keys, *counts))
-    zeros = constant([{**cell, **dict.fromkeys(counts, 0)} for cell in grid], f"array<struct<{fields}>>")
-    return (
-        cells.groupBy(*by)
-        .agg(F.concat(F.collect_list(F.struct(*keys, *counts)), zeros).alias("cells"))
-        .select(*by, F.inline("cells"))
-        .groupBy(*by, *keys)
-        .agg(*(F.sum(count).alias(count) for count in counts))
-    )
+from exitcast.operators.reshape import zero_filled
 
 
 def confusion_matrix(scored: DataFrame, by: Sequence[str] = (), classes: Sequence[int] = (0, 1)) -> DataFrame:

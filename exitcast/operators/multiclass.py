@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from exitcast.functions.columns import column, constant, is_finite
-from exitcast.operators.metrics import zero_filled
 from exitcast.operators.prepare import require_columns
+from exitcast.operators.reshape import zero_filled
 from exitcast.operators.split import is_train, split_seeded
 from exitcast.operators.training import fit_both, predict
 from exitcast.runtime import cached, small_table

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from exitcast.functions.columns import as_doubles, column, constant, double_sql, is_class, is_finite, name_at, quoted
 from exitcast.operators.prepare import is_numeric, require_numeric
+from exitcast.operators.reshape import aggregate_rows, named_rows
 from exitcast.runtime import small_table
 
 # Sketches are merged in this many tasks first, so that no task receives one from every partition.
@@ -29,15 +30,6 @@ def column_values(df: DataFrame, names: Sequence[str], keep: Sequence[str | Colu
     return df.select(*keep, F.posexplode(as_doubles(names)).alias("position", "value"))
 
 
-def named_rows(by_position: DataFrame, names: Sequence[str], name_column: str) -> DataFrame:
-    """Swap ``position`` for the name, in a table with at most one row per position.
-
-    A name without a row gets one of nulls.
-    """
-    every = small_table(by_position.sparkSession, enumerate(names), f"position int, {name_column} string")
-    return every.join(F.broadcast(by_position), "position", "left").drop("position")
-
-
 def _variance(values: Column) -> Column:
     """The sample variance, and exactly 0 for equal values, which merging partial sums may blur."""
     is_constant = (F.count(values) > 1) & (F.min(values) == F.max(values))
@@ -71,15 +63,11 @@ def profile(df: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
 
 def text_profile(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Counts and the lowest and highest value of columns that are not numbers, such as text or dates."""
-    rows = ", ".join(
-        f"struct(count({c}), count(*) - count({c}), string(min({c})), string(max({c})))" for c in map(quoted, names)
-    )
-    fields = "n_values: bigint, n_null: bigint, min_value: string, max_value: string"
-    return (
-        df.selectExpr(f"CAST(array({rows}) AS array<struct<{fields}>>) AS rows")
-        .select(F.posexplode("rows"))
-        .select(name_at(names, "pos").alias("column_name"), "col.*")
+    template = (
+        "count({0}) AS n_values, count(*) - count({0}) AS n_null,"
+        " string(min({0})) AS min_value, string(max({0})) AS max_value"
     )
+    return aggregate_rows(df, "column_name", {name: template.format(quoted(name)) for name in names})
 
 
 def class_balance(df: DataFrame, label: str) -> DataFrame:
@@ -152,20 +140,12 @@ def distinct_profile(df: DataFrame, log2_entries: int = 14) -> DataFrame:
     A theta sketch is exact up to its number of entries, errs by about 0.8% beyond the default, and
     does not depend on row order or repeats. Hashing first lets it take any type, and empty text.
     """
-    positions = range(len(df.columns))
-    partial_figures, merged_figures = [], []
-    for i, name in zip(positions, map(quoted, df.columns), strict=True):
-        sketch = f"theta_sketch_agg(if({name} IS NULL, NULL, xxhash64({name})), {log2_entries})"
-        partial_figures += [F.expr(f"count({name}) AS filled_{i}"), F.expr(f"{sketch} AS sketch_{i}")]
-        merged_figures.append(
-            f"named_struct('n_filled', coalesce(sum(filled_{i}), 0),"
-            f" 'approx_distinct', theta_sketch_estimate(theta_union_agg(sketch_{i}, {log2_entries})))"
-        )
-    return (
-        df.withColumn("_merger", F.spark_partition_id() % SKETCH_MERGERS)
-        .groupBy("_merger")
-        .agg(*partial_figures)
-        .selectExpr(f"array({', '.join(merged_figures)}) AS figures")
-        .select(F.posexplode("figures"))
-        .select(name_at(df.columns, "pos").alias("column_name"), "col.*")
-    )
+    partial_figures, merged_figures = [], {}
+    for i, name in enumerate(df.columns):
+        value = quoted(name)
+        sketch = f"theta_sketch_agg(if({value} IS NULL, NULL, xxhash64({value})), {log2_entries})"
+        partial_figures += [F.expr(f"count({value}) AS filled_{i}"), F.expr(f"{sketch} AS sketch_{i}")]
+        estimate = f"theta_sketch_estimate(theta_union_agg(sketch_{i}, {log2_entries}))"
+        merged_figures[name] = f"coalesce(sum(filled_{i}), 0) AS n_filled, {estimate} AS approx_distinct"
+    mergers = df.withColumn("_merger", F.spark_partition_id() % SKETCH_MERGERS).groupBy("_merger")
+    return aggregate_rows(mergers.agg(*partial_figures), "column_name", merged_figures)

@@ -50,12 +50,12 @@ def blocked_counts(
     keys = [*group, *order]
     boundaries, length = _block_boundaries(rows, keys)
     cells = rows.groupBy(*keys).agg(*(count.alias(name) for name, count in counts.items()))
-    cells = cells.withColumns({"key": F.struct(*keys), "block": F.lit(0)})
+    cells = cells.withColumns({"_key": F.struct(*keys), "block": F.lit(0)})
     for bit in reversed(range(length.bit_length())):
         further = F.expr(f"block + {1 << bit}")
-        is_reached = F.col("key") >= F.get(boundaries, further - 1)
+        is_reached = F.col("_key") >= F.get(boundaries, further - 1)
         cells = cells.withColumn("block", F.when(is_reached, further).otherwise(F.col("block")))
-    return cells.drop("key")
+    return cells.drop("_key")
 
 
 def running_counts(

@@ -1,4 +1,4 @@
-"""Training and test splits that depend on the rows alone, never on their order or partitioning."""
+"""Training and test splits. Given a key, they depend on neither row order nor partitioning."""
 
 from __future__ import annotations
 
@@ -9,7 +9,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from exitcast.functions.columns import column, name_at, whole_quotient
+from exitcast.functions.columns import column, whole_quotient
+from exitcast.operators.reshape import aggregate_rows
 from exitcast.runtime import collect_at_most, small_table
 from exitcast.spec import SEED, WEIGHTS
 
@@ -118,17 +119,12 @@ def split_counts(df: DataFrame, key: str) -> DataFrame:
     per_key = df.groupBy(column(key), "split").agg(
         F.count("*").alias("n_rows"), F.count_if(F.col("label") == 1).alias("n_positive")
     )
-
-    def side(name: str, included: Column) -> Column:
-        return F.struct(
-            F.lit(name).alias("split"),
-            F.coalesce(F.sum(F.when(included, F.col("n_rows"))), F.lit(0)).alias("n_rows"),
-            F.count_if(included).alias("n_keys"),
-            F.coalesce(F.sum(F.when(included, F.col("n_positive"))), F.lit(0)).alias("n_positive"),
-        )
-
-    sides = F.array(side("train", is_train()), side("test", ~is_train()), side("all", F.lit(True)))
-    return per_key.agg(sides.alias("sides")).select(F.inline("sides"))
+    template = (
+        "coalesce(sum(n_rows) FILTER (WHERE {0}), 0) AS n_rows, count_if({0}) AS n_keys,"
+        " coalesce(sum(n_positive) FILTER (WHERE {0}), 0) AS n_positive"
+    )
+    sides = {"train": "split = 'train'", "test": "split = 'test'", "all": "true"}
+    return aggregate_rows(per_key, "split", {side: template.format(included) for side, included in sides.items()})
 
 
 def leakage(
@@ -143,13 +139,6 @@ def leakage(
     per_vector = trains.groupBy("features").agg(
         F.count("*").alias("n"), *(F.count_if(f"t{i}").alias(f"t{i}") for i in range(len(keys)))
     )
-    figures = ", ".join(
-        f"named_struct('n_test', coalesce(sum(n - t{i}), 0), 'n_seen', coalesce(sum(if(t{i} > 0, n - t{i}, 0)), 0))"
-        for i in range(len(keys))
-    )
-    return (
-        per_vector.selectExpr(f"array({figures}) AS figures")
-        .select(F.posexplode("figures"))
-        .select(name_at(keys, "pos").alias("split_by"), "col.*")
-        .withColumn("seen_share", F.try_divide("n_seen", "n_test"))
-    )
+    template = "coalesce(sum(n - t{0}), 0) AS n_test, coalesce(sum(n - t{0}) FILTER (WHERE t{0} > 0), 0) AS n_seen"
+    counts = aggregate_rows(per_vector, "split_by", {key: template.format(i) for i, key in enumerate(keys)})
+    return counts.withColumn("seen_share", F.try_divide("n_seen", "n_test"))

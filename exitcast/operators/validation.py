@@ -7,9 +7,10 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from exitcast.functions.columns import finite_sql, floating, name_at
+from exitcast.functions.columns import finite_sql, floating
 from exitcast.operators.keyed import top_per_key
 from exitcast.operators.prepare import require_numeric
+from exitcast.operators.reshape import aggregate_rows
 from exitcast.spec import CATEGORY_FLAGS, FEATURES, FLAGS, LABEL, STATE_FLAGS
 
 # No model can be trained on a row that breaks one of these, and the first two also bar scoring.
@@ -60,14 +61,7 @@ def rule_breaches(companies: DataFrame, row_key: str = "row_id", company_key: st
     """
     rules = row_rules(companies)
     checked = companies.selectExpr(row_key, *(f"{condition} AS {rule}" for rule, condition in rules.items()))
-    figures = ", ".join(
-        f"named_struct('n_rows', count_if({rule}), 'first_row_id', min(if({rule}, {row_key}, NULL)))" for rule in rules
-    )
-    by_row = (
-        checked.selectExpr(f"array({figures}) AS figures")
-        .select(F.posexplode("figures"))
-        .select(name_at(rules, "pos").alias("rule"), "col.*")
-    )
+    figures = {rule: f"count_if({rule}) AS n_rows, min(if({rule}, {row_key}, NULL)) AS first_row_id" for rule in rules}
 
     # The first repeat of all is some company's second row, so two rows per company are enough.
     leading = top_per_key(companies.select(company_key, row_key), [company_key], [row_key], 2)
@@ -79,4 +73,4 @@ def rule_breaches(companies: DataFrame, row_key: str = "row_id", company_key: st
         (companies.select(F.count("*")).scalar() - F.col("n_companies")).alias("n_rows"),
         "first_row_id",
     )
-    return by_row.unionByName(repeats)
+    return aggregate_rows(checked, "rule", figures).unionByName(repeats)

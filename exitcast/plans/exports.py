@@ -19,7 +19,7 @@ from exitcast.operators import profile
 from exitcast.operators.prepare import drop_leading, is_numeric, preview, schema_table
 from exitcast.operators.report import OVERALL
 from exitcast.operators.split import draw_seed, is_train
-from exitcast.operators.training import fit_both, score
+from exitcast.operators.training import fit_both, score, vectorised
 from exitcast.plans import workflows
 from exitcast.runtime import cached, concurrently, run_together, scratch_folder, small_table, spread
 from exitcast.sources.csv_files import types_by_file
@@ -159,10 +159,12 @@ def run_exploration(
         concurrently(spark, lambda name: write_table(tables[name], f"{output_dir}/{name}"), tables)
 
     def fit_and_compare(examples: DataFrame) -> DataFrame:
-        models, test = fit_both(examples.where(is_train()), run.spec), examples.where(~is_train())
-        previews = {f"preview_{kind}": preview(score(model, test), LINE_KEY) for kind, model in models.items()}
-        compare = partial(workflows.comparison, models, examples, run.spec)
-        return run_together(spark, compare, partial(deliver, previews))[0]
+        first_tested = preview(examples.where(~is_train()), LINE_KEY)
+        with cached(vectorised(examples.select("split", "features", "label")), fill=True) as vectors:
+            models = fit_both(vectors.where(is_train()), run.spec)
+            previews = {f"preview_{kind}": score(model, first_tested) for kind, model in models.items()}
+            compare = partial(workflows.comparison, models, vectors, run.spec)
+            return run_together(spark, compare, partial(deliver, previews))[0]
 
     with cached(run.modelling_table(REJECTED, LINE_KEY), fill=True) as table:
         examples = workflows.split_examples(table, run.spec, LINE_KEY)

@@ -24,6 +24,7 @@ from exitcast.operators.training import (
     iterations,
     predict,
     score_logistic,
+    vectorised,
 )
 from exitcast.runtime import cached, run_together, small_table
 from exitcast.sources.reports import REPORT_SCHEMA
@@ -93,18 +94,18 @@ def comparison(models: Mapping[str, Model], examples: DataFrame, spec: ModelSpec
 
 def tree_report(df: DataFrame, spec: ModelSpec = COMPANIES) -> DataFrame:
     """A decision tree's row counts, confusion matrix, accuracy, precision, recall and importances."""
-    with cached(split_examples(df, spec)) as examples:
+    with cached(vectorised(split_examples(df, spec))) as examples:
         report = _tree_report(fit(TREE, examples.where(is_train()), spec), examples, spec)
     return report.where(F.col("metric") != "weighted_precision")
 
 
 def logistic_report(df: DataFrame, spec: ModelSpec = COMPANIES) -> DataFrame:
     """A logistic regression's row counts, test metrics, iterations, and ROC area on both sides."""
-    with cached(split_examples(df, spec)) as examples:
+    with cached(vectorised(split_examples(df, spec))) as examples:
         return _logistic_report(fit(LOGISTIC, examples.where(is_train()), spec), examples)
 
 
 def compare_models(df: DataFrame, spec: ModelSpec = COMPANIES) -> DataFrame:
     """Both models on one shared split, beside the sizes of the sides and of the classes."""
-    with cached(split_examples(df, spec), fill=True) as examples:
+    with cached(vectorised(split_examples(df, spec)), fill=True) as examples:
         return comparison(fit_both(examples.where(is_train()), spec), examples, spec)

@@ -117,9 +117,13 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
 
 def concurrently(spark: SparkSession, task: Callable, items: Iterable, width: int = MAX_CONCURRENT_JOBS) -> list:
     """Run ``task`` on each item, ``width`` at a time, so that their Spark jobs fill the cluster together."""
-    with ThreadPoolExecutor(width) as pool:
+    pool = ThreadPoolExecutor(width)
+    try:
         futures = [pool.submit(inheritable_thread_target(spark)(task), item) for item in items]
         return [future.result() for future in futures]
+    finally:
+        # After a failure, the items that have not begun never do.
+        pool.shutdown(cancel_futures=True)
 
 
 def fit_concurrently(examples: DataFrame, task: Callable, items: Iterable) -> list:

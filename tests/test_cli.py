@@ -1,5 +1,7 @@
 """The command line reaches the jobs."""
 
+from pathlib import Path
+
 import pandas as pd
 import pytest
 
@@ -12,6 +14,11 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert len(lines) == len(cli.catalogue()) and all(len(line.split()) > 4 for line in lines)
 
 
+def test_the_readme_names_every_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [name for name in cli.catalogue() if f"`{name}`" not in readme] == []
+
+
 def test_help_names_the_jobs(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])
