@@ -16,6 +16,7 @@ from exitcast.plans import (
     serving,
     serving_sql,
 )
+from exitcast.runtime import concurrently
 from exitcast.streaming import companies, final_tables_sql, ingest, monitoring, outcomes, scoring
 from tests.support.compare import assert_matches_sql
 
@@ -74,7 +75,14 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-@pytest.mark.parametrize("tables", ["data_dir", "awkward_dir", "empty_dir"])
-def test_job_matches_its_statement(spark, request, tables, job):
-    folder = request.getfixturevalue(tables)
-    assert_matches_sql(job(spark, folder), folder, STATEMENTS[job])
+def test_job_matches_its_statement(spark, data_dir, awkward_dir, empty_dir, job):
+    """On the samples, on damaged tables and on empty ones, side by side to save time."""
+
+    def check(folder: str) -> None:
+        try:
+            assert_matches_sql(job(spark, folder), folder, STATEMENTS[job])
+        except Exception as failure:
+            failure.add_note(f"on the tables in {folder}")
+            raise
+
+    concurrently(spark, check, [data_dir, awkward_dir, empty_dir])
