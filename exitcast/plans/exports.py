@@ -129,7 +129,10 @@ def run_tree_report(
 def run_logistic_report(
     spark: SparkSession, source: str, report_path: str, seed: int | None = None, spec: ModelSpec = COMPANIES
 ) -> DataFrame:
-    """As :func:`run_tree_report`, for a logistic regression. Without a seed it draws a fresh one."""
+    """Split the exports, fit a logistic regression, and write its report as key/value CSV.
+
+    The outputs lie where the tree's would. Without a seed it draws a fresh one and records it.
+    """
     return _Run.start(spark, source, report_path, seed, spec).report_on(workflows.logistic_report)
 
 

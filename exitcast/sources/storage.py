@@ -41,6 +41,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return filesystem.isFile(located)
 
 
+def any_match(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether anything in ``folder`` matches a glob pattern."""
+    return len(_matches(spark, f"{literal(folder)}/{pattern}")) > 0
+
+
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     """The names of the folders in ``parent`` that Spark has written to the end."""
     return [status.getPath().getParent().getName() for status in _matches(spark, f"{literal(parent)}/*/_SUCCESS")]

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from exitcast.operators.in_task import without_copies
 from exitcast.runtime import is_local, settings_applied
-from exitcast.sources.storage import is_file, literal, qualified
+from exitcast.sources.storage import any_match, is_file, literal, qualified
 
 # No row is ever too late here, so remembered ids have no watermark to expire by. They go to disk,
 # and each batch checkpoints only its own changes.
@@ -24,6 +24,7 @@ STATE_DEFAULTS = {
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 # By default Spark skips a file that lands with a modification time over a week behind the newest.
 MAX_FILE_AGE = "36500d"
+STORED_BATCHES = "{*,*/*}/batch=[0-9]*"
 # A stream copies the session's settings as it starts, so streams start one at a time.
 _STARTING = threading.Lock()
 
@@ -79,7 +80,13 @@ def _state_settings(spark: SparkSession) -> dict[str, str]:
 
 
 def run_stream(spark: SparkSession, writer: DataStreamWriter, output_dir: str, pace: Pace = CATCH_UP) -> None:
-    """Run a stream from where its checkpoint in ``output_dir`` left off, until it ends or fails."""
+    """Run a stream from where its checkpoint in ``output_dir`` left off, until it ends or fails.
+
+    Stored batches without their checkpoint are refused: the stream would number its batches from 0
+    again, and take the old folders for its own finished work.
+    """
+    if not any_match(spark, output_dir, "checkpoint/offsets/*") and any_match(spark, output_dir, STORED_BATCHES):
+        raise FileExistsError(f"{output_dir} holds batches but not their checkpoint; choose another folder")
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     with _STARTING, settings_applied(spark, _state_settings(spark)):
         query = writer.option("checkpointLocation", f"{output_dir}/checkpoint").trigger(**trigger).start()

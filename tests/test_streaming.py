@@ -6,6 +6,8 @@ crash just before them would. The exports written here are made up for the tests
 
 import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
 from functools import partial
 from pathlib import Path
@@ -108,6 +110,41 @@ def test_tables_kept_from_feeds(spark, awkward_dir, tmp_path, job, feeds, table,
     assert_matches_sql(result, awkward_dir, statement)
 
 
+def test_a_batch_of_nothing_but_copies_adds_no_match(spark, awkward_dir, tmp_path):
+    feeds = [tmp_path / "predictions.parquet", tmp_path / "outcomes.parquet"]
+    for _ in range(2):
+        for feed in feeds:
+            deliver(awkward.tables()[feed.stem], feed)
+        matches = outcomes.run_outcome_matching(spark, *map(str, feeds), str(tmp_path / "out"))
+    assert_matches_sql(matches, awkward_dir, expected.MATCHED_OUTCOMES)
+
+
+def test_a_job_with_an_interval_keeps_taking_in_files(spark, awkward_dir, tmp_path):
+    feed, output = tmp_path / "feed.parquet", tmp_path / "out"
+    feed.mkdir()
+    with ThreadPoolExecutor(1) as background:
+        job = background.submit(scoring.run_latest_scores, spark, str(feed), str(output), Pace(interval="1 second"))
+        try:
+            for batch_id, piece in enumerate(awkward.pieces(awkward.tables()["predictions"], 2)):
+                pq.write_table(piece, tmp_path / "landing")
+                (tmp_path / "landing").rename(feed / f"{batch_id}.parquet")
+                deadline = time.monotonic() + 120
+                while not (output / "checkpoint" / "commits" / str(batch_id)).exists():
+                    assert not job.done() and time.monotonic() < deadline
+                    time.sleep(0.1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_matches_sql(job.result(), awkward_dir, expected.LATEST_SCORES)
+
+
+@pytest.mark.parametrize("stored", ["scores/batch=0", "latest_scores/changes/batch=7"])
+def test_batches_without_their_checkpoint_are_refused(spark, awkward_dir, tmp_path, stored):
+    (tmp_path / stored).mkdir(parents=True)
+    with pytest.raises(FileExistsError, match="not their checkpoint"):
+        scoring.run_latest_scores(spark, f"{awkward_dir}/predictions.parquet", str(tmp_path))
+
+
 def test_upsert_survives_stops_and_a_feed_that_comes_twice(spark, awkward_dir, tmp_path):
     job = partial(companies.run_upsert, spark.read.parquet(f"{awkward_dir}/startups.parquet"), pace=FILE_BY_FILE)
     in_pieces(job, ["startup_updates"], tmp_path, "modelling_table/snapshots")
