@@ -39,6 +39,16 @@ def _block_boundaries(rows: DataFrame, keys: Sequence[str]) -> tuple[Column, int
     return F.sort_array(F.from_json(F.lit(text), picked.schema["picked"].dataType)), length
 
 
+def with_block(rows: DataFrame, key: Column, boundaries: Column, length: int) -> DataFrame:
+    """Add ``block``: how many of the ``length`` sorted ``boundaries`` the key has reached, by binary search."""
+    rows = rows.withColumns({"_key": key, "block": F.lit(0)})
+    for bit in reversed(range(length.bit_length())):
+        further = F.expr(f"block + {1 << bit}")
+        is_reached = F.col("_key") >= F.get(boundaries, further - 1)
+        rows = rows.withColumn("block", F.when(is_reached, further).otherwise(F.col("block")))
+    return rows.drop("_key")
+
+
 def blocked_counts(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], counts: Mapping[str, Column]
 ) -> DataFrame:
@@ -50,12 +60,7 @@ def blocked_counts(
     keys = [*group, *order]
     boundaries, length = _block_boundaries(rows, keys)
     cells = rows.groupBy(*keys).agg(*(count.alias(name) for name, count in counts.items()))
-    cells = cells.withColumns({"_key": F.struct(*keys), "block": F.lit(0)})
-    for bit in reversed(range(length.bit_length())):
-        further = F.expr(f"block + {1 << bit}")
-        is_reached = F.col("_key") >= F.get(boundaries, further - 1)
-        cells = cells.withColumn("block", F.when(is_reached, further).otherwise(F.col("block")))
-    return cells.drop("_key")
+    return with_block(cells, F.struct(*keys), boundaries, length)
 
 
 def running_counts(

@@ -61,13 +61,16 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/exitcast/{name}-{uuid.uuid4().hex}"
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Pin the rows, their partitions and their order in the shared folder, safe from executor loss."""
+def checkpointed(df: DataFrame, eager: bool = False) -> DataFrame:
+    """Pin the rows, their partitions and their order in the shared folder, safe from executor loss.
+
+    ``eager`` writes them now, in one pass. Otherwise the first action on them does it in a second pass.
+    """
     context = df.sparkSession.sparkContext
     folder = shared_folder(df.sparkSession)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
-    return df.checkpoint(eager=False)
+    return df.checkpoint(eager=eager)
 
 
 def pinned_lookup(df: DataFrame) -> DataFrame:
