@@ -8,18 +8,18 @@ and the estimate is corrected for their chance matches (Li and König, 2010).
 
 from __future__ import annotations
 
-import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from exitcast.functions.columns import column, computed_once, constant
+from exitcast.functions.columns import column, computed_once
 from exitcast.llm.batches import text_of
 from exitcast.llm.joins import unused_name
 
 WORD_BITS = 64
-# An empty bin tries so many bins one by one, and then picks among the few that are filled.
+# An empty bin asks so many random bins one by one. If all are empty, few are filled, and it goes
+# straight to the one that its path would reach first.
 DIRECT_PROBES = 6
 
 
@@ -36,16 +36,15 @@ class Scheme:
         if self.shingle_words < 1 or not 8 <= self.bins <= 1024 or self.bins.bit_count() != 1 or not is_packable:
             raise ValueError("Need 8 to 1024 bins and 1 to 32 bits, both powers of two, that fill whole 64-bit words")
 
-    def paths(self) -> list[list[int]]:
-        """For each bin, the order in which it asks the bins for a value. It is the same for all documents."""
-        bins = range(self.bins)
-        return [sorted(bins, key=lambda other: hashlib.sha256(b"%d>%d" % (own, other)).digest()) for own in bins]
-
 
 def _shingle_hashes(words: Column, scheme: Scheme) -> Column:
     """One hash per shingle, with the lowest bit cleared. A shorter text is a single shingle."""
     starts = F.sequence(F.lit(0), F.greatest(F.size(words) - scheme.shingle_words, F.lit(0)))
-    return F.transform(starts, lambda at: F.xxhash64(F.slice(words, at + 1, scheme.shingle_words)).bitwiseAND(-2))
+
+    def hashed(start: Column) -> Column:
+        return F.xxhash64(*(F.get(words, start + place) for place in range(scheme.shingle_words))).bitwiseAND(-2)
+
+    return F.transform(starts, hashed)
 
 
 def _is_filled(value: Column) -> Column:
@@ -65,14 +64,12 @@ def _bin_minima(ordered: Column) -> Column:
 
 def _densified(minima: Column, filled: Column, scheme: Scheme) -> Column:
     """The low bits of each bin's own or borrowed minimum. ``minima`` is null in empty bins."""
-    paths = scheme.paths()
-    steps = constant([other for path in paths for other in path], "array<int>")
-    turns = constant([turn for path in paths for turn in sorted(range(scheme.bins), key=path.__getitem__)], "array<int>")
+    last = scheme.bins - 1
 
     def low_bits(own: Column, index: Column) -> Column:
-        path = index * scheme.bins
-        earliest = F.array_min(F.transform(filled, lambda other: F.get(turns, path + other)))
-        lenders = (F.get(minima, F.get(steps, path + turn)) for turn in (*range(DIRECT_PROBES), earliest))
+        probes = [F.xxhash64(index, F.lit(-attempt)) for attempt in range(1, DIRECT_PROBES + 1)]
+        turns = F.transform(filled, lambda other: F.xxhash64(index, other).bitwiseAND(~last).bitwiseOR(other))
+        lenders = (F.get(minima, asked.bitwiseAND(last).cast("int")) for asked in (*probes, F.array_min(turns)))
         # Mixing in the bin keeps the chance matches of bins with one lender independent.
         return F.xxhash64(F.coalesce(own, *lenders), index).bitwiseAND(2**scheme.bits - 1)
 
