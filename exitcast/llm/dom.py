@@ -58,13 +58,17 @@ MEASURES = (
     "page_has_article",
     "boilerplate_marks",
     "boilerplate_marks_above",
+    "innermost_mark",
+    "content_marked_share",
+    "page_content_marked_share",
 )
 FEATURES = (*FLAGS, *(f"inside_{name}" for name in FLAGS[:-1]), *MEASURES)
 
 _BIT = {name: 1 << bit for bit, name in enumerate(FLAGS)}
 _TAG_BITS = {tag: _BIT[name] for name, tags in TAG_FAMILIES.items() for tag in tags.split()}
 _TOKEN_BITS = {token: _BIT[f"{name}_token"] for name, tokens in TOKEN_FAMILIES.items() for token in tokens.split()}
-_BOILERPLATE = sum(_BIT[name] for name in FLAGS if name in ("chrome", "form", "hidden") or name.endswith("_token")) - _BIT["content_token"]
+_CONTENT = _BIT["article"] | _BIT["content_token"]
+_BOILERPLATE = sum(_BIT[name] for name in FLAGS if name in ("chrome", "form", "hidden") or "token" in name) & ~_CONTENT
 
 # Every branch also ends at the end of the page, so damaged markup is read in linear time.
 _MARKUP = re.compile(
@@ -93,22 +97,24 @@ class Forest:
 
     def __init__(self, pages: Iterable[str]) -> None:
         self.texts: list[str] = []
-        # Per node: parent, root, depth, own flags, flags of its ancestors, linked characters, tags.
+        # Per node: parent, root, depth, own flags, flags of its ancestors, the innermost mark on its
+        # path (1 for content, -1 for boilerplate), linked characters, and tags.
         self._rows: list[tuple[int, ...]] = []
         for page in pages:
             self._read(page)
-        columns = np.array(self._rows, np.int64).reshape(-1, 7).T
-        self.parents, self.roots, self.depths, self.flags, self.inherited, self.linked, self.tags = columns
+        columns = np.array(self._rows, np.int64).reshape(-1, 8).T
+        self.parents, self.roots, self.depths, self.flags, self.inherited, self.marks, self.linked, self.tags = columns
 
     def _add(self, parent: int, flags: int, text: str = "", linked: int = 0, tags: int = 1) -> int:
-        _, root, depth, own, inherited, _, _ = self._rows[parent]
-        self._rows.append((parent, root, depth + 1, flags, own | inherited, linked, tags))
+        _, root, depth, own, inherited, mark, _, _ = self._rows[parent]
+        mark = -1 if flags & _BOILERPLATE else 1 if flags & _CONTENT else mark
+        self._rows.append((parent, root, depth + 1, flags, own | inherited, mark, linked, tags))
         self.texts.append(text)
         return len(self._rows) - 1
 
     def _read(self, page: str) -> None:
         root = len(self._rows)
-        self._rows.append((root, root, 0, 0, 0, 0, 1))
+        self._rows.append((root, root, 0, 0, 0, 0, 0, 1))
         self.texts.append("")
         opened, n_open = [("", root)], dict.fromkeys(_TAG_BITS, 0)
         pieces, position, linked, is_link = [], 0, 0, False
@@ -163,9 +169,9 @@ class Forest:
         parents, roots, nodes = self.parents, self.roots, np.arange(len(self.texts))
         own_chars = np.fromiter(map(len, self.texts), np.int64, len(nodes))
         own_stops = [text.count(".") + text.count(",") for text in self.texts]
-        marks = [self.flags & _BIT[name] > 0 for name in ("text", "article", "heading")]
-        own = np.array([own_chars, own_stops, self.linked, self.tags, *marks], np.int64).reshape(7, -1)
-        chars, stops, linked, tags, blocks, articles, headings = self.subtree_sums(own)
+        kinds = [self.flags & _BIT[name] > 0 for name in ("text", "article", "heading")]
+        own = np.array([own_chars, own_chars * (self.marks > 0), own_stops, self.linked, self.tags, *kinds], np.int64)
+        chars, marked_chars, stops, linked, tags, blocks, articles, headings = self.subtree_sums(own)
         total = np.maximum(chars, 1)
         link_density, chars_per_block = linked / total, chars / np.maximum(blocks, 1)
 
@@ -196,6 +202,9 @@ class Forest:
             articles[roots] > 0,
             np.bitwise_count(self.flags & _BOILERPLATE),
             np.bitwise_count((self.flags | self.inherited) & _BOILERPLATE),
+            self.marks,
+            marked_chars / total,
+            marked_chars[roots] / total[roots],
         )
         bits = np.arange(len(FLAGS))[:, None]
         return np.vstack([self.flags >> bits & 1, self.inherited >> bits[:-1] & 1, *measures], dtype=np.float32).T

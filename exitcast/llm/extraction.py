@@ -25,6 +25,7 @@ from exitcast.runtime import cached
 
 BLOCK_SEPARATOR = "\n\n"
 SLICE_BYTES = 1 << 20
+PAGES_PER_PARTITION = 2_000
 
 
 def decode_tree(parents: np.ndarray, log_odds: np.ndarray) -> np.ndarray:
@@ -119,7 +120,10 @@ def fit_extractor(
     Pages are picked by their hash, and a null is an empty text. The pages must show both kinds of node.
     """
     sample = pages.select(text_of(html).alias("html"), text_of(main_text).alias("main_text")).distinct()
-    sample = sample.orderBy(F.xxhash64("html", "main_text")).limit(max_pages)
+    order = F.xxhash64("html", "main_text")
+    # Boosting runs many short jobs over the sample, so it gets few partitions, whatever the session's setting.
+    sample = sample.orderBy(order).limit(max_pages).repartition(-(-max_pages // PAGES_PER_PARTITION))
+    sample = sample.sortWithinPartitions(order)
     nodes = sample.mapInArrow(_labelled_nodes, "features array<float>, label double")
     with cached(nodes.withColumn("features", array_to_vector("features"))) as examples:
         if examples.agg(F.min("label") < F.max("label")).first()[0] is not True:

@@ -34,6 +34,7 @@ class _Page:
         self.random = random.Random(seed)
         self.style = self.random.choices([SEMANTIC, NAMED, BARE], [5, 3, 2])[0]
         self.stop_rate = self.random.choice([0, 0.05, 0.1, 0.15, 0.2, 0.4])
+        self.clutter = self.random.choices([1, 0.4, 0], [17, 2, 1])[0]
         self.blocks: list[str] = []
 
     def chance(self, probability: float) -> bool:
@@ -41,7 +42,8 @@ class _Page:
 
     def words(self, typical: float, spread: float = 0.6) -> str:
         count = 1 + int(typical * self.random.lognormvariate(0, spread))
-        words = ("".join(self.random.choices(string.ascii_lowercase, k=self.random.randint(3, 8))) for _ in range(count))
+        lengths = (self.random.randint(1, 10) for _ in range(count))
+        words = ("".join(self.random.choices(string.ascii_lowercase, k=length)) for length in lengths)
         return " ".join(word + "." * self.chance(self.stop_rate) for word in words)
 
     def several(self, make, low: int, high: int) -> str:
@@ -112,19 +114,20 @@ class _Page:
 
     def article(self) -> str:
         is_stub = self.style != BARE and self.chance(0.25)
-        typical = self.random.choice([2, 8]) if is_stub else self.random.choice([25, 40, 80])
+        typical = self.random.choice([0.3, 2, 8]) if is_stub else self.random.choice([25, 40, 80])
         tag = self.random.choices(["p", "div", ""], [8, 1, 1])[0]
-        title = self.block("h1", 7) if self.chance(0.85) else ""
+        title = self.block("h1", min(typical, 7)) if self.chance(0.6 if is_stub else 0.85) else ""
         if title and self.style == SEMANTIC and self.chance(0.15):
             title = f"<header>{title}</header>"
-        body = self.block(tag, typical) + self.several(lambda: self.article_piece(typical, tag), 0, 2 if is_stub else 12)
+        most = 2 if is_stub else self.random.choices([10, 100], [19, 1])[0]
+        body = self.block(tag, typical) + self.several(lambda: self.article_piece(typical, tag), 0, most)
         if self.chance(0.25):
             body = self.random.choice(["<div>{}</div>", "<section>{}</section>", '<div class="text">{}</div>']).format(body)
         ending = "".join(self.boilerplate(part, is_marked=True) for part in ("footer", "comments") if self.chance(0.12))
         return self.wrap("article", title + body + ending)
 
     def some(self, **chances: float) -> str:
-        return "".join(self.boilerplate(part) for part, probability in chances.items() if self.chance(probability))
+        return "".join(self.boilerplate(part) for part, chance in chances.items() if self.chance(chance * self.clutter))
 
     def render(self) -> str:
         middle = self.some(sidebar=0.15, advert=0.4) + (self.article() if self.chance(0.97) else "")
@@ -141,7 +144,7 @@ def labelled_page(seed: int) -> tuple[str, str]:
     return page.render(), "\n\n".join(page.blocks)
 
 
-def labelled_pages(spark: SparkSession, n_pages: int = 500, seed: int = 0) -> DataFrame:
+def labelled_pages(spark: SparkSession, n_pages: int = 800, seed: int = 0) -> DataFrame:
     """Rows of ``html`` and ``main_text``."""
     make = F.udf(labelled_page, "html string, main_text string", useArrow=True)
     return spark.range(seed, seed + n_pages, numPartitions=1).select(make("id").alias("page")).select("page.*")
