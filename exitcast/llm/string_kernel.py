@@ -18,6 +18,8 @@ DECAY = 0.5
 MAX_GAPS = 2
 CHARS_AT_ONCE = 1 << 13
 NEWTON_STEPS = 25
+# The decision value of a word that is unlike every example. It is fixed, so such a word is never positive.
+BIAS = -1.0
 
 # A feature is sorted as one number: the word's row, the subsequence's hash, and the gaps.
 _GAP_BITS, _ROW_SHIFT = 2, 44
@@ -25,7 +27,7 @@ _HASH_FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E37
 
 
 def _features(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The unit-length feature vectors of non-empty words, as rows, subsequence hashes and weights."""
+    """The unit-length feature vectors of words, as rows, subsequence hashes and weights."""
     letters = code_points("".join(f"^{word}$" for word in words)).astype(np.uint64)
     rows = np.repeat(np.arange(len(words), dtype=np.uint64), [len(word) + 2 for word in words])
     first, second, third = letters * _HASH_FACTORS[:, None]
@@ -38,7 +40,7 @@ def _features(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
             keys.append(owners | hashes << np.uint64(_GAP_BITS))
     keys = np.sort(np.concatenate(keys)).view(np.int64)
     cells = keys >> _GAP_BITS
-    firsts = np.flatnonzero(np.append(True, cells[1:] != cells[:-1]))
+    firsts = np.flatnonzero(np.diff(cells, prepend=-1))
     weights = np.add.reduceat((DECAY ** np.arange(MAX_GAPS + 1))[keys & (1 << _GAP_BITS) - 1], firsts)
     rows, hashes = np.divmod(cells[firsts], 1 << _ROW_SHIFT - _GAP_BITS)
     return rows, hashes, weights / np.sqrt(np.bincount(rows, weights**2))[rows]
@@ -80,30 +82,26 @@ class KernelSvm:
 
     landmarks: Landmarks
     coefficients: np.ndarray
-    bias: float
 
     def margins(self, words: Sequence[str]) -> np.ndarray:
-        """The decision value of each non-empty word; positive on the side of the positive examples."""
+        """The decision value of each word; positive on the side of the positive examples."""
         blocks = [(block * self.coefficients).sum(axis=1) for block in self.landmarks.kernel_blocks(words)]
-        return np.concatenate([np.empty(0), *blocks]) + self.bias
+        return np.concatenate([np.empty(0), *blocks]) + BIAS
 
 
 def fit_svm(words: Sequence[str], signs: np.ndarray, costs: np.ndarray, landmark_words: Sequence[str]) -> KernelSvm:
-    """Minimise ``|w|² / 2`` plus each example's cost times its squared hinge loss, in the landmarks' Nyström space.
-
-    The bias is drawn towards -1, so a word unlike every example is negative.
-    """
+    """Minimise ``|w|² / 2`` plus each example's cost times its squared hinge loss, in the landmarks' Nyström space."""
     landmarks = Landmarks(landmark_words)
     values, vectors = np.linalg.eigh(landmarks.kernel(landmark_words))
     whitening = vectors[:, values > 1e-6] / np.sqrt(values[values > 1e-6])
-    examples = np.column_stack([landmarks.kernel(words) @ whitening, np.ones(len(words))])
+    examples = landmarks.kernel(words) @ whitening
 
     is_active = np.ones(len(words), bool)
     for _ in range(NEWTON_STEPS):
         active = examples[is_active]
         scaled = active.T * (2 * costs[is_active])
-        weights = np.linalg.solve(scaled @ active + np.eye(examples.shape[1]), scaled @ (signs[is_active] + 1))
-        was_active, is_active = is_active, signs * (examples @ weights - 1) < 1
+        weights = np.linalg.solve(scaled @ active + np.eye(examples.shape[1]), scaled @ (signs[is_active] - BIAS))
+        was_active, is_active = is_active, signs * (examples @ weights + BIAS) < 1
         if np.array_equal(was_active, is_active):
             break
-    return KernelSvm(landmarks, whitening @ weights[:-1], weights[-1] - 1)
+    return KernelSvm(landmarks, whitening @ weights)

@@ -29,13 +29,12 @@ SLICE_BYTES = 12 << 20
 # So many single letters in a row are read as one word.
 SPELLED_LETTERS = 4
 STEM_LENGTHS = (4, 5, 6, 7)
-# The log-likelihood ratio from which a word's excess in toxic texts is not put down to chance.
-SIGNIFICANT = 9.0
 ROUNDS = 3
+LANDMARKS = 256
 MAX_WITNESSES = 400
 HARD_NEGATIVES = 1_500
 COST = 4.0
-VARIANT_COST = 1.0
+VARIANT_WEIGHT = 0.25
 # Margins are clipped to this range before calibration. A text without words has the lower end.
 MARGIN_RANGE = (-1.0, 1.0)
 # Calibration penalties: intercept, worst margin, second-worst margin, log of the number of words.
@@ -70,7 +69,7 @@ def _split_words(texts: pa.Array) -> _Words:
     for start, stop in zip(*(ends[stops - starts >= SPELLED_LETTERS] for ends in (starts, stops)), strict=True):
         word = "".join(distinct[index] for index in indexes[start:stop])
         indexes[start] = spelled.setdefault(word, len(distinct) + len(spelled))
-    return _Words([word or " " for word in distinct] + list(spelled), indexes, offsets)
+    return _Words([*distinct, *spelled], indexes, offsets)
 
 
 def _worst_two(words: _Words, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -107,7 +106,7 @@ class ToxicityModel:
         picked, worst = _worst_two(words, margins)
         scores = np.exp(-np.logaddexp(0, -(_evidence(words, worst) * self.calibration).sum(axis=1)))
         is_toxic = scores >= THRESHOLD
-        blamed = [words.distinct[at] if is_bad and at >= 0 else None for at, is_bad in zip(picked[0], is_toxic)]
+        blamed = [words.distinct[at] if at >= 0 else None for at in np.where(is_toxic, picked[0], -1)]
         columns = [pa.array(scores), pa.array(is_toxic.astype(np.int32)), pa.array(blamed, pa.string())]
         return pa.StructArray.from_arrays(columns, ["score", "predicted", "word"])
 
@@ -122,29 +121,31 @@ def _without_near_copies(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
     return np.array(sorted(families.values()), np.int64)
 
 
-def _text_counts(words: _Words, is_toxic: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each word, the number of toxic and of clean texts that hold a word of its group."""
-    rows = np.repeat(np.arange(len(is_toxic)), np.diff(words.offsets))
-    rows, found = np.divmod(np.unique(rows * len(groups) + groups[words.indexes]), len(groups))
-    return tuple(np.bincount(found[is_toxic[rows] == side], minlength=len(groups))[groups] for side in (True, False))
+def _text_counts(words: _Words, is_toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each distinct word, the number of toxic and of clean texts that hold it."""
+    rows, n_words = np.repeat(np.arange(len(is_toxic)), np.diff(words.offsets)), len(words.distinct)
+    rows, found = np.divmod(np.unique(rows * n_words + words.indexes), n_words)
+    return tuple(np.bincount(found[is_toxic[rows] == side], minlength=n_words) for side in (True, False))
 
 
 def _excess(toxic: np.ndarray, clean: np.ndarray, share: float) -> np.ndarray:
     """How unlikely it is by chance that toxic texts hold so many more than their ``share``; 0 unless most of all."""
-    total = toxic + clean
+    total = np.maximum(toxic + clean, 1)
     ratio = sum(n * np.log(np.maximum(n, 1) / (total * p)) for n, p in ((toxic, share), (clean, 1 - share)))
     return np.where(toxic * (1 - share) > 4 * clean * share, ratio, 0)
 
 
-def _suspicion(words: _Words, is_toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each word's counts of toxic and clean texts, and the highest excess of the word or one of its stems."""
-    toxic, clean = _text_counts(words, is_toxic, np.arange(len(words.distinct)))
-    share = (toxic.sum() + 1) / (toxic.sum() + clean.sum() + 2)
-    excess = _excess(toxic, clean, share)
+def _certainty(words: _Words, toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
+    """From 0 to 1, how sure the counts of each word, or of the rare words with its stem, make it an insult."""
+    share, names = (toxic.sum() + 1) / (toxic.sum() + clean.sum() + 2), pa.array(words.distinct)
+    # Among n words, chance alone gives some an excess of nearly log n.
+    significant, excess = np.log(len(names)) + 1, _excess(toxic, clean, share)
+    is_open = excess < significant
     for length in STEM_LENGTHS:
-        stems = pc.utf8_slice_codeunits(pa.array(words.distinct), 0, length).dictionary_encode().indices.to_numpy()
-        excess = np.maximum(excess, _excess(*_text_counts(words, is_toxic, stems), share))
-    return toxic, clean, np.where(toxic * (1 - share) > clean * share, excess, 0)
+        stems = pc.utf8_slice_codeunits(names, 0, length).dictionary_encode().indices.to_numpy()
+        excess = np.maximum(excess, _excess(*(np.bincount(stems, n * is_open)[stems] for n in (toxic, clean)), share))
+    excess *= (toxic * (1 - share) > clean * share) & (pc.utf8_length(names).to_numpy() > 0)
+    return np.minimum(excess / min(significant, excess.max() or 1), 1) ** 4
 
 
 def _variants(word: str) -> list[str]:
@@ -152,35 +153,42 @@ def _variants(word: str) -> list[str]:
     return [word[:at] + extra + word[at:] for at in range(1, min(len(word), 16)) for extra in (word[at], "x")]
 
 
-def _fit_svm(words: _Words, is_toxic: np.ndarray, n_landmarks: int) -> tuple[KernelSvm | None, np.ndarray]:
-    """Alternate between the SVM and its examples: the witnesses, and the clean words that it gets most wrong."""
-    toxic, clean, suspicion = _suspicion(words, is_toxic)
-    if not suspicion.any():
-        return None, np.full(len(suspicion), -np.inf)
-    certainty = np.minimum(suspicion / min(SIGNIFICANT, suspicion.max()), 1) ** 4
-    clean_words = np.flatnonzero(clean)
-    negatives = clean_words[np.argsort(-clean[clean_words], kind="stable")[: HARD_NEGATIVES // 3]]
-    known_clean = {words.distinct[at] for at in clean_words}
+def _highest(indexes: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
+    return indexes[np.argsort(-values[indexes], kind="stable")[:count]]
 
-    margins, hard = np.zeros(len(suspicion)), negatives[:0]
+
+def _fit_svm(words: _Words, is_toxic: np.ndarray) -> tuple[KernelSvm | None, np.ndarray]:
+    """Alternate between the SVM and its examples: the witnesses, and the clean words that it gets most wrong.
+
+    It returns the SVM and the margin of each distinct word.
+    """
+    toxic, clean = _text_counts(words, is_toxic)
+    names, certainty = np.array(words.distinct, object), _certainty(words, toxic, clean)
+    if not certainty.any():
+        return None, np.full(len(names), -np.inf)
+    weights, clean_words = np.sqrt(toxic) * certainty, np.flatnonzero(clean)
+    known_clean = set(names[clean_words])
+    negatives = _highest(clean_words, clean, HARD_NEGATIVES // 3)
+
+    margins, hard = np.zeros(len(names)), negatives[:0]
     for _ in range(ROUNDS):
-        witnesses = _worst_two(words, np.where(suspicion > 0, certainty + margins, -np.inf))[0][0][is_toxic]
+        witnesses = _worst_two(words, np.where(certainty > 0, certainty + margins, -np.inf))[0][0][is_toxic]
         witnesses = np.union1d(witnesses[witnesses >= 0], np.flatnonzero(certainty == 1))
-        weights = np.sqrt(toxic[witnesses]) * certainty[witnesses]
-        order = np.argsort(-weights, kind="stable")[: min(MAX_WITNESSES, np.count_nonzero(weights))]
-        positives = [words.distinct[at] for at in witnesses[order]]
-        sure = [word for word, at in zip(positives, witnesses[order], strict=True) if certainty[at] == 1 and not clean[at]]
-        variants = [variant for word in sure[: n_landmarks // 2] for variant in _variants(word) if variant not in known_clean]
-
+        positives = _highest(witnesses[weights[witnesses] > 0], weights, MAX_WITNESSES)
+        sure = positives[(certainty[positives] == 1) & (clean[positives] == 0)][: LANDMARKS // 2]
+        variants = [variant for word in names[sure] for variant in _variants(word) if variant not in known_clean]
         negatives = np.union1d(negatives, hard)
-        examples = [*positives, *variants, *(words.distinct[at] for at in negatives)]
-        signs = np.repeat([1.0, -1.0], [len(positives) + len(variants), len(negatives)])
-        costs = np.concatenate([COST * weights[order], np.full(len(variants), VARIANT_COST), COST * np.sqrt(clean[negatives])])
-        landmarks = [*positives[: n_landmarks * 2 // 3], *(words.distinct[at] for at in hard)][:n_landmarks]
-        svm = fit_svm(examples, signs, costs, landmarks)
+
+        svm = fit_svm(
+            [*names[positives], *variants, *names[negatives]],
+            np.repeat([1.0, -1.0], [len(positives) + len(variants), len(negatives)]),
+            COST * np.concatenate([weights[positives], np.full(len(variants), VARIANT_WEIGHT), np.sqrt(clean[negatives])]),
+            [*names[positives[: LANDMARKS * 2 // 3]], *names[hard]][:LANDMARKS],
+        )
         margins = svm.margins(words.distinct)
-        worst = clean_words[np.argsort(-margins[clean_words], kind="stable")[:HARD_NEGATIVES]]
-        hard = np.concatenate([hard[: n_landmarks // 4], np.setdiff1d(worst, hard[: n_landmarks // 4], assume_unique=True)])
+        # The hardest clean words so far stay landmarks, or the next round would get them wrong again.
+        hard = hard[: LANDMARKS // 4]
+        hard = np.concatenate([hard, _highest(np.setdiff1d(clean_words, hard), margins, HARD_NEGATIVES)])
     return svm, margins
 
 
@@ -196,6 +204,18 @@ def _calibrate(evidence: np.ndarray, is_toxic: np.ndarray, weights: np.ndarray)
     return coefficients
 
 
+def _fit(texts: pa.Array, is_toxic: np.ndarray, rates: dict[str, float]) -> ToxicityModel:
+    """Fit to a sample whose classes were drawn at these rates."""
+    if is_toxic.all() or not is_toxic.any():
+        return ToxicityModel(None, np.array([np.log((is_toxic.sum() + 0.5) / ((~is_toxic).sum() + 1)), 0, 0, 0]))
+    kept = _without_near_copies(texts, is_toxic)
+    words, is_toxic = _split_words(texts.take(kept)), is_toxic[kept]
+    svm, margins = _fit_svm(words, is_toxic)
+    weights = np.where(is_toxic, 1 / rates["1"], 1 / rates["0"])
+    evidence = _evidence(words, _worst_two(words, margins)[1])
+    return ToxicityModel(svm, _calibrate(evidence, is_toxic, weights / weights.mean()))
+
+
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
@@ -204,28 +224,19 @@ def fit_toxicity(
     label: str = "toxic",
     max_examples: int = 4_000,
     max_chars: int = 50_000,
-    n_landmarks: int = 256,
 ) -> ToxicityModel:
     """Fit to the sentences or longer texts of ``docs`` that ``labels`` marks as toxic (1) or clean (0).
 
     The sample holds at most ``max_examples`` texts of up to ``max_chars`` characters, half from each
-    class. Other labels, null keys and labels without a text are left out. A text with both labels
+    class. Other labels, null keys and texts without a letter are left out. A text with both labels
     is an example of each. With one class or none, every text gets the smoothed share of toxic ones.
     """
     marked = labels.select(column(key).alias("key"), column(label).cast("int").alias("label"))
     sample, rates = balanced_sample(marked.where(F.col("label").isin(0, 1)), "key", max_examples)
     rows = docs.select(column(key).alias("key"), text_of(text).alias("text")).join(F.broadcast(sample), "key")
-    rows = rows.where(F.length("text") <= max_chars).select("text", "label").distinct()
+    rows = rows.where((F.length("text") <= max_chars) & F.col("text").rlike(r"\p{L}")).select("text", "label").distinct()
     texts, classes = collect_examples(rows.orderBy(F.xxhash64("text"), "label").limit(max_examples))
-    is_toxic = np.array(classes, bool)
-    if is_toxic.all() or not is_toxic.any():
-        return ToxicityModel(None, np.array([np.log((is_toxic.sum() + 0.5) / ((~is_toxic).sum() + 1)), 0, 0, 0]))
-
-    kept = _without_near_copies(texts, is_toxic)
-    words, is_toxic = _split_words(texts.take(kept)), is_toxic[kept]
-    svm, margins = _fit_svm(words, is_toxic, n_landmarks)
-    weights = np.where(is_toxic, 1 / rates["1"], 1 / rates["0"])
-    return ToxicityModel(svm, _calibrate(_evidence(words, _worst_two(words, margins)[1]), is_toxic, weights / weights.mean()))
+    return _fit(texts, np.array(classes, bool), rates)
 
 
 def _scorer(model: ToxicityModel) -> Callable:
