@@ -4,6 +4,9 @@ A word is a contiguous array of parts beside an array of the merge ranks of adja
 step scans for the lowest rank, deletes that boundary and refreshes the two ranks next to it. Words
 with equally many parts are the rows of one matrix and take their steps together, and each distinct
 word of a batch is merged once.
+
+Letters and digits are those of the installed ``regex``. Only around characters that are newer than
+the Unicode tables of another implementation can the two split words differently.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
@@ -282,7 +285,7 @@ def decode(rows: DataFrame, tokenizer: Tokenizer, key: str = "doc_id", token_ids
         offsets = offsets_of(pc.list_value_length(lists).to_numpy())
         return tokenizer.decode(lists.flatten().fill_null(-1).to_numpy(), offsets)
 
-    ids: Column = column(token_ids)
+    ids = column(token_ids)
     if isinstance(rows.select(ids).schema[0].dataType, BinaryType):
         whole = F.substring(ids, 1, F.length(ids) - F.length(ids) % _ID_TYPE.itemsize)
         decoded = batch_function(from_packed, "string")(F.coalesce(whole, F.lit(b"")))

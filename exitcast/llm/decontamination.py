@@ -137,11 +137,11 @@ class _PassageIndex:
         found = [np.empty((2, 0), np.int64)]
         for start in range(0, len(letters), POSITIONS_AT_ONCE):
             window = letters[start : start + POSITIONS_AT_ONCE + self.rule.passage_chars + self.overlap]
-            for bands, counts in _summed(self._band_counts(window)):
-                passages = bands >> (32 - self.band_bits)
-                is_kept = counts >= self.bounds[passages]
-                diagonals = (bands[is_kept] - 1 << self.band_bits) - (passages[is_kept] << 32)
-                found.append(np.stack([passages[is_kept], diagonals + start - self.rule.passage_chars]))
+            bands, counts = _summed(self._band_counts(window))
+            passages = bands >> (32 - self.band_bits)
+            is_kept = counts >= self.bounds[passages]
+            diagonals = ((bands[is_kept] - 1) << self.band_bits) - (passages[is_kept] << 32)
+            found.append(np.stack([passages[is_kept], diagonals + start - self.rule.passage_chars]))
         return tuple(np.concatenate(found, axis=1))
 
     def align(self, letters: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
@@ -173,24 +173,24 @@ class _PassageIndex:
 
         passages, diagonals = self.candidates(letters)
         blocks = (slice(at, at + BANDS_AT_ONCE) for at in range(0, len(passages), BANDS_AT_ONCE))
-        found = np.concatenate([np.empty((0, 4), np.int64), *(self.align(letters, passages[b], diagonals[b]) for b in blocks)])
+        aligned = (self.align(letters, passages[block], diagonals[block]) for block in blocks)
+        found = np.concatenate([np.empty((0, 4), np.int64), *aligned])
         items, starts, ends, edits = found.T
         rows = np.searchsorted(firsts + shifts, starts + gap, "right") - 1
         rows -= ends <= (firsts + shifts)[rows]
-        starts, lasts = (places[np.clip(at - shifts[rows], firsts[rows], firsts[rows + 1] - 1)] for at in (starts, ends - 1))
+        within_text = firsts[rows], firsts[rows + 1] - 1
+        starts, lasts = (places[np.clip(at - shifts[rows], *within_text)] for at in (starts, ends - 1))
         spans = starts - origins[rows], np.minimum(lasts + 1, origins[rows + 1] - 1) - origins[rows]
         return _stretches(len(texts), np.column_stack([rows, items, *spans, edits]))
 
 
-def _summed(counted: Iterator[tuple[np.ndarray, np.ndarray]]) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Add up several tables of keys and counts. The result is a list of one table, or of none."""
-    total = []
-    for keys, counts in counted:
-        if total:
-            keys, place = np.unique(np.concatenate([total[0][0], keys]), return_inverse=True)
-            counts = np.bincount(place, np.concatenate([total[0][1], counts]))
-        total = [(keys, counts)]
-    return total
+def _summed(counted: Iterator[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Add up any number of tables of keys and counts."""
+    keys, counts = next(counted, np.empty((2, 0), np.int64))
+    for more_keys, more_counts in counted:
+        keys, place = np.unique(np.concatenate([keys, more_keys]), return_inverse=True)
+        counts = np.bincount(place, np.concatenate([counts, more_counts]))
+    return keys, counts
 
 
 def _stretches(n_texts: int, matches: np.ndarray) -> pa.Array:

@@ -33,7 +33,14 @@ TOKEN_FAMILIES = {
 UNSHOWN = frozenset("script style title textarea noscript template iframe svg select".split())
 RULES = frozenset(("hr",))
 # Open elements that a start tag closes, since their end tags are optional.
-CLOSED_BY = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("td", "th", "tr")}
+CLOSED_BY = {
+    "li": ("li",),
+    "dt": ("dt", "dd"),
+    "dd": ("dt", "dd"),
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+    "tr": ("td", "th", "tr"),
+}
 
 FLAGS = (*TAG_FAMILIES, *(f"{name}_token" for name in TOKEN_FAMILIES), "hidden", "text")
 MEASURES = (
@@ -72,7 +79,9 @@ _BOILERPLATE = sum(_BIT[name] for name in FLAGS if name in ("chrome", "form", "h
 
 # Every branch also ends at the end of the page, so damaged markup is read in linear time.
 _MARKUP = re.compile(
-    r"""<(?:!--.*?(?:-->|\Z)|(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)(?:>|\Z)|[!?/][^>]*+>?)""",
+    r"<!--.*?(?:-->|\Z)"
+    r"""|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)(?:>|\Z)"""
+    r"|<[!?/][^>]*+>?",
     re.DOTALL,
 )
 _NAMING = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
@@ -143,7 +152,8 @@ class Forest:
                     while n_open.get(tag) and close() != tag:
                         pass
                     continue
-                while opened[-1][0] == "p" and tag not in ("button", "label") or opened[-1][0] in CLOSED_BY.get(tag, ()):
+                ended = CLOSED_BY.get(tag, ()) if tag in ("button", "label") else ("p", *CLOSED_BY.get(tag, ()))
+                while opened[-1][0] in ended:
                     close()
                 if tag not in RULES:
                     n_open[tag] += 1

@@ -7,7 +7,7 @@ sidebar is never kept, and a doubtful wrapper is kept for the sake of the articl
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -132,7 +132,9 @@ def fit_extractor(
         return _exported(trees.fit(examples), depth)
 
 
-def extract_main_text(pages: DataFrame, extractor: Extractor, keep: tuple[str, ...] = ("page_id",), html: str = "html") -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, extractor: Extractor, keep: Sequence[str] = ("page_id",), html: str = "html"
+) -> DataFrame:
     """One row per input row, without a shuffle: the columns of ``keep``, the main ``text`` and its ``n_chars``.
 
     Blocks come in page order with a blank line between them. A null page, or one without main

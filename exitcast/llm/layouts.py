@@ -24,6 +24,15 @@ PARTS = {
     "comments": ("section", "comments", "post-comments", "comment-list", "discussion", "replies"),
     "article": ("article", "content", "post", "entry-content", "article-body", "story", "main"),
 }
+BODY_WRAPPERS = ("<div>{}</div>", "<section>{}</section>", '<div class="text">{}</div>')
+PAGE_WRAPPERS = (
+    "{}",
+    "{}",
+    "<div>{}</div>",
+    "<main>{}</main>",
+    '<div id="content">{}</div>',
+    '<div class="has-sidebar">{}</div>',
+)
 SEMANTIC, NAMED, BARE = "semantic", "named", "bare"
 
 
@@ -72,15 +81,20 @@ class _Page:
     def comment(self) -> str:
         tag = self.random.choice(["div", "div", "li", "article", "p"])
         name = self.random.choice(["", ' class="comment"', ' class="comment-body"'])
-        return f"<{tag}{name}>{self.link() * self.chance(0.5)}{self.prose(25) if tag != 'p' else self.words(25)}</{tag}>"
+        author = self.link() * self.chance(0.5)
+        return f"<{tag}{name}>{author}{self.prose(25) if tag != 'p' else self.words(25)}</{tag}>"
 
     def boilerplate(self, part: str, is_marked: bool = False) -> str:
         heading = f"<h3>{self.words(2)}</h3>" * self.chance(0.5)
         inner = {
             "menu": self.links,
-            "masthead": lambda: self.random.choice([heading, self.link(), self.prose(5)]) + self.links() * self.chance(0.5),
+            "masthead": lambda: (
+                self.random.choice([heading, self.link(), self.prose(5)]) + self.links() * self.chance(0.5)
+            ),
             "footer": lambda: self.prose(12) + self.links() * self.chance(0.4),
-            "sidebar": lambda: heading + (self.links(4) if self.chance(0.6) else self.several(lambda: self.prose(20), 1, 3)),
+            "sidebar": lambda: (
+                heading + (self.links(4) if self.chance(0.6) else self.several(lambda: self.prose(20), 1, 3))
+            ),
             "notice": lambda: self.prose(18) + f"<button>{self.words(1)}</button>" * self.chance(0.6),
             "advert": lambda: self.prose(12),
             "form": lambda: f"{self.prose(8)}<label>{self.words(1)}</label><input><button>{self.words(1)}</button>",
@@ -109,7 +123,8 @@ class _Page:
             rows = self.several(lambda: f"<tr>{self.block('td', 2)}{self.block('td', 2)}</tr>", 1, 3)
             return f"<table>{rows}</table>"
         if kind == "inset":
-            return self.boilerplate(self.random.choice(["advert", "sidebar", "form", "notice", "hidden"]), is_marked=True)
+            part = self.random.choice(["advert", "sidebar", "form", "notice", "hidden"])
+            return self.boilerplate(part, is_marked=True)
         return self.block(tag, typical, 1.3)
 
     def article(self) -> str:
@@ -122,7 +137,7 @@ class _Page:
         most = 2 if is_stub else self.random.choices([10, 100], [19, 1])[0]
         body = self.block(tag, typical) + self.several(lambda: self.article_piece(typical, tag), 0, most)
         if self.chance(0.25):
-            body = self.random.choice(["<div>{}</div>", "<section>{}</section>", '<div class="text">{}</div>']).format(body)
+            body = self.random.choice(BODY_WRAPPERS).format(body)
         ending = "".join(self.boilerplate(part, is_marked=True) for part in ("footer", "comments") if self.chance(0.12))
         return self.wrap("article", title + body + ending)
 
@@ -132,9 +147,9 @@ class _Page:
     def render(self) -> str:
         middle = self.some(sidebar=0.15, advert=0.4) + (self.article() if self.chance(0.97) else "")
         middle += self.some(comments=0.3, sidebar=0.35, advert=0.2, form=0.15)
-        wrappers = ["{}", "{}", "<div>{}</div>", "<main>{}</main>", '<div id="content">{}</div>', '<div class="has-sidebar">{}</div>']
-        middle = self.random.choice(wrappers).format(middle)
-        page = self.some(notice=0.25, masthead=0.5, menu=0.85) + middle + self.some(footer=0.9, notice=0.15, hidden=0.05)
+        middle = self.random.choice(PAGE_WRAPPERS).format(middle)
+        page = self.some(notice=0.25, masthead=0.5, menu=0.85) + middle
+        page += self.some(footer=0.9, notice=0.15, hidden=0.05)
         return f"<html><body>{self.random.choice(['{}', '{}', '<div>{}</div>']).format(page)}</body></html>"
 
 

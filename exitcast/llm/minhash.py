@@ -81,12 +81,15 @@ def _packed(values: Column, scheme: Scheme) -> Column:
 
     def word(first: Column) -> Column:
         own = F.slice(values, first, per_word)
-        return F.aggregate(own, F.lit(0).cast("bigint"), lambda so_far, bits: F.shiftleft(so_far, scheme.bits).bitwiseOR(bits))
+        empty = F.lit(0).cast("bigint")
+        return F.aggregate(own, empty, lambda so_far, bits: F.shiftleft(so_far, scheme.bits).bitwiseOR(bits))
 
     return F.transform(F.lit(list(range(1, scheme.bins + 1, per_word))), word)
 
 
-def with_fingerprint(docs: DataFrame, text: str = "text", name: str = "fingerprint", scheme: Scheme = Scheme()) -> DataFrame:
+def with_fingerprint(
+    docs: DataFrame, text: str = "text", name: str = "fingerprint", scheme: Scheme = Scheme()
+) -> DataFrame:
     """Add the fingerprint of the whole text as an array of 64-bit words, row by row and without a shuffle.
 
     Words end at white space and are lower-cased. A text with fewer words than a shingle is one

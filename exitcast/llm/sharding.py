@@ -40,7 +40,8 @@ def _write_files(rows: DataFrame, folder: str) -> list[Row]:
     spark = rows.sparkSession
     rows.write.option("maxRecordsPerFile", ROWS_PER_FILE).partitionBy("shard").parquet(f"{folder}/data")
     stored = spark.read.schema("size bigint, shard int").parquet(literal(f"{folder}/data"))
-    files = stored.groupBy(F.col(_FILE).alias("file"), "shard").agg(F.count("*").alias("n_rows"), F.sum("size").alias("n_bytes"))
+    by_file = stored.groupBy(F.col(_FILE).alias("file"), "shard")
+    files = by_file.agg(F.count("*").alias("n_rows"), F.sum("size").alias("n_bytes"))
     return collect_at_most(files, MAX_FILES, "files")
 
 
@@ -51,7 +52,8 @@ def _write_manifest(spark: SparkSession, files: Sequence[Row], schema: StructTyp
 
 
 def _read_manifest(spark: SparkSession, folder: str) -> tuple[list[Row], StructType]:
-    files = collect_at_most(spark.read.schema(MANIFEST_SCHEMA).parquet(literal(f"{folder}/manifest")), MAX_FILES, "files")
+    manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(literal(f"{folder}/manifest"))
+    files = collect_at_most(manifest, MAX_FILES, "files")
     described = spark.read.schema("json string").parquet(literal(f"{folder}/schema")).first().json
     return sorted(files), StructType.fromJson(json.loads(described))
 
@@ -61,7 +63,8 @@ def _read_files(spark: SparkSession, files: Sequence[str], schema: StructType) -
     stored = StructType().add("size", "long").add("row", schema)
     if not files:
         return spark.createDataFrame([], stored.add("file", "string").add("line", "long"))
-    rows = spark.read.schema(stored).option("recursiveFileLookup", "true").parquet(*(literal(unquote(file)) for file in files))
+    paths = (literal(unquote(file)) for file in files)
+    rows = spark.read.schema(stored).option("recursiveFileLookup", "true").parquet(*paths)
     return rows.select("size", "row", F.col(_FILE).alias("file"), F.col("_metadata.row_index").alias("line"))
 
 

@@ -85,7 +85,8 @@ def _probes(prints: DataFrame, balls: list[dict]) -> DataFrame:
     flips = F.inline(constant(balls, "array<struct<segment:int,mask:bigint,flip:bigint>>"))
     own = F.col("fingerprint").bitwiseAND(F.col("mask"))
     bucket = own.bitwiseXOR(F.col("flip"))
-    return prints.select("fingerprint", flips).where(bucket <= own).select("segment", bucket.alias("bucket"), "fingerprint")
+    probes = prints.select("fingerprint", flips).where(bucket <= own)
+    return probes.select("segment", bucket.alias("bucket"), "fingerprint")
 
 
 def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,7 +116,8 @@ def fingerprint_links(prints: DataFrame, max_distance: int = MAX_DISTANCE, segme
         .agg(F.collect_list("fingerprint").alias("stored"))
         .select(*bucket, "stored")
     )
-    near = F.filter("stored", lambda other: F.bit_count(other.bitwiseXOR(F.col("fingerprint"))).between(1, max_distance))
+    own = F.col("fingerprint")
+    near = F.filter("stored", lambda other: F.bit_count(other.bitwiseXOR(own)).between(1, max_distance))
     fetched = _probes(prints, balls).join(tables, bucket).select("fingerprint", near.alias("near"))
     return fetched.where(F.size("near") > 0).mapInArrow(_as_stars, "node bigint, root bigint")
 

@@ -182,7 +182,7 @@ def _fit_svm(words: _Words, is_toxic: np.ndarray) -> tuple[KernelSvm | None, np.
         svm = fit_svm(
             [*names[positives], *variants, *names[negatives]],
             np.repeat([1.0, -1.0], [len(positives) + len(variants), len(negatives)]),
-            COST * np.concatenate([weights[positives], np.full(len(variants), VARIANT_WEIGHT), np.sqrt(clean[negatives])]),
+            COST * np.concatenate([weights[positives], [VARIANT_WEIGHT] * len(variants), np.sqrt(clean[negatives])]),
             [*names[positives[: LANDMARKS * 2 // 3]], *names[hard]][:LANDMARKS],
         )
         margins = svm.margins(words.distinct)
@@ -234,7 +234,8 @@ def fit_toxicity(
     marked = labels.select(column(key).alias("key"), column(label).cast("int").alias("label"))
     sample, rates = balanced_sample(marked.where(F.col("label").isin(0, 1)), "key", max_examples)
     rows = docs.select(column(key).alias("key"), text_of(text).alias("text")).join(F.broadcast(sample), "key")
-    rows = rows.where((F.length("text") <= max_chars) & F.col("text").rlike(r"\p{L}")).select("text", "label").distinct()
+    is_usable = (F.length("text") <= max_chars) & F.col("text").rlike(r"\p{L}")
+    rows = rows.where(is_usable).select("text", "label").distinct()
     texts, classes = collect_examples(rows.orderBy(F.xxhash64("text"), "label").limit(max_examples))
     return _fit(texts, np.array(classes, bool), rates)
 

@@ -36,6 +36,11 @@ def _digest(host: Column, path: Column) -> Column:
     return F.unhex(F.sha2(F.concat(host, F.lit("#"), path), 256))
 
 
+def _site() -> Column:
+    """All that the rules can see of a URL, as a key of fixed size."""
+    return _digest(F.col("host"), F.col("stem"))
+
+
 def _compiled(rules: DataFrame) -> DataFrame:
     host, path = _lower_ascii(column("host").cast("string")), F.coalesce(column("path").cast("string"), F.lit(""))
     verdict = F.lower(F.trim(column("verdict").cast("string")))
@@ -63,10 +68,11 @@ def _best_rules(sites: DataFrame, rules: DataFrame, shapes: list[dict], prefix_b
         rule.alias("rule"),
         "verdict",
     )
-    listed = rules.select(F.substring(digest, 1, prefix_bytes).alias("prefix"), digest.alias("listed"), precedence.alias("match"))
+    prefix = F.substring(digest, 1, prefix_bytes)
+    listed = rules.select(prefix.alias("prefix"), digest.alias("listed"), precedence.alias("match"))
     hits = lookup(expressions, listed, ["prefix"], F.concat("host", "stem"), "inner")
     best = hits.where(F.col("digest") == F.col("listed")).groupBy("host", "stem").agg(F.max("match").alias("match"))
-    return best.select(F.sha2(F.concat_ws("#", "host", "stem"), 256).alias("site"), "match.rule", "match.verdict")
+    return best.select(_site().alias("site"), "match.rule", "match.verdict")
 
 
 def judge_urls(
@@ -92,12 +98,14 @@ def judge_urls(
     if default not in (ALLOW, BLOCK):
         raise ValueError(f"The default verdict must be {ALLOW!r} or {BLOCK!r}")
     rules = _compiled(rules)
-    shapes = rules.select(F.size(_labels(F.col("host"))).alias("n_labels"), F.length("path").alias("n_chars")).distinct()
-    shapes = [shape.asDict() for shape in collect_at_most(shapes, MAX_RULE_SHAPES, "shapes of rule")]
+    shape = F.size(_labels(F.col("host"))).alias("n_labels"), F.length("path").alias("n_chars")
+    shapes = rules.select(*shape).distinct()
+    shapes = [row.asDict() for row in collect_at_most(shapes, MAX_RULE_SHAPES, "shapes of rule")]
 
     host, path = (F.regexp_extract(text_of(url), _HOST_AND_PATH, group) for group in (1, 2))
     rows = pages.select(column(key).alias("key"), _lower_ascii(host).alias("host"), path.alias("path"))
-    rows = rows.withColumn("stem", F.substring("path", 1, max((shape["n_chars"] for shape in shapes), default=0)))
+    rows = rows.withColumn("stem", F.substring("path", 1, max((each["n_chars"] for each in shapes), default=0)))
     best = _best_rules(rows.select("host", "stem").distinct(), rules, shapes, prefix_bytes)
-    judged = lookup(rows.withColumn("site", F.sha2(F.concat_ws("#", "host", "stem"), 256)), best, ["site"], F.col("key"))
-    return judged.select(F.col("key").alias(key), "host", "path", "rule", F.coalesce("verdict", F.lit(default)).alias("verdict"))
+    judged = lookup(rows.withColumn("site", _site()), best, ["site"], F.col("key"))
+    verdict = F.coalesce("verdict", F.lit(default))
+    return judged.select(F.col("key").alias(key), "host", "path", "rule", verdict.alias("verdict"))
