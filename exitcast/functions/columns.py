@@ -105,6 +105,12 @@ def utc_date(name: str) -> Column:
     return F.date_from_unix_date(days.cast("int"))
 
 
+def utc_month_number(name: str) -> Column:
+    """A timestamp's UTC month, counted from January of the year 0."""
+    day = utc_date(name)
+    return F.year(day) * 12 + F.month(day) - 1
+
+
 def utc_month(name: str) -> Column:
     """The first day of a timestamp's UTC month."""
     return F.trunc(utc_date(name), "month")

@@ -35,8 +35,16 @@ def hot_keys(df: DataFrame, key: str) -> list:
     return list(df.stat.freqItems([key], HOT_SHARE).first()[0])
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, hot: Sequence, spread_by: str) -> DataFrame:
-    """Left join to a table with one row per key, however large either side is.
+def lookup_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    hot: Sequence,
+    spread_by: str,
+    also_on: Sequence[str] = (),
+    how: str = "left",
+) -> DataFrame:
+    """Join to a table with few rows per key, however large either side is.
 
     The facts of a ``hot`` key are spread over ``SALTS`` tasks by their ``spread_by`` column, and
     only those keys' lookup rows are copied.
@@ -45,4 +53,4 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, hot: Sequence, sp
     salt = F.when(is_hot, F.pmod(F.hash(spread_by), F.lit(SALTS))).otherwise(0)
     salts = F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0))
     salted = facts.withColumn("salt", salt)
-    return salted.join(lookup.withColumn("salt", F.explode(salts)), [key, "salt"], "left").drop("salt")
+    return salted.join(lookup.withColumn("salt", F.explode(salts)), [key, *also_on, "salt"], how).drop("salt")

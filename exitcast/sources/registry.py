@@ -52,6 +52,10 @@ class Registry:
         """Only the models whose ``saved_models`` row meets the condition."""
         return replace(self, saved_models=self.saved_models.where(condition))
 
+    def only(self, model_ids: Sequence[int]) -> Registry:
+        """Only these models, and only their nodes and weights."""
+        return Registry(*(getattr(self, name).where(F.col("model_id").isin(list(model_ids))) for name in SCHEMAS))
+
     def live(self) -> Registry:
         """Only the models in production."""
         return self.where(F.col("stage") == "live")

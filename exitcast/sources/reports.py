@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from exitcast.functions.csv_text import CSV_DIALECT
-from exitcast.sources.storage import literal, replacing
+from exitcast.sources.storage import literal, write_output
 
 REPORT_SCHEMA = "model string, metric string, item string, value double"
 SEPARATOR = "/"
@@ -37,7 +37,7 @@ def write_report(report: DataFrame, path: str) -> None:
     """Write a report to the folder ``path``, in place of an earlier one."""
     key = F.concat_ws(SEPARATOR, *(_escaped(name) for name in report.columns if name != "value"))
     records = report.select(key.alias("key"), _plain(F.col("value")).alias("value"))
-    replacing(records, path).options(**DIALECT).csv(path)
+    write_output(records, path, lambda writer, folder: writer.options(**DIALECT).csv(folder))
 
 
 def read_report(spark: SparkSession, path: str, schema: StructType | str = REPORT_SCHEMA) -> DataFrame:

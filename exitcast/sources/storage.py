@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from datetime import UTC, datetime
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 # What Spark leaves in a folder that it has written to.
-SPARK_OUTPUT = "{part-*,_SUCCESS,_temporary,.*}"
-# Where replaced outputs go. Readers of Parquet and CSV pass over names that start with an underscore.
+SPARK_OUTPUT = "{part-*,part=*,_SUCCESS,_temporary,.*}"
+# Where replaced outputs go, and where their successors wait until they are whole. Readers of Parquet
+# and CSV pass over names that start with an underscore.
 REPLACED = "_replaced"
+STAGED = "_staged"
 
 
 def _locate(spark: SparkSession, path: str):
@@ -46,6 +49,11 @@ def any_match(spark: SparkSession, folder: str, pattern: str) -> bool:
     return len(_matches(spark, f"{literal(folder)}/{pattern}")) > 0
 
 
+def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths in ``folder`` that match a glob pattern."""
+    return [status.getPath().toString() for status in _matches(spark, f"{literal(folder)}/{pattern}")]
+
+
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     """The names of the folders in ``parent`` that Spark has written to the end."""
     return [status.getPath().getParent().getName() for status in _matches(spark, f"{literal(parent)}/*/_SUCCESS")]
@@ -65,29 +73,50 @@ def holds_output(spark: SparkSession, path: str) -> bool:
     return n_entries > 0
 
 
-def make_room(df: DataFrame, path: str) -> None:
-    """Clear ``path`` for ``df`` by moving an earlier output to ``_replaced`` beside it, unless ``df`` reads it."""
-    spark = df.sparkSession
-    if not holds_output(spark, path):
-        return
-    folder = qualified(spark, path)
-    if _reads_from(df, folder):
+def _must_replace(df: DataFrame, path: str) -> bool:
+    """Whether an earlier output lies in ``path``. One that ``df`` reads is refused."""
+    is_taken = holds_output(df.sparkSession, path)
+    if is_taken and _reads_from(df, qualified(df.sparkSession, path)):
         raise FileExistsError(f"{path} is an input of what is to be written there; choose another path")
+    return is_taken
+
+
+def _beside(spark: SparkSession, path: str, folder: str) -> str:
+    parent, _, name = qualified(spark, path).rpartition("/")
+    return f"{parent}/{folder}/{name}-{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
 
-    parent, _, name = folder.rpartition("/")
-    filesystem, aside = _locate(spark, f"{parent}/{REPLACED}/{name}-{datetime.now(UTC):%Y%m%dT%H%M%S.%f}")
-    filesystem.mkdirs(aside.getParent())
-    if not filesystem.rename(_locate(spark, folder)[1], aside):
-        raise OSError(f"Could not move the earlier output in {path} aside")
 
+def _move(spark: SparkSession, path: str, target: str) -> None:
+    filesystem, located = _locate(spark, target)
+    filesystem.mkdirs(located.getParent())
+    if not filesystem.rename(_locate(spark, path)[1], located):
+        raise OSError(f"Could not move {path} to {target}")
 
-def replacing(df: DataFrame, path: str) -> DataFrameWriter:
-    """A writer whose output takes the place of an earlier one in ``path``, and is marked once finished."""
-    make_room(df, path)
-    return df.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+
+def make_room(df: DataFrame, path: str) -> None:
+    """Clear ``path`` for ``df`` by moving an earlier output to ``_replaced`` beside it."""
+    if _must_replace(df, path):
+        _move(df.sparkSession, path, _beside(df.sparkSession, path, REPLACED))
+
+
+def write_output(
+    df: DataFrame, path: str, save: Callable[[DataFrameWriter, str], None] = DataFrameWriter.parquet
+) -> None:
+    """Have ``save`` write ``df`` to ``path``, and mark the folder once it is finished.
+
+    An earlier output stays in place until the new one is whole, so a rerun that fails loses nothing.
+    """
+    spark = df.sparkSession
+    writer = df.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    if not _must_replace(df, path):
+        return save(writer, path)
+    staged = _beside(spark, path, STAGED)
+    save(writer, staged)
+    _move(spark, path, _beside(spark, path, REPLACED))
+    _move(spark, staged, path)
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Store ``df`` as Parquet in place of an earlier run's table, and return the table as stored."""
-    replacing(df, path).parquet(path)
+    write_output(df, path)
     return df.sparkSession.read.schema(df.schema).parquet(literal(path))

@@ -1,72 +1,66 @@
 """Watch models and data from their feeds.
 
 Rows come weeks late and some come twice. No watermark is set, because it would drop the late ones:
-the streams remember every id instead, and revise the figures that a late row belongs to.
+each batch is checked for copies instead, and its figures are merged into those of the same day or month.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from exitcast.functions.columns import is_class, name_at, utc_date, utc_month
+from exitcast.functions.columns import is_class, name_at, utc_date, utc_month, utc_month_number
 from exitcast.functions.scores import cell_accuracy, confusion_cells
-from exitcast.operators.keyed import latest_per_key
 from exitcast.operators.profile import column_values, value_summary
 from exitcast.runtime import scratch_folder
 from exitcast.sources.tables import PREDICTIONS_SCHEMA, UPDATES_SCHEMA, table_path
 from exitcast.spec import FEATURES
-from exitcast.streaming.feeds import CATCH_UP, Pace, first_deliveries, read_feed, run_stream
-from exitcast.streaming.tables import MergedTable
+from exitcast.streaming.feeds import CATCH_UP, Pace, read_feed, run_stream
+from exitcast.streaming.tables import Deliveries, MergedTable
 
+Step = Callable[[DataFrame], DataFrame]
+DAY = ("model", "score_date")
+MONTH = ("month_start", "feature")
 
-def _keep_current(figures: DataFrame, keys: Sequence[str], name: str, output_dir: str, pace: Pace) -> DataFrame:
-    """Upsert the rows of a streaming aggregation that each batch revises, and return the table."""
-    spark = figures.sparkSession
 
-    def stamped(rows: DataFrame, batch_id: int) -> DataFrame:
-        return rows.withColumn("revised_in", F.lit(batch_id).cast("bigint"))
+def _keep_current(feed: DataFrame, key: str, summarise: Step, merge: Step, path: str, pace: Pace) -> DataFrame:
+    """Merge the figures of each batch's new rows into the table at ``path``, and return the table."""
+    spark, output_dir = feed.sparkSession, path.rpartition("/")[0]
+    deliveries = Deliveries(spark, f"{output_dir}/received", feed.schema, key)
+    table = MergedTable(spark, path, summarise(feed).schema, merge)
+    writer = feed.writeStream.foreachBatch(lambda batch, i: table.upsert(summarise(deliveries.take(batch, i)[0]), i))
+    run_stream(spark, writer, output_dir, pace)
+    return table.read()
 
-    merge = partial(latest_per_key, keys=keys, order=["revised_in"])
-    table = MergedTable(spark, f"{output_dir}/{name}", stamped(figures, 0).schema, merge)
-    writer = figures.writeStream.outputMode("update")
-    run_stream(spark, writer.foreachBatch(lambda batch, i: table.upsert(stamped(batch, i), i)), output_dir, pace)
-    return table.read().drop("revised_in")
+
+def _daily_confusion(tested: DataFrame) -> DataFrame:
+    return tested.groupBy(*DAY).agg(*confusion_cells()).withColumn("accuracy", cell_accuracy())
+
+
+def _merge_confusion(figures: DataFrame) -> DataFrame:
+    cells = (F.sum(name).alias(name) for name in ("tn", "fp", "fn", "tp"))
+    return figures.groupBy(*DAY).agg(*cells).withColumn("accuracy", cell_accuracy())
 
 
 def run_daily_confusion(
     spark: SparkSession, predictions_path: str, output_dir: str, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each model's confusion counts and accuracy per UTC day of scoring in ``daily_confusion``."""
+    times = utc_date("scored_at").alias("score_date"), utc_month_number("scored_at").alias("period")
     tested = (
         read_feed(spark, predictions_path, PREDICTIONS_SCHEMA, pace)
         .where((F.col("split") == "test") & is_class("label") & is_class("prediction"))
-        .select("prediction_id", "model", utc_date("scored_at").alias("score_date"), "label", "prediction")
-    )
-    daily = (
-        first_deliveries(tested, "prediction_id")
-        .groupBy("model", "score_date")
-        .agg(*confusion_cells())
-        .withColumn("accuracy", cell_accuracy())
+        .select("prediction_id", "model", "label", "prediction", *times)
     )
-    return _keep_current(daily, ["model", "score_date"], "daily_confusion", output_dir, pace)
+    path = f"{output_dir}/daily_confusion"
+    return _keep_current(tested, "prediction_id", _daily_confusion, _merge_confusion, path, pace)
 
 
-def run_monthly_profile(spark: SparkSession, updates_path: str, output_dir: str, pace: Pace = CATCH_UP) -> DataFrame:
-    """Keep each feature's profile per UTC month of change in ``monthly_profile``.
-
-    The stream carries the running moments, so old updates are never read again.
-    """
-    updates = (
-        read_feed(spark, updates_path, UPDATES_SCHEMA, pace)
-        .where(~F.col("is_deleted"))
-        .select("update_id", utc_month("changed_at").alias("month_start"), *FEATURES)
-    )
-    monthly = (
-        column_values(first_deliveries(updates, "update_id"), FEATURES, ["month_start"])
+def _monthly_profile(updates: DataFrame) -> DataFrame:
+    return (
+        column_values(updates, FEATURES, ["month_start"])
         .groupBy("month_start", "position")
         .agg(*value_summary())
         .select(
@@ -80,7 +74,37 @@ def run_monthly_profile(spark: SparkSession, updates_path: str, output_dir: str,
             "max_value",
         )
     )
-    return _keep_current(monthly, ["month_start", "feature"], "monthly_profile", output_dir, pace)
+
+
+def _merge_profiles(figures: DataFrame) -> DataFrame:
+    """Pool the profiles of disjoint rows: the squares within each part, and those between the parts."""
+    n, month = F.col("n_values"), Window.partitionBy(*MONTH)
+    pooled = figures.withColumn("pooled", F.try_divide(F.sum(n * F.col("mean")).over(month), F.sum(n).over(month)))
+    squares = (n - 1) * F.coalesce(F.col("stddev") ** 2, F.lit(0.0)) + n * (F.col("mean") - F.col("pooled")) ** 2
+    lowest, highest = F.min("min_value"), F.max("max_value")
+    spread = F.when(lowest == highest, 0.0).otherwise(F.sqrt(F.try_divide(F.sum(squares), F.sum(n) - 1)))
+    return pooled.groupBy(*MONTH).agg(
+        F.sum(n).alias("n_values"),
+        F.sum("n_invalid").alias("n_invalid"),
+        F.max("pooled").alias("mean"),
+        F.when(F.sum(n) > 1, spread).alias("stddev"),
+        lowest.alias("min_value"),
+        highest.alias("max_value"),
+    )
+
+
+def run_monthly_profile(spark: SparkSession, updates_path: str, output_dir: str, pace: Pace = CATCH_UP) -> DataFrame:
+    """Keep each feature's profile per UTC month of change in ``monthly_profile``.
+
+    Profiles are pooled from their moments, so of old updates only the ids are read again.
+    """
+    times = utc_month("changed_at").alias("month_start"), utc_month_number("changed_at").alias("period")
+    updates = (
+        read_feed(spark, updates_path, UPDATES_SCHEMA, pace)
+        .where(~F.col("is_deleted"))
+        .select("update_id", *times, *FEATURES)
+    )
+    return _keep_current(updates, "update_id", _monthly_profile, _merge_profiles, f"{output_dir}/monthly_profile", pace)
 
 
 def stream_daily_confusion(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,23 +1,23 @@
 """Judge live predictions as the news of their companies' outcomes comes in.
 
 Either feed may be any time late, so Spark's stream-stream join could never forget a row, and it
-would keep a much scored company in one task. Both feeds are stored as Parquet instead, and each
-batch is joined to the stored rows that are near enough in time. That is an ordinary join, which
-adaptive execution broadcasts where a side is small and splits where a company is hot.
+would keep a much scored company in one task. Both feeds are filed by period instead, each as long
+as the horizon. A batch opens only the other side's periods that it can match.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from exitcast.functions.columns import MICROS_PER_DAY, is_class, outcome_class
-from exitcast.runtime import scratch_folder
+from exitcast.functions.columns import MICROS_PER_DAY, is_class, outcome_class, whole_quotient
+from exitcast.operators.keyed import hot_keys, lookup_join
+from exitcast.runtime import concurrently, scratch_folder
 from exitcast.sources.tables import OUTCOMES_SCHEMA, PREDICTIONS_SCHEMA, table_path
-from exitcast.streaming.feeds import CATCH_UP, Pace, first_deliveries, read_feed, run_stream
-from exitcast.streaming.tables import AppendedTable
+from exitcast.streaming.feeds import CATCH_UP, Pace, read_feed, run_stream
+from exitcast.streaming.tables import AppendedTable, Deliveries
 
 HORIZON_DAYS = 90
 MATCHES_SCHEMA = (
@@ -26,34 +26,31 @@ MATCHES_SCHEMA = (
 )
 
 
-def _events(predictions: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Both feeds as one stream, each row once, with the microsecond ``at`` which it took effect."""
-    live = predictions.where((F.col("split") == "live") & is_class("prediction")).select(
-        "prediction_id", "startup_id", "model", "prediction", F.unix_micros("scored_at").alias("at")
-    )
-    news = outcomes.select(
-        "outcome_id", "startup_id", outcome_class("outcome").alias("actual"), F.unix_micros("decided_at").alias("at")
-    ).dropna(subset=["actual", "at"])
-    return first_deliveries(live, "prediction_id").unionByName(
-        first_deliveries(news, "outcome_id"), allowMissingColumns=True
-    )
+def _period(horizon: int) -> Column:
+    return whole_quotient(F.col("at") - F.pmod("at", F.lit(horizon)), horizon)
+
+
+def _live_predictions(predictions: DataFrame) -> DataFrame:
+    live = predictions.where((F.col("split") == "live") & is_class("prediction"))
+    return live.select("prediction_id", "startup_id", "model", "prediction", F.unix_micros("scored_at").alias("at"))
+
 
+def _known_outcomes(outcomes: DataFrame) -> DataFrame:
+    actual, at = outcome_class("outcome").alias("actual"), F.unix_micros("decided_at").alias("at")
+    return outcomes.select("outcome_id", "startup_id", actual, at).dropna(subset=["actual", "at"])
 
-def matches_between(predicted: DataFrame, decided: DataFrame, horizon: int) -> DataFrame:
+
+def matches_between(predicted: DataFrame, decided: DataFrame, horizon: int, hot: Sequence[int] = ()) -> DataFrame:
     """Each prediction of ``predicted`` with its company's outcomes of ``decided`` within the horizon.
 
-    Time is cut into periods as long as the horizon, so an outcome only meets the predictions of its
-    own period and of the one before.
+    Both sides have the microsecond ``at`` which they took effect. An outcome only meets the
+    predictions of its own period and of the one before. The ``hot`` companies are salted.
     """
-    period = F.col("at") - F.pmod("at", F.lit(horizon))
-    live = predicted.where(F.col("prediction_id").isNotNull()).select(
-        "prediction_id", "startup_id", "model", "prediction", F.col("at").alias("scored"), period.alias("period")
-    )
-    news = decided.where(F.col("outcome_id").isNotNull()).select(
-        "outcome_id", "startup_id", "actual", "at", F.explode(F.array(period, period - horizon)).alias("period")
-    )
+    period = _period(horizon)
+    live = predicted.withColumn("period", period).withColumnRenamed("at", "scored")
+    news = decided.withColumn("period", F.explode(F.array(period, period - 1)))
     return (
-        live.join(news, ["startup_id", "period"])
+        lookup_join(live, news, "startup_id", hot, "prediction_id", ["period"], "inner")
         .where((F.col("at") - F.col("scored")).between(1, horizon))
         .select("prediction_id", "outcome_id", "startup_id", "model", "prediction", "actual")
         .withColumn("is_correct", F.col("prediction") == F.col("actual"))
@@ -73,24 +70,26 @@ def run_outcome_matching(
     A match is made by the batch that brings the later of its two rows. All matches are returned.
     """
     horizon = horizon_days * MICROS_PER_DAY
-    events = _events(
-        read_feed(spark, predictions_path, PREDICTIONS_SCHEMA, pace),
-        read_feed(spark, outcomes_path, OUTCOMES_SCHEMA, pace),
-    )
-    stored = AppendedTable(spark, f"{output_dir}/events", events.schema)
+    live = _live_predictions(read_feed(spark, predictions_path, PREDICTIONS_SCHEMA, pace))
+    news = _known_outcomes(read_feed(spark, outcomes_path, OUTCOMES_SCHEMA, pace))
+    live, news = (side.withColumn("period", _period(horizon)) for side in (live, news))
+    predictions = Deliveries(spark, f"{output_dir}/predictions", live.schema, "prediction_id")
+    outcomes = Deliveries(spark, f"{output_dir}/outcomes", news.schema, "outcome_id")
     matches = AppendedTable(spark, f"{output_dir}/matches", MATCHES_SCHEMA)
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        stored.append(batch, batch_id)
-        new = stored.read([batch_id])
-        sides = [(new, new)]
-        if earlier := [i for i in stored.batch_ids() if i < batch_id]:
-            first, last = new.agg(F.min("at") - horizon, F.max("at") + horizon).first()
-            near = stored.read(earlier).where(F.col("at").between(first, last))
-            sides += [(new, near), (near, new)]
-        found = (matches_between(predicted, decided, horizon) for predicted, decided in sides)
-        matches.append(reduce(DataFrame.unionByName, found), batch_id)
-
+        def take(side: Deliveries) -> tuple[DataFrame, set[int]]:
+            return side.take(batch.where(F.col(side.key).isNotNull()).select(side.schema.names), batch_id)
+
+        (predicted, scored_in), (decided, decided_in) = concurrently(spark, take, [predictions, outcomes])
+        old_news = outcomes.before(batch_id, {period + step for period in scored_in for step in (0, 1)})
+        waiting = predictions.before(batch_id, {period - step for period in decided_in for step in (0, 1)})
+        waiting = waiting.join(decided.select("startup_id").distinct(), "startup_id", "left_semi")
+        hot = hot_keys(predicted.unionByName(waiting), "startup_id")
+        found = matches_between(predicted, decided.unionByName(old_news), horizon, hot)
+        matches.append(found.unionByName(matches_between(waiting, decided, horizon, hot)), batch_id)
+
+    events = live.unionByName(news, allowMissingColumns=True)
     run_stream(spark, events.writeStream.foreachBatch(match), output_dir, pace)
     return matches.read()
 

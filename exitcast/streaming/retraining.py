@@ -4,6 +4,9 @@ The feed is cut into periods by arrival time. Once a period is over, a tree and
 are fitted to the company table as it stood when the period began. They meet the live models on the
 labelled updates of that period, which none of them has seen. A refit that gets more of them right
 than the live model of its kind takes its place.
+
+A period is over once a later one has begun. If more of its rows come after that, it and all later
+periods are decided again, so the decisions depend on the rows and not on how they were batched.
 """
 
 from __future__ import annotations
@@ -13,37 +16,39 @@ from dataclasses import dataclass, replace
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from exitcast.errors import MissingClassError
-from exitcast.functions.columns import utc_month
+from exitcast.functions.columns import utc_month_number
 from exitcast.operators.prepare import labelled_examples
 from exitcast.operators.scoring import SavedModel, registry_scorer
 from exitcast.operators.training import MODEL_KINDS, Model, fit_both, vectorised
-from exitcast.runtime import cached, collect_at_most, fit_concurrently, scratch_folder, small_table
+from exitcast.runtime import cached, fit_concurrently, scratch_folder, small_table
 from exitcast.sources.registry import Entry, Registry, read_registry, registry_of, write_registry
 from exitcast.sources.tables import UPDATES_SCHEMA, read_table, table_path
-from exitcast.streaming.companies import existing, latest_versions, loaded_versions, updated_versions
+from exitcast.streaming.companies import STORED_SCHEMA, existing, latest_versions, loaded_versions, updated_versions
 from exitcast.streaming.feeds import CATCH_UP, Pace, read_feed, run_stream
-from exitcast.streaming.tables import AppendedTable
+from exitcast.streaming.tables import AppendedTable, Deliveries
 
 MONTHS_PER_PERIOD = 3
-MAX_PERIODS = 1_200
 
 
 class Decision(NamedTuple):
-    """One kind of model's contest in one period. Without both classes to train on there is no refit."""
+    """One kind of model's contest in one period. Without both classes to train on there is no refit.
+
+    The period that is still open has neither figures nor a verdict.
+    """
 
     period_start: date
     model: str
-    n_train: int
-    n_test: int
-    live_model_id: int | None
-    live_correct: int | None
-    refit_model_id: int | None
-    refit_correct: int | None
-    is_promoted: bool
+    n_train: int | None = None
+    n_test: int | None = None
+    live_model_id: int | None = None
+    live_correct: int | None = None
+    refit_model_id: int | None = None
+    refit_correct: int | None = None
+    is_promoted: bool | None = None
 
 
 DECISIONS_SCHEMA = (
@@ -62,26 +67,15 @@ class Refit(NamedTuple):
     model: Model | None
 
 
-def _period_start(months: int) -> Column:
-    month = utc_month("received_at")
-    return F.add_months(month, -((F.year(month) * 12 + F.month(month) - 1) % months))
-
-
-def _refits(companies: DataFrame, updates: DataFrame, periods: Sequence[date], first_id: int) -> list[Refit]:
-    """Both kinds of model for each period, fitted to what was known before it."""
-
-    def refit(period: date) -> list[Refit]:
-        known = loaded_versions(companies).unionByName(updated_versions(updates.where(F.col("period_start") < period)))
-        with cached(vectorised(labelled_examples(existing(latest_versions(known))))) as train:
-            n_train = train.count()
-            try:
-                models = fit_both(train)
-            except MissingClassError:
-                return [Refit(period, kind, n_train, None, None) for kind in MODEL_KINDS]
-        own_id = first_id + periods.index(period) * len(MODEL_KINDS)
-        return [Refit(period, kind, n_train, own_id + i, models[kind]) for i, kind in enumerate(MODEL_KINDS)]
-
-    return [each for pair in fit_concurrently(companies, refit, periods) for each in pair]
+def _refit(period: date, known: DataFrame, first_id: int) -> list[Refit]:
+    """Both kinds of model, fitted to the companies as they were ``known`` when the period began."""
+    with cached(vectorised(labelled_examples(existing(known)))) as train:
+        n_train = train.count()
+        try:
+            models = fit_both(train)
+        except MissingClassError:
+            return [Refit(period, kind, n_train, None, None) for kind in MODEL_KINDS]
+    return [Refit(period, kind, n_train, first_id + i, models[kind]) for i, kind in enumerate(MODEL_KINDS)]
 
 
 def decide(
@@ -131,49 +125,84 @@ class Retraining:
         decided = self.decisions.batch_ids()
         return self._registry_folder(decided[-1]) if decided else self.model_dir
 
+    def current_decisions(self) -> DataFrame:
+        """The decisions as last revised. Each revision is a batch of the table that holds all of them."""
+        return self.decisions.read(self.decisions.batch_ids()[-1:])
+
+    def _start_of(self, period: int) -> date:
+        year, month = divmod(period * self.months, 12)
+        return date(year, month + 1, 1)
+
+    def _snapshots(self, received: Deliveries, periods: Sequence[int], first: int, batch_id: int) -> list[DataFrame]:
+        """The companies at the start of ``periods[first:]``, each rolled forward from the period before."""
+
+        def stored(period: int) -> AppendedTable:
+            return AppendedTable(self.spark, f"{self.output_dir}/companies/{self._start_of(period)}", STORED_SCHEMA)
+
+        for index in range(first, len(periods)):
+            versions = loaded_versions(self.companies)
+            if index:
+                earlier, changes = stored(periods[index - 1]), received.before(batch_id + 1, [periods[index - 1]])
+                versions = earlier.read(earlier.batch_ids()[-1:]).unionByName(updated_versions(changes))
+            stored(periods[index]).append(latest_versions(versions), batch_id)
+        return [stored(period).read([batch_id]) for period in periods[first:]]
+
     def take(self, batch: DataFrame, batch_id: int) -> None:
-        """Store a batch of updates, and decide the periods that are now over."""
-        received = AppendedTable(self.spark, f"{self.output_dir}/updates", UPDATES_SCHEMA)
-        received.append(batch, batch_id)
-        updates = received.read().withColumn("period_start", _period_start(self.months))
-        begun = collect_at_most(updates.select("period_start").distinct(), MAX_PERIODS, "periods in the feed")
-        over = sorted(row.period_start for row in begun)[:-1]
-        last_decided = self.decisions.read().agg(F.max("period_start")).first()[0]
-        periods = [period for period in over if last_decided is None or period > last_decided]
-        if not periods:
+        """Store a batch of updates, and decide the periods that it ends or adds to. Others are not read."""
+        batch = batch.withColumn("period", F.floor(utc_month_number("received_at") / self.months))
+        received = Deliveries(self.spark, f"{self.output_dir}/updates", batch.schema, "update_id")
+        touched, known = received.take(batch, batch_id)[1], received.periods_before(batch_id)
+        if touched <= {max(known, default=None)} or batch_id in self.decisions.batch_ids():
             return
 
-        registry = read_registry(self.spark, self.current_model_dir())
-        refits = _refits(self.companies, updates, periods, registry.next_id())
-        fitted = [Entry(refit.model_id, "candidate", refit.model) for refit in refits if refit.model is not None]
-        candidates = registry_of(self.spark, fitted)
-
-        scorer = registry_scorer(registry.live().union(candidates))
-        following = updates.where(F.col("period_start").isin(periods) & ~F.col("is_deleted"))
-        test = labelled_examples(following, keep=["update_id", "period_start"]).distinct()
-        hits = {(i, period): counts for i, period, *counts in scorer.hits(test, ["period_start"]).collect()}
-        decisions, winners = decide([model for model in scorer.models if model.stage == "live"], refits, hits)
+        *over, still_open = sorted(known | touched)
+        first_stale = min([*touched, *sorted(known)[-1:]])
+        first = sum(period < first_stale for period in over)
+        standing = self.current_decisions().where(F.col("period_start") < self._start_of(first_stale)).collect()
+        decisions = sorted(Decision(*row) for row in standing)
+
+        # Go back to the registry as it was before the first period that is decided now.
+        original = read_registry(self.spark, self.model_dir)
+        first_id, standing_ids = original.next_id(), [decision.refit_model_id for decision in decisions]
+        refitted = read_registry(self.spark, self.current_model_dir())
+        registry = original.union(refitted.only([i for i in standing_ids if i is not None]))
+
+        if starts := list(map(self._start_of, over[first:])):
+            snapshots = self._snapshots(received, over, first, batch_id)
+            ids = [first_id + index * len(MODEL_KINDS) for index in range(first, len(over))]
+            tasks = zip(starts, snapshots, ids, strict=True)
+            refits = sum(fit_concurrently(snapshots[-1], lambda task: _refit(*task), tasks), [])
+            fitted = [Entry(refit.model_id, "candidate", refit.model) for refit in refits if refit.model is not None]
+            candidates = registry_of(self.spark, fitted)
+
+            scorer = registry_scorer(_restaged(registry, decisions).live().union(candidates))
+            following = received.before(batch_id + 1, over[first:]).where(~F.col("is_deleted"))
+            tested = scorer.hits(labelled_examples(following, keep=["period"]), ["period"]).collect()
+            hits = {(i, self._start_of(period)): counts for i, period, *counts in tested}
+            decisions += decide([model for model in scorer.models if model.stage == "live"], refits, hits)[0]
+            registry = registry.union(candidates)
 
         # The decisions are written last: they are what makes this registry the current one.
-        write_registry(_restaged(registry.union(candidates), decisions, winners), self._registry_folder(batch_id))
+        write_registry(_restaged(registry, decisions), self._registry_folder(batch_id))
+        decisions += [Decision(self._start_of(still_open), kind) for kind in MODEL_KINDS]
         self.decisions.append(small_table(self.spark, decisions, DECISIONS_SCHEMA).coalesce(1), batch_id)
 
 
-def _restaged(registry: Registry, decisions: Sequence[Decision], winners: set[int]) -> Registry:
-    """Winners go live; the models that they replaced and the refits that lost are retired."""
+def _restaged(registry: Registry, decisions: Sequence[Decision]) -> Registry:
+    """Each kind's last promoted refit goes live; the models that it replaced and all other refits are retired."""
+    winners = {decision.model: decision.refit_model_id for decision in decisions if decision.is_promoted}
     refit_ids = [decision.refit_model_id for decision in decisions if decision.refit_model_id is not None]
-    took_part = (F.col("stage") == "live") | F.col("model_id").isin(refit_ids)
-    stage = F.when(F.col("model_id").isin(list(winners)), "live").when(took_part, "retired").otherwise(F.col("stage"))
-    return replace(registry, saved_models=registry.saved_models.withColumn("stage", stage))
+    is_out = F.col("model_id").isin(refit_ids) | ((F.col("stage") == "live") & F.col("model").isin(list(winners)))
+    stage = F.when(F.col("model_id").isin(list(winners.values())), "live").when(is_out, "retired")
+    return replace(registry, saved_models=registry.saved_models.withColumn("stage", stage.otherwise(F.col("stage"))))
 
 
 def run_retraining(job: Retraining, updates_path: str, pace: Pace = CATCH_UP) -> DataFrame:
-    """Follow the change feed, and return every decision so far with both models' accuracy."""
+    """Follow the change feed, and return every period so far with its decision and both models' accuracy."""
     updates = read_feed(job.spark, updates_path, UPDATES_SCHEMA, pace)
     run_stream(job.spark, updates.writeStream.foreachBatch(job.take), job.output_dir, pace)
-    return job.decisions.read().withColumns(
-        {f"{side}_accuracy": F.try_divide(f"{side}_correct", "n_test") for side in ("live", "refit")}
-    )
+    accuracies = {f"{side}_accuracy": F.try_divide(f"{side}_correct", "n_test") for side in ("live", "refit")}
+    return job.current_decisions().withColumns({"is_decided": F.col("is_promoted").isNotNull(), **accuracies})
 
 
 def stream_retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:

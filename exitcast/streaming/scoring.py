@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from exitcast.functions.columns import all_finite
+from exitcast.functions.columns import all_finite, utc_month_number
 from exitcast.operators.keyed import top_per_key
 from exitcast.operators.prepare import assemble_features
 from exitcast.operators.scoring import registry_scorer
-from exitcast.runtime import cached, scratch_folder
+from exitcast.runtime import scratch_folder
 from exitcast.sources.registry import read_registry
 from exitcast.sources.tables import PREDICTIONS_SCHEMA, UPDATES_SCHEMA, table_path
-from exitcast.streaming.feeds import CATCH_UP, Pace, first_deliveries, read_feed, run_stream
-from exitcast.streaming.tables import AppendedTable, MergedTable
+from exitcast.streaming.feeds import CATCH_UP, Pace, read_feed, run_stream
+from exitcast.streaming.tables import AppendedTable, Deliveries, MergedTable
 
 SCORES_SCHEMA = (
     "update_id bigint, model_id bigint, model string, startup_id bigint, probability double, prediction double"
@@ -30,21 +30,22 @@ def run_update_scoring(
 ) -> DataFrame:
     """Score each update once with the models that are live when the job starts; return all scores.
 
-    Scores are appended to ``scores``, and updates with an invalid feature to ``set_aside``. The
-    stream's state remembers every id, so a copy adds nothing however late it comes.
+    Scores are appended to ``scores``, and updates with an invalid feature to ``set_aside``. A copy
+    adds nothing, however late it comes.
     """
     scorer = registry_scorer(read_registry(spark, model_dir).live())
     changes = read_feed(spark, updates_path, UPDATES_SCHEMA, pace).where(~F.col("is_deleted"))
-    updates = first_deliveries(changes, "update_id")
+    updates = changes.withColumn("period", utc_month_number("changed_at"))
+    deliveries = Deliveries(spark, f"{output_dir}/received", updates.schema, "update_id")
     scores = AppendedTable(spark, f"{output_dir}/scores", SCORES_SCHEMA)
     set_aside = AppendedTable(spark, f"{output_dir}/set_aside", UPDATES_SCHEMA)
     is_invalid = ~all_finite(updates, scorer.features)
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            valid = assemble_features(batch, scorer.features, "skip").select("update_id", "startup_id", "features")
-            scores.append(scorer.score(valid).select(StructType.fromDDL(SCORES_SCHEMA).names), batch_id)
-            set_aside.append(batch.where(is_invalid), batch_id)
+        fresh = deliveries.take(batch, batch_id)[0].drop("period")
+        valid = assemble_features(fresh, scorer.features, "skip").select("update_id", "startup_id", "features")
+        scores.append(scorer.score(valid).select(StructType.fromDDL(SCORES_SCHEMA).names), batch_id)
+        set_aside.append(fresh.where(is_invalid), batch_id)
 
     run_stream(spark, updates.writeStream.foreachBatch(score), output_dir, pace)
     return scores.read()

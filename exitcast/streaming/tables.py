@@ -8,17 +8,20 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from exitcast.runtime import small_table
-from exitcast.sources.storage import finished_folders, is_file, literal, replacing
+from exitcast.runtime import collect_at_most, small_table
+from exitcast.sources.storage import finished_folders, is_file, literal, matching_paths, write_output
 
 # A merged table takes a new snapshot after this many batches, which bounds the work of reading it.
 BATCHES_PER_SNAPSHOT = 32
 # The number of the snapshot that holds a table's starting rows.
 START = -1
+MAX_PERIODS = 100_000
 
 
 @dataclass(frozen=True)
@@ -36,28 +39,89 @@ class AppendedTable:
         """The finished batches, oldest first."""
         return sorted(int(name.removeprefix("batch=")) for name in finished_folders(self.spark, self.path))
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
+    def append(self, rows: DataFrame, batch_id: int, partition_by: str | None = None) -> None:
         """Store a batch unless it is there already."""
-        if is_file(self.spark, f"{self.folder(batch_id)}/_SUCCESS"):
-            # A stream commits its state only for the rows that are read, even in a replay.
-            rows.write.format("noop").mode("append").save()
-        else:
-            replacing(rows, self.folder(batch_id)).parquet(self.folder(batch_id))
+        if not is_file(self.spark, f"{self.folder(batch_id)}/_SUCCESS"):
+            write_output(rows, self.folder(batch_id), partial(DataFrameWriter.parquet, partitionBy=partition_by))
 
     def read(self, batch_ids: Iterable[int] | None = None) -> DataFrame:
         """The rows of these batches, or of all finished ones."""
-        folders = [literal(self.folder(i)) for i in (self.batch_ids() if batch_ids is None else batch_ids)]
-        if not folders:
-            return small_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        folders = map(self.folder, self.batch_ids() if batch_ids is None else batch_ids)
+        return _read_folders(self.spark, folders, self.schema)
+
+
+def _read_folders(spark: SparkSession, folders: Iterable[str], schema: StructType | str) -> DataFrame:
+    paths = list(map(literal, folders))
+    return spark.read.schema(schema).parquet(*paths) if paths else small_table(spark, [], schema)
+
+
+@dataclass(frozen=True)
+class Deliveries:
+    """The rows of a feed, each once however late its copies come, filed under their whole-number ``period``.
+
+    Copies share their ``key`` and their period, so a batch is checked only against the periods that
+    it touches. The stream itself needs no state, and no watermark that would drop late rows. Every
+    ``BATCHES_PER_SNAPSHOT`` batches are compacted into one, which keeps the number of files down.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+    key: str
+
+    def _table(self, name: str) -> AppendedTable:
+        return AppendedTable(self.spark, f"{self.path}/{name}", self.schema)
+
+    def _folders(self, batches: str, periods: Iterable[int] | None) -> list[str]:
+        parts = "*" if periods is None else "{" + ",".join(map(str, periods)) + "}"
+        return matching_paths(self.spark, self.path, f"{batches}/part={parts}")
+
+    def _folders_before(self, batch_id: int, periods: Iterable[int] | None) -> list[str]:
+        compacted = range(BATCHES_PER_SNAPSHOT - 1, batch_id, BATCHES_PER_SNAPSHOT)
+        recent = range(len(compacted) * BATCHES_PER_SNAPSHOT, batch_id)
+        batches = [*(f"compacted/batch={i}" for i in compacted), *(f"recent/batch={i}" for i in recent)]
+        return [folder for batch in batches for folder in self._folders(batch, periods)]
+
+    def before(self, batch_id: int, periods: Iterable[int]) -> DataFrame:
+        """The rows of these periods that earlier batches brought. No other period is opened."""
+        return _read_folders(self.spark, self._folders_before(batch_id, sorted(periods)), self.schema)
+
+    def periods_before(self, batch_id: int) -> set[int]:
+        """The periods that earlier batches have rows of, from the names of their folders."""
+        return _periods(self._folders_before(batch_id, None))
+
+    def take(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, set[int]]:
+        """Store the rows that no earlier batch brought, and return them as stored, with their periods.
+
+        Copies within the batch are combined before the shuffle, so a flood of one key reaches no task.
+        """
+        fresh = batch.dropDuplicates([self.key])
+        if batch_id:
+            touched = collect_at_most(batch.select("period").distinct(), MAX_PERIODS, "periods in a batch")
+            known = self.before(batch_id, [row.period for row in touched])
+            fresh = fresh.join(known.select(self.key), self.key, "left_anti").select(batch.columns)
+        self._table("recent").append(fresh.withColumn("part", F.col("period")), batch_id, "part")
+
+        if (batch_id + 1) % BATCHES_PER_SNAPSHOT == 0:
+            run = range(batch_id + 1 - BATCHES_PER_SNAPSHOT, batch_id + 1)
+            folders = (folder for i in run for folder in self._folders(f"recent/batch={i}", None))
+            rows = _read_folders(self.spark, folders, self.schema)
+            by_period = rows.withColumn("part", F.col("period")).hint("rebalance", "part")
+            self._table("compacted").append(by_period, batch_id, "part")
+        folders = self._folders(f"recent/batch={batch_id}", None)
+        return _read_folders(self.spark, folders, self.schema), _periods(folders)
+
+
+def _periods(folders: Iterable[str]) -> set[int]:
+    return {int(folder.rpartition("=")[2]) for folder in folders}
 
 
 class MergedTable:
     """A table with one row per key: the latest snapshot, merged with the batches that came after it.
 
     ``merge`` reduces any rows of the table's schema to one per key, and must give the same result
-    whatever their order and however often a row is repeated. An upsert then costs as much as its
-    own batch, not as much as the table.
+    whatever their order and grouping. Each batch is merged in exactly once. An upsert then costs as
+    much as its own batch, not as much as the table.
     """
 
     def __init__(

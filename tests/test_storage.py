@@ -38,6 +38,14 @@ def test_a_replaced_output_is_kept_out_of_readers_way(spark, tmp_path):
     assert [len(pd.read_parquet(folder)) for folder in sorted((tmp_path / REPLACED).iterdir())] == [3, 5]
 
 
+def test_a_rerun_that_fails_leaves_the_earlier_report(spark, tmp_path):
+    path, rows = str(tmp_path / "report"), [("tree", "accuracy", "all", 0.5)]
+    write_report(small_table(spark, rows, REPORT_SCHEMA), path)
+    with pytest.raises(Exception, match="made to fail"):
+        write_report(spark.range(9).selectExpr("'a' AS model", "double(raise_error('made to fail')) AS value"), path)
+    assert read_report(spark, path).collect() == rows
+
+
 def session_stub(master: str, settings: dict) -> Mock:
     session = Mock()
     session.conf.get, session.sparkContext.master = settings.get, master

@@ -22,7 +22,7 @@ from exitcast.operators.scoring import SavedModel
 from exitcast.sources.registry import read_registry
 from exitcast.streaming import companies, ingest, monitoring, outcomes, retraining, scoring, tables
 from exitcast.streaming import final_tables_sql as expected
-from exitcast.streaming.feeds import STATE_DEFAULTS, Pace
+from exitcast.streaming.feeds import Pace
 from tests.support import awkward
 from tests.support.compare import assert_matches_sql
 
@@ -92,7 +92,6 @@ def test_update_scoring(spark, awkward_dir, tmp_path):
     changes = awkward.tables()["startup_updates"].to_pandas().query("not is_deleted")
     aside = pd.read_parquet(tmp_path / "out" / "set_aside").update_id.tolist()
     assert sorted(aside) == sorted(set(changes.update_id) - {row.update_id for row in scores.collect()})
-    assert all(spark.conf.get(name, None) is None for name in STATE_DEFAULTS)
 
 
 @pytest.mark.parametrize(
@@ -164,6 +163,37 @@ def test_a_merged_table_takes_snapshots_as_batches_pile_up(spark, tmp_path, monk
     assert sorted(table.read().collect()) == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 4), (5, 4)]
 
 
+def test_deliveries_are_kept_once_and_only_the_wanted_periods_are_opened(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "BATCHES_PER_SNAPSHOT", 2)
+    feed = spark.range(60).selectExpr("id", "id DIV 10 - 1 AS period")
+    received = tables.Deliveries(spark, str(tmp_path), feed.schema, "id")
+    for batch_id in (0, 1, 1, 2, 3, 4):
+        fresh, periods = received.take(feed.union(feed).where(f"id < {10 * batch_id + 10}"), batch_id)
+        assert periods == {batch_id - 1}
+        assert sorted(row.id for row in fresh.collect()) == list(range(10 * batch_id, 10 * batch_id + 10))
+
+    wanted = received.before(5, [-1, 3, 9])
+    assert wanted.count() == 20 and received.periods_before(5) == {-1, 0, 1, 2, 3}
+    opened = {"/".join(file.split("/")[-4:-1]) for file in wanted.inputFiles()}
+    assert opened == {"compacted/batch=1/part=-1", "recent/batch=4/part=3"}
+
+
+def test_a_batch_opens_only_the_periods_that_it_can_match(spark, tmp_path, monkeypatch):
+    opened, before = [], tables.Deliveries.before
+    monkeypatch.setattr(tables.Deliveries, "before", lambda *own: opened.extend(own[2]) or before(*own))
+    feeds = [tmp_path / "predictions.parquet", tmp_path / "outcomes.parquet"]
+    for feed in feeds:
+        deliver(awkward.tables()[feed.stem], feed)
+    n_matches = outcomes.run_outcome_matching(spark, *map(str, feeds), str(tmp_path / "out")).count()
+
+    opened.clear()
+    much_later = awkward.NEW_YEAR + timedelta(days=3_000)
+    late = {"outcome_id": -1, "startup_id": 1, "outcome": "closed", "decided_at": much_later}
+    deliver(pa.Table.from_pylist([late], awkward.tables()["outcomes"].schema), feeds[1])
+    assert outcomes.run_outcome_matching(spark, *map(str, feeds), str(tmp_path / "out")).count() == n_matches
+    assert len(set(opened)) == 2 and min(opened) * 90 > (awkward.NEW_YEAR.date() - date(1970, 1, 1)).days + 2_000
+
+
 def test_a_refit_must_beat_whichever_model_is_live_by_then():
     first, second, third = (date(2024, month, 1) for month in (1, 4, 7))
     refit_ids = {first: 2, second: 3, third: None}
@@ -174,8 +204,9 @@ def test_a_refit_must_beat_whichever_model_is_live_by_then():
     assert live == {2, 8}
 
 
-def test_retraining_follows_a_change_in_the_world(spark, awkward_dir, tmp_path):
-    """From the second quarter on, the rule behind the labels is reversed for every company."""
+@pytest.fixture(scope="module")
+def quarters() -> list[pa.Table]:
+    """Updates in which, from the second quarter on, the rule behind the labels is reversed for every company."""
     rng = random.Random(1)
     quarters = []
     for quarter in range(4):
@@ -187,7 +218,10 @@ def test_retraining_follows_a_change_in_the_world(spark, awkward_dir, tmp_path):
             ids = {"update_id": quarter * 10_000 + key, "startup_id": key, "is_deleted": False}
             rows.append(ids | {"changed_at": arrival, "received_at": arrival} | state)
         quarters.append(pa.Table.from_pylist(rows + rows[:50], awkward.tables()["startup_updates"].schema))
+    return quarters
 
+
+def test_retraining_follows_a_change_in_the_world(spark, awkward_dir, tmp_path, quarters):
     feed, startups = tmp_path / "feed.parquet", spark.read.parquet(f"{awkward_dir}/startups.parquet")
     job = retraining.Retraining(startups, awkward_dir, str(tmp_path / "out"))
     for table in quarters[:3]:
@@ -197,6 +231,8 @@ def test_retraining_follows_a_change_in_the_world(spark, awkward_dir, tmp_path):
     deliver(quarters[3], feed)
     decisions = retraining.run_retraining(job, str(feed)).toPandas().sort_values(["period_start", "model"])
 
+    assert decisions[~decisions.is_decided].period_start.tolist() == [date(2024, 10, 1)] * 2
+    decisions = decisions[decisions.is_decided]
     assert decisions.period_start.tolist() == [date(2024, month, 1) for month in (1, 1, 4, 4, 7, 7)]
     assert set(decisions.n_test) == {20 + awkward.N_COMPANIES} and decisions.refit_model_id.is_unique
     assert decisions.is_promoted.tolist() == (decisions.refit_correct > decisions.live_correct).tolist()
@@ -204,3 +240,24 @@ def test_retraining_follows_a_change_in_the_world(spark, awkward_dir, tmp_path):
     assert surprised.refit_accuracy.max() < 0.05 and recovered.refit_accuracy.min() > 0.95
     live = read_registry(spark, job.current_model_dir()).live().saved_models.where("model != 'forest'").collect()
     assert {row.model_id for row in live} == set(recovered.refit_model_id)
+
+
+def test_retraining_decides_alike_however_files_overlap(spark, awkward_dir, tmp_path, quarters, monkeypatch):
+    first, second, third, _ = quarters
+    early = pa.concat_tables([first.slice(0, 40), second.slice(0, 1)])
+    arrivals = {"ordered": [pa.concat_tables([first, second, third])], "overlapping": [early, first, third, second]}
+    startups, found = spark.read.parquet(f"{awkward_dir}/startups.parquet"), []
+    for name, files in arrivals.items():
+        job = retraining.Retraining(startups, awkward_dir, str(tmp_path / name))
+        for table in files:
+            deliver(table, tmp_path / f"{name}.parquet")
+            decisions = retraining.run_retraining(job, str(tmp_path / f"{name}.parquet"))
+        stages = read_registry(spark, job.current_model_dir()).saved_models.select("model_id", "stage")
+        found.append((sorted(decisions.collect()), sorted(stages.collect())))
+    assert found[0] == found[1] and len(found[0][0]) == 6
+
+    # A batch that only adds to the open period fits nothing and reads no registry.
+    monkeypatch.setattr(retraining, "read_registry", None)
+    more = third.set_column(0, "update_id", pa.array(range(10**6, 10**6 + len(third))))
+    deliver(more, tmp_path / "overlapping.parquet")
+    assert sorted(retraining.run_retraining(job, str(tmp_path / "overlapping.parquet")).collect()) == found[0][0]
