@@ -14,8 +14,8 @@ from pyspark.sql.types import StructType
 
 from exitcast.functions.columns import whole_quotient
 from exitcast.functions.scores import bin_shares, precision, recall, stability_index
-from exitcast.operators.in_task import resample_auc
 from exitcast.operators.ranking import blocked_counts, running_counts
+from exitcast.operators.resampling import BLOCK_COUNTS, resample_block
 from exitcast.operators.reshape import zero_filled
 from exitcast.spec import SEED
 
@@ -37,6 +37,25 @@ def _wins() -> Column:
     return F.col("pos") * (F.col("neg_before") + F.col("neg") / 2)
 
 
+def _ranked(scored: DataFrame, score: str = "probability") -> DataFrame:
+    """The rows that have a place in the order of scores."""
+    return scored.where(F.col(score).isNotNull() & ~F.isnan(score))
+
+
+def _area(blocks: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The ROC area from each block's class counts and the ``inner_wins`` of its positives."""
+    lower_blocks = F.sum("neg").over(Window.partitionBy(*by).orderBy("block")) - F.col("neg")
+    return (
+        blocks.withColumn("wins", F.col("inner_wins") + F.col("pos").cast("double") * lower_blocks)
+        .groupBy(*by)
+        .agg(
+            F.sum("pos").alias("n_positive"),
+            F.sum("neg").alias("n_negative"),
+            F.try_divide(F.sum("wins"), F.sum("pos").cast("double") * F.sum("neg")).alias("auc"),
+        )
+    )
+
+
 def roc_auc(
     scored: DataFrame, score: str = "probability", label: str = "label", by: Sequence[str] = ()
 ) -> DataFrame:
@@ -44,34 +63,25 @@ def roc_auc(
 
     It is the share of positive and negative pairs that the positive wins, a tie counting half.
     Pairs inside a block of scores and pairs across blocks are counted apart, from running totals.
+    Rows whose score is null or NaN are left out.
     """
-    cells = blocked_counts(scored, by, [score], _class_counts(label))
+    cells = blocked_counts(_ranked(scored, score), by, [score], _class_counts(label))
     in_block = Window.partitionBy(*by, "block").orderBy(score).rowsBetween(Window.unboundedPreceding, 0)
     blocks = (
         cells.withColumn("neg_before", F.sum("neg").over(in_block) - F.col("neg"))
         .groupBy(*by, "block")
         .agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"), F.sum(_wins()).alias("inner_wins"))
     )
-    lower_blocks = F.sum("neg").over(Window.partitionBy(*by).orderBy("block")) - F.col("neg")
-    return (
-        blocks.withColumn("wins", F.col("inner_wins") + F.col("pos").cast("double") * lower_blocks)
-        .groupBy(*by)
-        .agg(
-            F.sum("pos").alias("n_positive"),
-            F.sum("neg").alias("n_negative"),
-            F.try_divide(F.sum("wins"), F.sum("pos").cast("double") * F.sum("neg")).alias("auc"),
-        )
-    )
+    return _area(blocks, by)
 
 
 def _roc_steps(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """The ROC curve as at most 1,100 steps per group, in ascending order of score.
 
-    A step is a run of neighbouring scores, with its class counts and the exact ``wins`` of its
-    positives. A score is placed by the middle of its stretch of the curve, so a long stretch is
-    never merged with its neighbours.
+    A step is a run of neighbouring scores, with its class counts. A score is placed by the middle of
+    its stretch of the curve, so a long stretch is never merged with its neighbours.
     """
-    cells = running_counts(scored, by, ["probability"], {**_class_counts(), "scores": F.max(F.lit(1))})
+    cells = running_counts(_ranked(scored), by, ["probability"], {**_class_counts(), "scores": F.max(F.lit(1))})
     along = F.expr(
         "((pos_before + pos / 2) / greatest(pos_total, 1) + (neg_before + neg / 2) / greatest(neg_total, 1)) / 2"
     )
@@ -80,7 +90,6 @@ def _roc_steps(scored: DataFrame, by: Sequence[str]) -> DataFrame:
         by_rank + F.floor(along * STEPS_BY_LENGTH)
     )
     return cells.groupBy(*by, step.alias("step")).agg(
-        F.sum(_wins()).alias("wins"),
         *(F.sum(name).alias(name) for name in ("pos", "neg")),
         *(F.min(name).alias(name) for name in ("pos_before", "neg_before", "pos_total", "neg_total")),
     )
@@ -109,13 +118,34 @@ def roc_curve(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 def bootstrap_auc(scored: DataFrame, by: Sequence[str], resamples: int = 200, seed: int = SEED) -> DataFrame:
     """Each group's exact ``auc`` and its 95% bootstrap interval, ``auc_low`` to ``auc_high``.
 
-    Drawing rows with replacement is a multinomial draw over the steps of the ROC curve. So a task
-    gets at most 1,100 rows per group, and a resample costs the same for a group of any size.
+    Rows are drawn with replacement by the Poisson bootstrap, in which no row depends on another.
+    So each block of scores is resampled by itself, and the blocks add up as in :func:`roc_auc`.
     """
-    figures = StructType.fromDDL("n_rows bigint, auc double, auc_low double, auc_high double")
-    schema = StructType([*(scored.schema[name] for name in by), *figures])
-    groups = _roc_steps(scored, by).groupBy(*by)
-    return groups.applyInArrow(lambda steps: resample_auc(steps, by, resamples, seed, MIN_BOOTSTRAP_CLASS_ROWS), schema)
+    keys = [*by, "block"]
+    cells = blocked_counts(_ranked(scored), by, ["probability"], _class_counts())
+    figures = StructType.fromDDL(", ".join(["resample int", *(f"{name} double" for name in BLOCK_COUNTS)]))
+    schema = StructType([*cells.select(keys).schema, *figures])
+    blocks = (
+        cells.withColumn("seed", F.xxhash64(F.lit(seed), *keys))
+        .groupBy(*keys)
+        .applyInArrow(lambda own: resample_block(own, keys, resamples), schema)
+    )
+
+    def observed(value: Column) -> Column:
+        return F.max(F.when(F.col("resample") == 0, value))
+
+    positive, negative, drawn = F.col("n_positive"), F.col("n_negative"), F.when(F.col("resample") > 0, F.col("auc"))
+    has_interval = observed(F.least(positive, negative)) >= MIN_BOOTSTRAP_CLASS_ROWS
+    return (
+        _area(blocks, [*by, "resample"])
+        .groupBy(*by)
+        .agg(
+            observed(positive + negative).cast("bigint").alias("n_rows"),
+            observed(F.col("auc")).alias("auc"),
+            F.when(has_interval, F.percentile(drawn, 0.025)).alias("auc_low"),
+            F.when(has_interval, F.percentile(drawn, 0.975)).alias("auc_high"),
+        )
+    )
 
 
 def best_cutoff(scored: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -123,7 +153,7 @@ def best_cutoff(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 
     Candidates are compared as whole numbers, so ties are exact and go to the highest cutoff.
     """
-    cells = running_counts(scored, by, ["probability"], _class_counts()).where("pos_total > 0 AND neg_total > 0")
+    cells = running_counts(_ranked(scored), by, ["probability"], _class_counts())
     candidate = F.struct(
         F.expr(
             "CAST(pos_total - pos_before AS DECIMAL(18)) * neg_total + CAST(neg_before AS DECIMAL(18)) * pos_total"
@@ -133,7 +163,8 @@ def best_cutoff(scored: DataFrame, by: Sequence[str]) -> DataFrame:
         F.expr("neg_before / neg_total").alias("recall_negative"),
     )
     return (
-        cells.groupBy(*by)
+        cells.where("pos_total > 0 AND neg_total > 0")
+        .groupBy(*by)
         .agg(F.max(candidate).alias("best"))
         .select(*by, "best.cutoff", "best.recall_positive", "best.recall_negative")
         .withColumn("balanced_accuracy", F.expr("(recall_positive + recall_negative) / 2"))
@@ -145,7 +176,7 @@ def average_precision(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 
     Unlike the ROC area it ignores how the many easy negatives are ordered among the low scores.
     """
-    cells = running_counts(scored, by, ["probability"], _class_counts())
+    cells = running_counts(_ranked(scored), by, ["probability"], _class_counts())
     at_score = F.expr("(pos_total - pos_before) / (pos_total - pos_before + neg_total - neg_before)")
     return cells.groupBy(*by).agg(
         F.expr("sum(pos + neg) AS n_rows"),
@@ -224,7 +255,7 @@ def gains_by_decile(scored: DataFrame, by: Sequence[str], key: str) -> DataFrame
     among the deciles it overlaps.
     """
     ranked = running_counts(
-        scored.withColumn("descending", -F.col("probability")),
+        _ranked(scored).withColumn("descending", -F.col("probability")),
         by,
         ["descending", key],
         {"n": F.count("*"), "pos": F.count_if(F.col("label") == 1)},

@@ -1,60 +1,46 @@
-"""One tree for each group of a table, for many small groups and for a few very large ones."""
+"""One tree for each group of a table, each fitted across tasks however large its group is."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from exitcast.errors import MissingClassError
-from exitcast.operators.in_task import holdout_tree
 from exitcast.operators.split import is_train
 from exitcast.operators.training import TREE, fit, predict
-from exitcast.runtime import collect_at_most, concurrently, scratch_folder, small_table
+from exitcast.runtime import collect_at_most, fit_concurrently, scratch_folder, small_table
+from exitcast.sources.storage import literal
 from exitcast.spec import COMPANIES, ModelSpec
 
-# A group up to this size is fitted inside one task; 100,000 rows of 30 features take 24 MB.
-MAX_TASK_ROWS = 100_000
-MAX_LARGE_GROUPS = 100_000
-COUNTS = "n_train bigint, n_test bigint, n_correct bigint"
+MAX_GROUPS = 100_000
 
 
-def holdout_by_group(
-    examples: DataFrame, group: str, spec: ModelSpec = COMPANIES, max_task_rows: int = MAX_TASK_ROWS
-) -> DataFrame:
+def holdout_by_group(examples: DataFrame, group: str, spec: ModelSpec = COMPANIES) -> DataFrame:
     """Fit a tree to each group's training rows and count its right predictions on the test rows.
 
     ``group`` is a column without nulls. ``n_correct`` is null where a group has no test rows or its
-    training rows lack a class. Small groups are fitted side by side, one to a task; a group above
-    ``max_task_rows`` gets a distributed fit of its own, so no task ever holds more than that.
+    training rows lack a class. The rows are written once by group, so each fit reads only its own.
     """
     spark = examples.sparkSession
-    rows = examples.select(group, "features", "label", is_train().alias("is_train"))
-    key = f"{group} {rows.schema[group].dataType.simpleString()}"
-    sizes = examples.groupBy(group).count().where(F.col("count") > max_task_rows)
-    large = sorted(row[group] for row in collect_at_most(sizes, MAX_LARGE_GROUPS, "large groups"))
-    slots = F.broadcast(small_table(spark, enumerate(large), f"slot int, {key}"))
-
-    max_depth, max_bins = spec.max_depth, spec.max_bins
-    in_tasks = (
-        rows.join(slots, group, "left_anti")
-        .groupBy(group)
-        .applyInArrow(lambda own: holdout_tree(own, group, max_depth, max_bins), StructType.fromDDL(f"{key}, {COUNTS}"))
+    key = f"{group} {examples.schema[group].dataType.simpleString()}"
+    trained = F.when(is_train(), F.col("label"))
+    sizes = examples.groupBy(group).agg(
+        F.count_if(is_train()),
+        F.count_if(~is_train()).alias("n_test"),
+        (F.min(trained) < F.max(trained)).alias("mixed"),
     )
-    if not large:
-        return in_tasks
+    groups = sorted(collect_at_most(sizes, MAX_GROUPS, "groups"))
+    testable = [(slot, row[0]) for slot, row in enumerate(groups) if row.n_test and row.mixed]
 
-    # Written once by group, so that each fit reads only its own rows.
-    folder = scratch_folder(spark, "large-groups")
+    folder = scratch_folder(spark, "groups")
+    rows = examples.select(group, "split", "features", "label")
+    slots = F.broadcast(small_table(spark, testable, f"slot int, {key}"))
     rows.join(slots, group).write.partitionBy("slot").parquet(folder)
 
-    def holdout(slot: int) -> tuple:
-        own = spark.read.parquet(f"{folder}/slot={slot}")
-        n_train, n_test = own.agg(F.count_if("is_train"), F.count_if(~F.col("is_train"))).first()
-        try:
-            scored = predict(fit(TREE, own.where("is_train"), spec), own.where("NOT is_train"))
-        except MissingClassError:
-            return large[slot], n_train, n_test, None
-        return large[slot], n_train, n_test, scored.where("prediction = label").count() if n_test else None
+    def n_correct(slot: int) -> tuple[int, int]:
+        own = spark.read.schema(rows.schema).parquet(literal(f"{folder}/slot={slot}"))
+        scored = predict(fit(TREE, own.where(is_train()), spec), own.where(~is_train()))
+        return slot, scored.where("prediction = label").count()
 
-    return in_tasks.unionByName(small_table(spark, concurrently(spark, holdout, range(len(large))), f"{key}, {COUNTS}"))
+    correct = dict(fit_concurrently(examples, n_correct, dict(testable)))
+    results = [(*row[:3], correct.get(slot)) for slot, row in enumerate(groups)]
+    return small_table(spark, results, f"{key}, n_train bigint, n_test bigint, n_correct bigint")

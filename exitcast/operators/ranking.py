@@ -55,12 +55,12 @@ def blocked_counts(
     """Aggregate to one row per group and ``order`` value, and add a ``block`` that rises with them.
 
     Ties collapse on the map side, so neither a frequent value nor a large group overloads a task.
-    The block is a binary search among constants, and so the same in every branch and every retry.
+    ``rows`` are read once; all later steps read the stored cells. The block is a binary search
+    among constants, and so the same in every branch and every retry.
     """
     keys = [*group, *order]
-    boundaries, length = _block_boundaries(rows, keys)
-    cells = rows.groupBy(*keys).agg(*(count.alias(name) for name, count in counts.items()))
-    return with_block(cells, F.struct(*keys), boundaries, length)
+    cells = checkpointed(rows.groupBy(*keys).agg(*(count.alias(name) for name, count in counts.items())), eager=True)
+    return with_block(cells, F.struct(*keys), *_block_boundaries(cells, keys))
 
 
 def running_counts(

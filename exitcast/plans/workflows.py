@@ -26,7 +26,7 @@ from exitcast.operators.training import (
     score_logistic,
     vectorised,
 )
-from exitcast.runtime import cached, run_together, small_table
+from exitcast.runtime import cached, concurrently, run_together, small_table
 from exitcast.sources.reports import REPORT_SCHEMA
 from exitcast.sources.tables import read_table
 from exitcast.spec import COMPANIES, ModelSpec
@@ -59,15 +59,21 @@ def _tree_report(model: Model, examples: DataFrame, spec: ModelSpec) -> DataFram
     return _finished(metrics_report(TREE, holdout_report(rows), named))
 
 
-def _logistic_report(model: Model, examples: DataFrame) -> DataFrame:
-    figures = {
-        ("train_auc", OVERALL): F.max(F.when(is_train(), F.col("auc"))),
-        ("test_auc", OVERALL): F.max(F.when(~is_train(), F.col("auc"))),
-        ("iterations", OVERALL): F.lit(iterations(model)),
-    }
-    with cached(score_logistic(model, examples).select("split", "label", "probability", "prediction")) as scored:
-        areas = aggregate_report(roc_auc(scored, by=["split"]), figures)
-        return _finished(metrics_report(LOGISTIC, holdout_report(scored), areas))
+def _logistic_report(model: Model, examples: DataFrame, ranked_sides: Sequence[str] = ("train", "test")) -> DataFrame:
+    """The ROC area costs the most, so it is worked out only for ``ranked_sides``, and alongside the rest."""
+    figures = {(f"{side}_auc", OVERALL): F.max(F.when(F.col("split") == side, F.col("auc"))) for side in ranked_sides}
+    figures["iterations", OVERALL] = F.lit(iterations(model))
+    scored = score_logistic(model, examples).select("split", "label", "probability", "prediction")
+
+    def areas() -> DataFrame:
+        return aggregate_report(roc_auc(scored.where(F.col("split").isin(*ranked_sides)), by=["split"]), figures)
+
+    parts = concurrently(
+        examples.sparkSession,
+        lambda part: metrics_report(LOGISTIC, part()).collect(),
+        [lambda: holdout_report(scored), areas],
+    )
+    return small_table(examples.sparkSession, [row for part in parts for row in part], REPORT_SCHEMA)
 
 
 def _data_report(examples: DataFrame) -> DataFrame:
@@ -87,7 +93,7 @@ def comparison(models: Mapping[str, Model], examples: DataFrame, spec: ModelSpec
         examples.sparkSession,
         lambda: _data_report(examples),
         lambda: _tree_report(models[TREE], examples, spec),
-        lambda: _logistic_report(models[LOGISTIC], examples),
+        lambda: _logistic_report(models[LOGISTIC], examples, ["train"]),
     )
     return data.unionByName(tree.unionByName(logistic).where(F.col("metric").isin(*COMPARED_METRICS)))
 

@@ -128,6 +128,26 @@ def test_bootstrap_interval_matches_resampling_the_rows(spark, runs):
         assert (found[run].auc_low, found[run].auc_high) == pytest.approx(expected, abs=0.75 * np.std(areas))
 
 
+def test_bootstrap_resamples_rows_at_any_number_of_scores(spark):
+    rng = np.random.default_rng(5)
+    scores = np.sort(rng.random(60_000))
+    labels = rng.random(len(scores)) < scores
+    scored = spark.createDataFrame(pd.DataFrame({"probability": scores, "label": labels * 1}))
+    [found] = curves.bootstrap_auc(scored, []).collect()
+
+    areas = []
+    for _ in range(600):
+        times = np.bincount(rng.integers(len(scores), size=len(scores)), minlength=len(scores))
+        pos, neg = times * labels, times * ~labels
+        areas.append(pos @ neg.cumsum() / pos.sum() / neg.sum())
+    assert (found.auc_low, found.auc_high) == pytest.approx(np.percentile(areas, [2.5, 97.5]), abs=0.75 * np.std(areas))
+
+
+def test_a_score_that_is_null_or_not_a_number_has_no_rank(spark):
+    scored = spark.createDataFrame([(0.9, 1), (0.1, 0), (float("nan"), 0), (None, 1)], "probability double, label int")
+    assert tuple(curves.roc_auc(scored).first()) == (1, 1, 1.0)
+
+
 @pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
 def test_curve_and_interval_of_the_log_agree_with_the_exact_area(spark, request, tables):
     folder = request.getfixturevalue(tables)

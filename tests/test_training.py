@@ -168,12 +168,16 @@ def test_each_category_gets_a_tree_as_good_as_a_greedy_one(spark, folder, known)
     assert_groups_match(jobs.models_per_category(spark, folder).collect(), known, categories)
 
 
-def test_large_groups_are_fitted_across_tasks(spark, awkward_dir):
+def test_a_group_of_any_size_gets_the_tree_of_a_direct_fit(spark, awkward_dir):
     known = brute_force.company_examples(awkward_dir)
     rule = "CASE WHEN row_id < 30 THEN 0 WHEN row_id < 600 AND label = 1 THEN 1 ELSE 2 END"
     examples = company_examples(spark, awkward_dir, ["row_id"]).withColumn("group", F.expr(rule))
     groups = np.select([known.rows.row_id < 30, (known.rows.row_id < 600) & (known.y == 1)], [0, 1], 2)
-    assert_groups_match(holdout_by_group(examples, "group", max_task_rows=100).collect(), known, groups)
+    found = holdout_by_group(examples, "group").collect()
+    assert_groups_match(found, known, groups)
+    for group, _, _, n_correct in (row for row in found if row.n_correct is not None):
+        train, test = (examples.where(f"group = {group} AND split = '{side}'") for side in ("train", "test"))
+        assert n_correct == training.predict(training.fit_tree(train), test).where("prediction = label").count()
 
 
 def test_ten_classes_of_embeddings(spark, data_dir):
