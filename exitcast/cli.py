@@ -10,7 +10,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from exitcast.errors import MissingClassError, MissingColumnsError
+from exitcast.errors import MissingClassError, MissingColumnsError, MixedLayoutsError
 from exitcast.plans import archive, evaluation, exports, preparation, profiling, selection, serving, training
 from exitcast.sources.storage import write_table
 from exitcast.spec import COMPANIES, SEED, ModelSpec
@@ -63,11 +63,14 @@ def _add_export_jobs(command: Callable) -> None:
             name,
             job,
             f"source {target}",
-            lambda spark, a, job=job, target=target: job(spark, a.source, getattr(a, target), a.seed, _spec(a)),
+            lambda spark, a, job=job, target=target: job(
+                spark, a.source, getattr(a, target), a.seed, _spec(a), a.infer_types
+            ),
         )
         parser.add_argument("--seed", type=int, default=seed, help=f"default: {seed or 'a fresh one, recorded'}")
         parser.add_argument("--key", default=COMPANIES.key, help="the integer column that keeps rows on one side")
         parser.add_argument("--no-key", action="store_true", help="split row by row, for files without such a column")
+        parser.add_argument("--infer-types", action="store_true", help="also read 1.5E7 as a number, 1.0 as a label")
     command(
         "load",
         exports.load_exports,
@@ -172,5 +175,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"exitcast {args.command}").getOrCreate()
     try:
         args.run(spark, args).show(SHOWN_ROWS, truncate=60)
-    except (MissingColumnsError, MissingClassError, FileExistsError) as problem:
+    except (MissingColumnsError, MixedLayoutsError, MissingClassError, FileExistsError) as problem:
         raise SystemExit(f"exitcast {args.command}: {problem}") from problem

@@ -5,6 +5,10 @@ class MissingColumnsError(ValueError):
     """The input lacks columns that the models need."""
 
 
+class MixedLayoutsError(ValueError):
+    """Files that are read together keep the models' columns in different places."""
+
+
 class MissingClassError(ValueError):
     """The training rows hold fewer than two classes, so there is nothing to learn."""
 

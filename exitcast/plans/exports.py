@@ -2,13 +2,15 @@
 
 ``source`` is a folder of CSV files with a header, or a Parquet table of their landed lines. A job's
 ``seed`` takes the place of the one in its ``spec``. A rerun replaces what an earlier run wrote.
+Numbers must be plain decimals, unless ``infer_types`` admits forms such as ``1.5E7`` and the label ``1.0``.
 """
 
 from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -21,15 +23,16 @@ from exitcast.operators.report import OVERALL
 from exitcast.operators.split import draw_seed, is_train
 from exitcast.operators.training import fit_both, score, vectorised
 from exitcast.plans import workflows
-from exitcast.runtime import cached, concurrently, run_together, scratch_folder, small_table, spread
+from exitcast.runtime import cached, checkpointed, concurrently, run_together, scratch_folder, small_table, spread
 from exitcast.sources.csv_files import types_by_file
 from exitcast.sources.exports import (
-    DECLARED_LAYOUT,
     REJECTED,
     UNUSABLE,
-    Layout,
-    judged_lines,
+    first_lines,
     layout_of,
+    line_numbering,
+    parsed_lines,
+    place_of,
     quarantine,
     read_lines,
     unexpected_headers,
@@ -51,14 +54,15 @@ def load_exports(spark: SparkSession, source: str, output_dir: str) -> DataFrame
     and their reason, and ``unexpected_headers`` with the files whose header is not the declared one.
     """
     lines = read_lines(spark, source)
-    judged = judged_lines(lines)
-    accepted = DECLARED_LAYOUT.typed(judged.where(~F.col("status").isin(*REJECTED)), [*LINE_KEY, "status"])
-    companies, rejected, n_headers = run_together(
-        spark,
-        lambda: write_table(accepted, f"{output_dir}/companies"),
-        lambda: write_table(quarantine(judged), f"{output_dir}/quarantine"),
-        lambda: write_table(unexpected_headers(lines), f"{output_dir}/unexpected_headers").count(),
-    )
+    with cached(parsed_lines(lines), fill=True) as parsed:
+        numbered = line_numbering(parsed)(parsed)
+        accepted = numbered.where((F.col("line_no") > 1) & ~F.col("status").isin(*REJECTED)).drop("line_text")
+        companies, rejected, n_headers = run_together(
+            spark,
+            lambda: write_table(accepted, f"{output_dir}/companies"),
+            lambda: write_table(quarantine(numbered), f"{output_dir}/quarantine"),
+            lambda: write_table(unexpected_headers(first_lines(lines)), f"{output_dir}/unexpected_headers").count(),
+        )
     if n_headers:
         log.warning("%d files have an unexpected header; see %s/unexpected_headers", n_headers, output_dir)
     return companies.unionByName(rejected.select(*LINE_KEY, F.col("reason").alias("status")), allowMissingColumns=True)
@@ -68,34 +72,20 @@ def load_exports(spark: SparkSession, source: str, output_dir: str) -> DataFrame
 class _Run:
     """What the modelling jobs share: exports with a checked header, and a report to write at the end."""
 
-    judged: DataFrame
-    layout: Layout
+    parsed: DataFrame
+    numbered: Callable[[DataFrame], DataFrame]
+    spec: ModelSpec
     report_path: str
     started: float
 
-    @classmethod
-    def start(cls, spark: SparkSession, source: str, report_path: str, seed: int | None, spec: ModelSpec) -> _Run:
-        started = time.monotonic()
-        # A path that cannot be written is refused here, before the long work.
-        if holds_output(spark, report_path):
-            log.info("The report in %s will be replaced", report_path)
-        lines = read_lines(spark, source)
-        layout = layout_of(lines, replace(spec, seed=draw_seed() if seed is None else seed))
-        return cls(judged_lines(lines, layout), layout, report_path, started)
-
-    @property
-    def spec(self) -> ModelSpec:
-        return self.layout.spec
-
     def modelling_table(self, left_out: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
         """The lines whose status is not ``left_out``, typed, with no leading column but the key."""
-        typed = self.layout.typed(self.judged.where(~F.col("status").isin(*left_out)), keep)
-        key = [] if self.spec.key is None else [self.spec.key]
-        return drop_leading(typed, len(keep) + len(LEADING_COLUMNS), [*keep, *key])
+        own = [name for name in (*place_of(self.parsed), "line_text", "status") if name not in keep]
+        return self.parsed.where(~F.col("status").isin(*left_out)).drop(*own)
 
     def set_aside(self, path: str) -> int:
         """Store the lines that no model can learn from, and count them."""
-        return write_table(quarantine(self.judged, UNUSABLE), path).count()
+        return write_table(quarantine(self.numbered(self.parsed), UNUSABLE), path).count()
 
     def finish(self, report: DataFrame, n_set_aside: int) -> DataFrame:
         """Write the report together with the facts of this run, and return it without them."""
@@ -108,37 +98,69 @@ class _Run:
     def report_on(self, workflow: Callable[[DataFrame, ModelSpec], DataFrame]) -> DataFrame:
         """Run a workflow on the usable lines, while the others are set aside next to the report."""
         report, n_set_aside = run_together(
-            self.judged.sparkSession,
+            self.parsed.sparkSession,
             partial(workflow, self.modelling_table(UNUSABLE), self.spec),
             partial(self.set_aside, f"{self.report_path.rstrip('/')}-set-aside"),
         )
         return self.finish(report, n_set_aside)
 
 
+@contextmanager
+def _start(
+    spark: SparkSession, source: str, report_path: str, seed: int | None, spec: ModelSpec, infer_types: bool
+) -> Iterator[_Run]:
+    """Check the headers, and keep the modelling columns of the parsed lines cached for the run."""
+    started = time.monotonic()
+    # A path that cannot be written is refused here, before the long work.
+    if holds_output(spark, report_path):
+        log.info("The report in %s will be replaced", report_path)
+    lines = read_lines(spark, source)
+    spec = replace(spec, seed=draw_seed() if seed is None else seed)
+    layout = replace(layout_of(checkpointed(first_lines(lines), eager=True), spec), infer_types=infer_types)
+
+    own = [*place_of(lines), "line_text", "status"]
+    key = [] if layout.spec.key is None else [layout.spec.key]
+    modelled = drop_leading(parsed_lines(lines, layout), len(own) + len(LEADING_COLUMNS), [*own, *key])
+    with cached(modelled, fill=True) as parsed:
+        yield _Run(parsed, line_numbering(parsed), layout.spec, report_path, started)
+
+
 def run_tree_report(
-    spark: SparkSession, source: str, report_path: str, seed: int | None = SEED, spec: ModelSpec = COMPANIES
+    spark: SparkSession,
+    source: str,
+    report_path: str,
+    seed: int | None = SEED,
+    spec: ModelSpec = COMPANIES,
+    infer_types: bool = False,
 ) -> DataFrame:
     """Split the exports, fit a decision tree, and write its report as key/value CSV.
 
     The written report also holds the seed, the elapsed seconds and the number of unusable lines,
     which are kept in ``<report_path>-set-aside``.
     """
-    return _Run.start(spark, source, report_path, seed, spec).report_on(workflows.tree_report)
+    with _start(spark, source, report_path, seed, spec, infer_types) as run:
+        return run.report_on(workflows.tree_report)
 
 
 def run_logistic_report(
-    spark: SparkSession, source: str, report_path: str, seed: int | None = None, spec: ModelSpec = COMPANIES
+    spark: SparkSession,
+    source: str,
+    report_path: str,
+    seed: int | None = None,
+    spec: ModelSpec = COMPANIES,
+    infer_types: bool = False,
 ) -> DataFrame:
     """Split the exports, fit a logistic regression, and write its report as key/value CSV.
 
     The outputs lie where the tree's would. Without a seed it draws a fresh one and records it.
     """
-    return _Run.start(spark, source, report_path, seed, spec).report_on(workflows.logistic_report)
+    with _start(spark, source, report_path, seed, spec, infer_types) as run:
+        return run.report_on(workflows.logistic_report)
 
 
 def _describe(table: DataFrame, spec: ModelSpec) -> dict[str, DataFrame]:
     """What there is to know of the modelling columns before any model sees them."""
-    table = table.drop(*(name for name in table.columns if name in (*LINE_KEY, spec.key)))
+    table = table.drop(*(name for name in table.columns if name == spec.key))
     other = [field.name for field in table.schema if not is_numeric(field)]
     return {
         "columns": schema_table(table),
@@ -149,35 +171,44 @@ def _describe(table: DataFrame, spec: ModelSpec) -> dict[str, DataFrame]:
 
 
 def run_exploration(
-    spark: SparkSession, source: str, output_dir: str, seed: int | None = None, spec: ModelSpec = COMPANIES
+    spark: SparkSession,
+    source: str,
+    output_dir: str,
+    seed: int | None = None,
+    spec: ModelSpec = COMPANIES,
+    infer_types: bool = False,
 ) -> DataFrame:
     """Profile the exports, fit both models on one split, and report them side by side.
 
     Besides ``report`` and ``set_aside`` it writes the tables ``columns``, ``profile`` and
     ``class_balance``, and the first 20 rows of the examples and of each model's test predictions.
     """
-    run = _Run.start(spark, source, f"{output_dir}/report", seed, spec)
 
     def deliver(tables: dict[str, DataFrame]) -> None:
         concurrently(spark, lambda name: write_table(tables[name], f"{output_dir}/{name}"), tables)
 
+    def first_rows(examples: DataFrame) -> DataFrame:
+        return run.numbered(preview(examples, place_of(examples)))
+
     def fit_and_compare(examples: DataFrame) -> DataFrame:
-        first_tested = preview(examples.where(~is_train()), LINE_KEY)
+        first_tested = first_rows(examples.where(~is_train()))
         with cached(vectorised(examples.select("split", "features", "label")), fill=True) as vectors:
             models = fit_both(vectors.where(is_train()), run.spec)
             previews = {f"preview_{kind}": score(model, first_tested) for kind, model in models.items()}
             compare = partial(workflows.comparison, models, vectors, run.spec)
             return run_together(spark, compare, partial(deliver, previews))[0]
 
-    with cached(run.modelling_table(REJECTED, LINE_KEY), fill=True) as table:
-        examples = workflows.split_examples(table, run.spec, LINE_KEY)
+    with _start(spark, source, f"{output_dir}/report", seed, spec, infer_types) as run:
+        place = place_of(run.parsed)
+        examples = workflows.split_examples(run.modelling_table(UNUSABLE, place), run.spec, place)
+        descriptions = _describe(run.modelling_table(REJECTED), run.spec)
         report, n_set_aside, _ = run_together(
             spark,
             partial(fit_and_compare, examples),
             partial(run.set_aside, f"{output_dir}/set_aside"),
-            lambda: deliver({**_describe(table, run.spec), "preview_examples": preview(examples, LINE_KEY)}),
+            lambda: deliver({**descriptions, "preview_examples": first_rows(examples)}),
         )
-    return run.finish(report, n_set_aside)
+        return run.finish(report, n_set_aside)
 
 
 def decision_tree_report(spark: SparkSession, data_dir: str) -> DataFrame:

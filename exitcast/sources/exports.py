@@ -1,26 +1,29 @@
 """CSV exports of the company list: read them as lines, judge each line, and type the good ones.
 
-Lines have the columns ``file_id``, ``line_no`` and ``line_text``. They come from a folder of CSV
-files or from a Parquet table of landed lines, and every later step is the same for both. No record
-spans lines, so a file of any size is read by many tasks.
+Lines come from a Parquet table of landed lines or from a folder of CSV files. No record spans lines,
+so a file of any size is read by many tasks. A table gives each line's ``file_id`` and ``line_no``.
+A folder gives its file, split and ``serial`` instead, which become a ``line_no`` only in the outputs
+that show one. So the files are neither copied nor shuffled on their way to a model.
 """
 
 from __future__ import annotations
 
 import csv
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from exitcast.errors import MissingColumnsError
-from exitcast.functions.columns import computed_once, constant, quoted
+from exitcast.errors import MissingColumnsError, MixedLayoutsError
+from exitcast.functions.columns import column, computed_once, constant, quoted
 from exitcast.functions.csv_text import (
     CSV_DIALECT,
     DATE,
     FIELD,
+    INFERRED_CLASS,
+    INFERRED_NUMBER,
     INTEGER,
     NUMBER,
     field_of,
@@ -29,8 +32,7 @@ from exitcast.functions.csv_text import (
     unquoted,
     whole,
 )
-from exitcast.runtime import collect_at_most, pinned_lookup, scratch_folder
-from exitcast.sources.storage import write_table
+from exitcast.runtime import pinned_lookup
 from exitcast.sources.tables import is_table
 from exitcast.spec import COMPANIES, EXPORT_LABEL, FEATURES, LABEL, LEADING_COLUMNS, ModelSpec
 
@@ -39,7 +41,6 @@ from exitcast.spec import COMPANIES, EXPORT_LABEL, FEATURES, LABEL, LEADING_COLU
 REJECTED = ("blank", "malformed", "bad_value")
 UNUSABLE = (*REJECTED, "incomplete", "unlabelled")
 
-MAX_HEADERS = 1_000
 # Left unset, these two are the NUL character, which the parser would then drop from text.
 PARSER_OPTIONS = {**CSV_DIALECT, "charToEscapeQuoteEscaping": "\ufffe", "comment": "\ufffe"}
 # The descriptive columns that are not text. A value of another form is null, and its line is kept.
@@ -59,16 +60,20 @@ def _standard_spec(spec: ModelSpec) -> ModelSpec:
 
 def _column_names(header: str) -> tuple[str, ...]:
     """A header's names. One that is empty, or comes again later, is named after its position."""
-    names = [_standard_name(field) for field in next(csv.reader(header.splitlines()), [])]
+    names = [_standard_name(field) for field in next(csv.reader(header.rstrip(",").splitlines()), [])]
     return tuple(name if name and name not in names[i + 1 :] else f"_c{i}" for i, name in enumerate(names))
 
 
 @dataclass(frozen=True)
 class Layout:
-    """The columns of an export in order, and the roles that ``spec`` gives them."""
+    """The columns of an export in order, and the roles that ``spec`` gives them.
+
+    With ``infer_types``, numbers and labels may have any form that Spark's type inference reads.
+    """
 
     columns: tuple[str, ...] = (*LEADING_COLUMNS, *FEATURES, LABEL)
     spec: ModelSpec = COMPANIES
+    infer_types: bool = False
 
     def _pattern(self, feature: str, label: str) -> str:
         spec = self.spec
@@ -82,33 +87,34 @@ class Layout:
     def status(self, line: Column) -> Column:
         """'ok' or one of ``UNUSABLE``. A good line is settled by its first pattern."""
         key = self.spec.key
+        number, label = (INFERRED_NUMBER, INFERRED_CLASS) if self.infer_types else (NUMBER, "[01]")
         overflows = F.lit(False) if key is None else self.digits(line, key).try_cast("bigint").isNull()
 
         def unless_overflow(status: str) -> Column:
             return F.when(overflows, "bad_value").otherwise(status)
 
         return (
-            F.when(line.rlike(self._pattern(NUMBER, "[01]")), unless_overflow("ok"))
-            .when(line.rlike(self._pattern(NUMBER, "")), unless_overflow("unlabelled"))
-            .when(line.rlike(self._pattern(f"(?:{NUMBER})?", "[01]?")), unless_overflow("incomplete"))
+            F.when(line.rlike(self._pattern(number, label)), unless_overflow("ok"))
+            .when(line.rlike(self._pattern(number, "")), unless_overflow("unlabelled"))
+            .when(line.rlike(self._pattern(f"(?:{number})?", f"(?:{label})?")), unless_overflow("incomplete"))
             .when(line.rlike(whole(f"{FIELD}(?:,{FIELD}){{{len(self.columns) - 1}}}")), "bad_value")
             .when(line == "", "blank")
             .otherwise("malformed")
         )
 
-    def typed(self, lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    def typed(self, lines: DataFrame, keep: Sequence[str] = (), text: Column | str = "line_text") -> DataFrame:
         """Accepted lines as typed columns. Features are doubles, since an export may write 2 as 2.0."""
         spec = self.spec
-        parsed_as = {**dict.fromkeys(spec.features, "double"), spec.label: "int", spec.key: "bigint"}
+        parsed_as = {**dict.fromkeys([*spec.features, spec.label], "double"), spec.key: "bigint"}
         fields = ", ".join(f"c{i} {parsed_as.get(name, 'string')}" for i, name in enumerate(self.columns))
         values = []
         for i, name in enumerate(self.columns):
-            value = f"record.c{i}"
+            value = f"int(record.c{i})" if name == spec.label else f"record.c{i}"
             if name in LEADING_TYPES and name not in parsed_as:
                 data_type, pattern = LEADING_TYPES[name]
                 value = f"if({value} RLIKE r'{whole(pattern)}', try_cast({value} AS {data_type}), NULL)"
             values.append(f"{value} AS {quoted(name)}")
-        record = computed_once(F.from_csv("line_text", F.lit(fields), PARSER_OPTIONS))
+        record = computed_once(F.from_csv(text, F.lit(fields), PARSER_OPTIONS))
         return lines.select(*keep, record.alias("record")).selectExpr(*keep, *values)
 
 
@@ -129,50 +135,81 @@ def with_serial(text: DataFrame) -> DataFrame:
     return text.withColumn("serial", F.monotonically_increasing_id())
 
 
-def numbered(text: DataFrame) -> DataFrame:
-    """Turn each ``serial`` into the line's number in its file, by one offset per file split.
+def read_lines(spark: SparkSession, source: str) -> DataFrame:
+    """The ``line_text`` and the place of each line of a Parquet table of landed lines, or of a folder of CSV files."""
+    if is_table(source):
+        return spark.read.parquet(source).select("file_id", "line_no", "line_text")
+    return with_serial(read_text(spark.read, source))
+
+
+def place_of(lines: DataFrame) -> list[str]:
+    """The columns that tell these lines apart, and that sort them as they stand in their files."""
+    return ["file_id", "split_start", "serial"] if "serial" in lines.columns else ["file_id", "line_no"]
+
 
-    ``text`` is read twice and must be stored or be a stream's batch. A fresh scan would not do:
-    Spark sizes its splits by the cores that are alive, so two scans may cut a file differently.
+def line_numbering(lines: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that gives any of these lines their ``line_no``, by one offset per file split.
+
+    ``lines`` must be cached or be a stream's batch. A fresh scan would not do: Spark sizes its
+    splits by the cores that are alive, so two scans may cut a file differently.
     """
+    if "serial" not in lines.columns:
+        return lambda rows: rows
     split = ["file_id", "split_start"]
     earlier = F.sum("n_lines").over(Window.partitionBy("file_id").orderBy("split_start")) - F.col("n_lines")
-    offsets = (
-        text.groupBy(*split)
+    offsets = pinned_lookup(
+        lines.groupBy(*split)
         .agg(F.count("*").alias("n_lines"), F.min("serial").alias("first_serial"))
-        .select(*split, (earlier + 1 - F.col("first_serial")).alias("offset"))
+        .select(*split, (earlier + 1 - F.col("first_serial")).alias("_offset"))
     )
-    line_no = (F.col("serial") + F.col("offset")).alias("line_no")
-    return text.join(pinned_lookup(offsets), split).select("file_id", line_no, "line_text")
 
+    def numbered(rows: DataFrame) -> DataFrame:
+        names = [name for name in rows.columns if name != "split_start"]
+        line_no = (F.col("serial") + F.col("_offset")).alias("line_no")
+        return rows.join(offsets, split).select(*(line_no if name == "serial" else column(name) for name in names))
 
-def read_lines(spark: SparkSession, source: str) -> DataFrame:
-    """The lines of a Parquet table of landed lines, or of a folder of CSV files.
+    return numbered
 
-    A folder is read once, into a compressed copy in the shared folder that all later passes use.
-    """
-    if is_table(source):
-        return spark.read.parquet(source).select("file_id", "line_no", "line_text")
-    return numbered(write_table(with_serial(read_text(spark.read, source)), scratch_folder(spark, "lines")))
+
+def first_lines(lines: DataFrame) -> DataFrame:
+    """Each file's header, with its ``file_id``. Only that line of a file is shuffled."""
+    if "serial" not in lines.columns:
+        return lines.where(F.col("line_no") == 1).select("file_id", "line_text")
+    first_split = lines.where(F.col("split_start") == 0)
+    return first_split.groupBy("file_id").agg(F.min_by("line_text", "serial").alias("line_text"))
 
 
 def judged_lines(lines: DataFrame, layout: Layout = DECLARED_LAYOUT) -> DataFrame:
-    """The lines after each file's header, with their ``status``."""
-    return lines.where(F.col("line_no") > 1).withColumn("status", computed_once(layout.status(F.col("line_text"))))
+    """The lines with their ``status``. Headers are left out as far as the lines are numbered."""
+    body = lines.where(F.col("line_no") > 1) if "line_no" in lines.columns else lines
+    return body.withColumn("status", computed_once(layout.status(F.col("line_text"))))
+
+
+def parsed_lines(lines: DataFrame, layout: Layout = DECLARED_LAYOUT) -> DataFrame:
+    """Each line judged and parsed once: its place, its ``status``, its typed values, and its text unless 'ok'."""
+    text, status = F.col("line_text"), F.col("status")
+    judged = judged_lines(lines, layout).withColumns(
+        {"line_text": F.when(status != "ok", text), "_accepted": F.when(~status.isin(*REJECTED), text)}
+    )
+    return layout.typed(judged, [*place_of(lines), "line_text", "status"], "_accepted")
 
 
 def quarantine(judged: DataFrame, statuses: Sequence[str] = REJECTED) -> DataFrame:
-    """The lines with one of these statuses, with their file, text and ``reason``."""
-    return judged.where(F.col("status").isin(*statuses)).withColumnRenamed("status", "reason")
+    """The numbered lines after a header that have one of these statuses, with their file, text and ``reason``."""
+    refused = judged.where(F.col("status").isin(*statuses) & (F.col("line_no") > 1))
+    return refused.select("file_id", "line_no", "line_text", F.col("status").alias("reason"))
+
 
+def _header_names() -> Column:
+    return F.transform(raw_fields(F.col("line_text")), lambda field: F.lower(unquoted(field)))
 
-def unexpected_headers(lines: DataFrame, layout: Layout = DECLARED_LAYOUT) -> DataFrame:
+
+def unexpected_headers(headers: DataFrame, layout: Layout = DECLARED_LAYOUT) -> DataFrame:
     """The files whose header differs from ``layout`` in more than letter case or quoting."""
-    header = F.col("line_text")
-    names = F.transform(raw_fields(header), lambda field: F.lower(unquoted(field)))
+    header, names = F.col("line_text"), _header_names()
     expected = [EXPORT_LABEL if name == LABEL else name for name in layout.columns]
     declared = constant(expected, "array<string>")
-    return lines.where((F.col("line_no") == 1) & ~(is_well_quoted(header) & (names == declared))).select(
+    return headers.where(~(is_well_quoted(header) & (names == declared))).select(
         "file_id",
         header.alias("header"),
         F.array_except(declared, names).alias("missing"),
@@ -180,25 +217,43 @@ def unexpected_headers(lines: DataFrame, layout: Layout = DECLARED_LAYOUT) -> Da
     )
 
 
-def layout_of(lines: DataFrame, spec: ModelSpec = COMPANIES, n_leading: int = len(LEADING_COLUMNS)) -> Layout:
-    """The layout that the headers state, once the features and the label are found in it by name.
+def layout_of(headers: DataFrame, spec: ModelSpec = COMPANIES, n_leading: int = len(LEADING_COLUMNS)) -> Layout:
+    """The layout that most headers state, once the key, the features and the label are found in it by name.
 
-    They may come in any order after the leading columns. A header that is blank or cut off says
-    nothing and is passed over, but files that state different layouts cannot be read together.
+    Features and label may come in any order after the leading columns. Other headers must have them
+    and the key in the same places, and may differ in anything else. A header that is blank or cut
+    off is passed over. ``headers`` is read twice, and at most two of them are collected.
     """
-    headers = lines.where(F.col("line_no") == 1).select("line_text").distinct()
-    texts = [row.line_text for row in collect_at_most(headers, MAX_HEADERS, "different headers")]
-    stated = set(map(_column_names, texts)) - {()}
     spec = _standard_spec(spec)
-
-    def missing(columns: tuple[str, ...]) -> list[str]:
-        absent = [name for name in (*spec.features, spec.label) if name not in columns[n_leading:]]
-        return absent if spec.key in (None, *columns) else [spec.key, *absent]
-
-    complete = [columns for columns in stated if not missing(columns)]
-    if len(complete) > 1:
-        raise ValueError("The files do not share one header; run the job on each kind of export by itself")
-    for columns in stated.difference(complete):
-        if not complete or len(columns) >= len(complete[0]) - 1:
-            raise MissingColumnsError(f"A header lacks the columns {', '.join(missing(columns))}")
-    return Layout(complete[0], spec) if complete else Layout(spec=spec)
+    modelled, keys = [*spec.features, spec.label], [spec.key] if spec.key else []
+    names = F.transform(_header_names(), lambda name: F.when(name == EXPORT_LABEL, LABEL).otherwise(name))
+    headers = headers.where(F.col("line_text") != "").withColumn("names", computed_once(names))
+
+    def absent(wanted: list[str], first: int) -> Column:
+        return F.array_except(constant(wanted, "array<string>"), F.slice("names", first, F.size("names")))
+
+    missing = F.concat(absent(keys, 1), absent(modelled, n_leading + 1)).alias("missing")
+    stated = headers.groupBy("names").agg(F.count("*").alias("n_files"), F.min("line_text").alias("header"))
+    usual = stated.select("*", missing).orderBy(F.size("missing"), F.desc("n_files"), F.size("names"), "header").first()
+    if usual is None:
+        return Layout(spec=spec)
+    if usual.missing:
+        raise MissingColumnsError(f"A header lacks the columns {', '.join(usual.missing)}")
+
+    columns = _column_names(usual.header)
+    places = [{"name": name, "place": columns.index(name)} for name in (*keys, *modelled)]
+    last = F.size("names") - 1
+
+    def is_displaced(wanted: Column) -> Column:
+        name, place = wanted["name"], wanted["place"]
+        found = F.get("names", place)
+        is_cut_short = (place == last) & F.translate(name, "/", "_").startswith(F.translate(found, "/", "_"))
+        return (place <= last) & (found != name) & ~is_cut_short
+
+    has_moved = F.exists(constant(places, "array<struct<name:string,place:int>>"), is_displaced)
+    odd = headers.where(has_moved).select("file_id", missing).orderBy("file_id").first()
+    if odd and odd.missing:
+        raise MissingColumnsError(f"The header of file {odd.file_id} lacks the columns {', '.join(odd.missing)}")
+    if odd:
+        raise MixedLayoutsError(f"File {odd.file_id} orders its columns differently; run the job on it by itself")
+    return Layout(columns, spec)

@@ -9,7 +9,8 @@ from exitcast.runtime import cached, concurrently, scratch_folder
 from exitcast.sources.exports import (
     DECLARED_LAYOUT,
     UNUSABLE,
-    numbered,
+    first_lines,
+    line_numbering,
     quarantine,
     read_text,
     unexpected_headers,
@@ -37,7 +38,7 @@ def _outputs(judged: DataFrame) -> dict[str, DataFrame]:
     return {
         "examples": DECLARED_LAYOUT.typed(body.where(F.col("status") == "ok"), ["file_id", "line_no"]),
         "quarantine": quarantine(body, UNUSABLE),
-        "unexpected_headers": unexpected_headers(judged),
+        "unexpected_headers": unexpected_headers(first_lines(judged)),
         "file_counts": _file_counts(judged),
     }
 
@@ -54,7 +55,8 @@ def run_ingest(spark: SparkSession, source: str, output_dir: str, pace: Pace = C
         stream = read_text(paced_reader(spark, pace), source)
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        lines = batch if is_table(source) else numbered(with_serial(batch))
+        lines = batch if is_table(source) else with_serial(batch)
+        lines = line_numbering(lines)(lines)
         with cached(lines.withColumn("status", DECLARED_LAYOUT.status(F.col("line_text"))), fill=True) as judged:
             outputs = _outputs(judged)
             tables = {name: AppendedTable(spark, f"{output_dir}/{name}", rows.schema) for name, rows in outputs.items()}

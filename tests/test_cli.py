@@ -1,4 +1,4 @@
-"""The command line reaches the jobs."""
+"""The command line reaches the jobs. The export written here is made up for the tests."""
 
 from pathlib import Path
 
@@ -6,6 +6,8 @@ import pandas as pd
 import pytest
 
 from exitcast import cli
+from tests.support import awkward
+from tests.test_exports import good_lines, write_exports
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):
@@ -35,6 +37,14 @@ def test_a_report_takes_its_seed(spark, data_dir, tmp_path):
     assert "run/seed/all,332709451" in next((tmp_path / "report").glob("part-*")).read_text().splitlines()
 
 
+@pytest.mark.parametrize(("options", "n_rows"), [([], 100), (["--infer-types"], 140)])
+def test_types_can_be_inferred(spark, tmp_path, options, n_rows):
+    loose = good_lines(40, funding_total_usd="1.5E7", acq_closed="1.0")
+    folder = write_exports(tmp_path / "in", {"a.csv": [awkward.HEADER, *good_lines(100), *loose]})
+    cli.main(["tree-report", folder, str(tmp_path / "report"), *options])
+    assert f"tree/rows/all,{n_rows}" in next((tmp_path / "report").glob("part-*")).read_text().splitlines()
+
+
 def test_faulty_input_ends_with_a_plain_message(spark, data_dir, tmp_path):
     with pytest.raises(SystemExit, match="lacks the columns firm_id"):
         cli.main(["tree-report", f"{data_dir}/csv_lines.parquet", str(tmp_path / "report"), "--key", "firm_id"])

@@ -8,14 +8,17 @@ import pandas as pd
 import pytest
 
 from exitcast import FEATURES, MissingClassError, MissingColumnsError, ModelSpec
+from exitcast.errors import MixedLayoutsError
 from exitcast.operators.prepare import drop_leading
 from exitcast.plans import exports, workflows
 from exitcast.plans.exports_sql import JUDGED_LINES
+from exitcast.runtime import cached, small_table
 from exitcast.sources.csv_files import infer_schema, scan_csv
-from exitcast.sources.exports import read_lines
+from exitcast.sources.exports import DECLARED_LAYOUT, layout_of, line_numbering, read_lines
 from exitcast.sources.reports import read_report
 from tests.support import awkward, brute_force
 from tests.support.compare import run_sql
+from tests.test_lost_executors import lose_executors
 
 
 def figures(report) -> dict:
@@ -145,6 +148,30 @@ def test_a_header_that_lacks_a_feature_is_refused(spark, tmp_path, other_files):
         exports.run_tree_report(spark, write_exports(tmp_path / "in", files), str(tmp_path / "report"))
 
 
+def test_headers_may_differ_in_what_no_model_reads(spark, tmp_path):
+    header = awkward.HEADER
+    headers = [header.replace("city", "town"), f"{header},", header[:-3], header.upper()]
+    folder = write_exports(tmp_path / "in", {f"{i}.csv": [line, *good_lines(50)] for i, line in enumerate(headers)})
+    assert figures(exports.run_tree_report(spark, folder, str(tmp_path / "report")))["tree", "rows", "all"] == 200
+    assert figures(read_report(spark, str(tmp_path / "report")))["run", "lines_set_aside", "all"] == 0
+
+
+def test_any_number_of_renamed_or_cut_off_headers_is_passed_over(spark):
+    quoted = ",".join(f'"{name}"' for name in awkward.HEADER.split(","))
+    cut_off = [header[:length] for header in (awkward.HEADER, quoted) for length in range(len(header) + 1)]
+    renamed = [awkward.HEADER.replace("city", f"place {i}") for i in range(1_500)]
+    lines = [*cut_off, *renamed, f"{awkward.HEADER},more"]
+    headers = small_table(spark, enumerate(lines), "file_id int, line_text string")
+    assert layout_of(headers) == DECLARED_LAYOUT
+
+
+def test_features_in_other_places_are_refused(spark):
+    swapped = awkward.HEADER.lower().replace("is_ca,is_ny", "is_ny,is_ca")
+    headers = small_table(spark, enumerate([awkward.HEADER, awkward.HEADER, swapped]), "file_id int, line_text string")
+    with pytest.raises(MixedLayoutsError, match="File 2 "):
+        layout_of(headers)
+
+
 def test_exports_with_one_class_are_refused(spark, tmp_path):
     folder = write_exports(tmp_path / "in", {"a.csv": [awkward.HEADER, *good_lines(50, acq_closed=1)]})
     with pytest.raises(MissingClassError):
@@ -156,11 +183,13 @@ def test_lines_keep_their_numbers_when_a_file_is_read_by_many_tasks(spark, tmp_p
     folder = write_exports(tmp_path / "in", files)
     setting("spark.sql.files.maxPartitionBytes", "4096")
     setting("spark.sql.files.openCostInBytes", "1")
-    lines = read_lines(spark, folder)
-    assert len(lines.inputFiles()) > 5
-    # Later scans are split differently, as they are once executors have come or gone.
-    setting("spark.sql.files.maxPartitionBytes", "10000")
-    found = sorted((file_id[-5:], line_no, text) for file_id, line_no, text in lines.collect())
+    with cached(read_lines(spark, folder), fill=True) as lines:
+        assert lines.select("split_start").distinct().count() > 5
+        numbered = line_numbering(lines)(lines).select("file_id", "line_no", "line_text")
+        # The cache is lost, and a fresh scan would be split differently, as when executors come and go.
+        lose_executors(spark)
+        setting("spark.sql.files.maxPartitionBytes", "10000")
+        found = sorted((file_id[-5:], line_no, text) for file_id, line_no, text in numbered.collect())
     assert found == [(name[-5:], i, text) for name, texts in files.items() for i, text in enumerate(texts, start=1)]
 
 
