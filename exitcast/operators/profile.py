@@ -12,7 +12,7 @@ from itertools import combinations
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Correlation
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from exitcast.functions.columns import as_doubles, column, constant, double_sql, is_class, is_finite, name_at, quoted
@@ -118,19 +118,32 @@ def correlations(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return small_table(df.sparkSession, rows, "column_a string, column_b string, n_rows bigint, correlation double")
 
 
-def quantile_cuts(df: DataFrame, names: Sequence[str], bins: int, rank_error: float = 0.00025) -> DataFrame:
-    """The ``bins - 1`` values that cut each column's finite values into about equally full bins."""
-    shares = constant([k / bins for k in range(1, bins)], "array<double>")
-    return (
-        column_values(df, names)
+def quantile_cuts(df: DataFrame, names: Sequence[str], bins: int, rank_error: float = 0.0005) -> DataFrame:
+    """The ``bins - 1`` values that cut each column's finite values into about equally full bins.
+
+    Sketches are merged in two levels, and each level may use half of ``rank_error``. The first
+    gives a fixed number of evenly ranked values per merger, and the second weighs these exactly.
+    """
+    n_points = math.ceil(2 / rank_error)
+    shares = constant([point / n_points for point in range(1, n_points + 1)], "array<double>")
+    stands_for = F.expr(f"ceil(n * (point + 1) / {n_points}) - ceil(n * point / {n_points})")
+    points = (
+        column_values(df, names, [(F.spark_partition_id() % SKETCH_MERGERS).alias("merger")])
         .where(is_finite(F.col("value")))
-        .groupBy("position")
-        .agg(
-            F.percentile_approx("value", shares, math.ceil(1 / rank_error)).alias("cuts"),
-            F.count("*").alias("n_values"),
-        )
-        .select(name_at(names, "position").alias("feature"), F.posexplode("cuts"), "n_values")
-        .select("feature", (F.col("pos") + 1).alias("k"), F.col("col").alias("cut_value"), "n_values")
+        .groupBy("position", "merger")
+        .agg(F.percentile_approx("value", shares, n_points).alias("values"), F.count("*").alias("n"))
+        .select("position", "n", F.posexplode("values").alias("point", "value"))
+        .groupBy("position", "value")
+        .agg(F.sum(stands_for).alias("n"))
+    )
+    feature = Window.partitionBy("position")
+    first, last = (f"({rank} * {bins} DIV n_values)" for rank in ("(reached - n)", "reached"))
+    return (
+        points.withColumns({"reached": F.sum("n").over(feature.orderBy("value")), "n_values": F.sum("n").over(feature)})
+        .where(f"{first} < {last}")
+        .withColumn("k", F.expr(f"explode(sequence(int({first}) + 1, int({last})))"))
+        .where(F.col("k") < bins)
+        .select(name_at(names, "position").alias("feature"), "k", F.col("value").alias("cut_value"), "n_values")
     )
 
 

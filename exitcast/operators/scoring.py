@@ -1,13 +1,14 @@
 """Apply saved models to examples: all models in one pass, in generated code, without a shuffle.
 
 The list of models is a constant of the plan, and so are their tree nodes if they are few. A larger
-node table is joined in instead, once per level of the trees.
+node table is joined in instead, once per level of the trees, and broadcast as far as its size allows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -15,13 +16,14 @@ from pyspark.sql import functions as F
 from exitcast.functions.columns import computed_once, constant
 from exitcast.functions.scores import sigmoid
 from exitcast.operators.training import LOGISTIC, MODEL_KINDS, TREE
-from exitcast.runtime import collect_at_most, run_together
+from exitcast.runtime import MAX_BROADCAST_ROWS, collect_at_most, run_together
 from exitcast.sources.registry import Registry
 from exitcast.spec import FEATURES
 
 # Every row is paired with every model, so more than this is a mistake rather than a large job.
 MAX_MODELS = 10_000
 MAX_CONSTANT_NODES = 10_000
+NODE_SALTS = 16
 
 MODELS_TYPE = "array<struct<model_id bigint, model string, intercept double, weights array<double>, root int>>"
 NODES_TYPE = (
@@ -67,23 +69,35 @@ class ConstantTrees:
 
 
 class JoinedTrees:
-    """Trees of any size. Spark broadcasts the levels that are small and balances the other joins."""
+    """Trees of any size, joined in level by level.
+
+    The upper levels, where few nodes take all the rows, are broadcast up to ``MAX_BROADCAST_ROWS``
+    nodes in total. Only the levels below those shuffle the rows, and they are salted.
+    """
 
     def __init__(self, nodes: DataFrame):
-        extents = nodes.groupBy("model_id").agg(F.min("node_no").alias("first"), F.max("node_no").alias("last"))
-        rooted = collect_at_most(extents.where(F.col("first") == 1), MAX_MODELS, "trees")
+        rooted = collect_at_most(nodes.where(F.col("node_no") == 1).select("model_id").distinct(), MAX_MODELS, "trees")
         self.roots = {tree.model_id: 1 for tree in rooted}
-        self.depth = _depth(max((tree.last for tree in rooted), default=1))
+        sizes = dict(nodes.groupBy(F.length(F.bin("node_no")) - 1).count().collect())
+        self.nodes_down_to = list(accumulate(sizes.get(level, 0) for level in range(max(sizes, default=0) + 1)))
         self.nodes = nodes
 
     def with_leaf(self, paired: DataFrame) -> DataFrame:
+        place = ["model_id", "next_no"]
         walk = paired.withColumn("next_no", F.col("root").cast("bigint"))
-        for level in range(self.depth + 1):
+        for level, n_nodes in enumerate(self.nodes_down_to):
             own = self.nodes.where(F.col("node_no").between(2**level, 2 ** (level + 1) - 1))
             found = own.select("model_id", F.col("node_no").alias("next_no"), F.struct("*").alias("node"))
+            if n_nodes <= MAX_BROADCAST_ROWS:
+                walk = walk.join(F.broadcast(found), place, "left")
+            else:
+                # Rows that have reached their leaf match nothing, and may go anywhere.
+                drawn = F.hash("features")
+                salt = F.when(F.col("next_no").isNull(), drawn).otherwise(F.pmod(drawn, F.lit(NODE_SALTS)))
+                copies = found.withColumn("salt", F.explode(F.lit(list(range(NODE_SALTS)))))
+                walk = walk.withColumn("salt", salt).join(copies, [*place, "salt"], "left").drop("salt")
             walk = (
-                walk.join(found, ["model_id", "next_no"], "left")
-                .withColumn("leaf", F.coalesce("node", "leaf") if level else F.col("node"))
+                walk.withColumn("leaf", F.coalesce("node", "leaf") if level else F.col("node"))
                 .withColumn("next_no", F.expr("2 * next_no + int(get(features, node.feature_index) > node.threshold)"))
                 .drop("node")
             )

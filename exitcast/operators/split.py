@@ -39,8 +39,12 @@ def draw_seed() -> int:
 
 
 def bucket_of(key: str, seed: int = SEED) -> Column:
-    """A stable number from 0 to 9,999 for each key. MD5 lets other systems repeat the split."""
-    digest = F.md5(F.concat_ws(":", F.lit(str(seed)), column(key).cast("string")))
+    """A stable number from 0 to 9,999 for each key. MD5 lets other systems repeat the split.
+
+    A null key fails the job, since all such rows would land on one side.
+    """
+    text = F.coalesce(column(key).cast("string"), F.raise_error(f"The split key {key} is null in some row"))
+    digest = F.md5(F.concat_ws(":", F.lit(str(seed)), text))
     return (F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % BUCKETS).cast("int")
 
 
@@ -66,6 +70,15 @@ def split_seeded(
     return df.withColumn("bucket", bucket_of(key, seed)).withColumn("split", side)
 
 
+def with_buckets(examples: DataFrame, weights: Sequence[float] = WEIGHTS, seed: int = SEED) -> DataFrame:
+    """Give examples that were split without a key a ``bucket`` on their own side, from their features."""
+    if "bucket" in examples.columns:
+        return examples
+    drawn, n_train = F.xxhash64("features", F.lit(seed)), train_buckets(weights)
+    train, test = F.pmod(drawn, F.lit(max(n_train, 1))), n_train + F.pmod(drawn, F.lit(max(BUCKETS - n_train, 1)))
+    return examples.withColumn("bucket", F.when(is_train(), train).otherwise(test).cast("int"))
+
+
 def split_unseeded(
     df: DataFrame, weights: Sequence[float] = WEIGHTS, key: str | None = None, seed: int | None = None
 ) -> DataFrame:

@@ -1,7 +1,8 @@
 """Choosing between models and settings: cross-validation, tuning and other holdouts.
 
 Every partition of the rows is a range or a remainder of the company's ``bucket``, so a company
-never sits on both sides. The examples are cached once, and independent fits run side by side.
+never sits on both sides; without a key, equal features take its place. The examples are cached once,
+and independent fits run side by side.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from exitcast.functions.scores import cell_accuracy, confusion_cells, margin_los
 from exitcast.operators.curves import roc_auc
 from exitcast.operators.prepare import labelled_examples
 from exitcast.operators.scoring import tree_scorer
-from exitcast.operators.split import is_train, train_buckets
+from exitcast.operators.split import is_train, train_buckets, with_buckets
 from exitcast.operators.training import (
     MODEL_KINDS,
     TREE,
@@ -62,7 +63,7 @@ def _accuracy(where: Column) -> Column:
 
 def cross_validate(examples: DataFrame, folds: int = 5, spec: ModelSpec = COMPANIES) -> DataFrame:
     """Both models' confusion counts on each fold, after fitting to the other folds."""
-    examples = vectorised(examples)
+    examples = vectorised(with_buckets(examples, spec.weights, spec.seed))
     with cached(examples):
         n_rows = examples.count()
 
@@ -82,7 +83,7 @@ def search_depth(examples: DataFrame, depths: Sequence[int] = DEPTHS, spec: Mode
 
     A greedy tree of a lower depth is the top of a deeper one, so one fit serves all the depths.
     """
-    spark = examples.sparkSession
+    spark, examples = examples.sparkSession, with_buckets(examples, spec.weights, spec.seed)
     fits = _in_first_training_buckets(FIT_PERCENTAGE, spec)
     with cached(examples):
         sizes = examples.agg(F.count_if(fits), F.count_if(is_train() & ~fits), F.count_if(~is_train())).first()
@@ -111,7 +112,7 @@ def search_depth(examples: DataFrame, depths: Sequence[int] = DEPTHS, spec: Mode
 def search_penalty(examples: DataFrame, penalties: Sequence[float] = PENALTIES, folds: int = 3) -> DataFrame:
     """The cross-validated log loss of each ridge penalty. Of equal losses the larger penalty is chosen."""
     tasks = list(product(penalties, range(folds)))
-    examples = vectorised(examples)
+    examples = vectorised(with_buckets(examples))
     with cached(examples):
         n_rows = examples.count()
 
@@ -135,7 +136,7 @@ def accuracy_by_training_size(
 ) -> DataFrame:
     """Both models' accuracy after fitting to nested shares of the training side; null if one lacks a class."""
     shares = {percentage: _in_first_training_buckets(percentage, spec) for percentage in percentages}
-    examples = vectorised(examples)
+    examples = vectorised(with_buckets(examples, spec.weights, spec.seed))
     with cached(examples):
         n_test, *sizes = examples.agg(F.count_if(~is_train()), *map(F.count_if, shares.values())).first()
         n_train = dict(zip(shares, sizes, strict=True))

@@ -4,16 +4,15 @@ import io
 import re
 from contextlib import redirect_stdout
 
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from exitcast.operators import keyed, scoring
-from exitcast.operators.in_task import without_copies
+from exitcast.operators import curves, keyed, scoring
 from exitcast.operators.prepare import labelled_examples
 from exitcast.plans import evaluation, preparation, profiling, serving, serving_sql
-from exitcast.sources.exports import DECLARED_LAYOUT, read_lines
+from exitcast.sources.exports import DECLARED_LAYOUT, parsed_lines, read_lines
 from exitcast.streaming.outcomes import matches_between
+from tests.support import awkward
 from tests.support.compare import assert_matches_sql
 
 
@@ -69,8 +68,34 @@ def test_top_rows_are_chosen_before_the_shuffle(spark, data_dir, job):
     "job", [evaluation.roc_auc, evaluation.best_threshold, evaluation.gains_by_decile], ids=lambda job: job.__name__
 )
 def test_scores_are_only_sorted_within_blocks(spark, data_dir, job):
-    for partition, order in re.findall(r"Window \[.*\], \[(.*?)\], \[(.*?)\]$", plan_of(job(spark, data_dir)), re.M):
-        assert "block" in partition or not re.search("probability|descending", order)
+    windows = re.findall(r"Window \[.*\], \[(.*?)\], \[(.*?)\]$", plan_of(job(spark, data_dir)), re.M)
+    by_score = [partition for partition, order in windows if re.search("probability|descending", order)]
+    assert by_score and all("block" in partition for partition in by_score)
+
+
+def test_a_ranking_reads_its_input_once(spark):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    scored = spark.range(1_000).selectExpr("id / 1000 AS probability", "int(id >= 500) AS label")
+    assert curves.roc_auc(scored.mapInArrow(counted, scored.schema)).first().auc == 1 and n_read.value == 1_000
+
+
+def test_quantile_sketches_are_merged_in_two_levels(spark, data_dir):
+    keys = re.findall(r"Exchange hashpartitioning\((.*)", plan_of(profiling.approx_feature_bins(spark, data_dir)))
+    assert len(keys) == 3 and "merger" in keys[-1] and "value" in keys[-2]
+
+
+def test_a_folder_is_judged_and_parsed_once_without_a_shuffle(spark, tmp_path, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    (tmp_path / "a.csv").write_text(awkward.HEADER)
+    plan = plan_of(labelled_examples(parsed_lines(read_lines(spark, str(tmp_path))).where("status = 'ok'")))
+    assert "Exchange" not in plan and "FileScan text" in plan
+    assert plan.count("from_csv") == plan.count("malformed) ") + plan.count("malformed END") == 1
 
 
 def test_a_hot_key_is_spread_over_the_tasks_of_a_join(spark, setting):
@@ -94,18 +119,31 @@ def test_a_hot_company_is_split_when_outcomes_are_matched(spark, setting):
     assert len(matches.collect()) == 36_001 and "skew=true" in plan_of(matches)
 
 
-def test_copies_are_thinned_out_before_a_stream_shuffles_them():
-    batch = pa.record_batch({"id": [5, 3, 5, 5, 9, 3], "note": list("abaacb")})
-    assert [each.to_pydict() for each in without_copies([batch], "id")] == [{"id": [5, 3, 9], "note": list("abc")}]
+def test_a_known_hot_company_is_salted_when_outcomes_are_matched(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setting("spark.sql.adaptive.enabled", "false")
+    predicted = spark.range(8_000).selectExpr(
+        "id AS prediction_id", "7L AS startup_id", "'tree' AS model", "1D AS prediction", "0L AS at"
+    )
+    decided = spark.range(8).selectExpr("id AS outcome_id", "id AS startup_id", "1 AS actual", "5L AS at")
+    sizes = matches_between(predicted, decided, 10, hot=[7]).groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    assert sizes.sum() == 8_000 and sizes.max() < 8_000 / 2
 
 
-def test_a_node_table_too_large_for_the_plan_gives_the_same_scores(spark, awkward_dir, monkeypatch):
+def test_a_node_table_too_large_for_the_plan_gives_the_same_scores(spark, awkward_dir, monkeypatch, setting):
     monkeypatch.setattr(scoring, "MAX_CONSTANT_NODES", 3)
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     scores = serving.score_with_saved_trees(spark, awkward_dir)
-    assert "Join" in plan_of(scores)
+    assert "BroadcastHashJoin" in plan_of(scores) and shuffles(scores) == []
     assert_matches_sql(scores, awkward_dir, serving_sql.TREE_SCORES)
     assert_matches_sql(serving.compare_saved_models(spark, awkward_dir), awkward_dir, serving_sql.MODEL_COMPARISON)
 
+    monkeypatch.setattr(scoring, "MAX_BROADCAST_ROWS", 12)
+    scores = serving.score_with_saved_trees(spark, awkward_dir)
+    keys = re.findall(r"\bExchange (.*)", plan_of(scores))
+    assert keys and all("salt" in own for own in keys)
+    assert_matches_sql(scores, awkward_dir, serving_sql.TREE_SCORES)
+
 
 def test_scoring_compiles_to_methods_that_the_jvm_will_optimise(spark, data_dir, setting):
     setting("spark.sql.adaptive.enabled", "false")

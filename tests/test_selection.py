@@ -7,11 +7,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from exitcast import FEATURES, MissingClassError
+from exitcast import FEATURES, MissingClassError, ModelSpec
 from exitcast.operators.training import fit_tree, predict
 from exitcast.plans import selection, serving
 from exitcast.plans.training import fitted_tree_importances
-from exitcast.plans.workflows import company_examples
+from exitcast.plans.workflows import company_examples, split_examples
 from tests.support import brute_force
 from tests.support.brute_force import accuracy, best_model, converged_logistic, greedy_tree
 
@@ -141,3 +141,14 @@ def test_permutation_importance_is_near_its_mean_over_permutations(spark, awkwar
             drops.append(base - (models[model_id](x) == known.y).mean())
         assert base == accuracy(models[model_id], known)
         assert drop == pytest.approx(np.mean(drops), abs=2 / math.sqrt(known.n) if any(drops) else 0)
+
+
+def test_models_can_be_chosen_on_a_table_without_a_key(spark):
+    spec = ModelSpec(key=None, label="y", features=("x", "noise"))
+    examples = split_examples(spark.range(900).selectExpr("id % 10 AS x", "id AS noise", "int(id % 10 > 3) AS y"), spec)
+    folds = selection.cross_validate(examples, 2, spec).toPandas()
+    assert folds.n_test.sum() == 2 * 900 and folds.accuracy.min() > 0.9
+    [depth] = selection.search_depth(examples, [2], spec).collect()
+    assert depth.n_fit + depth.n_validation == examples.where("split = 'train'").count() and depth.test_accuracy == 1
+    assert selection.search_penalty(examples, [0.1], 2).count() == 1
+    assert selection.accuracy_by_training_size(examples, [50], spec).count() == 2

@@ -75,3 +75,8 @@ def test_stratified_split_takes_tiny_classes_and_ignores_partitioning(spark):
 
 def test_stratified_split_of_no_rows(spark, empty_dir):
     assert preparation.stratified_split(spark, empty_dir).collect() == []
+
+
+def test_a_null_key_is_refused(spark):
+    with pytest.raises(Exception, match="key firm is null"):
+        split.split_seeded(spark.range(5).selectExpr("nullif(id, 3) AS firm"), key="firm").collect()
