@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from exitcast.llm import bpe, decontamination, extraction, language, layouts, simhash, toxicity, url_filter
+from exitcast.llm import backoff, bpe, decontamination, extraction, language, layouts, simhash, toxicity, url_filter
 from exitcast.runtime import small_table, spread
 from exitcast.sources.tables import read_table
 
@@ -28,6 +28,11 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document's words are, given the n-gram counts of all documents."""
+    return backoff.score_documents(read_table(spark, data_dir, "documents"))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the rules allow or block each page's URL."""
     rules = small_table(spark, URL_RULES, "host string, path string, verdict string")
