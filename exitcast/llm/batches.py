@@ -60,6 +60,11 @@ def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)
 
 
+def release_memory() -> None:
+    """Hand back what Arrow's allocator holds in reserve, which would stay with the process for its later jobs."""
+    pa.default_memory_pool().release_unused()
+
+
 def batch_function(work: Callable[[pa.Array], pa.Array], result_type: str, slice_bytes: int = SLICE_BYTES) -> Callable:
     """Turn ``work``, which maps an Arrow array without nulls to one result per value, into a column function.
 
@@ -73,5 +78,6 @@ def batch_function(work: Callable[[pa.Array], pa.Array], result_type: str, slice
             sizes = pc.list_value_length(values) if is_list else pc.binary_length(values)
             for start, stop in runs(sizes.to_numpy(), slice_bytes):
                 yield work(values.slice(start, stop - start))
+                release_memory()
 
     return F.arrow_udf(in_slices, result_type)

@@ -213,7 +213,7 @@ def _item_blocks(items: DataFrame) -> Iterator[list]:
         raise ValueError(f"The benchmark has more than {MAX_BLOCKS * BLOCK_CHARS:,} characters")
     for block in range(n_blocks):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block)
-        yield collect_at_most(own.orderBy("item_id", "text"), 2 * BLOCK_CHARS, "benchmark items in one block")
+        yield collect_at_most(own, 2 * BLOCK_CHARS, "benchmark items in one block")
 
 
 def _leaks(rows: DataFrame, benchmark: DataFrame, rule: MatchRule, item_key: str, item_text: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from exitcast.functions.columns import constant
+from exitcast.llm.batches import release_memory
 from exitcast.runtime import collect_at_most
 
 MAX_CLASSES = 1_000
@@ -29,4 +30,5 @@ def balanced_sample(rows: DataFrame, key: str, max_rows: int) -> tuple[DataFrame
 def collect_examples(sample: DataFrame) -> tuple[pa.Array, list]:
     """The texts and labels of a bounded sample, in an order that depends on nothing but the rows."""
     table = sample.select("text", "label").toArrow().sort_by([("text", "ascending"), ("label", "ascending")])
+    release_memory()
     return table["text"].combine_chunks(), table["label"].to_pylist()

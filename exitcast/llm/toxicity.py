@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from exitcast.functions.columns import column
-from exitcast.llm.batches import batch_function, offsets_of, text_of
+from exitcast.llm.batches import batch_function, offsets_of, release_memory, text_of
 from exitcast.llm.sampling import balanced_sample, collect_examples
 from exitcast.llm.string_kernel import KernelSvm, fit_svm
 
@@ -210,7 +210,9 @@ def _fit(texts: pa.Array, is_toxic: np.ndarray, rates: dict[str, float]) -> Toxi
         return ToxicityModel(None, np.array([np.log((is_toxic.sum() + 0.5) / ((~is_toxic).sum() + 1)), 0, 0, 0]))
     kept = _without_near_copies(texts, is_toxic)
     words, is_toxic = _split_words(texts.take(kept)), is_toxic[kept]
+    release_memory()
     svm, margins = _fit_svm(words, is_toxic)
+    release_memory()
     weights = np.where(is_toxic, 1 / rates["1"], 1 / rates["0"])
     evidence = _evidence(words, _worst_two(words, margins)[1])
     return ToxicityModel(svm, _calibrate(evidence, is_toxic, weights / weights.mean()))
