@@ -80,8 +80,8 @@ def _refit(period: date, known: DataFrame, first_id: int) -> list[Refit]:
 
 def decide(
     live: Sequence[SavedModel], refits: Sequence[Refit], hits: dict[tuple[int, date], tuple[int, int]]
-) -> tuple[list[Decision], set[int]]:
-    """Hold the contests in order of time; return the decisions and the ids that end up live.
+) -> list[Decision]:
+    """Hold the contests in order of time. A promoted refit is the live model of the next one.
 
     ``hits`` maps a model's id and a period to its test rows and its right predictions.
     """
@@ -97,7 +97,7 @@ def decide(
         )
         if wins:
             holders[kind] = [refit_id]
-    return decisions, {model_id for ids in holders.values() for model_id in ids}
+    return decisions
 
 
 @dataclass(frozen=True)
@@ -179,7 +179,7 @@ class Retraining:
             following = received.before(batch_id + 1, over[first:]).where(~F.col("is_deleted"))
             tested = scorer.hits(labelled_examples(following, keep=["period"]), ["period"]).collect()
             hits = {(i, self._start_of(period)): counts for i, period, *counts in tested}
-            decisions += decide([model for model in scorer.models if model.stage == "live"], refits, hits)[0]
+            decisions += decide([model for model in scorer.models if model.stage == "live"], refits, hits)
             registry = registry.union(candidates)
 
         # The decisions are written last: they are what makes this registry the current one.

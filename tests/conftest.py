@@ -1,11 +1,9 @@
 import os
-from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from exitcast.runtime import settings_applied
 from tests.support import awkward
 
 
@@ -49,8 +47,18 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture
 def setting(spark):
     """A function that changes a session setting until the test ends."""
-    with ExitStack() as changes:
-        yield lambda name, value: changes.enter_context(settings_applied(spark, {name: value}))
+    before = {}
+
+    def change(name: str, value: str) -> None:
+        before.setdefault(name, spark.conf.get(name, None))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture

@@ -199,9 +199,8 @@ def test_a_refit_must_beat_whichever_model_is_live_by_then():
     refit_ids = {first: 2, second: 3, third: None}
     refits = [retraining.Refit(period, "tree", 9, model_id, None) for period, model_id in refit_ids.items()]
     hits = {(1, first): (10, 5), (2, first): (10, 6), (1, second): (10, 1), (2, second): (10, 7), (3, second): (10, 7)}
-    decisions, live = retraining.decide([SavedModel(1, "tree"), SavedModel(8, "logistic")], refits, hits)
+    decisions = retraining.decide([SavedModel(1, "tree"), SavedModel(8, "logistic")], refits, hits)
     assert [(each.live_model_id, each.is_promoted) for each in decisions] == [(1, True), (2, False), (2, False)]
-    assert live == {2, 8}
 
 
 @pytest.fixture(scope="module")
