@@ -128,23 +128,27 @@ def _text_counts(words: _Words, is_toxic: np.ndarray) -> tuple[np.ndarray, np.nd
     return tuple(np.bincount(found[is_toxic[rows] == side], minlength=n_words) for side in (True, False))
 
 
-def _excess(toxic: np.ndarray, clean: np.ndarray, share: float) -> np.ndarray:
-    """How unlikely it is by chance that toxic texts hold so many more than their ``share``; 0 unless most of all."""
-    total = np.maximum(toxic + clean, 1)
+def _excess(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
+    """The log-likelihood ratio of each count's excess in toxic texts; 0 unless it is at least fourfold."""
+    share, total = (toxic.sum() + 1) / (toxic.sum() + clean.sum() + 2), np.maximum(toxic + clean, 1)
     ratio = sum(n * np.log(np.maximum(n, 1) / (total * p)) for n, p in ((toxic, share), (clean, 1 - share)))
     return np.where(toxic * (1 - share) > 4 * clean * share, ratio, 0)
 
 
-def _certainty(words: _Words, toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
-    """From 0 to 1, how sure the counts of each word, or of the rare words with its stem, make it an insult."""
-    share, names = (toxic.sum() + 1) / (toxic.sum() + clean.sum() + 2), pa.array(words.distinct)
+def _certainty(words: _Words, is_toxic: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
+    """From 0 to 1, how sure the counts of each word, or of all words with its stem, make it an insult.
+
+    A stem must stand out both in all toxic texts and in those that no single word explains.
+    """
+    names = pa.array(words.distinct)
+    is_candidate = (toxic * clean.sum() > clean * toxic.sum()) & (pc.utf8_length(names).to_numpy() > 0)
     # Among n words, chance alone gives some an excess of nearly log n.
-    significant, excess = np.log(len(names)) + 1, _excess(toxic, clean, share)
-    is_open = excess < significant
+    significant, excess = np.log(len(names)) + 1, _excess(toxic, clean) * is_candidate
+    unexplained = _text_counts(words, is_toxic & (_worst_two(words, excess)[1][0] < significant))[0]
     for length in STEM_LENGTHS:
         stems = pc.utf8_slice_codeunits(names, 0, length).dictionary_encode().indices.to_numpy()
-        excess = np.maximum(excess, _excess(*(np.bincount(stems, n * is_open)[stems] for n in (toxic, clean)), share))
-    excess *= (toxic * (1 - share) > clean * share) & (pc.utf8_length(names).to_numpy() > 0)
+        pooled = np.minimum(*(_excess(np.bincount(stems, n), np.bincount(stems, clean)) for n in (toxic, unexplained)))
+        excess = np.maximum(excess, pooled[stems] * is_candidate)
     return np.minimum(excess / min(significant, excess.max() or 1), 1) ** 4
 
 
@@ -163,7 +167,7 @@ def _fit_svm(words: _Words, is_toxic: np.ndarray) -> tuple[KernelSvm | None, np.
     It returns the SVM and the margin of each distinct word.
     """
     toxic, clean = _text_counts(words, is_toxic)
-    names, certainty = np.array(words.distinct, object), _certainty(words, toxic, clean)
+    names, certainty = np.array(words.distinct, object), _certainty(words, is_toxic, toxic, clean)
     if not certainty.any():
         return None, np.full(len(names), -np.inf)
     weights, clean_words = np.sqrt(toxic) * certainty, np.flatnonzero(clean)
