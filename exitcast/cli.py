@@ -52,6 +52,11 @@ def _retrain(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return retraining.run_retraining(job, args.updates, _pace(args))
 
 
+def _backtest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    tables = map(spark.read.parquet, (args.companies, args.updates, args.outcomes))
+    return serving.run_backtest(*tables, args.model_dir, args.output_dir)
+
+
 def _add_export_jobs(command: Callable) -> None:
     reports = (
         ("tree-report", exports.run_tree_report, "report_path", SEED),
@@ -71,6 +76,12 @@ def _add_export_jobs(command: Callable) -> None:
         parser.add_argument("--key", default=COMPANIES.key, help="the integer column that keeps rows on one side")
         parser.add_argument("--no-key", action="store_true", help="split row by row, for files without such a column")
         parser.add_argument("--infer-types", action="store_true", help="also read 1.5E7 as a number, 1.0 as a label")
+    command(
+        "select-model",
+        selection.run_model_selection,
+        "source output_dir",
+        lambda spark, a: selection.run_model_selection(spark, a.source, a.output_dir, a.seed),
+    ).add_argument("--seed", type=int, default=SEED, help=f"default: {SEED}")
     command(
         "load",
         exports.load_exports,
@@ -86,6 +97,20 @@ def _add_table_jobs(command: Callable) -> None:
         "companies quarantine_path",
         lambda spark, a: preparation.run_validation(spark.read.parquet(a.companies), a.quarantine_path),
     )
+    command(
+        "prepare",
+        preparation.run_preparation,
+        "companies output_dir",
+        lambda spark, a: preparation.run_preparation(spark.read.parquet(a.companies), a.output_dir),
+    )
+    command(
+        "prepare-new",
+        preparation.prepare_new_rows,
+        "companies preparation_dir output_path",
+        lambda spark, a: preparation.prepare_new_rows(
+            spark.read.parquet(a.companies), a.preparation_dir, a.output_path
+        ),
+    )
     command(
         "train",
         training.run_training,
@@ -98,6 +123,7 @@ def _add_table_jobs(command: Callable) -> None:
         "companies model_dir scores_path",
         lambda spark, a: training.run_scoring(spark.read.parquet(a.companies), a.model_dir, a.scores_path),
     )
+    command("backtest", serving.run_backtest, "companies updates outcomes model_dir output_dir", _backtest)
     command(
         "evaluate",
         evaluation.run_evaluation,

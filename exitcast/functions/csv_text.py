@@ -20,6 +20,8 @@ NUMBER = r"-?+\d{1,308}+(?:\.\d++)?+"
 # What Spark's type inference reads as a finite number, such as 1.5E7, +3 or .5, and as a label of 0 or 1.
 INFERRED_NUMBER = r"[-+]?+(?:\d{1,200}+(?:\.\d*+)?+|\.\d++)(?:[eE](?:-\d++|\+?+0*\d\d?+))?+"
 INFERRED_CLASS = r"[01](?:\.0*+)?+"
+# A decimal number in any notation and of any size; it may be too large to be finite.
+ANY_DECIMAL = r"[-+]?+(?:\d++(?:\.\d*+)?+|\.\d++)(?:[eE][-+]?+\d++)?+"
 DATE = r"\d{4}-\d\d-\d\d"
 
 

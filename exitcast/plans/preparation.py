@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from exitcast.functions.columns import is_class
-from exitcast.operators import prepare, split
+from exitcast.operators import impute, prepare, split
 from exitcast.operators.validation import rule_breaches, unusable_rows
 from exitcast.plans.workflows import company_examples
-from exitcast.runtime import scratch_folder
-from exitcast.sources.storage import write_table
+from exitcast.runtime import collect_at_most, scratch_folder, small_table
+from exitcast.sources.storage import literal, write_table
 from exitcast.sources.tables import read_table
-from exitcast.spec import FEATURES, KEYS, LABEL
+from exitcast.spec import CODE_FLAGS, FEATURES, KEYS, LABEL, RECORDED_FEATURES, SEED
+
+FILL_VALUES_SCHEMA = "feature string, fill_value double"
 
 
 def modelling_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +40,42 @@ def validate_startups(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_validation(read_table(spark, data_dir, "startups"), scratch_folder(spark, "quarantine"))
 
 
+def _prepared(companies: DataFrame, fills: Mapping[str, float]) -> DataFrame:
+    return impute.fill_gaps(impute.encode_flags(companies), fills)
+
+
+def run_preparation(companies: DataFrame, output_dir: str, seed: int = SEED) -> DataFrame:
+    """Give every company row 30 finite features: flags from its codes, and medians in place of gaps.
+
+    The medians are those of the training side of the split by company, so test rows never affect
+    them. The rows need no state or category flags. It writes the tables ``prepared`` and
+    ``fill_values``, in place of earlier ones.
+    """
+    prepare.require_columns(companies, [*KEYS, *CODE_FLAGS, *RECORDED_FEATURES, LABEL])
+    sides = split.split_seeded(companies, seed=seed, key="startup_id")
+    fills = impute.lower_medians(sides.where(split.is_train()), RECORDED_FEATURES)
+    rows = prepare.cast_label(_prepared(sides, fills), LABEL).select(*KEYS, "split", "features", "n_filled", "label")
+    prepared = write_table(rows, f"{output_dir}/prepared")
+    saved = small_table(companies.sparkSession, fills.items(), FILL_VALUES_SCHEMA)
+    write_table(saved.coalesce(1), f"{output_dir}/fill_values")
+    return prepared
+
+
+def prepare_new_rows(companies: DataFrame, preparation_dir: str, output_path: str) -> DataFrame:
+    """Prepare further company rows with the fill values that an earlier preparation saved.
+
+    The rows need neither a label nor flags, and are stored with their keys, ``features`` and ``n_filled``.
+    """
+    saved = companies.sparkSession.read.schema(FILL_VALUES_SCHEMA).parquet(f"{literal(preparation_dir)}/fill_values")
+    fills = dict(collect_at_most(saved, len(FEATURES), "fill values"))
+    return write_table(_prepared(companies, fills).select(*KEYS, "features", "n_filled"), output_path)
+
+
+def impute_and_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every company row with features that a model can take, and how many of them were filled in."""
+    return run_preparation(read_table(spark, data_dir, "startups"), scratch_folder(spark, "preparation"))
+
+
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature vector and the label, whatever it is, of each row whose features are all finite."""
     assembled = prepare.assemble_features(read_table(spark, data_dir, "startups"), FEATURES, on_invalid="skip")

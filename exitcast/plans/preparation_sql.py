@@ -1,7 +1,7 @@
 """The preparation jobs' results in DuckDB SQL."""
 
-from exitcast.plans.shared_sql import EXAMPLES, FEATURE_COLUMNS, FEATURE_LIST, SCORABLE, bucket
-from exitcast.spec import CATEGORY_FLAGS, FEATURES, FLAGS, KEYS, LABEL, STATE_FLAGS
+from exitcast.plans.shared_sql import EXAMPLES, FEATURE_COLUMNS, FEATURE_LIST, SCORABLE, bucket, segment
+from exitcast.spec import CATEGORY_FLAGS, FEATURES, FLAGS, KEYS, LABEL, RECORDED_FEATURES, STATE_FLAGS
 
 MODELLING_TABLE = f"SELECT row_id, startup_id, {FEATURE_COLUMNS}, acq_closed, acq_closed::DOUBLE AS label FROM startups"
 
@@ -62,3 +62,26 @@ SPLIT_LEAKAGE = " UNION ALL ".join(
               FROM {EXAMPLES} WHERE {bucket(key)} >= 7000)"""
     for key in KEYS
 )
+
+_MEDIANS = ", ".join(
+    f"coalesce(quantile_disc({name}::DOUBLE, 0.5) FILTER (isfinite({name}::DOUBLE)), 0) AS {name}"
+    for name in RECORDED_FEATURES
+)
+_GAPS = {name: f"isfinite(s.{name}::DOUBLE) IS NOT TRUE" for name in RECORDED_FEATURES}
+_FILLED = [f"CASE WHEN {gap} THEN m.{name} ELSE s.{name}::DOUBLE END" for name, gap in _GAPS.items()]
+
+PREPARED_COMPANIES = f"""
+WITH sides AS (
+    SELECT *, CASE WHEN {bucket("startup_id")} < 7000 THEN 'train' ELSE 'test' END AS split,
+           coalesce(list_position(['ca', 'ny', 'ma', 'tx'], {segment("state_code")}), 5) AS state,
+           coalesce(list_position(['software', 'web', 'mobile', 'enterprise', 'advertising', 'games_video',
+                                   'ecommerce', 'biotech', 'consulting'], {segment("category_code")}), 10) AS category
+    FROM startups
+)
+SELECT row_id, startup_id, split,
+       [{", ".join(_FILLED[:7])}]
+           || [(i = state)::DOUBLE FOR i IN range(1, 6)] || [(i = category)::DOUBLE FOR i IN range(1, 11)]
+           || [{", ".join(_FILLED[7:])}] AS features,
+       {" + ".join(f"({gap})::INT" for gap in _GAPS.values())} AS n_filled, acq_closed::DOUBLE AS label
+FROM sides s, (SELECT {_MEDIANS} FROM sides WHERE split = 'train') m
+"""

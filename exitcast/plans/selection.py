@@ -8,8 +8,9 @@ and independent fits run side by side.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,12 +20,14 @@ from exitcast.errors import MissingClassError
 from exitcast.functions.scores import cell_accuracy, confusion_cells, margin_loss
 from exitcast.operators.curves import roc_auc
 from exitcast.operators.prepare import labelled_examples
+from exitcast.operators.report import OVERALL
 from exitcast.operators.scoring import tree_scorer
-from exitcast.operators.split import is_train, train_buckets, with_buckets
+from exitcast.operators.split import is_train, split_seeded, train_buckets, with_buckets
 from exitcast.operators.training import (
     MODEL_KINDS,
     TREE,
     TREE_NODE_SCHEMA,
+    Model,
     fit,
     fit_both,
     fit_logistic,
@@ -36,9 +39,14 @@ from exitcast.operators.training import (
     vectorised,
 )
 from exitcast.plans.workflows import company_examples
-from exitcast.runtime import cached, fit_concurrently, small_table
-from exitcast.sources.tables import read_table
-from exitcast.spec import COMPANIES, ModelSpec
+from exitcast.runtime import cached, checkpointed, fit_concurrently, run_together, scratch_folder, small_table
+from exitcast.sources.exports import first_lines, line_numbering, quarantine, read_lines
+from exitcast.sources.loose_exports import UNUSABLE, file_layouts, labelled_lines
+from exitcast.sources.registry import Entry, registry_of, write_registry
+from exitcast.sources.reports import REPORT_SCHEMA, write_report
+from exitcast.sources.storage import holds_output, write_table
+from exitcast.sources.tables import read_table, table_path
+from exitcast.spec import COMPANIES, EXPORT_LABEL, LABEL, SEED, ModelSpec
 
 DEPTHS = (2, 3, 5, 7, 10)
 PENALTIES = (0.001, 0.01, 0.1, 1.0)
@@ -47,6 +55,9 @@ FEATURE_COUNTS = (3, 5, 10, 30)
 # The share of the training buckets that a depth search fits on; the rest validate.
 FIT_PERCENTAGE = 80
 OUT_OF_TIME_CUTOFF = date(2015, 1, 1)
+CHOICE_SCHEMA = (
+    "model string, n_rows bigint, n_test bigint, cv_accuracy double, is_chosen boolean, test_accuracy double"
+)
 
 
 def _in_fold(fold: int, folds: int) -> Column:
@@ -78,6 +89,26 @@ def cross_validate(examples: DataFrame, folds: int = 5, spec: ModelSpec = COMPAN
     return small_table(examples.sparkSession, rows, schema).withColumn("accuracy", cell_accuracy())
 
 
+def choose_model(examples: DataFrame, folds: int = 5, spec: ModelSpec = COMPANIES) -> tuple[Model, DataFrame]:
+    """Cross-validate both models on the training side, then refit the better one and test it alone.
+
+    It returns that model, and a row per kind. The tree wins a tie, and test rows have no say.
+    """
+    examples = vectorised(with_buckets(examples, spec.weights, spec.seed))
+    with cached(examples.where(is_train())) as train:
+        trials = cross_validate(train, folds, spec).collect()
+        n_train = trials[0].n_train + trials[0].n_test
+        hits = {kind: sum(trial.tn + trial.tp for trial in trials if trial.model == kind) for kind in MODEL_KINDS}
+        chosen = max(MODEL_KINDS, key=lambda kind: (hits[kind], kind == TREE))
+        model = fit(chosen, train, spec)
+    n_test, tested = predict(model, examples.where(~is_train())).agg(F.count("*"), _accuracy(F.lit(True))).first()
+    rows = [
+        (kind, n_train + n_test, n_test, hits[kind] / n_train, kind == chosen, tested if kind == chosen else None)
+        for kind in MODEL_KINDS
+    ]
+    return model, small_table(examples.sparkSession, rows, CHOICE_SCHEMA)
+
+
 def search_depth(examples: DataFrame, depths: Sequence[int] = DEPTHS, spec: ModelSpec = COMPANIES) -> DataFrame:
     """Choose the tree depth on validation rows, then refit at that depth and test it alone.
 
@@ -209,6 +240,60 @@ def auc_by_feature_count(
     return small_table(spark, rows, schema)
 
 
+def _split_lines(numbered: DataFrame, spec: ModelSpec) -> DataFrame:
+    """Split usable lines one by one. A line's file name and number decide, wherever its folder lies."""
+    line = F.concat_ws(":", F.substring_index(F.col("file_id").cast("string"), "/", -1), "line_no")
+    usable = numbered.where(F.col("status") == "ok").select(line.alias("line"), "features", "label")
+    return split_seeded(usable, spec.weights, spec.seed, "line").drop("line")
+
+
+def _choice_report(choice: DataFrame, facts: dict[str, int]) -> DataFrame:
+    rows = [("run", fact, OVERALL, float(value)) for fact, value in facts.items()]
+    for own in choice.collect():
+        figures = {metric: value for metric, value in own.asDict().items() if metric != "model" and value is not None}
+        rows += [(own.model, metric, OVERALL, float(value)) for metric, value in figures.items()]
+    return small_table(choice.sparkSession, rows, REPORT_SCHEMA).coalesce(1)
+
+
+def run_model_selection(
+    spark: SparkSession, source: str, output_dir: str, seed: int = SEED, spec: ModelSpec = COMPANIES
+) -> DataFrame:
+    """Choose between tree and logistic regression on CSV exports of any layout, and save the winner.
+
+    ``source`` is a folder of CSV files with a header, or a Parquet table of their lines. It needs
+    no key: each line is held out, or else put in one of five folds, by its place and the seed.
+    Training rows that lack a class are refused.
+
+    It writes the key/value ``report``, the registry ``model`` with the order of the features, and
+    the tables ``set_aside_files`` and ``set_aside_lines``, all in place of earlier ones.
+    """
+    spec, report_path = replace(spec, seed=seed), f"{output_dir}/report"
+    # A path that cannot be written is refused here, before the long work.
+    holds_output(spark, report_path)
+    lines = read_lines(spark, source)
+    names = [*spec.features, EXPORT_LABEL if spec.label == LABEL else spec.label]
+    layouts = checkpointed(file_layouts(first_lines(lines), names), eager=True)
+    odd_files = layouts.where(F.col("places").isNull()).drop("width", "places")
+
+    with cached(labelled_lines(lines, layouts, len(spec.features)), fill=True) as parsed:
+        numbered = line_numbering(parsed)(parsed)
+        (model, choice), n_files, n_lines = run_together(
+            spark,
+            partial(choose_model, _split_lines(numbered, spec), spec=spec),
+            lambda: write_table(odd_files, f"{output_dir}/set_aside_files").count(),
+            lambda: write_table(quarantine(numbered, UNUSABLE), f"{output_dir}/set_aside_lines").count(),
+        )
+    write_registry(registry_of(spark, [Entry(1, "live", model)], spec.features), f"{output_dir}/model")
+    facts = {"seed": seed, "files_set_aside": n_files, "lines_set_aside": n_lines}
+    write_report(_choice_report(choice, facts), report_path)
+    return choice
+
+
+def select_model_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which model does cross-validation choose for the exports, and how well does it do on held-out lines?"""
+    return run_model_selection(spark, table_path(data_dir, "csv_lines"), scratch_folder(spark, "selection"))
+
+
 def cross_validate_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold cross-validation of both models on the same folds."""
     return cross_validate(company_examples(spark, data_dir))

@@ -1,4 +1,4 @@
-"""Put the saved models to work on the company table: score, explain, audit and compare them."""
+"""Put the saved models to work on the company table: score, explain, audit, compare and backtest them."""
 
 from __future__ import annotations
 
@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 
 from exitcast.functions.columns import all_finite, as_doubles, segment
 from exitcast.operators import explain
+from exitcast.operators.history import final_outcomes, states_before
 from exitcast.operators.keyed import latest_per_key, top_per_key
 from exitcast.operators.prepare import assemble_features, labelled_examples
+from exitcast.operators.report import holdout_report
 from exitcast.operators.scoring import Scorer, registry_scorer, tree_scorer
-from exitcast.runtime import small_table
+from exitcast.runtime import scratch_folder, small_table
 from exitcast.sources.registry import read_registry, read_registry_table
+from exitcast.sources.reports import write_report
+from exitcast.sources.storage import holds_output, write_table
 from exitcast.sources.tables import read_table
 from exitcast.spec import KEYS, LABEL, ModelSpec
 
@@ -119,3 +123,29 @@ def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accuracy that each live model loses when one feature is shuffled, comparable across kinds."""
     scorer = registry_scorer(read_registry(spark, data_dir).live())
     return explain.permutation_importance(_labelled(spark, data_dir, scorer, ["row_id"]), scorer, "row_id")
+
+
+def run_backtest(
+    companies: DataFrame, updates: DataFrame, outcomes: DataFrame, model_dir: str, output_dir: str
+) -> DataFrame:
+    """Score each company that has ended on what was known before its outcome, with every saved model.
+
+    It writes the table ``scores`` and a key/value ``report`` with each model's confusion counts,
+    accuracy, precision and recall, in place of earlier ones. Models of every stage take part.
+    """
+    spark, report_path = companies.sparkSession, f"{output_dir}/report"
+    # A path that cannot be written is refused here, before the long work.
+    holds_output(spark, report_path)
+    scorer = registry_scorer(read_registry(spark, model_dir))
+    scored = scorer.score(states_before(final_outcomes(outcomes), companies, updates, scorer.features))
+    verdicts = scored.select("model_id", "startup_id", "outcome_id", "update_id", "label", "probability", "prediction")
+    scores = write_table(verdicts, f"{output_dir}/scores")
+    report = holdout_report(scores.withColumn("split", F.lit("test")), ["model_id"])
+    write_report(report.where(~F.col("item").isin("train", "test")).repartition(1), report_path)
+    return scores
+
+
+def backtest_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each saved model would have said of each company just before it was acquired or closed."""
+    tables = (read_table(spark, data_dir, name) for name in ("startups", "startup_updates", "outcomes"))
+    return run_backtest(*tables, data_dir, scratch_folder(spark, "backtest"))

@@ -6,6 +6,7 @@ from exitcast.plans.shared_sql import (
     EXAMPLES,
     FEATURE_LIST,
     FEATURE_TABLE,
+    OUTCOME_CLASS,
     SCORABLE,
     feature_values,
     logistic_scores,
@@ -100,3 +101,23 @@ SELECT *, model_id IS NOT DISTINCT FROM (
 ) AS is_best
 FROM results
 """
+
+BACKTEST_SCORES = f"""
+WITH RECURSIVE ended AS (
+    SELECT startup_id, outcome_id, decided_at, ({OUTCOME_CLASS})::DOUBLE AS label
+    FROM outcomes WHERE decided_at IS NOT NULL AND label IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY startup_id ORDER BY reported_at DESC, outcome_id DESC) = 1
+),
+changed AS (
+    SELECT * FROM ended JOIN startup_updates USING (startup_id) WHERE received_at < decided_at
+    QUALIFY row_number() OVER (PARTITION BY startup_id ORDER BY changed_at DESC, update_id DESC) = 1
+),
+states AS (
+    SELECT * FROM changed WHERE NOT is_deleted
+    UNION ALL BY NAME
+    SELECT * FROM ended JOIN {CURRENT_COMPANIES} USING (startup_id) ANTI JOIN changed USING (startup_id)
+),
+usable AS (SELECT *, {FEATURE_LIST} AS features FROM states WHERE acq_closed IS NULL AND {ALL_FINITE})
+SELECT model_id, startup_id, outcome_id, update_id, label, probability, prediction
+FROM {model_scores("usable", "startup_id")} JOIN usable USING (startup_id)
+"""

@@ -200,13 +200,14 @@ def quarantine(judged: DataFrame, statuses: Sequence[str] = REJECTED) -> DataFra
     return refused.select("file_id", "line_no", "line_text", F.col("status").alias("reason"))
 
 
-def _header_names() -> Column:
+def header_names() -> Column:
+    """The fields of a header's ``line_text``, without their quotes and in lower case."""
     return F.transform(raw_fields(F.col("line_text")), lambda field: F.lower(unquoted(field)))
 
 
 def unexpected_headers(headers: DataFrame, layout: Layout = DECLARED_LAYOUT) -> DataFrame:
     """The files whose header differs from ``layout`` in more than letter case or quoting."""
-    header, names = F.col("line_text"), _header_names()
+    header, names = F.col("line_text"), header_names()
     expected = [EXPORT_LABEL if name == LABEL else name for name in layout.columns]
     declared = constant(expected, "array<string>")
     return headers.where(~(is_well_quoted(header) & (names == declared))).select(
@@ -226,7 +227,7 @@ def layout_of(headers: DataFrame, spec: ModelSpec = COMPANIES, n_leading: int =
     """
     spec = _standard_spec(spec)
     modelled, keys = [*spec.features, spec.label], [spec.key] if spec.key else []
-    names = F.transform(_header_names(), lambda name: F.when(name == EXPORT_LABEL, LABEL).otherwise(name))
+    names = F.transform(header_names(), lambda name: F.when(name == EXPORT_LABEL, LABEL).otherwise(name))
     headers = headers.where(F.col("line_text") != "").withColumn("names", computed_once(names))
 
     def absent(wanted: list[str], first: int) -> Column:

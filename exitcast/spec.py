@@ -57,6 +57,23 @@ CATEGORY_FLAGS = FEATURES[12:22]
 FLAGS = tuple(name for name in FEATURES if name.startswith(("is_", "has_")))
 MEASURES = tuple(name for name in FEATURES if name not in FLAGS)
 
+# The codes that have a flag of their own, in the order of their flags. The last flag is for all others.
+STATE_CODES = ("ca", "ny", "ma", "tx")
+CATEGORY_CODES = (
+    "software",
+    "web",
+    "mobile",
+    "enterprise",
+    "advertising",
+    "games_video",
+    "ecommerce",
+    "biotech",
+    "consulting",
+)
+CODE_FLAGS = {"state_code": (STATE_CODES, STATE_FLAGS), "category_code": (CATEGORY_CODES, CATEGORY_FLAGS)}
+# The features that cannot be derived from a code.
+RECORDED_FEATURES = tuple(name for name in FEATURES if name not in STATE_FLAGS + CATEGORY_FLAGS)
+
 # The outcome: 1 is acquired, 0 is closed, null is still operating. CSV exports spell it with a slash.
 LABEL = "acq_closed"
 EXPORT_LABEL = "acq/closed"

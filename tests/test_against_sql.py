@@ -26,6 +26,7 @@ STATEMENTS = {
     preparation.modelling_table: preparation_sql.MODELLING_TABLE,
     preparation.modelling_table_schema: preparation_sql.MODELLING_COLUMNS,
     preparation.validate_startups: preparation_sql.RULE_BREACHES,
+    preparation.impute_and_encode: preparation_sql.PREPARED_COMPANIES,
     preparation.assemble_features: preparation_sql.FEATURE_VECTORS,
     preparation.preview_examples: preparation_sql.FIRST_EXAMPLES,
     preparation.seeded_split: preparation_sql.SEEDED_SPLIT,
@@ -45,6 +46,7 @@ STATEMENTS = {
     serving.logistic_reason_codes: serving_sql.REASON_CODES,
     serving.top_prospects: serving_sql.TOP_PROSPECTS,
     serving.compare_saved_models: serving_sql.MODEL_COMPARISON,
+    serving.backtest_saved_models: serving_sql.BACKTEST_SCORES,
     evaluation.evaluation_report: evaluation_sql.FULL_REPORT,
     evaluation.confusion_matrix: evaluation_sql.CONFUSION_MATRIX,
     evaluation.accuracy_by_run: evaluation_sql.ACCURACY,
