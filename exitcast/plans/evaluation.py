@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from exitcast.functions.columns import is_class, outcome_class, segment
+from exitcast.functions.columns import is_class, segment
 from exitcast.functions.scores import cell_accuracy, confusion_cells, recall
 from exitcast.operators import curves, metrics, ranking
+from exitcast.operators.history import final_outcomes
 from exitcast.operators.keyed import hot_keys, latest_per_key, lookup_join
 from exitcast.operators.report import holdout_report
 from exitcast.operators.training import LOGISTIC, TREE
@@ -185,13 +186,7 @@ def late_outcome_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     A company's latest valid report counts, and only for predictions made before it was decided.
     Each prediction counts once, however often it was delivered.
     """
-    reports = (
-        read_table(spark, data_dir, "outcomes")
-        .withColumn("actual", outcome_class("outcome"))
-        .where(F.col("actual").isNotNull() & F.col("decided_at").isNotNull())
-        .select("startup_id", "reported_at", "outcome_id", "decided_at", "actual")
-    )
-    outcomes = latest_per_key(reports, ["startup_id"], ["reported_at", "outcome_id"])
+    outcomes = final_outcomes(read_table(spark, data_dir, "outcomes"))
     live = _logged(spark, data_dir, "live").where(is_class("prediction"))
     once = live.select("prediction_id", *RUN, "startup_id", "scored_at", "prediction").distinct()
     is_resolved = F.col("decided_at") > F.col("scored_at")
@@ -201,7 +196,7 @@ def late_outcome_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             F.count("*").alias("n_predictions"),
             F.count_if(is_resolved).alias("n_resolved"),
-            F.count_if(is_resolved & (F.col("prediction") == F.col("actual"))).alias("n_correct"),
+            F.count_if(is_resolved & (F.col("prediction") == F.col("label"))).alias("n_correct"),
         )
         .withColumn("accuracy", F.try_divide("n_correct", "n_resolved"))
     )
