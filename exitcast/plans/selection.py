@@ -41,7 +41,7 @@ from exitcast.operators.training import (
 from exitcast.plans.workflows import company_examples
 from exitcast.runtime import cached, checkpointed, fit_concurrently, run_together, scratch_folder, small_table
 from exitcast.sources.exports import first_lines, line_numbering, quarantine, read_lines
-from exitcast.sources.loose_exports import UNUSABLE, file_layouts, labelled_lines
+from exitcast.sources.loose_exports import UNUSABLE, file_layouts, labelled_lines, unusable_files
 from exitcast.sources.registry import Entry, registry_of, write_registry
 from exitcast.sources.reports import REPORT_SCHEMA, write_report
 from exitcast.sources.storage import holds_output, write_table
@@ -273,14 +273,13 @@ def run_model_selection(
     lines = read_lines(spark, source)
     names = [*spec.features, EXPORT_LABEL if spec.label == LABEL else spec.label]
     layouts = checkpointed(file_layouts(first_lines(lines), names), eager=True)
-    odd_files = layouts.where(F.col("places").isNull()).drop("width", "places")
 
     with cached(labelled_lines(lines, layouts, len(spec.features)), fill=True) as parsed:
         numbered = line_numbering(parsed)(parsed)
         (model, choice), n_files, n_lines = run_together(
             spark,
             partial(choose_model, _split_lines(numbered, spec), spec=spec),
-            lambda: write_table(odd_files, f"{output_dir}/set_aside_files").count(),
+            lambda: write_table(unusable_files(parsed, layouts), f"{output_dir}/set_aside_files").count(),
             lambda: write_table(quarantine(numbered, UNUSABLE), f"{output_dir}/set_aside_lines").count(),
         )
     write_registry(registry_of(spark, [Entry(1, "live", model)], spec.features), f"{output_dir}/model")

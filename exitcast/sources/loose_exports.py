@@ -84,3 +84,9 @@ def labelled_lines(lines: DataFrame, layouts: DataFrame, n_features: int) -> Dat
         F.when(is_ok, F.slice(values, 1, n_features)).alias("features"),
         F.when(is_ok, F.abs(label)).alias("label"),
     )
+
+
+def unusable_files(labelled: DataFrame, layouts: DataFrame) -> DataFrame:
+    """The files of :func:`labelled_lines` whose header is at fault or absent, with their ``n_lines``."""
+    files = labelled.where(F.col("status") == "bad_header").groupBy("file_id").agg(F.count("*").alias("n_lines"))
+    return files.join(layouts.drop("width", "places"), "file_id", "left")

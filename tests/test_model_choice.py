@@ -54,6 +54,14 @@ def test_each_file_is_read_by_its_own_header(spark, monkeypatch, broadcast_rows)
     assert judge(spark, usable + unusable) == [("ok", [3.0, 4.0], 1.0)] * 2 + [("bad_header", None, None)] * 4
 
 
+def test_a_file_whose_first_line_never_landed_is_set_aside(spark):
+    rows = [(1, 1, "a,b,won"), (2, 1, "a,a,won"), (3, 2, "1,2,1"), (3, 3, "1,2,0")]
+    lines = small_table(spark, rows, "file_id bigint, line_no bigint, line_text string")
+    layouts = loose_exports.file_layouts(first_lines(lines), NAMES)
+    found = loose_exports.unusable_files(loose_exports.labelled_lines(lines, layouts, 2), layouts)
+    assert sorted(found.collect()) == [(2, 1, "a,a,won", ["b"], ["a"]), (3, 2, None, None, None)]
+
+
 def test_the_winner_is_saved_and_a_rerun_agrees(spark, tmp_path, setting):
     rng = random.Random(0)
     points = [(rng.uniform(-1, 1), rng.uniform(-1, 1)) for _ in range(900)]
