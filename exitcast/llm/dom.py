@@ -68,6 +68,7 @@ MEASURES = (
     "innermost_mark",
     "content_marked_share",
     "page_content_marked_share",
+    "boilerplate_marked_share",
 )
 FEATURES = (*FLAGS, *(f"inside_{name}" for name in FLAGS[:-1]), *MEASURES)
 
@@ -180,8 +181,9 @@ class Forest:
         own_chars = np.fromiter(map(len, self.texts), np.int64, len(nodes))
         own_stops = [text.count(".") + text.count(",") for text in self.texts]
         kinds = [self.flags & _BIT[name] > 0 for name in ("text", "article", "heading")]
-        own = np.array([own_chars, own_chars * (self.marks > 0), own_stops, self.linked, self.tags, *kinds], np.int64)
-        chars, marked_chars, stops, linked, tags, blocks, articles, headings = self.subtree_sums(own)
+        by_mark = own_chars * (self.marks > 0), own_chars * (self.marks < 0)
+        own = np.array([own_chars, *by_mark, own_stops, self.linked, self.tags, *kinds], np.int64)
+        chars, marked_chars, boilerplate_chars, stops, linked, tags, blocks, articles, headings = self.subtree_sums(own)
         total = np.maximum(chars, 1)
         link_density, chars_per_block = linked / total, chars / np.maximum(blocks, 1)
 
@@ -215,6 +217,7 @@ class Forest:
             self.marks,
             marked_chars / total,
             marked_chars[roots] / total[roots],
+            boilerplate_chars / total,
         )
         bits = np.arange(len(FLAGS))[:, None]
         return np.vstack([self.flags >> bits & 1, self.inherited >> bits[:-1] & 1, *measures], dtype=np.float32).T

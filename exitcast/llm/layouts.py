@@ -1,7 +1,8 @@
 """Labelled pages for training the extractor, made by setting an article into a random page layout.
 
 The extractor looks at structure, lengths and punctuation and never at words, so the text is made
-up. Layouts vary in markup, from semantic elements through telling class names to bare ``div``s.
+up. Layouts vary in markup, from semantic elements through telling class names to bare ``div``s and
+table cells. On plain pages the article has no element of its own.
 """
 
 from __future__ import annotations
@@ -43,7 +44,9 @@ class _Page:
         self.random = random.Random(seed)
         self.style = self.random.choices([SEMANTIC, NAMED, BARE], [5, 3, 2])[0]
         self.stop_rate = self.random.choice([0, 0.05, 0.1, 0.15, 0.2, 0.4])
-        self.clutter = self.random.choices([1, 0.4, 0], [17, 2, 1])[0]
+        self.is_plain = self.chance(0.12)
+        self.is_grid = self.style == BARE and not self.is_plain and self.chance(0.35)
+        self.clutter = self.random.choices([1, 0.4, 0], [1, 1, 3] if self.is_plain else [17, 2, 1])[0]
         self.blocks: list[str] = []
 
     def chance(self, probability: float) -> bool:
@@ -71,6 +74,8 @@ class _Page:
         return f"<p>{text}</p>" if self.chance(0.5) else text
 
     def wrap(self, part: str, inner: str, is_marked: bool = False) -> str:
+        if self.is_grid and part != "form" and not is_marked:
+            return f"<tr><td>{inner}</td></tr>"
         element, *names = PARTS[part]
         has_element = self.style == SEMANTIC and self.chance(0.3 if part in ("notice", "advert") else 0.9)
         tag = element if has_element or part == "form" else "div"
@@ -78,14 +83,16 @@ class _Page:
         name = self.random.choice(names) if is_named else f"c{self.random.randrange(99)}"
         return f'<{tag} {self.random.choice(["class", "id"])}="{name}">{inner}</{tag}>'
 
-    def comment(self) -> str:
+    def comment(self, is_marked: bool = False) -> str:
         tag = self.random.choice(["div", "div", "li", "article", "p"])
-        name = self.random.choice(["", ' class="comment"', ' class="comment-body"'])
+        name = self.random.choice([' class="comment"', ' class="comment-body"', *[""] * (not is_marked)])
         author = self.link() * self.chance(0.5)
         return f"<{tag}{name}>{author}{self.prose(25) if tag != 'p' else self.words(25)}</{tag}>"
 
     def boilerplate(self, part: str, is_marked: bool = False) -> str:
         heading = f"<h3>{self.words(2)}</h3>" * self.chance(0.5)
+        if part == "comments" and self.chance(0.3):
+            return f"<section>{heading}{self.several(lambda: self.comment(is_marked=True), 1, 5)}</section>"
         inner = {
             "menu": self.links,
             "masthead": lambda: (
@@ -128,7 +135,7 @@ class _Page:
         return self.block(tag, typical, 1.3)
 
     def article(self) -> str:
-        is_stub = self.style != BARE and self.chance(0.25)
+        is_stub = (self.style != BARE or not self.clutter) and self.chance(0.25)
         typical = self.random.choice([0.3, 2, 8]) if is_stub else self.random.choice([25, 40, 80])
         tag = self.random.choices(["p", "div", ""], [8, 1, 1])[0]
         title = self.block("h1", min(typical, 7)) if self.chance(0.6 if is_stub else 0.85) else ""
@@ -139,7 +146,7 @@ class _Page:
         if self.chance(0.25):
             body = self.random.choice(BODY_WRAPPERS).format(body)
         ending = "".join(self.boilerplate(part, is_marked=True) for part in ("footer", "comments") if self.chance(0.12))
-        return self.wrap("article", title + body + ending)
+        return title + body + ending if self.is_plain else self.wrap("article", title + body + ending)
 
     def some(self, **chances: float) -> str:
         return "".join(self.boilerplate(part) for part, chance in chances.items() if self.chance(chance * self.clutter))
@@ -147,10 +154,12 @@ class _Page:
     def render(self) -> str:
         middle = self.some(sidebar=0.15, advert=0.4) + (self.article() if self.chance(0.97) else "")
         middle += self.some(comments=0.3, sidebar=0.35, advert=0.2, form=0.15)
-        middle = self.random.choice(PAGE_WRAPPERS).format(middle)
+        if not (self.is_grid or self.is_plain):
+            middle = self.random.choice(PAGE_WRAPPERS).format(middle)
         page = self.some(notice=0.25, masthead=0.5, menu=0.85) + middle
         page += self.some(footer=0.9, notice=0.15, hidden=0.05)
-        return f"<html><body>{self.random.choice(['{}', '{}', '<div>{}</div>']).format(page)}</body></html>"
+        frame = "<table>{}</table>" if self.is_grid else self.random.choice(["{}", "{}", "<div>{}</div>"])
+        return f"<html><body>{frame.format(page)}</body></html>"
 
 
 def labelled_page(seed: int) -> tuple[str, str]:

@@ -30,6 +30,11 @@ HAND_WRITTEN = {
         <div class="site_footer">{prose(8, 20)}</div>""",
     "bare": f"""<div>{MENU}</div><div><div>{BODY.format("", *ARTICLE[3:])}</div><div>{MENU}</div></div>
         <div>{prose(8, 8)} <a href="/">Imprint</a></div>""",
+    "plain": BODY.format("", *ARTICLE[3:]),
+    "table": f"""<table><tr><td>{MENU}</td></tr><tr><td>{BODY.format("", *ARTICLE[3:])}</td></tr>
+        <tr><td>{prose(8, 6)} <a href="/">Imprint</a></td></tr></table>""",
+    "unnamed section of comments": f"""<main><article>{BODY.format("", *ARTICLE[3:])}</article>
+        <section><h2>Replies</h2><article class="comment"><p>{prose(6, 60)}</p></article></section></main>""",
 }
 
 
