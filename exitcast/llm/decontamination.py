@@ -1,9 +1,11 @@
 """Find benchmark text in documents with the q-gram lemma (Jokinen and Ukkonen, 1991; Rasmussen et al., 2006).
 
 A passage of m characters that occurs with at most e edits shares at least m + 1 - q(e + 1) q-grams
-with the document, all on e + 1 neighbouring diagonals. Shared q-grams are counted in bands of
-diagonals that overlap by e, and only bands that reach the bound are aligned. The filter loses no
-match. Case is ignored, and any run of characters other than letters and digits reads as one space.
+with the document, all on e + 1 neighbouring diagonals. Shared q-grams are counted in a window that
+slides along bands of diagonals, which overlap by e. Where they reach the bound, the count is
+repeated with grams of half the length, and the passages that reach that bound too are aligned.
+Neither filter loses a match. Case is ignored, and any run of characters other than letters and
+digits reads as one space.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +32,11 @@ BLOCK_CHARS = 4_000_000
 MAX_BLOCKS = 1_000
 POSITIONS_AT_ONCE = 1 << 17
 HITS_AT_ONCE = 1 << 19
-BANDS_AT_ONCE = 1 << 11
+BANDS_AT_ONCE = 1 << 10
 
 _SPACE, _GAP = 32, 0
+# Shared q-grams within so many characters of the items are followed up together.
+_TILE = 32
 _HASH_FACTOR = np.uint32(0x9E3779B1)
 _MATCH = pa.struct([("item", pa.int32()), ("start", pa.int64()), ("end", pa.int64()), ("edits", pa.int32())])
 
@@ -40,14 +45,14 @@ _MATCH = pa.struct([("item", pa.int32()), ("start", pa.int64()), ("end", pa.int6
 class MatchRule:
     """What counts as a leak: a passage of an item, found with edits in at most ``error_rate`` of its characters.
 
-    An item of up to ``passage_chars`` is one passage. A longer one is cut into passages of that
-    length that overlap by half, so a partial leak is found too. Items under ``min_chars`` would
-    match by chance and are ignored. A short passage gets fewer edits if the lemma needs that.
+    A passage is any part of an item, wherever it starts, of ``passage_chars`` or more. A shorter item
+    is one passage. Items under ``min_chars`` would match by chance and are ignored. A short passage
+    gets fewer edits if the lemma needs that.
     """
 
     error_rate: float = 0.1
     q: int = 8
-    passage_chars: int = 160
+    passage_chars: int = 60
     min_chars: int = 24
 
     def __post_init__(self) -> None:
@@ -58,10 +63,17 @@ class MatchRule:
         """The edits that a passage of this length may have."""
         return np.minimum(np.floor(length * self.error_rate + 1e-9), length // self.q - 1).astype(np.int64)
 
-    def passage_starts(self, length: int) -> list[int]:
-        """Where the passages of an item of this length start."""
-        last = max(length - self.passage_chars, 0)
-        return [*range(0, last, (self.passage_chars + 1) // 2), last] if length >= self.min_chars else []
+    def bound(self, length, q: int):
+        """The fewest q-grams that a passage of this length shares with a text that holds it."""
+        return length + 1 - q * (self.budget(length) + 1)
+
+    def lengths(self) -> np.ndarray:
+        """The passage lengths to try: the shortest for each budget, below twice ``passage_chars``.
+
+        A longer passage within the error rate has a half that is within it too.
+        """
+        lengths = np.arange(self.passage_chars, 2 * self.passage_chars)
+        return lengths[np.unique(self.budget(lengths), return_index=True)[1]]
 
 
 def _folding() -> np.ndarray:
@@ -90,77 +102,106 @@ def _qgram_slots(letters: np.ndarray, q: int, bits: int) -> np.ndarray:
 
 
 class _PassageIndex:
-    """The passages of a block of items, and where each q-gram occurs in them."""
+    """A block of items laid end to end, and where each q-gram occurs in them."""
 
     def __init__(self, items: list[str], rule: MatchRule, folding: np.ndarray) -> None:
-        self.rule, self.folding = rule, folding
-        cut = []
-        for item, text in enumerate(items):
-            letters = _folded(f"{text} ", folding)[0][:-1]
-            cut += [(item, letters[at : at + rule.passage_chars]) for at in rule.passage_starts(len(letters))]
-        self.items = np.array([item for item, _ in cut], np.int64)
-        self.lengths = np.array([len(letters) for _, letters in cut], np.int64)
-        self.letters = np.zeros((len(cut), rule.passage_chars), np.uint32)
-        for row, (_, letters) in enumerate(cut):
-            self.letters[row, : len(letters)] = letters
-        self.budgets = rule.budget(self.lengths)
-        self.bounds = self.lengths + 1 - rule.q * (self.budgets + 1)
-        self.overlap = int(self.budgets.max(initial=0))
+        self.rule, self.folding, self.lengths = rule, folding, rule.lengths()
+        self.longest, self.short_q = int(self.lengths[-1]), (rule.q + 1) // 2
+        self.overlap = int(rule.budget(self.longest))
         self.band_bits = (2 * self.overlap).bit_length()
-
-        n_grams = self.lengths - rule.q + 1
-        cells = ranges(np.arange(len(cut)) * rule.passage_chars, n_grams)
-        self.slot_bits = min(len(cells).bit_length() + 5, 24)
-        slots = _qgram_slots(self.letters.ravel(), rule.q, self.slot_bits)[cells]
-        passages, places = np.divmod(cells[slots.argsort(kind="stable")], rule.passage_chars)
-        # Adding a document position to a posting gives the passage and, in the lower bits, the diagonal.
-        self.postings = (passages << 32) + rule.passage_chars - places
+        self.width = (1 << self.band_bits) + self.overlap
+
+        folded = [_folded(f"{text} ", folding)[0][:-1] for text in items]
+        folded = [letters if len(letters) >= rule.min_chars else letters[:0] for letters in folded]
+        sizes = np.array([len(letters) for letters in folded], np.int64)
+        self.offsets, self.letters = offsets_of(sizes), np.concatenate([np.empty(0, np.uint32), *folded])
+        self.short_grams = self._short_grams(self.letters)
+        left = np.repeat(self.offsets[1:], sizes) - np.arange(len(self.letters))
+        shortest = np.minimum(sizes, rule.passage_chars)
+        # The longest passage to try from each place, or 0 where none starts.
+        self.room = np.where(left >= np.repeat(shortest, sizes), np.minimum(left, self.longest), 0).astype(np.int32)
+        bounds = np.where(sizes > shortest, rule.bound(self.lengths, rule.q).min(), rule.bound(sizes, rule.q))
+        self.bounds = np.repeat(bounds, sizes).astype(np.int32)
+
+        places = np.flatnonzero(left >= rule.q)
+        self.slot_bits = min(len(places).bit_length() + 5, 24)
+        slots = _qgram_slots(self.letters, rule.q, self.slot_bits)[places]
+        places = places[slots.argsort(kind="stable")]
+        # Adding a document position to a posting's upper half gives the diagonal. The lower half is the place.
+        self.postings = (-places << 32) + places
         self.first_posting = offsets_of(np.bincount(slots, minlength=1 << self.slot_bits)).astype(np.int32)
         self.is_used = np.diff(self.first_posting) > 0
 
-    def _band_counts(self, letters: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Shared q-grams by passage and band, for a bounded number of hits at a time."""
+    def _short_grams(self, letters: np.ndarray) -> np.ndarray:
+        return _qgram_slots(letters, self.short_q, 16).astype(np.uint16)
+
+    def _hits(self, letters: np.ndarray) -> Iterator[np.ndarray]:
+        """Shared q-grams in order of band and place, in portions that overlap so that each match lies whole in one."""
         slots = _qgram_slots(letters, self.rule.q, self.slot_bits)
         positions = np.flatnonzero(self.is_used.take(slots))
         slots = slots[positions]
         firsts = self.first_posting[slots]
         sizes = self.first_posting[slots + 1] - firsts
+        band = 1 << self.band_bits
         for start, stop in runs(sizes, HITS_AT_ONCE):
-            hits = self.postings[ranges(firsts[start:stop], sizes[start:stop])]
-            hits += np.repeat(positions[start:stop] + (1 << self.band_bits), sizes[start:stop])
-            bands = hits >> self.band_bits
-            is_shared = hits & ((1 << self.band_bits) - 1) < self.overlap
-            yield np.unique(np.concatenate([bands, bands[is_shared] - 1]), return_counts=True)
-
-    def candidates(self, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The passage and the lowest diagonal of every band that reaches its passage's bound."""
-        found = [np.empty((2, 0), np.int64)]
+            own = slice(start, np.searchsorted(positions, positions[stop - 1] + self.longest + self.overlap))
+            hits = self.postings[ranges(firsts[own], sizes[own])] + np.repeat(positions[own] << 32, sizes[own])
+            lanes = hits & (band - 1 << 32)
+            hits -= lanes
+            yield np.sort(np.concatenate([hits, hits[lanes < self.overlap << 32] - (band << 32)]))
+
+    def candidates(self, letters: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The tiles of the items from which a sliding count reaches the bound, and their bands' lowest diagonals."""
         for start in range(0, len(letters), POSITIONS_AT_ONCE):
-            window = letters[start : start + POSITIONS_AT_ONCE + self.rule.passage_chars + self.overlap]
-            bands, counts = _summed(self._band_counts(window))
-            passages = bands >> (32 - self.band_bits)
-            is_kept = counts >= self.bounds[passages]
-            diagonals = ((bands[is_kept] - 1) << self.band_bits) - (passages[is_kept] << 32)
-            found.append(np.stack([passages[is_kept], diagonals + start - self.rule.passage_chars]))
-        return tuple(np.concatenate(found, axis=1))
-
-    def align(self, letters: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
-        """Rows of item, start, end and edits for the bands that hold their passage within its budget."""
-        width = (1 << self.band_bits) + self.overlap
+            for hits in self._hits(letters[start : start + POSITIONS_AT_ONCE + self.longest + self.overlap]):
+                lasts = np.arange(-1, len(hits) - 1) + self.bounds.take(hits & 0xFFFFFFFF)
+                is_dense = (lasts < len(hits)) & (hits.take(lasts, mode="clip") - hits <= self.longest - self.rule.q)
+                for tiles in _portions(np.unique(hits[is_dense] & -_TILE)):
+                    yield tiles & 0xFFFFFFFF, (tiles >> 32) + start
+
+    def passages(self, short_grams: np.ndarray, tiles: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
+        """Rows of start and lowest diagonal for the passages around tiles that share enough short grams with a band."""
+        n_starts = self.longest + _TILE
+        places = tiles - self.longest + np.arange(n_starts + self.longest + self.width)[:, None]
+        region = short_grams.take(places + diagonals, mode="clip")
+        wanted = self.short_grams.take(places[: -self.width], mode="clip")
+        is_shared = np.zeros(wanted.shape, bool)
+        for lane in range(self.width):
+            is_shared |= region[lane : lane + len(wanted)] == wanted
+        counts = np.zeros((len(wanted) + 1, len(tiles)), np.int32)
+        for row, shared in enumerate(is_shared):
+            np.add(counts[row], shared, out=counts[row + 1])
+
+        starts = places[:n_starts]
+        room, is_kept = self.room.take(starts, mode="clip"), np.zeros(starts.shape, bool)
+        for length in self.lengths:
+            bounds = self.rule.bound(np.minimum(np.arange(self.longest + 1), length), self.short_q).astype(np.int32)
+            is_kept |= counts[length - self.short_q + 1 :][:n_starts] - counts[:n_starts] >= bounds.take(room)
+        rows, columns = np.nonzero(is_kept & (room > 0) & (starts >= 0) & (starts < len(self.room)))
+        found = np.unique((diagonals[columns] << 32) + starts[rows, columns])
+        return np.column_stack([found & 0xFFFFFFFF, found >> 32])
+
+    def align(self, letters: np.ndarray, starts: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
+        """Rows of item, start, end and edits for the passages from these starts that their band holds within budget."""
+        width, room, origins = self.width, self.room[starts], starts + diagonals
         lanes = np.arange(width, dtype=np.int32)[:, None]
-        region = letters.take(diagonals + np.arange(self.rule.passage_chars + width)[:, None], mode="clip")
-        wanted, lengths = self.letters[passages].T, self.lengths[passages]
+        region = letters.take(origins + np.arange(self.longest + width)[:, None], mode="clip")
+        wanted = self.letters.take(starts + np.arange(self.longest)[:, None], mode="clip")
+        items, tried = np.searchsorted(self.offsets, starts, "right") - 1, set(self.lengths.tolist())
         # A cell holds edits * width + the lane in which its best alignment began.
-        cells = np.tile(lanes, len(passages))
-        final = cells.copy()
-        for row in range(lengths.max()):
+        cells, found = np.tile(lanes, len(starts)), []
+        for row, length in enumerate(range(1, room.max() + 1)):
             step = cells + (region[row : row + width] != wanted[row]) * np.int32(width)
             np.minimum(step[:-1], cells[1:] + width, out=step[:-1])
-            cells = np.minimum.accumulate(step - lanes * width) + lanes * width
-            final[:, lengths == row + 1] = cells[:, lengths == row + 1]
-        edits, first_lane = np.divmod(final.min(axis=0), width)
-        found = [self.items[passages], diagonals + first_lane, diagonals + lengths + final.argmin(axis=0), edits]
-        return np.column_stack(found)[edits <= self.budgets[passages]]
+            for before, lane in pairwise(step):
+                np.minimum(lane, before + width, out=lane)
+            cells = step
+            ended = np.flatnonzero(room >= length if length in tried else room == length)
+            final = cells[:, ended]
+            edits, first_lane = np.divmod(final.min(axis=0), width)
+            spans = origins[ended] + first_lane, origins[ended] + length + final.argmin(axis=0)
+            found.append(np.column_stack([items[ended], *spans, edits])[edits <= self.rule.budget(length)])
+        return np.concatenate(found)
 
     def search(self, texts: pa.Array) -> pa.Array:
         """For each text, the stretches that match an item."""
@@ -171,38 +212,51 @@ class _PassageIndex:
         letters = np.insert(letters, np.repeat(firsts, gap), _GAP)
         shifts = np.arange(1, len(firsts) + 1) * gap
 
-        passages, diagonals = self.candidates(letters)
-        blocks = (slice(at, at + BANDS_AT_ONCE) for at in range(0, len(passages), BANDS_AT_ONCE))
-        aligned = (self.align(letters, passages[block], diagonals[block]) for block in blocks)
-        found = np.concatenate([np.empty((0, 4), np.int64), *aligned])
-        items, starts, ends, edits = found.T
-        rows = np.searchsorted(firsts + shifts, starts + gap, "right") - 1
-        rows -= ends <= (firsts + shifts)[rows]
-        within_text = firsts[rows], firsts[rows + 1] - 1
-        starts, lasts = (places[np.clip(at - shifts[rows], *within_text)] for at in (starts, ends - 1))
-        spans = starts - origins[rows], np.minimum(lasts + 1, origins[rows + 1] - 1) - origins[rows]
-        return _stretches(len(texts), np.column_stack([rows, items, *spans, edits]))
+        def located(found: np.ndarray) -> np.ndarray:
+            items, starts, ends, edits = found.T
+            rows = np.searchsorted(firsts + shifts, starts + gap, "right") - 1
+            rows -= ends <= (firsts + shifts)[rows]
+            within_text = firsts[rows], firsts[rows + 1] - 1
+            starts, lasts = (places[np.clip(at - shifts[rows], *within_text)] for at in (starts, ends - 1))
+            spans = starts - origins[rows], np.minimum(lasts + 1, origins[rows + 1] - 1) - origins[rows]
+            return _joined(np.column_stack([rows, items, *spans, edits]))
 
+        short_grams = self._short_grams(letters)
+        passages = _regrouped(self.passages(short_grams, *tiles) for tiles in self.candidates(letters))
+        found = [located(self.align(letters, *portion.T)) for portion in passages]
+        return _stretches(len(texts), _joined(np.concatenate([np.empty((0, 5), np.int64), *found])))
 
-def _summed(counted: Iterator[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """Add up any number of tables of keys and counts."""
-    keys, counts = next(counted, np.empty((2, 0), np.int64))
-    for more_keys, more_counts in counted:
-        keys, place = np.unique(np.concatenate([keys, more_keys]), return_inverse=True)
-        counts = np.bincount(place, np.concatenate([counts, more_counts]))
-    return keys, counts
 
+def _portions(rows: np.ndarray) -> Iterator[np.ndarray]:
+    return (rows[at : at + BANDS_AT_ONCE] for at in range(0, len(rows), BANDS_AT_ONCE))
 
-def _stretches(n_texts: int, matches: np.ndarray) -> pa.Array:
+
+def _regrouped(tables: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+    """The rows of tables of two columns, in portions that are full but for the last."""
+    waiting = np.empty((0, 2), np.int64)
+    for rows in tables:
+        waiting = np.concatenate([waiting, rows])
+        full, waiting = np.split(waiting, [len(waiting) - len(waiting) % BANDS_AT_ONCE])
+        yield from _portions(full)
+    yield from _portions(waiting)
+
+
+def _joined(matches: np.ndarray) -> np.ndarray:
     """Join the overlapping matches of each text and item, and keep their fewest edits."""
-    found: list[list[dict]] = [[] for _ in range(n_texts)]
-    for row, item, start, end, edits in np.unique(matches, axis=0).tolist():
-        last = found[row][-1] if found[row] else None
-        if last and last["item"] == item and start <= last["end"]:
-            last.update(end=max(end, last["end"]), edits=min(edits, last["edits"]))
-        else:
-            found[row].append({"item": item, "start": start, "end": end, "edits": edits})
-    return pa.array(found, pa.list_(_MATCH))
+    if not len(matches):
+        return matches
+    matches = matches[np.lexsort(matches.T[2::-1])]
+    rows, items, starts, ends, edits = matches.T
+    pairs = np.cumsum((np.diff(rows, prepend=-1) != 0) | (np.diff(items, prepend=-1) != 0)) << 32
+    firsts = np.flatnonzero(pairs + starts > np.append(-1, np.maximum.accumulate(pairs + ends)[:-1]))
+    return np.column_stack([matches[firsts, :3], np.maximum.reduceat(ends, firsts), np.minimum.reduceat(edits, firsts)])
+
+
+def _stretches(n_texts: int, matches: np.ndarray) -> pa.Array:
+    """Matches in order of their texts, as one list per text."""
+    fields = [pa.array(values, field.type) for values, field in zip(matches.T[1:], _MATCH, strict=True)]
+    offsets = offsets_of(np.bincount(matches[:, 0], minlength=n_texts)).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, fields=list(_MATCH)))
 
 
 def _item_blocks(items: DataFrame) -> Iterator[list]:
@@ -241,8 +295,9 @@ def find_leaks(
     """One row per stretch of a document that matches an item: ``key``, ``item_id``, ``start``, ``end``, ``edits``.
 
     ``start`` and ``end`` count code points from 0, without the end, and ``edits`` belongs to the
-    stretch's closest passage. Whole texts are searched, without a shuffle. Null and empty texts
-    match nothing on either side. Repeated items count once; repeated documents and null keys pass through.
+    stretch's closest passage. A stretch can reach beyond an excerpt as far as the allowed edits carry
+    it. Whole texts are searched, without a shuffle. Null and empty texts match nothing on either
+    side. Repeated items count once; repeated documents and null keys pass through.
     """
     rows = docs.select(column(key).alias("key"), text_of(text).alias("text"))
     return _leaks(rows, benchmark, rule, item_key, item_text).withColumnRenamed("key", key)

@@ -19,14 +19,25 @@ def folded(text: str) -> str:
     return re.sub(r"[\W_]+", " ", text.lower()).strip()
 
 
-def fewest_edits(passage: str, text: str) -> int:
-    """The edit distance to the closest stretch of the text, from the whole table."""
+def fewest_edits(item: str, text: str, rule: MatchRule) -> int | None:
+    """The fewest edits of a matching passage, from whole tables for every start and length. None if none matches."""
+    if len(item) < rule.min_chars:
+        return None
     letters, places = np.array(list(map(ord, text))), np.arange(len(text) + 1)
-    row = np.zeros(len(text) + 1, int)
-    for wanted in passage:
-        row = np.append(row[0] + 1, np.minimum(row[1:] + 1, row[:-1] + (letters != ord(wanted))))
-        row = np.minimum.accumulate(row - places) + places
-    return row.min()
+    wanted, shortest = np.array(list(map(ord, item))), min(len(item), rule.passage_chars)
+    starts, matching = np.arange(len(item) - shortest + 1), []
+    rows = np.zeros((len(starts), len(text) + 1), int)
+    for length in range(1, len(item) + 1):
+        is_open = (starts + length <= len(item)) & (rows.min(axis=1) <= rule.budget(len(item) - starts))
+        if not is_open.any():
+            break
+        rows, starts = rows[is_open], starts[is_open]
+        differs = letters != wanted[starts + length - 1, None]
+        rows = np.column_stack([rows[:, 0] + 1, np.minimum(rows[:, 1:] + 1, rows[:, :-1] + differs)])
+        rows = np.minimum.accumulate(rows - places, axis=1) + places
+        if length >= shortest and rows.min() <= rule.budget(length):
+            matching.append(rows.min())
+    return min(matching, default=None)
 
 
 def damaged(text: str, n_edits: int, rng: random.Random) -> str:
@@ -50,10 +61,9 @@ def test_the_filter_finds_exactly_what_full_alignment_does(monkeypatch, rule):
 
     expected = {}
     for index, item in enumerate(map(folded, items)):
-        for passage in (item[at : at + rule.passage_chars] for at in rule.passage_starts(len(item))):
-            for row, text in enumerate(texts[2:], start=2):
-                if (edits := fewest_edits(passage, f"{folded(text)} ")) <= rule.budget(len(passage)):
-                    expected[row, index] = min(edits, expected.get((row, index), edits))
+        for row, text in enumerate(texts[2:], start=2):
+            if (edits := fewest_edits(item, f"{folded(text)} ", rule)) is not None:
+                expected[row, index] = edits
 
     found = {}
     index = decontamination._PassageIndex(items, rule, decontamination._folding())
@@ -64,10 +74,39 @@ def test_the_filter_finds_exactly_what_full_alignment_does(monkeypatch, rule):
     assert found == expected and 10 < len(expected)
 
 
-def test_a_passage_cut_between_two_documents_is_in_neither():
-    item = prose("item", 15)
+@pytest.mark.parametrize("length", [60, 100, 160])
+def test_an_excerpt_is_found_at_every_offset(length):
+    item, before = folded(prose("item", 70)), prose(0, 20, "cc")
+    texts = [f"{before} {item[at : at + length]} {before}" for at in range(len(item) - length + 1)]
     index = decontamination._PassageIndex([item], MatchRule(), decontamination._folding())
-    assert index.search(pa.array([item[:45], item[45:]])).to_pylist() == [[], []]
+    for stretches in index.search(pa.array(texts)).to_pylist():
+        assert [stretch["edits"] for stretch in stretches] == [0]
+        assert stretches[0]["start"] <= len(before) + 2 and stretches[0]["end"] >= len(before) + length
+
+
+def test_damaged_excerpts_match_as_with_full_alignment():
+    rng, item, rule = random.Random(1), folded(prose("item", 30, "bb")), MatchRule()
+    excerpts = [item[at : at + rng.randrange(45, 130)] for at in range(len(item) - 45)]
+    texts = [f"{prose(0, 2, 'cc')} {damaged(excerpt, rng.randrange(18), rng)} {prose(1, 2)}" for excerpt in excerpts]
+    found = decontamination._PassageIndex([item], rule, decontamination._folding()).search(pa.array(texts))
+    edits = [min((stretch["edits"] for stretch in stretches), default=None) for stretches in found.to_pylist()]
+    assert edits == [fewest_edits(item, f"{folded(text)} ", rule) for text in texts]
+    assert 20 < edits.count(None) < len(texts) - 20
+
+
+def test_a_long_passage_matches_although_none_of_its_shortest_ones_does():
+    item = folded(prose("item", 40))[:110]
+    text = f"{item[:50]}{'x' * 10}{item[60:]}"
+    index = decontamination._PassageIndex([item], MatchRule(), decontamination._folding())
+    assert index.search(pa.array([text])).to_pylist() == [[{"item": 0, "start": 0, "end": 110, "edits": 10}]]
+
+
+@pytest.mark.parametrize(("rule", "end"), [(MatchRule(), 90), (MatchRule(passage_chars=160), None)])
+def test_a_passage_cut_between_two_documents_is_in_neither(rule, end):
+    item = prose("item", 15)
+    index = decontamination._PassageIndex([item], rule, decontamination._folding())
+    assert index.search(pa.array([item[:45], item[45:end]])).to_pylist() == [[], []]
+    assert index.search(pa.array([item[:end]])).to_pylist() != [[]]
 
 
 @pytest.mark.parametrize("block_chars", [300, 10_000])
