@@ -10,26 +10,30 @@ digits reads as one space.
 
 from __future__ import annotations
 
+import pickle
 import sys
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from exitcast.functions.columns import column, constant
 from exitcast.llm.batches import batch_function, code_points, offsets_of, ranges, runs, text_of
 from exitcast.llm.joins import lookup, unused_name
-from exitcast.runtime import collect_at_most
+from exitcast.runtime import scratch_folder, small_table
+from exitcast.sources.storage import literal, write_table
 
 # Items are searched for this many characters at a time, each block in one pass over the documents.
 BLOCK_CHARS = 4_000_000
-MAX_BLOCKS = 1_000
+PIECE_BYTES = 8 << 20
 POSITIONS_AT_ONCE = 1 << 17
 HITS_AT_ONCE = 1 << 19
 BANDS_AT_ONCE = 1 << 10
@@ -39,6 +43,7 @@ _SPACE, _GAP = 32, 0
 _TILE = 32
 _HASH_FACTOR = np.uint32(0x9E3779B1)
 _MATCH = pa.struct([("item", pa.int32()), ("start", pa.int64()), ("end", pa.int64()), ("edits", pa.int32())])
+_MATCHES = "array<struct<item:int,start:bigint,end:bigint,edits:int>>"
 
 
 @dataclass(frozen=True)
@@ -132,6 +137,17 @@ class _PassageIndex:
         self.first_posting = offsets_of(np.bincount(slots, minlength=1 << self.slot_bits)).astype(np.int32)
         self.is_used = np.diff(self.first_posting) > 0
 
+    def tables(self) -> dict:
+        """All but the rule, as plain values that can be unpickled where this package is not installed."""
+        return {name: value for name, value in vars(self).items() if name != "rule"}
+
+    @classmethod
+    def from_tables(cls, tables: dict, rule: MatchRule) -> _PassageIndex:
+        """The reverse of :meth:`tables`. The arrays are not copied."""
+        index = cls.__new__(cls)
+        vars(index).update(tables, rule=rule)
+        return index
+
     def _short_grams(self, letters: np.ndarray) -> np.ndarray:
         return _qgram_slots(letters, self.short_q, 16).astype(np.uint16)
 
@@ -153,11 +169,13 @@ class _PassageIndex:
     def candidates(self, letters: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The tiles of the items from which a sliding count reaches the bound, and their bands' lowest diagonals."""
         for start in range(0, len(letters), POSITIONS_AT_ONCE):
+            found = np.empty(0, np.int64)
             for hits in self._hits(letters[start : start + POSITIONS_AT_ONCE + self.longest + self.overlap]):
                 lasts = np.arange(-1, len(hits) - 1) + self.bounds.take(hits & 0xFFFFFFFF)
                 is_dense = (lasts < len(hits)) & (hits.take(lasts, mode="clip") - hits <= self.longest - self.rule.q)
-                for tiles in _portions(np.unique(hits[is_dense] & -_TILE)):
-                    yield tiles & 0xFFFFFFFF, (tiles >> 32) + start
+                found = np.union1d(found, hits[is_dense] & -_TILE)
+            for tiles in _portions(found):
+                yield tiles & 0xFFFFFFFF, (tiles >> 32) + start
 
     def passages(self, short_grams: np.ndarray, tiles: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
         """Rows of start and lowest diagonal for the passages around tiles that share enough short grams with a band."""
@@ -259,28 +277,56 @@ def _stretches(n_texts: int, matches: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, fields=list(_MATCH)))
 
 
-def _item_blocks(items: DataFrame) -> Iterator[list]:
-    """The distinct items in blocks of about ``BLOCK_CHARS``, of which only one is read at a time."""
+def _block_index(block: pa.Table, rule: MatchRule) -> pa.Table:
+    """The index of a block of items, in numbered pieces. The first piece carries the items' ids."""
+    data = zlib.compress(pickle.dumps(_PassageIndex(block["text"].to_pylist(), rule, _folding()).tables()), 1)
+    pieces = pa.array([data[at : at + PIECE_BYTES] for at in range(0, len(data), PIECE_BYTES)], pa.binary())
+    offsets = pa.array([0, *[len(block)] * len(pieces)], pa.int32())
+    ids = pa.ListArray.from_arrays(offsets, block["item_id"].combine_chunks())
+    own = np.full(len(pieces), block["block"][0].as_py())
+    return pa.table({"block": own, "piece": np.arange(len(pieces)), "data": pieces, "ids": ids})
+
+
+def _stored_indexes(items: DataFrame, rule: MatchRule, path: str) -> tuple[DataFrame, int]:
+    """Index the distinct items in blocks of about ``BLOCK_CHARS``. Returns the stored pieces and the block count."""
     n_chars = items.agg(F.sum(F.length("text") + 1)).first()[0] or 0
-    n_blocks = max(-(-n_chars // BLOCK_CHARS), 1)
-    if n_blocks > MAX_BLOCKS:
-        raise ValueError(f"The benchmark has more than {MAX_BLOCKS * BLOCK_CHARS:,} characters")
-    for block in range(n_blocks):
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block)
-        yield collect_at_most(own, 2 * BLOCK_CHARS, "benchmark items in one block")
+    n_blocks = -(-n_chars // BLOCK_CHARS)
+    blocks = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(max(n_blocks, 1))))
+    schema = StructType.fromDDL("block bigint, piece bigint, data binary")
+    schema.add("ids", ArrayType(items.schema["item_id"].dataType))
+    pieces = blocks.distinct().groupBy("block").applyInArrow(lambda block: _block_index(block, rule), schema)
+    return write_table(pieces, path), n_blocks
+
+
+def _block_leaks(rows: DataFrame, index: Broadcast, ids: Column, rule: MatchRule) -> DataFrame:
+    """The stretches of ``rows`` that match an item of one block."""
+    search = batch_function(lambda texts: _PassageIndex.from_tables(index.value, rule).search(texts), _MATCHES)
+    found = rows.select("key", F.inline(search("text")))
+    return found.select("key", F.get(ids, "item").alias("item_id"), "start", "end", "edits")
 
 
 def _leaks(rows: DataFrame, benchmark: DataFrame, rule: MatchRule, item_key: str, item_text: str) -> DataFrame:
-    """For rows of ``key`` and ``text``, one row per matching stretch."""
+    """For rows of ``key`` and ``text``, one row per matching stretch.
+
+    One block's index is broadcast at a time, and released once its matches are in the shared folder.
+    """
+    spark, folder = rows.sparkSession, scratch_folder(rows.sparkSession, "leaks")
     items = benchmark.select(column(item_key).alias("item_id"), text_of(item_text).alias("text"))
-    folding, passes = _folding(), []
-    for block in _item_blocks(items.where(F.length("text") >= rule.min_chars).distinct()):
-        index = _PassageIndex([row.text for row in block], rule, folding)
-        search = batch_function(index.search, "array<struct<item:int,start:bigint,end:bigint,edits:int>>")
-        ids = constant([row.item_id for row in block], f"array<{items.dtypes[0][1]}>")
-        found = rows.select("key", F.inline(search("text")))
-        passes.append(found.select("key", F.get(ids, "item").alias("item_id"), "start", "end", "edits"))
-    return reduce(DataFrame.unionByName, passes)
+    indexes, n_blocks = _stored_indexes(items.where(F.length("text") >= rule.min_chars), rule, f"{folder}/indexes")
+    spans = StructType.fromDDL("start bigint, end bigint, edits int")
+    schema, path = StructType([rows.schema["key"], items.schema["item_id"], *spans]), f"{folder}/matches"
+    small_table(spark, [], schema).write.parquet(path)
+    for block in range(n_blocks):
+        pieces = sorted(indexes.where(F.col("block") == block).collect(), key=lambda row: row.piece)
+        if not pieces:
+            continue
+        index = spark.sparkContext.broadcast(pickle.loads(zlib.decompress(b"".join(row.data for row in pieces))))
+        try:
+            ids = constant(pieces[0].ids, f"array<{items.dtypes[0][1]}>")
+            _block_leaks(rows, index, ids, rule).write.mode("append").parquet(path)
+        finally:
+            index.destroy()
+    return spark.read.schema(schema).parquet(literal(path))
 
 
 def find_leaks(
@@ -297,7 +343,8 @@ def find_leaks(
     ``start`` and ``end`` count code points from 0, without the end, and ``edits`` belongs to the
     stretch's closest passage. A stretch can reach beyond an excerpt as far as the allowed edits carry
     it. Whole texts are searched, without a shuffle. Null and empty texts match nothing on either
-    side. Repeated items count once; repeated documents and null keys pass through.
+    side. Repeated items count once; repeated documents and null keys pass through. The search runs
+    at once, and keeps its indexes and matches in the shared folder.
     """
     rows = docs.select(column(key).alias("key"), text_of(text).alias("text"))
     return _leaks(rows, benchmark, rule, item_key, item_text).withColumnRenamed("key", key)

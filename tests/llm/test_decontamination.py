@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 
 from exitcast.llm import decontamination, queries
 from exitcast.llm.decontamination import MatchRule
@@ -130,6 +131,22 @@ def test_odd_rows(spark, monkeypatch, block_chars):
     assert rows_of(kept) == rows_of(docs.where("doc_id < 4 OR text = 'kalo'"))
 
 
+def test_blocks_are_indexed_in_tasks_and_their_matches_stored(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "BLOCK_CHARS", 300)
+    items = [(f"item{i}", prose(f"item{i}", 15, "bb")) for i in range(3)]
+    docs = table(spark, [(i, f"{prose(i, 9)} {text}") for i, (_, text) in enumerate(items)])
+    folding = decontamination._folding
+
+    def folding_in_a_task():
+        assert TaskContext.get() is not None
+        return folding()
+
+    monkeypatch.setattr(decontamination, "_folding", folding_in_a_task)
+    leaks = decontamination.find_leaks(docs, table(spark, items, "item_id string, text string"))
+    assert leaks.inputFiles() and "Union" not in leaks._jdf.queryExecution().analyzed().toString()
+    assert rows_of(leaks.select("doc_id", "item_id")) == [(i, name) for i, (name, _) in enumerate(items)]
+
+
 def test_no_rows_on_either_side(spark):
     docs, benchmark = table(spark, [(1, prose(0, 30))]), table(spark, [(1, prose(0, 30))], ITEMS)
     assert decontamination.flag_leaks(table(spark, []), benchmark).collect() == []
