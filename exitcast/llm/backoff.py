@@ -27,7 +27,7 @@ from xxhash import xxh64_intdigest
 from exitcast.functions.columns import column
 from exitcast.llm.batches import from_bytes, offsets_of, raw_bytes, release_memory, text_of
 
-ORDER = 2
+ORDER = 3
 ALPHA = 0.4
 CHUNK_BYTES = 10 << 20
 SCORES = "n_words bigint, n_backoffs bigint, log10_score double"

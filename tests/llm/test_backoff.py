@@ -13,7 +13,7 @@ def words_of(text: str | None) -> tuple:
     return tuple((text or "").lower().encode().split())
 
 
-def plain_scores(texts, corpus=None, order: int = 2) -> list[tuple]:
+def plain_scores(texts, corpus=None, order: int = 3) -> list[tuple]:
     """The number of words, of steps back, and the score of each text, from one table of counts."""
     counts, own = Counter(), int(corpus is None)
     for words in map(words_of, texts if corpus is None else corpus):
@@ -62,6 +62,13 @@ def test_another_corpus_can_give_the_counts(spark, corpus):
     assert_scores(found, range(4), plain_scores(texts, corpus, order=3))
 
 
+def test_a_text_stitched_from_common_pairs_scores_below_a_fluent_one(spark):
+    corpus = table(spark, enumerate(["ka lo mi", "nu lo ta"] * 5))
+    found = backoff.score_documents(table(spark, enumerate(["ka lo mi", "ka lo ta"])), corpus)
+    fluent, stitched = sorted(found.collect())
+    assert (fluent.n_backoffs, stitched.n_backoffs) == (0, 1) and stitched.log10_score < fluent.log10_score
+
+
 def test_no_rows(spark):
     assert backoff.score_documents(table(spark, [])).collect() == []
 
