@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -23,6 +24,7 @@ BIAS = -1.0
 
 # A feature is sorted as one number: the word's row, the subsequence's hash, and the gaps.
 _GAP_BITS, _ROW_SHIFT = 2, 44
+_GAIN_BITS = 18
 _HASH_FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
 
@@ -88,6 +90,41 @@ class KernelSvm:
         blocks = [(block * self.coefficients).sum(axis=1) for block in self.landmarks.kernel_blocks(words)]
         return np.concatenate([np.empty(0), *blocks]) + BIAS
 
+    @cached_property
+    def _gains(self) -> np.ndarray:
+        """By subsequence hash, the root of the diagonal of the positive part of the margin's quadratic form."""
+        marks = self.landmarks
+        features = np.zeros((len(marks.hashes), len(marks.words)))
+        features[np.repeat(np.arange(len(marks.hashes)), np.diff(marks.offsets)), marks.rows] = marks.weights
+        basis, triangle = np.linalg.qr(features[:-1])
+        values, vectors = np.linalg.eigh(triangle * self.coefficients @ triangle.T)
+        gains, slots = np.zeros(1 << _GAIN_BITS), marks.hashes[:-1] >> _ROW_SHIFT - _GAP_BITS - _GAIN_BITS
+        np.maximum.at(gains, slots, np.sqrt((basis @ vectors) ** 2 @ np.maximum(values, 0)))
+        return gains
+
+    def ceilings(self, text: str, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """For parts of a text, a value that their margins cannot exceed (by Cauchy-Schwarz), from running sums."""
+        reach = MAX_GAPS + 2
+        first, second, third = code_points(text + " " * reach).astype(np.uint64) * _HASH_FACTORS[:, None]
+        opening, closing = (code_points("^$").astype(np.uint64) * _HASH_FACTORS[::2])[:, None]
+        sums, squares, lengths = np.zeros(len(starts)), np.zeros(len(starts)), stops - starts
+        for gaps in range(MAX_GAPS + 1):
+            span, inner = gaps + 2, np.zeros(len(text))
+            for middle in range(1, span):
+                hashes = (
+                    first[: len(text)] + second[middle:][: len(text)] + third[span:][: len(text)],
+                    opening + second[starts + middle - 1] + third[starts + span - 1],
+                    first[stops - span] + second[stops - span + middle] + closing,
+                )
+                within, head, tail = (self._gains.take((each >> 64 - _GAIN_BITS).view(np.int64)) for each in hashes)
+                inner += within
+                sums += DECAY**gaps * (head + tail)
+            running = np.append(0, np.cumsum(inner))
+            sums += DECAY**gaps * (running[np.maximum(stops - span, starts)] - running[starts])
+            squares += DECAY ** (2 * gaps) * (gaps + 1) * np.maximum(lengths - gaps, 0)
+        # In a shorter part one subsequence can hold both marks.
+        return np.where(lengths >= reach, sums**2 / np.maximum(squares, 1) + BIAS + 1e-6, np.inf)
+
 
 def fit_svm(words: Sequence[str], signs: np.ndarray, costs: np.ndarray, landmark_words: Sequence[str]) -> KernelSvm:
     """Minimise ``|w|² / 2`` plus each example's cost times its squared hinge loss, in the landmarks' Nyström space."""

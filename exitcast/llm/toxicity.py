@@ -5,11 +5,14 @@ sentence's margin is that of its worst word, as in MI-SVM (Andrews, Tsochantarid
 2002): in a clean sentence every word must fall on the clean side, and in a toxic one some word, its
 witness, must not. Fitting alternates between choosing witnesses and solving the SVM. A text is as
 toxic as its worst sentence, so clean text around an insult does not dilute it.
+
+Every run of two or three adjacent words is judged too, joined together, so subsequences cross
+spaces ("stu pid"). A run counts as a word if it is on the toxic side and worse than its own words.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -28,6 +31,8 @@ THRESHOLD = 0.5
 SLICE_BYTES = 12 << 20
 # So many single letters in a row are read as one word.
 SPELLED_LETTERS = 4
+RUN_WORDS = (2, 3)
+RUNS_AT_ONCE = 1 << 14
 STEM_LENGTHS = (4, 5, 6, 7)
 ROUNDS = 3
 LANDMARKS = 256
@@ -72,6 +77,57 @@ def _split_words(texts: pa.Array) -> _Words:
     return _Words([*distinct, *spelled], indexes, offsets)
 
 
+def _lettered(words: _Words) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the index of each word that has a letter, in order."""
+    has_letter = np.fromiter(map(bool, words.distinct), bool, len(words.distinct))[words.indexes]
+    rows = np.repeat(np.arange(len(words.offsets) - 1, dtype=np.int32), np.diff(words.offsets))
+    return rows[has_letter], words.indexes[has_letter]
+
+
+def _run_starts(rows: np.ndarray, size: int) -> np.ndarray:
+    """Where ``size`` words of one text follow each other."""
+    return np.flatnonzero(rows[: 1 - size] == rows[size - 1 :])
+
+
+def _extended(words: _Words, found: list[tuple[int, str]]) -> _Words:
+    """The words with further ones, given by row and name. New names go to the end of the distinct ones."""
+    if not found:
+        return words
+    known = {word: index for index, word in enumerate(words.distinct)}
+    rows, names = zip(*sorted(found), strict=True)
+    new = [name for name in dict.fromkeys(names) if name not in known]
+    known.update((name, index) for index, name in enumerate(new, len(words.distinct)))
+    indexes = np.insert(words.indexes, words.offsets[np.array(rows) + 1], [known[name] for name in names])
+    added = offsets_of(np.bincount(rows, minlength=len(words.offsets) - 1))
+    return _Words([*words.distinct, *new], indexes, words.offsets + added)
+
+
+def _toxic_runs(words: _Words, svm: KernelSvm, margins: np.ndarray) -> Iterator[tuple[int, str]]:
+    """The row and the joined words of every run whose margin is above 0 and above those of its words."""
+    names, (all_rows, all_indexes) = np.array(words.distinct, object), _lettered(words)
+    lengths = np.fromiter(map(len, names), np.int64, len(names))
+    for at in range(0, len(all_rows), RUNS_AT_ONCE):
+        rows, indexes = (values[at : at + RUNS_AT_ONCE + RUN_WORDS[-1] - 1] for values in (all_rows, all_indexes))
+        text, places = "".join(names[indexes]), offsets_of(lengths[indexes])
+        starts = [_run_starts(rows[: RUNS_AT_ONCE + size - 1], size) for size in RUN_WORDS]
+        firsts, sizes = np.concatenate(starts), np.repeat(RUN_WORDS, list(map(len, starts)))
+        own = [margins[indexes[firsts + np.minimum(step, sizes - 1)]] for step in range(RUN_WORDS[-1])]
+        floors, starts, stops = np.max(own, axis=0, initial=0), places[firsts], places[firsts + sizes]
+        kept = np.flatnonzero(svm.ceilings(text, starts, stops) > floors)
+        joined = np.array([text[start:stop] for start, stop in zip(starts[kept], stops[kept], strict=True)], object)
+        is_toxic = svm.margins(joined) > floors[kept]
+        yield from zip(rows[firsts[kept[is_toxic]]].tolist(), joined[is_toxic], strict=True)
+
+
+def _judged(words: _Words, svm: KernelSvm | None) -> tuple[_Words, np.ndarray]:
+    """The words with their toxic runs, and the margin of each distinct one."""
+    if svm is None:
+        return words, np.full(len(words.distinct), -np.inf)
+    margins = svm.margins(words.distinct)
+    words = _extended(words, list(_toxic_runs(words, svm, margins)))
+    return words, np.append(margins, svm.margins(words.distinct[len(margins) :]))
+
+
 def _worst_two(words: _Words, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each text's two different words with the highest values, as indexes, and those values; else -1 and -inf."""
     order = np.lexsort((np.array([word[:16] for word in words.distinct], "U16"), values))
@@ -102,11 +158,11 @@ class ToxicityModel:
     def score(self, texts: pa.Array) -> pa.StructArray:
         """The score and verdict of each text, and the word that makes a toxic one toxic."""
         words = _split_words(texts)
-        margins = self.svm.margins(words.distinct) if self.svm else np.full(len(words.distinct), -np.inf)
-        picked, worst = _worst_two(words, margins)
+        judged, margins = _judged(words, self.svm)
+        picked, worst = _worst_two(judged, margins)
         scores = np.exp(-np.logaddexp(0, -(_evidence(words, worst) * self.calibration).sum(axis=1)))
         is_toxic = scores >= THRESHOLD
-        blamed = [words.distinct[at] if at >= 0 else None for at in np.where(is_toxic, picked[0], -1)]
+        blamed = [judged.distinct[at] if at >= 0 else None for at in np.where(is_toxic, picked[0], -1)]
         columns = [pa.array(scores), pa.array(is_toxic.astype(np.int32)), pa.array(blamed, pa.string())]
         return pa.StructArray.from_arrays(columns, ["score", "predicted", "word"])
 
@@ -152,6 +208,23 @@ def _certainty(words: _Words, is_toxic: np.ndarray, toxic: np.ndarray, clean: np
     return np.minimum(excess / min(significant, excess.max() or 1), 1) ** 4
 
 
+def _telling_runs(words: _Words, is_toxic: np.ndarray) -> Iterator[tuple[int, str]]:
+    """The row and the joined words of each run that stands out in the toxic texts that no single word explains."""
+    excess = _excess(*_text_counts(words, is_toxic))
+    is_explained = is_toxic & (_worst_two(words, excess)[1][0] >= np.log(len(words.distinct)) + 1)
+    rows, indexes = _lettered(words)
+    rows, indexes = rows[~is_explained[rows]], indexes[~is_explained[rows]]
+    for size in RUN_WORDS:
+        starts = _run_starts(rows, size)
+        runs = np.zeros(len(starts), np.int64)
+        for step in range(size):
+            distinct, runs = np.unique(runs * len(words.distinct) + indexes[starts + step], return_inverse=True)
+        offsets = offsets_of(np.bincount(rows[starts], minlength=len(is_toxic)))
+        is_telling = _excess(*_text_counts(_Words(distinct, runs, offsets), is_toxic)) >= np.log1p(len(distinct)) + 1
+        for start in starts[is_telling[runs]]:
+            yield int(rows[start]), "".join(words.distinct[index] for index in indexes[start : start + size])
+
+
 def _variants(word: str) -> list[str]:
     """The word with one inner letter doubled, and with one foreign letter put in."""
     return [word[:at] + extra + word[at:] for at in range(1, min(len(word), 16)) for extra in (word[at], "x")]
@@ -161,15 +234,12 @@ def _highest(indexes: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
     return indexes[np.argsort(-values[indexes], kind="stable")[:count]]
 
 
-def _fit_svm(words: _Words, is_toxic: np.ndarray) -> tuple[KernelSvm | None, np.ndarray]:
-    """Alternate between the SVM and its examples: the witnesses, and the clean words that it gets most wrong.
-
-    It returns the SVM and the margin of each distinct word.
-    """
+def _fit_svm(words: _Words, is_toxic: np.ndarray) -> KernelSvm | None:
+    """Alternate between the SVM and its examples: the witnesses, and the clean words that it gets most wrong."""
     toxic, clean = _text_counts(words, is_toxic)
     names, certainty = np.array(words.distinct, object), _certainty(words, is_toxic, toxic, clean)
     if not certainty.any():
-        return None, np.full(len(names), -np.inf)
+        return None
     weights, clean_words = np.sqrt(toxic) * certainty, np.flatnonzero(clean)
     known_clean = set(names[clean_words])
     negatives = _highest(clean_words, clean, HARD_NEGATIVES // 3)
@@ -193,7 +263,7 @@ def _fit_svm(words: _Words, is_toxic: np.ndarray) -> tuple[KernelSvm | None, np.
         # The hardest clean words so far stay landmarks, or the next round would get them wrong again.
         hard = hard[: LANDMARKS // 4]
         hard = np.concatenate([hard, _highest(np.setdiff1d(clean_words, hard), margins, HARD_NEGATIVES)])
-    return svm, margins
+    return svm
 
 
 def _calibrate(evidence: np.ndarray, is_toxic: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -215,10 +285,10 @@ def _fit(texts: pa.Array, is_toxic: np.ndarray, rates: dict[str, float]) -> Toxi
     kept = _without_near_copies(texts, is_toxic)
     words, is_toxic = _split_words(texts.take(kept)), is_toxic[kept]
     release_memory()
-    svm, margins = _fit_svm(words, is_toxic)
+    svm = _fit_svm(_extended(words, list(_telling_runs(words, is_toxic))), is_toxic)
     release_memory()
     weights = np.where(is_toxic, 1 / rates["1"], 1 / rates["0"])
-    evidence = _evidence(words, _worst_two(words, margins)[1])
+    evidence = _evidence(words, _worst_two(*_judged(words, svm))[1])
     return ToxicityModel(svm, _calibrate(evidence, is_toxic, weights / weights.mean()))
 
 
@@ -254,8 +324,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, key: str = "doc_id", t
     """One row per input row, without a shuffle: ``key``, ``score`` from 0 to 1, ``predicted``, and the worst ``word``.
 
     ``predicted`` is 1 from a score of 0.5 on, and only then is a word named; of equally bad words
-    the last in alphabetical order. Every word of a text counts. A null or empty text scores as one
-    without a bad word. Null keys and repeated rows pass through.
+    the last in alphabetical order. Every word of a text counts, and a run of words is named joined
+    together. A null or empty text scores as one without a bad word. Null keys and repeated rows
+    pass through.
     """
     found = docs.select(column(key).alias("key"), _scorer(model)(text_of(text)).alias("found"))
     return found.select(F.col("key").alias(key), "found.*")

@@ -59,6 +59,31 @@ def test_disguised_insults_are_caught(model, insult):
     assert model.score(pa.array([sentence("new", insult)]))[0]["predicted"].as_py() == 1
 
 
+@pytest.mark.parametrize("insult", ["stu pid", "id iot", "wor thl ess", "pa - the tic"])
+def test_insults_split_by_spaces_are_caught(model, insult):
+    found = model.score(pa.array([sentence("new", insult)]))[0].as_py()
+    assert found["predicted"] == 1 and found["word"] in INSULTS
+
+
+def test_a_run_stays_within_its_text(model):
+    assert model.score(pa.array(["kalo stu", "pid kalo"])).field("predicted").to_pylist() == [0, 0]
+
+
+def test_no_margin_exceeds_its_ceiling(model):
+    text = "".join([*INSULTS, "stuupidididiot", prose(0, 30).replace(" ", "")])
+    starts, stops = np.array([(start, stop) for start, stop in combinations(range(len(text) + 1), 2)]).T
+    margins = model.svm.margins([text[start:stop] for start, stop in zip(starts, stops, strict=True)])
+    assert (margins <= model.svm.ceilings(text, starts, stops)).all()
+
+
+def test_an_insult_of_harmless_words_is_learnt():
+    phrases = ["drop dead", "drop anchor", "dead calm"]
+    texts = pa.array([sentence(i, phrases[i % 3]) for i in range(300)])
+    model = toxicity._fit(texts, np.arange(300) % 3 == 0, {"0": 1, "1": 1})
+    found = model.score(pa.array([sentence("new", phrase) for phrase in phrases]))
+    assert found.field("predicted").to_pylist() == [1, 0, 0]
+
+
 def test_clean_sentences_are_left_alone(model):
     texts = [sentence(f"new{i}", word) for i in range(50) for word in ("", "table", "student", "a b c d e")]
     assert model.score(pa.array(texts)).field("score").to_numpy().max() < 0.5
