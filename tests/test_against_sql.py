@@ -13,6 +13,8 @@ from exitcast.plans import (
     preparation_sql,
     profiling,
     profiling_sql,
+    recalibration,
+    recalibration_sql,
     serving,
     serving_sql,
 )
@@ -63,6 +65,7 @@ STATEMENTS = {
     evaluation.paired_model_comparison: evaluation_sql.PAIRED_COMPARISON,
     evaluation.metrics_by_segment: evaluation_sql.SEGMENT_METRICS,
     evaluation.late_outcome_evaluation: evaluation_sql.LIVE_RESULTS,
+    recalibration.recalibrate_live_scores: recalibration_sql.CORRECTED_LIVE_SCORES,
     archive.read_report_archive: archive_sql.ARCHIVED_FIGURES,
     archive.audit_report_archive: archive_sql.AUDIT,
     archive.importance_across_reports: archive_sql.POOLED_IMPORTANCES,
