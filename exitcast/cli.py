@@ -10,14 +10,25 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from exitcast.errors import MissingClassError, MissingColumnsError, MixedLayoutsError
-from exitcast.plans import archive, evaluation, exports, preparation, profiling, selection, serving, training
+from exitcast.errors import BrokenRecordsError, MissingClassError, MissingColumnsError
+from exitcast.plans import (
+    archive,
+    evaluation,
+    exports,
+    file_scoring,
+    preparation,
+    profiling,
+    recalibration,
+    selection,
+    serving,
+    training,
+)
 from exitcast.sources.storage import write_table
 from exitcast.spec import COMPANIES, SEED, ModelSpec
 from exitcast.streaming import companies, ingest, monitoring, outcomes, retraining, scoring
 from exitcast.streaming.feeds import Pace
 
-BATCH_MODULES = (exports, preparation, profiling, training, selection, serving, evaluation, archive)
+BATCH_MODULES = (exports, preparation, profiling, training, selection, serving, evaluation, recalibration, archive)
 STREAM_MODULES = (ingest, scoring, monitoring, outcomes, companies, retraining)
 SHOWN_ROWS = 50
 
@@ -82,6 +93,12 @@ def _add_export_jobs(command: Callable) -> None:
         "source output_dir",
         lambda spark, a: selection.run_model_selection(spark, a.source, a.output_dir, a.seed),
     ).add_argument("--seed", type=int, default=SEED, help=f"default: {SEED}")
+    command(
+        "score-files",
+        file_scoring.run_file_scoring,
+        "source model_dir output_dir",
+        lambda spark, a: file_scoring.run_file_scoring(spark, a.source, a.model_dir, a.output_dir),
+    )
     command(
         "load",
         exports.load_exports,
@@ -130,6 +147,20 @@ def _add_table_jobs(command: Callable) -> None:
         "predictions report_path",
         lambda spark, a: evaluation.run_evaluation(spark.read.parquet(a.predictions), a.report_path),
     )
+    command(
+        "recalibrate",
+        recalibration.run_recalibration,
+        "predictions output_dir",
+        lambda spark, a: recalibration.run_recalibration(spark.read.parquet(a.predictions), a.output_dir),
+    )
+    command(
+        "correct-scores",
+        recalibration.correct_live_scores,
+        "predictions calibration_dir output_path",
+        lambda spark, a: recalibration.correct_live_scores(
+            spark.read.parquet(a.predictions), a.calibration_dir, a.output_path
+        ),
+    )
     command(
         "import-reports",
         archive.run_archive_import,
@@ -201,5 +232,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"exitcast {args.command}").getOrCreate()
     try:
         args.run(spark, args).show(SHOWN_ROWS, truncate=60)
-    except (MissingColumnsError, MixedLayoutsError, MissingClassError, FileExistsError) as problem:
+    except (MissingColumnsError, BrokenRecordsError, MissingClassError, FileExistsError) as problem:
         raise SystemExit(f"exitcast {args.command}: {problem}") from problem

@@ -5,8 +5,8 @@ class MissingColumnsError(ValueError):
     """The input lacks columns that the models need."""
 
 
-class MixedLayoutsError(ValueError):
-    """Files that are read together keep the models' columns in different places."""
+class BrokenRecordsError(ValueError):
+    """CSV records cannot be read without guessing which value belongs to which column."""
 
 
 class MissingClassError(ValueError):

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 # The options that make Spark's reader and writer double inner quotes instead of escaping them.
 CSV_DIALECT = {"escape": '"'}
 
-FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+QUOTED_TEXT = r'(?:[^"]++|"")*+'
+FIELD = f'(?:"{QUOTED_TEXT}"|[^",]*+)'
 INTEGER = r"-?+\d++"
 # At most 308 digits before the point keep the value finite.
 NUMBER = r"-?+\d{1,308}+(?:\.\d++)?+"
-# What Spark's type inference reads as a finite number, such as 1.5E7, +3 or .5, and as a label of 0 or 1.
-INFERRED_NUMBER = r"[-+]?+(?:\d{1,200}+(?:\.\d*+)?+|\.\d++)(?:[eE](?:-\d++|\+?+0*\d\d?+))?+"
+# What Spark's type inference reads as a label of 0 or 1.
 INFERRED_CLASS = r"[01](?:\.0*+)?+"
 # A decimal number in any notation and of any size; it may be too large to be finite.
 ANY_DECIMAL = r"[-+]?+(?:\d++(?:\.\d*+)?+|\.\d++)(?:[eE][-+]?+\d++)?+"

@@ -29,7 +29,6 @@ from exitcast.sources.exports import (
     REJECTED,
     UNUSABLE,
     first_lines,
-    layout_of,
     line_numbering,
     parsed_lines,
     place_of,
@@ -37,6 +36,7 @@ from exitcast.sources.exports import (
     read_lines,
     unexpected_headers,
 )
+from exitcast.sources.headers import arranged_lines, layout_of
 from exitcast.sources.reports import REPORT_SCHEMA, write_report
 from exitcast.sources.storage import holds_output, write_table
 from exitcast.sources.tables import table_path
@@ -116,7 +116,9 @@ def _start(
         log.info("The report in %s will be replaced", report_path)
     lines = read_lines(spark, source)
     spec = replace(spec, seed=draw_seed() if seed is None else seed)
-    layout = replace(layout_of(checkpointed(first_lines(lines), eager=True), spec), infer_types=infer_types)
+    headers = checkpointed(first_lines(lines), eager=True)
+    layout = replace(layout_of(headers, spec), infer_types=infer_types)
+    lines = arranged_lines(lines, headers, layout)
 
     own = [*place_of(lines), "line_text", "status"]
     key = [] if layout.spec.key is None else [layout.spec.key]

@@ -1,4 +1,4 @@
-"""CSV files of any layout: read them with inferred or declared types, or find each file's types."""
+"""CSV files of any layout: read them with inferred or declared types, write them, or find each file's types."""
 
 from __future__ import annotations
 
@@ -6,27 +6,67 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from exitcast.errors import BrokenRecordsError
 from exitcast.functions.columns import name_at
 from exitcast.functions.csv_text import CSV_DIALECT, DATE, INTEGER, is_well_quoted, raw_fields, unquoted, whole
 from exitcast.operators.prepare import column_list
+from exitcast.runtime import scratch_folder
+from exitcast.sources.csv_tables import CsvTable, open_csv, set_aside
+from exitcast.sources.storage import write_output, write_table
 
+# Left to itself, the writer would trim every text.
+WRITER_OPTIONS = {**CSV_DIALECT, "header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # Each number type holds the values of those before it.
 VALUE_TYPES = ("int", "bigint", "double", "date", "string")
 INT, BIGINT, DOUBLE, DAY, STRING = range(len(VALUE_TYPES))
 
 
-def scan_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Any CSV files with a header, through Spark's lenient reader.
+def _typed(table: CsvTable, schema: StructType) -> DataFrame:
+    """Each record's values as ``c0``, ``c1``, ... of these types. Only one with a ``fault`` keeps its text."""
+    texts = [table.value_sql(name) for name in schema.names]
+    values = {f"c{i}": F.expr(text).try_cast(schema[i].dataType) for i, text in enumerate(texts)}
+    are_lost = (f"c{i} IS NULL AND {text} IS NOT NULL" for i, text in enumerate(texts))
+    is_any_lost = F.expr(f"array_contains(array({', '.join(['false', *are_lost])}), true)")
+    return (
+        table.records.withColumns(values)
+        .withColumn("fault", F.coalesce("fault", F.when(is_any_lost, "bad_value")))
+        .withColumn("line_text", F.when(F.col("fault").isNotNull(), F.col("line_text")))
+        .drop("values")
+    )
+
+
+def scan_csv(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, set_aside_path: str | None = None
+) -> DataFrame:
+    """Any CSV files with a header, strictly. Quoted fields may span lines, and an empty field is null.
 
-    Without a ``schema`` the types are inferred, which costs one more pass. With one, headers that
-    disagree with it fail the job.
+    Columns are matched by name, in any order or case. Every header must name those of a ``schema``.
+    Without one, the result has the columns of all the files, with inferred types.
+
+    A record is broken if it is badly quoted, is not as wide as its header, or has a value that is
+    not of its column's type. That fails the scan, unless ``set_aside_path`` names a table for such
+    records. The files are parsed now and once, into Parquet in the shared folder.
     """
-    return spark.read.csv(path, schema, header=True, inferSchema=True, enforceSchema=schema is None, **CSV_DIALECT)
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    with open_csv(spark, path, schema.names if schema else ()) as table:
+        schema = schema or table.inferred_schema()
+        stored = write_table(_typed(table, schema), scratch_folder(spark, "csv"))
+    if set_aside_path:
+        write_table(set_aside(stored), set_aside_path)
+    elif broken := set_aside(stored).drop("line_text").orderBy("file_id", "line_no").first():
+        raise BrokenRecordsError(f"The record at line {broken.line_no} of {broken.file_id} is broken: {broken.reason}")
+    return stored.where(F.col("fault").isNull()).select(*(f"c{i}" for i in range(len(schema)))).toDF(*schema.names)
 
 
 def infer_schema(spark: SparkSession, path: str) -> DataFrame:
-    """The columns and types that :func:`scan_csv` infers over all the files together."""
-    return column_list(scan_csv(spark, path))
+    """The columns and types that :func:`scan_csv` infers over all the files together. Broken records have no say."""
+    with open_csv(spark, path) as table:
+        return column_list(spark.createDataFrame([], table.inferred_schema()))
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """Store ``df`` as CSV files that :func:`scan_csv` reads back, in place of an earlier output."""
+    write_output(df, path, lambda writer, target: writer.options(**WRITER_OPTIONS).csv(target))
 
 
 def _type_rank(value: Column) -> Column:

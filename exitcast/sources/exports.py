@@ -8,22 +8,20 @@ that show one. So the files are neither copied nor shuffled on their way to a mo
 
 from __future__ import annotations
 
-import csv
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from exitcast.errors import MissingColumnsError, MixedLayoutsError
-from exitcast.functions.columns import column, computed_once, constant, quoted
+from exitcast.functions.columns import column, computed_once, constant, is_finite, quoted
 from exitcast.functions.csv_text import (
+    ANY_DECIMAL,
     CSV_DIALECT,
     DATE,
     FIELD,
     INFERRED_CLASS,
-    INFERRED_NUMBER,
     INTEGER,
     NUMBER,
     field_of,
@@ -32,7 +30,8 @@ from exitcast.functions.csv_text import (
     unquoted,
     whole,
 )
-from exitcast.runtime import pinned_lookup
+from exitcast.operators.keyed import hot_keys, lookup_join
+from exitcast.runtime import MAX_BROADCAST_ROWS, pinned_lookup
 from exitcast.sources.tables import is_table
 from exitcast.spec import COMPANIES, EXPORT_LABEL, FEATURES, LABEL, LEADING_COLUMNS, ModelSpec
 
@@ -47,23 +46,6 @@ PARSER_OPTIONS = {**CSV_DIALECT, "charToEscapeQuoteEscaping": "\ufffe", "comment
 LEADING_TYPES = {"row_id": ("bigint", INTEGER), "founded_on": ("date", DATE)}
 
 
-def _standard_name(name: str) -> str:
-    """A header field as a column name: lower-case, and the label without its slash."""
-    name = name.lower()
-    return LABEL if name == EXPORT_LABEL else name
-
-
-def _standard_spec(spec: ModelSpec) -> ModelSpec:
-    key, label = spec.key and _standard_name(spec.key), _standard_name(spec.label)
-    return replace(spec, key=key, label=label, features=tuple(map(_standard_name, spec.features)))
-
-
-def _column_names(header: str) -> tuple[str, ...]:
-    """A header's names. One that is empty, or comes again later, is named after its position."""
-    names = [_standard_name(field) for field in next(csv.reader(header.rstrip(",").splitlines()), [])]
-    return tuple(name if name and name not in names[i + 1 :] else f"_c{i}" for i, name in enumerate(names))
-
-
 @dataclass(frozen=True)
 class Layout:
     """The columns of an export in order, and the roles that ``spec`` gives them.
@@ -84,11 +66,20 @@ class Layout:
         """The sign and digits of one field that is known to be an integer, without parsing the others."""
         return F.regexp_extract(line, rf'\A(?:{FIELD},){{{self.columns.index(name)}}}"?([-\d]*+)', 1)
 
+    def _has_infinite_feature(self, line: Column) -> Column:
+        """Whether a line of well-formed numbers has one that no double holds. Few lines need to be cut to tell."""
+        is_feature = constant([name in self.spec.features for name in self.columns], "array<boolean>")
+        features = F.filter(raw_fields(line), lambda _, place: F.get(is_feature, place))
+        is_infinite = F.exists(features, lambda field: ~is_finite(unquoted(field).try_cast("double")))
+        return line.rlike(r"[eE]\+?+\d{3}|\d{200}") & is_infinite
+
     def status(self, line: Column) -> Column:
         """'ok' or one of ``UNUSABLE``. A good line is settled by its first pattern."""
         key = self.spec.key
-        number, label = (INFERRED_NUMBER, INFERRED_CLASS) if self.infer_types else (NUMBER, "[01]")
+        number, label = (ANY_DECIMAL, INFERRED_CLASS) if self.infer_types else (NUMBER, "[01]")
         overflows = F.lit(False) if key is None else self.digits(line, key).try_cast("bigint").isNull()
+        if self.infer_types:
+            overflows |= self._has_infinite_feature(line)
 
         def unless_overflow(status: str) -> Column:
             return F.when(overflows, "bad_value").otherwise(status)
@@ -179,17 +170,35 @@ def first_lines(lines: DataFrame) -> DataFrame:
     return first_split.groupBy("file_id").agg(F.min_by("line_text", "serial").alias("line_text"))
 
 
+def with_file_facts(lines: DataFrame, facts: DataFrame) -> DataFrame:
+    """Add to each line the columns of its file's row in ``facts``, or nulls.
+
+    They are broadcast while there are at most ``MAX_BROADCAST_ROWS`` files; beyond that, large files are salted.
+    """
+    if facts.count() <= MAX_BROADCAST_ROWS:
+        return lines.join(F.broadcast(facts), "file_id", "left")
+    return lookup_join(lines, facts, "file_id", hot_keys(lines, "file_id"), place_of(lines)[-1])
+
+
+def _in_layout_order(lines: DataFrame) -> Column:
+    """The text to parse: ``arranged_text`` where fields had to be put in order, or else the line as it came."""
+    return F.col("arranged_text" if "arranged_text" in lines.columns else "line_text")
+
+
 def judged_lines(lines: DataFrame, layout: Layout = DECLARED_LAYOUT) -> DataFrame:
     """The lines with their ``status``. Headers are left out as far as the lines are numbered."""
     body = lines.where(F.col("line_no") > 1) if "line_no" in lines.columns else lines
-    return body.withColumn("status", computed_once(layout.status(F.col("line_text"))))
+    return body.withColumn("status", computed_once(layout.status(_in_layout_order(lines))))
 
 
 def parsed_lines(lines: DataFrame, layout: Layout = DECLARED_LAYOUT) -> DataFrame:
     """Each line judged and parsed once: its place, its ``status``, its typed values, and its text unless 'ok'."""
-    text, status = F.col("line_text"), F.col("status")
+    status = F.col("status")
     judged = judged_lines(lines, layout).withColumns(
-        {"line_text": F.when(status != "ok", text), "_accepted": F.when(~status.isin(*REJECTED), text)}
+        {
+            "line_text": F.when(status != "ok", F.col("line_text")),
+            "_accepted": F.when(~status.isin(*REJECTED), _in_layout_order(lines)),
+        }
     )
     return layout.typed(judged, [*place_of(lines), "line_text", "status"], "_accepted")
 
@@ -216,45 +225,3 @@ def unexpected_headers(headers: DataFrame, layout: Layout = DECLARED_LAYOUT) ->
         F.array_except(declared, names).alias("missing"),
         F.array_except(names, declared).alias("unknown"),
     )
-
-
-def layout_of(headers: DataFrame, spec: ModelSpec = COMPANIES, n_leading: int = len(LEADING_COLUMNS)) -> Layout:
-    """The layout that most headers state, once the key, the features and the label are found in it by name.
-
-    Features and label may come in any order after the leading columns. Other headers must have them
-    and the key in the same places, and may differ in anything else. A header that is blank or cut
-    off is passed over. ``headers`` is read twice, and at most two of them are collected.
-    """
-    spec = _standard_spec(spec)
-    modelled, keys = [*spec.features, spec.label], [spec.key] if spec.key else []
-    names = F.transform(header_names(), lambda name: F.when(name == EXPORT_LABEL, LABEL).otherwise(name))
-    headers = headers.where(F.col("line_text") != "").withColumn("names", computed_once(names))
-
-    def absent(wanted: list[str], first: int) -> Column:
-        return F.array_except(constant(wanted, "array<string>"), F.slice("names", first, F.size("names")))
-
-    missing = F.concat(absent(keys, 1), absent(modelled, n_leading + 1)).alias("missing")
-    stated = headers.groupBy("names").agg(F.count("*").alias("n_files"), F.min("line_text").alias("header"))
-    usual = stated.select("*", missing).orderBy(F.size("missing"), F.desc("n_files"), F.size("names"), "header").first()
-    if usual is None:
-        return Layout(spec=spec)
-    if usual.missing:
-        raise MissingColumnsError(f"A header lacks the columns {', '.join(usual.missing)}")
-
-    columns = _column_names(usual.header)
-    places = [{"name": name, "place": columns.index(name)} for name in (*keys, *modelled)]
-    last = F.size("names") - 1
-
-    def is_displaced(wanted: Column) -> Column:
-        name, place = wanted["name"], wanted["place"]
-        found = F.get("names", place)
-        is_cut_short = (place == last) & F.translate(name, "/", "_").startswith(F.translate(found, "/", "_"))
-        return (place <= last) & (found != name) & ~is_cut_short
-
-    has_moved = F.exists(constant(places, "array<struct<name:string,place:int>>"), is_displaced)
-    odd = headers.where(has_moved).select("file_id", missing).orderBy("file_id").first()
-    if odd and odd.missing:
-        raise MissingColumnsError(f"The header of file {odd.file_id} lacks the columns {', '.join(odd.missing)}")
-    if odd:
-        raise MixedLayoutsError(f"File {odd.file_id} orders its columns differently; run the job on it by itself")
-    return Layout(columns, spec)

@@ -13,9 +13,7 @@ from pyspark.sql import functions as F
 
 from exitcast.functions.columns import computed_once, constant, is_finite
 from exitcast.functions.csv_text import ANY_DECIMAL, field_of, is_well_quoted, raw_fields, whole
-from exitcast.operators.keyed import hot_keys, lookup_join
-from exitcast.runtime import MAX_BROADCAST_ROWS
-from exitcast.sources.exports import header_names, place_of
+from exitcast.sources.exports import header_names, place_of, with_file_facts
 
 # A line's status is the first of these that applies, or else 'ok'.
 UNUSABLE = ("bad_header", "malformed", "bad_value", "bad_label")
@@ -44,26 +42,19 @@ def file_layouts(headers: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
-def _with_layout(lines: DataFrame, layouts: DataFrame) -> DataFrame:
-    usable = layouts.where(F.col("places").isNotNull()).select("file_id", "width", "places")
-    if usable.count() <= MAX_BROADCAST_ROWS:
-        return lines.join(F.broadcast(usable), "file_id", "left")
-    return lookup_join(lines, usable, "file_id", hot_keys(lines, "file_id"), place_of(lines)[-1])
-
-
 def labelled_lines(lines: DataFrame, layouts: DataFrame, n_features: int) -> DataFrame:
     """Each line's place and ``status``, with its ``features`` and ``label`` if it is 'ok' and its text if not.
 
-    ``layouts`` are stored :func:`file_layouts` of the features followed by the label. They are
-    broadcast while there are at most ``MAX_BROADCAST_ROWS`` files; beyond that, large files are salted.
+    ``layouts`` are stored :func:`file_layouts` of the features followed by the label.
     """
     text, picked, values = F.col("line_text"), F.col("picked"), F.col("values")
     own_fields = ", ".join(f"get(fields, get(places, {i}))" for i in range(n_features + 1))
     number = field_of(f" *+{ANY_DECIMAL} *+")
     is_numeric = picked.rlike(whole(f"{number}(?:,{number}){{{n_features}}}"))
     numbers = F.split(F.replace(picked, F.lit('"'), F.lit("")), ",").cast("array<double>")
+    usable = layouts.where(F.col("places").isNotNull()).select("file_id", "width", "places")
     parsed = (
-        _with_layout(lines, layouts)
+        with_file_facts(lines, usable)
         .withColumn("fields", computed_once(F.when(is_well_quoted(text), raw_fields(text))))
         .withColumn("picked", computed_once(F.expr(f"if(size(fields) = width, concat_ws(',', {own_fields}), NULL)")))
         .withColumn("values", computed_once(F.when(is_numeric, numbers)))

@@ -37,9 +37,11 @@ def test_a_report_takes_its_seed(spark, data_dir, tmp_path):
     assert "run/seed/all,332709451" in next((tmp_path / "report").glob("part-*")).read_text().splitlines()
 
 
-@pytest.mark.parametrize(("options", "n_rows"), [([], 100), (["--infer-types"], 140)])
+@pytest.mark.parametrize(("options", "n_rows"), [([], 100), (["--infer-types"], 147)])
 def test_types_can_be_inferred(spark, tmp_path, options, n_rows):
     loose = good_lines(40, funding_total_usd="1.5E7", acq_closed="1.0")
+    loose += [*good_lines(4, funding_total_usd="1e100"), *good_lines(3, funding_total_usd='"0.001e+310"')]
+    loose += [*good_lines(2, funding_total_usd="1e309"), *good_lines(1, funding_total_usd="-" + "9" * 400)]
     folder = write_exports(tmp_path / "in", {"a.csv": [awkward.HEADER, *good_lines(100), *loose]})
     cli.main(["tree-report", folder, str(tmp_path / "report"), *options])
     assert f"tree/rows/all,{n_rows}" in next((tmp_path / "report").glob("part-*")).read_text().splitlines()

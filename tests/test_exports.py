@@ -8,13 +8,13 @@ import pandas as pd
 import pytest
 
 from exitcast import FEATURES, MissingClassError, MissingColumnsError, ModelSpec
-from exitcast.errors import MixedLayoutsError
 from exitcast.operators.prepare import drop_leading
 from exitcast.plans import exports, workflows
 from exitcast.plans.exports_sql import JUDGED_LINES
 from exitcast.runtime import cached, small_table
 from exitcast.sources.csv_files import infer_schema, scan_csv
-from exitcast.sources.exports import DECLARED_LAYOUT, layout_of, line_numbering, read_lines
+from exitcast.sources.exports import DECLARED_LAYOUT, line_numbering, read_lines
+from exitcast.sources.headers import arranged_lines, layout_of
 from exitcast.sources.reports import read_report
 from tests.support import awkward, brute_force
 from tests.support.compare import run_sql
@@ -150,7 +150,7 @@ def test_a_header_that_lacks_a_feature_is_refused(spark, tmp_path, other_files):
 
 def test_headers_may_differ_in_what_no_model_reads(spark, tmp_path):
     header = awkward.HEADER
-    headers = [header.replace("city", "town"), f"{header},", header[:-3], header.upper()]
+    headers = [header.replace("city", "town"), f"{header},", header[:-30], header.upper()]
     folder = write_exports(tmp_path / "in", {f"{i}.csv": [line, *good_lines(50)] for i, line in enumerate(headers)})
     assert figures(exports.run_tree_report(spark, folder, str(tmp_path / "report")))["tree", "rows", "all"] == 200
     assert figures(read_report(spark, str(tmp_path / "report")))["run", "lines_set_aside", "all"] == 0
@@ -165,11 +165,35 @@ def test_any_number_of_renamed_or_cut_off_headers_is_passed_over(spark):
     assert layout_of(headers) == DECLARED_LAYOUT
 
 
-def test_features_in_other_places_are_refused(spark):
-    swapped = awkward.HEADER.lower().replace("is_ca,is_ny", "is_ny,is_ca")
-    headers = small_table(spark, enumerate([awkward.HEADER, awkward.HEADER, swapped]), "file_id int, line_text string")
-    with pytest.raises(MixedLayoutsError, match="File 2 "):
-        layout_of(headers)
+def test_files_that_agree_are_not_rearranged(spark):
+    texts = [awkward.HEADER, awkward.HEADER.replace("startup_id", "id").replace(",", " , "), "cut,off"]
+    headers = small_table(spark, enumerate(texts), "file_id int, line_text string")
+    assert arranged_lines(headers, headers, layout_of(headers)) is headers
+
+
+@pytest.mark.parametrize("header", [awkward.HEADER[:-3], awkward.HEADER.replace("acq/closed", "milestones")])
+def test_a_header_of_full_width_without_the_label_is_refused(spark, header):
+    headers = small_table(spark, enumerate([awkward.HEADER, awkward.HEADER, header]), "file_id int, line_text string")
+    with pytest.raises(MissingColumnsError, match="file 2 lacks the columns .*acq_closed"):
+        arranged_lines(headers, headers, layout_of(headers))
+
+
+@pytest.mark.parametrize("n_reversed", [1, 3])
+def test_each_file_may_order_its_columns_in_its_own_way(spark, tmp_path, n_reversed):
+    def reversed_fields(line: str) -> str:
+        fields = line.split(",")
+        return ",".join([*fields[8::-1], *fields[:8:-1]])
+
+    lines, bad = good_lines(600), reversed_fields(good_lines(1, milestones="n/a")[0])
+    parts = [[awkward.HEADER, *lines[i::6]] for i in range(6)]
+    parts[:n_reversed] = [[*map(reversed_fields, part), bad] for part in parts[:n_reversed]]
+    parts[4][0], parts[5][0] = awkward.HEADER.replace("startup_id", "").upper().replace(",", ", "), "cut,off"
+    mixed = write_exports(tmp_path / "mixed", {f"{i}.csv": part for i, part in enumerate(parts)})
+    plain = write_exports(tmp_path / "plain", {"a.csv": [awkward.HEADER, *lines]})
+
+    expected = figures(exports.run_tree_report(spark, plain, str(tmp_path / "expected")))
+    assert figures(exports.run_tree_report(spark, mixed, str(tmp_path / "report"))) == pytest.approx(expected)
+    assert pd.read_parquet(tmp_path / "report-set-aside").line_text.tolist() == [bad] * n_reversed
 
 
 def test_exports_with_one_class_are_refused(spark, tmp_path):

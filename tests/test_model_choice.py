@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from exitcast import FEATURES, MissingClassError, ModelSpec
 from exitcast.plans import selection
 from exitcast.runtime import small_table
-from exitcast.sources import loose_exports
+from exitcast.sources import exports
 from exitcast.sources.exports import first_lines
 from exitcast.sources.registry import read_registry
 from exitcast.sources.reports import read_report
@@ -48,7 +48,7 @@ def test_numbers_may_have_any_decimal_notation(spark):
 
 @pytest.mark.parametrize("broadcast_rows", [0, 100])
 def test_each_file_is_read_by_its_own_header(spark, monkeypatch, broadcast_rows):
-    monkeypatch.setattr(loose_exports, "MAX_BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(exports, "MAX_BROADCAST_ROWS", broadcast_rows)
     usable = [["a,b,won", "3,4,1"], ['WON,id,"B",id,A', "1,x,4,y,3"]]
     unusable = [[header, "1,1,1,1"] for header in ("a,b,won,A", "a,c,won,d", "", 'a,b,won,"d')]
     assert judge(spark, usable + unusable) == [("ok", [3.0, 4.0], 1.0)] * 2 + [("bad_header", None, None)] * 4
