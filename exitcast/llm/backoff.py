@@ -3,120 +3,171 @@
 A word scores the relative frequency of its longest n-gram that the corpus has, times ``alpha`` for
 each step back to a shorter one. No machine holds the model:
 
-1. Documents are dealt into chunks. Each chunk explodes into n-grams and combines equal ones.
-2. These are partitioned by hash. Each partition sums its part of the count table, and joins it to
-   the n-grams that were sent to it.
-3. The counts go back to their chunks, where the words' scores are summed per document.
-
-A chunk sends an n-gram once however often it occurs, so the commonest phrase is no hot key. The
-n-grams that one chunk sends to one partition travel as one packed row, at about nine bytes each.
+1. Each task cuts the texts that it reads into chunks of word numbers. No text is shuffled.
+2. A chunk explodes into n-grams and combines equal ones, so the commonest phrase is no hot key.
+3. These are partitioned by hash. Summed, they are the count table, which can be stored.
+4. Joined to a count table, they go back to their chunks, where the scores are summed per document.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 from xxhash import xxh64_intdigest
 
 from exitcast.functions.columns import column
-from exitcast.llm.batches import from_bytes, offsets_of, raw_bytes, release_memory, text_of
+from exitcast.llm import count_tables
+from exitcast.llm.batches import release_memory, slabs, text_of
+from exitcast.llm.count_tables import CountTable, pack, receive, send, unpack
+from exitcast.runtime import checkpointed, small_table
+from exitcast.sources.storage import literal, make_room, write_table
 
 ORDER = 3
 ALPHA = 0.4
 CHUNK_BYTES = 10 << 20
 SCORES = "n_words bigint, n_backoffs bigint, log10_score double"
 
+# `words` are places in `vocabulary`, the hashes of the distinct words. `lengths` has each text's number of words.
+_CHUNK = "n_words bigint, vocabulary binary, words binary, lengths binary"
 # The hash of the empty n-gram, whose count is the number of words.
 _EMPTY = np.zeros(1, np.uint64)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _explode(texts: pa.ChunkedArray, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's row in ``texts``, and for each length the hash of the n-gram that ends in it, or 0 if none does."""
-    pieces = pc.ascii_split_whitespace(pc.utf8_lower(texts.combine_chunks()))
+def _chunk(docs: pa.RecordBatch) -> pa.RecordBatch:
+    """Some documents as one row."""
+    pieces = pc.ascii_split_whitespace(pc.utf8_lower(docs["text"]))
     tokens = pieces.flatten().dictionary_encode()
-    distinct, indexes = tokens.dictionary.cast(pa.binary()).to_pylist(), tokens.indices.to_numpy()
-    is_word = pc.binary_length(tokens.dictionary).to_numpy()[indexes] > 0
-    rows = pc.list_parent_indices(pieces).to_numpy()[is_word].astype(np.int32)
+    distinct, words = tokens.dictionary.cast(pa.binary()).to_pylist(), tokens.indices.to_numpy()
+    is_word = (pc.binary_length(tokens.dictionary).to_numpy() > 0)[words]
+    lengths = np.bincount(pc.list_parent_indices(pieces).to_numpy()[is_word], minlength=len(docs))
+    return pa.record_batch(
+        {
+            "n_words": [lengths.sum()],
+            "vocabulary": [pack(np.fromiter(map(xxh64_intdigest, distinct, repeat(0)), np.uint64, len(distinct)))],
+            "words": [pack(words[is_word])],
+            "lengths": [pack(lengths)],
+            "keys": pa.ListArray.from_arrays([0, len(docs)], docs["key"]),
+        }
+    )
+
+
+def _chunks(docs: DataFrame, key: Column, text: str, order: int) -> tuple[DataFrame, int]:
+    """The documents as pinned chunks, each a ``sender``, and the partition bits that their n-grams need."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for slab in slabs(batches, "text", CHUNK_BYTES):
+            yield _chunk(slab)
+            release_memory()
+
+    rows = docs.select(key.alias("key"), text_of(text).alias("text"))
+    schema = StructType.fromDDL(_CHUNK).add("keys", ArrayType(rows.schema["key"].dataType))
+    chunks = checkpointed(rows.mapInArrow(cut, schema).withColumn("sender", F.monotonically_increasing_id()), eager=True)
+    n_words = chunks.agg(F.sum("n_words")).first()[0] or 0
+    return chunks, count_tables.partition_bits(order * n_words, docs.sparkSession.sparkContext.defaultParallelism)
+
 
+def _explode(chunk: pa.Table | pa.RecordBatch, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's document, and for each length the hash of the n-gram that ends in it, or 0 if none does."""
+    vocabulary, words, lengths = (unpack(chunk[name][0].as_py()) for name in ("vocabulary", "words", "lengths"))
+    rows = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths.view(np.int64))
     grams = np.zeros((order, len(rows)), np.uint64)
-    grams[0] = np.fromiter(map(xxh64_intdigest, distinct, repeat(0)), np.uint64, len(distinct))[indexes[is_word]]
+    grams[0] = vocabulary[words.view(np.int64)]
     for shorter, longer in pairwise(grams):
         context = shorter[:-1] * _MIX
         fits = (rows[1:] == rows[:-1]) & (context != 0)
         longer[1:] = np.where(fits, (context ^ context >> np.uint64(32)) * _MIX + grams[0, 1:], 0)
-    release_memory()
     return rows, grams
 
 
-def _packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    return from_bytes(values, offsets * values.itemsize)
-
-
-def _unpacked(blocks: pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
-    data, offsets = raw_bytes(blocks.combine_chunks())
-    return data.view(dtype), offsets // np.dtype(dtype).itemsize
-
-
-def _chunk_counts(chunk: pa.Table, order: int, n_parts: int) -> pa.Table:
-    """A chunk's distinct n-grams in order of hash, with their counts in the corpus's rows, cut into partitions."""
-    rows, grams = _explode(chunk["text"], order)
-    is_counted = chunk["is_counted"].to_numpy()[rows]
-    counted = np.sort(grams[:, is_counted], axis=None)
-    every = counted if is_counted.all() else np.sort(grams, axis=None)
-    keys = np.append(_EMPTY, every[np.diff(every, prepend=_EMPTY) > 0])
-    counts = np.diff(np.searchsorted(counted, keys), append=len(counted)).astype(np.uint32)
-    counts[0] = is_counted.sum()
-
-    sizes = np.bincount(((keys >> np.uint64(32)) * np.uint64(n_parts) >> np.uint64(32)).astype(np.int64))
-    parts = np.flatnonzero(sizes)
-    offsets = offsets_of(sizes[parts])
-    own = np.full(len(parts), chunk["chunk"][0].as_py())
-    return pa.table({"chunk": own, "part": parts, "keys": _packed(keys, offsets), "counts": _packed(counts, offsets)})
-
-
-def _join_counts(part: pa.Table) -> pa.Table:
-    """Sum one partition of the count table, and give each chunk the totals of the n-grams that it sent."""
-    keys, offsets = _unpacked(part["keys"], np.uint64)
-    _, entry = np.unique(keys, return_inverse=True)
-    totals = np.bincount(entry, _unpacked(part["counts"], np.uint32)[0]).astype(np.int64)
-    return part.select(["chunk", "part"]).append_column("totals", _packed(totals[entry], offsets))
-
-
-def _score_chunk(chunk: pa.Table, found: pa.Table, order: int, alpha: float) -> pa.Table:
-    rows, grams = _explode(chunk["text"], order)
-    keys, entry = np.unique(np.append(_EMPTY, grams), return_inverse=True)
-    totals = _unpacked(found.sort_by("part")["totals"], np.int64)[0]
-    if len(totals) != len(keys):
-        raise RuntimeError("The documents changed while they were being scored")
-    # A word that was counted is no evidence for itself, or nothing would ever back off.
-    own = chunk["is_counted"].to_numpy()[rows]
-    counts = totals[entry[1:]].reshape(grams.shape) - own
-
-    scores, n_backoffs = (counts[0] + 1) / (totals[0] - own + 1), np.zeros(len(rows), np.int32)
-    for length in range(1, order):
-        exists = grams[length] != 0
-        is_known = exists & (counts[length] > 0)
-        context = np.maximum(np.roll(counts[length - 1], 1), 1)
-        scores = np.where(is_known, counts[length] / context, np.where(exists, alpha * scores, scores))
+def _distinct_grams(chunk: pa.RecordBatch, order: int) -> tuple[np.ndarray, np.ndarray]:
+    keys, counts = np.unique(np.append(_EMPTY, _explode(chunk, order)[1]), return_counts=True)
+    counts[0] = chunk["n_words"][0].as_py()
+    return keys, counts
+
+
+def _exploded(chunks: DataFrame, order: int, bits: int) -> DataFrame:
+    """Each chunk's distinct n-grams with their counts in it, as blocks."""
+
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+            yield from send(chunk["sender"][0].as_py(), *_distinct_grams(chunk, order), bits).to_batches()
+
+    return chunks.drop("keys").mapInArrow(explode, count_tables.BLOCKS)
+
+
+def _score_chunk(chunk: pa.Table, answers: pa.Table, order: int, alpha: float, own: int) -> pa.Table:
+    """The documents' scores. ``own`` is 1 if they were counted themselves, since a word is no evidence for itself."""
+    rows, grams = _explode(chunk, order)
+    keys = np.sort(np.append(_EMPTY, grams))
+    keys = keys[np.append(True, keys[1:] != keys[:-1])]
+    totals = receive(keys, answers)
+
+    def counts_of(hashes: np.ndarray) -> np.ndarray:
+        in_order, counts = hashes.argsort(), np.empty(len(hashes), np.int64)
+        counts[in_order] = totals[np.searchsorted(keys, hashes[in_order])] - own
+        return counts
+
+    counts = counts_of(grams[0])
+    scores, n_backoffs = (counts + 1) / (totals[0] - own + 1), np.zeros(len(rows), np.int32)
+    for hashes in grams[1:]:
+        context, counts, exists = np.maximum(np.roll(counts, 1), 1), counts_of(hashes), hashes != 0
+        is_known = exists & (counts > 0)
+        scores = np.where(is_known, counts / context, np.where(exists, alpha * scores, scores))
         n_backoffs = np.where(is_known, 0, n_backoffs + exists)
 
-    def per_row(values: np.ndarray | None) -> np.ndarray:
-        return np.bincount(rows, values, len(chunk))
+    docs = chunk["keys"][0].values
+    sums = (np.bincount(rows, values, len(docs)) for values in (None, n_backoffs, np.log10(scores)))
+    typed = (values.astype(dtype) for values, dtype in zip(sums, (np.int64, np.int64, float), strict=True))
+    return pa.table([docs, *typed], ["key", "n_words", "n_backoffs", "log10_score"])
+
+
+@dataclass(frozen=True)
+class NgramCounts:
+    """A language model: the count of every n-gram of up to ``order`` words by its hash, and of all words under 0."""
+
+    table: CountTable
+    order: int
+
+    def save(self, folder: str) -> NgramCounts:
+        """Store the model as Parquet in place of an earlier one, and return it as stored."""
+        spark = self.table.blocks.sparkSession
+        settings = small_table(spark, [(self.order, self.table.bits)], "order int, bits int").coalesce(1)
+        # The earlier settings go first and the new ones come last, so they never describe other blocks.
+        make_room(settings, f"{folder}/settings")
+        write_table(self.table.blocks, f"{folder}/blocks")
+        write_table(settings, f"{folder}/settings")
+        return load_counts(spark, folder)
 
-    sums = [per_row(None), per_row(n_backoffs).astype(np.int64), per_row(np.log10(scores)).astype(float)]
-    return pa.table([chunk["key"], *sums], ["key", "n_words", "n_backoffs", "log10_score"]).filter(chunk["is_scored"])
+
+def load_counts(spark: SparkSession, folder: str) -> NgramCounts:
+    """The model that :meth:`NgramCounts.save` stored."""
+    order, bits = spark.read.parquet(literal(f"{folder}/settings")).first()
+    return NgramCounts(CountTable(spark.read.parquet(literal(f"{folder}/blocks")), bits), order)
+
+
+def count_ngrams(corpus: DataFrame, order: int = ORDER, text: str = "text") -> NgramCounts:
+    """Count all n-grams of up to ``order`` words in every text. Rare ones are kept, and repeated rows count each time.
+
+    Words end at ASCII white space and are lower-cased. Null and empty texts have none.
+    """
+    if order < 1:
+        raise ValueError("Need an order of at least 1")
+    chunks, bits = _chunks(corpus, F.lit(False), text, order)
+    return NgramCounts(count_tables.sum_counts(_exploded(chunks, order, bits), bits), order)
 
 
 def score_documents(
     docs: DataFrame,
-    corpus: DataFrame | None = None,
+    counts: NgramCounts | None = None,
     order: int = ORDER,
     alpha: float = ALPHA,
     key: str = "doc_id",
@@ -124,35 +175,22 @@ def score_documents(
 ) -> DataFrame:
     """One row per input row: ``key``, ``n_words``, ``n_backoffs``, ``log10_score`` and its ``perplexity`` per word.
 
-    All n-grams up to ``order`` words are counted, in every text of ``corpus``. Without one they are
-    counted in ``docs`` themselves, and each word is scored with its own occurrence left out. Words
-    end at ASCII white space and are lower-cased. A text's first words use the context that they
-    have, and a single word scores its count plus one over the number of words plus one.
+    Without ``counts``, those of ``docs`` themselves are used, and each word is scored with its own
+    occurrence left out. A text's first words use the context that they have, and a single word
+    scores its count plus one over the number of words plus one.
 
-    A null or empty text has no words, the score 0 and no perplexity. Null keys pass through, and
-    repeated rows are each counted and scored.
+    A null or empty text has no words, the score 0 and no perplexity. A long text is scored whole.
+    Null keys pass through, repeated rows are each counted and scored, and an empty table gives no rows.
     """
-    if order < 1 or not 0 < alpha <= 1:
-        raise ValueError("Need an order of at least 1, and an alpha above 0 and at most 1")
-
-    def marked(table: DataFrame, *keys, is_scored: bool, is_counted: bool) -> DataFrame:
-        roles = F.lit(is_scored).alias("is_scored"), F.lit(is_counted).alias("is_counted")
-        return table.select(*keys, text_of(text).alias("text"), *roles)
-
-    rows = marked(docs, column(key).alias("key"), is_scored=True, is_counted=corpus is None)
-    if corpus is not None:
-        rows = rows.unionByName(marked(corpus, is_scored=False, is_counted=True), allowMissingColumns=True)
-    n_bytes = rows.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
-    n_chunks = max(-(-n_bytes // CHUNK_BYTES), docs.sparkSession.sparkContext.defaultParallelism)
-
-    # Both passes over the chunks read this one shuffle.
-    chunks = rows.withColumn("chunk", F.pmod(F.xxhash64("key", "text"), F.lit(n_chunks))).repartition("chunk")
-    sent = chunks.groupBy("chunk").applyInArrow(
-        lambda own: _chunk_counts(own, order, n_chunks), "chunk bigint, part bigint, keys binary, counts binary"
-    )
-    found = sent.groupBy("part").applyInArrow(_join_counts, "chunk bigint, part bigint, totals binary")
-    schema = StructType([rows.schema["key"], *StructType.fromDDL(SCORES)])
-    joined = chunks.groupBy("chunk").cogroup(found.groupBy("chunk"))
-    scored = joined.applyInArrow(lambda own, counts: _score_chunk(own, counts, order, alpha), schema)
+    if not (1 <= order <= (counts.order if counts else order) and 0 < alpha <= 1):
+        raise ValueError("Need an order from 1 to that of the counts, and an alpha above 0 and at most 1")
+    chunks, bits = _chunks(docs, column(key), text, order)
+    table, own = (counts.table, 0) if counts else (None, 1)
+    bits = max(bits, table.bits) if table else bits
+    answers = count_tables.join_counts(_exploded(chunks, order, bits), bits, table)
+
+    schema = StructType([docs.select(column(key).alias("key")).schema[0], *StructType.fromDDL(SCORES)])
+    joined = chunks.groupBy("sender").cogroup(answers.groupBy("sender"))
+    scored = joined.applyInArrow(lambda chunk, found: _score_chunk(chunk, found, order, alpha, own), schema)
     perplexity = F.pow(10.0, -F.try_divide("log10_score", "n_words"))
     return scored.withColumn("perplexity", perplexity).withColumnRenamed("key", key)

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from exitcast.functions.columns import column
 
 SLICE_BYTES = 2 << 20
+# What a row counts as besides its value, so that a mass of empty ones is cut too.
+ROW_BYTES = 32
 
 
 def text_of(name: str) -> Column:
@@ -30,6 +32,24 @@ def runs(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
         start = stop
 
 
+def slabs(batches: Iterator[pa.RecordBatch], name: str, limit: int, min_rows: int = 1) -> Iterator[pa.RecordBatch]:
+    """Regroup rows in order. A slab ends with the row that gives it ``limit`` bytes in one column and ``min_rows``."""
+    waiting, n_rows, n_bytes = [], 0, 0
+    for batch in batches:
+        ends, start = offsets_of(pc.binary_length(batch[name]).to_numpy() + ROW_BYTES), 0
+        while start < len(batch):
+            stop = max(int(np.searchsorted(ends, ends[start] + limit - n_bytes)), start + min_rows - n_rows)
+            waiting.append(batch.slice(start, stop - start))
+            if stop <= len(batch):
+                yield pa.concat_batches(waiting)
+                waiting, n_rows, n_bytes = [], 0, 0
+            else:
+                n_rows, n_bytes = n_rows + len(batch) - start, n_bytes + ends[-1] - ends[start]
+            start = stop
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where items of these sizes start when laid end to end, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

@@ -6,10 +6,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
+from exitcast.functions.columns import column
 from exitcast.runtime import MAX_BROADCAST_ROWS, checkpointed
 
 SALTS = 1024
+MAX_BROADCAST_BYTES = 64 << 20
 
 
 def unused_name(df: DataFrame, name: str) -> str:
@@ -20,16 +23,35 @@ def unused_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def _row_bytes(df: DataFrame) -> Column:
+    """About what a row takes: eight bytes a column, and for all but numbers also their length as text."""
+    others = (field.name for field in df.schema if not isinstance(field.dataType, NumericType))
+    return F.octet_length(F.concat_ws("", *(column(name).cast("string") for name in others))) + 8 * len(df.columns)
+
+
+class Lookup:
+    """A narrow table with few rows per key, computed once and then joined to any number of others."""
+
+    def __init__(self, table: DataFrame) -> None:
+        self.table = checkpointed(table, eager=True)
+        n_rows, n_bytes = self.table.agg(F.count("*"), F.sum(_row_bytes(self.table))).first()
+        self.is_small = n_rows <= MAX_BROADCAST_ROWS and (n_bytes or 0) <= MAX_BROADCAST_BYTES
+
+    def join(self, rows: DataFrame, keys: Sequence[str], spread_by: Column, how: str = "left") -> DataFrame:
+        """Join ``rows`` to the table.
+
+        A table within ``MAX_BROADCAST_ROWS`` and ``MAX_BROADCAST_BYTES`` is broadcast. Beyond that,
+        the rows of each key are salted by ``spread_by``, and the table's row is copied to just those
+        salts that occur.
+        """
+        if self.is_small:
+            return rows.join(F.broadcast(self.table), list(keys), how)
+        salt = unused_name(rows, "_salt")
+        salted = rows.withColumn(salt, F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
+        copies = salted.select(*keys, salt).distinct().join(self.table, list(keys))
+        return salted.join(copies, [*keys, salt], how).drop(salt)
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Column, how: str = "left") -> DataFrame:
-    """Join ``rows`` to a narrow ``table`` that has few rows per key, and is computed once.
-
-    A table of up to ``MAX_BROADCAST_ROWS`` rows is broadcast. Beyond that, the rows of each key are
-    salted by ``spread_by``, and the table's row is copied to just those salts that occur.
-    """
-    table = checkpointed(table, eager=True)
-    if table.count() <= MAX_BROADCAST_ROWS:
-        return rows.join(F.broadcast(table), list(keys), how)
-    salt = unused_name(rows, "_salt")
-    salted = rows.withColumn(salt, F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
-    copies = salted.select(*keys, salt).distinct().join(table, list(keys))
-    return salted.join(copies, [*keys, salt], how).drop(salt)
+    """:meth:`Lookup.join` for a table that is needed once."""
+    return Lookup(table).join(rows, keys, spread_by, how)

@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from exitcast.runtime import small_table
 
 SYLLABLES = {
@@ -30,3 +32,9 @@ def with_clashing_columns(docs):
 
 def rows_of(df) -> list[tuple]:
     return sorted(map(tuple, df.collect()), key=repr)
+
+
+def largest_share(df) -> float:
+    """The share of the rows that the fullest partition holds."""
+    sizes = [n_rows for _, n_rows in df.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)

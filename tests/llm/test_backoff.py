@@ -1,10 +1,12 @@
 import math
 from collections import Counter
 
+import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from exitcast.llm import backoff, queries
+from exitcast.llm import backoff, count_tables, queries
 from tests.llm.support import prose, table, with_clashing_columns
 from tests.test_lost_executors import lose_executors
 
@@ -58,17 +60,63 @@ def test_odd_rows_score_as_with_one_table_of_counts(spark, monkeypatch, order):
 @pytest.mark.parametrize("corpus", [[None, *(prose(i, 200) for i in range(20))], []])
 def test_another_corpus_can_give_the_counts(spark, corpus):
     texts = [prose(0, 50), prose("new", 50), prose(0, 50, "bb"), None]
-    found = backoff.score_documents(table(spark, enumerate(texts)), table(spark, enumerate(corpus)), order=3)
+    counts = backoff.count_ngrams(table(spark, enumerate(corpus)), order=3)
+    found = backoff.score_documents(table(spark, enumerate(texts)), counts)
     assert_scores(found, range(4), plain_scores(texts, corpus, order=3))
 
 
 def test_a_text_stitched_from_common_pairs_scores_below_a_fluent_one(spark):
-    corpus = table(spark, enumerate(["ka lo mi", "nu lo ta"] * 5))
-    found = backoff.score_documents(table(spark, enumerate(["ka lo mi", "ka lo ta"])), corpus)
+    counts = backoff.count_ngrams(table(spark, enumerate(["ka lo mi", "nu lo ta"] * 5)))
+    found = backoff.score_documents(table(spark, enumerate(["ka lo mi", "ka lo ta"])), counts)
     fluent, stitched = sorted(found.collect())
     assert (fluent.n_backoffs, stitched.n_backoffs) == (0, 1) and stitched.log10_score < fluent.log10_score
 
 
+@pytest.mark.parametrize("values", [[], [0], [2**64 - 1, 0, 255, 256], list(range(70_000))])
+def test_packing_loses_nothing(values):
+    assert count_tables.unpack(count_tables.pack(np.array(values, np.uint64))).tolist() == values
+
+
+def test_answers_to_other_keys_are_refused():
+    keys = np.array([0, 5, 2**63], np.uint64)
+    answers = count_tables._answers(count_tables.send(1, keys, np.ones(3, int), 2), keys[1:], np.array([7, 9]))
+    assert count_tables.receive(keys, answers).tolist() == [0, 7, 9]
+    with pytest.raises(RuntimeError, match="other keys"):
+        count_tables.receive(keys + np.uint64(1), answers)
+
+
+@pytest.fixture
+def many_partitions(monkeypatch):
+    """Far more partitions than a chunk may send to, so that relays are needed."""
+    monkeypatch.setattr(backoff, "CHUNK_BYTES", 1)
+    monkeypatch.setattr(count_tables, "KEYS_PER_PARTITION", 400)
+    monkeypatch.setattr(count_tables, "FAN_OUT_BITS", 2)
+
+
+def test_a_stored_table_has_every_count_and_scores_later_texts(spark, tmp_path, many_partitions, monkeypatch):
+    monkeypatch.setattr(count_tables, "KEYS_PER_BLOCK", 50)
+    texts = [prose(i, 200) for i in range(20)]
+    assert_scores(backoff.score_documents(table(spark, enumerate(texts))), range(20), plain_scores(texts))
+
+    backoff.count_ngrams(table(spark, enumerate(texts[:4]))).save(str(tmp_path))
+    counts = backoff.load_counts(spark, str(tmp_path))
+    grams = Counter(words[at : at + n] for words in map(words_of, texts[:4]) for n in (1, 2, 3) for at in range(201 - n))
+    assert sorted(counts.table.rows().toPandas()["count"]) == sorted([800, *grams.values()])
+    found = backoff.score_documents(table(spark, enumerate(texts)), counts)
+    assert_scores(found, range(20), plain_scores(texts, texts[:4]))
+
+
+def test_shuffled_rows_grow_in_proportion_to_the_chunks(spark, many_partitions):
+    def rows_per_shuffle(n_chunks: int) -> np.ndarray:
+        docs = table(spark, ((i, prose(i, 200)) for i in range(n_chunks)))
+        chunks, bits = backoff._chunks(docs, F.col("doc_id"), "text", 3)
+        sent = backoff._exploded(chunks, 3, bits)
+        assert chunks.count() == n_chunks < 2**bits
+        return np.array([sent.count(), count_tables._relay(sent, 2, bits)[1].count()])
+
+    assert (rows_per_shuffle(128) <= 4.5 * rows_per_shuffle(32)).all()
+
+
 def test_no_rows(spark):
     assert backoff.score_documents(table(spark, [])).collect() == []
 
