@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from exitcast.llm import backoff, bpe, decontamination, extraction, language, layouts, simhash, toxicity, url_filter
+from exitcast.llm import (
+    backoff,
+    bpe,
+    decontamination,
+    divergence,
+    extraction,
+    language,
+    layouts,
+    neighbours,
+    simhash,
+    toxicity,
+    url_filter,
+)
 from exitcast.runtime import small_table, spread
 from exitcast.sources.tables import read_table
 
@@ -30,7 +42,7 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document's words are, given the n-gram counts of all documents."""
-    return backoff.score_documents(read_table(spark, data_dir, "documents"))
+    return backoff.score_documents(_documents(spark, data_dir))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,3 +90,14 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash, and the smallest document that near-equal fingerprints lead to."""
     groups = simhash.near_duplicate_groups(_documents(spark, data_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest other embeddings of every hundredth one, from an index of them all."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return neighbours.build_index(embeddings).search(embeddings.where(F.col("vec_id") % 100 == 0))
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source lies from the others of its language, and the ten terms that it overuses most."""
+    return divergence.audit_sources(spread(read_table(spark, data_dir, "documents").select("lang", "source", "text")))
