@@ -1,335 +1,138 @@
-"""Find benchmark text in documents with the q-gram lemma (Jokinen and Ukkonen, 1991; Rasmussen et al., 2006).
-
-A passage of m characters that occurs with at most e edits shares at least m + 1 - q(e + 1) q-grams
-with the document, all on e + 1 neighbouring diagonals. Shared q-grams are counted in a window that
-slides along bands of diagonals, which overlap by e. Where they reach the bound, the count is
-repeated with grams of half the length, and the passages that reach that bound too are aligned.
-Neither filter loses a match. Case is ignored, and any run of characters other than letters and
-digits reads as one space.
+"""Find benchmark text in documents, despite edits. :mod:`exitcast.llm.passages` has the filter and the alignment.
+
+A benchmark of up to ``MAX_BROADCAST_BYTES`` is broadcast as text. Each task indexes it block by
+block and searches the documents that it holds, so they are read once and never shuffled.
+
+A larger benchmark is joined to the distinct texts on their q-grams. Spark counts the shared ones in
+diagonal bands, and a text is aligned only with the items that reach the lemma's bound in some band.
+Both ways find the same.
 """
 
 from __future__ import annotations
 
-import pickle
-import sys
-import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
-
-from exitcast.functions.columns import column, constant
-from exitcast.llm.batches import batch_function, code_points, offsets_of, ranges, runs, text_of
-from exitcast.llm.joins import lookup, unused_name
-from exitcast.runtime import scratch_folder, small_table
-from exitcast.sources.storage import literal, write_table
-
-# Items are searched for this many characters at a time, each block in one pass over the documents.
-BLOCK_CHARS = 4_000_000
-PIECE_BYTES = 8 << 20
-POSITIONS_AT_ONCE = 1 << 17
-HITS_AT_ONCE = 1 << 19
-BANDS_AT_ONCE = 1 << 10
-
-_SPACE, _GAP = 32, 0
-# Shared q-grams within so many characters of the items are followed up together.
-_TILE = 32
-_HASH_FACTOR = np.uint32(0x9E3779B1)
-_MATCH = pa.struct([("item", pa.int32()), ("start", pa.int64()), ("end", pa.int64()), ("edits", pa.int32())])
-_MATCHES = "array<struct<item:int,start:bigint,end:bigint,edits:int>>"
-
-
-@dataclass(frozen=True)
-class MatchRule:
-    """What counts as a leak: a passage of an item, found with edits in at most ``error_rate`` of its characters.
-
-    A passage is any part of an item, wherever it starts, of ``passage_chars`` or more. A shorter item
-    is one passage. Items under ``min_chars`` would match by chance and are ignored. A short passage
-    gets fewer edits if the lemma needs that.
-    """
 
-    error_rate: float = 0.1
-    q: int = 8
-    passage_chars: int = 60
-    min_chars: int = 24
-
-    def __post_init__(self) -> None:
-        if not (1 <= self.q <= self.min_chars <= self.passage_chars and 0 <= self.error_rate * self.q < 1):
-            raise ValueError("Need 1 <= q <= min_chars <= passage_chars, and an error rate from 0 to below 1 / q")
-
-    def budget(self, length):
-        """The edits that a passage of this length may have."""
-        return np.minimum(np.floor(length * self.error_rate + 1e-9), length // self.q - 1).astype(np.int64)
-
-    def bound(self, length, q: int):
-        """The fewest q-grams that a passage of this length shares with a text that holds it."""
-        return length + 1 - q * (self.budget(length) + 1)
-
-    def lengths(self) -> np.ndarray:
-        """The passage lengths to try: the shortest for each budget, below twice ``passage_chars``.
-
-        A longer passage within the error rate has a half that is within it too.
-        """
-        lengths = np.arange(self.passage_chars, 2 * self.passage_chars)
-        return lengths[np.unique(self.budget(lengths), return_index=True)[1]]
-
-
-def _folding() -> np.ndarray:
-    """What each code point reads as: its lower case, or a space."""
-    characters = map(chr, range(sys.maxunicode + 1))
-    return np.fromiter((ord(each.lower()[0]) if each.isalnum() else _SPACE for each in characters), np.uint32)
-
-
-def _folded(text: str, folding: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A text as it is compared, and the place in ``text`` of each of its characters."""
-    letters = folding.take(code_points(text))
-    is_kept = letters != _SPACE
-    is_kept[1:] |= is_kept[:-1].copy()
-    places = np.flatnonzero(is_kept)
-    return letters.take(places), places
-
-
-def _qgram_slots(letters: np.ndarray, q: int, bits: int) -> np.ndarray:
-    """The hash of the q-gram at each position. A collision can only add to a count."""
-    n_grams = max(len(letters) - q + 1, 0)
-    hashes = np.zeros(n_grams, np.uint32)
-    for shift in range(q):
-        hashes += letters[shift : shift + n_grams]
-        hashes *= _HASH_FACTOR
-    return hashes >> np.uint32(32 - bits)
-
-
-class _PassageIndex:
-    """A block of items laid end to end, and where each q-gram occurs in them."""
-
-    def __init__(self, items: list[str], rule: MatchRule, folding: np.ndarray) -> None:
-        self.rule, self.folding, self.lengths = rule, folding, rule.lengths()
-        self.longest, self.short_q = int(self.lengths[-1]), (rule.q + 1) // 2
-        self.overlap = int(rule.budget(self.longest))
-        self.band_bits = (2 * self.overlap).bit_length()
-        self.width = (1 << self.band_bits) + self.overlap
-
-        folded = [_folded(f"{text} ", folding)[0][:-1] for text in items]
-        folded = [letters if len(letters) >= rule.min_chars else letters[:0] for letters in folded]
-        sizes = np.array([len(letters) for letters in folded], np.int64)
-        self.offsets, self.letters = offsets_of(sizes), np.concatenate([np.empty(0, np.uint32), *folded])
-        self.short_grams = self._short_grams(self.letters)
-        left = np.repeat(self.offsets[1:], sizes) - np.arange(len(self.letters))
-        shortest = np.minimum(sizes, rule.passage_chars)
-        # The longest passage to try from each place, or 0 where none starts.
-        self.room = np.where(left >= np.repeat(shortest, sizes), np.minimum(left, self.longest), 0).astype(np.int32)
-        bounds = np.where(sizes > shortest, rule.bound(self.lengths, rule.q).min(), rule.bound(sizes, rule.q))
-        self.bounds = np.repeat(bounds, sizes).astype(np.int32)
-
-        places = np.flatnonzero(left >= rule.q)
-        self.slot_bits = min(len(places).bit_length() + 5, 24)
-        slots = _qgram_slots(self.letters, rule.q, self.slot_bits)[places]
-        places = places[slots.argsort(kind="stable")]
-        # Adding a document position to a posting's upper half gives the diagonal. The lower half is the place.
-        self.postings = (-places << 32) + places
-        self.first_posting = offsets_of(np.bincount(slots, minlength=1 << self.slot_bits)).astype(np.int32)
-        self.is_used = np.diff(self.first_posting) > 0
-
-    def tables(self) -> dict:
-        """All but the rule, as plain values that can be unpickled where this package is not installed."""
-        return {name: value for name, value in vars(self).items() if name != "rule"}
-
-    @classmethod
-    def from_tables(cls, tables: dict, rule: MatchRule) -> _PassageIndex:
-        """The reverse of :meth:`tables`. The arrays are not copied."""
-        index = cls.__new__(cls)
-        vars(index).update(tables, rule=rule)
-        return index
-
-    def _short_grams(self, letters: np.ndarray) -> np.ndarray:
-        return _qgram_slots(letters, self.short_q, 16).astype(np.uint16)
-
-    def _hits(self, letters: np.ndarray) -> Iterator[np.ndarray]:
-        """Shared q-grams in order of band and place, in portions that overlap so that each match lies whole in one."""
-        slots = _qgram_slots(letters, self.rule.q, self.slot_bits)
-        positions = np.flatnonzero(self.is_used.take(slots))
-        slots = slots[positions]
-        firsts = self.first_posting[slots]
-        sizes = self.first_posting[slots + 1] - firsts
-        band = 1 << self.band_bits
-        for start, stop in runs(sizes, HITS_AT_ONCE):
-            own = slice(start, np.searchsorted(positions, positions[stop - 1] + self.longest + self.overlap))
-            hits = self.postings[ranges(firsts[own], sizes[own])] + np.repeat(positions[own] << 32, sizes[own])
-            lanes = hits & (band - 1 << 32)
-            hits -= lanes
-            yield np.sort(np.concatenate([hits, hits[lanes < self.overlap << 32] - (band << 32)]))
-
-    def candidates(self, letters: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The tiles of the items from which a sliding count reaches the bound, and their bands' lowest diagonals."""
-        for start in range(0, len(letters), POSITIONS_AT_ONCE):
-            found = np.empty(0, np.int64)
-            for hits in self._hits(letters[start : start + POSITIONS_AT_ONCE + self.longest + self.overlap]):
-                lasts = np.arange(-1, len(hits) - 1) + self.bounds.take(hits & 0xFFFFFFFF)
-                is_dense = (lasts < len(hits)) & (hits.take(lasts, mode="clip") - hits <= self.longest - self.rule.q)
-                found = np.union1d(found, hits[is_dense] & -_TILE)
-            for tiles in _portions(found):
-                yield tiles & 0xFFFFFFFF, (tiles >> 32) + start
-
-    def passages(self, short_grams: np.ndarray, tiles: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
-        """Rows of start and lowest diagonal for the passages around tiles that share enough short grams with a band."""
-        n_starts = self.longest + _TILE
-        places = tiles - self.longest + np.arange(n_starts + self.longest + self.width)[:, None]
-        region = short_grams.take(places + diagonals, mode="clip")
-        wanted = self.short_grams.take(places[: -self.width], mode="clip")
-        is_shared = np.zeros(wanted.shape, bool)
-        for lane in range(self.width):
-            is_shared |= region[lane : lane + len(wanted)] == wanted
-        counts = np.zeros((len(wanted) + 1, len(tiles)), np.int32)
-        for row, shared in enumerate(is_shared):
-            np.add(counts[row], shared, out=counts[row + 1])
-
-        starts = places[:n_starts]
-        room, is_kept = self.room.take(starts, mode="clip"), np.zeros(starts.shape, bool)
-        for length in self.lengths:
-            bounds = self.rule.bound(np.minimum(np.arange(self.longest + 1), length), self.short_q).astype(np.int32)
-            is_kept |= counts[length - self.short_q + 1 :][:n_starts] - counts[:n_starts] >= bounds.take(room)
-        rows, columns = np.nonzero(is_kept & (room > 0) & (starts >= 0) & (starts < len(self.room)))
-        found = np.unique((diagonals[columns] << 32) + starts[rows, columns])
-        return np.column_stack([found & 0xFFFFFFFF, found >> 32])
-
-    def align(self, letters: np.ndarray, starts: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
-        """Rows of item, start, end and edits for the passages from these starts that their band holds within budget."""
-        width, room, origins = self.width, self.room[starts], starts + diagonals
-        lanes = np.arange(width, dtype=np.int32)[:, None]
-        region = letters.take(origins + np.arange(self.longest + width)[:, None], mode="clip")
-        wanted = self.letters.take(starts + np.arange(self.longest)[:, None], mode="clip")
-        items, tried = np.searchsorted(self.offsets, starts, "right") - 1, set(self.lengths.tolist())
-        # A cell holds edits * width + the lane in which its best alignment began.
-        cells, found = np.tile(lanes, len(starts)), []
-        for row, length in enumerate(range(1, room.max() + 1)):
-            step = cells + (region[row : row + width] != wanted[row]) * np.int32(width)
-            np.minimum(step[:-1], cells[1:] + width, out=step[:-1])
-            for before, lane in pairwise(step):
-                np.minimum(lane, before + width, out=lane)
-            cells = step
-            ended = np.flatnonzero(room >= length if length in tried else room == length)
-            final = cells[:, ended]
-            edits, first_lane = np.divmod(final.min(axis=0), width)
-            spans = origins[ended] + first_lane, origins[ended] + length + final.argmin(axis=0)
-            found.append(np.column_stack([items[ended], *spans, edits])[edits <= self.rule.budget(length)])
-        return np.concatenate(found)
-
-    def search(self, texts: pa.Array) -> pa.Array:
-        """For each text, the stretches that match an item."""
-        letters, places = _folded(" ".join(texts.to_pylist()) + " ", self.folding)
-        origins = offsets_of(pc.utf8_length(texts).to_numpy() + 1)
-        # Gaps that cost more than any budget keep an alignment within one text.
-        gap, firsts = self.overlap + 1, np.searchsorted(places, origins)
-        letters = np.insert(letters, np.repeat(firsts, gap), _GAP)
-        shifts = np.arange(1, len(firsts) + 1) * gap
-
-        def located(found: np.ndarray) -> np.ndarray:
-            items, starts, ends, edits = found.T
-            rows = np.searchsorted(firsts + shifts, starts + gap, "right") - 1
-            rows -= ends <= (firsts + shifts)[rows]
-            within_text = firsts[rows], firsts[rows + 1] - 1
-            starts, lasts = (places[np.clip(at - shifts[rows], *within_text)] for at in (starts, ends - 1))
-            spans = starts - origins[rows], np.minimum(lasts + 1, origins[rows + 1] - 1) - origins[rows]
-            return _joined(np.column_stack([rows, items, *spans, edits]))
-
-        short_grams = self._short_grams(letters)
-        passages = _regrouped(self.passages(short_grams, *tiles) for tiles in self.candidates(letters))
-        found = [located(self.align(letters, *portion.T)) for portion in passages]
-        return _stretches(len(texts), _joined(np.concatenate([np.empty((0, 5), np.int64), *found])))
-
-
-def _portions(rows: np.ndarray) -> Iterator[np.ndarray]:
-    return (rows[at : at + BANDS_AT_ONCE] for at in range(0, len(rows), BANDS_AT_ONCE))
-
-
-def _regrouped(tables: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
-    """The rows of tables of two columns, in portions that are full but for the last."""
-    waiting = np.empty((0, 2), np.int64)
-    for rows in tables:
-        waiting = np.concatenate([waiting, rows])
-        full, waiting = np.split(waiting, [len(waiting) - len(waiting) % BANDS_AT_ONCE])
-        yield from _portions(full)
-    yield from _portions(waiting)
-
-
-def _joined(matches: np.ndarray) -> np.ndarray:
-    """Join the overlapping matches of each text and item, and keep their fewest edits."""
-    if not len(matches):
-        return matches
-    matches = matches[np.lexsort(matches.T[2::-1])]
-    rows, items, starts, ends, edits = matches.T
-    pairs = np.cumsum((np.diff(rows, prepend=-1) != 0) | (np.diff(items, prepend=-1) != 0)) << 32
-    firsts = np.flatnonzero(pairs + starts > np.append(-1, np.maximum.accumulate(pairs + ends)[:-1]))
-    return np.column_stack([matches[firsts, :3], np.maximum.reduceat(ends, firsts), np.minimum.reduceat(edits, firsts)])
-
-
-def _stretches(n_texts: int, matches: np.ndarray) -> pa.Array:
-    """Matches in order of their texts, as one list per text."""
-    fields = [pa.array(values, field.type) for values, field in zip(matches.T[1:], _MATCH, strict=True)]
-    offsets = offsets_of(np.bincount(matches[:, 0], minlength=n_texts)).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, fields=list(_MATCH)))
-
-
-def _block_index(block: pa.Table, rule: MatchRule) -> pa.Table:
-    """The index of a block of items, in numbered pieces. The first piece carries the items' ids."""
-    data = zlib.compress(pickle.dumps(_PassageIndex(block["text"].to_pylist(), rule, _folding()).tables()), 1)
-    pieces = pa.array([data[at : at + PIECE_BYTES] for at in range(0, len(data), PIECE_BYTES)], pa.binary())
-    offsets = pa.array([0, *[len(block)] * len(pieces)], pa.int32())
-    ids = pa.ListArray.from_arrays(offsets, block["item_id"].combine_chunks())
-    own = np.full(len(pieces), block["block"][0].as_py())
-    return pa.table({"block": own, "piece": np.arange(len(pieces)), "data": pieces, "ids": ids})
-
-
-def _stored_indexes(items: DataFrame, rule: MatchRule, path: str) -> tuple[DataFrame, int]:
-    """Index the distinct items in blocks of about ``BLOCK_CHARS``. Returns the stored pieces and the block count."""
-    n_chars = items.agg(F.sum(F.length("text") + 1)).first()[0] or 0
-    n_blocks = -(-n_chars // BLOCK_CHARS)
-    blocks = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(max(n_blocks, 1))))
-    schema = StructType.fromDDL("block bigint, piece bigint, data binary")
-    schema.add("ids", ArrayType(items.schema["item_id"].dataType))
-    pieces = blocks.distinct().groupBy("block").applyInArrow(lambda block: _block_index(block, rule), schema)
-    return write_table(pieces, path), n_blocks
-
-
-def _block_leaks(rows: DataFrame, index: Broadcast, ids: Column, rule: MatchRule) -> DataFrame:
-    """The stretches of ``rows`` that match an item of one block."""
-    search = batch_function(lambda texts: _PassageIndex.from_tables(index.value, rule).search(texts), _MATCHES)
-    found = rows.select("key", F.inline(search("text")))
-    return found.select("key", F.get(ids, "item").alias("item_id"), "start", "end", "edits")
-
-
-def _leaks(rows: DataFrame, benchmark: DataFrame, rule: MatchRule, item_key: str, item_text: str) -> DataFrame:
-    """For rows of ``key`` and ``text``, one row per matching stretch.
-
-    One block's index is broadcast at a time, and released once its matches are in the shared folder.
+from exitcast.functions.columns import column
+from exitcast.llm.batches import ROW_BYTES, SLICE_BYTES, batch_function, offsets_of, runs, text_of
+from exitcast.llm.joins import Lookup, lookup, unused_name
+from exitcast.llm.letters import folded, folding_table, gram_hashes
+from exitcast.llm.passages import ItemSearch, MatchRule, folded_item
+from exitcast.runtime import checkpointed
+
+MAX_BROADCAST_BYTES = 128 << 20
+# A task holds the index of so many bytes of items at a time, and searches so many bytes of documents with it.
+BLOCK_BYTES = 2 << 20
+SEARCH_BYTES = 64 << 20
+
+
+def _leaks_type(items: DataFrame) -> str:
+    return f"array<struct<start:bigint,end:bigint,item_id:{dict(items.dtypes)['item_id']},edits:int>>"
+
+
+def _by_text(n_texts: int, matches: np.ndarray, ids: pa.Array) -> pa.Array:
+    """The matches of :meth:`ItemSearch.search` as one list per text."""
+    rows, items, starts, ends, edits = matches[matches[:, 0].argsort()].T
+    fields = {"start": starts, "end": ends, "item_id": ids.take(items), "edits": edits.astype(np.int32)}
+    offsets = offsets_of(np.bincount(rows, minlength=n_texts))
+    return pa.ListArray.from_arrays(offsets, pa.record_batch(fields).to_struct_array())
+
+
+def _searched_in_place(text: Column, items: DataFrame, rule: MatchRule) -> Column:
+    """The leaks of a text column, from a benchmark that is small enough to broadcast."""
+    shared, folding, at_hand = items.sparkSession.sparkContext.broadcast(items.toArrow()), folding_table(), {}
+
+    def search(texts: pa.Array) -> pa.Array:
+        wanted, found = shared.value["item"], [np.empty((0, 5), np.int64)]
+        for first, last in runs(pc.binary_length(wanted).to_numpy() + ROW_BYTES, BLOCK_BYTES):
+            if first not in at_hand:
+                at_hand.clear()
+                at_hand[first] = ItemSearch(wanted[first:last].to_pylist(), rule, folding)
+            for start, stop in runs(pc.binary_length(texts).to_numpy(), SLICE_BYTES):
+                found.append(at_hand[first].search(texts[start:stop]) + [start, first, 0, 0, 0])
+        return _by_text(len(texts), np.concatenate(found), shared.value["item_id"].combine_chunks())
+
+    return batch_function(search, _leaks_type(items), SEARCH_BYTES)(text)
+
+
+def _gram_rows(letters: np.ndarray, q: int, position: str, **constants: int) -> pa.RecordBatch:
+    grams = gram_hashes(letters, q).astype(np.int64) + (q << 32)
+    repeated = {name: np.full(len(grams), value) for name, value in constants.items()}
+    return pa.record_batch({"gram": grams, position: np.arange(len(grams)), **repeated})
+
+
+def _candidates(texts: DataFrame, items: DataFrame, rule: MatchRule, folding: np.ndarray) -> DataFrame:
+    """The pairs of ``text_no`` and ``item_no`` that share enough q-grams in a band of diagonals."""
+
+    def of_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            if len(letters := folded_item(row["item"], folding)):
+                q, bound = rule.filter_for(len(letters))
+                yield _gram_rows(letters, q, "place", item_no=row["item_no"], bound=bound)
+
+    schema = "gram bigint, place bigint, item_no bigint, bound bigint"
+    known = Lookup(items.select("item_no", "item").mapInArrow(of_items, schema))
+    lengths = [q for (q,) in known.table.select(F.shiftright("gram", 32)).distinct().collect()]
+
+    def of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            letters, _ = folded(f"{row['text']} ", folding)
+            yield from (_gram_rows(letters, q, "position", text_no=row["text_no"]) for q in lengths)
+
+    grams = texts.mapInArrow(of_texts, "gram bigint, position bigint, text_no bigint")
+    diagonal, overlap = F.col("position") - F.col("place"), rule.max_edits()
+    bands = F.array_distinct(F.array(*(F.floor((diagonal - shift) / (2 * overlap + 1)) for shift in (0, overlap))))
+    hits = known.join(grams, ["gram"], F.col("text_no"), "inner").withColumn("band", F.explode(bands))
+    dense = hits.groupBy("text_no", "item_no", "bound", "band").count().where(F.col("count") >= F.col("bound"))
+    return dense.select("text_no", "item_no").distinct()
+
+
+def _searched_by_join(texts: DataFrame, items: DataFrame, rule: MatchRule, n_blocks: int) -> DataFrame:
+    """The ``digest`` and the ``leaks`` of each distinct text that has any, from a benchmark of any size.
+
+    Texts and items meet by their hashes. A collision only adds a pair to verify.
     """
-    spark, folder = rows.sparkSession, scratch_folder(rows.sparkSession, "leaks")
-    items = benchmark.select(column(item_key).alias("item_id"), text_of(item_text).alias("text"))
-    indexes, n_blocks = _stored_indexes(items.where(F.length("text") >= rule.min_chars), rule, f"{folder}/indexes")
-    spans = StructType.fromDDL("start bigint, end bigint, edits int")
-    schema, path = StructType([rows.schema["key"], items.schema["item_id"], *spans]), f"{folder}/matches"
-    small_table(spark, [], schema).write.parquet(path)
-    for block in range(n_blocks):
-        pieces = sorted(indexes.where(F.col("block") == block).collect(), key=lambda row: row.piece)
-        if not pieces:
-            continue
-        index = spark.sparkContext.broadcast(pickle.loads(zlib.decompress(b"".join(row.data for row in pieces))))
-        try:
-            ids = constant(pieces[0].ids, f"array<{items.dtypes[0][1]}>")
-            _block_leaks(rows, index, ids, rule).write.mode("append").parquet(path)
-        finally:
-            index.destroy()
-    return spark.read.schema(schema).parquet(literal(path))
+    texts = checkpointed(texts.distinct().withColumn("text_no", F.xxhash64("text")), eager=True)
+    items, folding = items.withColumn("item_no", F.xxhash64("item")), folding_table()
+    suspects = (
+        lookup(_candidates(texts, items, rule, folding), items, ["item_no"], F.col("text_no"), "inner")
+        .groupBy("text_no", F.pmod("item_no", F.lit(n_blocks)).alias("block"))
+        .agg(F.collect_list(F.struct("item_id", "item")).alias("items"))
+    )
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
+            ids, wanted = row["items"].flatten().flatten()
+            matches = ItemSearch(wanted.to_pylist(), rule, folding).search(row["text"])
+            yield row.select(["digest"]).append_column("leaks", _by_text(1, matches, ids))
+
+    paired = texts.join(suspects, "text_no").select(F.sha2("text", 256).alias("digest"), "text", "items")
+    found = paired.mapInArrow(verify, f"digest string, leaks {_leaks_type(items)}").where(F.size("leaks") > 0)
+    return found.groupBy("digest").agg(F.flatten(F.collect_list("leaks")))
+
+
+def _with_leaks(
+    docs: DataFrame, name: str, benchmark: DataFrame, rule: MatchRule, text: str, item_key: str, item_text: str
+) -> DataFrame:
+    """Add the column ``name``: the matching stretches of each row's text in order, or null if there is none."""
+    items = benchmark.select(column(item_key).alias("item_id"), text_of(item_text).alias("item"))
+    n_bytes = items.agg(F.sum(F.octet_length("item") + ROW_BYTES)).first()[0] or 0
+    if n_bytes <= MAX_BROADCAST_BYTES:
+        found = docs.withColumn(name, _searched_in_place(text_of(text), items.distinct(), rule))
+    else:
+        digest, texts = unused_name(docs, "_digest"), docs.select(text_of(text).alias("text"))
+        leaks = _searched_by_join(texts, items.distinct(), rule, n_bytes // BLOCK_BYTES + 1).toDF(digest, name)
+        others = F.to_json(F.struct(*(column(own) for own in docs.columns if own != text)))
+        found = lookup(docs.withColumn(digest, F.sha2(text_of(text), 256)), leaks, [digest], others).drop(digest)
+    return found.withColumn(name, F.when(F.size(name) > 0, F.sort_array(name)))
 
 
-def find_leaks(
+def flag_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
     rule: MatchRule = MatchRule(),
@@ -338,24 +141,13 @@ def find_leaks(
     item_key: str = "item_id",
     item_text: str = "text",
 ) -> DataFrame:
-    """One row per stretch of a document that matches an item: ``key``, ``item_id``, ``start``, ``end``, ``edits``.
-
-    ``start`` and ``end`` count code points from 0, without the end, and ``edits`` belongs to the
-    stretch's closest passage. A stretch can reach beyond an excerpt as far as the allowed edits carry
-    it. Whole texts are searched, without a shuffle. Null and empty texts match nothing on either
-    side. Repeated items count once; repeated documents and null keys pass through. The search runs
-    at once, and keeps its indexes and matches in the shared folder.
-    """
-    rows = docs.select(column(key).alias("key"), text_of(text).alias("text"))
-    return _leaks(rows, benchmark, rule, item_key, item_text).withColumnRenamed("key", key)
-
-
-def _identity(key: str, text: str) -> Column:
-    """What tells documents apart even where keys are null or repeat."""
-    return F.struct(column(key).alias("key"), F.xxhash64(text_of(text)).alias("digest"))
+    """One row per input row: ``key``, ``contaminated``, and the stretches of :func:`find_leaks` as ``leaks``."""
+    rows = docs.select(column(key).alias("key"), column(text).alias("text"))
+    found = _with_leaks(rows, "leaks", benchmark, rule, "text", item_key, item_text)
+    return found.select(F.col("key").alias(key), F.col("leaks").isNotNull().alias("contaminated"), "leaks")
 
 
-def flag_leaks(
+def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
     rule: MatchRule = MatchRule(),
@@ -364,25 +156,30 @@ def flag_leaks(
     item_key: str = "item_id",
     item_text: str = "text",
 ) -> DataFrame:
-    """One row per input row: ``key``, ``contaminated``, and the stretches of :func:`find_leaks` as ``leaks``."""
-    rows = docs.select(_identity(key, text).alias("key"), text_of(text).alias("text"))
-    stretches = F.sort_array(F.collect_set(F.struct("start", "end", "item_id", "edits")))
-    leaks = _leaks(rows, benchmark, rule, item_key, item_text).groupBy("key").agg(stretches.alias("leaks"))
-    found = rows.select("key").join(leaks, "key", "left")
-    return found.select(F.col("key.key").alias(key), F.col("leaks").isNotNull().alias("contaminated"), "leaks")
+    """One row per stretch of a document that matches an item: ``key``, ``item_id``, ``start``, ``end``, ``edits``.
+
+    ``start`` and ``end`` count code points from 0, without the end, and ``edits`` belongs to the
+    stretch's closest passage. A stretch can reach beyond an excerpt as far as the allowed edits carry
+    it. Of equally good alignments in a band, the one that starts first and then ends first counts.
+
+    Whole texts are searched for every item. A text that is null or has no letter or digit matches
+    nothing, on either side, and so does an empty table. Repeated items count once; repeated
+    documents and null keys pass through.
+    """
+    flagged = flag_leaks(docs, benchmark, rule, key, text, item_key, item_text).toDF("key", "contaminated", "leaks")
+    # A plain inline would get a filter in front of it, and with that a second search.
+    stretches = flagged.select("key", F.inline_outer("leaks")).where(F.col("edits").isNotNull())
+    return stretches.select(F.col("key").alias(key), "item_id", "start", "end", "edits")
 
 
 def drop_contaminated(
     docs: DataFrame,
     benchmark: DataFrame,
     rule: MatchRule = MatchRule(),
-    key: str = "doc_id",
     text: str = "text",
     item_key: str = "item_id",
     item_text: str = "text",
 ) -> DataFrame:
     """The rows of ``docs``, with all their columns, in which :func:`find_leaks` finds nothing."""
-    name = unused_name(docs, "_identity")
-    rows = docs.select(_identity(key, text).alias("key"), text_of(text).alias("text"))
-    leaking = _leaks(rows, benchmark, rule, item_key, item_text).select(F.col("key").alias(name)).distinct()
-    return lookup(docs.withColumn(name, _identity(key, text)), leaking, [name], column(key), "left_anti").drop(name)
+    name = unused_name(docs, "_leaks")
+    return _with_leaks(docs, name, benchmark, rule, text, item_key, item_text).where(F.col(name).isNull()).drop(name)

@@ -7,13 +7,23 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
-from pyspark import TaskContext
+from pyspark.sql import functions as F
 
-from exitcast.llm import decontamination, queries
-from exitcast.llm.decontamination import MatchRule
+from exitcast.llm import decontamination, joins, passages, queries
+from exitcast.llm.letters import folding_table
+from exitcast.llm.passages import ItemSearch, MatchRule
 from tests.llm.support import prose, rows_of, table, with_clashing_columns
 
 ITEMS = "item_id bigint, text string"
+FOLDING = folding_table()
+
+
+def search(items: list[str], texts: list[str], rule: MatchRule = MatchRule()) -> list[list[dict]]:
+    """The stretches of each text."""
+    found = [[] for _ in texts]
+    for row, *stretch in ItemSearch(items, rule, FOLDING).search(pa.array(texts)).tolist():
+        found[row].append(dict(zip(("item", "start", "end", "edits"), stretch, strict=True)))
+    return found
 
 
 def folded(text: str) -> str:
@@ -23,7 +33,7 @@ def folded(text: str) -> str:
 def fewest_edits(item: str, text: str, rule: MatchRule) -> int | None:
     """The fewest edits of a matching passage, from whole tables for every start and length. None if none matches."""
     if len(item) < rule.min_chars:
-        return None
+        return 0 if f" {item} " in f" {text} " else None
     letters, places = np.array(list(map(ord, text))), np.arange(len(text) + 1)
     wanted, shortest = np.array(list(map(ord, item))), min(len(item), rule.passage_chars)
     starts, matching = np.arange(len(item) - shortest + 1), []
@@ -50,8 +60,8 @@ def damaged(text: str, n_edits: int, rng: random.Random) -> str:
 
 @pytest.mark.parametrize("rule", [MatchRule(), MatchRule(0.2, 4, 40, 20), MatchRule(0, 12, 60)])
 def test_the_filter_finds_exactly_what_full_alignment_does(monkeypatch, rule):
-    monkeypatch.setattr(decontamination, "POSITIONS_AT_ONCE", 700)
-    monkeypatch.setattr(decontamination, "HITS_AT_ONCE", 100)
+    monkeypatch.setattr(passages, "POSITIONS_AT_ONCE", 700)
+    monkeypatch.setattr(passages, "HITS_AT_ONCE", 100)
     rng = random.Random(0)
     items = [prose(f"item{i}", n_words, "dd") for i, n_words in enumerate([2, 5, 12, 20, 45])] + ["oi " * 30]
     texts = ["", "?!"]
@@ -67,8 +77,7 @@ def test_the_filter_finds_exactly_what_full_alignment_does(monkeypatch, rule):
                 expected[row, index] = edits
 
     found = {}
-    index = decontamination._PassageIndex(items, rule, decontamination._folding())
-    for row, stretches in enumerate(index.search(pa.array(texts)).to_pylist()):
+    for row, stretches in enumerate(search(items, texts, rule)):
         for stretch in sorted(stretches, key=lambda stretch: -stretch["edits"]):
             assert 0 <= stretch["start"] < stretch["end"] <= len(texts[row])
             found[row, stretch["item"]] = stretch["edits"]
@@ -79,8 +88,7 @@ def test_the_filter_finds_exactly_what_full_alignment_does(monkeypatch, rule):
 def test_an_excerpt_is_found_at_every_offset(length):
     item, before = folded(prose("item", 70)), prose(0, 20, "cc")
     texts = [f"{before} {item[at : at + length]} {before}" for at in range(len(item) - length + 1)]
-    index = decontamination._PassageIndex([item], MatchRule(), decontamination._folding())
-    for stretches in index.search(pa.array(texts)).to_pylist():
+    for stretches in search([item], texts):
         assert [stretch["edits"] for stretch in stretches] == [0]
         assert stretches[0]["start"] <= len(before) + 2 and stretches[0]["end"] >= len(before) + length
 
@@ -89,8 +97,8 @@ def test_damaged_excerpts_match_as_with_full_alignment():
     rng, item, rule = random.Random(1), folded(prose("item", 30, "bb")), MatchRule()
     excerpts = [item[at : at + rng.randrange(45, 130)] for at in range(len(item) - 45)]
     texts = [f"{prose(0, 2, 'cc')} {damaged(excerpt, rng.randrange(18), rng)} {prose(1, 2)}" for excerpt in excerpts]
-    found = decontamination._PassageIndex([item], rule, decontamination._folding()).search(pa.array(texts))
-    edits = [min((stretch["edits"] for stretch in stretches), default=None) for stretches in found.to_pylist()]
+    found = search([item], texts, rule)
+    edits = [min((stretch["edits"] for stretch in stretches), default=None) for stretches in found]
     assert edits == [fewest_edits(item, f"{folded(text)} ", rule) for text in texts]
     assert 20 < edits.count(None) < len(texts) - 20
 
@@ -98,24 +106,40 @@ def test_damaged_excerpts_match_as_with_full_alignment():
 def test_a_long_passage_matches_although_none_of_its_shortest_ones_does():
     item = folded(prose("item", 40))[:110]
     text = f"{item[:50]}{'x' * 10}{item[60:]}"
-    index = decontamination._PassageIndex([item], MatchRule(), decontamination._folding())
-    assert index.search(pa.array([text])).to_pylist() == [[{"item": 0, "start": 0, "end": 110, "edits": 10}]]
+    assert search([item], [text]) == [[{"item": 0, "start": 0, "end": 110, "edits": 10}]]
 
 
 @pytest.mark.parametrize(("rule", "end"), [(MatchRule(), 90), (MatchRule(passage_chars=160), None)])
 def test_a_passage_cut_between_two_documents_is_in_neither(rule, end):
     item = prose("item", 15)
-    index = decontamination._PassageIndex([item], rule, decontamination._folding())
-    assert index.search(pa.array([item[:45], item[45:end]])).to_pylist() == [[], []]
-    assert index.search(pa.array([item[:end]])).to_pylist() != [[]]
+    assert search([item], [item[:45], item[45:end]], rule) == [[], []]
+    assert search([item], [item[:end]], rule) != [[]]
+
+
+def test_short_items_match_exactly_and_as_whole_words():
+    items = ["Who wrote Moby Dick?", "art", "谁写了白鲸", "ART!"]
+    texts = ["So, who  wrote MOBY-DICK", "Who wrote Moby Dickens", "start the party", "art", "请问谁写了白鲸这本书", "是art吗"]
+    found = [[(stretch["item"], stretch["start"], stretch["end"]) for stretch in own] for own in search(items, texts)]
+    assert found == [[(0, 4, 24)], [], [], [(1, 0, 3), (3, 0, 3)], [(2, 2, 7)], [(1, 1, 4), (3, 1, 4)]]
+
 
+@pytest.mark.parametrize("length", [24, 29, 30, 31, 32, 40])
+def test_every_length_gets_its_whole_budget(length):
+    item = "".join(chr(0x430 + i % 32) for i in range(length))
 
-@pytest.mark.parametrize("block_chars", [300, 10_000])
-def test_odd_rows(spark, monkeypatch, block_chars):
-    monkeypatch.setattr(decontamination, "BLOCK_CHARS", block_chars)
+    def with_edits(count: int) -> str:
+        places = {length * (i + 1) // (count + 1) for i in range(count)}
+        return "".join("x" if place in places else letter for place, letter in enumerate(item))
+
+    assert list(map(bool, search([item], [with_edits(length // 10), with_edits(length // 10 + 1)]))) == [True, False]
+
+
+@pytest.mark.parametrize("block_bytes", [300, 10_000])
+def test_odd_rows(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", block_bytes)
     first, second = prose("first", 20, "bb").rstrip("."), prose("second", 70, "cc").rstrip(".")
-    too_short = [(3, None), (4, ""), (5, "kalo"), (6, "!" * 99)]
-    benchmark = table(spark, [(1, first), (1, first), (None, second), *too_short], ITEMS)
+    in_no_text = [(3, None), (4, ""), (5, "kal"), (6, "!" * 99)]
+    benchmark = table(spark, [(1, first), (1, first), (None, second), *in_no_text], ITEMS)
     long, shouted = prose(0, 400_000), first.upper().replace(" ", "!!\n ")
     rows = [(1, None), (2, ""), (3, long), (4, f"😀 {long} {first}"), (None, shouted), (None, "kalo"), (5, "kalo")]
     docs = with_clashing_columns(table(spark, [*rows, *[(5, f"é {second[:300]}")] * 2]))
@@ -131,20 +155,39 @@ def test_odd_rows(spark, monkeypatch, block_chars):
     assert rows_of(kept) == rows_of(docs.where("doc_id < 4 OR text = 'kalo'"))
 
 
-def test_blocks_are_indexed_in_tasks_and_their_matches_stored(spark, monkeypatch):
-    monkeypatch.setattr(decontamination, "BLOCK_CHARS", 300)
-    items = [(f"item{i}", prose(f"item{i}", 15, "bb")) for i in range(3)]
+def test_several_blocks_read_the_documents_once(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 100)
+    items, n_reads = [(f"item{i}", prose(f"item{i}", 15, "bb")) for i in range(3)], spark.sparkContext.accumulator(0)
     docs = table(spark, [(i, f"{prose(i, 9)} {text}") for i, (_, text) in enumerate(items)])
-    folding = decontamination._folding
-
-    def folding_in_a_task():
-        assert TaskContext.get() is not None
-        return folding()
-
-    monkeypatch.setattr(decontamination, "_folding", folding_in_a_task)
-    leaks = decontamination.find_leaks(docs, table(spark, items, "item_id string, text string"))
-    assert leaks.inputFiles() and "Union" not in leaks._jdf.queryExecution().analyzed().toString()
+    counted = docs.withColumn("text", F.udf(lambda text: n_reads.add(1) or text)("text"))
+    leaks = decontamination.find_leaks(counted, table(spark, items, "item_id string, text string"))
     assert rows_of(leaks.select("doc_id", "item_id")) == [(i, name) for i, (name, _) in enumerate(items)]
+    assert n_reads.value == len(items)
+
+
+def test_the_query_equals_full_alignment_by_broadcast_and_by_join(spark, tmp_path, monkeypatch):
+    rng = random.Random(2)
+    items = [folded(prose(f"item{size}", 40, "dd"))[:size].strip() for size in (5, 16, 24, 30, 45, 60, 61, 150)]
+    planted = [damaged(item, rng.randrange(len(item) // 5 + 1), rng) for item in items * 10]
+    texts = [f"{prose(i, 8, 'dd')} {text} {prose(-i, 8)}" for i, text in enumerate(planted)]
+    table(spark, [*enumerate(texts), (0, texts[0]), (None, None)]).write.parquet(str(tmp_path / "documents.parquet"))
+    benchmark = table(spark, [*enumerate(items), (0, items[0]), (9, None)], ITEMS)
+    benchmark.write.parquet(str(tmp_path / "benchmark.parquet"))
+
+    in_place = rows_of(queries.benchmark_leaks(spark, str(tmp_path)))
+    leaks = sorted((-leak.edits, row[0], leak.item_id) for row in in_place for leak in row[2] or ())
+    expected = {
+        (row, number): edits
+        for row, text in enumerate(texts)
+        for number, item in enumerate(items)
+        if (edits := fewest_edits(item, f"{folded(text)} ", MatchRule())) is not None
+    }
+    assert {(row, number): -edits for edits, row, number in leaks} == expected
+    assert {number for _, number in expected} == set(range(len(items)))
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 300)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    assert rows_of(queries.benchmark_leaks(spark, str(tmp_path))) == in_place
 
 
 def test_no_rows_on_either_side(spark):
