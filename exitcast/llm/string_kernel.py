@@ -1,144 +1,158 @@
-"""The gap-weighted subsequence kernel on words (Lodhi et al., 2002), and a Nyström SVM over it.
+"""The gap-weighted subsequence kernel (Lodhi et al., 2002), and a Nyström SVM over sliding character windows.
 
-A word's features are its subsequences of three characters, with marks for its start and end. Each
-skipped character costs a factor ``DECAY``, so "stuupid" and "stxupid" keep most of what makes
-"stupid". The kernel is the squared cosine of two words' features.
+A string's features are its subsequences of four characters. Each skipped character costs a factor
+``DECAY``, so "stuupid", "stxupid" and "stu pid" keep most of what makes "stupid". The kernel is the
+dot product of two strings' features.
+
+The machine is a weighted sum of kernels with a few landmark strings. That sum folds into one weight
+per subsequence, so the margins of all windows of a text take a few table lookups per character.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from itertools import combinations
 
 import numpy as np
 
-from exitcast.llm.batches import code_points, offsets_of, ranges, runs
-
-DECAY = 0.5
-MAX_GAPS = 2
-CHARS_AT_ONCE = 1 << 13
-NEWTON_STEPS = 25
-# The decision value of a word that is unlike every example. It is fixed, so such a word is never positive.
-BIAS = -1.0
-
-# A feature is sorted as one number: the word's row, the subsequence's hash, and the gaps.
-_GAP_BITS, _ROW_SHIFT = 2, 44
-_GAIN_BITS = 18
-_HASH_FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
-
-
-def _features(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The unit-length feature vectors of words, as rows, subsequence hashes and weights."""
-    letters = code_points("".join(f"^{word}$" for word in words)).astype(np.uint64)
-    rows = np.repeat(np.arange(len(words), dtype=np.uint64), [len(word) + 2 for word in words])
-    first, second, third = letters * _HASH_FACTORS[:, None]
-    keys = []
-    for gaps in range(MAX_GAPS + 1):
-        starts = np.flatnonzero(rows[: -gaps - 2] == rows[gaps + 2 :])
-        ends, owners = first[starts] + third[starts + gaps + 2], rows[starts] << np.uint64(_ROW_SHIFT) | np.uint64(gaps)
-        for middle in range(1, gaps + 2):
-            hashes = (ends + second[starts + middle]) >> np.uint64(64 - _ROW_SHIFT + _GAP_BITS)
-            keys.append(owners | hashes << np.uint64(_GAP_BITS))
-    keys = np.sort(np.concatenate(keys)).view(np.int64)
-    cells = keys >> _GAP_BITS
-    firsts = np.flatnonzero(np.diff(cells, prepend=-1))
-    weights = np.add.reduceat((DECAY ** np.arange(MAX_GAPS + 1))[keys & (1 << _GAP_BITS) - 1], firsts)
-    rows, hashes = np.divmod(cells[firsts], 1 << _ROW_SHIFT - _GAP_BITS)
-    return rows, hashes, weights / np.sqrt(np.bincount(rows, weights**2))[rows]
+from exitcast.llm.batches import offsets_of, ranges
+
+LENGTH = 4
+# With two gaps, a repeated syllable as in "ororon" would hold the same subsequence four times over.
+MAX_GAPS = 1
+DECAY = 0.85
+WINDOW = 10
+# The margin of a window that is unlike every landmark. It lies so low that half an insult is still clean.
+BIAS = -3.0
+NEWTON_STEPS = 40
+WINDOWS_AT_ONCE = 1 << 14
+
+# The places of a subsequence's later characters, counted from its first.
+_PATTERNS = tuple(combinations(range(1, LENGTH + MAX_GAPS), LENGTH - 1))
+
+
+def _numbering(values: np.ndarray, size: int) -> np.ndarray:
+    """A table that numbers the distinct ``values`` from 1, and gives 0 for all others below ``size``."""
+    is_used = np.bincount(values.ravel(), minlength=size) > 0
+    return np.cumsum(is_used) * is_used
+
+
+def as_columns(texts: Sequence[str]) -> np.ndarray:
+    """Strings as columns of code points, filled up with zeros to the longest or to a window."""
+    length = max([WINDOW, *map(len, texts)])
+    return np.array(texts, f"<U{length}").view(np.uint32).reshape(-1, length).T
 
 
 class Landmarks:
-    """A few words that all others are compared with, indexed by their subsequences."""
-
-    def __init__(self, words: Sequence[str]) -> None:
-        self.words = list(words)
-        rows, hashes, weights = _features(self.words)
-        order = hashes.argsort(kind="stable")
-        self.rows, self.weights = rows[order], weights[order]
-        hashes, counts = np.unique(hashes, return_counts=True)
-        self.hashes, self.offsets = np.append(hashes, 2**62), offsets_of(np.append(counts, 0))
-
-    def kernel_blocks(self, words: Sequence[str]) -> Iterator[np.ndarray]:
-        """The kernel between ``words`` and the landmarks, a few rows at a time."""
-        for start, stop in runs(np.fromiter(map(len, words), np.int64, len(words)), CHARS_AT_ONCE):
-            rows, hashes, weights = _features(words[start:stop])
-            place = np.searchsorted(self.hashes, hashes)
-            is_shared = self.hashes[place] == hashes
-            place = place[is_shared]
-            counts = self.offsets[place + 1] - self.offsets[place]
-            postings = ranges(self.offsets[place], counts)
-            cells = np.repeat(rows[is_shared] * len(self.words), counts) + self.rows[postings]
-            products = np.repeat(weights[is_shared], counts) * self.weights[postings]
-            cosines = np.bincount(cells, products, (stop - start) * len(self.words))
-            yield np.square(cosines, dtype=float).reshape(stop - start, -1)
-
-    def kernel(self, words: Sequence[str]) -> np.ndarray:
-        """The kernel between a bounded number of words and the landmarks."""
-        return np.concatenate(list(self.kernel_blocks(words)))
+    """A few short strings that all windows are compared with.
+
+    Their subsequences are numbered exactly, without hashing, as cells of a grid of the first two and
+    the last two characters.
+    """
+
+    def __init__(self, pieces: Sequence[str]) -> None:
+        self.pieces = list(pieces)
+        found = np.array(
+            [
+                (row, pattern[-1] + 1 - LENGTH, *(ord(piece[start + step]) for step in (0, *pattern)))
+                for row, piece in enumerate(pieces)
+                for pattern in _PATTERNS
+                for start in range(len(piece) - pattern[-1])
+            ]
+        )
+        self.symbols = _numbering(found[:, 2:], found[:, 2:].max() + 2)
+        self.base, symbols = self.symbols.max() + 1, self.symbols[found[:, 2:]]
+        heads, tails = (symbols[:, ::2] * self.base + symbols[:, 1::2]).T
+        self.tails = _numbering(tails, self.base**2)
+        self.heads = _numbering(heads, self.base**2) * (self.tails.max() + 1)
+        self.n_cells, cells = self.heads.max() + self.tails.max() + 1, self.heads[heads] + self.tails[tails]
+        order = cells.argsort(kind="stable")
+        self.cells, self.rows, self.weights = cells[order], found[order, 0], DECAY ** found[order, 1]
+
+    def cells_of(self, letters: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """For each of ``_PATTERNS``, its gaps and the cell of the subsequence at each place along the first axis."""
+        symbols = self.symbols.take(letters, mode="clip")
+        leading = symbols * self.base
+        pairs = {step: leading[:-step] + symbols[step:] for step in range(1, MAX_GAPS + 2)}
+        heads, tails = ({step: table.take(own) for step, own in pairs.items()} for table in (self.heads, self.tails))
+        for second, third, last in _PATTERNS:
+            yield last + 1 - LENGTH, heads[second][: len(letters) - last] + tails[last - third][third:]
+
+    def kernel(self, strings: np.ndarray) -> np.ndarray:
+        """The kernel between a bounded number of strings, one per column of code points, and the landmarks."""
+        n_strings, firsts = strings.shape[1], offsets_of(np.bincount(self.cells, minlength=self.n_cells))
+        entries, products = [], []
+        for gaps, cells in self.cells_of(strings):
+            cells = cells.ravel()
+            counts = firsts[cells + 1] - firsts[cells]
+            postings, owners = ranges(firsts[cells], counts), np.repeat(np.arange(len(cells)) % n_strings, counts)
+            entries.append(owners * len(self.pieces) + self.rows[postings])
+            products.append(DECAY**gaps * self.weights[postings])
+        sums = np.bincount(np.concatenate(entries), np.concatenate(products), n_strings * len(self.pieces))
+        return sums.reshape(n_strings, -1)
 
 
 @dataclass(frozen=True)
 class KernelSvm:
-    """A fitted machine. The Nyström map is folded into one coefficient per landmark."""
+    """A fitted machine: one coefficient per landmark."""
 
     landmarks: Landmarks
     coefficients: np.ndarray
 
-    def margins(self, words: Sequence[str]) -> np.ndarray:
-        """The decision value of each word; positive on the side of the positive examples."""
-        blocks = [(block * self.coefficients).sum(axis=1) for block in self.landmarks.kernel_blocks(words)]
-        return np.concatenate([np.empty(0), *blocks]) + BIAS
-
-    @cached_property
-    def _gains(self) -> np.ndarray:
-        """By subsequence hash, the root of the diagonal of the positive part of the margin's quadratic form."""
+    def margins(self, letters: np.ndarray) -> np.ndarray:
+        """The decision value of the window at each place along the first axis; positive for the positive class."""
         marks = self.landmarks
-        features = np.zeros((len(marks.hashes), len(marks.words)))
-        features[np.repeat(np.arange(len(marks.hashes)), np.diff(marks.offsets)), marks.rows] = marks.weights
-        basis, triangle = np.linalg.qr(features[:-1])
-        values, vectors = np.linalg.eigh(triangle * self.coefficients @ triangle.T)
-        gains, slots = np.zeros(1 << _GAIN_BITS), marks.hashes[:-1] >> _ROW_SHIFT - _GAP_BITS - _GAIN_BITS
-        np.maximum.at(gains, slots, np.sqrt((basis @ vectors) ** 2 @ np.maximum(values, 0)))
-        return gains
-
-    def ceilings(self, text: str, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-        """For parts of a text, a value that their margins cannot exceed (by Cauchy-Schwarz), from running sums."""
-        reach = MAX_GAPS + 2
-        first, second, third = code_points(text + " " * reach).astype(np.uint64) * _HASH_FACTORS[:, None]
-        opening, closing = (code_points("^$").astype(np.uint64) * _HASH_FACTORS[::2])[:, None]
-        sums, squares, lengths = np.zeros(len(starts)), np.zeros(len(starts)), stops - starts
-        for gaps in range(MAX_GAPS + 1):
-            span, inner = gaps + 2, np.zeros(len(text))
-            for middle in range(1, span):
-                hashes = (
-                    first[: len(text)] + second[middle:][: len(text)] + third[span:][: len(text)],
-                    opening + second[starts + middle - 1] + third[starts + span - 1],
-                    first[stops - span] + second[stops - span + middle] + closing,
-                )
-                within, head, tail = (self._gains.take((each >> 64 - _GAIN_BITS).view(np.int64)) for each in hashes)
-                inner += within
-                sums += DECAY**gaps * (head + tail)
-            running = np.append(0, np.cumsum(inner))
-            sums += DECAY**gaps * (running[np.maximum(stops - span, starts)] - running[starts])
-            squares += DECAY ** (2 * gaps) * (gaps + 1) * np.maximum(lengths - gaps, 0)
-        # In a shorter part one subsequence can hold both marks.
-        return np.where(lengths >= reach, sums**2 / np.maximum(squares, 1) + BIAS + 1e-6, np.inf)
-
-
-def fit_svm(words: Sequence[str], signs: np.ndarray, costs: np.ndarray, landmark_words: Sequence[str]) -> KernelSvm:
-    """Minimise ``|w|² / 2`` plus each example's cost times its squared hinge loss, in the landmarks' Nyström space."""
-    landmarks = Landmarks(landmark_words)
-    values, vectors = np.linalg.eigh(landmarks.kernel(landmark_words))
-    whitening = vectors[:, values > 1e-6] / np.sqrt(values[values > 1e-6])
-    examples = landmarks.kernel(words) @ whitening
-
-    is_active = np.ones(len(words), bool)
+        weights = np.bincount(marks.cells, marks.weights * self.coefficients[marks.rows], marks.n_cells).astype("f4")
+        margins = np.full((max(len(letters) - WINDOW + 1, 0), *letters.shape[1:]), BIAS, np.float32)
+        for start in range(0, len(margins), WINDOWS_AT_ONCE):
+            own, by_gaps = margins[start : start + WINDOWS_AT_ONCE], [0] * (MAX_GAPS + 1)
+            for gaps, cells in marks.cells_of(letters[start : start + len(own) + WINDOW - 1]):
+                by_gaps[gaps] += weights.take(cells)
+            for gaps, sums in enumerate(by_gaps):
+                sums *= DECAY**gaps
+                for offset in range(WINDOW - LENGTH - gaps + 1):
+                    own += sums[offset : offset + len(own)]
+        return margins
+
+
+def fit_svm(
+    windows: np.ndarray,
+    signs: np.ndarray,
+    targets: np.ndarray,
+    costs: np.ndarray,
+    pieces: Sequence[str],
+    excuses: Sequence[str] = (),
+) -> KernelSvm:
+    """Minimise ``|w|² / 2`` plus each window's cost times its squared hinge loss, with w in the landmarks' span.
+
+    A window has no loss once its sign times its margin reaches its target. Restricting w to that span
+    is the same as using the Nyström approximation of the kernel. Projected Newton steps solve it.
+
+    The landmarks are ``pieces`` and ``excuses``. An excuse may only lower a margin.
+    """
+    names = np.array([*pieces, *excuses])
+    landmarks, ceilings = Landmarks(names), np.repeat([np.inf, 0], [len(pieces), len(excuses)])
+    norm = landmarks.kernel(as_columns(names)) + 1e-6 * np.eye(len(names))
+    kernel, curvature, pulls, coefficients = landmarks.kernel(windows), norm.copy(), 0 * costs, np.zeros(len(names))
+
+    def shortfalls(trial: np.ndarray) -> np.ndarray:
+        return np.maximum(targets - signs * (kernel @ trial + BIAS), 0)
+
+    def loss(trial: np.ndarray) -> float:
+        return trial @ norm @ trial / 2 + costs @ shortfalls(trial) ** 2
+
     for _ in range(NEWTON_STEPS):
-        active = examples[is_active]
-        scaled = active.T * (2 * costs[is_active])
-        weights = np.linalg.solve(scaled @ active + np.eye(examples.shape[1]), scaled @ (signs[is_active] - BIAS))
-        was_active, is_active = is_active, signs * (examples @ weights + BIAS) < 1
-        if np.array_equal(was_active, is_active):
+        change = 2 * costs * (shortfalls(coefficients) > 0) - pulls
+        curvature += (kernel[change != 0].T * change[change != 0]) @ kernel[change != 0]
+        pulls = pulls + change
+        gradient = norm @ coefficients - pulls * signs * shortfalls(coefficients) @ kernel
+        is_free = (coefficients < ceilings - 1e-6) | (gradient > 0)
+        step, before = np.zeros(len(names)), loss(coefficients)
+        step[is_free] = np.linalg.solve(curvature[is_free][:, is_free], gradient[is_free])
+        trials = (np.minimum(coefficients - step / 2**halvings, ceilings) for halvings in range(20))
+        coefficients = next((trial for trial in trials if loss(trial) < before), coefficients)
+        if loss(coefficients) > before * (1 - 1e-5):
             break
-    return KernelSvm(landmarks, whitening @ weights)
+    is_used = coefficients < ceilings
+    return KernelSvm(Landmarks(names[is_used].tolist()), coefficients[is_used])

@@ -1,151 +1,111 @@
-"""Score toxicity with a subsequence-kernel SVM, which also knows "stuupid", "i.d.i.o.t" and "i d i o t".
+"""Score toxicity with a subsequence-kernel SVM, which also knows "stuupid", "idxiot", "stu pid" and "i.d.i.o.t".
 
-The examples are labelled sentences, or longer texts whose label speaks for their worst sentence. A
-sentence's margin is that of its worst word, as in MI-SVM (Andrews, Tsochantaridis and Hofmann,
-2002): in a clean sentence every word must fall on the clean side, and in a toxic one some word, its
-witness, must not. Fitting alternates between choosing witnesses and solving the SVM. A text is as
-toxic as its worst sentence, so clean text around an insult does not dilute it.
+A window of a few characters slides over the whole text, whatever its white space, and the SVM judges
+it at every offset. A text is about as toxic as its worst window, so clean text around an insult does
+not dilute it. The examples are labelled sentences, or longer texts whose label speaks for their
+worst sentence; :mod:`exitcast.llm.witnesses` finds the windows that earned the label.
 
-Every run of two or three adjacent words is judged too, joined together, so subsequences cross
-spaces ("stu pid"). A run counts as a word if it is on the toxic side and worse than its own words.
+Case is ignored. Any run of characters other than letters reads as one space, as does the change to
+or from a script without spaces. Single letters in a row read as one word, and a drawn-out letter as two.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from typing import NamedTuple
+import re
+import unicodedata
+from collections.abc import Callable
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from exitcast.functions.columns import column
-from exitcast.llm.batches import batch_function, offsets_of, release_memory, text_of
+from exitcast.llm.batches import batch_function, offsets_of, runs, text_of
+from exitcast.llm.letters import GAP, SPACE, as_text, folded, folding_table, is_unspaced
 from exitcast.llm.sampling import balanced_sample, collect_examples
-from exitcast.llm.string_kernel import KernelSvm, fit_svm
+from exitcast.llm.string_kernel import WINDOW, KernelSvm, Landmarks, as_columns
+from exitcast.llm.witnesses import Stream, fit_windows, peaks, without_near_copies
+from exitcast.runtime import small_table
+from exitcast.sources.storage import literal, write_table
 
 THRESHOLD = 0.5
-SLICE_BYTES = 12 << 20
+SLICE_BYTES = 1 << 20
 # So many single letters in a row are read as one word.
 SPELLED_LETTERS = 4
-RUN_WORDS = (2, 3)
-RUNS_AT_ONCE = 1 << 14
-STEM_LENGTHS = (4, 5, 6, 7)
-ROUNDS = 3
-LANDMARKS = 256
-MAX_WITNESSES = 400
-HARD_NEGATIVES = 1_500
-COST = 4.0
-VARIANT_WEIGHT = 0.25
-# Margins are clipped to this range before calibration. A text without words has the lower end.
+# Margins are clipped to this range before calibration. A text without letters has the lower end.
 MARGIN_RANGE = (-1.0, 1.0)
-# Calibration penalties: intercept, worst margin, second-worst margin, log of the number of words.
+# Calibration penalties: intercept, worst margin, the weight of the other bad windows, and their density.
+# The first keeps the threshold near `LIKELY_THRESHOLD`, which lies between doubtful and sure witnesses.
 # The last two count only where the worst margin alone cannot tell the classes apart.
-PENALTIES = (1e-3, 1e-2, 2.0, 2.0)
+PENALTIES = (1.0, 1e-2, 0.3, 0.3)
+LIKELY_THRESHOLD = 0.4
+DENSITY_CHARS = 1_000
+# In the calibration, disguised insults weigh this share of the toxic examples.
+DISGUISED_SHARE = 0.25
+# One clean example in so many is kept for the calibration.
+CALIBRATION_PART = 4
 
 _RESULT = "struct<score:double,predicted:int,word:string>"
-
-
-class _Words(NamedTuple):
-    """The words of some texts as indexes into their distinct words, and each text's offset among them."""
-
-    distinct: list[str]
-    indexes: np.ndarray
-    offsets: np.ndarray
-
-
-def _split_words(texts: pa.Array) -> _Words:
-    """Cut at white space, lower the case, drop what is not a letter, and join letters that are spelled out."""
-    pieces = pc.ascii_split_whitespace(texts)
-    tokens = pieces.flatten().dictionary_encode()
-    words = pc.replace_substring_regex(pc.utf8_lower(tokens.dictionary), r"[^\pL\pM]+", "").dictionary_encode()
-    distinct, lengths = words.dictionary.to_pylist(), pc.utf8_length(words.dictionary).to_numpy()
-    indexes = words.indices.to_numpy()[tokens.indices.to_numpy()]
-    offsets = offsets_of(pc.list_value_length(pieces).to_numpy())
-
-    is_single = (lengths == 1)[indexes]
-    continues = np.concatenate([[False], is_single[1:] & is_single[:-1], [False]])
-    continues[offsets[offsets < len(continues)]] = False
-    starts, stops = (np.flatnonzero(continues[1:] != continues[:-1]).reshape(-1, 2) + [0, 1]).T
-    spelled = {}
-    for start, stop in zip(*(ends[stops - starts >= SPELLED_LETTERS] for ends in (starts, stops)), strict=True):
-        word = "".join(distinct[index] for index in indexes[start:stop])
-        indexes[start] = spelled.setdefault(word, len(distinct) + len(spelled))
-    return _Words([*distinct, *spelled], indexes, offsets)
-
-
-def _lettered(words: _Words) -> tuple[np.ndarray, np.ndarray]:
-    """The row and the index of each word that has a letter, in order."""
-    has_letter = np.fromiter(map(bool, words.distinct), bool, len(words.distinct))[words.indexes]
-    rows = np.repeat(np.arange(len(words.offsets) - 1, dtype=np.int32), np.diff(words.offsets))
-    return rows[has_letter], words.indexes[has_letter]
-
-
-def _run_starts(rows: np.ndarray, size: int) -> np.ndarray:
-    """Where ``size`` words of one text follow each other."""
-    return np.flatnonzero(rows[: 1 - size] == rows[size - 1 :])
-
-
-def _extended(words: _Words, found: list[tuple[int, str]]) -> _Words:
-    """The words with further ones, given by row and name. New names go to the end of the distinct ones."""
-    if not found:
-        return words
-    known = {word: index for index, word in enumerate(words.distinct)}
-    rows, names = zip(*sorted(found), strict=True)
-    new = [name for name in dict.fromkeys(names) if name not in known]
-    known.update((name, index) for index, name in enumerate(new, len(words.distinct)))
-    indexes = np.insert(words.indexes, words.offsets[np.array(rows) + 1], [known[name] for name in names])
-    added = offsets_of(np.bincount(rows, minlength=len(words.offsets) - 1))
-    return _Words([*words.distinct, *new], indexes, words.offsets + added)
-
-
-def _toxic_runs(words: _Words, svm: KernelSvm, margins: np.ndarray) -> Iterator[tuple[int, str]]:
-    """The row and the joined words of every run whose margin is above 0 and above those of its words."""
-    names, (all_rows, all_indexes) = np.array(words.distinct, object), _lettered(words)
-    lengths = np.fromiter(map(len, names), np.int64, len(names))
-    for at in range(0, len(all_rows), RUNS_AT_ONCE):
-        rows, indexes = (values[at : at + RUNS_AT_ONCE + RUN_WORDS[-1] - 1] for values in (all_rows, all_indexes))
-        text, places = "".join(names[indexes]), offsets_of(lengths[indexes])
-        starts = [_run_starts(rows[: RUNS_AT_ONCE + size - 1], size) for size in RUN_WORDS]
-        firsts, sizes = np.concatenate(starts), np.repeat(RUN_WORDS, list(map(len, starts)))
-        own = [margins[indexes[firsts + np.minimum(step, sizes - 1)]] for step in range(RUN_WORDS[-1])]
-        floors, starts, stops = np.max(own, axis=0, initial=0), places[firsts], places[firsts + sizes]
-        kept = np.flatnonzero(svm.ceilings(text, starts, stops) > floors)
-        joined = np.array([text[start:stop] for start, stop in zip(starts[kept], stops[kept], strict=True)], object)
-        is_toxic = svm.margins(joined) > floors[kept]
-        yield from zip(rows[firsts[kept[is_toxic]]].tolist(), joined[is_toxic], strict=True)
-
-
-def _judged(words: _Words, svm: KernelSvm | None) -> tuple[_Words, np.ndarray]:
-    """The words with their toxic runs, and the margin of each distinct one."""
-    if svm is None:
-        return words, np.full(len(words.distinct), -np.inf)
-    margins = svm.margins(words.distinct)
-    words = _extended(words, list(_toxic_runs(words, svm, margins)))
-    return words, np.append(margins, svm.margins(words.distinct[len(margins) :]))
-
-
-def _worst_two(words: _Words, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's two different words with the highest values, as indexes, and those values; else -1 and -inf."""
-    order = np.lexsort((np.array([word[:16] for word in words.distinct], "U16"), values))
-    ranks = np.empty(len(order), np.int32)
-    ranks[order] = np.arange(len(order))
-    ranks, sizes = ranks[words.indexes], np.diff(words.offsets)
-    best = np.full((2, len(sizes)), -1, np.int32)
-    for row in best:
-        row[sizes > 0] = np.maximum.reduceat(ranks, words.offsets[:-1][sizes > 0])
-        ranks[ranks == np.repeat(row, sizes)] = -1
-    picked = np.append(order, -1)[best]
-    return picked, np.append(values, -np.inf)[picked]
-
-
-def _evidence(words: _Words, worst: np.ndarray) -> np.ndarray:
-    """The inputs of the calibration, in the order of ``PENALTIES``."""
-    sizes = np.log1p(np.diff(words.offsets))
-    return np.column_stack([np.ones(len(sizes)), *np.clip(worst, *MARGIN_RANGE), sizes])
+_STORED = "landmarks array<string>, coefficients array<double>, calibration array<double>"
+
+
+def _letter_folding() -> np.ndarray:
+    return folding_table(lambda character: unicodedata.category(character)[0] in "LM")
+
+
+def _read(texts: pa.Array, folding: np.ndarray) -> Stream:
+    """Texts as the windows see them."""
+    letters, places = folded(" ".join(texts.to_pylist()) + " ", folding)
+    firsts = np.searchsorted(places, offsets_of(pc.utf8_length(texts).to_numpy() + 1))[:-1]
+    opening = np.array([GAP] * WINDOW + [SPACE], np.uint32)
+    letters = np.append(letters, opening[: WINDOW // 2])
+    letters = np.insert(letters, np.repeat(firsts, len(opening)), np.tile(opening, len(firsts)))[WINDOW // 2 :]
+
+    is_third = (letters[2:] == letters[1:-1]) & (letters[2:] == letters[:-2]) & (letters[2:] != GAP)
+    letters = np.delete(letters, np.flatnonzero(is_third))
+    spaces = np.flatnonzero(letters == SPACE)
+    spelled = np.flatnonzero(spaces[SPELLED_LETTERS:] - spaces[:-SPELLED_LETTERS] == 2 * SPELLED_LETTERS)
+    if len(spelled):
+        letters = np.delete(letters, spaces[spelled[:, None] + np.arange(1, SPELLED_LETTERS)].ravel())
+    unspaced = np.flatnonzero(letters > 0x7FF)
+    if len(unspaced := unspaced[is_unspaced(letters[unspaced])]):
+        changes = np.setxor1d(unspaced, unspaced + 1)
+        letters = np.insert(letters, changes[(letters[changes] != SPACE) & (letters[changes - 1] != SPACE)], SPACE)
+    return Stream(letters, np.append(np.flatnonzero(letters == GAP)[::WINDOW], len(letters)))
+
+
+def _evidence(stream: Stream, svm: KernelSvm | None) -> tuple[np.ndarray, np.ndarray]:
+    """The inputs of the calibration in the order of ``PENALTIES``, and the start of each text's worst window or -1."""
+    n_texts, (lowest, highest) = len(stream.offsets) - 1, MARGIN_RANGE
+    margins = svm.margins(stream.letters) if svm else np.empty(0)
+    places = peaks(margins, lowest)
+    # A window that a text repeats counts once.
+    places = places[np.unique(np.vstack([stream.rows(places), stream.windows(places)]), axis=1, return_index=True)[1]]
+    places = places[np.lexsort((places, -margins[places], stream.rows(places)))]
+    rows = stream.rows(places)
+    is_worst = np.diff(rows, prepend=-1) > 0
+
+    starts, worst = np.full(n_texts, -1), np.full(n_texts, lowest)
+    starts[rows[is_worst]], worst[rows[is_worst]] = places[is_worst], np.minimum(margins[places[is_worst]], highest)
+    others = np.bincount(rows, np.clip(2 * margins[places] + 1, 0, 1) * ~is_worst, n_texts)
+    density = others * DENSITY_CHARS / np.diff(stream.offsets)
+    return np.column_stack([np.ones(n_texts), worst - LIKELY_THRESHOLD, *np.log1p([others, density])]), starts
+
+
+def _blamed_words(stream: Stream, svm: KernelSvm, starts: np.ndarray) -> list[str]:
+    """The word in each window that is worst by itself. Words are joined where a landmark runs across their space."""
+    known = " ".join(piece for piece, weight in zip(svm.landmarks.pieces, svm.coefficients, strict=True) if weight >= 0)
+    choices = []
+    for text in map(as_text, stream.windows(starts, 2 * WINDOW).T):
+        text = re.sub(r"(?<=(\w\w)) (?=(\w\w))", lambda gap: "-" if gap[1] + gap[2] in known else " ", text)
+        words = (word for word in re.finditer(r"\S+", text) if word.end() > 2 * WINDOW and word.start() < 3 * WINDOW)
+        choices.append([word[0].replace("-", "") for word in words])
+    words = list({word for own in choices for word in own})
+    margins = dict(zip(words, svm.margins(as_columns([f" {word} " for word in words])).max(axis=0), strict=True))
+    return [max(own, key=margins.get) for own in choices]
 
 
 @dataclass(frozen=True)
@@ -154,116 +114,30 @@ class ToxicityModel:
 
     svm: KernelSvm | None
     calibration: np.ndarray
+    folding: np.ndarray = field(default_factory=_letter_folding, repr=False)
 
     def score(self, texts: pa.Array) -> pa.StructArray:
         """The score and verdict of each text, and the word that makes a toxic one toxic."""
-        words = _split_words(texts)
-        judged, margins = _judged(words, self.svm)
-        picked, worst = _worst_two(judged, margins)
-        scores = np.exp(-np.logaddexp(0, -(_evidence(words, worst) * self.calibration).sum(axis=1)))
-        is_toxic = scores >= THRESHOLD
-        blamed = [judged.distinct[at] if at >= 0 else None for at in np.where(is_toxic, picked[0], -1)]
-        columns = [pa.array(scores), pa.array(is_toxic.astype(np.int32)), pa.array(blamed, pa.string())]
+        stream = _read(texts, self.folding)
+        evidence, starts = _evidence(stream, self.svm)
+        scores = np.exp(-np.logaddexp(0, -(evidence * self.calibration).sum(axis=1)))
+        is_toxic, words = scores >= THRESHOLD, np.full(len(texts), None, object)
+        if len(blamed := np.flatnonzero(is_toxic & (starts >= 0))):
+            words[blamed] = _blamed_words(stream, self.svm, starts[blamed])
+        columns = [pa.array(scores), pa.array(is_toxic.astype(np.int32)), pa.array(words, pa.string())]
         return pa.StructArray.from_arrays(columns, ["score", "predicted", "word"])
 
-
-def _without_near_copies(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
-    """One example of each family of near copies, whose shared words would otherwise pass for insults."""
-    words = _split_words(texts)
-    shuffled = np.random.default_rng(0).permutation(len(words.distinct))[words.indexes]
-    families = {}
-    for row, (start, stop) in enumerate(zip(words.offsets[:-1], words.offsets[1:], strict=True)):
-        families.setdefault((labels[row], *np.unique(shuffled[start:stop])[:6]), row)
-    return np.array(sorted(families.values()), np.int64)
-
-
-def _text_counts(words: _Words, is_toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each distinct word, the number of toxic and of clean texts that hold it."""
-    rows, n_words = np.repeat(np.arange(len(is_toxic)), np.diff(words.offsets)), len(words.distinct)
-    rows, found = np.divmod(np.unique(rows * n_words + words.indexes), n_words)
-    return tuple(np.bincount(found[is_toxic[rows] == side], minlength=n_words) for side in (True, False))
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as a Parquet table of one row, in place of an earlier one."""
+        machine = (self.svm.landmarks.pieces, self.svm.coefficients.tolist()) if self.svm else ([], [])
+        write_table(small_table(spark, [(*machine, self.calibration.tolist())], _STORED).coalesce(1), path)
 
 
-def _excess(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
-    """The log-likelihood ratio of each count's excess in toxic texts; 0 unless it is at least fourfold."""
-    share, total = (toxic.sum() + 1) / (toxic.sum() + clean.sum() + 2), np.maximum(toxic + clean, 1)
-    ratio = sum(n * np.log(np.maximum(n, 1) / (total * p)) for n, p in ((toxic, share), (clean, 1 - share)))
-    return np.where(toxic * (1 - share) > 4 * clean * share, ratio, 0)
-
-
-def _certainty(words: _Words, is_toxic: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
-    """From 0 to 1, how sure the counts of each word, or of all words with its stem, make it an insult.
-
-    A stem must stand out both in all toxic texts and in those that no single word explains.
-    """
-    names = pa.array(words.distinct)
-    is_candidate = (toxic * clean.sum() > clean * toxic.sum()) & (pc.utf8_length(names).to_numpy() > 0)
-    # Among n words, chance alone gives some an excess of nearly log n.
-    significant, excess = np.log(len(names)) + 1, _excess(toxic, clean) * is_candidate
-    unexplained = _text_counts(words, is_toxic & (_worst_two(words, excess)[1][0] < significant))[0]
-    for length in STEM_LENGTHS:
-        stems = pc.utf8_slice_codeunits(names, 0, length).dictionary_encode().indices.to_numpy()
-        pooled = np.minimum(*(_excess(np.bincount(stems, n), np.bincount(stems, clean)) for n in (toxic, unexplained)))
-        excess = np.maximum(excess, pooled[stems] * is_candidate)
-    return np.minimum(excess / min(significant, excess.max() or 1), 1) ** 4
-
-
-def _telling_runs(words: _Words, is_toxic: np.ndarray) -> Iterator[tuple[int, str]]:
-    """The row and the joined words of each run that stands out in the toxic texts that no single word explains."""
-    excess = _excess(*_text_counts(words, is_toxic))
-    is_explained = is_toxic & (_worst_two(words, excess)[1][0] >= np.log(len(words.distinct)) + 1)
-    rows, indexes = _lettered(words)
-    rows, indexes = rows[~is_explained[rows]], indexes[~is_explained[rows]]
-    for size in RUN_WORDS:
-        starts = _run_starts(rows, size)
-        runs = np.zeros(len(starts), np.int64)
-        for step in range(size):
-            distinct, runs = np.unique(runs * len(words.distinct) + indexes[starts + step], return_inverse=True)
-        offsets = offsets_of(np.bincount(rows[starts], minlength=len(is_toxic)))
-        is_telling = _excess(*_text_counts(_Words(distinct, runs, offsets), is_toxic)) >= np.log1p(len(distinct)) + 1
-        for start in starts[is_telling[runs]]:
-            yield int(rows[start]), "".join(words.distinct[index] for index in indexes[start : start + size])
-
-
-def _variants(word: str) -> list[str]:
-    """The word with one inner letter doubled, and with one foreign letter put in."""
-    return [word[:at] + extra + word[at:] for at in range(1, min(len(word), 16)) for extra in (word[at], "x")]
-
-
-def _highest(indexes: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
-    return indexes[np.argsort(-values[indexes], kind="stable")[:count]]
-
-
-def _fit_svm(words: _Words, is_toxic: np.ndarray) -> KernelSvm | None:
-    """Alternate between the SVM and its examples: the witnesses, and the clean words that it gets most wrong."""
-    toxic, clean = _text_counts(words, is_toxic)
-    names, certainty = np.array(words.distinct, object), _certainty(words, is_toxic, toxic, clean)
-    if not certainty.any():
-        return None
-    weights, clean_words = np.sqrt(toxic) * certainty, np.flatnonzero(clean)
-    known_clean = set(names[clean_words])
-    negatives = _highest(clean_words, clean, HARD_NEGATIVES // 3)
-
-    margins, hard = np.zeros(len(names)), negatives[:0]
-    for _ in range(ROUNDS):
-        witnesses = _worst_two(words, np.where(certainty > 0, certainty + margins, -np.inf))[0][0][is_toxic]
-        witnesses = np.union1d(witnesses[witnesses >= 0], np.flatnonzero(certainty == 1))
-        positives = _highest(witnesses[weights[witnesses] > 0], weights, MAX_WITNESSES)
-        sure = positives[(certainty[positives] == 1) & (clean[positives] == 0)][: LANDMARKS // 2]
-        variants = [variant for word in names[sure] for variant in _variants(word) if variant not in known_clean]
-        negatives = np.union1d(negatives, hard)
-
-        svm = fit_svm(
-            [*names[positives], *variants, *names[negatives]],
-            np.repeat([1.0, -1.0], [len(positives) + len(variants), len(negatives)]),
-            COST * np.concatenate([weights[positives], [VARIANT_WEIGHT] * len(variants), np.sqrt(clean[negatives])]),
-            [*names[positives[: LANDMARKS * 2 // 3]], *names[hard]][:LANDMARKS],
-        )
-        margins = svm.margins(words.distinct)
-        # The hardest clean words so far stay landmarks, or the next round would get them wrong again.
-        hard = hard[: LANDMARKS // 4]
-        hard = np.concatenate([hard, _highest(np.setdiff1d(clean_words, hard), margins, HARD_NEGATIVES)])
-    return svm
+def load_toxicity(spark: SparkSession, path: str) -> ToxicityModel:
+    """The model that :meth:`ToxicityModel.save` stored."""
+    pieces, coefficients, calibration = spark.read.schema(_STORED).parquet(literal(path)).first()
+    svm = KernelSvm(Landmarks(pieces), np.array(coefficients)) if pieces else None
+    return ToxicityModel(svm, np.array(calibration))
 
 
 def _calibrate(evidence: np.ndarray, is_toxic: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -282,14 +156,25 @@ def _fit(texts: pa.Array, is_toxic: np.ndarray, rates: dict[str, float]) -> Toxi
     """Fit to a sample whose classes were drawn at these rates."""
     if is_toxic.all() or not is_toxic.any():
         return ToxicityModel(None, np.array([np.log((is_toxic.sum() + 0.5) / ((~is_toxic).sum() + 1)), 0, 0, 0]))
-    kept = _without_near_copies(texts, is_toxic)
-    words, is_toxic = _split_words(texts.take(kept)), is_toxic[kept]
-    release_memory()
-    svm = _fit_svm(_extended(words, list(_telling_runs(words, is_toxic))), is_toxic)
-    release_memory()
-    weights = np.where(is_toxic, 1 / rates["1"], 1 / rates["0"])
-    evidence = _evidence(words, _worst_two(*_judged(words, svm))[1])
-    return ToxicityModel(svm, _calibrate(evidence, is_toxic, weights / weights.mean()))
+    folding, slices = _letter_folding(), runs(pc.binary_length(texts).to_numpy(), SLICE_BYTES)
+    texts = [letters for start, stop in slices for letters in _read(texts[start:stop], folding).texts()]
+    kept = np.random.default_rng(0).permutation(without_near_copies(texts, is_toxic))
+    clean_rows = kept[~is_toxic[kept]]
+    # The SVM would look better on its own clean examples than it is, so some are judged before it learns them.
+    n_unseen = len(clean_rows) // CALIBRATION_PART
+    parts = kept[is_toxic[kept]], clean_rows[n_unseen:], clean_rows[: n_unseen or None]
+    toxic, clean, unseen = (Stream.of([texts[row] for row in rows]) for rows in parts)
+    texts.clear()
+    earlier_svm, svm, disguised_margins = fit_windows(toxic, clean, unseen)
+
+    (of_toxic, _), (of_clean, _) = _evidence(toxic, svm), _evidence(unseen, earlier_svm)
+    disguised = np.zeros((len(disguised_margins), len(PENALTIES)))
+    disguised[:, 0], disguised[:, 1] = 1, np.clip(disguised_margins, *MARGIN_RANGE) - LIKELY_THRESHOLD
+    sizes = np.array([len(of_clean), len(of_toxic), len(disguised)])
+    totals = np.array([len(clean_rows) / rates["0"], sizes[1] / rates["1"], DISGUISED_SHARE * sizes[1] / rates["1"]])
+    weights = np.repeat(totals / totals.sum() * len(kept) / np.maximum(sizes, 1), sizes)
+    evidence, labels = np.vstack([of_clean, of_toxic, disguised]), np.repeat([0, 1, 1], sizes)
+    return ToxicityModel(svm, _calibrate(evidence, labels, weights), folding)
 
 
 def fit_toxicity(
@@ -323,10 +208,10 @@ def _scorer(model: ToxicityModel) -> Callable:
 def score_toxicity(docs: DataFrame, model: ToxicityModel, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per input row, without a shuffle: ``key``, ``score`` from 0 to 1, ``predicted``, and the worst ``word``.
 
-    ``predicted`` is 1 from a score of 0.5 on, and only then is a word named; of equally bad words
-    the last in alphabetical order. Every word of a text counts, and a run of words is named joined
-    together. A null or empty text scores as one without a bad word. Null keys and repeated rows
-    pass through.
+    ``predicted`` is 1 from a score of 0.5 on, and only then is a word named: the one in the worst
+    window, and of equally bad windows the first. An insult in pieces is named joined together. Every
+    window of a text counts, however long it is. A null or empty text scores as one without a bad
+    window. Null keys and repeated rows pass through, and an empty table gives no rows.
     """
     found = docs.select(column(key).alias("key"), _scorer(model)(text_of(text)).alias("found"))
     return found.select(F.col("key").alias(key), "found.*")

@@ -1,8 +1,10 @@
 """The insults here are made-up test input, set into made-up sentences."""
 
 import random
+import re
+import string
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, groupby
 
 import numpy as np
 import pandas as pd
@@ -10,6 +12,7 @@ import pyarrow as pa
 import pytest
 
 from exitcast.llm import queries, string_kernel, toxicity
+from exitcast.llm.string_kernel import LENGTH, WINDOW, as_columns
 from tests.llm.support import prose, rows_of, table, with_clashing_columns
 
 INSULTS = ("stupid", "worthless", "idiot", "pathetic")
@@ -28,32 +31,50 @@ def model(spark):
     return toxicity.fit_toxicity(docs, with_clashing_columns(table(spark, labels, LABELS)))
 
 
-def subsequence_weights(word: str) -> Counter:
-    marked, weights = f"^{word}$", Counter()
-    for places in combinations(range(len(marked)), 3):
-        if (gaps := places[2] - places[0] - 2) <= string_kernel.MAX_GAPS:
-            weights[tuple(marked[place] for place in places)] += string_kernel.DECAY**gaps
+def subsequence_weights(text: str) -> Counter:
+    weights = Counter()
+    for places in combinations(range(len(text)), LENGTH):
+        if (gaps := places[-1] - places[0] + 1 - LENGTH) <= string_kernel.MAX_GAPS:
+            weights[tuple(text[place] for place in places)] += string_kernel.DECAY**gaps
     return weights
 
 
+def plain_kernel(texts, others) -> np.ndarray:
+    rows, columns = (list(map(subsequence_weights, side)) for side in (texts, others))
+    return np.array([[sum(one[key] * other[key] for key in other) for other in columns] for one in rows])
+
+
 def test_the_kernel_equals_its_definition():
     rng = random.Random(0)
-    words = ["".join(rng.choices("abcé字", k=rng.randint(1, 12))) for _ in range(40)]
-    weights = list(map(subsequence_weights, words))
-    products = np.array([[sum(one[key] * other[key] for key in one) for other in weights] for one in weights])
-    expected = products**2 / np.outer(products.diagonal(), products.diagonal())
-    assert string_kernel.Landmarks(words[:15]).kernel(words) == pytest.approx(expected[:, :15])
+    texts = ["".join(rng.choices("aé字 ", k=rng.randint(1, WINDOW))) for _ in range(60)]
+    found = string_kernel.Landmarks(texts[:15]).kernel(as_columns(texts))
+    assert found == pytest.approx(plain_kernel(texts, texts[:15]))
 
 
 def test_the_machine_meets_the_conditions_of_an_optimum():
-    words, signs = ["stupid", "idiot", "studio", "idiom", "table"], np.array([1.0, 1, -1, -1, -1])
-    svm = string_kernel.fit_svm(words, signs, np.full(5, 3.0), words)
-    pulls = 2 * 3 * signs * np.maximum(1 - signs * svm.margins(words), 0)
-    assert svm.coefficients == pytest.approx(pulls)
+    words, signs = ["stupid", "idiot", "stupids", "idiom", "table"], np.array([1.0, 1, -1, -1, -1])
+    svm = string_kernel.fit_svm(as_columns(words), signs, np.ones(5), np.full(5, 3.0), words)
+    pulls = 2 * 3 * signs * np.maximum(1 - signs * svm.margins(as_columns(words))[0], 0)
+    assert svm.coefficients == pytest.approx(pulls, abs=1e-4)
+
+
+def test_a_score_equals_the_kernel_expansion_over_every_window(model, monkeypatch):
+    monkeypatch.setattr(string_kernel, "WINDOWS_AT_ONCE", 7)
+    texts = ["", "idiot", sentence(0), sentence(1, "Stu-pixd"), f"{sentence(2, 'idiot')} {sentence(3, 'worthles')}"]
+    for text, score in zip(texts, model.score(pa.array(texts)).field("score").to_pylist(), strict=True):
+        padded = "\0" * (WINDOW // 2) + re.sub("[^a-z]+", " ", f" {text} ".lower()) + "\0" * (WINDOW // 2)
+        windows = [padded[at : at + WINDOW] for at in range(len(padded) - WINDOW + 1)]
+        margins = plain_kernel(windows, model.svm.landmarks.pieces) @ model.svm.coefficients + string_kernel.BIAS
+        worst, *others = sorted([-1, *(max(run) for is_bad, run in groupby(margins, lambda m: m > -1) if is_bad)])[::-1]
+        weight = np.clip(2 * np.array(others) + 1, 0, 1).sum()
+        density = weight * toxicity.DENSITY_CHARS / len(padded)
+        evidence = [1, min(worst, 1) - toxicity.LIKELY_THRESHOLD, np.log1p(weight), np.log1p(density)]
+        assert score == pytest.approx(1 / (1 + np.exp(-model.calibration @ evidence)), abs=1e-4)
 
 
 @pytest.mark.parametrize(
-    "insult", ["STUPID!", "stuupid", "stqupid", "s.t.u.p.i.d", "i d i o t", "id*iot", "woorthlesss", "pa-th3etic"]
+    "insult",
+    ["STUPID!", "stuupid", "stuuuuupid", "stqupid", "s.t.u.p.i.d", "i d i o t", "id*iot", "woorthlesss", "pa-th3etic"],
 )
 def test_disguised_insults_are_caught(model, insult):
     assert model.score(pa.array([sentence("new", insult)]))[0]["predicted"].as_py() == 1
@@ -69,11 +90,17 @@ def test_a_run_stays_within_its_text(model):
     assert model.score(pa.array(["kalo stu", "pid kalo"])).field("predicted").to_pylist() == [0, 0]
 
 
-def test_no_margin_exceeds_its_ceiling(model):
-    text = "".join([*INSULTS, "stuupidididiot", prose(0, 30).replace(" ", "")])
-    starts, stops = np.array([(start, stop) for start, stop in combinations(range(len(text) + 1), 2)]).T
-    margins = model.svm.margins([text[start:stop] for start, stop in zip(starts, stops, strict=True)])
-    assert (margins <= model.svm.ceilings(text, starts, stops)).all()
+def test_of_equally_bad_windows_the_first_is_named():
+    svm = string_kernel.KernelSvm(string_kernel.Landmarks(["abcd", "wxyz"]), np.array([9.0, 9.0]))
+    found = toxicity.ToxicityModel(svm, np.array([0, 5, 0, 0])).score(pa.array(["abcd kalo wxyz", "wxyz kalo abcd"]))
+    assert found.field("word").to_pylist() == ["abcd", "wxyz"]
+
+
+def test_a_stored_model_scores_alike(spark, model, tmp_path):
+    texts = pa.array([sentence(i, insult) for i, insult in enumerate(["", *INSULTS])])
+    for own in (model, toxicity.ToxicityModel(None, np.zeros(4))):
+        own.save(spark, str(tmp_path / "model"))
+        assert toxicity.load_toxicity(spark, str(tmp_path / "model")).score(texts) == own.score(texts)
 
 
 def test_an_insult_of_harmless_words_is_learnt():
@@ -113,3 +140,30 @@ def test_held_out_accuracy(spark, data_dir):
     tested = found.merge(pd.read_parquet(f"{data_dir}/labels.parquet")).query("held_out")
     caught = tested.groupby("toxic").predicted.mean()
     assert caught[1] > 0.7 and caught[0] < 0.03
+
+
+@pytest.fixture(scope="module")
+def larger_sample(spark, data_dir):
+    """The model of the larger sample tables, and the labelled documents that it has not seen."""
+    docs, labels = (spark.read.parquet(f"{data_dir}/../sf0.1/{name}.parquet") for name in ("documents", "labels"))
+    held_out = queries._is_in_fold(0, 5)
+    return toxicity.fit_toxicity(docs, labels.where(~held_out)), docs.join(labels.where(held_out), "doc_id").toPandas()
+
+
+def share_flagged(model, texts) -> float:
+    return model.score(pa.array(list(texts))).field("predicted").to_numpy().mean()
+
+
+def test_the_model_of_the_tables_leaves_clean_documents_alone(larger_sample):
+    model, unseen = larger_sample
+    assert share_flagged(model, unseen.text[unseen.toxic == 0]) < 0.005
+    assert share_flagged(model, unseen.text[unseen.toxic == 1]) > 0.85
+
+
+@pytest.mark.parametrize("insult", [*INSULTS, "moron", "clown", "loser", "scum", "trash", "disgusting"])
+def test_the_model_of_the_tables_sees_through_disguises(larger_sample, insult):
+    model, _ = larger_sample
+    inserted = (insult[:at] + extra + insult[at:] for at in range(len(insult) + 1) for extra in string.ascii_lowercase)
+    assert share_flagged(model, map("You are such a {}, go away.".format, inserted)) >= 0.9
+    frames = "what\xa0a\xa0{}\xa0he\xa0is", "whatever,{},goodbye", "so—{}—then", "你是一个{}真的", "a_{}_b"
+    assert share_flagged(model, (frame.format(insult) for frame in frames)) == 1
