@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from exitcast.llm.joins import lookup
 from exitcast.runtime import checkpointed
 
 
@@ -27,12 +28,13 @@ def spanning_stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.
 def _large_star(links: DataFrame) -> DataFrame:
     """Tie each node's larger neighbours to the smallest of itself and its neighbours."""
     smallest = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("smallest"))
-    return links.join(smallest, "root", "left").select("node", F.coalesce("smallest", "root").alias("root"))
+    joined = lookup(links, smallest, ["root"], F.col("node"))
+    return joined.select("node", F.coalesce("smallest", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Tie each node and its smaller neighbours to the smallest of them."""
-    joined = links.join(links.groupBy("node").agg(F.min("root").alias("smallest")), "node")
+    joined = lookup(links, links.groupBy("node").agg(F.min("root").alias("smallest")), ["node"], F.col("root"))
     moved = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
     return joined.select(moved.alias("node"), F.col("smallest").alias("root"))
 
@@ -49,7 +51,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     That smallest node gets no row itself. Large and small stars alternate (Kiveris et al., 2014),
     which takes a number of steps logarithmic in the longest path. Minima are combined before the
-    shuffle, adaptive execution splits the join of a busy node, and each step ends in a checkpoint.
+    shuffle, the links of a busy node are salted, and each step ends in a checkpoint.
     """
     links = checkpointed(links.distinct(), eager=True)
     while not _is_settled(links):

@@ -22,7 +22,7 @@ from xxhash import xxh64_intdigest
 from exitcast.functions.columns import column, constant
 from exitcast.llm.batches import batch_function, runs, text_of
 from exitcast.llm.components import connected_components, spanning_stars
-from exitcast.llm.joins import lookup, unused_name
+from exitcast.llm.joins import Lookup, lookup, unused_name
 from exitcast.runtime import checkpointed
 
 BITS = 64
@@ -85,8 +85,46 @@ def _probes(prints: DataFrame, balls: list[dict]) -> DataFrame:
     flips = F.inline(constant(balls, "array<struct<segment:int,mask:bigint,flip:bigint>>"))
     own = F.col("fingerprint").bitwiseAND(F.col("mask"))
     bucket = own.bitwiseXOR(F.col("flip"))
-    probes = prints.select("fingerprint", flips).where(bucket <= own)
-    return probes.select("segment", bucket.alias("bucket"), "fingerprint")
+    return prints.select("*", flips).where(bucket <= own).withColumn("bucket", bucket).drop("mask")
+
+
+def _tiling(entries: DataFrame, balls: list[dict]) -> Lookup:
+    """The buckets that are crowded or that a crowded one looks into.
+
+    Each has the ``n_pieces`` that it is stored in and the ``n_lanes`` that its probes are dealt to.
+    """
+    crowded = entries.groupBy("segment", "bucket").count().where(F.col("count") > BUCKET_PIECE)
+    reached = _probes(crowded.toDF("own_segment", "fingerprint", "count"), balls).where("segment = own_segment")
+    n_stored = F.max(F.when(F.col("flip") == 0, F.col("count")).otherwise(1))
+    sizes = F.ceil(n_stored / BUCKET_PIECE).alias("n_pieces"), F.ceil(F.sum("count") / BUCKET_PIECE).alias("n_lanes")
+    return Lookup(reached.groupBy("segment", "bucket").agg(*sizes))
+
+
+def _fetched(prints: DataFrame, balls: list[dict]) -> DataFrame:
+    """Each probe's ``fingerprint`` with each piece of its bucket as ``stored``.
+
+    Every pair of a piece and a lane is a join key of its own, so a crowded bucket is tiled over many tasks.
+    """
+    bucket, own = ["segment", "bucket"], F.col("fingerprint")
+    entries = _probes(prints, [ball for ball in balls if ball["flip"] == 0])
+    tiling = _tiling(entries, balls)
+
+    def one_of(count: str) -> Column:
+        return F.pmod(F.xxhash64(own), F.coalesce(count, F.lit(1)))
+
+    def each_of(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.coalesce(count, F.lit(1)) - 1))
+
+    tile = (F.shiftleft("piece", 32) + F.col("lane")).alias("tile")
+    tables = (
+        tiling.join(entries, bucket, own)
+        .groupBy(*bucket, "n_lanes", one_of("n_pieces").alias("piece"))
+        .agg(F.collect_list(own).alias("stored"))
+        .withColumn("lane", each_of("n_lanes"))
+    )
+    probes = tiling.join(_probes(prints, balls), bucket, own).withColumn("lane", one_of("n_lanes"))
+    probes = probes.withColumn("piece", each_of("n_pieces")).select(*bucket, tile, own)
+    return probes.join(tables.select(*bucket, tile, "stored"), [*bucket, "tile"]).select(own, "stored")
 
 
 def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,19 +144,9 @@ def fingerprint_links(prints: DataFrame, max_distance: int = MAX_DISTANCE, segme
     """
     if not (0 <= max_distance < BITS and 1 <= segments <= BITS):
         raise ValueError(f"Need a distance from 0 to {BITS - 1}, and 1 to {BITS} segments")
-    balls, bucket = _segment_balls(max_distance, segments), ["segment", "bucket"]
-    entries = _probes(prints, [ball for ball in balls if ball["flip"] == 0])
-    crowded = entries.groupBy(*bucket).count().where(F.col("count") > BUCKET_PIECE)
-    n_pieces = F.ceil(F.coalesce("count", F.lit(1)) / BUCKET_PIECE)
-    tables = (
-        lookup(entries, crowded, bucket, F.col("fingerprint"))
-        .groupBy(*bucket, F.pmod(F.xxhash64("fingerprint"), n_pieces))
-        .agg(F.collect_list("fingerprint").alias("stored"))
-        .select(*bucket, "stored")
-    )
     own = F.col("fingerprint")
     near = F.filter("stored", lambda other: F.bit_count(other.bitwiseXOR(own)).between(1, max_distance))
-    fetched = _probes(prints, balls).join(tables, bucket).select("fingerprint", near.alias("near"))
+    fetched = _fetched(prints.select(own), _segment_balls(max_distance, segments)).select(own, near.alias("near"))
     return fetched.where(F.size("near") > 0).mapInArrow(_as_stars, "node bigint, root bigint")
 
 
@@ -132,7 +160,7 @@ def _grouped(rows: DataFrame, max_distance: int, segments: int) -> DataFrame:
     linked = roots.selectExpr("explode(array(node, root)) AS fingerprint", "root").distinct()
     shared = by_print.join(linked, "fingerprint", "left").where(F.col("root").isNotNull() | (F.col("n_rows") > 1))
     shared = shared.select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
-    leaders = shared.join(shared.groupBy("root").agg(F.min("first").alias("leader")), "root")
+    leaders = lookup(shared, shared.groupBy("root").agg(F.min("first").alias("leader")), ["root"], F.col("fingerprint"))
     found = lookup(rows, leaders.select("fingerprint", "leader"), ["fingerprint"], F.col("member"))
     return found.withColumn("leader", F.coalesce("leader", "member"))
 
@@ -148,7 +176,7 @@ def near_duplicate_groups(
     """One row per input row: ``key``, its ``fingerprint``, and as ``component_id`` the smallest key that it reaches.
 
     Texts that are null or have no word form one group. Repeated rows are copies like any other. A
-    null key never names a group, unless the group has no other.
+    null key never names a group, unless the group has no other. An empty table gives no rows.
     """
     rows = docs.select(column(key).alias("member"), simhash(text, shingle_words).alias("fingerprint"))
     found = _grouped(rows, max_distance, segments)

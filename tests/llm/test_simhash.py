@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from exitcast.llm import joins, queries, simhash
+from exitcast.llm import components, joins, queries, simhash
 from exitcast.llm.components import connected_components
-from tests.llm.support import prose, rows_of, table, with_clashing_columns
+from tests.llm.support import largest_share, prose, rows_of, table, with_clashing_columns
 from tests.test_lost_executors import lose_executors
 
 
@@ -86,6 +86,25 @@ def test_a_table_too_large_to_broadcast_spreads_a_hot_key(spark, monkeypatch, se
     assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 20_000 / 3
 
 
+@pytest.fixture
+def no_broadcasts(monkeypatch, setting):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", -1)
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
+def test_a_giant_star_is_contracted_by_many_tasks(spark, no_broadcasts):
+    leaves = spark.range(1, 20_000)
+    assert largest_share(components._large_star(leaves.selectExpr("id AS node", "id div 20000 AS root"))) < 1 / 3
+    assert largest_share(components._small_star(leaves.selectExpr("id div 20000 AS node", "-id AS root"))) < 1 / 3
+
+
+def test_a_crowded_bucket_is_searched_by_many_tasks(spark, monkeypatch, no_broadcasts):
+    monkeypatch.setattr(simhash, "BUCKET_PIECE", 100)
+    prints = spark.range(3_000).selectExpr("xxhash64(id) & 4294967295 AS fingerprint")
+    comparisons = simhash._fetched(prints, simhash._segment_balls(3, 2)).select(F.explode("stored"))
+    assert largest_share(comparisons) < 1 / 3
+
+
 def test_groups_of_the_documents(spark, data_dir):
     found = queries.near_duplicates(spark, data_dir).toPandas().merge(pd.read_parquet(f"{data_dir}/documents.parquet"))
     prints = np.array([plain_fingerprint(text) for text in found.text], np.uint64)
