@@ -4,94 +4,117 @@ A sharded table is a manifest that lists Parquet files with their shard, rows an
 solves the block transfers from the shard sizes alone, rewrites only the files that give up rows,
 and writes a new manifest that still points to all other files. Nothing is changed or deleted, so
 readers of the old manifest are safe, and a run that fails leaves no new manifest.
+
+The manifest is a DataFrame of any length. A shard's files lie end to end, the largest first, and
+distributed running sums give each its first slot and its first byte.
 """
 
 from __future__ import annotations
 
 import json
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Callable, Hashable, Sequence
 from fractions import Fraction
 from itertools import accumulate, pairwise
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from exitcast.functions.columns import column, whole_quotient
 from exitcast.llm.flow import Transfer, plan_transfers
-from exitcast.runtime import MAX_BROADCAST_ROWS, collect_at_most, small_table
+from exitcast.llm.joins import Lookup, lookup
+from exitcast.operators.ranking import running_counts
+from exitcast.runtime import small_table
 from exitcast.sources.storage import literal
 
 # What a row costs besides its text.
 ROW_OVERHEAD = 16
-# A manifest is read whole and broadcast.
-MAX_FILES = MAX_BROADCAST_ROWS
+FILE_BYTES = 256 << 20
 ROWS_PER_FILE = 200_000
-MANIFEST_SCHEMA = "file string, shard int, n_rows bigint, n_bytes bigint"
+MANIFEST_SCHEMA = "file string, shard int, n_rows bigint, n_bytes bigint, first_slot bigint, first_byte bigint"
 
 # A file keeps the caller's columns inside `row`, where no name can clash with these.
 _FILE = "_metadata.file_path"
 
 
-def _write_files(rows: DataFrame, folder: str) -> list[Row]:
+def _write_files(rows: DataFrame, folder: str) -> DataFrame:
     """Write rows of ``shard``, ``size`` and ``row`` to a folder per shard, and list the new files."""
-    spark = rows.sparkSession
-    rows.write.option("maxRecordsPerFile", ROWS_PER_FILE).partitionBy("shard").parquet(f"{folder}/data")
-    stored = spark.read.schema("size bigint, shard int").parquet(literal(f"{folder}/data"))
+    writer = rows.select("shard", "size", "row").write.option("maxRecordsPerFile", ROWS_PER_FILE)
+    writer.partitionBy("shard").parquet(f"{folder}/data")
+    stored = rows.sparkSession.read.schema("size bigint, shard int").parquet(literal(f"{folder}/data"))
     by_file = stored.groupBy(F.col(_FILE).alias("file"), "shard")
-    files = by_file.agg(F.count("*").alias("n_rows"), F.sum("size").alias("n_bytes"))
-    return collect_at_most(files, MAX_FILES, "files")
+    return by_file.agg(F.count("*").alias("n_rows"), F.sum("size").alias("n_bytes"))
 
 
-def _write_manifest(spark: SparkSession, files: Sequence[Row], schema: StructType, folder: str) -> DataFrame:
+def _write_manifest(files: DataFrame, schema: StructType, folder: str) -> DataFrame:
+    spark, sizes = files.sparkSession, {name: F.sum(name) for name in ("n_rows", "n_bytes")}
+    placed = running_counts(files.withColumn("rank", -F.col("n_bytes")), ["shard"], ["rank", "file"], sizes)
+    firsts = F.col("n_rows_before").alias("first_slot"), F.col("n_bytes_before").alias("first_byte")
     small_table(spark, [(schema.json(),)], "json string").coalesce(1).write.parquet(f"{folder}/schema")
-    small_table(spark, sorted(files), MANIFEST_SCHEMA).coalesce(1).write.parquet(f"{folder}/manifest")
-    return spark.read.parquet(literal(f"{folder}/manifest"))
+    placed.select("file", "shard", *sizes, *firsts).write.parquet(f"{folder}/manifest")
+    return read_manifest(spark, folder)
+
+
+def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of a sharded table, with their shard, their size and their place in it."""
+    return spark.read.schema(MANIFEST_SCHEMA).parquet(literal(f"{folder}/manifest"))
 
 
-def _read_manifest(spark: SparkSession, folder: str) -> tuple[list[Row], StructType]:
-    manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(literal(f"{folder}/manifest"))
-    files = collect_at_most(manifest, MAX_FILES, "files")
+def _row_schema(spark: SparkSession, folder: str) -> StructType:
     described = spark.read.schema("json string").parquet(literal(f"{folder}/schema")).first().json
-    return sorted(files), StructType.fromJson(json.loads(described))
+    return StructType.fromJson(json.loads(described))
 
 
-def _read_files(spark: SparkSession, files: Sequence[str], schema: StructType) -> DataFrame:
-    """Rows of ``size``, ``row``, ``file``, and ``line``, the row's place in its file."""
+def _read_files(files: DataFrame, schema: StructType) -> DataFrame:
+    """The ``size``, ``row`` and ``line`` of every row in the listed files, with its file's columns of ``files``.
+
+    A list that is small enough to broadcast is handed to the reader. Otherwise the shards' folders
+    are read, and the join leaves out the files that are not listed.
+    """
+    spark, listed = files.sparkSession, Lookup(files)
+    place = F.col("file") if listed.is_small else F.regexp_replace("file", "/[^/]*$", "")
+    paths = sorted(literal(unquote(path)) for (path,) in listed.table.select(place).distinct().collect())
     stored = StructType().add("size", "long").add("row", schema)
-    if not files:
-        return spark.createDataFrame([], stored.add("file", "string").add("line", "long"))
-    paths = (literal(unquote(file)) for file in files)
-    rows = spark.read.schema(stored).option("recursiveFileLookup", "true").parquet(*paths)
-    return rows.select("size", "row", F.col(_FILE).alias("file"), F.col("_metadata.row_index").alias("line"))
+    if paths:
+        rows = spark.read.schema(stored).option("recursiveFileLookup", "true").parquet(*paths)
+        rows = rows.select("size", "row", F.col(_FILE).alias("file"), F.col("_metadata.row_index").alias("line"))
+    else:
+        rows = small_table(spark, [], stored.add("file", "string").add("line", "long"))
+    return listed.join(rows, ["file"], F.lit(0), "inner")
+
+
+def _in_even_files(rows: DataFrame, text: str) -> DataFrame:
+    """Deal each shard to as many partitions as it needs files. Small tables get small files, to keep all tasks busy."""
+    spark, sizes = rows.sparkSession, dict(rows.groupBy("shard").sum("size").collect())
+    file_bytes = min(sum(sizes.values()) // int(spark.conf.get("spark.sql.shuffle.partitions")) + 1, FILE_BYTES)
+    n_files = [-(-size // file_bytes) for size in sizes.values()]
+    plan = small_table(spark, zip(sizes, accumulate(n_files), n_files, strict=True), "shard int, stop int, n_files int")
+    # Copies of a text stay together only as far as one task reads them.
+    drawn = rows.withColumn("draw", F.xxhash64(F.col("row")[text], F.spark_partition_id()))
+    file_no = F.col("stop") - 1 - F.pmod("draw", "n_files").cast("int")
+    return lookup(drawn, plan, ["shard"], F.col("size")).repartitionById(max(sum(n_files), 1), file_no)
 
 
 def write_shards(docs: DataFrame, folder: str, shard: Column, text: str = "text") -> DataFrame:
     """Store ``docs`` in a new ``folder``, each row in the shard that ``shard`` names, and return the manifest.
 
     A row's size is the UTF-8 length of its text, none if null, plus 16. A null shard is shard 0.
-    Every row is kept as it is, repeated or not. There is no shuffle: each task writes its own
-    files, so a shard of any size is spread over many.
+    Every row is kept as it is, repeated or not, and an empty table has no files. A shard of any size
+    is spread over files of at most about ``FILE_BYTES``, each written by a task of its own.
     """
     rows = docs.select(
         F.coalesce(shard.cast("int"), F.lit(0)).alias("shard"),
         (F.coalesce(F.octet_length(column(text)), F.lit(0)).cast("bigint") + ROW_OVERHEAD).alias("size"),
         F.struct(*map(column, docs.columns)).alias("row"),
     )
-    return _write_manifest(docs.sparkSession, _write_files(rows, folder), docs.schema, folder)
+    return _write_manifest(_write_files(_in_even_files(rows, text), folder), docs.schema, folder)
 
 
 def read_shards(spark: SparkSession, folder: str) -> DataFrame:
     """A sharded table: ``shard``, ``slot`` from 0 without gaps, ``size``, and the stored columns as ``row``."""
-    files, schema = _read_manifest(spark, folder)
-    filled, places = Counter(), []
-    for file in files:
-        places.append((file.file, file.shard, filled[file.shard]))
-        filled[file.shard] += file.n_rows
-    places = small_table(spark, places, "file string, shard int, first_slot bigint")
-    rows = _read_files(spark, [file.file for file in files], schema).join(F.broadcast(places), "file")
+    rows = _read_files(read_manifest(spark, folder).select("file", "shard", "first_slot"), _row_schema(spark, folder))
     return rows.select("shard", (F.col("first_slot") + F.col("line")).alias("slot"), "size", "row")
 
 
@@ -103,25 +126,42 @@ def _capacities(n_bytes: int, shares: Sequence[float]) -> list[int]:
     return [int(n_bytes * high / edges[-1]) - int(n_bytes * low / edges[-1]) for low, high in pairwise(edges)]
 
 
-def _cuts(files: Sequence[Row], transfers: Sequence[Transfer]) -> dict[str, list[tuple[int, int]]]:
-    """For each file that gives up rows, the byte offsets from which on they belong to each shard.
+def _with_blocks(manifest: DataFrame, transfers: Sequence[Transfer]) -> DataFrame:
+    """Add the ``blocks`` that reach into each file. A shard's transfers take consecutive blocks of its bytes."""
+    blocks = defaultdict(list)
+    for old, new, n_bytes in transfers:
+        start = blocks[old][-1][1] if blocks[old] else 0
+        blocks[old].append((start, start + n_bytes, new))
+    schema = "shard int, blocks array<struct<start:bigint,stop:bigint,shard:int>>"
+    first, stop = F.col("first_byte"), F.col("first_byte") + F.col("n_bytes")
+    own = F.filter("blocks", lambda block: (block["start"] < stop) & (block["stop"] > first))
+    by_shard = small_table(manifest.sparkSession, blocks.items(), schema)
+    return lookup(manifest, by_shard, ["shard"], F.col("file")).withColumn("blocks", own)
 
-    A shard's files lie end to end, the largest first, and its transfers take consecutive blocks of them.
+
+def _last_reached(entries: str, field: str, value: Column) -> Column:
+    return F.element_at(F.filter(entries, lambda entry: entry[field] <= value), -1)["shard"]
+
+
+def _moved_rows(affected: DataFrame, schema: StructType) -> DataFrame:
+    """The rows of the affected files with their new ``shard``.
+
+    Only files that lie in several blocks are measured, and only their sizes are sorted. That gives
+    the first row of each block as a cut, which the texts are then compared with where they lie.
     """
-    blocks, cuts = defaultdict(list), {}
-    for transfer in reversed(transfers):
-        blocks[transfer.old].append([transfer.new, transfer.n_bytes])
-    for file in sorted(files, key=lambda file: -file.n_bytes):
-        own, offset, waiting = [], 0, blocks[file.shard]
-        while offset < file.n_bytes:
-            own.append((offset, waiting[-1][0]))
-            taken = min(waiting[-1][1], file.n_bytes - offset)
-            offset, waiting[-1][1] = offset + taken, waiting[-1][1] - taken
-            if not waiting[-1][1]:
-                waiting.pop()
-        if own != [(0, file.shard)]:
-            cuts[file.file] = own
-    return cuts
+    order = F.struct((-F.col("size")).alias("rank"), "line")
+    in_file = Window.partitionBy("file").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    middle = F.col("first_byte") + F.sum("size").over(in_file) - whole_quotient(F.col("size") + 1, 2)
+    cuts = (
+        _read_files(affected.where(F.size("blocks") > 1).select("file", "first_byte", "blocks"), schema)
+        .withColumn("middle", middle)
+        .groupBy("file", _last_reached("blocks", "start", F.col("middle")).alias("shard"))
+        .agg(F.min(order).alias("first"))
+        .groupBy("file")
+        .agg(F.sort_array(F.collect_list(F.struct("first", "shard"))).alias("cuts"))
+    )
+    targets = affected.select("file", F.get("blocks", 0)["shard"].alias("shard")).join(cuts, "file", "left")
+    return _read_files(targets, schema).withColumn("shard", F.coalesce(_last_reached("cuts", "first", order), "shard"))
 
 
 def reshard(
@@ -138,16 +178,9 @@ def reshard(
     at most half a row at each end. A file is cut with its smallest rows last, and equal sizes in
     their stored order. An empty table, or one that fits already, has nothing rewritten.
     """
-    files, schema = _read_manifest(spark, folder)
-    sizes = Counter()
-    for file in files:
-        sizes[file.shard] += file.n_bytes
-    cuts = _cuts(files, plan_transfers(sizes, _capacities(sizes.total(), shares), zone_of))
-
-    in_file = Window.partitionBy("file").orderBy(F.desc("size"), "line").rowsBetween(Window.unboundedPreceding, 0)
-    middle = F.sum("size").over(in_file) - whole_quotient(F.col("size") + 1, 2)
-    blocks = small_table(spark, cuts.items(), "file string, cuts array<struct<start:bigint,shard:int>>")
-    rows = _read_files(spark, list(cuts), schema).withColumn("middle", middle).join(F.broadcast(blocks), "file")
-    shard = F.element_at(F.filter("cuts", lambda cut: cut["start"] <= F.col("middle")), -1)["shard"]
-    rewritten = _write_files(rows.select(shard.alias("shard"), "size", "row"), new_folder)
-    return _write_manifest(spark, [*(file for file in files if file.file not in cuts), *rewritten], schema, new_folder)
+    manifest, schema = read_manifest(spark, folder), _row_schema(spark, folder)
+    sizes = dict(manifest.groupBy("shard").sum("n_bytes").collect())
+    files = _with_blocks(manifest, plan_transfers(sizes, _capacities(sum(sizes.values()), shares), zone_of))
+    stays = F.col("blocks.shard") == F.array("shard")
+    rewritten = _write_files(_moved_rows(files.where(~stays), schema), new_folder)
+    return _write_manifest(files.where(stays).select(rewritten.columns).union(rewritten), schema, new_folder)

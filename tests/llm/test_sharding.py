@@ -6,9 +6,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from exitcast.llm import sharding
+from exitcast.llm import joins, sharding
 from exitcast.llm.flow import plan_transfers
 from tests.llm.support import rows_of, table, with_clashing_columns
+from tests.test_plans import shuffles
 
 
 def assert_feasible(transfers, sizes, capacities):
@@ -47,8 +48,9 @@ def test_thousands_of_shards_give_up_only_their_surplus():
         plan_transfers(sizes, capacities[:100])
 
 
-@pytest.mark.parametrize("shares", [[1] * 7, [3, 0, 1]])
-def test_only_files_that_give_up_rows_are_rewritten(spark, tmp_path, monkeypatch, shares):
+@pytest.mark.parametrize(("shares", "max_listed_files"), [([1] * 7, 1_000), ([3, 0, 1], 5)])
+def test_only_files_that_give_up_rows_are_rewritten(spark, tmp_path, monkeypatch, shares, max_listed_files):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", max_listed_files)
     monkeypatch.setattr(sharding, "ROWS_PER_FILE", 60)
     rng = random.Random(0)
     docs = table(spark, [(i, "é" * rng.randrange(40)) for i in range(2_000)])
@@ -71,6 +73,16 @@ def test_only_files_that_give_up_rows_are_rewritten(spark, tmp_path, monkeypatch
     assert rewritten <= surplus + 5 * before.n_bytes.max() and sorted(Path(old).rglob("*")) == on_disk
 
 
+def test_files_are_bounded_and_moved_texts_are_not_shuffled(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sharding, "FILE_BYTES", 20_000)
+    docs = spark.range(0, 9_000, numPartitions=20).selectExpr("id", "string(id) AS text")
+    manifest = sharding.write_shards(docs, str(tmp_path), F.expr("int(id % 10 = 0)"))
+    sizes = manifest.toPandas().groupby("shard").n_bytes
+    assert sizes.count().tolist() == [9, 1] and sizes.max().max() < 1.1 * sharding.FILE_BYTES
+    files = sharding._with_blocks(manifest, plan_transfers(sizes.sum().to_dict(), [60_000] * 3))
+    assert shuffles(sharding._moved_rows(files, docs.schema)) == []
+
+
 def test_odd_rows(spark, tmp_path):
     rows = [(1, None), (2, ""), (None, "字"), (3, "x" * 3_000_000), *[(4, "twice")] * 2]
     docs = with_clashing_columns(table(spark, rows))
