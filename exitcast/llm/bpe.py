@@ -4,9 +4,6 @@ A word is a contiguous array of parts beside an array of the merge ranks of adja
 step scans for the lowest rank, deletes that boundary and refreshes the two ranks next to it. Words
 with equally many parts are the rows of one matrix and take their steps together, and each distinct
 word of a batch is merged once.
-
-Letters and digits are those of the installed ``regex``. Only around characters that are newer than
-the Unicode tables of another implementation can the two split words differently.
 """
 
 from __future__ import annotations
@@ -14,6 +11,8 @@ from __future__ import annotations
 import heapq
 import json
 import os
+import re
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 from pathlib import Path
@@ -21,17 +20,15 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from exitcast.functions.columns import column
 from exitcast.llm.batches import batch_function, from_bytes, offsets_of, ranges, raw_bytes, text_of
+from exitcast.llm.word_pattern import FIRST_ASTRAL, word_pattern
 
 DEFAULT_FILE = "byte_bpe_50k.json"
-# The word pattern of byte-level tokenizers.
-WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # The bytes that a white-space character can start with.
 SPACE_LEADS = b"\t\n\v\f\r \xc2\xe1\xe2\xe3"
 # Scanning for the minimum is quadratic, so longer words take the same steps with a heap.
@@ -67,6 +64,8 @@ class Tokenizer:
     added: dict[str, int]
     token_bytes: np.ndarray
     token_offsets: np.ndarray
+    pattern: str
+    basic_plane_pattern: str
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of merging each left part with its right one, or ``NO_MERGE``."""
@@ -144,13 +143,14 @@ class Tokenizer:
 
     def _split_words(self, phrases: Sequence[str]) -> tuple[list[str], np.ndarray]:
         """The words of all phrases, where an added token is one word, and each phrase's offset among them."""
-        find_words = regex.compile(WORD_PATTERN).findall
-        added = regex.compile(f"({'|'.join(map(regex.escape, sorted(self.added, key=len, reverse=True))) or '(?!)'})")
-        leads = {content[0] for content in self.added}
+        find_words, find_basic_words = re.compile(self.pattern).findall, re.compile(self.basic_plane_pattern).findall
+        added = re.compile(f"({'|'.join(map(re.escape, sorted(self.added, key=len, reverse=True))) or '(?!)'})")
+        leads = re.escape("".join(content[0] for content in self.added))
+        is_unusual = re.compile(f"[{leads}{chr(FIRST_ASTRAL)}-{chr(sys.maxunicode)}]").search
         words, offsets = [], [0]
         for phrase in phrases:
-            if leads.isdisjoint(phrase):
-                words += find_words(phrase)
+            if not is_unusual(phrase):
+                words += find_basic_words(phrase)
             else:
                 for index, piece in enumerate(added.split(phrase)):
                     words += [piece] if index % 2 else find_words(piece)
@@ -230,6 +230,8 @@ def load_tokenizer(path: str | None = None) -> Tokenizer:
         added,
         np.frombuffer(b"".join(tokens), np.uint8),
         offsets_of(np.array([len(token) for token in tokens])),
+        word_pattern(),
+        word_pattern(FIRST_ASTRAL),
     )
 
 
@@ -259,7 +261,7 @@ def encode(
 
     The ids are an array, or with ``packed`` little-endian 32-bit integers in one binary value. A
     null or empty text has no tokens. An added token's string becomes that token. Of equal ranks the
-    leftmost merges first. Null keys and repeated rows pass through.
+    leftmost merges first. Null keys and repeated rows pass through, and an empty table gives no rows.
     """
     return _encoded(docs, tokenizer, key, text, packed, decoded=False)
 

@@ -2,8 +2,8 @@ import hashlib
 import json
 import os
 import random
+import re
 import sys
-import unicodedata
 from pathlib import Path
 
 import numpy as np
@@ -44,10 +44,16 @@ def test_random_text_is_encoded_as_the_library_does(own, library):
     assert_same_ids(own, library, ["".join(rng.choices(FRAGMENTS, k=rng.randrange(14))) for _ in range(20_000)])
 
 
-def test_assigned_characters_of_all_planes_end_words_as_in_the_library(own, library):
+def test_characters_of_all_planes_end_words_as_in_the_library(own, library):
     points = [*range(0xD800), *range(0xE000, 0x20000), *range(0x20000, sys.maxunicode, 97)]
-    assigned = [chr(point) for point in points if unicodedata.category(chr(point)) != "Cn"]
-    assert_same_ids(own, library, [f"{character}'s 1{character}'s" for character in assigned])
+    assert_same_ids(own, library, [f"{character}'s 1{character}'s" for character in map(chr, points)])
+
+
+def test_every_code_point_is_in_the_class_that_the_library_has_it_in(own, library):
+    for start in range(0, sys.maxunicode, 0x800):
+        text = "".join(chr(point) for point in range(start, start + 0x800) if not 0xD800 <= point < 0xE000)
+        expected = [span for _, span in library.pre_tokenizer.pre_tokenize_str(f"a{text}1")]
+        assert [word.span() for word in re.finditer(own.pattern, f"a{text}1")] == expected
 
 
 def test_long_words_and_tied_ranks(own, library):
