@@ -102,11 +102,13 @@ def fit_languages(
 ) -> LanguageModel:
     """Fit one naive Bayes classifier per bit to a sample of the documents that have a letter and a language.
 
-    The sample holds at most ``max_examples`` different texts of up to ``max_chars`` characters,
-    shared evenly among the languages. With no such text the model knows no language.
+    The sample holds at most ``max_examples`` different texts, shared evenly among the languages. A
+    longer text than ``max_chars`` teaches with so many characters from its first letter on. With no
+    such document the model knows no language.
     """
     examples = docs.select(text_of(text).alias("text"), column(lang).cast("string").alias("label"))
-    usable = examples.where((F.length("text") <= max_chars) & F.col("text").rlike(r"\p{L}"))
+    skip = F.when(F.length("text") > max_chars, F.length(F.regexp_extract("text", r"\A\P{L}*+", 0))).otherwise(0)
+    usable = examples.where(F.col("text").rlike(r"\p{L}")).withColumn("text", F.substring("text", skip + 1, max_chars))
     texts, labels = collect_examples(balanced_sample(usable, "text", max_examples)[0])
     languages, truth = np.unique(np.array(labels, object), return_inverse=True)
     texts, code = _lowered(texts), codewords(len(languages))
@@ -136,7 +138,8 @@ def identify_languages(
 
     A text is ambiguous unless its score is above ``min_score``. Of equally near codewords the first
     language in alphabetical order wins. A text that is null or has no letter is 'und' with score 0,
-    as is every text if the model knows no language. Null keys and repeated rows pass through.
+    as is every text if the model knows no language. A long text is judged whole. Null keys and
+    repeated rows pass through, and an empty table gives no rows.
     """
     found = docs.select(column(key).alias("key"), _predictor(model, min_score)(text_of(text)).alias("found"))
     return found.select(F.col("key").alias(key), "found.*")

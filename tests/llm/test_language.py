@@ -1,3 +1,5 @@
+import re
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -39,6 +41,25 @@ def test_short_unseen_texts_are_identified_whatever_their_neighbours(model):
     assert model.predict(pa.array(texts[30:31])).to_pylist() == [pytest.approx(found[30])]
 
 
+def test_a_score_equals_its_definition(model):
+    for text in ["Ka", "ré, ein 12 ми", "kalo eau", "x"]:
+        letters = re.sub(rb"[^a-z\x80-\xff]+", b" ", f" {text} ".lower().encode())
+        grams = [letters[at : at + n] for n in range(1, language.ORDERS + 1) for at in range(len(letters) - n + 1)]
+        buckets = [int.from_bytes(gram) * 0x9E3779B1 % 2**32 >> 32 - language.BUCKET_BITS for gram in grams]
+        margins = model.weights[buckets].sum(axis=0)
+        losses = (model.trust * np.log1p(np.exp(-model.code * margins))).sum(axis=1)
+        closeness = np.exp(-losses * len(margins))
+        found = model.predict(pa.array([text]))[0].as_py()
+        assert found["lang_pred"] == model.languages[closeness.argmax()]
+        assert found["score"] == pytest.approx(closeness.max() / closeness.sum(), abs=1e-5)
+
+
+def test_a_language_with_only_long_texts_is_learnt(spark):
+    docs = table(spark, [(1, "1 " * 400 + prose(0, 500, "bb"), "bb"), (2, prose(0, 500), "aa")], LABELLED)
+    found = language.identify_languages(docs, language.fit_languages(docs, max_chars=300))
+    assert rows_of(found.select("doc_id", "lang_pred")) == [(1, "bb"), (2, "aa")]
+
+
 def test_odd_rows(spark, model):
     mostly_late = f"{prose(1, 20_000, 'aa')} {prose(1, 60_000, 'dd')}"
     rows = [(1, None), (2, ""), (3, "12 — €?"), (4, mostly_late), (None, "привет мира"), *[(5, "ungein berkeit")] * 2]
