@@ -1,14 +1,17 @@
-"""Read HTML into a flat tree of block elements and text blocks, and describe each node by numbers."""
+"""Read HTML into a flat tree of elements and runs of text, and describe each node by numbers."""
 
 from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Iterable, Mapping
 
 import numpy as np
 
-# Families of block elements, and of words in class, id and role attributes. Each is a feature.
+from exitcast.llm.element_names import naming_odds
+
+# Families of block elements. Each is a feature.
 TAG_FAMILIES = {
     "article": "article main",
     "chrome": "nav menu footer aside dialog",
@@ -20,18 +23,16 @@ TAG_FAMILIES = {
     "table": "table caption thead tbody tfoot tr td th",
     "box": "div section center details summary",
 }
-TOKEN_FAMILIES = {
-    "content": "article content entry main post story text body prose",
-    "menu": "nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar search login",
-    "frame": "header masthead banner topbar footer contentinfo copyright legal",
-    "side": "sidebar side aside complementary widget related recommended popular share social tags",
-    "notice": "cookie cookies consent gdpr notice alert popup modal newsletter subscribe signup",
-    "advert": "ad ads adv advert advertisement sponsor sponsored promo",
-    "comment": "comment comments reply replies respond discussion feedback",
-}
 # Elements whose content is never shown as text, and the empty ones that end a text block.
 UNSHOWN = frozenset("script style title textarea noscript template iframe svg select".split())
 RULES = frozenset(("hr",))
+# Elements that are never nodes: those that have no content, and those that hold the whole page.
+PASSED_OVER = frozenset("area base col embed img input link meta param source track wbr html head body".split())
+# What can lie between two runs of text. Where runs are dropped, the widest of their breaks stays.
+BREAKS = ("", " ", "\n\n")
+NO_BREAK, SPACE_BREAK, BLOCK_BREAK = range(len(BREAKS))
+# Names with log-odds beyond this mark their element as content or as boilerplate.
+MARK_ODDS = 1.5
 # Open elements that a start tag closes, since their end tags are optional.
 CLOSED_BY = {
     "li": ("li",),
@@ -42,7 +43,7 @@ CLOSED_BY = {
     "tr": ("td", "th", "tr"),
 }
 
-FLAGS = (*TAG_FAMILIES, *(f"{name}_token" for name in TOKEN_FAMILIES), "hidden", "text")
+FLAGS = (*TAG_FAMILIES, "inline", "hidden", "text")
 MEASURES = (
     "depth",
     "n_chars",
@@ -63,7 +64,9 @@ MEASURES = (
     "holds_article",
     "holds_heading",
     "page_has_article",
-    "boilerplate_marks",
+    "holds_title",
+    "naming_odds",
+    "own_mark",
     "boilerplate_marks_above",
     "innermost_mark",
     "content_marked_share",
@@ -74,9 +77,8 @@ FEATURES = (*FLAGS, *(f"inside_{name}" for name in FLAGS[:-1]), *MEASURES)
 
 _BIT = {name: 1 << bit for bit, name in enumerate(FLAGS)}
 _TAG_BITS = {tag: _BIT[name] for name, tags in TAG_FAMILIES.items() for tag in tags.split()}
-_TOKEN_BITS = {token: _BIT[f"{name}_token"] for name, tokens in TOKEN_FAMILIES.items() for token in tokens.split()}
-_CONTENT = _BIT["article"] | _BIT["content_token"]
-_BOILERPLATE = sum(_BIT[name] for name in FLAGS if name in ("chrome", "form", "hidden") or "token" in name) & ~_CONTENT
+_BOILERPLATE = _BIT["chrome"] | _BIT["form"] | _BIT["hidden"]
+_TITLE = 1 << len(FLAGS)
 
 # Every branch also ends at the end of the page, so damaged markup is read in linear time.
 _MARKUP = re.compile(
@@ -85,87 +87,134 @@ _MARKUP = re.compile(
     r"|<[!?/][^>]*+>?",
     re.DOTALL,
 )
-_NAMING = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
-_TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s*=|\s*$)|display:\s*none|aria-hidden=.?true""", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _END_OF = {tag: re.compile(rf"</{tag}(?![\w-])[^>]*+>?|\Z", re.IGNORECASE) for tag in UNSHOWN}
 
 
-def _attribute_bits(attributes: str) -> int:
-    bits = _BIT["hidden"] if _HIDDEN.search(attributes) else 0
-    for token in _TOKEN.findall(" ".join(_NAMING.findall(attributes))):
-        bits |= _TOKEN_BITS.get(token.lower(), 0)
-    return bits
+def _described(tag: str, attributes: str) -> tuple[str, bool]:
+    """An element's names from its class, id, role and custom tag, and whether it is hidden."""
+    values = {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(attributes))}
+    names = [values[name] for name in ("class", "id", "role") if name in values] + [tag] * ("-" in tag)
+    is_hidden = "hidden" in values or values.get("aria-hidden") == "true"
+    return " ".join(names), is_hidden or bool(_HIDING_STYLE.search(values.get("style", "")))
 
 
 class Forest:
     """The nodes of several pages in document order. A page's root is its own parent.
 
-    Inline elements are not nodes: the text between two block tags is one leaf, with character
-    references decoded and white space collapsed.
+    Block elements are nodes, and so is any other element that has a name or is hidden. The text
+    between the tags of two nodes is one leaf, with character references decoded and white space collapsed.
     """
 
     def __init__(self, pages: Iterable[str]) -> None:
         self.texts: list[str] = []
-        # Per node: parent, root, depth, own flags, flags of its ancestors, the innermost mark on its
-        # path (1 for content, -1 for boilerplate), linked characters, and tags.
+        self.namings: list[str] = []
+        # Per node: parent, root, depth, own flags, flags of its ancestors, the break before it, linked
+        # characters, and tags.
         self._rows: list[tuple[int, ...]] = []
         for page in pages:
             self._read(page)
         columns = np.array(self._rows, np.int64).reshape(-1, 8).T
-        self.parents, self.roots, self.depths, self.flags, self.inherited, self.marks, self.linked, self.tags = columns
+        self.parents, self.roots, self.depths, self.flags, self.inherited, self.breaks, self.linked, self.tags = columns
 
-    def _add(self, parent: int, flags: int, text: str = "", linked: int = 0, tags: int = 1) -> int:
-        _, root, depth, own, inherited, mark, _, _ = self._rows[parent]
-        mark = -1 if flags & _BOILERPLATE else 1 if flags & _CONTENT else mark
-        self._rows.append((parent, root, depth + 1, flags, own | inherited, mark, linked, tags))
+    def _add(self, parent: int, flags: int, naming: str, text: str = "", facts: tuple = (NO_BREAK, 0, 1)) -> int:
+        _, root, depth, own, inherited, *_ = self._rows[parent]
+        self._rows.append((parent, root, depth + 1, flags, own | inherited, *facts))
         self.texts.append(text)
+        self.namings.append(naming)
         return len(self._rows) - 1
 
     def _read(self, page: str) -> None:
         root = len(self._rows)
-        self._rows.append((root, root, 0, 0, 0, 0, 0, 1))
+        self._rows.append((root, root, 0, 0, 0, NO_BREAK, 0, 1))
         self.texts.append("")
-        opened, n_open = [("", root)], dict.fromkeys(_TAG_BITS, 0)
-        pieces, position, linked, is_link = [], 0, 0, False
+        self.namings.append("")
+        # Each open element's tag and node, and the place in this list of the innermost block around it.
+        opened, places = [("", root, 0)], defaultdict(list)
+        pieces, position, linked, is_link, widest = [], 0, 0, False, BLOCK_BREAK
 
-        def end_block() -> None:
-            nonlocal linked
-            if text := " ".join("".join(pieces).split()):
-                self._add(opened[-1][1], _BIT["text"], text, min(linked, len(text)), len(pieces) - 1)
+        def end_run(next_break: int = NO_BREAK) -> None:
+            nonlocal linked, widest
+            raw = "".join(pieces)
+            if text := " ".join(raw.split()):
+                facts = max(widest, raw[0].isspace()), min(linked, len(text)), len(pieces) - 1
+                self._add(opened[-1][1], _BIT["text"], "", text, facts)
+            widest, linked = max(NO_BREAK if text else widest, raw[-1:].isspace(), next_break), 0
             pieces.clear()
-            linked = 0
 
-        def close() -> str:
-            n_open[name := opened.pop()[0]] -= 1
-            return name
+        def begin(tag: str, node: int, block_place: int) -> None:
+            places[tag].append(len(opened))
+            opened.append((tag, node, block_place))
+
+        def close_from(place: int) -> None:
+            while len(opened) > place:
+                places[opened.pop()[0]].pop()
+
+        def read_block(tag: str, attributes: str) -> None:
+            ended = CLOSED_BY.get(tag, ()) if tag in ("button", "label") else ("p", *CLOSED_BY.get(tag, ()))
+            while opened[opened[-1][2]][0] in ended:
+                close_from(opened[-1][2])
+            if tag not in RULES:
+                naming, is_hidden = _described(tag, attributes) if attributes else ("", False)
+                flags = _TAG_BITS[tag] | _BIT["hidden"] * is_hidden | _TITLE * (tag == "h1")
+                begin(tag, self._add(opened[-1][1], flags, naming), len(opened))
+
+        def read_inline(tag: str, attributes: str) -> None:
+            (naming, is_hidden), (_, parent, block_place) = _described(tag, attributes), opened[-1]
+            if naming or is_hidden:
+                end_run()
+                begin(tag, self._add(parent, _BIT["inline"] | _BIT["hidden"] * is_hidden, naming), block_place)
+            elif places[tag]:
+                # It is no node, but its end tag must not close the one that is.
+                begin(tag, parent, block_place)
 
         while True:
             markup = _MARKUP.search(page, position)
             pieces.append(html.unescape(page[position : markup.start() if markup else None]))
             linked += is_link * len(pieces[-1])
             if not markup:
-                return end_block()
+                return end_run()
             position, (is_end, tag, attributes) = markup.end(), markup.groups("")
-            if (tag := tag.lower()) in _TAG_BITS or tag in RULES:
-                end_block()
-                if is_end:
-                    while n_open.get(tag) and close() != tag:
-                        pass
-                    continue
-                ended = CLOSED_BY.get(tag, ()) if tag in ("button", "label") else ("p", *CLOSED_BY.get(tag, ()))
-                while opened[-1][0] in ended:
-                    close()
-                if tag not in RULES:
-                    n_open[tag] += 1
-                    flags = _TAG_BITS[tag] | (_attribute_bits(attributes) if attributes else 0)
-                    opened.append((tag, self._add(opened[-1][1], flags)))
-            elif tag == "a":
+            if (tag := tag.lower()) == "a":
                 is_link = not is_end
+            if tag in _TAG_BITS or tag in RULES:
+                end_run(BLOCK_BREAK)
+                if not is_end:
+                    read_block(tag, attributes)
+                elif places[tag]:
+                    close_from(places[tag][-1])
             elif tag == "br":
                 pieces.append(" ")
-            elif tag in UNSHOWN and not is_end and not attributes.endswith("/"):
+            elif tag in PASSED_OVER or attributes.endswith("/"):
+                continue
+            elif tag in UNSHOWN and not is_end:
                 position = _END_OF[tag].search(page, position).end()
+            elif not is_end:
+                read_inline(tag, attributes)
+            elif places[tag] and (place := places[tag][-1]) > opened[-1][2]:
+                if opened[place - 1][1] != opened[-1][1]:
+                    end_run()
+                close_from(place)
+
+    def kept_texts(self, is_kept: np.ndarray) -> list[str]:
+        """For each page, its kept runs of text with the breaks between them."""
+        pages, widest, columns = [], NO_BREAK, (self.depths.tolist(), self.breaks.tolist(), is_kept.tolist())
+        for text, depth, own_break, stays in zip(self.texts, *columns, strict=True):
+            widest = max(widest, own_break)
+            if depth == 0:
+                pages.append([])
+            elif text and stays:
+                pages[-1] += BREAKS[widest], text
+                widest = NO_BREAK
+        return ["".join(pieces[1:]) for pieces in pages]
+
+    def _inherit(self, own_marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The innermost mark on each node's path, and the number of boilerplate marks on it."""
+        marks, counts = own_marks.tolist(), (own_marks < 0).tolist()
+        for node, parent in enumerate(self.parents.tolist()):
+            marks[node], counts[node] = marks[node] or marks[parent], counts[node] + counts[parent]
+        return np.array(marks), np.array(counts)
 
     def subtree_sums(self, values: np.ndarray) -> np.ndarray:
         """For one row of values per measure, each node's sum over itself and its descendants."""
@@ -175,18 +224,31 @@ class Forest:
         running = np.pad(np.cumsum(values, axis=1), ((0, 0), (1, 0)))
         return running[:, ends] - running[:, :-1]
 
-    def features(self) -> np.ndarray:
-        """One row per node, with the columns of ``FEATURES``."""
+    def features(self, token_weights: Mapping[int, float]) -> np.ndarray:
+        """One row per node, with the columns of ``FEATURES``. A run of text is measured as its whole block."""
         parents, roots, nodes = self.parents, self.roots, np.arange(len(self.texts))
         own_chars = np.fromiter(map(len, self.texts), np.int64, len(nodes))
         own_stops = [text.count(".") + text.count(",") for text in self.texts]
-        kinds = [self.flags & _BIT[name] > 0 for name in ("text", "article", "heading")]
-        by_mark = own_chars * (self.marks > 0), own_chars * (self.marks < 0)
-        own = np.array([own_chars, *by_mark, own_stops, self.linked, self.tags, *kinds], np.int64)
-        chars, marked_chars, boilerplate_chars, stops, linked, tags, blocks, articles, headings = self.subtree_sums(own)
-        total = np.maximum(chars, 1)
+        is_text, is_inline, *kinds = (self.flags & _BIT[name] > 0 for name in ("text", "inline", "article", "heading"))
+        starts_block = self.breaks == BLOCK_BREAK
+        own = [own_chars, own_stops, self.linked, self.tags, starts_block, *kinds, self.flags & _TITLE > 0]
+        sums, block_of = self.subtree_sums(np.array(own, np.int64)), np.cumsum(starts_block)[is_text]
+        for measure in sums[:5]:
+            measure[is_text] = np.bincount(block_of, measure[is_text])[block_of]
+        chars, stops, linked, tags, blocks, articles, headings, titles = sums
+        total, prose = np.maximum(chars, 1), chars - linked
         link_density, chars_per_block = linked / total, chars / np.maximum(blocks, 1)
 
+        odds_of = {naming: naming_odds(naming, token_weights) for naming in set(self.namings)}
+        odds = np.array([odds_of[naming] for naming in self.namings])
+        # What holds a title and much of the prose is no boilerplate, whatever else it is called.
+        is_frame = (titles > 0) & (blocks > 2) & (3 * prose > prose[roots])
+        odds[is_frame] = np.maximum(odds[is_frame], 0)
+        is_boilerplate = (self.flags & _BOILERPLATE > 0) | (odds < -MARK_ODDS)
+        own_marks = np.where(is_boilerplate, -1, kinds[0] | (odds > MARK_ODDS) & ~is_inline)
+        marks, marks_above = self._inherit(own_marks)
+        marked_chars, boilerplate_chars = self.subtree_sums(own_chars * [marks > 0, marks < 0])
+
         family_sizes = np.bincount(parents, minlength=len(nodes))
         by_parent = parents.argsort(kind="stable")
         place = np.empty(len(nodes))
@@ -212,9 +274,11 @@ class Forest:
             articles > 0,
             headings > 0,
             articles[roots] > 0,
-            np.bitwise_count(self.flags & _BOILERPLATE),
-            np.bitwise_count((self.flags | self.inherited) & _BOILERPLATE),
-            self.marks,
+            titles > 0,
+            odds,
+            own_marks,
+            marks_above,
+            marks,
             marked_chars / total,
             marked_chars[roots] / total[roots],
             boilerplate_chars / total,

@@ -14,18 +14,27 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from exitcast.errors import MissingClassError
 from exitcast.functions.columns import column
 from exitcast.llm.batches import batch_function, text_of
-from exitcast.llm.dom import FEATURES, Forest
-from exitcast.runtime import cached
+from exitcast.llm.dom import BLOCK_BREAK, BREAKS, FEATURES, Forest
+from exitcast.llm.element_names import fit_tokens
+from exitcast.llm.joins import unused_name
+from exitcast.runtime import cached, small_table
+from exitcast.sources.storage import literal, write_table
 
-BLOCK_SEPARATOR = "\n\n"
 SLICE_BYTES = 1 << 20
 PAGES_PER_PARTITION = 2_000
+PAGES_AT_ONCE = 100
+
+_RESULTS = ("text", "n_chars")
+_STORED = (
+    "features array<array<bigint>>, thresholds array<array<double>>, leaves array<array<double>>,"
+    " token_weights map<bigint,double>"
+)
 
 
 def decode_tree(parents: np.ndarray, log_odds: np.ndarray) -> np.ndarray:
@@ -45,11 +54,12 @@ def decode_tree(parents: np.ndarray, log_odds: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Extractor:
-    """Boosted trees as complete binary heaps, one per row: node n has the children 2n and 2n + 1."""
+    """The weights of name tokens, and boosted trees as binary heaps: node n has the children 2n and 2n + 1."""
 
     features: np.ndarray
     thresholds: np.ndarray
     leaves: np.ndarray
+    token_weights: dict[int, float]
 
     def log_odds(self, rows: np.ndarray) -> np.ndarray:
         """For each row of node features, the log-odds that the node holds main text."""
@@ -64,17 +74,22 @@ class Extractor:
     def extract(self, pages: pa.Array) -> pa.Array:
         """The main text of each page."""
         forest = Forest(pages.to_pylist())
-        is_kept = decode_tree(forest.parents, self.log_odds(forest.features()))
-        blocks: list[list[str]] = []
-        for node in np.flatnonzero(is_kept).tolist():
-            if forest.depths[node] == 0:
-                blocks.append([])
-            elif forest.texts[node]:
-                blocks[-1].append(forest.texts[node])
-        return pa.array(map(BLOCK_SEPARATOR.join, blocks), pa.string())
+        is_kept = decode_tree(forest.parents, self.log_odds(forest.features(self.token_weights)))
+        return pa.array(forest.kept_texts(is_kept), pa.string())
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the extractor as a Parquet table of one row, in place of an earlier one."""
+        trees = self.features.tolist(), self.thresholds.tolist(), self.leaves.tolist()
+        write_table(small_table(spark, [(*trees, self.token_weights)], _STORED).coalesce(1), path)
+
 
+def load_extractor(spark: SparkSession, path: str) -> Extractor:
+    """The extractor that :meth:`Extractor.save` stored."""
+    *trees, token_weights = spark.read.schema(_STORED).parquet(literal(path)).first()
+    return Extractor(*map(np.array, trees), token_weights)
 
-def _exported(model: GBTClassificationModel, depth: int) -> Extractor:
+
+def _exported(model: GBTClassificationModel, depth: int, token_weights: dict[int, float]) -> Extractor:
     """The trees of an MLlib model. PySpark has no accessor for their nodes, so they come from the JVM."""
     shape = (model.getNumTrees, 1 << depth)
     features, thresholds, leaves = np.zeros(shape, np.int64), np.full(shape, np.inf), np.zeros(shape)
@@ -89,22 +104,58 @@ def _exported(model: GBTClassificationModel, depth: int) -> Extractor:
                 split = node.split()
                 features[index, number], thresholds[index, number] = split.featureIndex(), split.threshold()
                 pending += [(2 * number, node.leftChild()), (2 * number + 1, node.rightChild())]
-    return Extractor(features, thresholds, leaves)
-
-
-def _labelled_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, len(batch), 100):
-            pages = batch.slice(start, 100)
-            forest = Forest(pages["html"].to_pylist())
-            wanted = [set(text.split(BLOCK_SEPARATOR)) - {""} for text in pages["main_text"].to_pylist()]
-            page_of = np.cumsum(forest.depths == 0) - 1
-            is_main = [text in wanted[page] for text, page in zip(forest.texts, page_of, strict=True)]
-            labels = forest.subtree_sums(np.array([is_main]))[0] > 0
-            rows = pa.FixedSizeListArray.from_arrays(forest.features().ravel(), len(FEATURES))
+    return Extractor(features, thresholds, leaves, token_weights)
+
+
+def _main_runs(texts: list[str], wanted: set[str]) -> list[bool]:
+    """Which runs of a block make up one of the wanted blocks, if some do. No text has white space."""
+    if "".join(texts) in wanted or len(texts) == 1:
+        return ["".join(texts) in wanted] * len(texts)
+    for rest in sorted((block for block in wanted if block.startswith(tuple(texts))), key=len, reverse=True):
+        is_used = []
+        for text in texts:
+            is_used.append(rest.startswith(text))
+            rest = rest.removeprefix(text)
+        if not rest:
+            return is_used
+    return [False] * len(texts)
+
+
+def _labelled_forests(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Forest, np.ndarray]]:
+    """Some pages at a time, and whether each of their nodes holds main text."""
+    for pages in (batch.slice(at, PAGES_AT_ONCE) for batch in batches for at in range(0, len(batch), PAGES_AT_ONCE)):
+        forest, main_texts = Forest(pages["html"].to_pylist()), pages["main_text"].to_pylist()
+        wanted = [{"".join(block.split()) for block in text.split(BREAKS[BLOCK_BREAK])} for text in main_texts]
+        page_of, is_main = np.cumsum(forest.depths == 0) - 1, np.zeros(len(forest.texts), bool)
+        leaves = np.flatnonzero(list(map(bool, forest.texts)))
+        for block in np.split(leaves, np.flatnonzero(forest.breaks[leaves] == BLOCK_BREAK))[1:]:
+            texts = ["".join(forest.texts[leaf].split()) for leaf in block]
+            is_main[block] = _main_runs(texts, wanted[page_of[block[0]]])
+        yield forest, forest.subtree_sums(is_main[None])[0] > 0
+
+
+def _fit_names(sample: DataFrame) -> dict[int, float]:
+    """Weigh name tokens by the elements at which main text and the rest part: those whose parent holds some."""
+
+    def named_elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for forest, labels in _labelled_forests(batches):
+            yield pa.record_batch({"naming": forest.namings, "is_main": labels}).filter(labels[forest.parents])
+
+    elements = sample.mapInArrow(named_elements, "naming string, is_main boolean")
+    counts = elements.groupBy("naming").agg(F.count_if("is_main"), F.count("*")).toArrow().sort_by("naming")
+    return fit_tokens(counts[0].to_pylist(), counts[1].to_numpy(), counts[2].to_numpy())
+
+
+def _labelled_nodes(sample: DataFrame, token_weights: dict[int, float]) -> DataFrame:
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for forest, labels in _labelled_forests(batches):
+            rows = pa.FixedSizeListArray.from_arrays(forest.features(token_weights).ravel(), len(FEATURES))
             nodes = pa.record_batch([rows.cast(pa.list_(pa.float32())), labels.astype(float)], ["features", "label"])
             yield nodes.filter(forest.depths > 0)
 
+    nodes = sample.mapInArrow(describe, "features array<float>, label double")
+    return nodes.withColumn("features", array_to_vector("features"))
+
 
 def fit_extractor(
     pages: DataFrame,
@@ -114,7 +165,7 @@ def fit_extractor(
     n_trees: int = 16,
     depth: int = 6,
 ) -> Extractor:
-    """Fit MLlib's boosted trees to at most ``max_pages`` distinct pages whose main text is known.
+    """Fit name tokens and MLlib's boosted trees to at most ``max_pages`` distinct pages whose main text is known.
 
     A node is positive if it holds one of the blocks of ``main_text``, which blank lines separate.
     Pages are picked by their hash, and a null is an empty text. The pages must show both kinds of node.
@@ -123,13 +174,13 @@ def fit_extractor(
     order = F.xxhash64("html", "main_text")
     # Boosting runs many short jobs over the sample, so it gets few partitions, whatever the session's setting.
     sample = sample.orderBy(order).limit(max_pages).repartition(-(-max_pages // PAGES_PER_PARTITION))
-    sample = sample.sortWithinPartitions(order)
-    nodes = sample.mapInArrow(_labelled_nodes, "features array<float>, label double")
-    with cached(nodes.withColumn("features", array_to_vector("features"))) as examples:
-        if examples.agg(F.min("label") < F.max("label")).first()[0] is not True:
-            raise MissingClassError("Training needs pages with both main text and other nodes")
-        trees = GBTClassifier(maxIter=n_trees, maxDepth=depth, stepSize=0.4, minInstancesPerNode=5, seed=0)
-        return _exported(trees.fit(examples), depth)
+    with cached(sample.sortWithinPartitions(order)) as sample:
+        token_weights = _fit_names(sample)
+        with cached(_labelled_nodes(sample, token_weights)) as examples:
+            if examples.agg(F.min("label") < F.max("label")).first()[0] is not True:
+                raise MissingClassError("Training needs pages with both main text and other nodes")
+            trees = GBTClassifier(maxIter=n_trees, maxDepth=depth, stepSize=0.4, minInstancesPerNode=5, seed=0)
+            return _exported(trees.fit(examples), depth, token_weights)
 
 
 def extract_main_text(
@@ -139,7 +190,9 @@ def extract_main_text(
 
     Blocks come in page order with a blank line between them. A null page, or one without main
     text, gives an empty text. Unclosed and stray tags are tolerated, at any depth of nesting. Null
-    keys and repeated rows pass through.
+    keys and repeated rows pass through, and an empty table gives no rows. A kept column that is
+    called ``text`` or ``n_chars`` gets an underscore in front.
     """
     text = batch_function(extractor.extract, "string", SLICE_BYTES)(text_of(html))
-    return pages.select(*map(column, keep), text.alias("text")).withColumn("n_chars", F.length("text").cast("bigint"))
+    kept = (column(name).alias(unused_name(pages, name) if name.lower() in _RESULTS else name) for name in keep)
+    return pages.select(*kept, text.alias("text")).withColumn("n_chars", F.length("text").cast("bigint"))

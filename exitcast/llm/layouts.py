@@ -13,27 +13,36 @@ import string
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# For each part of a page: its semantic element, and class names that sites give it.
+# For each part of a page: its semantic element, and words that sites name it by.
 PARTS = {
-    "menu": ("nav", "nav", "navbar", "main-menu", "main-nav", "breadcrumbs", "pagination"),
-    "masthead": ("header", "header", "site-header", "masthead", "topbar", "banner"),
-    "footer": ("footer", "footer", "site-footer", "copyright", "legal", "post-footer"),
-    "sidebar": ("aside", "sidebar", "widget", "related-content", "popular", "related", "share"),
-    "notice": ("dialog", "cookie-banner", "consent", "notice", "modal-content", "newsletter"),
-    "advert": ("aside", "ad", "ads", "ad-slot", "advert", "sponsored-content", "promo"),
-    "form": ("form", "search", "subscribe", "login", "signup"),
-    "comments": ("section", "comments", "post-comments", "comment-list", "discussion", "replies"),
-    "article": ("article", "content", "post", "entry-content", "article-body", "story", "main"),
+    "menu": ("nav", "nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar skip"),
+    "masthead": ("header", "header site-header masthead topbar banner branding logo"),
+    "footer": ("footer", "footer copyright legal contentinfo colophon disclaimer"),
+    "sidebar": (
+        "aside",
+        "sidebar side aside rail complementary widget related recommended popular trending share sharing social tags",
+    ),
+    "notice": ("dialog", "cookie cookies consent gdpr notice alert dialog popup modal overlay newsletter paywall"),
+    "advert": ("aside", "ad ad ads ads adv advert advertisement adslot adsbox sponsor sponsored promo promotion"),
+    "form": ("form", "search subscribe login signup register"),
+    "comments": ("section", "comment comments comments discussion disqus reply replies respond responses feedback"),
+    "article": ("article", "content post entry article story main blog news prose text body"),
 }
-BODY_WRAPPERS = ("<div>{}</div>", "<section>{}</section>", '<div class="text">{}</div>')
-PAGE_WRAPPERS = (
-    "{}",
-    "{}",
-    "<div>{}</div>",
-    "<main>{}</main>",
-    '<div id="content">{}</div>',
-    '<div class="has-sidebar">{}</div>',
+# Words that say nothing by themselves: around a telling word, or as names of their own.
+PREFIXES = "site page main post entry article story global top bottom inline user reader js".split()
+SUFFIXES = (
+    "wrap wrapper container box bar area list section block inner content body text thread slot left right".split()
 )
+NEUTRAL_NAMES = "row col container wrapper inner clearfix grid flex card large small active module item block".split()
+# Names within an article: of its title and the element around that, of its blocks, and of inline elements.
+TITLE_NAMES = "title headline heading entry-title post-title".split()
+TITLE_BOX_NAMES = "entry-header post-header article-header story-header content-header post-head hero".split()
+BLOCK_NAMES = "lead intro paragraph summary standfirst note quote caption subhead description dropcap".split()
+INLINE_NAMES = "highlight link external term name date number footnote reference code math emphasis bold".split()
+INLINE_TAGS = "span span span em strong code sup time mark ins small".split()
+# What an article or its wrapper says about itself with a word of another part.
+QUALIFIERS = "has-{} with-{} no-{} tag-{} category-{} {}-open {}-enabled".split()
+HIDINGS = ('style="display:none"', "hidden", 'aria-hidden="true"')
 SEMANTIC, NAMED, BARE = "semantic", "named", "bare"
 
 
@@ -61,8 +70,28 @@ class _Page:
     def several(self, make, low: int, high: int) -> str:
         return "".join(make() for _ in range(self.random.randint(low, high)))
 
+    def named(self, names: list[str], probability: float) -> str:
+        """Now and then a class attribute, with one of these names or a meaningless one."""
+        if not self.chance(probability):
+            return ""
+        name = self.random.choice([*self.random.choices(names, k=2), self.random.choice(NEUTRAL_NAMES), self.words(0)])
+        return f' class="{name}"'
+
+    def word_of(self, part: str) -> str:
+        return self.random.choice(PARTS[part][1].split())
+
+    def name_of(self, part: str) -> str:
+        """A telling name in one of the usual spellings, at times among others."""
+        prefix, suffix = self.random.choice(PREFIXES), self.random.choice(SUFFIXES)
+        prefixes = [prefix] * self.chance(0.25 * (part != "masthead"))
+        words = [*prefixes, self.word_of(part), *[suffix] * self.chance(0.35)]
+        names = [self.random.choices(["-", "_", ""], [6, 1, 1])[0].join(words)]
+        if part == "article" and self.chance(0.3):
+            names.append(self.random.choice(QUALIFIERS).format(self.word_of(self.random.choice(list(PARTS)))))
+        return " ".join(names + [self.random.choice(NEUTRAL_NAMES)] * self.chance(0.25))
+
     def link(self, typical: float = 1) -> str:
-        return f'<a href="/">{self.words(typical)}</a> '
+        return f'<a href="/"{self.named(["link", "item"], 0.15)}>{self.words(typical)}</a> '
 
     def links(self, typical: float = 1) -> str:
         if self.chance(0.3):
@@ -76,13 +105,21 @@ class _Page:
     def wrap(self, part: str, inner: str, is_marked: bool = False) -> str:
         if self.is_grid and part != "form" and not is_marked:
             return f"<tr><td>{inner}</td></tr>"
-        element, *names = PARTS[part]
         has_element = self.style == SEMANTIC and self.chance(0.3 if part in ("notice", "advert") else 0.9)
-        tag = element if has_element or part == "form" else "div"
-        is_named = self.chance(0.3) if tag not in ("div", "section") else self.style != BARE or is_marked
-        name = self.random.choice(names) if is_named else f"c{self.random.randrange(99)}"
+        tag = PARTS[part][0] if has_element or part == "form" else "div"
+        is_named = self.chance(0.4) if tag not in ("div", "section") else self.style != BARE or is_marked
+        if tag == "div" and is_named and self.chance(0.15):
+            custom = f"{self.word_of(part)}-{self.random.choice(SUFFIXES)}"
+            tag = custom if part == "article" else self.random.choice([custom, "span", "ins", "ul"])
+            is_named, inner = tag != custom or self.chance(0.5), f"{inner}<hr>"
+        name = self.name_of(part) if is_named else self.random.choice([f"c{self.random.randrange(99)}", *NEUTRAL_NAMES])
         return f'<{tag} {self.random.choice(["class", "id"])}="{name}">{inner}</{tag}>'
 
+    def enclose(self, inner: str, tag: str) -> str:
+        """One more element around main text."""
+        name = self.random.choice(QUALIFIERS).format("sidebar") if self.chance(0.3) else self.name_of("article")
+        return f"<{tag}{self.named([name], 0.7)}>{inner}</{tag}>"
+
     def comment(self, is_marked: bool = False) -> str:
         tag = self.random.choice(["div", "div", "li", "article", "p"])
         name = self.random.choice([' class="comment"', ' class="comment-body"', *[""] * (not is_marked)])
@@ -109,14 +146,32 @@ class _Page:
             "hidden": lambda: self.prose(20),
         }[part]()
         if part == "hidden":
-            return f'<div style="display:none">{inner}</div>'
+            return f"<div {self.random.choice(HIDINGS)}{self.named(BLOCK_NAMES, 0.5)}>{inner}</div>"
         return self.wrap(part, inner, is_marked or part == "comments")
 
+    def aside(self) -> str:
+        """An inline element that is no part of the text around it."""
+        tag, part = self.random.choice(INLINE_TAGS), self.random.choice(["advert", "advert", "sidebar", "notice"])
+        attributes = self.random.choice(HIDINGS) if self.chance(0.2) else f'class="{self.name_of(part)}"'
+        return f" <{tag} {attributes}>{self.link(2) if self.chance(0.3) else self.words(5)}</{tag}>"
+
     def block(self, tag: str, typical: float, spread: float = 0.6) -> str:
-        text, linked = self.words(typical, spread), self.words(1) if self.chance(0.15) else ""
-        self.blocks.append(f"{text} {linked}".strip())
-        inner = f'{text} <a href="/">{linked}</a>' if linked else self.random.choice([text, text, f"<b>{text}</b>"])
-        return f"<{tag}>{inner}</{tag}>" if tag else f"{inner}<hr>"
+        texts = [self.words(typical, spread)]
+        inner = self.random.choice(["{}", "{}", "<b>{}</b>"]).format(texts[0])
+        if self.chance(0.04):
+            inner = f"<span{self.named(BLOCK_NAMES, 1)}>{inner}</span>"
+        while self.chance(0.25):
+            texts.append(self.words(2))
+            inline = self.random.choice(["a", self.random.choice(INLINE_TAGS)])
+            inner += f" <{inline}{self.named(INLINE_NAMES, 0.6)}>{texts[-1]}</{inline}>"
+            if self.chance(0.5):
+                texts.append(self.words(typical / 2))
+                inner += f" {texts[-1]}"
+        if self.chance(0.04):
+            inner += self.aside()
+        self.blocks.append(" ".join(texts))
+        name = self.named(TITLE_NAMES if tag == "h1" else BLOCK_NAMES, 0.15)
+        return f"<{tag}{name}>{inner}</{tag}>" if tag else f"{inner}<hr>"
 
     def article_piece(self, typical: float, tag: str) -> str:
         kind = self.random.choices(["text", "heading", "list", "quote", "table", "inset"], [30, 3, 2, 2, 1, 3])[0]
@@ -139,12 +194,13 @@ class _Page:
         typical = self.random.choice([0.3, 2, 8]) if is_stub else self.random.choice([25, 40, 80])
         tag = self.random.choices(["p", "div", ""], [8, 1, 1])[0]
         title = self.block("h1", min(typical, 7)) if self.chance(0.6 if is_stub else 0.85) else ""
-        if title and self.style == SEMANTIC and self.chance(0.15):
-            title = f"<header>{title}</header>"
+        if title and self.style != BARE and not self.is_plain and self.chance(0.3):
+            box, lead = "header" if self.chance(0.7) else "div", self.block("p", 15) if self.chance(0.3) else ""
+            title = f"<{box}{self.named(TITLE_BOX_NAMES, 0.8)}>{title}{lead}</{box}>"
         most = 2 if is_stub else self.random.choices([10, 100], [19, 1])[0]
         body = self.block(tag, typical) + self.several(lambda: self.article_piece(typical, tag), 0, most)
         if self.chance(0.25):
-            body = self.random.choice(BODY_WRAPPERS).format(body)
+            body = self.enclose(body, self.random.choice(["div", "div", "section"]))
         ending = "".join(self.boilerplate(part, is_marked=True) for part in ("footer", "comments") if self.chance(0.12))
         return title + body + ending if self.is_plain else self.wrap("article", title + body + ending)
 
@@ -154,12 +210,13 @@ class _Page:
     def render(self) -> str:
         middle = self.some(sidebar=0.15, advert=0.4) + (self.article() if self.chance(0.97) else "")
         middle += self.some(comments=0.3, sidebar=0.35, advert=0.2, form=0.15)
-        if not (self.is_grid or self.is_plain):
-            middle = self.random.choice(PAGE_WRAPPERS).format(middle)
+        if not (self.is_grid or self.is_plain) and self.chance(0.65):
+            middle = self.enclose(middle, self.random.choice(["div", "div", "div", "main", "main", "app-root"]))
         page = self.some(notice=0.25, masthead=0.5, menu=0.85) + middle
         page += self.some(footer=0.9, notice=0.15, hidden=0.05)
-        frame = "<table>{}</table>" if self.is_grid else self.random.choice(["{}", "{}", "<div>{}</div>"])
-        return f"<html><body>{frame.format(page)}</body></html>"
+        if self.is_grid or self.chance(0.33):
+            page = f"<table>{page}</table>" if self.is_grid else f"<div{self.named(['page', 'site'], 0.5)}>{page}</div>"
+        return f"<html><body>{page}</body></html>"
 
 
 def labelled_page(seed: int) -> tuple[str, str]:

@@ -9,10 +9,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.ml.classification import GBTClassifier
 
 from exitcast.errors import MissingClassError
-from exitcast.llm import extraction, layouts
+from exitcast.llm import element_names, extraction, layouts, queries
 from exitcast.llm.dom import FEATURES, Forest
+from tests.llm import sample_pages
 from tests.llm.support import prose, rows_of, table, with_clashing_columns
 
 ARTICLE = ["The title", prose(1, 60), "Short.", prose(2, 45), prose(3, 80)]
@@ -36,6 +38,33 @@ HAND_WRITTEN = {
     "unnamed section of comments": f"""<main><article>{BODY.format("", *ARTICLE[3:])}</article>
         <section><h2>Replies</h2><article class="comment"><p>{prose(6, 60)}</p></article></section></main>""",
 }
+TEXT = BODY.format("", *ARTICLE[3:])
+TITLE, PARAGRAPHS = TEXT.split("</h1>")
+
+
+def framed(middle: str) -> str:
+    return f"<nav>{MENU}</nav>{middle}<footer>{prose(8, 10)}</footer>"
+
+
+def with_inset(inset: str) -> str:
+    return framed(f"<article>{BODY.format(inset, *ARTICLE[3:])}</article>")
+
+
+HAND_WRITTEN |= {
+    **{
+        f"{tag} of the class {name}": framed(f'<{tag} class="{name}">{TEXT}</{tag}>')
+        for name in ("post has-comments", "post tag-legal", "post category-social", "content with-sidebar")
+        for tag in ("article", "div")
+    },
+    "title in a header": framed(f'<article><header class="entry-header">{TITLE}</h1></header>{PARAGRAPHS}</article>'),
+    "advert in a span": with_inset('<span class="ad">Buy <span>this</span> now</span>'),
+    "advert in an ins": with_inset(f'<ins class="advert">{prose(5, 15)}</ins>'),
+    "advert in a sentence": framed(f"<article>{TEXT.replace('Short', 'Sh<span class=ad>Buy now</span>ort')}</article>"),
+    "custom element": with_inset(f'<cookie-banner class="cookie-notice">{prose(5, 15)}</cookie-banner>'),
+    "hidden before a class": with_inset(f'<div hidden class="x">{prose(5, 30)}</div>'),
+    "comment list": framed(f'<article>{TEXT}</article><ol class="commentlist"><li><p>{prose(6, 60)}</ol>'),
+    "comment thread": framed(f'<article>{TEXT}<div id="disqus_thread"><p>{prose(6, 60)}</div></article>'),
+}
 
 
 @pytest.fixture(scope="module")
@@ -59,14 +88,43 @@ def test_text_blocks(page, blocks):
 
 def test_features_describe_subtrees_attributes_and_siblings():
     forest = Forest(["", '<div class="sideBar ad"><ul><li><a>ab</a><li>cd.</ul></div><p>12345'])
-    nodes = pd.DataFrame(forest.features(), columns=FEATURES)
+    weights = dict.fromkeys(element_names.tokens("ad"), -2.0)
+    nodes = pd.DataFrame(forest.features(weights), columns=FEATURES)
     assert forest.parents.tolist() == [0, 1, 1, 2, 3, 4, 3, 6, 1, 8]
     box, last_item = nodes.loc[2], nodes.loc[6]
-    assert (box.n_chars, box.n_blocks, box.page_share, box.side_token, box.advert_token) == (5, 2, 0.5, 1, 1)
-    assert box.link_density == pytest.approx(0.4) and nodes.inside_advert_token.tolist()[2:9] == [0, 1, 1, 1, 1, 1, 0]
+    assert (box.n_chars, box.n_blocks, box.page_share, box.naming_odds, box.own_mark) == (5, 2, 0.5, -4, -1)
+    assert box.link_density == pytest.approx(0.4)
+    assert nodes.boilerplate_marks_above.tolist()[1:9] == [0, 1, 1, 1, 1, 1, 1, 0]
     assert last_item[["depth", "n_siblings", "sibling_place", "sibling_mean_chars"]].tolist() == [3, 1, 1, 2]
 
 
+def test_named_inline_elements_are_nodes_within_their_block():
+    forest = Forest(['<p>a<i id=x>b</i> <b class="y">c</b><u title="hidden">d</u><img class=z>, e<p><s hidden>f</s>g'])
+    assert [text for text in forest.texts if text] == ["a", "b", "c", "d, e", "f", "g"]
+    assert forest.kept_texts(np.ones(len(forest.texts), bool)) == ["ab cd, e\n\nfg"]
+    assert forest.kept_texts(~np.isin(forest.texts, ["c", "f"])) == ["ab d, e\n\ng"]
+
+
+def test_names_are_learnt_from_the_pages(spark):
+    def page(seed: int) -> tuple[str, str]:
+        boxes = [f'<p class="inhalt n{seed}">{prose(seed, 30)}', f'<p class="reklame n{seed}">{prose(~seed, 30)}']
+        return "".join(boxes[:: 1 if seed % 2 else -1]), prose(seed, 30)
+
+    learnt = extraction.fit_extractor(table(spark, map(page, range(30)), "html string, main_text string"), n_trees=2)
+    unseen = f'<p id="reklamebox">{ARTICLE[1]}<p id="hauptInhalt">{ARTICLE[3]}'
+    assert learnt.extract(pa.array([unseen])).to_pylist() == [ARTICLE[3]]
+
+
+def test_exported_and_stored_trees_give_the_margins_of_mllib(spark, tmp_path, extractor):
+    nodes = extraction._labelled_nodes(layouts.labelled_pages(spark, 30), extractor.token_weights)
+    model = GBTClassifier(maxIter=3, maxDepth=4).fit(nodes)
+    extraction._exported(model, 4, extractor.token_weights).save(spark, str(tmp_path / "model"))
+    stored, scored = extraction.load_extractor(spark, str(tmp_path / "model")), model.transform(nodes).collect()
+    expected = [np.log(row.probability[1] / row.probability[0]) for row in scored]
+    assert stored.log_odds(np.array([row.features for row in scored])) == pytest.approx(expected)
+    assert stored.token_weights == extractor.token_weights
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_decoding_finds_the_best_consistent_choice(seed):
     rng = random.Random(seed)
@@ -90,6 +148,11 @@ def test_hand_written_pages(extractor, style):
     assert extractor.extract(pa.array([HAND_WRITTEN[style]]))[0].as_py().split("\n\n") == ARTICLE
 
 
+@pytest.mark.parametrize("system", sample_pages.PAGES)
+def test_pages_of_common_publishing_systems(extractor, system):
+    assert extractor.extract(pa.array([sample_pages.PAGES[system]]))[0].as_py().split("\n\n") == sample_pages.BLOCKS
+
+
 def test_odd_rows(spark, extractor):
     paragraphs = [prose(i, 30) for i in range(5_000)]
     long = f"<nav>{MENU}</nav><article><p>{'<p>'.join(paragraphs)}</article>"
@@ -100,6 +163,7 @@ def test_odd_rows(spark, extractor):
     expected = [(key, text, len(text)) for (key, _), text in zip(rows, texts, strict=True)]
     assert rows_of(extraction.extract_main_text(pages, extractor)) == sorted(expected, key=repr)
     assert extraction.extract_main_text(pages.limit(0), extractor).collect() == []
+    assert extraction.extract_main_text(pages, extractor, ["text"]).columns == ["_text", "text", "n_chars"]
 
 
 @pytest.mark.parametrize("rows", [[], [(None, None), ("<p>a", None)]])
@@ -108,9 +172,10 @@ def test_pages_that_teach_nothing_are_refused(spark, rows):
         extraction.fit_extractor(table(spark, rows, "html string, main_text string"))
 
 
-def test_articles_of_the_pages(spark, data_dir, extractor):
+def test_articles_of_the_pages(spark, data_dir):
     pages = spark.read.parquet(f"{data_dir}/pages.parquet")
-    for page, text, _ in extraction.extract_main_text(pages, extractor, ["html"]).collect():
+    found = pages.join(queries.main_texts(spark, data_dir), "page_id", "left")
+    for page, text in found.select("html", "text").collect():
         pieces = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
         blocks = (" ".join(html.unescape(re.sub("<.*?>", "", piece)).split()) for piece in pieces)
         assert text == "\n\n".join(filter(None, blocks))
