@@ -70,7 +70,8 @@ def _chunks(docs: DataFrame, key: Column, text: str, order: int) -> tuple[DataFr
 
     rows = docs.select(key.alias("key"), text_of(text).alias("text"))
     schema = StructType.fromDDL(_CHUNK).add("keys", ArrayType(rows.schema["key"].dataType))
-    chunks = checkpointed(rows.mapInArrow(cut, schema).withColumn("sender", F.monotonically_increasing_id()), eager=True)
+    numbered = rows.mapInArrow(cut, schema).withColumn("sender", F.monotonically_increasing_id())
+    chunks = checkpointed(numbered, eager=True)
     n_words = chunks.agg(F.sum("n_words")).first()[0] or 0
     return chunks, count_tables.partition_bits(order * n_words, docs.sparkSession.sparkContext.defaultParallelism)
 

@@ -37,6 +37,7 @@ TUNING_QUERIES = 256
 TILE_VALUES = 1 << 22
 CLOSURE = 1.1
 
+_TABLES = ("vectors", "copies", "lists")
 _FOUND = "query_id bigint, vec_id bigint, score double"
 
 
@@ -156,7 +157,7 @@ def _without_copies(rows: DataFrame) -> DataFrame:
 
 def _members(rows: DataFrame, distinct: DataFrame) -> DataFrame:
     """Each row's ``vec_id``, and the ``first_id`` that stands for its vector."""
-    repeated = distinct.where(F.col("n_copies") > 1).select(_digest().alias("digest"), F.col("vec_id").alias("first_id"))
+    repeated = distinct.where(F.col("n_copies") > 1).select(_digest(), "vec_id").toDF("digest", "first_id")
     found = lookup(rows.select("vec_id", _digest().alias("digest")), repeated, ["digest"], F.col("vec_id"))
     return found.select("vec_id", F.coalesce("first_id", "vec_id").alias("first_id"))
 
@@ -216,7 +217,7 @@ class VectorIndex:
         return top_per_key(found.where(F.col("score") > 0), ["query_id"], ["score"], k).toArrow()
 
     def tuned(self, target_recall: float = TARGET_RECALL, k: int = K) -> VectorIndex:
-        """The index with the least effort at which about ``TUNING_QUERIES`` of its vectors reach this recall at ``k``."""
+        """The index with the least effort that gives about ``TUNING_QUERIES`` of its vectors this recall."""
         if self.sizes.sum() < 2:
             return self
         queries = _sample(self.vectors, TUNING_QUERIES / self.sizes.sum(), seed=1)["vector"].combine_chunks()
@@ -280,16 +281,16 @@ class VectorIndex:
     def save(self, folder: str) -> None:
         """Store the index as three Parquet tables, in place of an earlier one."""
         own = self.centroids
-        lists = {"list": np.arange(len(self.sizes)), "point": list(own.points), "price": own.prices}
-        lists = self.vectors.sparkSession.createDataFrame(pa.table(lists | {"links": list(own.links), "size": self.sizes}))
+        columns = {"point": list(own.points), "price": own.prices, "links": list(own.links), "size": self.sizes}
+        lists = self.vectors.sparkSession.createDataFrame(pa.table({"list": np.arange(len(self.sizes)), **columns}))
         settings = {name: F.lit(value) for name, value in (self.effort._asdict() | {"recall": self.recall}).items()}
-        for name, table in {"vectors": self.vectors, "copies": self.copies, "lists": lists.withColumns(settings)}.items():
+        for name, table in zip(_TABLES, (self.vectors, self.copies, lists.withColumns(settings)), strict=True):
             write_table(table, f"{folder}/{name}")
 
 
 def load_index(spark: SparkSession, folder: str) -> VectorIndex:
     """The index that :meth:`VectorIndex.save` stored."""
-    vectors, copies, lists = (spark.read.parquet(literal(f"{folder}/{name}")) for name in ("vectors", "copies", "lists"))
+    vectors, copies, lists = (spark.read.parquet(literal(f"{folder}/{name}")) for name in _TABLES)
     lists = {name: np.array(values) for name, values in lists.toArrow().sort_by("list").to_pydict().items()}
     effort = Effort(float(lists["ratio"][0]), int(lists["min_lists"][0]))
     centroids = Centroids(lists["point"], lists["price"], lists["links"])

@@ -26,7 +26,7 @@ def table(spark, rows, schema: str = "doc_id bigint, text string"):
 
 def with_clashing_columns(docs):
     """Extra columns named like those that the operators use or return."""
-    names = "key label found result member leader fingerprint score size row shard file _salt _member _identity".split()
+    names = "key label found result member leader fingerprint score size row shard file _salt _member _leaks".split()
     return docs.selectExpr("*", *(f"'mine' AS {name}" for name in names), "7 AS `a.b`")
 
 

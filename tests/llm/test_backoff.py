@@ -100,7 +100,7 @@ def test_a_stored_table_has_every_count_and_scores_later_texts(spark, tmp_path,
 
     backoff.count_ngrams(table(spark, enumerate(texts[:4]))).save(str(tmp_path))
     counts = backoff.load_counts(spark, str(tmp_path))
-    grams = Counter(words[at : at + n] for words in map(words_of, texts[:4]) for n in (1, 2, 3) for at in range(201 - n))
+    grams = Counter(own[at : at + n] for own in map(words_of, texts[:4]) for n in (1, 2, 3) for at in range(201 - n))
     assert sorted(counts.table.rows().toPandas()["count"]) == sorted([800, *grams.values()])
     found = backoff.score_documents(table(spark, enumerate(texts)), counts)
     assert_scores(found, range(20), plain_scores(texts, texts[:4]))

@@ -47,7 +47,8 @@ def test_odd_rows(spark, tmp_path, small_blocks, monkeypatch):
 def test_shares_stay_exact_for_huge_counts(spark):
     count, total, n_kept = 10**15 + 1, 3 * 10**15 + 7, 10**9 + 1
     row = table(spark, [(count, total, n_kept)], "count bigint, total bigint, n_kept bigint")
-    assert row.select(divergence._share(F.col("count"), "total")).first()[0] == 1 + 10**9 * (count + 2) // (total + 2 * n_kept)
+    [share] = row.select(divergence._share(F.col("count"), "total")).first()
+    assert share == 1 + 10**9 * (count + 2) // (total + 2 * n_kept)
 
 
 def test_audit_of_the_documents(spark, data_dir):

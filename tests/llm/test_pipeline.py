@@ -6,7 +6,7 @@ import pytest
 
 import corpus_pipeline
 from exitcast.llm import bpe
-from tests.llm.support import prose, rows_of, with_clashing_columns
+from tests.llm.support import prose, rows_of, table, with_clashing_columns
 
 ITEM = prose("item", 25)
 DOCUMENTS = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()})
@@ -47,6 +47,15 @@ def test_each_stage_removes_its_own_cases_and_keeps_the_columns(spark, folder, t
         docs = kept
 
 
+def test_later_stages_take_null_empty_and_repeated_texts_and_clashing_columns(spark, folder):
+    rows = [(1, None), (2, ""), (3, CLEAN[0][1]), (3, CLEAN[0][1])]
+    docs, stages = with_clashing_columns(table(spark, rows)), dict(corpus_pipeline.STAGES)
+    for name, kept in {"toxicity": rows, "near_duplicates": rows[::2], "decontamination": rows}.items():
+        assert rows_of(stages[name](spark, docs, folder).select("doc_id", "text")) == kept
+    tokens = stages["tokens"](spark, docs.selectExpr("*", "1 AS n_tokens", "2 AS decoded"), folder)
+    assert rows_of(tokens.select("doc_id", "decoded_chars")) == [(key, len(text or "")) for key, text in rows]
+
+
 def test_the_whole_run_ends_in_ids_that_decode_to_the_clean_documents(spark, folder):
     decoded = bpe.decode(corpus_pipeline.run(spark, folder), bpe.load_tokenizer())
     assert rows_of(decoded) == sorted((row[:2] for row in [*CLEAN, *ODD_BUT_CLEAN]), key=repr)

@@ -34,7 +34,8 @@ def plain_trie(conversations: dict[int, list[tuple]]) -> list[tuple]:
 
 
 def turn_table(spark, conversations):
-    return table(spark, [(key, i, *turn) for key, turns in conversations.items() for i, turn in enumerate(turns)], TURNS)
+    rows = [(key, i, *turn) for key, turns in conversations.items() for i, turn in enumerate(turns)]
+    return table(spark, rows, TURNS)
 
 
 @pytest.mark.parametrize(("slab_bytes", "max_broadcast_rows"), [(3_000, -1), (1 << 20, 1_000)])
