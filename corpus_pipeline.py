@@ -1,8 +1,8 @@
 """From raw documents to token ids: keep identified, non-toxic, distinct, uncontaminated text, and encode it.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage before kept and
-``sf_dir`` is the data folder. All but the last return the columns that they were given. The
-operators' docstrings state what becomes of nulls, empty texts and repeated rows.
+``sf_dir`` is the data folder. All but the last return the columns that they were given.
+Every stage reads whole texts, ignores all other columns than ``doc_id`` and ``text``, and gives no rows for none.
 """
 
 from __future__ import annotations
@@ -17,29 +17,44 @@ from exitcast.sources.tables import read_table
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter or with an ambiguous language. The folder's documents teach the languages."""
+    """Drop documents without a letter or with an ambiguous language. The folder's documents teach the languages.
+
+    Null and empty texts go, and so does a text that two languages fit equally. Repeated rows share their fate.
+    """
     model = language.fit_languages(read_table(spark, sf_dir, "documents"))
     return language.keep_identified(spread(docs), model)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop toxic documents. The folder's labelled documents teach what is toxic."""
+    """Drop toxic documents. The folder's labelled documents teach what is toxic.
+
+    Null and empty texts count as clean ones, and a score of exactly 0.5 as toxic. Repeated rows share their fate.
+    """
     model = toxicity.fit_toxicity(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
     return toxicity.drop_toxic(spread(docs), model)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-equal SimHash fingerprints."""
+    """Keep the document with the smallest id of each group of near-equal SimHash fingerprints.
+
+    Null and empty texts form one group. A null id comes last, and of repeated rows one stays.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the folder's benchmark."""
+    """Drop documents that hold a passage of the folder's benchmark.
+
+    Null and empty texts stay, and repeated rows share their fate.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids, with the length and digest of the text that they decode to."""
+    """Each document's token ids, with the length and digest of the text that they decode to.
+
+    A null or empty text has no tokens, and repeated rows are each encoded.
+    """
     tokens = bpe.round_trip(docs, bpe.load_tokenizer())
     decoded = F.length("decoded").cast("bigint").alias("decoded_chars"), F.sha2("decoded", 256).alias("decoded_sha256")
     return tokens.select("doc_id", "n_tokens", "token_ids", *decoded)
