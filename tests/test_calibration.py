@@ -51,5 +51,6 @@ def test_saved_corrections_serve_later_predictions_and_a_rerun_replaces_them(spa
     cli.main(["recalibrate", str(tmp_path / "later"), str(output)])
     cli.main(["recalibrate", log, str(output)])
     cli.main(["correct-scores", str(tmp_path / "later"), str(output), str(tmp_path / "corrected")])
-    first, again = (pd.read_parquet(path).set_index("prediction_id") for path in (output / "live_scores", tmp_path / "corrected"))
+    paths = output / "live_scores", tmp_path / "corrected"
+    first, again = (pd.read_parquet(path).set_index("prediction_id") for path in paths)
     assert first.index.is_unique and first.calibrated.notna().any() and first.sort_index().equals(again.sort_index())

@@ -124,7 +124,8 @@ def test_files_come_back_with_their_columns_and_the_live_scores(spark, data_dir,
     scores = run_file_scoring(spark, folder, data_dir, str(output)).toPandas()
 
     n_live = (pd.read_parquet(f"{data_dir}/saved_models.parquet").stage == "live").sum()
-    assert list(scores) == ["note", "input_Prediction", *FEATURES, "zip", "model_id", "model", "probability", "prediction"]
+    inputs = ["note", "input_Prediction", *FEATURES, "zip"]
+    assert list(scores) == [*inputs, "model_id", "model", "probability", "prediction"]
     by_company = scores.groupby(["model_id", "note"]).probability
     assert by_company.size().tolist() == [2] * n_live * len(TEXTS) and (by_company.nunique() == 1).all()
     written = [row for file in (output / "scores").glob("*.csv") for row in csv.DictReader(file.open(newline=""))]
