@@ -42,7 +42,7 @@ _FILE = "_metadata.file_path"
 def _write_files(rows: DataFrame, folder: str) -> DataFrame:
     """Write rows of ``shard``, ``size`` and ``row`` to a folder per shard, and list the new files."""
     writer = rows.select("shard", "size", "row").write.option("maxRecordsPerFile", ROWS_PER_FILE)
-    writer.partitionBy("shard").parquet(f"{folder}/data")
+    writer.partitionBy("shard").parquet(f"{folder}/data", compression="zstd")
     stored = rows.sparkSession.read.schema("size bigint, shard int").parquet(literal(f"{folder}/data"))
     by_file = stored.groupBy(F.col(_FILE).alias("file"), "shard")
     return by_file.agg(F.count("*").alias("n_rows"), F.sum("size").alias("n_bytes"))
