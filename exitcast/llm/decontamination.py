@@ -11,6 +11,8 @@ Both ways find the same.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from exitcast.functions.columns import column
-from exitcast.llm.batches import ROW_BYTES, SLICE_BYTES, batch_function, offsets_of, runs, text_of
+from exitcast.llm.batches import ROW_BYTES, SLICE_BYTES, offsets_of, release_memory, runs, slabs, text_of
 from exitcast.llm.joins import Lookup, lookup, unused_name
 from exitcast.llm.letters import folded, folding_table, gram_hashes
 from exitcast.llm.passages import ItemSearch, MatchRule, folded_item
@@ -45,19 +47,24 @@ def _by_text(n_texts: int, matches: np.ndarray, ids: pa.Array) -> pa.Array:
 
 def _searched_in_place(text: Column, items: DataFrame, rule: MatchRule) -> Column:
     """The leaks of a text column, from a benchmark that is small enough to broadcast."""
-    shared, folding, at_hand = items.sparkSession.sparkContext.broadcast(items.toArrow()), folding_table(), {}
-
-    def search(texts: pa.Array) -> pa.Array:
-        wanted, found = shared.value["item"], [np.empty((0, 5), np.int64)]
-        for first, last in runs(pc.binary_length(wanted).to_numpy() + ROW_BYTES, BLOCK_BYTES):
-            if first not in at_hand:
-                at_hand.clear()
-                at_hand[first] = ItemSearch(wanted[first:last].to_pylist(), rule, folding)
-            for start, stop in runs(pc.binary_length(texts).to_numpy(), SLICE_BYTES):
-                found.append(at_hand[first].search(texts[start:stop]) + [start, first, 0, 0, 0])
-        return _by_text(len(texts), np.concatenate(found), shared.value["item_id"].combine_chunks())
-
-    return batch_function(search, _leaks_type(items), SEARCH_BYTES)(text)
+    table, folding = items.toArrow(), folding_table()
+    blocks = list(runs(pc.binary_length(table["item"]).to_numpy() + ROW_BYTES, BLOCK_BYTES))
+    shared = items.sparkSession.sparkContext.broadcast(table)
+
+    def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        @lru_cache(maxsize=1)
+        def index_of(first: int, last: int) -> ItemSearch:
+            return ItemSearch(shared.value["item"][first:last].to_pylist(), rule, folding)
+
+        rows = (pa.record_batch({"text": texts}) for texts in batches)
+        for slab in slabs(rows, "text", SEARCH_BYTES if len(blocks) > 1 else SLICE_BYTES):
+            texts, found = slab["text"], [np.empty((0, 5), np.int64)]
+            for block, (start, stop) in product(blocks, runs(pc.binary_length(texts).to_numpy(), 2 * SLICE_BYTES)):
+                found.append(index_of(*block).search(texts[start:stop]) + [start, block[0], 0, 0, 0])
+            yield _by_text(len(texts), np.concatenate(found), shared.value["item_id"].combine_chunks())
+            release_memory()
+
+    return F.arrow_udf(search, _leaks_type(items))(text)
 
 
 def _gram_rows(letters: np.ndarray, q: int, position: str, **constants: int) -> pa.RecordBatch:
