@@ -18,6 +18,7 @@ from itertools import pairwise, repeat
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -27,22 +28,24 @@ from exitcast.functions.columns import column
 from exitcast.llm import count_tables
 from exitcast.llm.batches import release_memory, slabs, text_of
 from exitcast.llm.count_tables import CountTable, pack, receive, send, unpack
-from exitcast.runtime import checkpointed, small_table
+from exitcast.runtime import small_table
 from exitcast.sources.storage import literal, make_room, write_table
 
 ORDER = 3
 ALPHA = 0.4
 CHUNK_BYTES = 10 << 20
+# This only sizes the partitions.
+BYTES_PER_WORD = 6
 SCORES = "n_words bigint, n_backoffs bigint, log10_score double"
 
 # `words` are places in `vocabulary`, the hashes of the distinct words. `lengths` has each text's number of words.
-_CHUNK = "n_words bigint, vocabulary binary, words binary, lengths binary"
+_CHUNK = "sender bigint, n_words bigint, vocabulary binary, words binary, lengths binary"
 # The hash of the empty n-gram, whose count is the number of words.
 _EMPTY = np.zeros(1, np.uint64)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _chunk(docs: pa.RecordBatch) -> pa.RecordBatch:
+def _chunk(docs: pa.RecordBatch, sender: int) -> pa.RecordBatch:
     """Some documents as one row."""
     pieces = pc.ascii_split_whitespace(pc.utf8_lower(docs["text"]))
     tokens = pieces.flatten().dictionary_encode()
@@ -51,6 +54,7 @@ def _chunk(docs: pa.RecordBatch) -> pa.RecordBatch:
     lengths = np.bincount(pc.list_parent_indices(pieces).to_numpy()[is_word], minlength=len(docs))
     return pa.record_batch(
         {
+            "sender": [sender],
             "n_words": [lengths.sum()],
             "vocabulary": [pack(np.fromiter(map(xxh64_intdigest, distinct, repeat(0)), np.uint64, len(distinct)))],
             "words": [pack(words[is_word])],
@@ -61,19 +65,19 @@ def _chunk(docs: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _chunks(docs: DataFrame, key: Column, text: str, order: int) -> tuple[DataFrame, int]:
-    """The documents as pinned chunks, each a ``sender``, and the partition bits that their n-grams need."""
+    """The documents as chunks, each a ``sender``, and the partition bits that their n-grams need."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for slab in slabs(batches, "text", CHUNK_BYTES):
-            yield _chunk(slab)
-            release_memory()
+        for sender, slab in enumerate(slabs(batches, "text", CHUNK_BYTES), TaskContext.get().partitionId() << 32):
+            yield _chunk(slab, sender)
+        release_memory()
 
     rows = docs.select(key.alias("key"), text_of(text).alias("text"))
+    n_words = (docs.agg(F.sum(F.octet_length(column(text)))).first()[0] or 0) // BYTES_PER_WORD
+    bits = count_tables.partition_bits(order * n_words, docs.sparkSession.sparkContext.defaultParallelism)
     schema = StructType.fromDDL(_CHUNK).add("keys", ArrayType(rows.schema["key"].dataType))
-    numbered = rows.mapInArrow(cut, schema).withColumn("sender", F.monotonically_increasing_id())
-    chunks = checkpointed(numbered, eager=True)
-    n_words = chunks.agg(F.sum("n_words")).first()[0] or 0
-    return chunks, count_tables.partition_bits(order * n_words, docs.sparkSession.sparkContext.defaultParallelism)
+    # In a fixed order, a task that is run again after a loss cuts the very same chunks.
+    return rows.sortWithinPartitions("key", "text").mapInArrow(cut, schema), bits
 
 
 def _explode(chunk: pa.Table | pa.RecordBatch, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -102,7 +106,7 @@ def _exploded(chunks: DataFrame, order: int, bits: int) -> DataFrame:
         for chunk in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
             yield from send(chunk["sender"][0].as_py(), *_distinct_grams(chunk, order), bits).to_batches()
 
-    return chunks.drop("keys").mapInArrow(explode, count_tables.BLOCKS)
+    return chunks.mapInArrow(explode, count_tables.BLOCKS)
 
 
 def _score_chunk(chunk: pa.Table, answers: pa.Table, order: int, alpha: float, own: int) -> pa.Table:
@@ -186,6 +190,8 @@ def score_documents(
     if not (1 <= order <= (counts.order if counts else order) and 0 < alpha <= 1):
         raise ValueError("Need an order from 1 to that of the counts, and an alpha above 0 and at most 1")
     chunks, bits = _chunks(docs, column(key), text, order)
+    # Both passes over the chunks read this one shuffle.
+    chunks = chunks.repartition("sender")
     table, own = (counts.table, 0) if counts else (None, 1)
     bits = max(bits, table.bits) if table else bits
     answers = count_tables.join_counts(_exploded(chunks, order, bits), bits, table)

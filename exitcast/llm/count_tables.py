@@ -28,7 +28,7 @@ FAN_OUT_BITS = 12
 KEYS_PER_PARTITION = 4_000_000
 KEYS_PER_BLOCK = 1 << 16
 # `at` is the place of a block's first key among those of its sender.
-BLOCKS = "sender bigint, at bigint, part bigint, keys binary, counts binary"
+BLOCKS = "sender bigint, at bigint, part int, keys binary, counts binary"
 ANSWERS = "sender bigint, at bigint, checksum bigint, totals binary"
 
 _HEADER = "<IB"
@@ -57,7 +57,7 @@ def partition_bits(n_keys: int, n_cores: int) -> int:
 
 
 def _cut(sender: int | None, keys: np.ndarray, counts: np.ndarray, bits: int) -> pa.Table:
-    parts = (keys >> np.uint64(64 - bits)).astype(np.int64)
+    parts = (keys >> np.uint64(64 - bits)).astype(np.int32)
     starts = np.union1d(np.flatnonzero(np.diff(parts)) + 1, np.arange(0, len(keys), KEYS_PER_BLOCK))
     blocks = [slice(*ends) for ends in pairwise([*starts, len(keys)])]
     return pa.table(
@@ -120,7 +120,7 @@ def receive(keys: np.ndarray, answers: pa.Table) -> np.ndarray:
 def _relay(blocks: DataFrame, reached: int, bits: int) -> tuple[GroupedData, DataFrame]:
     """Deal blocks that are cut by ``reached`` bits to as many relays as there are partitions, and cut them finer."""
     n_relays, finer = 1 << bits - reached, min(reached + FAN_OUT_BITS, bits)
-    relay = F.col("part") * n_relays + F.pmod(F.xxhash64("sender"), F.lit(n_relays))
+    relay = F.col("part").cast("bigint") * n_relays + F.pmod(F.xxhash64("sender"), F.lit(n_relays))
     # The way there and the way back read this one shuffle.
     relays = blocks.withColumn("relay", relay).repartition("relay").groupBy("relay")
     return relays, relays.applyInArrow(lambda own: _cut(own["relay"][0].as_py(), *_summed(own), finer), BLOCKS)
@@ -152,11 +152,17 @@ class CountTable:
         return self.blocks if bits == self.bits else self.blocks.mapInArrow(cut_finer, BLOCKS)
 
 
+def _by_part(blocks: DataFrame) -> GroupedData:
+    """The partitions are equally large, so they are dealt to tasks in turn and not by chance."""
+    n_tasks = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return blocks.repartitionById(n_tasks, "part").groupBy("part")
+
+
 def sum_counts(blocks: DataFrame, bits: int) -> CountTable:
     """The table of all counts that were sent."""
     for reached in range(FAN_OUT_BITS, bits, FAN_OUT_BITS):
         _, blocks = _relay(blocks, reached, bits)
-    summed = blocks.groupBy("part").applyInArrow(lambda own: _cut(None, *_summed(own), bits), BLOCKS)
+    summed = _by_part(blocks).applyInArrow(lambda own: _cut(None, *_summed(own), bits), BLOCKS)
     return CountTable(summed.select("part", "keys", "counts"), bits)
 
 
@@ -176,7 +182,7 @@ def join_counts(blocks: DataFrame, bits: int, table: CountTable | None = None) -
         return _answers(requests, keys, receive(keys, answers))
 
     if table is None:
-        answers = blocks.groupBy("part").applyInArrow(lambda own: _answers(own, *_summed(own)), ANSWERS)
+        answers = _by_part(blocks).applyInArrow(lambda own: _answers(own, *_summed(own)), ANSWERS)
     else:
         joined = blocks.groupBy("part").cogroup(table.partitioned(bits).groupBy("part"))
         answers = joined.applyInArrow(lambda requests, stored: _answers(requests, *_summed(stored)), ANSWERS)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from exitcast.llm import backoff, count_tables, queries
 from tests.llm.support import prose, table, with_clashing_columns
 from tests.test_lost_executors import lose_executors
+from tests.test_plans import plan_of
 
 
 def words_of(text: str | None) -> tuple:
@@ -117,6 +118,13 @@ def test_shuffled_rows_grow_in_proportion_to_the_chunks(spark, many_partitions):
     assert (rows_per_shuffle(128) <= 4.5 * rows_per_shuffle(32)).all()
 
 
+def test_texts_are_cut_into_chunks_once_and_never_shuffled(spark):
+    found = backoff.score_documents(spark.range(50).selectExpr("id AS doc_id", "repeat('ka lo ', int(id)) AS text"))
+    found.collect()
+    plan = plan_of(found).partition("Initial Plan")[0]
+    assert plan.count("ReusedExchange") == 1 and plan.count("- Exchange ") == 3
+
+
 def test_no_rows(spark):
     assert backoff.score_documents(table(spark, [])).collect() == []
 
