@@ -6,8 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from exitcast.llm.joins import lookup
-from exitcast.runtime import checkpointed
+from exitcast.llm.joins import lookup, pinned
 
 
 def spanning_stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -53,7 +52,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     which takes a number of steps logarithmic in the longest path. Minima are combined before the
     shuffle, the links of a busy node are salted, and each step ends in a checkpoint.
     """
-    links = checkpointed(links.distinct(), eager=True)
+    links = pinned(links.distinct())
     while not _is_settled(links):
-        links = checkpointed(_small_star(_large_star(links)).distinct(), eager=True)
+        links = pinned(_small_star(_large_star(links)).distinct())
     return links

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from exitcast.functions.columns import column
-from exitcast.runtime import MAX_BROADCAST_ROWS, checkpointed
+from exitcast.runtime import MAX_BROADCAST_ROWS, TASKS_PER_CORE, checkpointed
 
 SALTS = 1024
 MAX_BROADCAST_BYTES = 64 << 20
@@ -23,6 +23,11 @@ def unused_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def pinned(df: DataFrame) -> DataFrame:
+    """A narrow table, computed now and kept in the shared folder, in no more parts than keep the cores busy."""
+    return checkpointed(df.coalesce(TASKS_PER_CORE * df.sparkSession.sparkContext.defaultParallelism), eager=True)
+
+
 def _row_bytes(df: DataFrame) -> Column:
     """About what a row takes: eight bytes a column, and for all but numbers also their length as text."""
     others = (field.name for field in df.schema if not isinstance(field.dataType, NumericType))
@@ -33,7 +38,7 @@ class Lookup:
     """A narrow table with few rows per key, computed once and then joined to any number of others."""
 
     def __init__(self, table: DataFrame) -> None:
-        self.table = checkpointed(table, eager=True)
+        self.table = pinned(table)
         n_rows, n_bytes = self.table.agg(F.count("*"), F.sum(_row_bytes(self.table))).first()
         self.is_small = n_rows <= MAX_BROADCAST_ROWS and (n_bytes or 0) <= MAX_BROADCAST_BYTES
 

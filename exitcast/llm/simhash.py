@@ -22,7 +22,7 @@ from xxhash import xxh64_intdigest
 from exitcast.functions.columns import column, constant
 from exitcast.llm.batches import batch_function, runs, text_of
 from exitcast.llm.components import connected_components, spanning_stars
-from exitcast.llm.joins import Lookup, lookup, unused_name
+from exitcast.llm.joins import Lookup, lookup, pinned, unused_name
 from exitcast.runtime import checkpointed
 
 BITS = 64
@@ -153,13 +153,12 @@ def fingerprint_links(prints: DataFrame, max_distance: int = MAX_DISTANCE, segme
 def _grouped(rows: DataFrame, max_distance: int, segments: int) -> DataFrame:
     """To rows of ``member`` and ``fingerprint``, add the smallest member of the group as ``leader``."""
     rows = checkpointed(rows, eager=True)
-    by_print = rows.groupBy("fingerprint").agg(F.min("member").alias("first"), F.count("*").alias("n_rows"))
-    by_print = checkpointed(by_print, eager=True)
+    by_print = pinned(rows.groupBy("fingerprint").agg(F.min("member").alias("first"), F.count("*").alias("n_rows")))
     roots = connected_components(fingerprint_links(by_print, max_distance, segments))
 
     linked = roots.selectExpr("explode(array(node, root)) AS fingerprint", "root").distinct()
     shared = by_print.join(linked, "fingerprint", "left").where(F.col("root").isNotNull() | (F.col("n_rows") > 1))
-    shared = shared.select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
+    shared = pinned(shared.select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")))
     leaders = lookup(shared, shared.groupBy("root").agg(F.min("first").alias("leader")), ["root"], F.col("fingerprint"))
     found = lookup(rows, leaders.select("fingerprint", "leader"), ["fingerprint"], F.col("member"))
     return found.withColumn("leader", F.coalesce("leader", "member"))
@@ -204,7 +203,7 @@ def drop_near_duplicates(
 
     name = unused_name(docs, "_member")
     contested = members.where(~stays | (F.col("count") > 1)).select(F.col("member").alias(name), stays.alias("stays"))
-    contested = checkpointed(contested, eager=True)
+    contested = pinned(contested)
     keyed, spread_by = docs.withColumn(name, identity), column(key)
     kept = lookup(keyed, contested.select(name), [name], spread_by, "left_anti")
     repeated = contested.where("stays").select(name)
