@@ -35,6 +35,7 @@ def tokens(naming: str) -> set[int]:
             continue
         found += [*words, *map(" ".join, pairwise([*words, "$"]))]
         for marked in (f"^{word}" for word in words):
+            found.append(marked[: PIECE_LETTERS - 1])
             found += (marked[at : at + PIECE_LETTERS] for at in range(len(marked) - PIECE_LETTERS + 1))
     return {crc32(token.encode()) for token in found}
 

@@ -82,10 +82,10 @@ class _Page:
 
     def name_of(self, part: str) -> str:
         """A telling name in one of the usual spellings, at times among others."""
-        prefix, suffix = self.random.choice(PREFIXES), self.random.choice(SUFFIXES)
+        prefix, suffix = self.random.choice(PREFIXES), self.random.choice([*SUFFIXES, *[self.words(0)] * 6])
         prefixes = [prefix] * self.chance(0.25 * (part != "masthead"))
         words = [*prefixes, self.word_of(part), *[suffix] * self.chance(0.35)]
-        names = [self.random.choices(["-", "_", ""], [6, 1, 1])[0].join(words)]
+        names = [self.random.choices(["-", "_", ""], [5, 1, 2])[0].join(words)]
         if part == "article" and self.chance(0.3):
             names.append(self.random.choice(QUALIFIERS).format(self.word_of(self.random.choice(list(PARTS)))))
         return " ".join(names + [self.random.choice(NEUTRAL_NAMES)] * self.chance(0.25))

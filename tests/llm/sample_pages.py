@@ -3,7 +3,7 @@
 BLOCKS = [
     "Harbour bridge reopens after repairs",
     "The old harbour bridge reopened on Monday morning, eight months after engineers found cracks in two of its piers.",
-    "Traders on the south bank said that takings had fallen by a third while it was shut. Several have closed for good.",
+    "Traders on the south bank said that takings had fallen by a third while it was shut. Some have closed for good.",
     "What comes next",
     "The council plans to inspect the other three crossings in spring, and will publish its findings by the summer.",
 ]
@@ -19,7 +19,8 @@ PAGES = {
         <nav id="site-navigation"><ul>{LINKS}</ul></nav></header><div id="primary" class="content-area">
         <main id="main" class="site-main"><article class="post-7 post type-post hentry category-news tag-ads">
         <header class="entry-header"><h1 class="entry-title">{TITLE}</h1></header><div class="entry-content">
-        <p class="has-drop-cap">{FIRST}</p>{REST}<div class="sharedaddy"><h3>Share this:</h3><ul>{LINKS}</ul></div></div>
+        <p class="has-drop-cap">{FIRST}</p>{REST}
+        <div class="sharedaddy"><h3>Share this:</h3><ul>{LINKS}</ul></div></div>
         <footer class="entry-footer">Posted in <a href="/news">News</a></footer></article>
         <div id="comments" class="comments-area"><h2 class="comments-title">One thought</h2><p>{OPINION}</p></div>
         </main></div><aside id="secondary"><section class="widget"><p>{OPINION}</p></section></aside></div>""",
@@ -44,8 +45,10 @@ PAGES = {
         <h2><span class="mw-headline" id="What_comes_next">{HEADING}</span></h2><p>{LAST}</p></div></div>
         <div id="footer"><ul><li>Text is available under a free licence.</li></ul></div>""",
     "layout named after its sidebar": f"""<nav><ul>{LINKS}</ul></nav><div class="layout sidebar-right">
-        <div class="column"><h1>{TITLE}</h1><p>{FIRST}</p>{REST}</div><div class="sidebar"><p>{OPINION}</p></div></div>""",
+        <div class="column"><h1>{TITLE}</h1><p>{FIRST}</p>{REST}</div>
+        <div class="sidebar"><p>{OPINION}</p></div></div>""",
     "opinion piece": f"""<nav><ul>{LINKS}</ul></nav><article class="commentary comments-open"><h1>{TITLE}</h1>
         <p>{FIRST} <span style="color:red; display: none">Tracking text</span></p>{REST}
-        <ins class="adsbynetwork">Sponsored links</ins><section class="userComments"><p>{OPINION}</p></section></article>""",
+        <ins class="adsbynetwork">Sponsored links</ins>
+        <section class="userComments"><p>{OPINION}</p></section></article>""",
 }
