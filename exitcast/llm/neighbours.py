@@ -229,7 +229,7 @@ class VectorIndex:
         def recall_of(effort: Effort) -> float:
             lists = _select_lists(self.centroids, self.sizes, queries, effort, k + 1)
             read = pc.list_parent_indices(lists).to_numpy() * n_lists + lists.flatten().to_numpy()
-            return len(np.unique(neighbours[np.isin(wanted, read)])) / len(truth)
+            return len(np.unique(neighbours[np.isin(wanted, read)])) / max(len(truth), 1)
 
         efforts = [Effort(1 + 0.005 * 1.15**step) for step in range(40)]
         efforts += [Effort(efforts[-1].ratio, 2 << step) for step in range(n_lists.bit_length())]

@@ -30,11 +30,11 @@ def test_the_products_hold_every_joint_table(spark, small_blocks):
 
 def test_odd_rows(spark, tmp_path, small_blocks, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 2)
-    rng, sources = random.Random(0), ["hot"] * 5 + [None, "", "Z", "é", "😀", "￮"]
+    rng, sources = random.Random(0), ["hot"] * 5 + [None, "", "Z", "é", "😀", "\uffee"]
     rows = [(lang, rng.choice(sources), prose(i, 40, lang or "cc")) for lang in ("aa", None) for i in range(120)]
     rows += [("aa", "silent", None), ("aa", "digits", "12 _ [`]"), ("aa", "long", prose(0, 200_000)), ("", "", "")]
     rows += [("few", "a", "too rare"), ("few", "b", None), *[("lonely", "a", "ka lo")] * 10]
-    rows += [*[("bb", "one", "ÄB äb aB x y z9z\0😀 ￮")] * 10, *[("bb", "two", "nine " * 30)] * 9]
+    rows += [*[("bb", "one", "ÄB äb aB x\u00a0y z9z\0😀 \uffee")] * 10, *[("bb", "two", "nine " * 30)] * 9]
     docs = table(spark, rows, DOCUMENTS)
     docs.write.parquet(str(tmp_path / "documents.parquet"))
 

@@ -4,7 +4,6 @@ from dataclasses import replace
 
 import numpy as np
 import pandas as pd
-import pytest
 
 from exitcast.llm import neighbours, queries
 from exitcast.llm.centroids import Centroids, squared_distances
