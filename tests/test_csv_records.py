@@ -21,7 +21,7 @@ from tests.test_exports import write_exports
 from tests.test_lost_executors import lose_executors
 
 RECORD = re.compile(rf"({FIELD}(?:,{FIELD})*+\r?)(?:\n|\Z)".replace('[^",]', '[^",\n]'))
-TEXTS = ["two\nlines", "\n", "a\r\nb\r", ' "quoted", ', '"\n"', "1,2\n3,4\n", "\\", "#é😀 \0", "\n\n,\n", " "]
+TEXTS = ["two\nlines", "\n", "a\r\nb\r", ' "quoted", ', '"\n"', "1,2\n3,4\n", "\\", "#é😀\u2028\0", "\n\n,\n", " "]
 
 
 def plain_records(text: str) -> list[tuple[int, str]]:
@@ -95,7 +95,7 @@ def test_broken_records_fail_the_scan_or_are_set_aside(spark, tmp_path):
 
 def test_columns_are_matched_by_name(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(exports, "MAX_BROADCAST_ROWS", 1)
-    files = {"a.csv": ["﻿Id,name,,x,x", "1,one,a,b,c"], "b.csv": ['more, NAME ,"id"', "true,two,2"], "c.csv": []}
+    files = {"a.csv": ["\ufeffId,name,,x,x", "1,one,a,b,c"], "b.csv": ['more, NAME ,"id"', "true,two,2"], "c.csv": []}
     folder = write_exports(tmp_path / "in", files)
     found = scan_csv(spark, folder)
     assert found.columns == ["Id", "name", "_c2", "x3", "x4", "more"]
