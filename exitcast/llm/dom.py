@@ -65,6 +65,8 @@ MEASURES = (
     "holds_heading",
     "page_has_article",
     "holds_title",
+    "has_last_title",
+    "next_block_prose",
     "naming_odds",
     "own_mark",
     "boilerplate_marks_above",
@@ -244,16 +246,21 @@ class Forest:
         # What holds a title and much of the prose is no boilerplate, whatever else it is called.
         is_frame = (titles > 0) & (blocks > 2) & (3 * prose > prose[roots])
         odds[is_frame] = np.maximum(odds[is_frame], 0)
-        is_boilerplate = (self.flags & _BOILERPLATE > 0) | (odds < -MARK_ODDS)
+        is_banner = (self.flags & _BIT["header"] > 0) & (self.inherited & _BIT["article"] == 0) & (articles[roots] > 0)
+        is_boilerplate = (self.flags & _BOILERPLATE > 0) | is_banner | (odds < -MARK_ODDS)
         own_marks = np.where(is_boilerplate, -1, kinds[0] | (odds > MARK_ODDS) & ~is_inline)
         marks, marks_above = self._inherit(own_marks)
         marked_chars, boilerplate_chars = self.subtree_sums(own_chars * [marks > 0, marks < 0])
 
+        titles_through, chars_through = np.cumsum(own[-1]) - own[-1] + titles, np.cumsum(own_chars)
+        next_leaves = np.searchsorted(chars_through, chars_through + chars * ~is_text, "right") % len(nodes)
+        next_prose = prose[next_leaves] * ((roots[next_leaves] == roots) & (next_leaves > nodes))
+
         family_sizes = np.bincount(parents, minlength=len(nodes))
         by_parent = parents.argsort(kind="stable")
         place = np.empty(len(nodes))
         place[by_parent] = nodes - (np.cumsum(family_sizes) - family_sizes)[parents[by_parent]]
-        n_siblings, before = family_sizes[parents] - 1, np.cumsum(own_chars) - own_chars
+        n_siblings, before = family_sizes[parents] - 1, chars_through - own_chars
         measures = (
             self.depths,
             chars,
@@ -275,6 +282,8 @@ class Forest:
             headings > 0,
             articles[roots] > 0,
             titles > 0,
+            ((titles > 0) | (self.inherited & _TITLE > 0)) & (titles_through == titles_through[roots]),
+            next_prose,
             odds,
             own_marks,
             marks_above,

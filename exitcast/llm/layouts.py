@@ -133,7 +133,8 @@ class _Page:
         inner = {
             "menu": self.links,
             "masthead": lambda: (
-                self.random.choice([heading, self.link(), self.prose(5)]) + self.links() * self.chance(0.5)
+                self.random.choice([heading, f"<h1>{self.words(1)}</h1>", self.link(), self.prose(5)])
+                + self.random.choice(["", self.links(), self.boilerplate("menu")])
             ),
             "footer": lambda: self.prose(12) + self.links() * self.chance(0.4),
             "sidebar": lambda: (

@@ -92,7 +92,7 @@ def test_features_describe_subtrees_attributes_and_siblings():
     nodes = pd.DataFrame(forest.features(weights), columns=FEATURES)
     assert forest.parents.tolist() == [0, 1, 1, 2, 3, 4, 3, 6, 1, 8]
     box, last_item = nodes.loc[2], nodes.loc[6]
-    assert (box.n_chars, box.n_blocks, box.page_share, box.naming_odds, box.own_mark) == (5, 2, 0.5, -4, -1)
+    assert (box.n_chars, box.n_blocks, box.page_share, box.naming_odds, box.own_mark) == (5, 2, 0.5, -6, -1)
     assert box.link_density == pytest.approx(0.4)
     assert nodes.boilerplate_marks_above.tolist()[1:9] == [0, 1, 1, 1, 1, 1, 1, 0]
     assert last_item[["depth", "n_siblings", "sibling_place", "sibling_mean_chars"]].tolist() == [3, 1, 1, 2]
