@@ -5,8 +5,8 @@ solves the block transfers from the shard sizes alone, rewrites only the files t
 and writes a new manifest that still points to all other files. Nothing is changed or deleted, so
 readers of the old manifest are safe, and a run that fails leaves no new manifest.
 
-The manifest is a DataFrame of any length. A shard's files lie end to end, the largest first, and
-distributed running sums give each its first slot and its first byte.
+The manifest is a DataFrame of any length. A shard's files lie end to end in groups of bounded size,
+and running sums within and across the groups give each file its first slot and its first byte.
 """
 
 from __future__ import annotations
@@ -18,14 +18,13 @@ from fractions import Fraction
 from itertools import accumulate, pairwise
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from exitcast.functions.columns import column, whole_quotient
 from exitcast.llm.flow import Transfer, plan_transfers
-from exitcast.llm.joins import Lookup, lookup
-from exitcast.operators.ranking import running_counts
+from exitcast.llm.joins import Lookup, lookup, pinned
 from exitcast.runtime import small_table
 from exitcast.sources.storage import literal
 
@@ -33,6 +32,7 @@ from exitcast.sources.storage import literal
 ROW_OVERHEAD = 16
 FILE_BYTES = 256 << 20
 ROWS_PER_FILE = 200_000
+FILES_PER_GROUP = 100_000
 MANIFEST_SCHEMA = "file string, shard int, n_rows bigint, n_bytes bigint, first_slot bigint, first_byte bigint"
 
 # A file keeps the caller's columns inside `row`, where no name can clash with these.
@@ -49,11 +49,22 @@ def _write_files(rows: DataFrame, folder: str) -> DataFrame:
 
 
 def _write_manifest(files: DataFrame, schema: StructType, folder: str) -> DataFrame:
-    spark, sizes = files.sparkSession, {name: F.sum(name) for name in ("n_rows", "n_bytes")}
-    placed = running_counts(files.withColumn("rank", -F.col("n_bytes")), ["shard"], ["rank", "file"], sizes)
-    firsts = F.col("n_rows_before").alias("first_slot"), F.col("n_bytes_before").alias("first_byte")
+    spark, files = files.sparkSession, pinned(files)
+    n_groups = files.count() // FILES_PER_GROUP + 1
+    grouped = files.withColumn("group", F.pmod(F.xxhash64("file"), F.lit(n_groups))).coalesce(n_groups)
+    in_shard = Window.partitionBy("shard").orderBy("group")
+    in_group = Window.partitionBy("shard", "group").orderBy(F.desc("n_bytes"), "file")
+    sizes = {"first_slot": "n_rows", "first_byte": "n_bytes"}
+
+    def before(size: str, window: WindowSpec) -> Column:
+        return F.sum(size).over(window) - F.col(size)
+
+    totals = grouped.groupBy("shard", "group").agg(*(F.sum(size).alias(size) for size in sizes.values()))
+    starts = totals.select("shard", "group", *(before(size, in_shard).alias(first) for first, size in sizes.items()))
+    firsts = ((F.col(first) + before(size, in_group)).alias(first) for first, size in sizes.items())
+    manifest = grouped.join(starts, ["shard", "group"]).select(*files.columns, *firsts)
     small_table(spark, [(schema.json(),)], "json string").coalesce(1).write.parquet(f"{folder}/schema")
-    placed.select("file", "shard", *sizes, *firsts).write.parquet(f"{folder}/manifest")
+    manifest.coalesce(n_groups).write.parquet(f"{folder}/manifest")
     return read_manifest(spark, folder)
 
 
@@ -74,8 +85,9 @@ def _read_files(files: DataFrame, schema: StructType) -> DataFrame:
     are read, and the join leaves out the files that are not listed.
     """
     spark, listed = files.sparkSession, Lookup(files)
-    place = F.col("file") if listed.is_small else F.regexp_replace("file", "/[^/]*$", "")
-    paths = sorted(literal(unquote(path)) for (path,) in listed.table.select(place).distinct().collect())
+    folders = listed.table.select(F.regexp_replace("file", "/[^/]*$", "")).distinct()
+    places = listed.table.select("file") if listed.is_small else folders
+    paths = sorted(literal(unquote(path)) for (path,) in places.collect())
     stored = StructType().add("size", "long").add("row", schema)
     if paths:
         rows = spark.read.schema(stored).option("recursiveFileLookup", "true").parquet(*paths)
@@ -160,7 +172,8 @@ def _moved_rows(affected: DataFrame, schema: StructType) -> DataFrame:
         .groupBy("file")
         .agg(F.sort_array(F.collect_list(F.struct("first", "shard"))).alias("cuts"))
     )
-    targets = affected.select("file", F.get("blocks", 0)["shard"].alias("shard")).join(cuts, "file", "left")
+    first_shards = affected.select("file", F.get("blocks", 0)["shard"].alias("shard"))
+    targets = lookup(first_shards, cuts, ["file"], F.lit(0))
     return _read_files(targets, schema).withColumn("shard", F.coalesce(_last_reached("cuts", "first", order), "shard"))
 
 

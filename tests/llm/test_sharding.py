@@ -51,6 +51,7 @@ def test_thousands_of_shards_give_up_only_their_surplus():
 @pytest.mark.parametrize(("shares", "max_listed_files"), [([1] * 7, 1_000), ([3, 0, 1], 5)])
 def test_only_files_that_give_up_rows_are_rewritten(spark, tmp_path, monkeypatch, shares, max_listed_files):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", max_listed_files)
+    monkeypatch.setattr(sharding, "FILES_PER_GROUP", max_listed_files)
     monkeypatch.setattr(sharding, "ROWS_PER_FILE", 60)
     rng = random.Random(0)
     docs = table(spark, [(i, "é" * rng.randrange(40)) for i in range(2_000)])
