@@ -138,7 +138,12 @@ def _first_witnesses(toxic: Stream, clean: Stream, rng: np.random.Generator) ->
     grams, starts = grams[places], places - (WINDOW - _SEED_LENGTHS[-1]) // 2
     rows, best = toxic.rows(starts), np.zeros(len(toxic.offsets), np.float32)
     np.maximum.at(best, rows, excess[grams])
-    chosen = np.flatnonzero(excess[grams] >= np.minimum(best[rows], 1))
+    purity = np.clip(1.25 - 20 * clean_shares, 0, 1)
+    # A sure gram stands out, is absent from clean texts, and is among the best evidence of some toxic one.
+    is_sure = (excess[grams] >= 1) & (purity[grams] == 1) & np.isin(grams, grams[2 * excess[grams] >= best[rows]])
+    # A text that has a sure witness needs no doubtful ones, which may only reflect its language or topic.
+    is_needed = (excess[grams] >= np.minimum(best[rows], 1)) & ~np.isin(rows, rows[is_sure])
+    chosen = np.flatnonzero(is_sure | is_needed)
 
     # Grams take turns, so that a rare insult is not crowded out by a common one.
     chosen = chosen[grams[chosen].argsort(kind="stable")]
@@ -147,7 +152,7 @@ def _first_witnesses(toxic: Stream, clean: Stream, rng: np.random.Generator) ->
     turns = np.arange(len(chosen)) - np.searchsorted(grams[chosen], grams[chosen])
     chosen = chosen[turns.argsort(kind="stable")[:MAX_WITNESSES]]
     grams, certainty = grams[chosen], np.minimum(excess[grams[chosen]], 1)
-    return grams, starts[chosen], certainty**4, certainty**2 * np.clip(1.25 - 20 * clean_shares[grams], 0, 1)
+    return grams, starts[chosen], certainty**4, certainty**2 * purity[grams]
 
 
 def _with_insertion(excerpts: np.ndarray, rng: np.random.Generator) -> np.ndarray:
