@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from exitcast import FEATURES, MissingClassError, ModelSpec
 from exitcast.plans import selection
 from exitcast.runtime import small_table
-from exitcast.sources import exports
+from exitcast.sources import exports, loose_exports
 from exitcast.sources.exports import first_lines
 from exitcast.sources.registry import read_registry
 from exitcast.sources.reports import read_report
