@@ -55,7 +55,7 @@ def fit_corrections(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     pools = cells.select(*by, "block", F.col("probability").alias("low"), F.col("probability").alias("high"), *counts)
     for block in (F.col("block"), whole_quotient(F.col("block"), BLOCKS_PER_MERGE), F.lit(0)):
         pools = pools.withColumn("block", block.cast("int"))
-        pools = pools.groupBy(*by, "block").applyInArrow(lambda own: _pooled(own), pools.schema)
+        pools = pools.groupBy(*by, "block").applyInArrow(_pooled, pools.schema)
     return pools.drop("block").withColumn("calibrated", F.col("n_positive") / F.col("n_rows"))
 
 

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from exitcast.functions.columns import computed_once, is_finite, quoted
 from exitcast.functions.csv_text import ANY_DECIMAL, whole
 from exitcast.operators.scoring import registry_scorer
-from exitcast.sources.csv_files import scan_csv, write_csv
+from exitcast.sources.csv_files import write_csv
 from exitcast.sources.csv_tables import CsvTable, open_csv, set_aside
 from exitcast.sources.registry import read_registry
-from exitcast.sources.storage import holds_output, literal, qualified, write_table
+from exitcast.sources.storage import holds_output, qualified, write_table
 
 log = logging.getLogger(__name__)
 
@@ -70,9 +70,8 @@ def run_file_scoring(spark: SparkSession, source: str, model_dir: str, output_di
         records = _with_features(table, scorer.features)
         scored = scorer.score(records.where(F.col("fault").isNull()).select("values", "features"))
         inputs = (f"get(values, {i}) AS {quoted(name)}" for i, name in enumerate(_output_names(table.names)))
-        scores = scored.selectExpr(*inputs, *SCORE_COLUMNS)
-        write_csv(scores, scores_path)
+        scores = write_csv(scored.selectExpr(*inputs, *SCORE_COLUMNS), scores_path)
         n_set_aside = write_table(set_aside(records), set_aside_path).count()
     if n_set_aside:
         log.warning("%d records could not be scored; see %s", n_set_aside, set_aside_path)
-    return scan_csv(spark, literal(scores_path), scores.schema)
+    return scores

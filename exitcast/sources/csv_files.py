@@ -12,7 +12,8 @@ from exitcast.functions.csv_text import CSV_DIALECT, DATE, INTEGER, is_well_quot
 from exitcast.operators.prepare import column_list
 from exitcast.runtime import scratch_folder
 from exitcast.sources.csv_tables import CsvTable, open_csv, set_aside
-from exitcast.sources.storage import write_output, write_table
+from exitcast.sources.exports import PARSER_OPTIONS
+from exitcast.sources.storage import literal, write_output, write_table
 
 # Left to itself, the writer would trim every text.
 WRITER_OPTIONS = {**CSV_DIALECT, "header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -64,9 +65,14 @@ def infer_schema(spark: SparkSession, path: str) -> DataFrame:
         return column_list(spark.createDataFrame([], table.inferred_schema()))
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Store ``df`` as CSV files that :func:`scan_csv` reads back, in place of an earlier output."""
+def write_csv(df: DataFrame, path: str) -> DataFrame:
+    """Store ``df`` as CSV files with headers in place of an earlier output, and return the rows as they read back.
+
+    These files are well-formed and each is one task's work, so Spark's own multi-line reader will do.
+    """
     write_output(df, path, lambda writer, target: writer.options(**WRITER_OPTIONS).csv(target))
+    reader = df.sparkSession.read.options(header=True, multiLine=True, lineSep="\n", mode="FAILFAST", **PARSER_OPTIONS)
+    return reader.csv(literal(path), df.schema)
 
 
 def _type_rank(value: Column) -> Column:
