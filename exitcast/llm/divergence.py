@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from exitcast.functions.columns import whole_quotient
 from exitcast.llm.batches import from_bytes, raw_bytes, release_memory, slabs, text_of
-from exitcast.llm.joins import Lookup
+from exitcast.llm.joins import Lookup, lookup
 from exitcast.operators.keyed import top_per_key
 from exitcast.runtime import scratch_folder
 from exitcast.sources.storage import write_table
@@ -147,10 +147,9 @@ class TermProfiles:
         present = self._with_shares().withColumn("block", F.pmod(F.xxhash64("term"), n_blocks))
         block_sizes = present.where("is_first").groupBy("lang", "block").agg(F.count("*").alias("n_terms"))
         zero = F.lit(0).cast("bigint")
-        absent = (
-            self.groups.table.withColumn("block", F.explode(F.sequence(zero, n_blocks - 1)))
-            .join(block_sizes, ["lang", "block"], "left")
-            .withColumns({"count": zero, "share": _share(zero, "total"), "n_terms": F.coalesce("n_terms", zero)})
+        in_blocks = self.groups.table.withColumn("block", F.explode(F.sequence(zero, n_blocks - 1)))
+        absent = lookup(in_blocks, block_sizes, ["lang", "block"], F.col("source")).withColumns(
+            {"count": zero, "share": _share(zero, "total"), "n_terms": F.coalesce("n_terms", zero)}
         )
         tile, last_tile = (whole_quotient(F.col(name), SOURCES_PER_TILE) for name in ("place", "last_place"))
         tiles = F.transform(F.sequence(zero, last_tile), lambda other: F.sort_array(F.array(tile, other)))
