@@ -69,29 +69,34 @@ def _backtest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _add_export_jobs(command: Callable) -> None:
+    def line_command(name: str, job: Callable, paths: str, run: Callable) -> argparse.ArgumentParser:
+        parser = command(name, job, paths, run)
+        parser.add_argument("--multi-line", action="store_true", help="let quoted fields span lines")
+        return parser
+
     reports = (
         ("tree-report", exports.run_tree_report, "report_path", SEED),
         ("logistic-report", exports.run_logistic_report, "report_path", None),
         ("explore", exports.run_exploration, "output_dir", None),
     )
     for name, job, target, seed in reports:
-        parser = command(
+        parser = line_command(
             name,
             job,
             f"source {target}",
             lambda spark, a, job=job, target=target: job(
-                spark, a.source, getattr(a, target), a.seed, _spec(a), a.infer_types
+                spark, a.source, getattr(a, target), a.seed, _spec(a), a.infer_types, a.multi_line
             ),
         )
         parser.add_argument("--seed", type=int, default=seed, help=f"default: {seed or 'a fresh one, recorded'}")
         parser.add_argument("--key", default=COMPANIES.key, help="the integer column that keeps rows on one side")
         parser.add_argument("--no-key", action="store_true", help="split row by row, for files without such a column")
         parser.add_argument("--infer-types", action="store_true", help="also read 1.5E7 as a number, 1.0 as a label")
-    command(
+    line_command(
         "select-model",
         selection.run_model_selection,
         "source output_dir",
-        lambda spark, a: selection.run_model_selection(spark, a.source, a.output_dir, a.seed),
+        lambda spark, a: selection.run_model_selection(spark, a.source, a.output_dir, a.seed, multi_line=a.multi_line),
     ).add_argument("--seed", type=int, default=SEED, help=f"default: {SEED}")
     command(
         "score-files",
@@ -99,11 +104,11 @@ def _add_export_jobs(command: Callable) -> None:
         "source model_dir output_dir",
         lambda spark, a: file_scoring.run_file_scoring(spark, a.source, a.model_dir, a.output_dir),
     )
-    command(
+    line_command(
         "load",
         exports.load_exports,
         "source output_dir",
-        lambda spark, a: exports.load_exports(spark, a.source, a.output_dir).groupBy("status").count(),
+        lambda spark, a: exports.load_exports(spark, a.source, a.output_dir, a.multi_line).groupBy("status").count(),
     )
 
 

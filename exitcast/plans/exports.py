@@ -3,6 +3,7 @@
 ``source`` is a folder of CSV files with a header, or a Parquet table of their landed lines. A job's
 ``seed`` takes the place of the one in its ``spec``. A rerun replaces what an earlier run wrote.
 Numbers must be plain decimals, unless ``infer_types`` admits forms such as ``1.5E7`` and the label ``1.0``.
+Each line is a record, unless ``multi_line`` lets quoted fields span lines; blank lines are then skipped.
 """
 
 from __future__ import annotations
@@ -37,6 +38,7 @@ from exitcast.sources.exports import (
     unexpected_headers,
 )
 from exitcast.sources.headers import arranged_lines, layout_of
+from exitcast.sources.records import open_lines
 from exitcast.sources.reports import REPORT_SCHEMA, write_report
 from exitcast.sources.storage import holds_output, write_table
 from exitcast.sources.tables import table_path
@@ -47,14 +49,13 @@ log = logging.getLogger(__name__)
 LINE_KEY = ("file_id", "line_no")
 
 
-def load_exports(spark: SparkSession, source: str, output_dir: str) -> DataFrame:
+def load_exports(spark: SparkSession, source: str, output_dir: str, multi_line: bool = False) -> DataFrame:
     """Load exports under the declared 40 columns, and return every line's status and typed values.
 
     It writes three tables: ``companies`` with the accepted lines, ``quarantine`` with the others
     and their reason, and ``unexpected_headers`` with the files whose header is not the declared one.
     """
-    lines = read_lines(spark, source)
-    with cached(parsed_lines(lines), fill=True) as parsed:
+    with open_lines(spark, source, multi_line) as lines, cached(parsed_lines(lines), fill=True) as parsed:
         numbered = line_numbering(parsed)(parsed)
         accepted = numbered.where((F.col("line_no") > 1) & ~F.col("status").isin(*REJECTED)).drop("line_text")
         companies, rejected, n_headers = run_together(
@@ -107,24 +108,30 @@ class _Run:
 
 @contextmanager
 def _start(
-    spark: SparkSession, source: str, report_path: str, seed: int | None, spec: ModelSpec, infer_types: bool
+    spark: SparkSession,
+    source: str,
+    report_path: str,
+    seed: int | None,
+    spec: ModelSpec,
+    infer_types: bool,
+    multi_line: bool,
 ) -> Iterator[_Run]:
     """Check the headers, and keep the modelling columns of the parsed lines cached for the run."""
     started = time.monotonic()
     # A path that cannot be written is refused here, before the long work.
     if holds_output(spark, report_path):
         log.info("The report in %s will be replaced", report_path)
-    lines = read_lines(spark, source)
     spec = replace(spec, seed=draw_seed() if seed is None else seed)
-    headers = checkpointed(first_lines(lines), eager=True)
-    layout = replace(layout_of(headers, spec), infer_types=infer_types)
-    lines = arranged_lines(lines, headers, layout)
+    with open_lines(spark, source, multi_line) as lines:
+        headers = checkpointed(first_lines(lines), eager=True)
+        layout = replace(layout_of(headers, spec), infer_types=infer_types)
+        lines = arranged_lines(lines, headers, layout)
 
-    own = [*place_of(lines), "line_text", "status"]
-    key = [] if layout.spec.key is None else [layout.spec.key]
-    modelled = drop_leading(parsed_lines(lines, layout), len(own) + len(LEADING_COLUMNS), [*own, *key])
-    with cached(modelled, fill=True) as parsed:
-        yield _Run(parsed, line_numbering(parsed), layout.spec, report_path, started)
+        own = [*place_of(lines), "line_text", "status"]
+        key = [] if layout.spec.key is None else [layout.spec.key]
+        modelled = drop_leading(parsed_lines(lines, layout), len(own) + len(LEADING_COLUMNS), [*own, *key])
+        with cached(modelled, fill=True) as parsed:
+            yield _Run(parsed, line_numbering(parsed), layout.spec, report_path, started)
 
 
 def run_tree_report(
@@ -134,13 +141,14 @@ def run_tree_report(
     seed: int | None = SEED,
     spec: ModelSpec = COMPANIES,
     infer_types: bool = False,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Split the exports, fit a decision tree, and write its report as key/value CSV.
 
     The written report also holds the seed, the elapsed seconds and the number of unusable lines,
     which are kept in ``<report_path>-set-aside``.
     """
-    with _start(spark, source, report_path, seed, spec, infer_types) as run:
+    with _start(spark, source, report_path, seed, spec, infer_types, multi_line) as run:
         return run.report_on(workflows.tree_report)
 
 
@@ -151,12 +159,13 @@ def run_logistic_report(
     seed: int | None = None,
     spec: ModelSpec = COMPANIES,
     infer_types: bool = False,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Split the exports, fit a logistic regression, and write its report as key/value CSV.
 
     The outputs lie where the tree's would. Without a seed it draws a fresh one and records it.
     """
-    with _start(spark, source, report_path, seed, spec, infer_types) as run:
+    with _start(spark, source, report_path, seed, spec, infer_types, multi_line) as run:
         return run.report_on(workflows.logistic_report)
 
 
@@ -179,6 +188,7 @@ def run_exploration(
     seed: int | None = None,
     spec: ModelSpec = COMPANIES,
     infer_types: bool = False,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Profile the exports, fit both models on one split, and report them side by side.
 
@@ -200,7 +210,7 @@ def run_exploration(
             compare = partial(workflows.comparison, models, vectors, run.spec)
             return run_together(spark, compare, partial(deliver, previews))[0]
 
-    with _start(spark, source, f"{output_dir}/report", seed, spec, infer_types) as run:
+    with _start(spark, source, f"{output_dir}/report", seed, spec, infer_types, multi_line) as run:
         place = place_of(run.parsed)
         examples = workflows.split_examples(run.modelling_table(UNUSABLE, place), run.spec, place)
         descriptions = _describe(run.modelling_table(REJECTED), run.spec)

@@ -40,8 +40,9 @@ from exitcast.operators.training import (
 )
 from exitcast.plans.workflows import company_examples
 from exitcast.runtime import cached, checkpointed, fit_concurrently, run_together, scratch_folder, small_table
-from exitcast.sources.exports import first_lines, line_numbering, quarantine, read_lines
+from exitcast.sources.exports import first_lines, line_numbering, quarantine
 from exitcast.sources.loose_exports import UNUSABLE, file_layouts, labelled_lines, unusable_files
+from exitcast.sources.records import open_lines
 from exitcast.sources.registry import Entry, registry_of, write_registry
 from exitcast.sources.reports import REPORT_SCHEMA, write_report
 from exitcast.sources.storage import holds_output, write_table
@@ -256,13 +257,18 @@ def _choice_report(choice: DataFrame, facts: dict[str, int]) -> DataFrame:
 
 
 def run_model_selection(
-    spark: SparkSession, source: str, output_dir: str, seed: int = SEED, spec: ModelSpec = COMPANIES
+    spark: SparkSession,
+    source: str,
+    output_dir: str,
+    seed: int = SEED,
+    spec: ModelSpec = COMPANIES,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Choose between tree and logistic regression on CSV exports of any layout, and save the winner.
 
     ``source`` is a folder of CSV files with a header, or a Parquet table of their lines. It needs
     no key: each line is held out, or else put in one of five folds, by its place and the seed.
-    Training rows that lack a class are refused.
+    Training rows that lack a class are refused. With ``multi_line``, quoted fields may span lines.
 
     It writes the key/value ``report``, the registry ``model`` with the order of the features, and
     the tables ``set_aside_files`` and ``set_aside_lines``, all in place of earlier ones.
@@ -270,18 +276,17 @@ def run_model_selection(
     spec, report_path = replace(spec, seed=seed), f"{output_dir}/report"
     # A path that cannot be written is refused here, before the long work.
     holds_output(spark, report_path)
-    lines = read_lines(spark, source)
     names = [*spec.features, EXPORT_LABEL if spec.label == LABEL else spec.label]
-    layouts = checkpointed(file_layouts(first_lines(lines), names), eager=True)
-
-    with cached(labelled_lines(lines, layouts, len(spec.features)), fill=True) as parsed:
-        numbered = line_numbering(parsed)(parsed)
-        (model, choice), n_files, n_lines = run_together(
-            spark,
-            partial(choose_model, _split_lines(numbered, spec), spec=spec),
-            lambda: write_table(unusable_files(parsed, layouts), f"{output_dir}/set_aside_files").count(),
-            lambda: write_table(quarantine(numbered, UNUSABLE), f"{output_dir}/set_aside_lines").count(),
-        )
+    with open_lines(spark, source, multi_line) as lines:
+        layouts = checkpointed(file_layouts(first_lines(lines), names), eager=True)
+        with cached(labelled_lines(lines, layouts, len(spec.features)), fill=True) as parsed:
+            numbered = line_numbering(parsed)(parsed)
+            (model, choice), n_files, n_lines = run_together(
+                spark,
+                partial(choose_model, _split_lines(numbered, spec), spec=spec),
+                lambda: write_table(unusable_files(parsed, layouts), f"{output_dir}/set_aside_files").count(),
+                lambda: write_table(quarantine(numbered, UNUSABLE), f"{output_dir}/set_aside_lines").count(),
+            )
     write_registry(registry_of(spark, [Entry(1, "live", model)], spec.features), f"{output_dir}/model")
     facts = {"seed": seed, "files_set_aside": n_files, "lines_set_aside": n_lines}
     write_report(_choice_report(choice, facts), report_path)

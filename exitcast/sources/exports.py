@@ -1,7 +1,8 @@
 """CSV exports of the company list: read them as lines, judge each line, and type the good ones.
 
-Lines come from a Parquet table of landed lines or from a folder of CSV files. No record spans lines,
-so a file of any size is read by many tasks. A table gives each line's ``file_id`` and ``line_no``.
+Lines come from a Parquet table of landed lines or from a folder of CSV files, which many tasks read
+whatever their size. Records that span lines are joined first, by :mod:`exitcast.sources.records`, and
+are then treated like the lines of a table. A table gives each line's ``file_id`` and ``line_no``.
 A folder gives its file, split and ``serial`` instead, which become a ``line_no`` only in the outputs
 that show one. So the files are neither copied nor shuffled on their way to a model.
 """

@@ -17,14 +17,15 @@ with the next line. Splits in which no line opens a quote are not shuffled.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from exitcast.functions.csv_text import FIELD, QUOTED_TEXT, whole
 from exitcast.runtime import cached, pinned_lookup
-from exitcast.sources.exports import read_text, with_serial
+from exitcast.sources.exports import read_lines, read_text, with_serial
+from exitcast.sources.tables import is_table
 
 # A line's role is the sum of these bits, or null if it stays inside an open quote.
 OPENS, CLOSES = 1, 2
@@ -146,3 +147,10 @@ def open_records(spark: SparkSession, path: str) -> Iterator[DataFrame]:
     with cached(lines.withColumn("role", _role(F.col("line_text")))) as lines:
         with cached(_records(lines), fill=True) as records:
             yield records
+
+
+def open_lines(spark: SparkSession, source: str, multi_line: bool) -> AbstractContextManager[DataFrame]:
+    """An export's lines, or with ``multi_line`` its records. The rows of a Parquet table are records already."""
+    if multi_line and not is_table(source):
+        return open_records(spark, source)
+    return nullcontext(read_lines(spark, source))
