@@ -50,12 +50,14 @@ def _compiled(rules: DataFrame) -> DataFrame:
 
 def _best_rules(sites: DataFrame, rules: DataFrame, shapes: list[dict], prefix_bytes: int) -> DataFrame:
     """For rows of ``host`` and ``stem``, the start of a path, the winning rule where one fits."""
-    expanded = sites.select("*", F.size(_labels(F.col("host"))).alias("own_labels")).select(
-        "*", F.inline(constant(shapes, "array<struct<n_labels:int,n_chars:int>>"))
+    measured = sites.withColumns({"own_labels": F.size(_labels(F.col("host"))), "own_chars": F.length("stem")})
+    fitting = F.filter(
+        constant(shapes, "array<struct<n_labels:int,n_chars:int>>"),
+        lambda shape: (shape["n_labels"] <= F.col("own_labels")) & (shape["n_chars"] <= F.col("own_chars")),
     )
     suffix = F.call_function("substring_index", F.col("host"), F.lit("."), -F.col("n_labels"))
     expressions = (
-        expanded.where((F.col("n_labels") <= F.col("own_labels")) & (F.col("n_chars") <= F.length("stem")))
+        measured.select("host", "stem", F.inline(fitting))
         .select("host", "stem", computed_once(_digest(suffix, F.left("stem", "n_chars"))).alias("digest"))
         .withColumn("prefix", F.substring("digest", 1, prefix_bytes))
     )
@@ -92,8 +94,8 @@ def judge_urls(
 
     The host follows the first '://' up to '/', '?' or '#', with A to Z lower-cased, and the path
     runs up to '?' or '#'. Both are empty for a URL that is null or has no '://'. Null keys and
-    repeated rows pass through. URLs that no rule can tell apart are judged once, so a busy site
-    adds no work to the join.
+    repeated rows pass through, and an empty table gives no rows. URLs that no rule can tell apart
+    are judged once, so a busy site adds no work to the join.
     """
     if default not in (ALLOW, BLOCK):
         raise ValueError(f"The default verdict must be {ALLOW!r} or {BLOCK!r}")
