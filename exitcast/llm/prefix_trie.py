@@ -15,14 +15,14 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import reduce
 from itertools import groupby, islice
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -45,8 +45,8 @@ _PEELED = pa.schema(
     {
         "kind": pa.string(),
         **dict.fromkeys(NODE_COLUMNS, pa.int64()),
-        **dict.fromkeys(("key", "parent_key", "path", "stops", "ends"), pa.binary()),
-        "ends_sha256": pa.string(),
+        **dict.fromkeys(("key", "parent_key", "path", "stops"), pa.binary()),
+        "ends": pa.list_(pa.int64()),
     }
 )
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -144,11 +144,10 @@ def _peeled(slab: pa.RecordBatch, is_everything: bool) -> Iterator[pa.RecordBatc
         columns["key"] = keys
     else:
         firsts = np.flatnonzero(np.diff(stop_nodes, prepend=-1))
-        members = pa.ListArray.from_arrays(np.append(firsts, len(slab)), slab["conv_id"].cast(pa.string()))
-        ends, ended = pc.binary_join(members, ",").cast(pa.binary()), stop_nodes[firsts]
-        digests = np.full(len(nodes), None, object)
-        digests[ended] = [hashlib.sha256(listed).hexdigest() for listed in ends.to_pylist()]
-        columns["ends_sha256"] = pa.array(digests, pa.string())
+        ends, ended = pa.ListArray.from_arrays(np.append(firsts, len(slab)), slab["conv_id"]), stop_nodes[firsts]
+        list_of = np.full(len(nodes), -1)
+        list_of[ended] = np.arange(len(ended))
+        columns["ends"] = ends.take(pa.array(list_of, mask=list_of < 0))
         pieces = _rows("ends", key=keys.take(ended), conv_id=slab["conv_id"].take(firsts), ends=ends)
         yield pieces.filter(is_open[ended])
     yield _rows("node", **columns).filter(~is_open)
@@ -201,15 +200,73 @@ def _hash_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(rows)
 
 
-def _paths(turns: DataFrame, ids: DataFrame | None, key: str, order: str, step: Column) -> DataFrame:
-    conv_id = column(key).cast("bigint").alias("conv_id")
-    steps = turns.select(conv_id, F.struct(column(order).alias("place"), step.alias("step")).alias("turn"))
-    if ids is not None:
-        steps = steps.unionByName(ids.select(conv_id), allowMissingColumns=True)
-    path = F.unhex(F.array_join(F.sort_array(F.collect_list("turn"))["step"], ""))
+def _paths(steps: DataFrame) -> DataFrame:
+    """Each conversation's steps in order, as one ``path``. A null step only says that the conversation exists."""
+    turn = F.when(F.col("step").isNotNull(), F.struct("place", "step"))
+    path = F.unhex(F.array_join(F.sort_array(F.collect_list(turn))["step"], ""))
     return steps.where(F.col("conv_id").isNotNull()).groupBy("conv_id").agg(path.alias("path"))
 
 
+def _listed_ends() -> Column:
+    return F.concat_ws(",", F.col("ends").cast("array<string>")).cast("binary")
+
+
+@dataclass(frozen=True)
+class Trie:
+    """What peeling found, and the ``turns`` that it started from.
+
+    A node in ``whole`` lay inside one slab, and lists the members that end in it. A node in
+    ``shared`` spans slabs, each of which left its part of that list in ``pieces``.
+    """
+
+    turns: DataFrame
+    whole: DataFrame
+    shared: DataFrame
+    pieces: DataFrame
+
+    def _with_parents(self, nodes: DataFrame) -> DataFrame:
+        """Name the parents that were still open when their children were finished."""
+        parents = self.shared.select(F.col("key").alias("parent_key"), F.col("conv_id").alias("parent_conv_id"))
+        waiting = nodes.where(F.col("parent_key").isNotNull()).drop("parent_conv_id")
+        adopted = lookup(waiting, parents, ["parent_key"], F.col("conv_id"))
+        return nodes.where(F.col("parent_key").isNull()).unionByName(adopted)
+
+    def nodes(self) -> DataFrame:
+        """One row per distinct sequence of first turns, from the root at ``depth`` 0.
+
+        A node's members are the conversations that start with it, and the smallest is its ``conv_id``.
+        That and the depth name it, as ``parent_conv_id`` names its parent. ``n_convs`` counts the members
+        and ``n_children`` the children. ``n_leaves`` and ``saved_tokens`` cover the node's subtree: each
+        node saves the size of its last turn for every member but one.
+        """
+        return self._with_parents(self.whole.unionByName(self.shared)).select(*NODE_COLUMNS)
+
+    def nodes_with_turns(self) -> DataFrame:
+        """The nodes with the ``role`` and ``text`` of their last turn, which are null at the root.
+
+        With :meth:`endings` this holds every conversation, and each shared turn only once.
+        """
+        in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_first("place"), "step")
+        turns = self.turns.select("conv_id", F.row_number().over(in_order).alias("depth"), "role", "text")
+        return self.nodes().join(turns, ["conv_id", "depth"], "left")
+
+    def endings(self) -> DataFrame:
+        """One row per conversation: its id as ``member``, and the ``conv_id`` and ``depth`` of its last node."""
+        pieces, names = self.pieces.select("key", "ends"), self.shared.select("key", "conv_id", "depth")
+        named, columns = lookup(pieces, names, ["key"], F.get("ends", 0)), ["ends", "conv_id", "depth"]
+        lists = self.whole.select(columns).union(named.select(columns))
+        return lists.select(F.explode("ends").alias("member"), "conv_id", "depth")
+
+    def digested_nodes(self) -> DataFrame:
+        """The nodes with ``ends_sha256``, the digest of the ascending, comma-joined ids of those that end in them."""
+        pieces = self.pieces.select("key", "conv_id", _listed_ends().alias("ends"))
+        pieces = pieces.repartition("key").sortWithinPartitions("key", "conv_id")
+        shared = self.shared.join(pieces.mapInArrow(_hash_pieces, "key binary, ends_sha256 string"), "key", "left")
+        ends_sha256 = F.coalesce("ends_sha256", F.sha2(_listed_ends(), 256)).alias("ends_sha256")
+        nodes = self._with_parents(self.whole.unionByName(shared, allowMissingColumns=True))
+        return nodes.select(*NODE_COLUMNS, ends_sha256)
+
+
 def build_trie(
     turns: DataFrame,
     ids: DataFrame | None = None,
@@ -218,15 +275,10 @@ def build_trie(
     role: str = "role",
     text: str = "text",
     n_tokens: str | None = None,
-) -> DataFrame:
-    """One row per distinct sequence of first turns (role and text), from the root at ``depth`` 0.
+) -> Trie:
+    """The trie of the conversations' turns, which are equal if their roles and texts are.
 
-    A node's members are the conversations that start with it, and the smallest is its ``conv_id``.
-    That and the depth name it, as ``parent_conv_id`` names its parent. ``n_convs`` counts the members
-    and ``n_children`` the children. ``n_leaves`` and ``saved_tokens`` cover the node's subtree: each
-    node saves the size of its last turn for every member but one. A turn's size is the column
-    ``n_tokens``, or else the UTF-8 length of its text. ``ends_sha256`` digests the ascending,
-    comma-joined ids of the members that end in the node.
+    A turn's size is the column ``n_tokens``, or else the UTF-8 length of its text.
 
     ``ids`` may list more conversations, which have no turns. A null role or text is empty, a null
     size is 0, and rows without an integer ``key`` are left out. Turns without an ``order`` come
@@ -237,17 +289,11 @@ def build_trie(
     size = F.octet_length(text_of(text)) if n_tokens is None else F.coalesce(column(n_tokens), F.lit(0))
     digest = F.sha2(F.concat_ws(":", F.octet_length(text_of(role)), text_of(role), text_of(text)), 256)
     step = F.concat(F.substring(digest, 1, 32), F.lpad(F.hex(size.cast("bigint")), 16, "0"))
-    first, *later = _passes(_paths(turns, ids, key, order, step))
-
-    is_node = F.col("kind") == "node"
-    pieces = first.where(F.col("kind") == "ends").select("key", "conv_id", "ends")
-    pieces = pieces.repartition("key").sortWithinPartitions("key", "conv_id")
-    shared = reduce(DataFrame.union, later).where(is_node).drop("ends_sha256")
-    digests = pieces.mapInArrow(_hash_pieces, "key binary, ends_sha256 string")
-    nodes = first.where(is_node).unionByName(shared.join(digests, "key", "left"))
-
-    parents = shared.select(F.col("key").alias("parent_key"), F.col("conv_id").alias("parent_conv_id"))
-    waiting = nodes.where(F.col("parent_key").isNotNull()).drop("parent_conv_id")
-    adopted = lookup(waiting, parents, ["parent_key"], F.col("conv_id"))
-    ends_sha256 = F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256")
-    return nodes.where(F.col("parent_key").isNull()).unionByName(adopted).select(*NODE_COLUMNS, ends_sha256)
+    conv_id = column(key).cast("bigint").alias("conv_id")
+    turns = turns.select(conv_id, column(order), step, text_of(role), text_of(text))
+    turns = turns.toDF("conv_id", "place", "step", "role", "text").where(F.col("conv_id").isNotNull())
+    steps = turns if ids is None else turns.unionByName(ids.select(conv_id), allowMissingColumns=True)
+    first, *later = _passes(_paths(steps))
+
+    is_node, is_piece = F.col("kind") == "node", F.col("kind") == "ends"
+    return Trie(turns, first.where(is_node), reduce(DataFrame.union, later).where(is_node), first.where(is_piece))

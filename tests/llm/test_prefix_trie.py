@@ -38,6 +38,19 @@ def turn_table(spark, conversations):
     return table(spark, rows, TURNS)
 
 
+def restored(trie: prefix_trie.Trie) -> dict[int, list[tuple]]:
+    """Every conversation, read from its last node up to the root."""
+    nodes, conversations = {(node.conv_id, node.depth): node for node in trie.nodes_with_turns().collect()}, {}
+    for member, name, n_turns in trie.endings().collect():
+        assert member not in conversations
+        conversations[member] = []
+        for depth in range(n_turns, 0, -1):
+            node = nodes[name, depth]
+            conversations[member].insert(0, (node.role, node.text))
+            name = node.parent_conv_id
+    return conversations
+
+
 @pytest.mark.parametrize(("slab_bytes", "max_broadcast_rows"), [(3_000, -1), (1 << 20, 1_000)])
 def test_peeling_in_slabs_finds_the_whole_trie(spark, monkeypatch, slab_bytes, max_broadcast_rows):
     monkeypatch.setattr(prefix_trie, "SLAB_BYTES", slab_bytes)
@@ -48,15 +61,17 @@ def test_peeling_in_slabs_finds_the_whole_trie(spark, monkeypatch, slab_bytes, m
     shapes += [deep[: rng.randrange(500)] + rng.choices(turns, k=i % 3) for i in range(12)]
     conversations = dict(zip(rng.sample(range(-2_000, 20_000), len(shapes)), shapes, strict=True))
 
-    found = prefix_trie.build_trie(turn_table(spark, conversations), table(spark, zip(conversations), "conv_id int"))
+    trie = prefix_trie.build_trie(turn_table(spark, conversations), table(spark, zip(conversations), "conv_id int"))
+    found = trie.digested_nodes()
     lose_executors(spark)
     assert rows_of(found) == plain_trie(conversations)
+    assert restored(trie) == conversations
 
 
 def test_copies_of_one_conversation_are_peeled_by_many_tasks(spark):
     paths = spark.range(8_000).selectExpr("id AS conv_id", "unhex(repeat('07', 48)) AS path")
     pieces = prefix_trie._peel_ranges(paths, 4).where("kind = 'ends'").collect()
-    assert len(pieces) == 4 and max(piece.ends.count(b",") for piece in pieces) < 8_000 / 3
+    assert len(pieces) == 4 and max(len(piece.ends) for piece in pieces) < 8_000 / 3
 
 
 def test_odd_rows(spark):
@@ -65,13 +80,16 @@ def test_odd_rows(spark):
     rows += [(2**63 - 1, 0, "a", "b")]
     expected = {1: [("", ""), ("a", long)], 2: [("", ""), ("a", long), ("a", long)], 2**63 - 1: [("a", "b")]}
     turns = with_clashing_columns(table(spark, rows, TURNS)).selectExpr("*", "1 AS path", "2 AS depth")
-    assert rows_of(prefix_trie.build_trie(turns)) == plain_trie(expected)
-    assert prefix_trie.build_trie(table(spark, [], TURNS)).collect() == []
+    trie, empty = prefix_trie.build_trie(turns), prefix_trie.build_trie(table(spark, [], TURNS))
+    assert rows_of(trie.digested_nodes()) == plain_trie(expected) and restored(trie) == expected
+    assert empty.digested_nodes().collect() == [] and restored(empty) == {}
 
 
 def test_tied_turns_get_one_order_and_sizes_may_be_given(spark):
     rows = [(1, 0, "u", "x", 7), (1, 0, "u", "y", None), (2, 3, "u", "y", None), (2, 3, "u", "x", 7)]
-    nodes = prefix_trie.build_trie(table(spark, rows, f"{TURNS}, n int"), n_tokens="n").orderBy("depth").collect()
+    trie = prefix_trie.build_trie(table(spark, rows, f"{TURNS}, n int"), n_tokens="n")
+    nodes = trie.nodes_with_turns().orderBy("depth").collect()
+    assert nodes[2].saved_tokens == {"x": 7, "y": 0}[nodes[2].text]
     assert [node.n_convs for node in nodes] == [2, 2, 2] and nodes[0].saved_tokens == 7
 
 
@@ -79,4 +97,4 @@ def test_trie_of_the_conversations(spark, data_dir):
     path = f"{data_dir}/conversations.parquet"
     by_id = pd.read_parquet(path).sort_values("turn").groupby("conv_id")
     conversations = {key: list(zip(own.role, own.text, strict=True)) for key, own in by_id}
-    assert rows_of(prefix_trie.build_trie(spark.read.parquet(path))) == plain_trie(conversations)
+    assert rows_of(prefix_trie.build_trie(spark.read.parquet(path)).digested_nodes()) == plain_trie(conversations)
