@@ -68,6 +68,10 @@ class MatchRule:
         """The largest budget of a passage that is tried, and so the overlap of two bands."""
         return int(self.budget(2 * self.passage_chars - 1))
 
+    def band_bits(self) -> int:
+        """A band begins every ``2 ** band_bits`` diagonals."""
+        return (2 * self.max_edits()).bit_length()
+
     def filter_for(self, size: int) -> tuple[int, int]:
         """For an item of this size, the longest grams up to ``q`` that every match shares, and how many at least."""
         if size < self.min_chars:
@@ -110,18 +114,21 @@ class _PassageIndex:
     def __init__(self, items: list[np.ndarray], rule: MatchRule) -> None:
         self.rule, self.lengths, self.overlap = rule, rule.lengths(), rule.max_edits()
         self.longest, self.short_q = int(self.lengths[-1]), (rule.q + 1) // 2
-        self.band_bits = (2 * self.overlap).bit_length()
+        self.band_bits = rule.band_bits()
         self.width = (1 << self.band_bits) + self.overlap
 
         sizes = np.array(list(map(len, items)))
-        self.offsets, self.letters = offsets_of(sizes), np.concatenate(items)
+        # Items and texts each start on a band's edge, so a pair has the same bands whatever is searched beside it.
+        padded = sizes + -sizes % (1 << self.band_bits)
+        self.offsets = offsets_of(padded)
+        self.letters = np.insert(np.concatenate(items), np.repeat(np.cumsum(sizes), padded - sizes), GAP)
         self.short_grams = self._short_grams(self.letters)
-        left = np.repeat(self.offsets[1:], sizes) - np.arange(len(self.letters))
+        left = np.repeat(self.offsets[:-1] + sizes, padded) - np.arange(len(self.letters))
         shortest = np.minimum(sizes, rule.passage_chars)
         # The longest passage to try from each place, or 0 where none starts.
-        self.room = np.where(left >= np.repeat(shortest, sizes), np.minimum(left, self.longest), 0).astype(np.int32)
+        self.room = np.where(left >= np.repeat(shortest, padded), np.minimum(left, self.longest), 0).astype(np.int32)
         bounds = np.where(sizes > shortest, rule.bound(self.lengths, rule.q).min(), rule.bound(sizes, rule.q))
-        self.bounds = np.repeat(bounds, sizes).astype(np.int32)
+        self.bounds = np.repeat(bounds, padded).astype(np.int32)
 
         places = np.flatnonzero(left >= rule.q)
         self.slot_bits = min(len(places).bit_length() + 5, 24)
@@ -231,8 +238,8 @@ class ItemSearch:
         origins = offsets_of(pc.utf8_length(texts).to_numpy() + 1)
         # Gaps that cost more than any budget keep an alignment within one text.
         gap, firsts = self.rule.max_edits() + 1, np.searchsorted(places, origins)
-        letters = np.insert(letters, np.repeat(firsts, gap), GAP)
-        shifts = np.arange(1, len(firsts) + 1) * gap
+        gaps = gap + -(np.diff(firsts, prepend=0) + gap) % (1 << self.rule.band_bits())
+        letters, shifts = np.insert(letters, np.repeat(firsts, gaps), GAP), np.cumsum(gaps)
 
         def located(numbers: np.ndarray, found: np.ndarray) -> np.ndarray:
             items, starts, ends, edits = found.T
